@@ -1,0 +1,3 @@
+SELECT DISTINCT ON (table_name, record_key) *
+FROM usable_changes
+ORDER BY table_name, record_key, issued_at DESC, pro_order DESC NULLS LAST, change_id DESC
