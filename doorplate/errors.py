@@ -1,17 +1,21 @@
 """Errors that the jobs raise about their inputs and outputs."""
 
 
-class MissingInputError(FileNotFoundError):
+class DoorplateError(Exception):
+    """Something about the data or the folders that the person running the job can put right."""
+
+
+class MissingInputError(DoorplateError, FileNotFoundError):
     """A table, folder or earlier step's output that the job needs does not exist."""
 
 
-class DamagedSupplyError(ValueError):
+class DamagedSupplyError(DoorplateError, ValueError):
     """A strict run met a wrong checksum, an unreadable archive or a bad line."""
 
 
-class ReconciliationError(ValueError):
+class ReconciliationError(DoorplateError, ValueError):
     """The rows read back from a written table do not account for the lines that went in."""
 
 
-class OutputConflictError(ValueError):
+class OutputConflictError(DoorplateError, ValueError):
     """The output folder cannot be continued or replaced as asked."""

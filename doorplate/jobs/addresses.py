@@ -50,7 +50,7 @@ def render_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     register_sql_functions(spark)
     lpi, descriptors = read_tables(spark, data_dir, _STREET_TABLES).values()
-    return streets.with_street_text(lpi, descriptors).select(
+    return streets.with_street_text(lpi, streets.street_texts(descriptors)).select(
         "lpi_key",
         "uprn",
         address_component("sao").alias("sao"),

@@ -1,31 +1,36 @@
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell.text) AS null_count,
-       count(DISTINCT cell.text) AS distinct_count,
-       if(bool_or(cell.type = 'VARCHAR'), count(*) FILTER (trim(cell.text, ' ') = ''), NULL)
-           AS blank_count,
-       max(length(cell.text)) FILTER (cell.type = 'VARCHAR')::INTEGER AS max_length
+SELECT table_name, column_name, count(is_cell) AS row_count,
+       count(is_cell) - count(text) AS null_count, count(DISTINCT text) AS distinct_count,
+       if(column_type = 'VARCHAR', count(*) FILTER (trim(text, ' ') = ''), NULL) AS blank_count,
+       if(column_type = 'VARCHAR', max(length(text)), NULL)::INTEGER AS max_length
 FROM (
-    SELECT 'blpu' AS table_name, *
-    FROM (SELECT {text: COLUMNS(*)::VARCHAR, type: typeof(COLUMNS(*))} FROM blpu)
-    UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
+    SELECT 'blpu' AS table_name, column_name, column_type, text, is_cell
+    FROM (DESCRIBE blpu)
+    LEFT JOIN (SELECT *, true AS is_cell FROM (SELECT COLUMNS(*)::VARCHAR FROM blpu)
+               UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))) USING (column_name)
     UNION ALL
-    SELECT 'lpi' AS table_name, *
-    FROM (SELECT {text: COLUMNS(*)::VARCHAR, type: typeof(COLUMNS(*))} FROM lpi)
-    UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
+    SELECT 'lpi' AS table_name, column_name, column_type, text, is_cell
+    FROM (DESCRIBE lpi)
+    LEFT JOIN (SELECT *, true AS is_cell FROM (SELECT COLUMNS(*)::VARCHAR FROM lpi)
+               UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))) USING (column_name)
     UNION ALL
-    SELECT 'street_descriptor' AS table_name, *
-    FROM (SELECT {text: COLUMNS(*)::VARCHAR, type: typeof(COLUMNS(*))} FROM street_descriptor)
-    UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
+    SELECT 'street_descriptor' AS table_name, column_name, column_type, text, is_cell
+    FROM (DESCRIBE street_descriptor)
+    LEFT JOIN (SELECT *, true AS is_cell FROM (SELECT COLUMNS(*)::VARCHAR FROM street_descriptor)
+               UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))) USING (column_name)
     UNION ALL
-    SELECT 'organisation' AS table_name, *
-    FROM (SELECT {text: COLUMNS(*)::VARCHAR, type: typeof(COLUMNS(*))} FROM organisation)
-    UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
+    SELECT 'organisation' AS table_name, column_name, column_type, text, is_cell
+    FROM (DESCRIBE organisation)
+    LEFT JOIN (SELECT *, true AS is_cell FROM (SELECT COLUMNS(*)::VARCHAR FROM organisation)
+               UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))) USING (column_name)
     UNION ALL
-    SELECT 'delivery_point' AS table_name, *
-    FROM (SELECT {text: COLUMNS(*)::VARCHAR, type: typeof(COLUMNS(*))} FROM delivery_point)
-    UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
+    SELECT 'delivery_point' AS table_name, column_name, column_type, text, is_cell
+    FROM (DESCRIBE delivery_point)
+    LEFT JOIN (SELECT *, true AS is_cell FROM (SELECT COLUMNS(*)::VARCHAR FROM delivery_point)
+               UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))) USING (column_name)
     UNION ALL
-    SELECT 'classification' AS table_name, *
-    FROM (SELECT {text: COLUMNS(*)::VARCHAR, type: typeof(COLUMNS(*))} FROM classification)
-    UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
+    SELECT 'classification' AS table_name, column_name, column_type, text, is_cell
+    FROM (DESCRIBE classification)
+    LEFT JOIN (SELECT *, true AS is_cell FROM (SELECT COLUMNS(*)::VARCHAR FROM classification)
+               UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))) USING (column_name)
 )
-GROUP BY ALL
+GROUP BY table_name, column_name, column_type

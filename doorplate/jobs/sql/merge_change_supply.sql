@@ -13,6 +13,9 @@ SELECT table_name, coalesce(sum(copies), 0)::BIGINT AS rows_before,
        count(*) FILTER (change_type <> 'D' AND copies > 0) AS replaced,
        count(*) FILTER (change_type = 'D' AND copies > 0) AS deleted,
        count(*) FILTER (change_type = 'D' AND copies IS NULL) AS unmatched_deletes,
-       (sum(if(change_type IS NULL, copies, 0)) + inserted + replaced)::BIGINT AS rows_after
+       (coalesce(sum(copies) FILTER (change_type IS NULL), 0) + inserted + replaced)::BIGINT
+           AS rows_after
 FROM stored FULL JOIN latest_changes USING (table_name, record_key)
+RIGHT JOIN record_types USING (table_name)
+WHERE record_id IN ('15', '21', '24', '28', '31', '32')
 GROUP BY table_name

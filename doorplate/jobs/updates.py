@@ -10,15 +10,16 @@ from doorplate.layouts import FLATFILE_TABLES
 from doorplate.plans import changes, flatfile
 from doorplate.plans.changes import ChangeSet
 from doorplate.plans.gazetteer import Gazetteer
+from doorplate.session import side_by_side
 from doorplate.settings import DEFAULT_CHUNKS
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import locate
 from doorplate.sources.tables import read_table, read_tables
 from doorplate.steps.flatfile import flatfile_output, write_chunks
-from doorplate.steps.merge import find_affected, merge_tables, rebuild_properties
+from doorplate.steps.merge import merge_and_trace, merge_tables, rebuild_properties
 
 
-def _change_set(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> ChangeSet:
+def _change_set(spark: SparkSession, data_dir: str, tables: Sequence[str] = FLATFILE_TABLES) -> ChangeSet:
     feed = read_table(spark, data_dir, "change_lines")
     return ChangeSet(changes.latest(changes.usable(feed, tables)))
 
@@ -35,9 +36,12 @@ def merge_change_supply(
     """Write the six merged tables and the unusable changes, and report what the merge did."""
     folder = locate(spark, output_dir)
     stored = read_tables(spark, data_dir, FLATFILE_TABLES)
-    change_set = _change_set(spark, data_dir, FLATFILE_TABLES)
-    unusable = changes.unusable(read_table(spark, data_dir, "change_lines"))
-    Output(spark, folder / "quarantine").replace(unusable)
+    feed = read_table(spark, data_dir, "change_lines")
+    change_set, _ = side_by_side(
+        spark,
+        lambda: _change_set(spark, data_dir),
+        lambda: Output(spark, folder / "quarantine").replace(changes.unusable(feed)),
+    )
     return changes.merge_report(change_set, stored, merge_tables(change_set, stored, folder))
 
 
@@ -61,20 +65,24 @@ def refresh_flatfile(
     folder = locate(spark, output_dir)
     stored = read_tables(spark, data_dir, FLATFILE_TABLES)
     target = flatfile_output(spark, folder / "flatfile")
-    write_chunks(Gazetteer(stored), target, chunks)
-    change_set = _change_set(spark, data_dir, FLATFILE_TABLES)
-    affected = find_affected(change_set, stored)
-    rebuild_properties(target, affected, merge_tables(change_set, stored, folder))
+    _, (merged, affected) = side_by_side(
+        spark,
+        lambda: write_chunks(Gazetteer(stored), target, chunks),
+        lambda: merge_and_trace(_change_set(spark, data_dir), stored, folder),
+    )
+    rebuild_properties(target, affected, merged)
     return target.read().drop("chunk")
 
 
 def flatfile_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the variants that the feed adds, removes or changes. Only affected properties are built."""
     stored = read_tables(spark, data_dir, FLATFILE_TABLES)
-    change_set = _change_set(spark, data_dir, FLATFILE_TABLES)
-    affected = find_affected(change_set, stored)
-    merged = merge_tables(change_set, stored, locate(spark, None))
-    old, new = (flatfile.build(Gazetteer(tables).only(affected)) for tables in (stored, merged))
+    merged, affected = merge_and_trace(_change_set(spark, data_dir), stored, locate(spark, None))
+    old, new = side_by_side(
+        spark,
+        lambda: flatfile.build(Gazetteer(stored).only(affected)),
+        lambda: flatfile.build(Gazetteer(merged).only(affected)),
+    )
     return changes.compare_flatfiles(old, new)
 
 

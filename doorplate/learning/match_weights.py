@@ -1,8 +1,9 @@
 """Match weights in the sense of Fellegi and Sunter (1969), estimated without labels.
 
 For each field, ``m`` is the chance that a request agrees with the address that it means, and ``u``
-the chance that it agrees with a random one. The model is that a request means at most one address
-and that its fields are miscopied independently; expectation maximisation then finds ``m``.
+the chance that it agrees with a random one. The estimate is the maximum likelihood of the hit-miss
+model of Copas and Hilton (1990): a request means one address, and each of its fields is either
+copied from there or drawn at random.
 
 Every request is weighed against every address, yet no pair is formed. Grouping counts the addresses
 that agree with a request on each subset of the fields, and those counts are all that is needed.
@@ -10,8 +11,6 @@ that agree with a request on each subset of the fields, and those counts are all
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +25,17 @@ from doorplate.sources.storage import materialise, materialise_measured
 
 COMPARED = ("postcode", "number", "flat", "street", "town")
 
-_SUBSETS = 2 ** len(COMPARED)
-_MEMBERS = (np.arange(_SUBSETS)[:, None] >> np.arange(len(COMPARED))) % 2 == 1
-_MAX_ITERATIONS = 30
-_TOLERANCE = 1e-3
+_FIELDS = range(len(COMPARED))
+# For each subset of the fields, by number, whether each field is in it.
+_MEMBERS = (np.arange(2 ** len(COMPARED))[:, None] >> np.array(_FIELDS)) % 2 == 1
+
+_MAX_ITERATIONS = 25
+_TOLERANCE = 2e-3
 _LEAST_CHANCE = 1e-12
 
+# The prior odds that a request means no address of the gazetteer.
+_ODDS_OF_NONE = 0.05
+
 _WEIGHTS = """field string, requests bigint, m_probability double, u_probability double,
     agreement_weight double, disagreement_weight double"""
 
@@ -65,20 +69,16 @@ def estimate_weights(typed: DataFrame, known: DataFrame) -> DataFrame:
     """One row per field of ``COMPARED``, which both sides have. Weights are in bits."""
     known, addresses = materialise_measured(known.select(*COMPARED))
     profiles = materialise(_agreement_counts(typed, known, addresses))
-    present, agreeing = (
-        np.array(profiles.selectExpr(*map(_total, terms)).first(), float)
-        for terms in (
-            [f"int(has[{f}])" for f in range(len(COMPARED))],
-            [f"agreeing[{1 << f}]" for f in range(len(COMPARED))],
-        )
-    )
-    u = _chance(agreeing, present)
-    m = _fit(profiles, u) if addresses and present.any() else u
+    present, agreeing = _totals(
+        profiles, [f"int(has[{f}])" for f in _FIELDS] + [f"agreeing[{1 << f}]" for f in _FIELDS]
+    ).reshape(2, -1)
+    u = np.clip(agreeing / np.maximum(present, 1), _LEAST_CHANCE, 1 - 1e-6)
+    hit = _hit_rates(profiles)
+    m = hit + (1 - hit) * u
+    weights = zip(m, u, np.log2(m / u), np.log2(1 - hit))
     rows = [
-        (field, int(n), m_f, u_f, math.log2(m_f / u_f), math.log2((1 - m_f) / (1 - u_f)))
-        if n and addresses
-        else (field, int(n), None, None, None, None)
-        for field, n, m_f, u_f in zip(COMPARED, present, m, u)
+        (field, int(requests), *(figures if requests and addresses else [None] * 4))
+        for field, requests, figures in zip(COMPARED, present, weights)
     ]
     return literal_rows(typed.sparkSession, rows, _WEIGHTS)
 
@@ -111,46 +111,47 @@ def _agreement_counts(typed: DataFrame, known: DataFrame, addresses: int) -> Dat
     )
 
 
-def _fit(profiles: DataFrame, u: np.ndarray) -> np.ndarray:
-    """Alternate between weighing each request's addresses and re-estimating ``m`` from the weights.
+def _hit_rates(profiles: DataFrame) -> np.ndarray:
+    """The chance that each field is copied rightly, by a few Newton-like steps of one job each.
 
-    An address's likelihood ratio is a product with a factor ``miss`` per field, or ``miss + gain``
-    where it agrees. Multiplied out and summed over the addresses, that has one term per subset of
-    the fields, times the share of addresses that agree on the subset.
+    A request's likelihood has one term per subset of fields that may have been copied: the subset's
+    odds times its lift, which is how much more often its values occur together than by chance. The
+    curvature is taken from the products of the requests' own slopes (Berndt et al., 1974).
     """
-    fields = range(len(COMPARED))
-    m, meant = np.maximum(0.9, (1 + u) / 2), 0.5
-    for _ in range(_MAX_ITERATIONS):
-        hit, miss = m / u, (1 - m) / (1 - u)
-        gains = np.where(_MEMBERS, hit / miss - 1, 1.0)
+    lifts = []
+    for subset, members in enumerate(_MEMBERS):
+        by_chance = " * ".join(["1", *(f"agreeing[{1 << f}]" for f in _FIELDS if members[f])])
+        lifts.append(f"ifnull(try_divide(agreeing[{subset}], {by_chance}), 0) AS lift{subset}")
+    profiles = materialise(profiles.selectExpr("requests", "has", *lifts))
 
-        def weighted(coefficients: np.ndarray) -> str:
-            return " + ".join(f"agreeing[{s}] * {c}D" for s, c in enumerate(coefficients) if c) or "0D"
-
-        def where_agreeing(f: int) -> str:
-            others = np.delete(gains, f, axis=1).prod(axis=1)
-            return weighted(_MEMBERS[:, f] * others * hit[f] / miss[f])
-
-        all_missed = " * ".join(f"IF(has[{f}], {miss[f]}D, 1D)" for f in fields)
-        weighed = profiles.selectExpr(
-            "*", f"{weighted(gains.prod(axis=1))} AS some", f"{(1 - meant) / meant}D / ({all_missed}) AS none"
+    odds = np.full(len(COMPARED), 4.0)
+    for _ in range(_MAX_ITERATIONS):
+        hit = odds / (1 + odds)
+        subset_odds = np.where(_MEMBERS, odds, 1).prod(axis=1)
+        terms = np.array([f"lift{subset} * {each}D" for subset, each in enumerate(subset_odds)])
+        all_missed = " * ".join(f"IF(has[{f}], {1 - hit[f]}D, 1)" for f in _FIELDS)
+        slopes = profiles.selectExpr(
+            "*", f"{' + '.join(terms)} AS meant", f"{_ODDS_OF_NONE} / ({all_missed}) AS none"
+        ).selectExpr(
+            "requests",
+            *(
+                f"({' + '.join(terms[_MEMBERS[:, f]])} - IF(has[{f}], {hit[f]}D, 0) * meant) "
+                f"/ (meant + none) AS slope{f}"
+                for f in _FIELDS
+            ),
         )
-        sums = weighed.selectExpr(
-            _total("1"),
-            _total("some / (some + none)"),
-            *(_total(f"int(has[{f}]) * some / (some + none)") for f in fields),
-            *(_total(f"({where_agreeing(f)}) / (some + none)") for f in fields),
-        ).first()
-        compared, agreed = np.array(sums[2:]).reshape(2, -1)
-        before, m, meant = m, _chance(agreed, compared), float(_chance(sums[1], sums[0]))
-        if np.abs(m - before).max() < _TOLERANCE:
+        upper = np.triu_indices(len(COMPARED))
+        sums = _totals(slopes, [f"slope{f}" for f in _FIELDS] + [f"slope{f} * slope{g}" for f, g in zip(*upper)])
+        slope, curvature = sums[: len(COMPARED)], np.zeros((len(COMPARED), len(COMPARED)))
+        curvature[upper] = curvature.T[upper] = sums[len(COMPARED) :]
+        # One imagined hit and one miss per field keep the odds finite.
+        step = np.linalg.solve(curvature + np.eye(len(COMPARED)), slope + 1 - 2 * hit)
+        odds *= np.exp(step.clip(-1, 1))
+        if np.abs(odds / (1 + odds) - hit).max() < _TOLERANCE:
             break
-    return m
-
-
-def _total(term: str) -> str:
-    return f"ifnull(sum(requests * {term}), 0)"
+    return odds / (1 + odds)
 
 
-def _chance(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    return np.clip(part / np.maximum(whole, _LEAST_CHANCE), _LEAST_CHANCE, 1 - 1e-6)
+def _totals(profiles: DataFrame, terms: list[str]) -> np.ndarray:
+    sums = [f"ifnull(sum(requests * {term}), 0)" for term in terms]
+    return np.array(profiles.selectExpr(*sums).first(), float)

@@ -2,54 +2,76 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.functions.text import tokens
 from doorplate.learning.holdout import held_out_sql
-from doorplate.operators.joins import union_all
+from doorplate.learning.logistic import BINARY, with_probabilities
+from doorplate.operators.joins import lookup, union_all
 from doorplate.plans.gazetteer import Gazetteer
 from doorplate.plans.properties import PREFERRED_SCHEME, preferred_classifications
 from doorplate.sources.storage import materialise
 
 # Traits are hashed into this many slots, which bounds the set that any one property can collect.
-_SLOTS = 2**16
-_FEATURES = 2**14
-_ITERATIONS = 25
-_REGULARISATION = 1e-4
+_SLOTS = 2**18
+
+# The model uses the commonest traits. Rare ones are mostly proper names, which it would memorise.
+_MODEL_TRAITS = 200
+_LEAST_SUPPORT = 10
 
 
 def predict_use(gazetteer: Gazetteer, scheme: str = PREFERRED_SCHEME) -> DataFrame:
     """Each property's ``known_use``, with the ``predicted_use`` and the model's ``confidence``.
 
-    A use is the first letter of a code in the preferred scheme. The model is a multinomial logistic
-    regression, trained on each distinct set of traits once, weighted by how many properties have it.
+    A use is the first letter of a code in the preferred scheme. The model is a logistic regression.
+    It is trained on, and applied to, each distinct pattern of traits once.
     """
-    examples = materialise(_traits(gazetteer).join(_known_uses(gazetteer, scheme), "uprn", "left"))
-    training = examples.where(f"known_use IS NOT NULL AND NOT {held_out_sql('uprn')}")
+    properties = materialise(_traits(gazetteer).join(_known_uses(gazetteer, scheme), "uprn", "left"))
+    is_training = f"known_use IS NOT NULL AND NOT {held_out_sql('uprn')}"
+    training = properties.where(is_training)
     uses = sorted(row.known_use for row in training.select("known_use").distinct().collect())
     if len(uses) < 2:
-        return examples.select(
+        return properties.select(
             "uprn",
             "known_use",
             F.lit(uses[0] if uses else None).cast("string").alias("predicted_use"),
             F.lit(1.0 if uses else None).cast("double").alias("confidence"),
         )
-    encode = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES, binary=True)
-    patterns = training.groupBy("traits", "known_use").count()
-    labelled = patterns.withColumn("label", F.array_position(F.lit(uses), F.col("known_use")) - 1)
-    model = LogisticRegression(
-        weightCol="count", maxIter=_ITERATIONS, regParam=_REGULARISATION, family="multinomial"
-    ).fit(encode.transform(materialise(labelled)))
-    return model.transform(encode.transform(examples)).select(
-        "uprn",
-        "known_use",
-        F.get(F.lit(uses), F.col("prediction").cast("int")).alias("predicted_use"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    common = _common_traits(training)
+    listed = f"array({', '.join(map(str, common))})"
+    patterned = properties.selectExpr("*", f"array_intersect({listed}, traits) AS pattern")
+    patterns = materialise(
+        patterned.groupBy("pattern", F.expr(f"IF({is_training}, known_use, NULL) AS use"))
+        .count()
+        .selectExpr("*", f"transform(pattern, trait -> int(array_position({listed}, trait) - 1)) AS evidence")
+    )
+    examples = patterns.where("use IS NOT NULL").select(
+        "count",
+        F.col("pattern").cast("array<string>"),
+        (F.array_position(F.lit(uses), F.col("use")) - 1).alias("label"),
+    )
+    encoder = CountVectorizerModel.from_vocabulary(list(map(str, common)), "pattern", "features")
+    distinct = patterns.select("pattern", "evidence").distinct()
+    scored = with_probabilities(distinct, encoder.transform(examples), BINARY)
+    likeliest = F.expr("int(array_position(probabilities, array_max(probabilities)))")
+    verdicts = scored.select(
+        "pattern",
+        F.element_at(F.lit(uses), likeliest).alias("predicted_use"),
+        F.array_max("probabilities").alias("confidence"),
     )
+    return lookup(patterned, verdicts, "pattern").select(
+        "uprn", "known_use", "predicted_use", "confidence"
+    )
+
+
+def _common_traits(training: DataFrame) -> list[int]:
+    """The model's traits, after one that never occurs and keeps the list from being empty."""
+    counts = training.selectExpr("explode(traits) AS trait").groupBy("trait").count()
+    supported = counts.where(f"count >= {_LEAST_SUPPORT}")
+    commonest = supported.orderBy(F.desc("count"), "trait").limit(_MODEL_TRAITS).collect()
+    return [-1, *(row.trait for row in commonest)]
 
 
 def _known_uses(gazetteer: Gazetteer, scheme: str) -> DataFrame:
@@ -98,7 +120,7 @@ def _traits(gazetteer: Gazetteer) -> DataFrame:
         evidence.where("uprn IS NOT NULL")
         .groupBy("uprn")
         .agg(
-            F.expr(f"sort_array(collect_set(pmod(trait, {_SLOTS}))) AS traits"),
+            F.expr(f"collect_set(pmod(trait, {_SLOTS})) AS traits"),
             F.expr("max(is_property) AS is_property"),
         )
         .where("is_property")

@@ -1,4 +1,4 @@
-"""Adding costly columns so that each is computed once, by all cores."""
+"""Adding costly columns so that each is computed once."""
 
 from __future__ import annotations
 

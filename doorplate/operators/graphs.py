@@ -6,7 +6,8 @@ No operator lists all pairs of a node and its ancestors. Node ids are 64-bit int
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import batched
 
 import numpy as np
@@ -20,29 +21,48 @@ from doorplate.sources.storage import materialise, materialise_measured
 
 ship_with_tasks(__name__)
 
+# Each pass over a chain multiplies the distance covered by this.
+_GROWTH = 4
 _BATCHES_PER_CONTRACTION = 100
-_LOOP_STRETCH = 65_536
+LOOP_STRETCH = 65_536
 
 
 def follow_to_end(links: DataFrame) -> DataFrame:
     """For links from a ``node`` to its one ``target``, the last ``target`` and the ``hops`` to it.
 
-    Both are null for a node that is in or leads into a loop. Each pass doubles the distance
-    covered. Nodes that nothing points at, usually most, sit the passes out and are attached last.
+    Both are null for a node that is in or leads into a loop. Nodes that nothing points at, usually
+    most, sit the passes out and are attached last.
     """
+
+    def advance(state: DataFrame, _: int) -> DataFrame:
+        return reduce(_jump, [state] * _GROWTH)
+
     steps = links.selectExpr("node", "target", "1L AS hops")
     inner = steps.join(links.selectExpr("target AS node").distinct(), "node", "left_semi")
-    state, moving = materialise_measured(inner.selectExpr("*", "true AS moved"))
-    while moving:
-        before = moving
-        state, moving = materialise_measured(_jump(state, state), "count_if(moved)")
-        if moving == before:
-            break
+    state, _ = _until_only_loops_move(inner, advance)
     ends = state.selectExpr("node", "IF(moved, NULL, target) AS target", "hops")
     return _jump(steps, ends).selectExpr("node", "target", "int(nvl2(target, hops, NULL)) AS hops")
 
 
+def _until_only_loops_move(
+    start: DataFrame, advance: Callable[[DataFrame, int], DataFrame]
+) -> tuple[DataFrame, int]:
+    """Repeat ``advance(state, reach)`` until no fewer nodes have ``moved`` than in the pass before.
+
+    A chain has a node at every distance from its end, so each pass finishes some node for as long
+    as any chain is unfinished. Returns the last state and how many nodes still move.
+    """
+    state, moving = materialise_measured(start.selectExpr("*", "true AS moved"))
+    reach, before = 1, None
+    while moving and moving != before:
+        before = moving
+        state, moving = materialise_measured(advance(state, reach), "count_if(moved)")
+        reach *= _GROWTH
+    return state, moving
+
+
 def _jump(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """Extend each path by the one that starts at its target, if there is one."""
     ahead = onward.selectExpr("node AS target", "target AS beyond", "hops AS further", "true AS met")
     return lookup(paths, ahead, "target").selectExpr(
         "node",
@@ -95,51 +115,63 @@ def descendant_totals(links: DataFrame) -> DataFrame:
     """``children``, ``descendants`` and ``height`` of each ``node`` that another node links to.
 
     Links go from a ``node`` to its one ``target``. In each pass a node hands its totals so far to
-    the ancestor ``reach`` links up, and ``reach`` doubles. Only the members of loops go on
-    receiving for ever; they are finished separately.
+    ever more distant ancestors. Only the members of loops go on receiving; they are finished apart.
     """
     links = links.where("node != target")
     parents = links.groupBy("target").count().toDF("node", "children").join(links, "node", "left")
-    state, receiving = materialise_measured(
-        parents.selectExpr("*", "children AS descendants", "1L AS height", "true AS received")
-    )
-    reach = 1
-    while receiving:
-        before = receiving
-        state, receiving = materialise_measured(_hand_up(state, reach), "count_if(received)")
-        if receiving == before:
-            break
-        reach *= 2
-    totals = state.where("NOT received").select("node", "children", "descendants", "height")
-    if receiving:
-        members = state.where("received").select("node", "children")
+    start = parents.selectExpr("*", "children AS descendants", "1L AS height")
+    state, in_loops = _until_only_loops_move(start, _hand_up)
+    totals = state.where("NOT moved").select("node", "children", "descendants", "height")
+    if in_loops:
+        members = state.where("moved").select("node", "children")
         totals = totals.unionByName(_loop_totals(members, links, totals))
     return totals.selectExpr("node", "children", "descendants", "int(height) AS height")
 
 
 def _hand_up(state: DataFrame, reach: int) -> DataFrame:
-    handed = (
-        state.where("target IS NOT NULL")
-        .groupBy("target")
-        .agg(F.expr("sum(descendants)"), F.expr(f"max(height) + {reach}"))
-        .toDF("node", "more", "deeper")
-    )
-    ahead = state.selectExpr("node AS target", "target AS beyond")
-    return lookup(state.join(handed, "node", "left"), ahead, "target").selectExpr(
-        "node",
-        "children",
-        "beyond AS target",
-        "try_add(descendants, ifnull(more, 0)) AS descendants",
-        "greatest(height, deeper) AS height",
-        "deeper IS NOT NULL AS received",
+    """A node's totals cover ``reach`` levels, and its ``target`` is that many links above it."""
+    climbed = state.selectExpr("*", "array(node) AS owners")
+    above = state.selectExpr("node AS target", "target AS beyond")
+    for _ in range(_GROWTH - 1):
+        climbed = lookup(climbed, above, "target").selectExpr(
+            "* EXCEPT (target, beyond, owners)", "beyond AS target", "array_append(owners, target) AS owners"
+        )
+    return (
+        climbed.selectExpr("* EXCEPT (node, owners)", "posexplode(owners) AS (step, node)")
+        .where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(
+            F.expr("max(IF(step = 0, children, NULL)) AS children"),
+            F.expr("max(IF(step = 0, target, NULL)) AS target"),
+            F.expr("try_sum(descendants) AS descendants"),
+            F.expr(f"max(height + step * {reach}L) AS height"),
+            F.expr(f"max(step) = {_GROWTH - 1} AS moved"),
+        )
     )
 
 
+def _places_in_loops(links: DataFrame) -> DataFrame:
+    """For links that all lie on loops: each ``loop``'s least node, and a node's ``place`` before it."""
+    state = materialise(links.selectExpr("node", "target", "struct(node AS loop, 0L AS place) AS seen"))
+    reach, disagreeing = 1, True
+    while disagreeing:
+        ahead = state.selectExpr("node AS target", "target AS beyond", "seen AS next")
+        for step in range(1, _GROWTH):
+            state = state.join(ahead, "target").selectExpr(
+                "node",
+                "beyond AS target",
+                f"least(seen, struct(next.loop AS loop, next.place + {step * reach} AS place)) AS seen",
+                "seen.loop != next.loop AS disagrees",
+            )
+        state, disagreeing = materialise_measured(state, "count_if(disagrees)")
+        reach *= _GROWTH
+    return state.selectExpr("node", "seen.*")
+
+
 def _loop_totals(members: DataFrame, links: DataFrame, tree_totals: DataFrame) -> DataFrame:
     """Totals for the members of loops, from those of the trees that hang off them.
 
-    Each loop is cut at its least node, and a member's ``place`` is its distance to the cut. Nodes
-    that enter the loop at a greater place reach the member directly; the others go once around.
+    Nodes that enter the loop at a greater place reach a member directly; the others go once around.
     """
     entering = lookup(links, members.selectExpr("node AS target"), "target", "left_semi")
     hanging = (
@@ -149,20 +181,17 @@ def _loop_totals(members: DataFrame, links: DataFrame, tree_totals: DataFrame) -
         .agg(F.expr("sum(1 + ifnull(descendants, 0))"), F.expr("max(1 + ifnull(height, 0))"))
         .toDF("node", "tree_size", "tree_height")
     )
-    around = materialise(links.join(members, "node"))
-    loops = connected_components(around.selectExpr("node AS a", "target AS b"))
-    cut = around.join(loops.where("node != component"), "node", "left_semi")
     placed = materialise(
-        members.join(follow_to_end(materialise(cut)), "node", "left")
+        members.join(_places_in_loops(links.join(members, "node")), "node")
         .join(hanging, "node", "left")
         .selectExpr(
             "node",
             "children",
-            "ifnull(target, node) AS loop",
-            "ifnull(hops, 0) AS place",
-            f"ifnull(hops, 0) DIV {_LOOP_STRETCH} AS stretch",
+            "loop",
+            "place",
+            f"place DIV {LOOP_STRETCH} AS stretch",
             "1 + ifnull(tree_size, 0) AS size",
-            "ifnull(hops, 0) + ifnull(tree_height, 0) AS depth",
+            "place + ifnull(tree_height, 0) AS depth",
         )
     )
     whole = Window.partitionBy("loop")
@@ -195,7 +224,7 @@ def _loop_totals(members: DataFrame, links: DataFrame, tree_totals: DataFrame) -
 def reachable_ends(edges: DataFrame) -> DataFrame:
     """For edges from ``node`` to ``target``, each reachable dead-end ``target`` and the fewest ``hops``.
 
-    Stretches without a choice are crossed by doubling. Only forks are then relaxed pass by pass,
+    Stretches without a choice are crossed by ever longer jumps. Only forks are then relaxed pass by pass,
     so the passes number the forks along a shortest path and not its links.
     """
     edges = edges.where("node != target").select("node", "target")

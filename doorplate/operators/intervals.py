@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorplate.operators.joins import lookup, union_all
+from doorplate.sources.storage import materialise
 
 # Days of the years 1 to 9999 are numbered from 1, which leaves room for two sentinels in 22 bits.
 _DAY_BITS = 22
@@ -58,6 +59,7 @@ def _search_index(stays: DataFrame, periods: DataFrame, key: str) -> DataFrame:
     a period meets a stay in one such node if and only if the first condition holds. A running
     minimum over each node's days, latest first, adds the second. It sees one row per day.
     """
+    periods = materialise(periods.groupBy(key, "opens", "closes").agg(F.min("choice").alias("choice")))
     bits = f"explode(sequence(0, {_DAY_BITS - 1})) AS bit"
     offers = (
         periods.selectExpr("*", bits)

@@ -44,7 +44,7 @@ ADDRESS_COLUMNS = (
 def _eligible(gazetteer: Gazetteer) -> DataFrame:
     known = f"uprn IS NOT NULL AND logical_status IN {tuple(STATUS_LABELS)}"
     ranked = gazetteer["lpi"].where(known).selectExpr("*", f"{STATUS_RANK} AS status_rank")
-    return with_street_text(ranked, gazetteer["street_descriptor"])
+    return with_street_text(ranked, gazetteer["street_texts"])
 
 
 def usable(gazetteer: Gazetteer) -> DataFrame:

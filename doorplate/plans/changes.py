@@ -24,6 +24,10 @@ def _field(table: str, name: str) -> str:
     return field_sql(position, LAYOUTS[table].fields[position].sql_type)
 
 
+# Every record that has a property id has it in the same position.
+_UPRN = _field("blpu", "uprn")
+
+
 def key_text_sql(values: Iterable[str]) -> str:
     """SQL for a key as text, with ``/`` between its parts; null if any part is."""
     return " || '/' || ".join(f"string({value})" for value in values)
@@ -48,7 +52,7 @@ def usable(feed: DataFrame, tables: Iterable[str] = FLATFILE_TABLES) -> DataFram
             f"CASE table_name {keys} END AS record_key",
             f"{_field('blpu', 'change_type')} AS change_type",
             f"{_field('blpu', 'pro_order')} AS pro_order",
-            f"IF(table_name = 'street_descriptor', NULL, {_field('blpu', 'uprn')}) AS uprn",
+            f"IF(table_name = 'street_descriptor', NULL, {_UPRN}) AS uprn",
         )
         .where(f"record_key IS NOT NULL AND change_type IN {CHANGE_TYPES}")
     )
@@ -100,6 +104,12 @@ class ChangeSet:
         """The stored rows that the changes replace or delete."""
         return stored.join(self.keys(table), list(LAYOUTS[table].key), "left_semi")
 
+    def new_owners(self) -> DataFrame:
+        """The ``uprn`` of each upserted record, and of each upserted property's parent."""
+        upserts = self.rows.where(f"change_type != '{DELETE}' AND table_name != 'street_descriptor'")
+        parent = f"IF(table_name = 'blpu', {_field('blpu', 'parent_uprn')}, NULL)"
+        return records.with_fields(upserts).selectExpr(f"explode(array({_UPRN}, {parent})) AS uprn")
+
     def _of(self, table: str) -> DataFrame:
         return self.rows.where(f"table_name = '{table}'")
 
@@ -111,12 +121,11 @@ def affected_properties(changes: ChangeSet, stored: Mapping[str, DataFrame]) ->
     property, and all properties with an address on a changed street.
     """
     streets = changes.keys("street_descriptor").select("usrn")
-    reached = [stored["lpi"].join(streets, "usrn", "left_semi").select("uprn")]
+    reached = [stored["lpi"].join(streets, "usrn", "left_semi").select("uprn"), changes.new_owners()]
     for table in FLATFILE_TABLES:
         if table != "street_descriptor":
             owners = "explode(array(uprn, parent_uprn)) AS uprn" if table == "blpu" else "uprn"
             reached.append(changes.overwritten(table, stored[table]).selectExpr(owners))
-            reached.append(changes.upserts(table).selectExpr(owners))
     return union_all(reached).where("uprn IS NOT NULL").distinct()
 
 

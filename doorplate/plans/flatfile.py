@@ -7,15 +7,18 @@ reuse that partitioning. Crowded properties take the same steps spread over many
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.functions.text import normalise_address, tidy_address
+from doorplate.operators.columns import with_computed
 from doorplate.operators.joins import lookup, union_all
 from doorplate.plans import addresses, occupiers, properties, variants
 from doorplate.plans.gazetteer import Gazetteer, split_by_crowding
+from doorplate.sources.storage import materialise
 
 COLUMNS = (
     "uprn",
@@ -38,6 +41,8 @@ KEY = ("uprn", "address_concat")
 # Labels are placed by source, then alphabetically.
 _LABELS = tuple(variants.SOURCE_OF)
 _PLACES = len(_LABELS)
+_PLACE = f"precedence % {_PLACES}"
+_IS_APPROVED = f"{_PLACE} = {_LABELS.index(variants.PRIMARY_LABEL)}"
 _POSTAL_PRECEDENCE = len(addresses.STATUS_LABELS) * _PLACES + _LABELS.index("DELIVERY")
 
 
@@ -53,91 +58,82 @@ def build(gazetteer: Gazetteer, options: FlatfileOptions = FlatfileOptions()) ->
     """One row per property and address string, with at least one primary row per property."""
 
     def of_subset(subset: Gazetteer, crowded: bool) -> DataFrame:
-        rows = _ensure_primary(_winners(subset, options, crowded), crowded)
-        uses = properties.preferred_classifications(
-            subset["classification"], options.preferred_scheme
-        )
+        rows = _with_claims(_winners(subset, options, crowded), crowded)
+        uses = properties.preferred_classifications(subset["classification"], options.preferred_scheme)
         letterboxes = properties.latest_delivery_points(subset["delivery_point"])
-        return _attach(_attach(rows, uses, crowded), letterboxes, crowded).selectExpr(*COLUMNS)
+        enriched = _attach(_attach(rows, uses, crowded), letterboxes, crowded)
+        return _presented(enriched, COLUMNS, is_primary="claim = best_claim")
 
     return split_by_crowding(gazetteer, of_subset)
 
 
-def deduplicated_variants(
-    gazetteer: Gazetteer, options: FlatfileOptions = FlatfileOptions()
-) -> DataFrame:
+def deduplicated_variants(gazetteer: Gazetteer, options: FlatfileOptions = FlatfileOptions()) -> DataFrame:
     """The best variant of each property and string, before primaries are ensured."""
-    winners = split_by_crowding(gazetteer, lambda part, crowded: _winners(part, options, crowded))
-    return winners.drop("precedence")
+    winners = split_by_crowding(gazetteer, lambda subset, crowded: _winners(subset, options, crowded))
+    columns = [name for name in COLUMNS if name not in ("classification_code", "udprn")]
+    return _presented(winners, columns, is_primary=_IS_APPROVED)
 
 
-def _pooled(gazetteer: Gazetteer, options: FlatfileOptions, crowded: bool) -> DataFrame:
+def _winners(gazetteer: Gazetteer, options: FlatfileOptions, crowded: bool) -> DataFrame:
+    """Each property's distinct strings, with the best ``precedence`` and the property's attributes."""
     business = variants.business(occupiers.choose_addresses(gazetteer, crowded))
+    places = " ".join(f"WHEN '{label}' THEN {place}" for place, label in enumerate(_LABELS))
     pool = union_all(
         [
             variants.official_and_floor(addresses.usable(gazetteer)),
             business.selectExpr("uprn", "raw_address", "variant_label", "logical_status"),
             variants.postal(gazetteer["delivery_point"]),
         ]
+    ).selectExpr(
+        "uprn",
+        "raw_address",
+        "postcode",
+        f"{addresses.STATUS_RANK} * {_PLACES} + CASE variant_label {places} END AS precedence",
     )
-    places = " ".join(f"WHEN '{label}' THEN {place}" for place, label in enumerate(_LABELS))
-    precedence = f"{addresses.STATUS_RANK} * {_PLACES} + CASE variant_label {places} END"
     normalise = tidy_address if options.tidy_spaces else normalise_address
-    pool = pool.select(
-        "uprn",
-        normalise("raw_address").alias("address_concat"),
-        F.expr(f"{precedence} AS precedence"),
-        F.expr("postcode AS postal_postcode"),
+    normal = with_computed(
+        pool if crowded else pool.repartition("uprn"), "address_concat", normalise("raw_address")
     )
-    return pool.where("address_concat != ''") if options.tidy_spaces else pool
-
-
-def _winners(gazetteer: Gazetteer, options: FlatfileOptions, crowded: bool) -> DataFrame:
-    pool = _pooled(gazetteer, options, crowded)
     strings = (
-        (pool if crowded else pool.repartition("uprn"))
+        (normal.where("address_concat != ''") if options.tidy_spaces else normal)
         .groupBy(*KEY)
-        .agg(F.expr("min(precedence) AS best"), F.expr("min(postal_postcode) AS postal_postcode"))
+        .agg(F.expr("min(precedence) AS best"), F.expr("min(postcode) AS postal_postcode"))
     )
     # A property without a mailable record keeps only the strings that a delivery point gives.
-    ranked = (
+    return (
         _attach(strings, properties.leading_records(gazetteer), crowded)
         .where("hierarchy_level IS NOT NULL OR postal_postcode IS NOT NULL")
         .selectExpr("*", f"nvl2(hierarchy_level, best, {_POSTAL_PRECEDENCE}) AS precedence")
     )
-    status = f"get(array{tuple(addresses.STATUS_LABELS)}, int(precedence DIV {_PLACES}))"
-    place = f"precedence % {_PLACES}"
-    inherited = ("blpu_state", "postal_address_code", "parent_uprn", "hierarchy_level")
-    return ranked.selectExpr(
-        "uprn",
-        f"IF(precedence = {_POSTAL_PRECEDENCE}, postal_postcode, postcode) AS postcode",
-        "address_concat",
-        f"{status} AS logical_status",
-        *(f"nvl2({status}, {name}, NULL) AS {name}" for name in inherited),
-        f"array{tuple(variants.SOURCE_OF.values())}[{place}] AS source",
-        f"array{_LABELS}[{place}] AS variant_label",
-        f"{place} = {_LABELS.index(variants.PRIMARY_LABEL)} AS is_primary",
-        "precedence",
-    )
 
 
-def _ensure_primary(rows: DataFrame, crowded: bool) -> DataFrame:
-    """Keep a property's primaries; without any, promote its first row by source, label and text.
+def _with_claims(rows: DataFrame, crowded: bool) -> DataFrame:
+    """Add each row's ``claim`` to be primary, and its property's ``best_claim``.
 
-    Primary rows all make the same, strongest claim, so the rows with the best claim are the answer.
+    Approved rows all make the same, strongest claim. The others rank by source, label and text.
     """
-    claims = rows.selectExpr(
-        "*",
-        f"struct(IF(is_primary, -1, precedence % {_PLACES}), IF(is_primary, '', address_concat)) "
-        "AS claim",
-    )
+    claim = f"IF({_IS_APPROVED}, struct(-1, ''), struct({_PLACE}, address_concat AS col2))"
+    claims = rows.selectExpr("*", f"{claim} AS claim")
     if crowded:
-        best = claims.groupBy("uprn").agg(F.expr("min(claim) AS best_claim"))
-        decided = lookup(claims, best, "uprn")
-    else:
-        decided = claims.selectExpr("*", "min(claim) OVER (PARTITION BY uprn) AS best_claim")
-    return decided.withColumn("is_primary", F.expr("claim = best_claim"))
+        claims = materialise(claims)
+        return lookup(claims, claims.groupBy("uprn").agg(F.expr("min(claim) AS best_claim")), "uprn")
+    return claims.selectExpr("*", "min(claim) OVER (PARTITION BY uprn) AS best_claim")
 
 
 def _attach(rows: DataFrame, per_property: DataFrame, crowded: bool) -> DataFrame:
     return lookup(rows, per_property, "uprn") if crowded else rows.join(per_property, "uprn", "left")
+
+
+def _presented(rows: DataFrame, columns: Sequence[str], is_primary: str) -> DataFrame:
+    """Spell out what the precedence stands for. Only rows with a status inherit attributes."""
+    status = f"get(array{tuple(addresses.STATUS_LABELS)}, int(precedence DIV {_PLACES}))"
+    inherited = ("blpu_state", "postal_address_code", "parent_uprn", "hierarchy_level")
+    values = {
+        "postcode": f"IF(precedence = {_POSTAL_PRECEDENCE}, postal_postcode, postcode)",
+        "logical_status": status,
+        **{name: f"nvl2({status}, {name}, NULL)" for name in inherited},
+        "source": f"array{tuple(variants.SOURCE_OF.values())}[{_PLACE}]",
+        "variant_label": f"array{_LABELS}[{_PLACE}]",
+        "is_primary": is_primary,
+    }
+    return rows.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in columns))

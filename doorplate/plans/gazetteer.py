@@ -7,39 +7,54 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.operators.joins import broadcast_if_few, union_all
+from doorplate.operators.joins import broadcast_if_few, broadcast_if_small, union_all
+from doorplate.plans import streets
+from doorplate.session import side_by_side
 from doorplate.sources.storage import materialise_measured
 
 # A property is crowded beyond this many official addresses, or this many rows that yield variants.
 CROWDED_ADDRESSES = 256
 CROWDED_ROWS = 20_000
 
-_VARIANT_TABLES = ("lpi", "organisation", "delivery_point")
+_DERIVED = {
+    "parents": ("blpu", lambda blpu: blpu.selectExpr("parent_uprn AS uprn").where("uprn IS NOT NULL")),
+    "occupied": ("organisation", lambda organisations: organisations.select("uprn").distinct()),
+    "street_texts": ("street_descriptor", streets.street_texts),
+}
+_SHARED = ("street_descriptor", "street_texts", "occupied")
+
+Filter = Callable[[DataFrame], DataFrame]
 
 
 class Gazetteer:
-    """Tables by name, plus ``parents``: every ``uprn`` that a property names as its parent.
+    """Tables by name, and three that follow from them.
 
-    ``parents`` is taken before any subset is, so a parent stays one when its children fall outside.
+    ``parents`` has every ``uprn`` that a property names as its parent, ``occupied`` every one with
+    an occupier, and ``street_texts`` one row per street. They are derived from the whole tables, so
+    a parent stays one when its children fall outside a subset.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
-        self.tables = dict(tables)
-        if "blpu" in tables and "parents" not in tables:
-            children = tables["blpu"].where("parent_uprn IS NOT NULL")
-            self.tables["parents"] = children.selectExpr("parent_uprn AS uprn")
+    def __init__(self, tables: Mapping[str, DataFrame], keep: Filter = lambda table: table):
+        self._tables = dict(tables)
+        self._keep = keep
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.tables[name]
-
-    def subset(self, keep: Callable[[DataFrame], DataFrame]) -> Gazetteer:
-        """Apply a filter on ``uprn`` to every table but the streets, which properties share."""
-        return Gazetteer(
-            {
-                name: table if name == "street_descriptor" else keep(table)
-                for name, table in self.tables.items()
-            }
-        )
+        if name in self._tables:
+            table = self._tables[name]
+        else:
+            origin, derive = _DERIVED[name]
+            table = derive(self._tables[origin])
+        return table if name in _SHARED else self._keep(table)
+
+    def with_tables(self, **tables: DataFrame) -> Gazetteer:
+        return Gazetteer({**self._tables, **tables}, self._keep)
+
+    def subset(self, keep: Filter) -> Gazetteer:
+        """Apply a filter on ``uprn`` to every table that belongs to properties."""
+        return Gazetteer(self._tables, lambda table: keep(self._keep(table)))
 
     def only(self, properties: DataFrame) -> Gazetteer:
         return self.subset(lambda table: table.join(properties, "uprn", "left_semi"))
@@ -48,28 +63,39 @@ class Gazetteer:
         return self.subset(lambda table: table.join(properties, "uprn", "left_anti"))
 
 
-def split_by_crowding(
-    gazetteer: Gazetteer, build: Callable[[Gazetteer, bool], DataFrame]
-) -> DataFrame:
+def split_by_crowding(gazetteer: Gazetteer, build: Callable[[Gazetteer, bool], DataFrame]) -> DataFrame:
     """Call ``build(subset, crowded)`` for the ordinary and the crowded properties, and unite both.
 
     Nearly every property is a handful of rows, and is cheapest to finish inside one task. A
-    registered office or a placeholder id can be a third of a table, and must be spread. One pass
-    over the key columns, which runs now, tells them apart.
+    registered office or a placeholder id can be a third of a table, and must be spread.
+
+    Two small jobs run now. One counts keys to tell the two kinds apart, and the other renders the
+    streets. Each measures its result, which is broadcast only if that turns out to be small.
     """
-    keys = union_all(
-        gazetteer[name].selectExpr("uprn", f"{int(name == 'lpi')} AS addresses")
-        for name in _VARIANT_TABLES
-        if name in gazetteer.tables
+    (notable, crowded, occupied), (street_texts, street_bytes) = side_by_side(
+        gazetteer["lpi"].sparkSession,
+        lambda: materialise_measured(_notable(gazetteer), "count_if(crowded)", "count_if(occupied)"),
+        lambda: materialise_measured(gazetteer["street_texts"], f"sum({streets.STREET_TEXT_BYTES})"),
     )
-    crowded, count = materialise_measured(
-        keys.where("uprn IS NOT NULL")
-        .groupBy("uprn")
-        .agg(F.expr(f"sum(addresses) > {CROWDED_ADDRESSES} OR count(*) > {CROWDED_ROWS} AS crowded"))
-        .where("crowded")
-        .select("uprn")
+    gazetteer = gazetteer.with_tables(
+        occupied=broadcast_if_few(notable.where("occupied").select("uprn"), occupied),
+        street_texts=broadcast_if_small(street_texts, street_bytes),
     )
-    if not count:
+    if not crowded:
         return build(gazetteer, False)
-    crowded = broadcast_if_few(crowded, count)
-    return build(gazetteer.without(crowded), False).unionByName(build(gazetteer.only(crowded), True))
+    keys = broadcast_if_few(notable.where("crowded").select("uprn"), crowded)
+    return build(gazetteer.without(keys), False).unionByName(build(gazetteer.only(keys), True))
+
+
+def _notable(gazetteer: Gazetteer) -> DataFrame:
+    """The properties that are ``crowded`` or ``occupied``."""
+    keys = union_all(
+        gazetteer[name].selectExpr(
+            "uprn", f"{name == 'lpi'} AS is_address", f"{name == 'organisation'} AS is_occupier"
+        )
+        for name in ("lpi", "organisation", "delivery_point")
+        if name in gazetteer
+    )
+    crowded = f"count_if(is_address) > {CROWDED_ADDRESSES} OR count(*) > {CROWDED_ROWS}"
+    counted = keys.groupBy("uprn").agg(F.expr(f"{crowded} AS crowded"), F.expr("max(is_occupier) AS occupied"))
+    return counted.where("uprn IS NOT NULL AND (crowded OR occupied)")

@@ -39,7 +39,7 @@ def choose_addresses(gazetteer: Gazetteer, crowded: bool) -> DataFrame:
     A current occupier takes the best address and has none if that is historical. A past one takes
     the best address in force during its stay (``periods_overlap``), else the best of all.
     """
-    occupied = gazetteer.only(gazetteer["organisation"].select("uprn").distinct())
+    occupied = gazetteer.only(gazetteer["occupied"])
     periods = addresses.usable(occupied).selectExpr(
         "uprn",
         "start_date",

@@ -12,6 +12,12 @@ from doorplate.functions.ordering import MOST_RECENT, nulls_last
 from doorplate.operators.joins import lookup
 from doorplate.operators.ranking import best_per_key, ranked_struct
 
+# SQL for the size of a row of ``street_texts``.
+STREET_TEXT_BYTES = (
+    "octet_length(concat_ws('', fallback, map_keys(by_language), map_values(by_language))) "
+    "+ 32 * (3 + size(by_language))"
+)
+
 _ORDER = (*MOST_RECENT, *nulls_last(*STREET_FIELDS))
 
 
@@ -42,19 +48,21 @@ def with_street_fields(addresses: DataFrame, descriptors: DataFrame) -> DataFram
     def fields(*values: str) -> str:
         return f"struct({', '.join(f'{v} AS {name}' for v, name in zip(values, STREET_FIELDS))})"
 
-    resolved = _with_street(addresses, descriptors, fields)
+    resolved = _with_street(addresses, _per_street(descriptors, fields), "street")
     return resolved.selectExpr(*addresses.columns, "street.*")
 
 
-def with_street_text(addresses: DataFrame, descriptors: DataFrame) -> DataFrame:
-    """Add the same three fields as one ``street_text``, which is rendered once per street."""
-    resolved = _with_street(addresses, descriptors, street_text_sql)
-    return resolved.withColumnRenamed("street", "street_text")
+def street_texts(descriptors: DataFrame) -> DataFrame:
+    """The same three fields as one text, rendered once per street and language."""
+    return _per_street(descriptors, street_text_sql)
+
+
+def with_street_text(addresses: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each address's ``street_text`` from ``street_texts``."""
+    return _with_street(addresses, texts, "street_text")
 
 
-def _with_street(
-    addresses: DataFrame, descriptors: DataFrame, present: Callable[[str, str, str], str]
-) -> DataFrame:
+def _per_street(descriptors: DataFrame, present: Callable[[str, str, str], str]) -> DataFrame:
     """Shrink the descriptors to one row per street, with one entry per language code.
 
     The large and skewed side, where a trunk road has millions of addresses, then passes one join.
@@ -62,7 +70,7 @@ def _with_street(
     description = ranked_struct(_ORDER, STREET_FIELDS)
     entries = "collect_list(struct(language, description)) FILTER (WHERE language IS NOT NULL)"
     completed = present(*(f"ifnull(own.{name}, best.{name})" for name in STREET_FIELDS))
-    streets = (
+    return (
         descriptors.groupBy("usrn", "language")
         .agg(F.expr(f"min({description}) AS description"))
         .groupBy("usrn")
@@ -73,7 +81,10 @@ def _with_street(
             f"{present(*(f'best.{name}' for name in STREET_FIELDS))} AS fallback",
         )
     )
+
+
+def _with_street(addresses: DataFrame, streets: DataFrame, column: str) -> DataFrame:
     return lookup(addresses, streets, "usrn").selectExpr(
         "* EXCEPT (by_language, fallback)",
-        "ifnull(try_element_at(by_language, language), fallback) AS street",
+        f"ifnull(try_element_at(by_language, language), fallback) AS {column}",
     )

@@ -6,7 +6,7 @@ import sys
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -51,6 +51,11 @@ def concurrently(
         return {item: future.result() for item, future in zip(items, running)}
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """The results of independent Spark actions that run at the same time."""
+    return list(concurrently(spark, lambda action: action(), actions).values())
+
+
 def task_count(spark: SparkSession) -> int:
     """A partition count for work that is heavy per row, which Spark would coalesce by its bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -145,8 +145,10 @@ def materialise(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def materialise_measured(frame: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, int]:
-    """Materialise, and take one SQL aggregate on the way instead of in a second pass."""
+def materialise_measured(frame: DataFrame, *measures: str) -> tuple[DataFrame, *tuple[int, ...]]:
+    """Materialise, and take SQL aggregates on the way: by default the row count. Null gives 0."""
     seen = Observation()
-    written = materialise(frame.observe(seen, F.expr(f"{measure} AS value")))
-    return written, seen.get["value"] or 0
+    named = [F.expr(f"{measure} AS m{place}") for place, measure in enumerate(measures or ["count(*)"])]
+    written = materialise(frame.observe(seen, *named))
+    values = seen.get
+    return written, *(values[f"m{place}"] or 0 for place in range(len(named)))

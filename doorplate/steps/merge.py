@@ -12,7 +12,7 @@ from doorplate.plans import flatfile
 from doorplate.plans.changes import ChangeSet, affected_properties
 from doorplate.plans.flatfile import FlatfileOptions
 from doorplate.plans.gazetteer import Gazetteer
-from doorplate.session import concurrently
+from doorplate.session import concurrently, side_by_side
 from doorplate.sources.chunks import ChunkedOutput
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location, materialise_measured
@@ -37,11 +37,17 @@ def merge_tables(
     return concurrently(spark, merge, stored)
 
 
-def find_affected(changes: ChangeSet, stored: Mapping[str, DataFrame]) -> DataFrame:
-    """The affected properties, computed once, and broadcast if they are few."""
-    affected, count = materialise_measured(affected_properties(changes, stored))
+def merge_and_trace(
+    changes: ChangeSet, stored: Mapping[str, DataFrame], folder: Location
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The merged tables, and the properties that the changes affect, broadcast if they are few."""
+    merged, (affected, count) = side_by_side(
+        changes.rows.sparkSession,
+        lambda: merge_tables(changes, stored, folder),
+        lambda: materialise_measured(affected_properties(changes, stored)),
+    )
     log.info("The changes affect %d properties", count)
-    return broadcast_if_few(affected, count)
+    return merged, broadcast_if_few(affected, count)
 
 
 def rebuild_properties(

@@ -41,17 +41,15 @@ def typed_sql(table: str, records: str) -> str:
     return f"SELECT {columns} FROM ({sql.statement(records)}) WHERE table_name = '{table}'"
 
 
-def after_split(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """A database whose twelve typed tables hold the records of the raw volumes."""
-    database = connect(data_dir)
+def after_split(database: duckdb.DuckDBPyConnection) -> duckdb.DuckDBPyConnection:
+    """Make the twelve typed tables hold the records of the raw volumes."""
     for table in LAYOUTS:
         _replace(database, table, typed_sql(table, "supplied_records"))
     return database
 
 
-def after_merge(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """A database whose six stored tables have had the change feed applied."""
-    database = connect(data_dir)
+def after_merge(database: duckdb.DuckDBPyConnection) -> duckdb.DuckDBPyConnection:
+    """Apply the change feed to the six stored tables."""
     for table in FLATFILE_TABLES:
         merged = f"""
             WITH changed AS ({typed_sql(table, "winning_changes")})
@@ -75,19 +73,19 @@ def assert_same(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     assert [_plain(field.type) for field in found.schema] == [
         _plain(field.type) for field in wanted.schema
     ]
-    assert_rows(_tuples(found), _tuples(wanted))
+    assert_rows(tuples(found), tuples(wanted))
 
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same bag of rows."""
-    rows = _tuples(actual.toArrow()) if isinstance(actual, DataFrame) else actual
+    rows = tuples(actual.toArrow()) if isinstance(actual, DataFrame) else actual
     found, wanted = sorted(rows, key=_order), sorted(expected, key=_order)
     for left, right in zip(found, wanted):
         assert left == right or _close(left, right), f"{left} != {right}"
     assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}"
 
 
-def _tuples(table: pa.Table) -> list[tuple]:
+def tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
