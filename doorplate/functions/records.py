@@ -2,7 +2,7 @@
 
 A field is bare, or in double quotes with inner quotes doubled. Spaces before an opening quote are
 ignored and a backslash is ordinary text. Spark's CSV reader repairs broken quoting silently and
-accepts loose numbers and dates, so lines are checked against one strict pattern per layout.
+accepts loose numbers and dates, so a line reaches it only after passing its layout's pattern.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from doorplate.layouts import Layout
 
 _QUOTED_TEXT = '"(?:[^"]++|"")*+'
 _BARE_TEXT = '(?! *+")[^,]*+'
+_SPACES_BEFORE_QUOTE = '(?: ++(?="))?'
 _ANY_FIELD = f'(?: *+{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _PLAIN_FIELD = '(?:"[^",]*+"|[^",]*+)'
 
@@ -68,10 +69,18 @@ def fits_sql(layout: Layout) -> str:
     return matches_sql("line", ",".join(field(each.kind) for each in layout.fields))
 
 
+def record_sql(layout: Layout) -> str:
+    """SQL for a ``line`` that fits the layout, as a struct of its typed fields."""
+    next_field = rf'\G{_SPACES_BEFORE_QUOTE}((?:{_QUOTED_TEXT}"|{_BARE_TEXT}),?)'
+    unpadded = f"""IF(contains(line, ' "'), regexp_replace(line, r'{next_field}', '$1'), line)"""
+    options = """map('escape', '"', 'charToEscapeQuoteEscaping', '"', 'mode', 'FAILFAST')"""
+    return f"from_csv({unpadded}, '{layout.schema}', {options})"
+
+
 def fields_sql() -> str:
     """SQL for the texts of a well-quoted ``line``. Nearly all lines can be cut at every comma."""
     plain = matches_sql("line", f"{_PLAIN_FIELD}(?:,{_PLAIN_FIELD})*+")
-    next_field = rf'\G(?: ++(?="))?({_QUOTED_TEXT}|{_BARE_TEXT})"?,'
+    next_field = rf'\G{_SPACES_BEFORE_QUOTE}({_QUOTED_TEXT}|{_BARE_TEXT})"?,'
     unquoted = """IF(startswith(text, '"'), replace(substr(text, 2), '""', '"'), text)"""
     return (
         f"""IF({plain}, split(replace(line, '"'), ','), """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorplate.errors import MissingInputError
 from doorplate.layouts import FLATFILE_TABLES
 from doorplate.plans import flatfile
-from doorplate.plans.gazetteer import Gazetteer
+from doorplate.plans.gazetteer import Filter, Gazetteer
 from doorplate.sources.storage import materialise
 from doorplate.sources.tables import read_tables
 from doorplate.steps.flatfile import flatfile_output
@@ -20,18 +20,21 @@ def load_gazetteer(spark: SparkSession, data_dir: str, *tables: str) -> Gazettee
     return Gazetteer(read_tables(spark, data_dir, tables or FLATFILE_TABLES))
 
 
-def load_flatfile(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
+def load_flatfile(
+    spark: SparkSession, data_dir: str, reused: bool = False, keep: Filter = lambda rows: rows
+) -> DataFrame:
     """The flatfile written in a folder or its subfolder ``flatfile``, else one built from its tables.
 
-    Pass ``reused`` if it will be read more than once, so that it is built only once.
+    Pass ``reused`` if it will be read more than once, so that it is built only once. ``keep`` is a
+    filter on ``uprn``; other properties are then not built at all.
     """
     for folder in (data_dir, f"{data_dir}/flatfile"):
         written = flatfile_output(spark, folder)
         if written.output.exists():
-            return written.read().drop("chunk")
+            return keep(written.read().drop("chunk"))
     try:
         gazetteer = load_gazetteer(spark, data_dir)
     except MissingInputError as missing:
         raise MissingInputError(f"No flatfile has been written. {missing}") from None
-    built = flatfile.build(gazetteer)
+    built = flatfile.build(gazetteer.subset(keep))
     return materialise(built) if reused else built

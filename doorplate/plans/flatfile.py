@@ -45,6 +45,10 @@ _PLACE = f"precedence % {_PLACES}"
 _IS_APPROVED = f"{_PLACE} = {_LABELS.index(variants.PRIMARY_LABEL)}"
 _POSTAL_PRECEDENCE = len(addresses.STATUS_LABELS) * _PLACES + _LABELS.index("DELIVERY")
 
+# The rows with their property's least claim are primary. Approved rows all make the same claim,
+# which beats any other; the rest rank by source, label and text.
+_CLAIM = f"IF({_IS_APPROVED}, struct(-1 AS place, '' AS text), struct({_PLACE} AS place, address_concat AS text))"
+
 
 @dataclass(frozen=True)
 class FlatfileOptions:
@@ -58,11 +62,15 @@ def build(gazetteer: Gazetteer, options: FlatfileOptions = FlatfileOptions()) ->
     """One row per property and address string, with at least one primary row per property."""
 
     def of_subset(subset: Gazetteer, crowded: bool) -> DataFrame:
-        rows = _with_claims(_winners(subset, options, crowded), crowded)
-        uses = properties.preferred_classifications(subset["classification"], options.preferred_scheme)
-        letterboxes = properties.latest_delivery_points(subset["delivery_point"])
-        enriched = _attach(_attach(rows, uses, crowded), letterboxes, crowded)
-        return _presented(enriched, COLUMNS, is_primary="claim = best_claim")
+        rows = _winners(subset, options, crowded).selectExpr("*", f"{_CLAIM} AS claim")
+        if crowded:
+            rows = materialise(rows)
+            best = rows.groupBy("uprn").agg(F.expr("min(claim) AS best_claim"))
+            rows = lookup(rows, materialise(_enriched(best, subset, options)), "uprn")
+        else:
+            rows = rows.selectExpr("*", "min(claim) OVER (PARTITION BY uprn) AS best_claim")
+            rows = _enriched(rows, subset, options)
+        return _presented(rows, COLUMNS, is_primary="claim = best_claim")
 
     return split_by_crowding(gazetteer, of_subset)
 
@@ -99,29 +107,18 @@ def _winners(gazetteer: Gazetteer, options: FlatfileOptions, crowded: bool) -> D
         .groupBy(*KEY)
         .agg(F.expr("min(precedence) AS best"), F.expr("min(postcode) AS postal_postcode"))
     )
+    records = properties.leading_records(gazetteer)
+    joined = lookup(strings, materialise(records), "uprn") if crowded else strings.join(records, "uprn", "left")
     # A property without a mailable record keeps only the strings that a delivery point gives.
-    return (
-        _attach(strings, properties.leading_records(gazetteer), crowded)
-        .where("hierarchy_level IS NOT NULL OR postal_postcode IS NOT NULL")
-        .selectExpr("*", f"nvl2(hierarchy_level, best, {_POSTAL_PRECEDENCE}) AS precedence")
+    return joined.where("hierarchy_level IS NOT NULL OR postal_postcode IS NOT NULL").selectExpr(
+        "*", f"nvl2(hierarchy_level, best, {_POSTAL_PRECEDENCE}) AS precedence"
     )
 
 
-def _with_claims(rows: DataFrame, crowded: bool) -> DataFrame:
-    """Add each row's ``claim`` to be primary, and its property's ``best_claim``.
-
-    Approved rows all make the same, strongest claim. The others rank by source, label and text.
-    """
-    claim = f"IF({_IS_APPROVED}, struct(-1, ''), struct({_PLACE}, address_concat AS col2))"
-    claims = rows.selectExpr("*", f"{claim} AS claim")
-    if crowded:
-        claims = materialise(claims)
-        return lookup(claims, claims.groupBy("uprn").agg(F.expr("min(claim) AS best_claim")), "uprn")
-    return claims.selectExpr("*", "min(claim) OVER (PARTITION BY uprn) AS best_claim")
-
-
-def _attach(rows: DataFrame, per_property: DataFrame, crowded: bool) -> DataFrame:
-    return lookup(rows, per_property, "uprn") if crowded else rows.join(per_property, "uprn", "left")
+def _enriched(rows: DataFrame, gazetteer: Gazetteer, options: FlatfileOptions) -> DataFrame:
+    uses = properties.preferred_classifications(gazetteer["classification"], options.preferred_scheme)
+    letterboxes = properties.latest_delivery_points(gazetteer["delivery_point"])
+    return rows.join(uses, "uprn", "left").join(letterboxes, "uprn", "left")
 
 
 def _presented(rows: DataFrame, columns: Sequence[str], is_primary: str) -> DataFrame:

@@ -72,8 +72,9 @@ def split_by_crowding(gazetteer: Gazetteer, build: Callable[[Gazetteer, bool], D
     Two small jobs run now. One counts keys to tell the two kinds apart, and the other renders the
     streets. Each measures its result, which is broadcast only if that turns out to be small.
     """
+    spark = gazetteer["lpi"].sparkSession
     (notable, crowded, occupied), (street_texts, street_bytes) = side_by_side(
-        gazetteer["lpi"].sparkSession,
+        spark,
         lambda: materialise_measured(_notable(gazetteer), "count_if(crowded)", "count_if(occupied)"),
         lambda: materialise_measured(gazetteer["street_texts"], f"sum({streets.STREET_TEXT_BYTES})"),
     )
@@ -84,7 +85,11 @@ def split_by_crowding(gazetteer: Gazetteer, build: Callable[[Gazetteer, bool], D
     if not crowded:
         return build(gazetteer, False)
     keys = broadcast_if_few(notable.where("crowded").select("uprn"), crowded)
-    return build(gazetteer.without(keys), False).unionByName(build(gazetteer.only(keys), True))
+    return union_all(
+        side_by_side(
+            spark, lambda: build(gazetteer.without(keys), False), lambda: build(gazetteer.only(keys), True)
+        )
+    )
 
 
 def _notable(gazetteer: Gazetteer) -> DataFrame:

@@ -68,11 +68,8 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def parse_good(lines: DataFrame, layout: Layout, keep: Iterable[str] = ()) -> DataFrame:
     """Turn lines that are known to fit ``layout`` into its typed columns, after those in ``keep``."""
-    columns = [
-        f"{patterns.field_sql(position, field.sql_type)} AS {field.name}"
-        for position, field in enumerate(layout.fields)
-    ]
-    return with_fields(lines).selectExpr(*keep, *columns)
+    parsed = with_computed(lines, "record", F.expr(patterns.record_sql(layout)))
+    return parsed.selectExpr(*keep, "record.*")
 
 
 def parse(lines: DataFrame, layout: Layout, keep: Iterable[str] = ()) -> DataFrame:

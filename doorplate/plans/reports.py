@@ -83,9 +83,9 @@ def conservation(gazetteer: Gazetteer, flatfile: DataFrame) -> DataFrame:
     )
 
 
-def rows_of(flatfile: DataFrame, uprn: int | None) -> DataFrame:
-    """One property's variants. The filter reaches every scan, even of a flatfile not yet written."""
-    return flatfile.where(F.col("uprn") == uprn)
+def rows_of(rows: DataFrame, uprn: int | None) -> DataFrame:
+    """One property's rows; none without a property."""
+    return rows.where(F.col("uprn") == uprn)
 
 
 def for_reading(rows: DataFrame) -> DataFrame:

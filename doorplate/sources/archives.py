@@ -28,6 +28,8 @@ from doorplate.sources.landed import BLOCK_BYTES, file_system
 
 ship_with_tasks(__name__)
 
+# How much of an archive one task unpacks, and how much unpacked text one task reads.
+RANGE_BYTES = 16 * 2**20
 TASK_BYTES = 128 * 2**20
 
 _BLOCKS = pa.schema(
@@ -69,9 +71,9 @@ def unpack(archives: DataFrame, folder: str) -> DataFrame:
     if "payload" in archives.columns:
         ranges = archives.selectExpr("*", "0L AS start", "size AS stop")
     else:
-        starts = f"explode(sequence(0L, greatest(size - 1, 0L), {TASK_BYTES}L)) AS start"
-        ranges = archives.selectExpr("*", starts).selectExpr("*", f"start + {TASK_BYTES} AS stop")
-    spread = ranges.repartition(task_count(archives.sparkSession), "file_name", "start")
+        starts = f"explode(sequence(0L, greatest(size - 1, 0L), {RANGE_BYTES}L)) AS start"
+        ranges = archives.selectExpr("*", starts).selectExpr("*", f"start + {RANGE_BYTES} AS stop")
+    spread = ranges.repartition(task_count(archives.sparkSession))
     return spread.mapInArrow(partial(_unpack_ranges, folder), from_arrow_schema(_BLOCKS))
 
 

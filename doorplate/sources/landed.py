@@ -21,7 +21,7 @@ from doorplate.sources.tables import has_table, read_table
 
 ship_with_tasks(__name__)
 
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 2 * 2**20
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:

@@ -42,7 +42,7 @@ class SortedLines:
             f"nvl2(reason, '{QUARANTINE}', table_name) AS destination",
         )
         folder = scratch_folder(spark, "lines").uri
-        filed.write.partitionBy("destination").parquet(folder)
+        filed.write.option("parquet.enable.dictionary", False).parquet(folder, partitionBy="destination")
         self._filed = spark.read.schema(filed.schema).parquet(folder)
         self.counts: dict[str, int] = seen.get
 

@@ -132,6 +132,9 @@ def _feed(chance: random.Random) -> list[dict]:
 
     changes = [(moment(), _line(chance, [*FLATFILE_TABLES[:2], "delivery_point"])) for _ in range(130)]
     changes += [(moment(), _line(chance, list(LAYOUTS))) for _ in range(50)]
+    for uprn in [3, 3, 3, *range(100, 110)]:
+        changes.append((moment(), record_line("blpu", uprn=uprn)))
+        changes += [(moment(), record_line("delivery_point", uprn=uprn, udprn=uprn * n)) for n in (7, 9)]
     changes += chance.sample(changes, 30)
     chance.shuffle(changes)
     return [

@@ -31,10 +31,10 @@ def test_variants_are_shuffled_once_and_stay_in_the_jvm(spark, small_dir, capsys
 
 
 def test_scans_are_pruned_and_a_property_filter_reaches_them(spark, small_dir, capsys):
-    plan = explained(capsys, reports.rows_of(flatfile.build(load_gazetteer(spark, small_dir)), 77), "formatted")
-    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", plan)
-    assert len(scans) >= 8
-    assert all("uprn,77)" in filters for filters, columns in scans if "uprn" in columns)
+    one_property = load_gazetteer(spark, small_dir).subset(lambda rows: reports.rows_of(rows, 77))
+    plan = explained(capsys, flatfile.build(one_property), "formatted")
+    filters = re.findall(r"\.parquet\]\nPushedFilters: (.*)", plan)
+    assert len(filters) == 8 and all("uprn,77)" in pushed for pushed in filters)
     assert not re.search("entry_date|pro_order|welsh_|x_coordinate", plan)
 
 

@@ -1,6 +1,7 @@
 """Routing, validation and parsing. The damaged lines are made up for the tests."""
 
 import calendar
+import random
 from datetime import date
 
 import pytest
@@ -80,6 +81,21 @@ def test_quoting(spark):
     assert_rows(parsed.select("pro_order", "organisation", "legal_name"), expected)
 
 
+def test_any_text_survives_quoting(spark):
+    chance = random.Random(1)
+
+    def written(value):
+        bare = chance.random() < 0.4 and "," not in value and not value.lstrip(" ").startswith('"')
+        return value if bare else chance.choice(["", "  "]) + '"' + value.replace('"', '""') + '"'
+
+    letters = '"",  \\a#\t\0\r\n\u00a0'
+    rows = [["".join(chance.choices(letters, k=chance.randrange(5))) for _ in range(3)] for _ in range(9000)]
+    lines = lines_of(spark, [f"31,I,1,1,{','.join(map(written, row))},,,," for row in rows])
+    parsed = records.parse(lines, LAYOUTS["organisation"]).select("org_key", "organisation", "legal_name")
+    assert_rows(parsed, [tuple(value or None for value in row) for row in rows])
+    assert_rows(records.with_fields(lines).selectExpr("fields[4]", "fields[5]", "fields[6]"), map(tuple, rows))
+
+
 @pytest.mark.parametrize("table", ["blpu", "lpi", "delivery_point", "successor", "classification"])
 def test_stored_tables_survive_a_round_trip_through_lines(spark, small_dir, table):
     rows, layout = read_rows(small_dir, table), LAYOUTS[table]

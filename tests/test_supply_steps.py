@@ -58,7 +58,7 @@ def test_no_member_leaves_its_archives_folder(spark, tmp_path):
 
 
 def test_a_large_archive_is_shared_between_tasks_and_lines_keep_their_numbers(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(archives, "TASK_BYTES", 300)
+    monkeypatch.setattr(archives, "RANGE_BYTES", 300)
     monkeypatch.setattr(archives, "BLOCK_BYTES", 16)
     chance = random.Random(1)
     volumes = {f"{n}.csv": "".join(chance.choices(["é", "ab" * 20, "\r", "\n", "\r\n"], k=90)) for n in range(9)}
