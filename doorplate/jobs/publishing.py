@@ -12,6 +12,7 @@ from doorplate.jobs.inputs import load_flatfile, load_gazetteer
 from doorplate.plans import exports, flatfile, reports
 from doorplate.plans.flatfile import FlatfileOptions
 from doorplate.plans.properties import PREFERRED_SCHEME
+from doorplate.session import side_by_side
 from doorplate.settings import DEFAULT_CHUNKS, Settings
 from doorplate.sources.outputs import FileFormat, Output
 from doorplate.steps.flatfile import flatfile_output, log_uplift, read_sorted, write_chunks, write_sorted
@@ -85,10 +86,14 @@ def sorted_flatfile(
     """Write the flatfile in global property order, for consumers that read it in sequence."""
     gazetteer, output = load_gazetteer(spark, data_dir), Output(spark, output_dir)
     write_sorted(gazetteer, output, force=force)
-    log_uplift(output.read())
-    if log.isEnabledFor(logging.INFO):
-        log.info("Key conservation: %s", reports.conservation(gazetteer, output.read()).first().asDict())
-    return read_sorted(output)
+    rows, conserved, _ = side_by_side(
+        spark,
+        lambda: read_sorted(output),
+        lambda: reports.conservation(gazetteer, output.read()).first(),
+        lambda: log_uplift(output.read()),
+    )
+    log.info("Key conservation: %s", conserved.asDict())
+    return rows
 
 
 def residential_extract(

@@ -1,7 +1,8 @@
 """What each job returns, stated plainly in DuckDB SQL. The tests hold the jobs to these.
 
-Each file is one query, named for its result, and may read other files by name like tables. They
-favour being obviously right over being fast, and share no code with the jobs.
+Each file is one query, named for its result, and may read other files by name like tables. A name
+in braces is pasted in whole, so that it reads the tables that the enclosing query defines. The
+queries favour being obviously right over being fast, and share no code with the jobs.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ def names() -> list[str]:
 def statement(name: str) -> str:
     """One query, with those that it reads in front of it as common table expressions."""
     parts = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in dict.fromkeys(_needed(name)))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    pasted = re.sub(r"(?<=FROM \()\{(\w+)\}", lambda braces: statement(braces[1]), parts)
+    return f"WITH {pasted}\nSELECT * FROM {name}"
 
 
 def _needed(name: str) -> list[str]:

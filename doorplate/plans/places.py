@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doorplate.functions.text import postcode_key
 from doorplate.operators.columns import with_text
 from doorplate.operators.joins import lookup
-from doorplate.operators.spatial import finite_sql, nearest_points, nearest_segments
+from doorplate.operators.spatial import finite_sql, least_distances, nearest_points
 
 _POSITION = ("x_coordinate AS x", "y_coordinate AS y")
 
@@ -40,15 +40,8 @@ def nearest_properties(requests: DataFrame, blpu: DataFrame, radius: float) -> D
 
 def distances_to_streets(lpi: DataFrame, blpu: DataFrame, streets: DataFrame) -> DataFrame:
     """How far each property lies from each street that one of its addresses names."""
-    named = lpi.select("uprn", "usrn").dropna().distinct()
-    points = blpu.selectExpr("uprn", *_POSITION).dropna().distinct()
-    probes = lookup(named, points, "uprn", "inner").selectExpr("*", "usrn AS cell")
-    segments = streets.where("usrn IS NOT NULL").selectExpr(
-        "usrn AS cell",
-        "street_start_x AS x1",
-        "street_start_y AS y1",
-        "street_end_x AS x2",
-        "street_end_y AS y2",
+    segments = streets.selectExpr(
+        "usrn", "street_start_x AS x1", "street_start_y AS y1", "street_end_x AS x2", "street_end_y AS y2"
     )
-    nearest = nearest_segments(probes, segments, ["uprn", "usrn"])
-    return nearest.withColumnRenamed("distance", "distance_m")
+    measured = least_distances(lpi.select("uprn", "usrn"), blpu.selectExpr("uprn", *_POSITION), segments)
+    return measured.withColumnRenamed("distance", "distance_m")

@@ -47,11 +47,9 @@ def official(addresses: DataFrame) -> DataFrame:
 
 def floor(addresses: DataFrame) -> DataFrame:
     """A floor word in front of an address with a known level. Only the postcode is inherited."""
-    return (
-        with_text(addresses.where("base_address != ''"), "raw_address", _on_floor())
-        .drop(*_INHERITED)
-        .selectExpr("*", "'CUSTOM_LEVEL' AS variant_label")
-    )
+    levelled = addresses.where(floor_word("level").isNotNull())
+    written = with_text(levelled, "raw_address", F.when(F.expr("base_address != ''"), _on_floor()))
+    return written.drop(*_INHERITED).selectExpr("*", "'CUSTOM_LEVEL' AS variant_label")
 
 
 def official_and_floor(addresses: DataFrame) -> DataFrame:

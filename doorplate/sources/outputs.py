@@ -65,13 +65,21 @@ class Output:
         self.root = locate(spark, path)
         self.file_format = file_format
         self._releases = self.root / "_releases"
+        self._newest: tuple[int, Release] | None = None
 
     def exists(self) -> bool:
-        return bool(self._release_names())
+        return self.release() is not None
 
     def release(self) -> Release | None:
-        names = self._release_names()
-        return self._load(names[-1]) if names else None
+        """The newest release. Once one is known, only the numbers after it are looked for."""
+        if self._newest is None:
+            numbers = [int(name[:-5]) for name in self._releases.names() if name.endswith(".json")]
+            if not numbers:
+                return None
+            self._newest = max(numbers), self._load(max(numbers))
+        while self._release_file(following := self._newest[0] + 1).exists():
+            self._newest = following, self._load(following)
+        return self._newest[1]
 
     def finished_parts(self) -> set[str]:
         release = self.release()
@@ -119,7 +127,8 @@ class Output:
 
     def superseded(self, keep: int = 1) -> list[Location]:
         """Data folders that none of the newest ``keep`` releases uses, stopped writes included."""
-        releases = [self._load(name) for name in self._release_names()[-keep:]]
+        newest = self._newest_number()
+        releases = [self._load(number) for number in range(newest, max(newest - keep, 0), -1)]
         used = {folder for release in releases for folder in release.parts.values() if folder}
         partly_used = {folder.split("/")[0] for folder in used} - used
         unused = []
@@ -153,16 +162,19 @@ class Output:
         self._publish(frame, {**before.parts, **parts}, {**before.notes, **(notes or {})})
 
     def _publish(self, frame: DataFrame, parts: dict, notes: dict[str, Any]) -> None:
-        names = self._release_names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
+        number = self._newest_number() + 1
         release = Release(frame.schema.jsonValue(), self.file_format.name, parts, notes)
-        (self._releases / f"{number:08d}.json").create_text(json.dumps(asdict(release)))
+        self._release_file(number).create_text(json.dumps(asdict(release)))
+        self._newest = number, release
 
-    def _release_names(self) -> list[str]:
-        return [name for name in self._releases.names() if name.endswith(".json")]
+    def _newest_number(self) -> int:
+        return self._newest[0] if self.exists() else 0
 
-    def _load(self, name: str) -> Release:
-        return Release(**json.loads((self._releases / name).read_text()))
+    def _release_file(self, number: int) -> Location:
+        return self._releases / f"{number:08d}.json"
+
+    def _load(self, number: int) -> Release:
+        return Release(**json.loads(self._release_file(number).read_text()))
 
     def _require_release(self) -> Release:
         release = self.release()

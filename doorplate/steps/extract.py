@@ -19,6 +19,8 @@ from doorplate.sources.volumes import LEDGER
 
 log = logging.getLogger(__name__)
 
+_FILES = "files-"
+
 
 def extract(
     landed: DataFrame, folder: Location, force: bool = False, strict: bool = False
@@ -32,7 +34,10 @@ def extract(
     pending = top_level_archives(landed)
     with scratch_scope():
         if force or not ledger.exists():
+            replaced = [folder / name for name in folder.names() if name.startswith(_FILES)]
             ledger.replace(_unpack_whole(pending, folder))
+            for files in replaced:
+                files.discard()
         else:
             known = ledger.read()
             pending = pending.join(known, ["file_name", "size"], "left_anti")
@@ -55,7 +60,7 @@ def inventory(ledger: DataFrame) -> DataFrame:
 
 
 def _unpack_whole(archives: DataFrame, folder: Location) -> DataFrame:
-    blocks = materialise(unpack(archives, folder.new_folder("files-").uri))
+    blocks = materialise(unpack(archives, folder.new_folder(_FILES).uri))
     errors = blocks.where("error IS NOT NULL")
     return blocks.join(errors.select("file_name"), "file_name", "left_anti").unionByName(errors)
 

@@ -93,7 +93,6 @@ def read_sorted(output: Output) -> DataFrame:
 
 
 def log_uplift(rows: DataFrame, *by: str) -> None:
-    """Log the properties, rows and uplift of a written flatfile, if anyone is listening."""
-    if log.isEnabledFor(logging.INFO):
-        for size in sorted(reports.uplift(rows, *by).collect()):
-            log.info("Flatfile size: %s", size.asDict())
+    """Log the properties, rows and uplift of a written flatfile, from its key column alone."""
+    for size in sorted(reports.uplift(rows, *by).collect()):
+        log.info("Flatfile size: %s", size.asDict())

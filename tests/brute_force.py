@@ -7,11 +7,8 @@ import re
 import zipfile
 from collections import defaultdict
 
-import pyarrow as pa
-
-from doorplate.jobs import sql
 from tests.builders import arrow_table, read_rows
-from tests.expected import after_merge, after_split, connect, fetch, stated, tuples
+from tests.expected import connect, stated, tuples
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -54,40 +51,8 @@ def supply_to_flatfile(data_dir: str) -> list[tuple]:
     audit = stated(database, "checksum_audit").to_pylist()
     refused = frozenset(row["file_name"] for row in audit if row["status"] == "mismatch")
     lines = ({"file_path": path, "line": line} for path, _, line in extract_archives(data_dir, refused))
-    database.register("extracted", arrow_table("supply_lines", lines))
-    database.execute("CREATE OR REPLACE VIEW supply_lines AS SELECT * FROM extracted")
-    return tuples(stated(after_split(database), "build_flatfile"))
-
-
-def volumes_to_flatfile(data_dir: str) -> list[tuple]:
-    return tuples(stated(after_split(connect(data_dir)), "build_flatfile"))
-
-
-def cross_reference_lookup(data_dir: str) -> list[tuple]:
-    query = f"""
-        SELECT x.source, cross_reference, uprn, count(*) OVER (PARTITION BY x.source, cross_reference),
-               address_concat, postcode
-        FROM (SELECT DISTINCT source, cross_reference, uprn FROM application_cross_reference
-              WHERE end_date IS NULL AND (source || cross_reference || uprn) IS NOT NULL) x
-        LEFT JOIN ({sql.statement("primary_rows")}) USING (uprn)"""
-    return tuples(fetch(after_split(connect(data_dir)), query))
-
-
-def refresh_flatfile(data_dir: str) -> list[tuple]:
-    return tuples(stated(after_merge(connect(data_dir)), "build_flatfile"))
-
-
-def flatfile_diff(data_dir: str) -> list[tuple]:
-    old, new = (
-        {(row["uprn"], row["address_concat"]): row for row in stated(side, "build_flatfile").to_pylist()}
-        for side in (connect(data_dir), after_merge(connect(data_dir)))
-    )
-    rows = [(*key, "removed", None, old[key]["variant_label"], None) for key in old.keys() - new.keys()]
-    rows += [(*key, "added", None, None, new[key]["variant_label"]) for key in new.keys() - old.keys()]
-    for key in old.keys() & new.keys():
-        if changed := ",".join(sorted(name for name in old[key] if old[key][name] != new[key][name])):
-            rows.append((*key, "changed", changed, old[key]["variant_label"], new[key]["variant_label"]))
-    return rows
+    database.from_arrow(arrow_table("supply_lines", lines)).create_view("supply_lines")
+    return tuples(stated(database, "volumes_to_flatfile"))
 
 
 def match_requests_fuzzy(data_dir: str) -> list[tuple]:

@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from doorplate.jobs import sql
-from doorplate.layouts import FLATFILE_TABLES, LAYOUTS
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -25,44 +24,7 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def stated(database: duckdb.DuckDBPyConnection, name: str) -> pa.Table:
     """The result of one of the library's SQL statements."""
-    return fetch(database, sql.statement(name))
-
-
-def fetch(database: duckdb.DuckDBPyConnection, query: str) -> pa.Table:
-    return pa.table(database.sql(query))
-
-
-def typed_sql(table: str, records: str) -> str:
-    """SQL that gives one table's columns from the ``fields`` of a statement's rows."""
-    columns = ", ".join(
-        f"fields[{place}]::{field.sql_type} AS {field.name}"
-        for place, field in enumerate(LAYOUTS[table].fields, 1)
-    )
-    return f"SELECT {columns} FROM ({sql.statement(records)}) WHERE table_name = '{table}'"
-
-
-def after_split(database: duckdb.DuckDBPyConnection) -> duckdb.DuckDBPyConnection:
-    """Make the twelve typed tables hold the records of the raw volumes."""
-    for table in LAYOUTS:
-        _replace(database, table, typed_sql(table, "supplied_records"))
-    return database
-
-
-def after_merge(database: duckdb.DuckDBPyConnection) -> duckdb.DuckDBPyConnection:
-    """Apply the change feed to the six stored tables."""
-    for table in FLATFILE_TABLES:
-        merged = f"""
-            WITH changed AS ({typed_sql(table, "winning_changes")})
-            SELECT * FROM changed WHERE change_type <> 'D'
-            UNION ALL BY NAME
-            SELECT * FROM {table} ANTI JOIN changed USING ({", ".join(LAYOUTS[table].key)})"""
-        _replace(database, table, merged)
-    return database
-
-
-def _replace(database: duckdb.DuckDBPyConnection, table: str, query: str) -> None:
-    database.execute(f"CREATE TABLE new_{table} AS {query}")
-    database.execute(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM new_{table}")
+    return pa.table(database.sql(sql.statement(name)))
 
 
 def assert_same(actual: DataFrame, expected: pa.Table | DataFrame) -> None:

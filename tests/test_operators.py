@@ -206,7 +206,7 @@ def test_nearest_points_in_a_dense_cluster(spark, chance, monkeypatch):
     assert_rows(found, expected)
 
 
-def test_nearest_segments_of_a_street_with_many(spark, chance, monkeypatch):
+def test_least_distances_between_few_or_many_points_and_segments(spark, chance, monkeypatch):
     monkeypatch.setattr(spatial, "CELL_CAPACITY", 4)
 
     def point(spread):
@@ -216,15 +216,18 @@ def test_nearest_segments_of_a_street_with_many(spark, chance, monkeypatch):
         along = min(max(((at - start) / (end - start)).real, 0), 1) if start != end else 0
         return abs(at - start - along * (end - start))
 
-    segments = [(start := point(500), start + point(chance.choice([0, 30, 400]))) for _ in range(150)]
-    probes = list(enumerate(point(700) for _ in range(200)))
-    found = spatial.nearest_segments(
-        literal_rows(spark, [(key, 1, at.real, at.imag) for key, at in probes], "key int, cell long, x double, y double"),
-        literal_rows(
-            spark,
-            [(1, a.real, a.imag, b.real, b.imag) for a, b in segments],
-            "cell long, x1 double, y1 double, x2 double, y2 double",
-        ),
-        ["key"],
+    def segment():
+        return (start := point(500)), start + point(chance.choice([0, 30, 400]))
+
+    points = {size: [point(700) for _ in range(size)] for size in (1, 2, 4, 5, 90)}
+    segments = {size: [segment() for _ in range(size)] for size in (1, 3, 20, 150)}
+    pairs = [(a, b) for a in points for b in segments]
+    point_rows = [(a, at.real, at.imag) for a in points for at in points[a]]
+    segment_rows = [(b, p.real, p.imag, q.real, q.imag) for b in segments for p, q in segments[b]]
+    found = spatial.least_distances(
+        literal_rows(spark, [*pairs, *pairs, (1, 7), (None, 1)], "a long, b long"),
+        literal_rows(spark, point_rows, "a long, x double, y double"),
+        literal_rows(spark, segment_rows, "b long, x1 double, y1 double, x2 double, y2 double"),
     )
-    assert_rows(found, [(key, min(distance(at, *segment) for segment in segments)) for key, at in probes])
+    least = [min(distance(at, *each) for at in points[a] for each in segments[b]) for a, b in pairs]
+    assert_rows(found, [(*pair, value) for pair, value in zip(pairs, least)])

@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from doorplate.jobs import streams, updates
 from doorplate.sources.outputs import Output
-from tests import brute_force
 from tests.builders import arrow_table, read_rows, record_line, write_files
 from tests.expected import assert_rows, assert_same, connect, stated
 
@@ -90,13 +89,14 @@ def test_the_flatfile_catches_up_after_a_stop_between_merge_and_rebuild(
     stop_after_publishing("lpi")
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         arrivals.run(spark, streams.stream_refresh_flatfile)
-    assert_rows(arrivals.run(spark, streams.stream_refresh_flatfile), brute_force.refresh_flatfile(awkward_dir))
+    refreshed = arrivals.run(spark, streams.stream_refresh_flatfile)
+    assert_same(refreshed, stated(connect(awkward_dir), "refresh_flatfile"))
 
 
 def test_refreshing_twice_changes_no_row(spark, small_dir, tmp_path):
     for _ in range(2):
         refreshed = updates.refresh_flatfile(spark, small_dir, str(tmp_path), chunks=2)
-    assert_rows(refreshed, brute_force.refresh_flatfile(small_dir))
+    assert_same(refreshed, stated(connect(small_dir), "refresh_flatfile"))
 
 
 def test_volumes_that_land_in_a_folder_are_split_once(spark, tmp_path):
