@@ -11,13 +11,13 @@ from doorplate.settings import TABLE_FORMAT, Settings
 from doorplate.sources.archives import numbered_lines
 from doorplate.sources.landed import read_landed, read_manifests
 from doorplate.sources.outputs import FileFormat, Output
-from doorplate.sources.storage import locate
+from doorplate.sources.storage import locate, materialise
 from doorplate.sources.volumes import read_volumes
 from doorplate.steps.extract import extract, inventory
 from doorplate.steps.flatfile import flatfile_output
 from doorplate.steps.run import run
 from doorplate.steps.split import split, write_tables
-from doorplate.steps.verify import verify
+from doorplate.steps.verify import audit, require_no_mismatch
 
 
 def supply_to_flatfile(
@@ -51,12 +51,10 @@ def manifest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.summarise(read_manifests(spark, data_dir))
 
 
-def checksum_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
-) -> DataFrame:
+def checksum_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Say of each listed file whether it is missing, unverified, a match or a mismatch."""
-    landed, listed = read_landed(spark, data_dir), read_manifests(spark, data_dir)
-    return verify(landed, listed, Output(spark, output_dir), force=True, strict=strict)
+    verdicts = audit(read_landed(spark, data_dir), read_manifests(spark, data_dir))
+    return require_no_mismatch(materialise(verdicts)) if strict else verdicts
 
 
 def extract_archives(

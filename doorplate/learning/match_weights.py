@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from doorplate.functions.text import postcode_key
 from doorplate.learning.address_parser import comparable, structured_addresses, train_parser
+from doorplate.operators.columns import with_computed
 from doorplate.operators.joins import lookup
 from doorplate.plans.gazetteer import Gazetteer
 from doorplate.plans.properties import leading_records
@@ -115,8 +116,7 @@ def _hit_rates(profiles: DataFrame) -> np.ndarray:
     """The chance that each field is copied rightly, by a few Newton-like steps of one job each.
 
     A request's likelihood has one term per subset of fields that may have been copied: the subset's
-    odds times its lift, which is how much more often its values occur together than by chance. The
-    curvature is taken from the products of the requests' own slopes (Berndt et al., 1974).
+    odds times its lift, which is how much more often its values occur together than by chance.
     """
     lifts = []
     for subset, members in enumerate(_MEMBERS):
@@ -124,26 +124,10 @@ def _hit_rates(profiles: DataFrame) -> np.ndarray:
         lifts.append(f"ifnull(try_divide(agreeing[{subset}], {by_chance}), 0) AS lift{subset}")
     profiles = materialise(profiles.selectExpr("requests", "has", *lifts))
 
-    odds = np.full(len(COMPARED), 4.0)
+    odds = np.full(len(COMPARED), 6.0)
     for _ in range(_MAX_ITERATIONS):
         hit = odds / (1 + odds)
-        subset_odds = np.where(_MEMBERS, odds, 1).prod(axis=1)
-        terms = np.array([f"lift{subset} * {each}D" for subset, each in enumerate(subset_odds)])
-        all_missed = " * ".join(f"IF(has[{f}], {1 - hit[f]}D, 1)" for f in _FIELDS)
-        slopes = profiles.selectExpr(
-            "*", f"{' + '.join(terms)} AS meant", f"{_ODDS_OF_NONE} / ({all_missed}) AS none"
-        ).selectExpr(
-            "requests",
-            *(
-                f"({' + '.join(terms[_MEMBERS[:, f]])} - IF(has[{f}], {hit[f]}D, 0) * meant) "
-                f"/ (meant + none) AS slope{f}"
-                for f in _FIELDS
-            ),
-        )
-        upper = np.triu_indices(len(COMPARED))
-        sums = _totals(slopes, [f"slope{f}" for f in _FIELDS] + [f"slope{f} * slope{g}" for f, g in zip(*upper)])
-        slope, curvature = sums[: len(COMPARED)], np.zeros((len(COMPARED), len(COMPARED)))
-        curvature[upper] = curvature.T[upper] = sums[len(COMPARED) :]
+        slope, curvature = _slope_and_curvature(profiles, hit)
         # One imagined hit and one miss per field keep the odds finite.
         step = np.linalg.solve(curvature + np.eye(len(COMPARED)), slope + 1 - 2 * hit)
         odds *= np.exp(step.clip(-1, 1))
@@ -152,6 +136,28 @@ def _hit_rates(profiles: DataFrame) -> np.ndarray:
     return odds / (1 + odds)
 
 
+def _slope_and_curvature(profiles: DataFrame, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sums of the requests' slopes in the log odds, and of their products (Berndt et al., 1974)."""
+    subset_odds = np.where(_MEMBERS, hit / (1 - hit), 1).prod(axis=1)
+    terms = np.array([f"term{subset}" for subset in range(len(_MEMBERS))])
+    all_missed = " * ".join(f"IF(has[{f}], {1 - hit[f]}D, 1)" for f in _FIELDS)
+    weighed = profiles.selectExpr(
+        "requests", "has", *(f"lift{s} * {each}D AS {terms[s]}" for s, each in enumerate(subset_odds))
+    ).selectExpr("*", f"{' + '.join(terms)} AS meant", f"{_ODDS_OF_NONE} / ({all_missed}) AS none")
+    slopes = ", ".join(
+        f"({' + '.join(terms[_MEMBERS[:, f]])} - IF(has[{f}], {hit[f]}D, 0) * meant) / (meant + none)"
+        for f in _FIELDS
+    )
+    upper = np.triu_indices(len(COMPARED))
+    sums = _totals(
+        with_computed(weighed, "slope", F.expr(f"array({slopes})")),
+        [f"slope[{f}]" for f in _FIELDS] + [f"slope[{f}] * slope[{g}]" for f, g in zip(*upper)],
+    )
+    curvature = np.zeros((len(COMPARED), len(COMPARED)))
+    curvature[upper] = curvature.T[upper] = sums[len(COMPARED) :]
+    return sums[: len(COMPARED)], curvature
+
+
 def _totals(profiles: DataFrame, terms: list[str]) -> np.ndarray:
     sums = [f"ifnull(sum(requests * {term}), 0)" for term in terms]
     return np.array(profiles.selectExpr(*sums).first(), float)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.functions.text import tokens
 from doorplate.learning.holdout import held_out_sql
-from doorplate.learning.logistic import BINARY, with_probabilities
+from doorplate.learning.logistic import with_probabilities
 from doorplate.operators.joins import lookup, union_all
 from doorplate.plans.gazetteer import Gazetteer
 from doorplate.plans.properties import PREFERRED_SCHEME, preferred_classifications
@@ -47,14 +46,9 @@ def predict_use(gazetteer: Gazetteer, scheme: str = PREFERRED_SCHEME) -> DataFra
         .count()
         .selectExpr("*", f"transform(pattern, trait -> int(array_position({listed}, trait) - 1)) AS evidence")
     )
-    examples = patterns.where("use IS NOT NULL").select(
-        "count",
-        F.col("pattern").cast("array<string>"),
-        (F.array_position(F.lit(uses), F.col("use")) - 1).alias("label"),
-    )
-    encoder = CountVectorizerModel.from_vocabulary(list(map(str, common)), "pattern", "features")
-    distinct = patterns.select("pattern", "evidence").distinct()
-    scored = with_probabilities(distinct, encoder.transform(examples), BINARY)
+    label = F.array_position(F.lit(uses), F.col("use")) - 1
+    examples = patterns.where("use IS NOT NULL").withColumn("label", label)
+    scored = with_probabilities(patterns.select("pattern", "evidence").distinct(), examples, len(common))
     likeliest = F.expr("int(array_position(probabilities, array_max(probabilities)))")
     verdicts = scored.select(
         "pattern",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import batched
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ ship_with_tasks(__name__)
 
 # Each pass over a chain multiplies the distance covered by this.
 _GROWTH = 4
+_PLAIN_PASSES = 6
 _BATCHES_PER_CONTRACTION = 100
 LOOP_STRETCH = 65_536
 
@@ -224,8 +225,7 @@ def _loop_totals(members: DataFrame, links: DataFrame, tree_totals: DataFrame) -
 def reachable_ends(edges: DataFrame) -> DataFrame:
     """For edges from ``node`` to ``target``, each reachable dead-end ``target`` and the fewest ``hops``.
 
-    Stretches without a choice are crossed by ever longer jumps. Only forks are then relaxed pass by pass,
-    so the passes number the forks along a shortest path and not its links.
+    Stretches without a choice are crossed first, which leaves a much smaller graph of the forks.
     """
     edges = edges.where("node != target").select("node", "target")
     exits = materialise(
@@ -242,22 +242,42 @@ def reachable_ends(edges: DataFrame) -> DataFrame:
             _jump(branches, straight).selectExpr("node", "target", "hops", "true AS from_fork"),
         ]
     ).where("target != node")
-    shortcuts = materialise(
-        lookup(shortcuts, forks.selectExpr("node AS target", "true AS to_fork"), "target")
-    )
-    arrived = shortcuts.where("to_fork IS NULL")
-    known = arrived.where("from_fork").selectExpr("node", "target", "hops", "true AS improved")
-    improvements = True
-    while improvements:
-        found = _continued(shortcuts.where("from_fork AND to_fork"), known.where("improved"))
-        offers = union_all([known.selectExpr("node", "target", "hops", "hops AS so_far"), found])
+    marked = lookup(shortcuts, forks.selectExpr("node AS target", "true AS to_fork"), "target")
+    shortcuts = materialise(marked.fillna({"to_fork": False}))
+
+    def kind(condition: str) -> DataFrame:
+        return shortcuts.where(condition).select("node", "target", "hops")
+
+    from_forks = _shortest_paths(kind("from_fork AND to_fork"), kind("from_fork AND NOT to_fork"))
+    through_forks = _continued(kind("NOT from_fork AND to_fork"), from_forks)
+    return union_all([from_forks, through_forks, kind("NOT from_fork AND NOT to_fork")])
+
+
+def _shortest_paths(strides: DataFrame, known: DataFrame) -> DataFrame:
+    """Put strides in front of the known paths until none is new or shorter.
+
+    If that drags on, strides are joined two by two, as long as this does not multiply their number.
+    """
+    for passes in count(1):
+        offers = union_all([known.selectExpr("*", "hops AS so_far"), _continued(strides, known)])
         best = offers.groupBy("node", "target").agg(
             F.expr("min(hops) AS hops"), F.expr("NOT min(hops) <=> min(so_far) AS improved")
         )
-        known, improvements = materialise_measured(best, "count_if(improved)")
-    through_forks = _continued(shortcuts.where("NOT from_fork AND to_fork"), known)
-    ends = union_all([known, arrived.where("NOT from_fork"), through_forks])
-    return ends.select("node", "target", "hops")
+        best, improvements = materialise_measured(best, "count_if(improved)")
+        known = best.drop("improved")
+        if not improvements:
+            return known
+        if passes == _PLAIN_PASSES:
+            most_strides = _GROWTH * strides.count()
+        if passes >= _PLAIN_PASSES and _joined_count(strides) <= most_strides:
+            joined = _continued(strides, strides).where("node != target")
+            strides = materialise(joined.groupBy("node", "target").agg(F.expr("min(hops) AS hops")))
+
+
+def _joined_count(paths: DataFrame) -> float:
+    arriving = paths.groupBy("target").count().toDF("node", "arriving")
+    both = arriving.join(paths.groupBy("node").count(), "node")
+    return both.selectExpr("ifnull(sum(double(arriving) * count), 0)").first()[0]
 
 
 def _continued(paths: DataFrame, onward: DataFrame) -> DataFrame:

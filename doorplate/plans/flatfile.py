@@ -47,7 +47,7 @@ _POSTAL_PRECEDENCE = len(addresses.STATUS_LABELS) * _PLACES + _LABELS.index("DEL
 
 # The rows with their property's least claim are primary. Approved rows all make the same claim,
 # which beats any other; the rest rank by source, label and text.
-_CLAIM = f"IF({_IS_APPROVED}, struct(-1 AS place, '' AS text), struct({_PLACE} AS place, address_concat AS text))"
+_CLAIM = f"struct(IF({_IS_APPROVED}, -1, {_PLACE}), IF({_IS_APPROVED}, '', address_concat))"
 
 
 @dataclass(frozen=True)
@@ -108,7 +108,10 @@ def _winners(gazetteer: Gazetteer, options: FlatfileOptions, crowded: bool) -> D
         .agg(F.expr("min(precedence) AS best"), F.expr("min(postcode) AS postal_postcode"))
     )
     records = properties.leading_records(gazetteer)
-    joined = lookup(strings, materialise(records), "uprn") if crowded else strings.join(records, "uprn", "left")
+    if crowded:
+        joined = lookup(strings, materialise(records), "uprn")
+    else:
+        joined = strings.join(records, "uprn", "left")
     # A property without a mailable record keeps only the strings that a delivery point gives.
     return joined.where("hierarchy_level IS NOT NULL OR postal_postcode IS NOT NULL").selectExpr(
         "*", f"nvl2(hierarchy_level, best, {_POSTAL_PRECEDENCE}) AS precedence"

@@ -102,5 +102,7 @@ def _notable(gazetteer: Gazetteer) -> DataFrame:
         if name in gazetteer
     )
     crowded = f"count_if(is_address) > {CROWDED_ADDRESSES} OR count(*) > {CROWDED_ROWS}"
-    counted = keys.groupBy("uprn").agg(F.expr(f"{crowded} AS crowded"), F.expr("max(is_occupier) AS occupied"))
+    counted = keys.groupBy("uprn").agg(
+        F.expr(f"{crowded} AS crowded"), F.expr("max(is_occupier) AS occupied")
+    )
     return counted.where("uprn IS NOT NULL AND (crowded OR occupied)")

@@ -18,7 +18,7 @@ from doorplate.sources.volumes import read_volumes
 from doorplate.steps.extract import extract
 from doorplate.steps.flatfile import flatfile_output, write_chunks
 from doorplate.steps.split import split
-from doorplate.steps.verify import verify, without_mismatches
+from doorplate.steps.verify import require_no_mismatch, verify, without_mismatches
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +26,9 @@ log = logging.getLogger(__name__)
 def _verify(spark: SparkSession, settings: Settings, force: bool) -> None:
     downloads = settings.folder("downloads")
     output = Output(spark, settings.target(spark, "verified", force))
-    landed = read_landed(spark, downloads)
-    verify(landed, read_manifests(spark, downloads), output, force, settings.strict)
+    verdicts = verify(read_landed(spark, downloads), read_manifests(spark, downloads), output, force)
+    if settings.strict:
+        require_no_mismatch(verdicts)
 
 
 def _extract(spark: SparkSession, settings: Settings, force: bool) -> None:

@@ -14,47 +14,41 @@ from doorplate.sources.outputs import Output
 log = logging.getLogger(__name__)
 
 
-def verify(
-    landed: DataFrame,
-    manifests: DataFrame,
-    output: Output,
-    force: bool = False,
-    strict: bool = False,
-) -> DataFrame:
-    """Write and return the verdict on each listed file.
-
-    Earlier verdicts are kept for as long as the manifests and the files' names and sizes stay the
-    same. ``strict`` fails on a mismatch.
-    """
+def audit(landed: DataFrame, manifests: DataFrame) -> DataFrame:
+    """The verdict on each listed file. Manifests that cannot be read are reported in the log."""
+    unreadable = listings.summarise(manifests).where("NOT readable")
+    count, first = unreadable.selectExpr("count(*)", "min(version_id)").first()
+    if count:
+        log.warning("%d manifests are not valid JSON, starting with version %s", count, first)
+    return listings.compare_checksums(manifests, digests(landed))
+
+
+def verify(landed: DataFrame, manifests: DataFrame, output: Output, force: bool = False) -> DataFrame:
+    """Write and return the audit. It is kept while the manifests and the files' sizes stay the same."""
     inputs = _fingerprint(landed, manifests)
     release = output.release()
     if force or release is None or release.notes["inputs"] != inputs:
-        _report_unreadable(manifests)
-        verdicts = listings.compare_checksums(manifests, digests(landed))
-        output.replace(verdicts, notes={"inputs": inputs})
-    audit = output.read()
-    if strict and (mismatch := _mismatches(audit).first()):
+        output.replace(audit(landed, manifests), notes={"inputs": inputs})
+    return output.read()
+
+
+def require_no_mismatch(verdicts: DataFrame) -> DataFrame:
+    """The verdicts, unless one of them is a mismatch."""
+    if mismatch := _mismatches(verdicts).first():
         raise DamagedSupplyError(f"{mismatch.file_name} does not have its listed checksum")
-    return audit
+    return verdicts
 
 
-def without_mismatches(landed: DataFrame, audit: DataFrame) -> DataFrame:
+def without_mismatches(landed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Set aside each file that any manifest contradicts. Unverified and unlisted files stay."""
-    return landed.join(_mismatches(audit), "file_name", "left_anti")
+    return landed.join(_mismatches(verdicts), "file_name", "left_anti")
 
 
-def _mismatches(audit: DataFrame) -> DataFrame:
-    return audit.where("status = 'mismatch'").select("file_name")
+def _mismatches(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where("status = 'mismatch'").select("file_name")
 
 
 def _fingerprint(landed: DataFrame, manifests: DataFrame) -> int | None:
     files = landed.selectExpr("xxhash64(file_name, size) AS mark")
     marks = files.union(manifests.selectExpr("xxhash64(version_id, manifest)"))
     return marks.selectExpr("bit_xor(mark)").first()[0]
-
-
-def _report_unreadable(manifests: DataFrame) -> None:
-    unreadable = listings.summarise(manifests).where("NOT readable")
-    count, first = unreadable.selectExpr("count(*)", "min(version_id)").first()
-    if count:
-        log.warning("%d manifests are not valid JSON, starting with version %s", count, first)

@@ -14,6 +14,7 @@ from doorplate.session import literal_rows, task_count
 from doorplate.sources.chunks import ChunkedOutput
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location
+from doorplate.streaming.distinct import each_once
 from doorplate.streaming.sinks import append_rows, for_each_batch
 
 CHANGE_SCHEMA = "issued_at timestamp_ntz, line string"
@@ -30,15 +31,15 @@ _BURST_SCHEMA = "uprn bigint, first_at timestamp_ntz, last_at timestamp_ntz, cha
 _JOIN_LANES = 4
 
 
-def first_deliveries(feed: DataFrame, line: str = "line") -> DataFrame:
-    """One row per time of issue and line. The state holds a digest of each line, not its text."""
-    digested = feed.selectExpr("*", f"unhex(sha2({line}, 256)) AS digest")
-    return digested.dropDuplicates(["issued_at", "digest"]).drop("digest")
+def _digest(line: str) -> str:
+    """SQL for what the state holds in place of a line's text."""
+    return f"unhex(sha2({line}, 256)) AS digest"
 
 
 def start_dedupe(feed: DataFrame, folder: Location, interval: str | None = None) -> StreamingQuery:
-    """Append each change once, however often and however late it is delivered."""
-    return append_rows(first_deliveries(feed.select("issued_at", "line")), folder, interval)
+    """Append each time of issue and line once, however often and however late it is delivered."""
+    once = each_once(feed.selectExpr("issued_at", "line", _digest("line")), "line")
+    return append_rows(once.drop("digest"), folder, interval)
 
 
 def read_counts(spark: SparkSession, folder: Location) -> DataFrame:
@@ -91,7 +92,8 @@ def start_bursts(
     bursts = _bursts_output(spark, folder)
     if not bursts.output.exists():
         bursts.replace(literal_rows(spark, [], _BURST_SCHEMA), chunks or task_count(spark))
-    edits = first_deliveries(changes.usable(feed).where("uprn IS NOT NULL"), "delivered_line")
+    delivered = changes.usable(feed).where("uprn IS NOT NULL")
+    edits = each_once(delivered.selectExpr("uprn", "issued_at", _digest("delivered_line")))
 
     def merge(batch: DataFrame, number: int) -> None:
         if bursts.output.release().notes.get("batch") == number:
@@ -136,7 +138,7 @@ def start_postal_lag(
 
     def inserts(table: str) -> DataFrame:
         new = changes.usable(feed, [table]).where("change_type = 'I' AND uprn IS NOT NULL")
-        once = new.select("uprn", "record_key", "issued_at").dropDuplicates()
+        once = each_once(new.select("uprn", "record_key", "issued_at"))
         return once.selectExpr("*", f"{to_micros_sql('issued_at')} AS micros")
 
     registered = (

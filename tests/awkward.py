@@ -15,7 +15,7 @@ from doorplate.layouts import FLATFILE_TABLES, LAYOUTS
 from tests.builders import record_line, zipped
 
 _WORDS = ["MILL", "MILL", "FIRST", "KING'S", "KINGS", "mill", "1", "OLD  MILL", "TŶ GWYN", "'"]
-_ODD_WORDS = ["", " ", " MILL ", "\tMILL", "A B", 'THE "A", B\\', "É", "\U0001d538’S"]
+_ODD_WORDS = ["", " ", " MILL\u00a0", "\tMILL", "A\u2003B", 'THE "A", B\\', "E\u0301", "\U0001d538’S"]
 _POSTCODES = ["AB1 2CD", "AB1 2CD", "ab12cd", "AB10 9ZZ", "B1", "", " ", None]
 _DATES = [date(1, 1, 1), date(2015, 6, 29), date(2015, 6, 30), date(2015, 7, 1), date(9999, 12, 31)]
 _COORDINATES = [None, 0.0, 0.0, 60.0, 80.0, 100.0, -100.0, 150.5, 260.25, 1e7]
@@ -80,8 +80,8 @@ def _line(chance: random.Random, tables: list[str]) -> str:
         line[: chance.randrange(len(line))],
         line + ",",
         " " + line,
-        "﻿" + line,
-        "﻿﻿" + line,
+        "\ufeff" + line,
+        "\ufeff\ufeff" + line,
         line.replace(',"', ',  "'),
         line.replace('",', '" ,', 1),
         line.replace("-06-30", "-06-31"),
@@ -99,7 +99,7 @@ def _archives(chance: random.Random, tables: list[str]) -> dict[str, bytes]:
 
     return {
         "one.zip": zipped(("a.csv", volume("\n") + "\n"), ("deep/er/b.csv", volume("\r\n"))),
-        "two [2].zip": zipped(("_c:%41.csv", "﻿" + volume("\r")), ("d.CSV", volume("\n"))),
+        "two [2].zip": zipped(("_c:%41.csv", "\ufeff" + volume("\r")), ("d.CSV", volume("\n"))),
         "wrong sum.zip": zipped(("a.csv", volume("\n")), ("a.csv", volume("\n")), ("empty.csv", "")),
         "cut off.zip": zipped(("a.csv", volume("\n")))[:-30],
         "old/one.zip": zipped(("a.csv", volume("\n"))),

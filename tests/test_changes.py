@@ -32,7 +32,9 @@ def test_only_owners_parents_and_properties_on_changed_streets_are_affected(spar
             record_line("classification", uprn=9, class_key="unknown", change_type="D"),
         ),
     )
-    change_set = changes.ChangeSet(changes.latest(changes.usable(read_table(spark, data_dir, "change_lines"))))
+    change_set = changes.ChangeSet(
+        changes.latest(changes.usable(read_table(spark, data_dir, "change_lines")))
+    )
     affected = changes.affected_properties(change_set, read_tables(spark, data_dir, FLATFILE_TABLES))
     assert sorted(row.uprn for row in affected.collect()) == [1, 2, 3, 4, 5, 6]
 
@@ -44,7 +46,9 @@ def test_unusable_changes_are_quarantined_and_inputs_stay_untouched(spark, tmp_p
         record_line("blpu", uprn=1, change_type="D"),
     ]
     unusable = ["", "21,cut", record_line("blpu"), record_line("successor", succ_key="K")]
-    data_dir = write_tables(tmp_path / "in", blpu=[{"uprn": 1}] * 2 + [{}], change_lines=feed(*usable, *unusable))
+    data_dir = write_tables(
+        tmp_path / "in", blpu=[{"uprn": 1}] * 2 + [{}], change_lines=feed(*usable, *unusable)
+    )
     before = file_states(data_dir)
 
     report = updates.merge_change_supply(spark, data_dir, str(tmp_path / "out"))

@@ -14,7 +14,14 @@ PREFERRED = "Premium Classification Scheme"
 
 
 def address(uprn, number, status=1, **more):
-    return {"uprn": uprn, "pao_start_number": number, "logical_status": status, "usrn": 1, "language": "ENG", **more}
+    return {
+        "uprn": uprn,
+        "pao_start_number": number,
+        "logical_status": status,
+        "usrn": 1,
+        "language": "ENG",
+        **more,
+    }
 
 
 def years(first, last):
@@ -30,11 +37,25 @@ def rows(spark, tmp_path_factory):
     special = {2: {"parent_uprn": 1}, 3: {"parent_uprn": 2}, 6: {"postal_address_code": "N"}}
     folder = write_tables(
         tmp_path_factory.mktemp("rules"),
-        blpu=[{"uprn": uprn, "postcode_locator": "AB1 2CD", **special.get(uprn, {})} for uprn in range(1, 17)],
+        blpu=[
+            {"uprn": uprn, "postcode_locator": "AB1 2CD", **special.get(uprn, {})} for uprn in range(1, 17)
+        ],
         street_descriptor=[
             {"usrn": 1, "language": "ENG", "street_description": "HIGH ST"},
-            {"usrn": 2, "language": "ENG", "street_description": "MILL RD", "locality": "OAKS", "town_name": "NEWTON"},
-            {"usrn": 2, "language": "CYM", "street_description": "FFORDD", "town_name": "DRE", **years(1990, 2020)},
+            {
+                "usrn": 2,
+                "language": "ENG",
+                "street_description": "MILL RD",
+                "locality": "OAKS",
+                "town_name": "NEWTON",
+            },
+            {
+                "usrn": 2,
+                "language": "CYM",
+                "street_description": "FFORDD",
+                "town_name": "DRE",
+                **years(1990, 2020),
+            },
         ],
         lpi=[
             address(1, 66, usrn=2),
@@ -84,7 +105,21 @@ def test_one_property_in_full(rows):
     assert {tuple(row) for row in rows if row.uprn == 1} == {
         (1, "AB1 2CD", "66 MILL RD OAKS NEWTON", *inherited, "LPI", "APPROVED", True),
         (1, "AB1 2CD", "ACME 66 MILL RD OAKS NEWTON", *inherited, "ORGANISATION", "BUSINESS_CURRENT", False),
-        (1, "AB1 2XX", "66 MILL RD", "R", None, None, None, 41, None, None, "DELIVERY_POINT", "DELIVERY", False),
+        (
+            1,
+            "AB1 2XX",
+            "66 MILL RD",
+            "R",
+            None,
+            None,
+            None,
+            41,
+            None,
+            None,
+            "DELIVERY_POINT",
+            "DELIVERY",
+            False,
+        ),
     }
 
 
@@ -104,7 +139,10 @@ def test_both_languages_are_primary_and_fall_back_field_by_field(rows):
 
 
 def test_without_an_approved_address_labels_rank_alphabetically(rows):
-    assert set(of(rows, 5, "variant_label", "is_primary").values()) == {("HISTORICAL", True), ("PROVISIONAL", False)}
+    assert set(of(rows, 5, "variant_label", "is_primary").values()) == {
+        ("HISTORICAL", True),
+        ("PROVISIONAL", False),
+    }
 
 
 def test_a_property_without_mail_keeps_only_its_postal_variant(rows):

@@ -43,13 +43,17 @@ def test_held_out_labels_and_letter_case_do_not_change_a_match(spark, small_dir,
         }
     )
     known = load_flatfile(spark, with_flatfile(small_dir)), read_table(spark, small_dir, "blpu")
-    first, second = (sorted(address_match.match_requests(each, *known).collect()) for each in (requests, altered))
+    first, second = (
+        sorted(address_match.match_requests(each, *known).collect()) for each in (requests, altered)
+    )
     assert [row.uprn for row in first] == [row.uprn for row in second]
     assert [row.score or 0 for row in first] == pytest.approx([row.score or 0 for row in second])
 
 
 def test_without_labels_every_request_is_still_answered(spark, awkward_dir, with_flatfile):
-    requests = read_table(spark, awkward_dir, "address_requests").withColumn("confirmed_uprn", F.expr("bigint(NULL)"))
+    requests = read_table(spark, awkward_dir, "address_requests").withColumn(
+        "confirmed_uprn", F.expr("bigint(NULL)")
+    )
     known = load_flatfile(spark, with_flatfile(awkward_dir)), read_table(spark, awkward_dir, "blpu")
     answers = address_match.match_requests(requests, *known).collect()
     assert len(answers) == requests.count() and any(row.uprn for row in answers)
@@ -59,25 +63,37 @@ def test_property_use_halves_the_errors_of_the_commonest_guess(spark, data_dir):
     rows = jobs.learned_property_use(spark, data_dir).collect()
     held_out = [row for row in rows if row.known_use and row.uprn % HOLDOUT_EVERY == 0]
     ((_, commonest),) = Counter(row.known_use for row in held_out).most_common(1)
-    assert sorted(row.uprn for row in rows) == sorted({row["uprn"] for row in read_rows(data_dir, "blpu")} - {None})
+    assert sorted(row.uprn for row in rows) == sorted(
+        {row["uprn"] for row in read_rows(data_dir, "blpu")} - {None}
+    )
     assert all(row.predicted_use and 0 <= row.confidence <= 1 for row in rows)
     assert sum(row.known_use != row.predicted_use for row in held_out) < 0.5 * (len(held_out) - commonest)
 
 
-@pytest.mark.parametrize("taught, predicted", [("NULL", {None}), ("'R'", {"R"}), ("IF(uprn % 2 = 0, 'R', 'C')", {"R", "C"})])
+@pytest.mark.parametrize(
+    "taught, predicted", [("NULL", {None}), ("'R'", {"R"}), ("IF(uprn % 2 = 0, 'R', 'C')", {"R", "C"})]
+)
 def test_a_use_seen_only_in_held_out_rows_is_never_predicted(spark, awkward_dir, taught, predicted):
     gazetteer = load_gazetteer(spark, awkward_dir)
     code = F.expr(f"IF({held_out_sql('uprn')}, 'X', {taught})")
-    relabelled = gazetteer.with_tables(classification=gazetteer["classification"].withColumn("classification_code", code))
+    relabelled = gazetteer.with_tables(
+        classification=gazetteer["classification"].withColumn("classification_code", code)
+    )
     assert {row.predicted_use for row in property_use.predict_use(relabelled).collect()} == predicted
 
 
 def test_the_parser_splits_abbreviated_addresses_of_unseen_properties(spark, data_dir):
     gazetteer, fields = load_gazetteer(spark, data_dir), address_parser.FIELDS[:-1]
-    parser = address_parser.train_parser(gazetteer.subset(lambda rows: rows.where(f"NOT {held_out_sql('uprn')}")))
+    parser = address_parser.train_parser(
+        gazetteer.subset(lambda rows: rows.where(f"NOT {held_out_sql('uprn')}"))
+    )
     unseen = address_parser.structured_addresses(gazetteer).where(held_out_sql("uprn"))
-    shortened = address_parser.comparable(unseen).withColumn("street", F.regexp_replace("street", "ROAD$", "RD"))
-    truth = materialise(shortened.select(F.expr("uuid() AS id"), *fields, F.concat_ws(" ", *fields).alias("text")))
+    shortened = address_parser.comparable(unseen).withColumn(
+        "street", F.regexp_replace("street", "ROAD$", "RD")
+    )
+    truth = materialise(
+        shortened.select(F.expr("uuid() AS id"), *fields, F.concat_ws(" ", *fields).alias("text"))
+    )
     parsed = {row.id: row for row in parser.parse(truth, "id", "text").collect()}
     right = [all(row[name] == parsed[row.id][name] for name in fields) for row in truth.collect()]
     assert len(right) > 1000 and sum(right) > 0.9 * len(right)
@@ -86,7 +102,13 @@ def test_the_parser_splits_abbreviated_addresses_of_unseen_properties(spark, dat
 def test_match_weights_recover_planted_error_rates(spark):
     chance, hit_rates = random.Random(2), [0.85, 0.95, 0.9, 0.7, 0.8]
     known = [
-        (f"P{street}-{number // 10}", str(number), str(chance.randrange(20)), f"S{street}", f"T{street // 10}")
+        (
+            f"P{street}-{number // 10}",
+            str(number),
+            str(chance.randrange(20)),
+            f"S{street}",
+            f"T{street // 10}",
+        )
         for street in range(100)
         for number in chance.sample(range(60), 20)
     ]
@@ -97,7 +119,9 @@ def test_match_weights_recover_planted_error_rates(spark):
     for request in typed[::4]:
         request[0] = None
     schema = ", ".join(f"{name} string" for name in match_weights.COMPARED)
-    rows = match_weights.estimate_weights(*(literal_rows(spark, side, schema) for side in (typed, known))).collect()
+    rows = match_weights.estimate_weights(
+        *(literal_rows(spark, side, schema) for side in (typed, known))
+    ).collect()
     assert [row.requests for row in rows] == [2250, 3000, 3000, 3000, 3000]
     assert [row.u_probability for row in rows[2:]] == pytest.approx([0.05, 0.01, 0.1], rel=0.1)
     planted = [rate + (1 - rate) * row.u_probability for rate, row in zip(hit_rates, rows)]
@@ -107,4 +131,6 @@ def test_match_weights_recover_planted_error_rates(spark):
 def test_a_postcode_says_more_than_a_town(spark, data_dir):
     weights = {row.field: row for row in jobs.learned_match_weights(spark, data_dir).collect()}
     assert all(row.agreement_weight > 0 > row.disagreement_weight for row in weights.values())
-    assert weights["postcode"].agreement_weight > weights["street"].agreement_weight > weights["town"].agreement_weight
+    assert weights["postcode"].agreement_weight > weights["street"].agreement_weight > weights[
+        "town"
+    ].agreement_weight

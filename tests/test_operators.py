@@ -51,7 +51,9 @@ def test_best_overlap(spark, chance, crowded):
 
 def test_next_time_crosses_hours(spark, chance):
     times = sorted({datetime(2025, 1, 1) + timedelta(minutes=chance.randrange(3000)) for _ in range(200)})
-    events = literal_rows(spark, [(key, time) for key in (1, 2) for time in times], "key int, at timestamp_ntz")
+    events = literal_rows(
+        spark, [(key, time) for key in (1, 2) for time in times], "key int, at timestamp_ntz"
+    )
     expected = [(key, *pair) for key in (1, 2) for pair in zip(times, [*times[1:], None])]
     assert_rows(intervals.with_next_time(events, "key", "at", "next"), expected)
 
@@ -77,7 +79,9 @@ def path_up(parents, node):
 def test_follow_to_end(spark, parents):
     paths = [path_up(parents, node) for node in parents]
     expected = [(p[0], None, None) if p[-1] in parents else (p[0], p[-1], len(p) - 1) for p in paths]
-    assert_rows(graphs.follow_to_end(literal_rows(spark, parents.items(), "node long, target long")), expected)
+    assert_rows(
+        graphs.follow_to_end(literal_rows(spark, parents.items(), "node long, target long")), expected
+    )
 
 
 def test_descendant_totals(spark, parents, monkeypatch):
@@ -87,7 +91,9 @@ def test_descendant_totals(spark, parents, monkeypatch):
         for distance, ancestor in enumerate(path_up(parents, node)[1:], 1):
             distances[ancestor].append(distance)
     expected = [(node, found.count(1), len(found), max(found)) for node, found in distances.items()]
-    assert_rows(graphs.descendant_totals(literal_rows(spark, parents.items(), "node long, target long")), expected)
+    assert_rows(
+        graphs.descendant_totals(literal_rows(spark, parents.items(), "node long, target long")), expected
+    )
 
 
 def breadth_first(neighbours, start):
@@ -118,7 +124,9 @@ def test_connected_components_across_many_tasks(spark, chance, parents):
 
 def test_reachable_ends(spark, chance, parents):
     nodes = list(parents)
-    edges = [*parents.items(), *((chance.choice(nodes), chance.choice([*nodes, *range(600, 800)])) for _ in range(25))]
+    strays = [(chance.choice(nodes), chance.choice([*nodes, *range(600, 800)])) for _ in range(25)]
+    ladder = [(node, node + step) for node in range(1000, 1200) for step in (1, 2)]
+    edges = [*parents.items(), *strays, *ladder, (1100, 1090)]
     neighbours = adjacency(edges)
     expected = [
         (node, end, hops)
@@ -129,7 +137,9 @@ def test_reachable_ends(spark, chance, parents):
     assert_rows(graphs.reachable_ends(literal_rows(spark, edges * 2, "node long, target long")), expected)
 
 
-lengthy = st.builds(str.__mul__, st.text("ABŁ\U0001d538 ", min_size=1, max_size=40), st.sampled_from([1, 2, 9]))
+lengthy = st.builds(
+    str.__mul__, st.text("ABŁ\U0001d538 ", min_size=1, max_size=40), st.sampled_from([1, 2, 9])
+)
 
 
 @settings(max_examples=60, deadline=None, database=None, derandomize=True)
@@ -141,7 +151,9 @@ def test_tile_search_at_any_length(queries, targets):
         "targets": [{"text": text, "id": -place} for place, text in enumerate(targets)],
     }
     found = pa.Table.from_batches(search_tiles(True, [pa.RecordBatch.from_pylist([tile])])).to_pylist()
-    best = {query: max((edit_similarity(query, t), place) for place, t in enumerate(targets)) for query in queries}
+    best = {
+        query: max((edit_similarity(query, t), place) for place, t in enumerate(targets)) for query in queries
+    }
     assert {row["text"]: (row["similarity"], -row["id"]) for row in found} == best
 
 
@@ -170,7 +182,9 @@ def test_most_similar_sets_of_any_size(spark, chance, threshold):
     words = [f"w{n}" for n in range(90)]
 
     def altered(tokens):
-        return chance.sample(tokens, max(len(tokens) - chance.randrange(5), 1)) + chance.sample(words, chance.randrange(4))
+        return chance.sample(tokens, max(len(tokens) - chance.randrange(5), 1)) + chance.sample(
+            words, chance.randrange(4)
+        )
 
     seeds = [chance.sample(words, size) for size in range(1, 60)]
     targets, queries = ([altered(seed) for seed in seeds for _ in range(3)] + seeds[::7] for _ in range(2))
@@ -180,7 +194,9 @@ def test_most_similar_sets_of_any_size(spark, chance, threshold):
         threshold,
     ).collect()
     best = {place: max(jaccard(query, target) for target in targets) for place, query in enumerate(queries)}
-    assert sorted((row.query, row.similarity) for row in found) == [each for each in best.items() if each[1] >= threshold]
+    assert sorted((row.query, row.similarity) for row in found) == [
+        each for each in best.items() if each[1] >= threshold
+    ]
     assert all(jaccard(queries[row.query], targets[row.id]) == row.similarity for row in found)
 
 
@@ -200,7 +216,9 @@ def test_nearest_points_in_a_dense_cluster(spark, chance, monkeypatch):
             expected.append((x, y, key, math.sqrt(squared)))
     found = spatial.nearest_points(
         literal_rows(spark, [*positions, (math.nan, 0.0), (None, 0.0)], "x double, y double"),
-        literal_rows(spark, [(key, *at) for key, at in points] + [(-1, math.inf, 0.0)], "id long, x double, y double"),
+        literal_rows(
+            spark, [(key, *at) for key, at in points] + [(-1, math.inf, 0.0)], "id long, x double, y double"
+        ),
         100,
     )
     assert_rows(found, expected)

@@ -74,7 +74,9 @@ def test_another_chunk_count_needs_force_and_leaves_no_stale_rows(spark, small_d
     assert_same(rows.drop("chunk"), stated(connect(small_dir), "build_flatfile"))
     assert sorted(path.name for path in tmp_path.rglob("chunk=*")) == ["chunk=001_of_002", "chunk=002_of_002"]
     assert Path(folder, "notes.txt").read_text() == "keep"
-    assert_same(inspection.variant_statistics(spark, folder), stated(connect(small_dir), "variant_statistics"))
+    assert_same(
+        inspection.variant_statistics(spark, folder), stated(connect(small_dir), "variant_statistics")
+    )
 
 
 def test_sorted_files_are_in_order_when_read_by_name(spark, small_dir, tmp_path, session_settings):
@@ -91,7 +93,9 @@ def test_rewriting_one_district_leaves_the_others(spark, awkward_dir, with_flatf
     publishing.residential_extract(spark, data_dir, str(tmp_path))
     before = output.release().parts
     rows = publishing.residential_extract(spark, data_dir, str(tmp_path), districts=["AB1"])
-    assert [district for district, folder in output.release().parts.items() if folder != before[district]] == ["AB1"]
+    assert [
+        district for district, folder in output.release().parts.items() if folder != before[district]
+    ] == ["AB1"]
     assert_same(rows, stated(connect(data_dir), "residential_extract"))
 
 

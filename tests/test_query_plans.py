@@ -39,7 +39,13 @@ def test_scans_are_pruned_and_a_property_filter_reaches_them(spark, small_dir, c
 
 
 @pytest.mark.parametrize(
-    "name", ["dedupe_variants", "distinct_addresses", "parse_records", "latest_changes", "welsh_postal_variants"]
+    "name", [
+        "dedupe_variants",
+        "distinct_addresses",
+        "parse_records",
+        "latest_changes",
+        "welsh_postal_variants",
+    ]
 )
 def test_generated_methods_are_short_enough_to_compile(spark, small_dir, capsys, name):
     result = available_jobs()[name](spark, small_dir)

@@ -19,7 +19,9 @@ def lines_of(spark, lines):
 
 
 def accepted(spark, kind, texts):
-    return {row.line for row in lines_of(spark, texts).where(matches_sql("line", VALUE_PATTERNS[kind])).collect()}
+    return {
+        row.line for row in lines_of(spark, texts).where(matches_sql("line", VALUE_PATTERNS[kind])).collect()
+    }
 
 
 def test_layouts_have_their_widths():
@@ -41,11 +43,15 @@ def test_only_real_days_and_times_are_accepted(spark):
     real = [(y, m, d) for y, m, d in days if y and 1 <= m <= 12 and 1 <= d <= calendar.monthrange(y, m)[1]]
     texts = [f"{y:04d}-{m:02d}-{d:02d}" for y, m, d in days] + ["2024-1-1", "2024-01-01T00", "01/02/2024"]
     assert accepted(spark, "date", texts) == {date(*day).isoformat() for day in real}
-    assert accepted(spark, "time", ["00:00:00", "23:59:59", "24:00:00", "9:00:00", "12:60:00"]) == {"00:00:00", "23:59:59"}
+    assert accepted(
+        spark, "time", ["00:00:00", "23:59:59", "24:00:00", "9:00:00", "12:60:00"]
+    ) == {"00:00:00", "23:59:59"}
 
 
 def test_routing_removes_one_byte_order_mark_and_drops_strangers(spark):
-    routed = records.route(lines_of(spark, ["﻿21,x", "﻿﻿21,x", " 21", "77,x", "", "2", "10 a disc"]))
+    routed = records.route(
+        lines_of(spark, ["\ufeff21,x", "\ufeff\ufeff21,x", " 21", "77,x", "", "2", "10 a disc"])
+    )
     assert_rows(routed.drop("file_path"), [("21", "blpu", "21,x"), ("10", "header", "10 a disc")])
 
 
@@ -93,7 +99,9 @@ def test_any_text_survives_quoting(spark):
     lines = lines_of(spark, [f"31,I,1,1,{','.join(map(written, row))},,,," for row in rows])
     parsed = records.parse(lines, LAYOUTS["organisation"]).select("org_key", "organisation", "legal_name")
     assert_rows(parsed, [tuple(value or None for value in row) for row in rows])
-    assert_rows(records.with_fields(lines).selectExpr("fields[4]", "fields[5]", "fields[6]"), map(tuple, rows))
+    assert_rows(
+        records.with_fields(lines).selectExpr("fields[4]", "fields[5]", "fields[6]"), map(tuple, rows)
+    )
 
 
 @pytest.mark.parametrize("table", ["blpu", "lpi", "delivery_point", "successor", "classification"])
@@ -108,4 +116,6 @@ def test_parsing_with_an_inferred_layout(spark):
     lines = lines_of(spark, ['11,1,"2024-01-01",10:00:00,,7', "11,2.5,,23:00:00,,x", "11,too,short"])
     parsed = records.parse(lines, records.infer_layout(lines, "street"))
     assert [kind for _, kind in parsed.dtypes] == ["bigint", "double", "date", "string", "string", "string"]
-    assert_rows(parsed, [(11, 1.0, date(2024, 1, 1), "10:00:00", None, "7"), (11, 2.5, None, "23:00:00", None, "x")])
+    assert_rows(
+        parsed, [(11, 1.0, date(2024, 1, 1), "10:00:00", None, "7"), (11, 2.5, None, "23:00:00", None, "x")]
+    )

@@ -101,6 +101,8 @@ def test_refreshing_twice_changes_no_row(spark, small_dir, tmp_path):
 
 def test_volumes_that_land_in_a_folder_are_split_once(spark, tmp_path):
     for landed, name in enumerate(["a/1.csv", "b/2.csv"], 1):
-        folder = write_files(tmp_path / "in", {name: record_line("blpu", uprn=1) + "\n21,cut off for the test"})
+        folder = write_files(
+            tmp_path / "in", {name: record_line("blpu", uprn=1) + "\n21,cut off for the test"}
+        )
         counts = streams.stream_split_supply(spark, folder, str(tmp_path / "out"))
         assert_rows(counts.where("rows_written > 0"), [("blpu", landed, landed)])

@@ -31,7 +31,9 @@ VOLUME = "\r\n".join(ONE_OF_EACH.values())
 
 
 def manifest(**md5_by_name):
-    return json.dumps({"id": "1", "downloads": [{"fileName": f"{n}.zip", "md5": m} for n, m in md5_by_name.items()]})
+    return json.dumps(
+        {"id": "1", "downloads": [{"fileName": f"{n}.zip", "md5": m} for n, m in md5_by_name.items()]}
+    )
 
 
 def test_checksums_of_a_folder(spark, tmp_path, caplog):
@@ -61,19 +63,31 @@ def test_a_large_archive_is_shared_between_tasks_and_lines_keep_their_numbers(sp
     monkeypatch.setattr(archives, "RANGE_BYTES", 300)
     monkeypatch.setattr(archives, "BLOCK_BYTES", 16)
     chance = random.Random(1)
-    volumes = {f"{n}.csv": "".join(chance.choices(["é", "ab" * 20, "\r", "\n", "\r\n"], k=90)) for n in range(9)}
+    volumes = {
+        f"{n}.csv": "".join(chance.choices(["é", "ab" * 20, "\r", "\n", "\r\n"], k=90)) for n in range(9)
+    }
     folder = write_files(tmp_path, {"x.zip": zipped(*volumes.items())})
-    expected = [(f"x/{name}", *line) for name, text in volumes.items() for line in enumerate(text.splitlines(), 1)]
+    expected = [
+        (f"x/{name}", *line) for name, text in volumes.items() for line in enumerate(text.splitlines(), 1)
+    ]
     assert_rows(supply.extract_archives(spark, folder), expected)
 
 
 def test_an_archive_that_breaks_midway_gives_nothing(spark, tmp_path):
     whole = zipped(("a.csv", "fine"), ("b.txt", bytes(range(256))))
-    files = {"bad.zip": whole[:200] + b"\0\0" + whole[202:], "latin.zip": zipped(("a.csv", b"\xe9")), "ok.zip": whole}
+    files = {
+        "bad.zip": whole[:200] + b"\0\0" + whole[202:],
+        "latin.zip": zipped(("a.csv", b"\xe9")),
+        "ok.zip": whole,
+    }
     folder, out = write_files(tmp_path / "in", files), str(tmp_path / "out")
     assert_rows(supply.extract_archives(spark, folder, out), [("ok/a.csv", 1, "fine")])
-    listed = supply.archive_inventory(spark, folder, out).selectExpr("* EXCEPT (size, error)", "isnull(error)")
-    assert_rows(listed, [("bad.zip", 0, 0, 0, False), ("latin.zip", 0, 0, 0, False), ("ok.zip", 2, 1, 260, True)])
+    listed = supply.archive_inventory(spark, folder, out).selectExpr(
+        "* EXCEPT (size, error)", "isnull(error)"
+    )
+    assert_rows(
+        listed, [("bad.zip", 0, 0, 0, False), ("latin.zip", 0, 0, 0, False), ("ok.zip", 2, 1, 260, True)]
+    )
     with pytest.raises(DamagedSupplyError, match="2 archives"):
         supply.extract_archives(spark, folder, out, strict=True)
 
@@ -82,7 +96,9 @@ def test_extraction_takes_only_new_archives_unless_forced(spark, tmp_path):
     out = write_files(tmp_path / "out", {"files-stopped/a/1.csv": "left by a stopped run"})
 
     def extracted(force=False, **texts):
-        folder = write_files(tmp_path / "in", {f"{n}.zip": zipped(("1.csv", text)) for n, text in texts.items()})
+        folder = write_files(
+            tmp_path / "in", {f"{n}.zip": zipped(("1.csv", text)) for n, text in texts.items()}
+        )
         return sorted(row.line for row in supply.extract_archives(spark, folder, out, force).collect())
 
     assert extracted(a="one") == ["one"]
@@ -92,7 +108,11 @@ def test_extraction_takes_only_new_archives_unless_forced(spark, tmp_path):
 
 
 def test_splitting_a_folder_tree(spark, tmp_path):
-    files = {"a b+%/1.csv": "﻿" + ONE_OF_EACH["blpu"] + "\n\n77,x\n21,cut", "2.csv.bak": VOLUME, "3.CSV": VOLUME}
+    files = {
+        "a b+%/1.csv": "\ufeff" + ONE_OF_EACH["blpu"] + "\n\n77,x\n21,cut",
+        "2.csv.bak": VOLUME,
+        "3.CSV": VOLUME,
+    }
     folder, out = write_files(tmp_path / "my volumes", files), tmp_path / "out"
     report = supply.split_supply(spark, folder, str(out))
     assert_rows(report, [(table, 2, 1, 1) if table == "blpu" else (table, 0, 0, 0) for table in LAYOUTS])
@@ -143,7 +163,10 @@ def test_the_command_line_runs_steps_singly_and_a_rerun_changes_nothing(spark, t
     assert "Missing tables" in capsys.readouterr().err
     for step in ("verify", "extract", "split", "flatfile"):
         assert cli.main(["run", step, f"@{tmp_path}/settings"]) == 0
-    assert_rows(flatfile_output(spark, tmp_path / "flatfile").read().select("uprn", "address_concat"), [(7, "5 HIGH ST")])
+    assert_rows(
+        flatfile_output(spark, tmp_path / "flatfile").read().select("uprn", "address_concat"),
+        [(7, "5 HIGH ST")],
+    )
 
     before = file_states(tmp_path)
     assert cli.main(["run", "all", f"@{tmp_path}/settings"]) == 0

@@ -19,7 +19,7 @@ def test_space_separators_are_the_unicode_category():
 
 
 def test_trimming_takes_unicode_spaces_but_not_tabs(spark):
-    check(spark, text.trim_spaces, {"  A  B ": "A  B", " \tA": "\tA", "  ": "", None: None})
+    check(spark, text.trim_spaces, {"\u00a0 A  B\u2003": "A  B", " \tA": "\tA", "  ": "", None: None})
 
 
 def test_normal_form_collapses_only_the_first_run(spark):
@@ -36,18 +36,27 @@ def test_normal_form_collapses_only_the_first_run(spark):
 
 
 def test_tidy_form_collapses_every_run(spark):
-    check(spark, text.tidy_address, {"\tA  B  C'S ": "A B CS", "' '": ""})
+    check(spark, text.tidy_address, {"\tA \u00a0B  C'S\u2003": "A B CS", "' '": ""})
 
 
 def test_tokens_keep_marks_and_read_across_apostrophes(spark):
-    cases = {"st. John’s, 12a-14": ["ST", "JOHNS", "12A", "14"], "café straße": ["CAFÉ", "STRASSE"]}
+    cases = {
+        "st. John’s, 12a-14": ["ST", "JOHNS", "12A", "14"],
+        "cafe\u0301 straße": ["CAFE\u0301", "STRASSE"],
+    }
     check(spark, text.tokens, {**cases, "--": [], None: None})
     check(spark, text.match_text, {" a,,b ": "A B", "--": None, None: None})
 
 
 def test_postcodes(spark):
     check(spark, text.postcode_key, {"ab1  2cd": "AB12CD", "ß２ ": None, None: None})
-    districts = {"b1 2cd": "B1", "AB10 2CD": "AB10", "AB1": "UNKNOWN", "AB100 2CD": "UNKNOWN", None: "UNKNOWN"}
+    districts = {
+        "b1 2cd": "B1",
+        "AB10 2CD": "AB10",
+        "AB1": "UNKNOWN",
+        "AB100 2CD": "UNKNOWN",
+        None: "UNKNOWN",
+    }
     check(spark, text.postcode_district, districts)
 
 
@@ -63,13 +72,15 @@ def test_components_as_columns_and_in_sql(spark):
         ("FLAT", 3, "B", None, "C"): "FLAT 3B",
         (None, 12, "A", 14, "B"): "12A-14B",
         ("MILL", None, "A", 14, None): "MILL",
-        (" MILL ", 1, None, None, None): "MILL  1",
+        ("\u00a0MILL ", 1, None, None, None): "MILL  1",
         (None, None, None, None, None): "",
     }
     schema = "sao_text string, sao_start_number int, sao_start_suffix string, sao_end_number int, sao_end_suffix string"
     rows = literal_rows(spark, cases, schema)
     addresses.register_sql_functions(spark)
-    both = rows.select(addresses.address_component("sao"), F.expr(f"address_component({', '.join(rows.columns)})"))
+    both = rows.select(
+        addresses.address_component("sao"), F.expr(f"address_component({', '.join(rows.columns)})")
+    )
     assert [tuple(row) for row in both.collect()] == [(value, value) for value in cases.values()]
 
 
