@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorplate.operators.joins import lookup, union_all
+from doorplate.session import task_count
 from doorplate.sources.storage import materialise
 
 # Days of the years 1 to 9999 are numbered from 1, which leaves room for two sentinels in 22 bits.
@@ -60,14 +61,18 @@ def _search_index(stays: DataFrame, periods: DataFrame, key: str) -> DataFrame:
     minimum over each node's days, latest first, adds the second. It sees one row per day.
     """
     periods = materialise(periods.groupBy(key, "opens", "closes").agg(F.min("choice").alias("choice")))
-    bits = f"explode(sequence(0, {_DAY_BITS - 1})) AS bit"
+
+    def by_bit(rows: DataFrame, day: str) -> DataFrame:
+        spread = rows.repartition(task_count(rows.sparkSession), key, day)
+        return spread.selectExpr("*", f"explode(sequence(0, {_DAY_BITS - 1})) AS bit")
+
     offers = (
-        periods.selectExpr("*", bits)
+        by_bit(periods, "closes")
         .where("getbit(opens, bit) = 0")
         .selectExpr(key, "(opens >> bit | 1) << bit AS node", "closes AS day", "choice")
     )
     questions = (
-        stays.selectExpr(key, "arrives", "leaves", bits)
+        by_bit(stays.select(key, "arrives", "leaves").distinct(), "arrives")
         .where("getbit(leaves + 1, bit) = 1")
         .selectExpr(key, "((leaves + 1) >> bit) << bit AS node", "arrives AS day", "leaves")
     )

@@ -32,6 +32,7 @@ ship_with_tasks(__name__)
 RANGE_BYTES = 16 * 2**20
 TASK_BYTES = 128 * 2**20
 
+_LONGEST_NAME = 240
 _BLOCKS = pa.schema(
     {
         "file_name": pa.string(),
@@ -102,6 +103,7 @@ def _unpack_range(archive: dict[str, Any], folder: str) -> Iterator[dict[str, An
     system, root = file_system(folder)
     stem = archive["file_name"].removesuffix(".zip")
     with _open(archive) as source, zipfile.ZipFile(source) as zipped:
+        folders = {name[: slash.start()] for name in zipped.namelist() for slash in re.finditer("/", name)}
         for member in zipped.infolist():
             if not 0 <= member.header_offset < archive["size"]:
                 raise zipfile.BadZipFile(f"{member.filename} lies outside the archive")
@@ -111,7 +113,7 @@ def _unpack_range(archive: dict[str, Any], folder: str) -> Iterator[dict[str, An
             if member.is_dir():
                 system.create_dir(f"{root}/{_confined(file_path.rstrip('/'))}")
             elif member is zipped.getinfo(member.filename):
-                target = _confined(file_path)
+                target = _confined(file_path) + ("%file" if member.filename in folders else "")
                 for block in _copy(_blocks(zipped, member), system, f"{root}/{target}"):
                     yield block | {"file_path": file_path, "member_uri": f"{folder}/{target}"}
 
@@ -124,8 +126,14 @@ def _open(archive: dict[str, Any]) -> IO[bytes]:
 
 
 def _confined(file_path: str) -> str:
-    """Escape empty, ``.`` and ``..`` segments, so that no member can leave its archive's folder."""
-    return "/".join(re.sub(r"\A(%*\.{0,2})\Z", r"%\1", part) for part in file_path.split("/"))
+    """A path that any file system accepts and that cannot leave its archive's folder."""
+
+    def segment(name: str) -> str:
+        if len(name.encode()) > _LONGEST_NAME:
+            return f"%{uuid.uuid5(uuid.NAMESPACE_URL, name).hex}{name[-4:]}"
+        return f"%{name}" if name.lstrip("%") in ("", ".", "..") else name
+
+    return "/".join(map(segment, file_path.split("/")))
 
 
 def _blocks(zipped: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]:

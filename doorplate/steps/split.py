@@ -73,15 +73,26 @@ def split(
     """
     spark = lines.sparkSession
     outputs = split_outputs(spark, folder, file_format)
-    pending = {name: output for name, output in outputs.items() if force or not output.exists()}
+    generations = {name: _generation(output) for name, output in outputs.items()}
+    newest = max(generations.values())
+    wanted = newest + 1 if force else max(newest, 1)
+    pending = {name: output for name, output in outputs.items() if generations[name] < wanted}
     if pending:
-        write_tables(lines, pending, strict)
+        write_tables(lines, pending, strict, wanted)
     elif strict:
         _reject(outputs[QUARANTINE].read())
     return _reconcile(spark, outputs)
 
 
-def write_tables(lines: DataFrame, outputs: dict[str, Output], strict: bool = False) -> None:
+def _generation(output: Output) -> int:
+    """Each forced split has a new number, so that one that was stopped is completed as well."""
+    release = output.release()
+    return release.notes["generation"] if release else 0
+
+
+def write_tables(
+    lines: DataFrame, outputs: dict[str, Output], strict: bool = False, generation: int = 1
+) -> None:
     """Write some of the destinations. Each is published by itself, with its count of input lines."""
     with scratch_scope():
         sorted_lines = SortedLines(lines)
@@ -89,7 +100,8 @@ def write_tables(lines: DataFrame, outputs: dict[str, Output], strict: bool = Fa
             _reject(sorted_lines.rows(QUARANTINE))
 
         def write(name: str) -> None:
-            outputs[name].replace(sorted_lines.rows(name), notes={"lines": sorted_lines.counts[name]})
+            notes = {"lines": sorted_lines.counts[name], "generation": generation}
+            outputs[name].replace(sorted_lines.rows(name), notes=notes)
 
         concurrently(lines.sparkSession, write, outputs)
 

@@ -64,7 +64,7 @@ def start_counts(
         output.replace(batch)
         output.prune(keep=2)
 
-    return for_each_batch(counts, publish, folder, interval, "complete")
+    return for_each_batch(counts, publish, folder, interval, "complete", read_once=True)
 
 
 def _bursts_output(spark: SparkSession, folder: Location) -> ChunkedOutput:

@@ -41,17 +41,18 @@ def for_each_batch(
     folder: Location,
     interval: str | None,
     mode: str = "append",
+    read_once: bool = False,
 ) -> StreamingQuery:
     """Call ``apply(batch, number)``, which must tolerate seeing the last batch again after a stop.
 
-    The batch is computed once, which commits its state, and comes as a table of the caller's own
-    session, where adaptive execution is on.
+    Unless ``apply`` will ``read_once`` the whole batch, that is first computed into a table of the
+    caller's own session. This commits the state, and lets adaptive execution plan what follows.
     """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            apply(materialise(batch, reader=spark), number)
+            apply(batch if read_once else materialise(batch, reader=spark), number)
 
     return _start(spark, stream.writeStream.outputMode(mode).foreachBatch(handle), folder, interval)
 

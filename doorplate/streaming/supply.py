@@ -29,4 +29,4 @@ def start_split(lines: DataFrame, folder: Location, interval: str | None = None)
 
         concurrently(spark, append, outputs)
 
-    return for_each_batch(lines, apply, folder, interval)
+    return for_each_batch(lines, apply, folder, interval, read_once=True)

@@ -19,7 +19,7 @@ from doorplate.plans import changes
 from doorplate.plans.changes import ChangeSet
 from doorplate.plans.flatfile import FlatfileOptions
 from doorplate.plans.gazetteer import Gazetteer
-from doorplate.session import concurrently
+from doorplate.session import concurrently, side_by_side
 from doorplate.sources.chunks import ChunkedOutput
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location
@@ -58,12 +58,15 @@ def start_refresh(
 ) -> StreamingQuery:
     """Do as ``start_merge``, and after each batch rebuild its properties in ``<folder>/flatfile``."""
     spark = feed.sparkSession
-    copies = _copy_once(spark, stored, folder, chunks)
     flatfile = flatfile_output(spark, folder / "flatfile")
-    if not flatfile.output.exists():
-        write_chunks(Gazetteer(stored), flatfile, copies["lpi"].chunk_count(), options)
     pending = Output(spark, folder / "affected")
 
+    def build_once() -> None:
+        if not flatfile.output.exists():
+            write_chunks(Gazetteer(stored), flatfile, chunks or _chunks_for(stored["lpi"]), options)
+
+    copies, _ = side_by_side(spark, lambda: _copy_once(spark, stored, folder, chunks), build_once)
+
     def current() -> dict[str, DataFrame]:
         return {table: copy.read() for table, copy in copies.items()}
 
@@ -87,13 +90,17 @@ def _copy_once(
     def copy(table: str) -> ChunkedOutput:
         target = table_copy(spark, folder, table)
         if not target.output.exists():
-            # A scan has one partition for every 128 MB or so, which is a good size for a chunk.
-            target.replace(stored[table], chunks or max(stored[table].rdd.getNumPartitions(), 1))
+            target.replace(stored[table], chunks or _chunks_for(stored[table]))
         return target
 
     return concurrently(spark, copy, stored)
 
 
+def _chunks_for(table: DataFrame) -> int:
+    """A scan has one partition for every 128 MB or so, which is a good size for a chunk."""
+    return max(table.rdd.getNumPartitions(), 1)
+
+
 def _on_changes(
     feed: DataFrame,
     copies: Mapping[str, ChunkedOutput],

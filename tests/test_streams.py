@@ -62,7 +62,16 @@ def stop_after_publishing(monkeypatch):
     ],
 )
 def test_instalments_and_restarts(
-    spark, awkward_dir, with_flatfile, tmp_path, session_settings, stop_after_publishing, name, table, interrupted, options
+    spark,
+    awkward_dir,
+    with_flatfile,
+    tmp_path,
+    session_settings,
+    stop_after_publishing,
+    name,
+    table,
+    interrupted,
+    options,
 ):
     # The feed straddles the night on which the clocks go forward in this zone.
     session_settings({"spark.sql.session.timeZone": "Europe/London", "spark.sql.shuffle.partitions": "3"})

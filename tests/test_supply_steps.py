@@ -50,7 +50,8 @@ def test_checksums_of_a_folder(spark, tmp_path, caplog):
 
 def test_no_member_leaves_its_archives_folder(spark, tmp_path):
     names = ["../up.csv", "../../../up.csv", "/abs.csv", "a/./b.csv", "a//b.csv", "a/b.csv"]
-    members = [*((name, name) for name in names), ("docs/", ""), ("docs/notes.txt", "hello")]
+    names += ["long" * 99 + ".csv", "docs/c.csv"]
+    members = [*((name, name) for name in names), ("docs/", ""), ("docs", ""), ("docs/notes.txt", "hello")]
     folder = write_files(tmp_path / "in", {"x.zip": zipped(*members)})
     lines = supply.extract_archives(spark, folder, str(tmp_path / "out"))
     assert_rows(lines, [(f"x/{name}", 1, name) for name in names])
@@ -148,6 +149,10 @@ def test_a_stopped_split_is_completed_and_lost_rows_are_noticed(spark, tmp_path)
     assert_rows(table_shapes(spark, out), [(table, 1, len(each.fields)) for table, each in LAYOUTS.items()])
     assert before.items() < file_states(tmp_path).items()
 
+    write_files(tmp_path / "in", {"2.csv": VOLUME})
+    write_tables(read_volumes(spark, folder), {"blpu": outputs["blpu"]}, generation=2)
+    assert_rows(supply.split_supply(spark, folder, out.uri), [(table, 2, 0, 2) for table in LAYOUTS])
+
     outputs["lpi"].replace(outputs["lpi"].read().limit(0), notes=outputs["lpi"].release().notes)
     with pytest.raises(ReconciliationError, match="lpi"):
         supply.split_supply(spark, folder, out.uri)

@@ -75,7 +75,8 @@ def test_components_as_columns_and_in_sql(spark):
         ("\u00a0MILL ", 1, None, None, None): "MILL  1",
         (None, None, None, None, None): "",
     }
-    schema = "sao_text string, sao_start_number int, sao_start_suffix string, sao_end_number int, sao_end_suffix string"
+    schema = """sao_text string, sao_start_number int, sao_start_suffix string,
+        sao_end_number int, sao_end_suffix string"""
     rows = literal_rows(spark, cases, schema)
     addresses.register_sql_functions(spark)
     both = rows.select(
