@@ -29,7 +29,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the modules in ``doorplate.jobs``."""
     found = {}
     for entry in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
-        if not entry.ispkg and not entry.name.endswith(".inputs"):
+        if not entry.ispkg:
             functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
             found |= {n: f for n, f in functions if f.__module__ == entry.name and n[0] != "_"}
     return found

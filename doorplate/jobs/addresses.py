@@ -12,7 +12,7 @@ from doorplate.functions.addresses import (
     base_address,
     register_sql_functions,
 )
-from doorplate.jobs.inputs import ADDRESS_TABLES, load_gazetteer
+from doorplate.inputs import ADDRESS_TABLES, load_gazetteer
 from doorplate.operators.joins import union_all
 from doorplate.plans import addresses, flatfile, occupiers, properties, streets, variants
 from doorplate.sources.tables import read_table, read_tables

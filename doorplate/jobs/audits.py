@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorplate.jobs.inputs import ADDRESS_TABLES, load_gazetteer
+from doorplate.inputs import ADDRESS_TABLES, load_gazetteer
 from doorplate.layouts import FLATFILE_TABLES
 from doorplate.plans import occupiers, places, quality
 from doorplate.sources.tables import read_table, read_tables

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from doorplate.jobs.inputs import ADDRESS_TABLES, load_flatfile, load_gazetteer
+from doorplate.inputs import ADDRESS_TABLES, load_flatfile, load_gazetteer
 from doorplate.plans import occupiers, reports, vocabulary
 from doorplate.sources.storage import materialise_measured
 from doorplate.sources.tables import read_table

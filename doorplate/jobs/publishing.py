@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorplate.jobs.inputs import load_flatfile, load_gazetteer
+from doorplate.inputs import load_flatfile, load_gazetteer
 from doorplate.plans import exports, flatfile, reports
 from doorplate.plans.flatfile import FlatfileOptions
 from doorplate.plans.properties import PREFERRED_SCHEME

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorplate.jobs.inputs import load_flatfile
+from doorplate.inputs import load_flatfile
 from doorplate.plans import lineage, matching
 from doorplate.sources.tables import read_table, read_tables
 

@@ -6,9 +6,11 @@ running, call the ``start_`` functions of ``doorplate.streaming`` with an interv
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from doorplate.jobs.inputs import load_flatfile
+from doorplate.inputs import load_flatfile
 from doorplate.layouts import FLATFILE_TABLES
 from doorplate.session import literal_rows
 from doorplate.sources.storage import locate
@@ -95,5 +97,6 @@ def stream_match_requests(
     """Match typed addresses as they arrive, and answer with the property's primary address."""
     folder = locate(spark, output_dir)
     arriving = stream_table(spark, data_dir, "address_requests")
-    requests.start_matching(arriving, load_flatfile(spark, data_dir), folder).awaitTermination()
-    return appended_rows(spark, folder, requests.ANSWER_SCHEMA)
+    flatfile = partial(load_flatfile, spark, data_dir, reused=True)
+    requests.start_matching(arriving, flatfile, folder).awaitTermination()
+    return requests.read_answers(spark, folder)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.layouts import FLATFILE_TABLES
-from doorplate.plans import changes, flatfile
+from doorplate.plans import changes
 from doorplate.plans.changes import ChangeSet
 from doorplate.plans.gazetteer import Gazetteer
 from doorplate.session import side_by_side
@@ -16,7 +16,7 @@ from doorplate.sources.outputs import Output
 from doorplate.sources.storage import locate
 from doorplate.sources.tables import read_table, read_tables
 from doorplate.steps.flatfile import flatfile_output, write_chunks
-from doorplate.steps.merge import merge_and_trace, merge_tables, rebuild_properties
+from doorplate.steps.merge import flatfile_rows_of, merge_and_trace, merge_tables, rebuild_properties
 
 
 def _change_set(spark: SparkSession, data_dir: str, tables: Sequence[str] = FLATFILE_TABLES) -> ChangeSet:
@@ -79,9 +79,7 @@ def flatfile_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_tables(spark, data_dir, FLATFILE_TABLES)
     merged, affected = merge_and_trace(_change_set(spark, data_dir), stored, locate(spark, None))
     old, new = side_by_side(
-        spark,
-        lambda: flatfile.build(Gazetteer(stored).only(affected)),
-        lambda: flatfile.build(Gazetteer(merged).only(affected)),
+        spark, lambda: flatfile_rows_of(affected, stored), lambda: flatfile_rows_of(affected, merged)
     )
     return changes.compare_flatfiles(old, new)
 

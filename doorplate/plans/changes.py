@@ -81,14 +81,18 @@ class ChangeSet:
         self.rows, self._key_bytes = materialise_measured(latest_changes, key_bytes)
 
     def keys(self, table: str) -> DataFrame:
-        """The changed keys in the table's own columns. Few enough, and no table is shuffled."""
+        """The changed keys in the table's own columns."""
         layout = LAYOUTS[table]
         types = {field.name: field.sql_type for field in layout.fields}
         parts = [
             f"cast(split(record_key, '/', {len(layout.key)})[{place}] AS {types[name]}) AS {name}"
             for place, name in enumerate(layout.key)
         ]
-        return broadcast_if_small(self._of(table).selectExpr(*parts), self._key_bytes)
+        return self._of(table).selectExpr(*parts)
+
+    def keys_to_join(self, table: str) -> DataFrame:
+        """The same, marked for broadcast if they are small, so that no stored table is shuffled."""
+        return broadcast_if_small(self.keys(table), self._key_bytes)
 
     def upserts(self, table: str) -> DataFrame:
         """The records that the changes insert or update."""
@@ -97,12 +101,12 @@ class ChangeSet:
 
     def apply(self, table: str, stored: DataFrame) -> DataFrame:
         """The table without any row of a changed key, plus the upserts. Twice is the same as once."""
-        kept = stored.join(self.keys(table), list(LAYOUTS[table].key), "left_anti")
+        kept = stored.join(self.keys_to_join(table), list(LAYOUTS[table].key), "left_anti")
         return self.upserts(table).unionByName(kept)
 
     def overwritten(self, table: str, stored: DataFrame) -> DataFrame:
         """The stored rows that the changes replace or delete."""
-        return stored.join(self.keys(table), list(LAYOUTS[table].key), "left_semi")
+        return stored.join(self.keys_to_join(table), list(LAYOUTS[table].key), "left_semi")
 
     def new_owners(self) -> DataFrame:
         """The ``uprn`` of each upserted record, and of each upserted property's parent."""
@@ -120,7 +124,7 @@ def affected_properties(changes: ChangeSet, stored: Mapping[str, DataFrame]) ->
     These are the old and new owners of each changed record, the old and new parents of each changed
     property, and all properties with an address on a changed street.
     """
-    streets = changes.keys("street_descriptor").select("usrn")
+    streets = changes.keys_to_join("street_descriptor").select("usrn")
     reached = [stored["lpi"].join(streets, "usrn", "left_semi").select("uprn"), changes.new_owners()]
     for table in FLATFILE_TABLES:
         if table != "street_descriptor":

@@ -61,7 +61,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
 def task_count(spark: SparkSession) -> int:
     """A partition count for work that is heavy per row, which Spark would coalesce by its bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 

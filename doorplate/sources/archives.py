@@ -32,6 +32,8 @@ ship_with_tasks(__name__)
 RANGE_BYTES = 16 * 2**20
 TASK_BYTES = 128 * 2**20
 
+# An archive that comes as a table cell travels whole to each of its ranges.
+_MOST_PAYLOAD_COPIES = 8
 _LONGEST_NAME = 240
 _BLOCKS = pa.schema(
     {
@@ -69,11 +71,11 @@ def unpack(archives: DataFrame, folder: str) -> DataFrame:
     The result has one row per block of each member, and one per byte range of each archive, which
     holds the ``error`` if that range could not be read.
     """
+    step = f"{RANGE_BYTES}L"
     if "payload" in archives.columns:
-        ranges = archives.selectExpr("*", "0L AS start", "size AS stop")
-    else:
-        starts = f"explode(sequence(0L, greatest(size - 1, 0L), {RANGE_BYTES}L)) AS start"
-        ranges = archives.selectExpr("*", starts).selectExpr("*", f"start + {RANGE_BYTES} AS stop")
+        step = f"greatest({step}, size DIV {_MOST_PAYLOAD_COPIES} + 1)"
+    starts = f"explode(sequence(0L, greatest(size - 1, 0L), {step})) AS start"
+    ranges = archives.selectExpr("*", starts).selectExpr("*", f"start + {step} AS stop")
     spread = ranges.repartition(task_count(archives.sparkSession))
     return spread.mapInArrow(partial(_unpack_ranges, folder), from_arrow_schema(_BLOCKS))
 

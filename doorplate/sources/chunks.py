@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.errors import MissingInputError
+from doorplate.operators.joins import KEY_ROW_BYTES, broadcast_if_small
 from doorplate.sources.outputs import Output
 
 # With more chunks than this, rows are gathered by chunk before writing, to avoid tiny files.
@@ -36,7 +37,9 @@ def check_chunks(chunks: int, numbers: Iterable[int] = ()) -> None:
 def in_chunks(frame: DataFrame, key: str, chunks: int, numbers: Sequence[int]) -> DataFrame:
     """The rows of some chunks. A row without a key is in none."""
     check_chunks(chunks, numbers)
-    return frame.where(f"{key} IS NOT NULL").where(F.expr(chunk_sql([key], chunks)).isin(*numbers))
+    return frame.where(
+        f"{key} IS NOT NULL AND {chunk_sql([key], chunks)} IN ({', '.join(map(str, numbers))})"
+    )
 
 
 class ChunkedOutput:
@@ -79,25 +82,30 @@ class ChunkedOutput:
         labelled = self._labelled(frame, chunks)
         self.output.replace_parts(labelled, "chunk", _labels(numbers, chunks), notes)
 
-    def chunks_of(self, keys: DataFrame) -> list[int]:
-        """The chunks in which the given keys fall."""
-        found = keys.selectExpr(f"{chunk_sql(self.key, self.chunk_count())} AS chunk").distinct()
-        return sorted(row.chunk for row in found.collect())
+    def find(self, keys: DataFrame) -> tuple[list[int], DataFrame]:
+        """The chunks in which some keys fall, and the keys again, marked for broadcast if small."""
+        key_bytes = f"octet_length(concat_ws('', {', '.join(f'string({k})' for k in self.key)}))"
+        sizes = keys.groupBy(F.expr(f"{chunk_sql(self.key, self.chunk_count())} AS chunk")).agg(
+            F.expr(f"sum({key_bytes} + {KEY_ROW_BYTES})")
+        )
+        found = dict(sizes.collect())
+        return sorted(found), broadcast_if_small(keys, sum(found.values()))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all rows with one of ``keys``, rewriting only their chunks."""
-        touched = self.chunks_of(keys)
+        touched, keys = self.find(keys)
         if touched:
             stored = self.read(touched).drop("chunk")
             kept = stored.join(keys, self.key, "left_anti").selectExpr(*stored.columns)
             self.replace_chunks(kept.unionByName(rows), touched)
 
     def _labelled(self, frame: DataFrame, chunks: int) -> DataFrame:
-        labels = ",".join(_labels(range(1, chunks + 1), chunks))
-        label = f"element_at(split('{labels}', ','), {chunk_sql(self.key, chunks)})"
-        labelled = frame.selectExpr("*", f"{label} AS chunk")
+        total = f"{chunks:03d}"
+        number = f"lpad(string({chunk_sql(self.key, chunks)}), {len(total)}, '0')"
+        labelled = frame.selectExpr("*", f"{number} || '_of_{total}' AS chunk")
         return labelled.hint("rebalance", "chunk") if chunks > _FILES_PER_TASK else labelled
 
 
 def _labels(numbers: Iterable[int], chunks: int) -> list[str]:
-    return [f"{number:03d}_of_{chunks:03d}" for number in numbers]
+    total = f"{chunks:03d}"
+    return [f"{number:0{len(total)}d}_of_{total}" for number in numbers]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from doorplate.errors import MissingInputError
 
 _made_in_this_run: set[str] = set()
-_scratch_roots: dict[str, Location] = {}
+_scratch_roots: dict[tuple[str, str], Location] = {}
 _scratch_lock = threading.Lock()
 _scoped_scratch: ContextVar[list[Location]] = ContextVar("scoped_scratch")
 
@@ -83,6 +83,13 @@ class Location:
         _made_in_this_run.add(folder.uri)
         return folder
 
+    def new_temporary_folder(self, prefix: str) -> Location:
+        """A new folder below this one that is deleted when the application ends."""
+        folder = self.new_folder(prefix)
+        self._fs.mkdirs(folder._path)
+        self._fs.deleteOnExit(folder._path)
+        return folder
+
     def discard(self) -> bool:
         """Delete a folder from ``new_folder``, or one directly in it. Anything else is kept."""
         ours = not _made_in_this_run.isdisjoint({self.uri, self.uri.rsplit("/", 1)[0]})
@@ -99,14 +106,12 @@ def locate(spark: SparkSession, path: Location | str | None) -> Location:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder that every executor can reach and that lasts as long as the application."""
+    shared = _shared_folder(spark)
+    place = (spark.sparkContext.applicationId, shared)
     with _scratch_lock:
-        application = spark.sparkContext.applicationId
-        if application not in _scratch_roots:
-            root = Location(spark, _shared_folder(spark)).new_folder("doorplate-")
-            root._fs.mkdirs(root._path)
-            root._fs.deleteOnExit(root._path)
-            _scratch_roots[application] = root
-    folder = _scratch_roots[application].new_folder(f"{purpose}-")
+        if place not in _scratch_roots:
+            _scratch_roots[place] = Location(spark, shared).new_temporary_folder("doorplate-")
+    folder = _scratch_roots[place].new_folder(f"{purpose}-")
     _scoped_scratch.get([]).append(folder)
     return folder
 

@@ -15,7 +15,7 @@ from doorplate.plans.gazetteer import Gazetteer
 from doorplate.session import concurrently, side_by_side
 from doorplate.sources.chunks import ChunkedOutput
 from doorplate.sources.outputs import Output
-from doorplate.sources.storage import Location, materialise_measured
+from doorplate.sources.storage import Location, materialise
 
 log = logging.getLogger(__name__)
 
@@ -40,14 +40,22 @@ def merge_tables(
 def merge_and_trace(
     changes: ChangeSet, stored: Mapping[str, DataFrame], folder: Location
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The merged tables, and the properties that the changes affect, broadcast if they are few."""
-    merged, (affected, count) = side_by_side(
+    """The merged tables, and the properties that the changes affect."""
+    merged, affected = side_by_side(
         changes.rows.sparkSession,
         lambda: merge_tables(changes, stored, folder),
-        lambda: materialise_measured(affected_properties(changes, stored)),
+        lambda: materialise(affected_properties(changes, stored)),
     )
-    log.info("The changes affect %d properties", count)
-    return merged, broadcast_if_few(affected, count)
+    return merged, affected
+
+
+def flatfile_rows_of(
+    properties: DataFrame, tables: Mapping[str, DataFrame], options: FlatfileOptions = FlatfileOptions()
+) -> DataFrame:
+    """Build the flatfile rows of some properties only. If they are few, no table is shuffled whole."""
+    count = properties.count()
+    log.info("Building %d properties", count)
+    return flatfile.build(Gazetteer(tables).only(broadcast_if_few(properties, count)), options)
 
 
 def rebuild_properties(
@@ -57,4 +65,4 @@ def rebuild_properties(
     options: FlatfileOptions = FlatfileOptions(),
 ) -> None:
     """Replace the flatfile rows of the affected properties with what ``tables`` now give."""
-    target.replace_keys(affected, flatfile.build(Gazetteer(tables).only(affected), options))
+    target.replace_keys(affected, flatfile_rows_of(affected, tables, options))

@@ -98,7 +98,7 @@ def start_bursts(
     def merge(batch: DataFrame, number: int) -> None:
         if bursts.output.release().notes.get("batch") == number:
             return
-        touched, edited = bursts.chunks_of(batch), batch.select("uprn").distinct()
+        touched, edited = bursts.find(batch.select("uprn").distinct())
         stored = bursts.read(touched).drop("chunk")
         reopened = lookup(stored, edited, "uprn", "left_semi").unionByName(batch)
         merged = _merge_bursts(reopened, gap_minutes)

@@ -2,36 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from doorplate.operators.joins import lookup
+from doorplate.operators.joins import broadcast_if_few, lookup
 from doorplate.plans import exports, matching
+from doorplate.session import literal_rows
 from doorplate.sources.outputs import Output
-from doorplate.sources.storage import Location, materialise, scratch_scope
-from doorplate.streaming.sinks import append_rows
+from doorplate.sources.storage import Location, scratch_scope
+from doorplate.streaming.sinks import for_each_batch
 
-ANSWER_SCHEMA = (
+_ANSWER_SCHEMA = (
     "request_id bigint, status string, candidates bigint, uprn bigint, primary_address string, "
     "classification_code string"
 )
+_KEY_HASH = f"xxhash64({', '.join(matching.MATCH_KEY)}) AS key_hash"
+
+
+def read_answers(spark: SparkSession, folder: Location) -> DataFrame:
+    """The table that ``start_matching`` appends to; empty before its first batch."""
+    answers = Output(spark, folder / "answers")
+    return answers.read() if answers.exists() else literal_rows(spark, [], _ANSWER_SCHEMA)
 
 
 def start_matching(
-    requests: DataFrame, flatfile: DataFrame, folder: Location, interval: str | None = None
+    requests: DataFrame, flatfile: Callable[[], DataFrame], folder: Location, interval: str | None = None
 ) -> StreamingQuery:
     """Append one answer per request, with the primary address and use of a matched property.
 
-    All possible answers are written to an index first. A batch is then a single join without state,
-    and a restarted query answers from the same index.
+    On the first start, all possible answers from ``flatfile()`` are written to an index. A batch
+    then sends its keys to the index, which is scanned where it lies and never shuffled for it.
     """
-    index = Output(requests.sparkSession, folder / "index")
+    spark = requests.sparkSession
+    index, answers = Output(spark, folder / "index"), Output(spark, folder / "answers")
     if not index.exists():
         with scratch_scope():
-            flatfile = materialise(flatfile)
-            primaries = exports.primary_addresses(flatfile).selectExpr(
-                "uprn AS first_uprn", "address_concat AS primary_address", "classification_code"
-            )
-            index.replace(lookup(matching.exact_index(flatfile), primaries, "first_uprn"))
-    answers = matching.match_exactly(requests, index.read(), "primary_address", "classification_code")
-    return append_rows(answers, folder, interval)
+            index.replace(_possible_answers(flatfile()))
+
+    def answer(batch: DataFrame, number: int) -> None:
+        asked = matching.with_match_key(batch, "address_text").selectExpr(_KEY_HASH).distinct()
+        entries = index.read().join(broadcast_if_few(asked, batch.count()), "key_hash", "left_semi")
+        found = matching.match_exactly(batch, entries, "primary_address", "classification_code")
+        answers.append(found, f"batch-{number}")
+
+    return for_each_batch(requests, answer, folder, interval)
+
+
+def _possible_answers(flatfile: DataFrame) -> DataFrame:
+    primaries = exports.primary_addresses(flatfile).selectExpr(
+        "uprn AS first_uprn", "address_concat AS primary_address", "classification_code"
+    )
+    return lookup(matching.exact_index(flatfile), primaries, "first_uprn").selectExpr("*", _KEY_HASH)

@@ -4,7 +4,8 @@ A query keeps its progress in ``<folder>/checkpoint``. With an ``interval`` such
 it runs until stopped; without one it works off what has arrived and ends.
 
 The feeds promise no bound on lateness, so no query has a watermark and no row is ever dropped.
-State therefore grows with the feed, and is kept in RocksDB unless the session names another store.
+State therefore grows with the feed. Unless the session says otherwise it is kept in RocksDB, in one
+partition per core.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from doorplate.session import task_count
 from doorplate.sources.storage import Location, materialise, scratch_scope
 
 _STATE_DEFAULTS = {
@@ -62,10 +64,11 @@ def _start(
 ) -> StreamingQuery:
     writer = writer.option("checkpointLocation", (folder / "checkpoint").uri)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": task_count(spark)}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
         for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
+            spark.conf.set(key, defaults[key])
         return writer.start()
     finally:
         for key in unset:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from doorplate.layouts import LAYOUTS
-from doorplate.operators.joins import broadcast_if_few
 from doorplate.plans import changes
 from doorplate.plans.changes import ChangeSet
 from doorplate.plans.flatfile import FlatfileOptions
@@ -76,8 +75,7 @@ def start_refresh(
         if saved is None or saved.notes["batch"] != number:
             pending.replace(changes.affected_properties(batch, current()), notes={"batch": number})
         _merge(batch, copies)
-        affected = pending.read()
-        rebuild_properties(flatfile, broadcast_if_few(affected, affected.count()), current(), options)
+        rebuild_properties(flatfile, pending.read(), current(), options)
         flatfile.output.prune(_RELEASES_KEPT)
         pending.prune()
 

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from doorplate.jobs.inputs import load_gazetteer
+from doorplate.inputs import load_gazetteer
 from doorplate.plans import flatfile, gazetteer, occupiers
 from doorplate.plans.addresses import ADDRESS_COLUMNS
 from tests.builders import write_tables

@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from doorplate.inputs import load_flatfile, load_gazetteer
 from doorplate.jobs import requests as jobs
-from doorplate.jobs.inputs import load_flatfile, load_gazetteer
 from doorplate.learning import address_match, address_parser, match_weights, property_use
 from doorplate.learning.holdout import HOLDOUT_EVERY, held_out_sql
 from doorplate.session import literal_rows

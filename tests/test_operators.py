@@ -157,6 +157,14 @@ def test_tile_search_at_any_length(queries, targets):
     assert {row["text"]: (row["similarity"], -row["id"]) for row in found} == best
 
 
+def test_tile_search_reads_a_huge_text_to_its_end():
+    query = "ABC " * 250_000 + "XYZ"
+    targets = [{"text": text, "id": place} for place, text in enumerate(["QQQQQ", "XYZAB", "ABXYZ"])]
+    tile = {"block": "b", "queries": [{"text": query, "floor": 0.0}], "targets": targets}
+    (found,) = pa.Table.from_batches(search_tiles(True, [pa.RecordBatch.from_pylist([tile])])).to_pylist()
+    assert (found["id"], found["similarity"]) == (2, 1 - (len(query) - 5) / len(query))
+
+
 def test_closest_texts_in_a_block_of_many_tiles(spark, chance, monkeypatch):
     monkeypatch.setattr(edit_distance, "TILE_QUERIES", 7)
     monkeypatch.setattr(edit_distance, "TILE_TARGETS", 11)

@@ -78,7 +78,7 @@ def test_replacing_keys_rewrites_only_their_chunks(spark, tmp_path):
     table.replace(spark.range(200).selectExpr("id", "'old' AS state"), 40)
     before = table.output.paths()
     table.replace_keys(spark.range(2), spark.range(1).selectExpr("id", "'new' AS state"))
-    assert len(set(before) - set(table.output.paths())) == len(table.chunks_of(spark.range(2)))
+    assert len(set(before) - set(table.output.paths())) == len(table.find(spark.range(2))[0])
     states = dict(table.read().select("id", "state").collect())
     assert states == {0: "new", **dict.fromkeys(range(2, 200), "old")}
     assert sum(pq.read_table(local(path)).num_rows for path in table.output.paths()) == 199

@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from doorplate.errors import MissingInputError, OutputConflictError
+from doorplate.inputs import load_gazetteer
 from doorplate.jobs import inspection, publishing
-from doorplate.jobs.inputs import load_gazetteer
 from doorplate.sources.outputs import Output
 from doorplate.steps.flatfile import SORT_ORDER, flatfile_output, write_chunks
 from tests.builders import file_states, write_files, write_tables

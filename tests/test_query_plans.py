@@ -5,7 +5,7 @@ import re
 import pytest
 
 from doorplate.cli import available_jobs
-from doorplate.jobs.inputs import load_gazetteer
+from doorplate.inputs import load_gazetteer
 from doorplate.operators.joins import BROADCAST_BYTES, broadcast_if_small, lookup
 from doorplate.plans import flatfile, reports
 

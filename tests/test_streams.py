@@ -9,6 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from doorplate.jobs import streams, updates
 from doorplate.sources.outputs import Output
+from doorplate.sources.storage import Location
+from doorplate.sources.tables import stream_table
+from doorplate.streaming import monitoring
 from tests.builders import arrow_table, read_rows, record_line, write_files
 from tests.expected import assert_rows, assert_same, connect, stated
 
@@ -28,7 +31,9 @@ class Arrivals:
         self._waiting = [arrow_table(table, rows[start::instalments]) for start in range(instalments)]
 
     def land_next(self) -> None:
-        pq.write_table(self._waiting.pop(), self._landing / f"{len(self._waiting)}.parquet")
+        hidden = self._landing / "_landing"
+        pq.write_table(self._waiting.pop(), hidden)
+        hidden.rename(self._landing / f"{len(self._waiting)}.parquet")
 
     def run(self, spark, job, **options):
         return job(spark, self.data_dir, self.output_dir, **options)
@@ -58,7 +63,7 @@ def stop_after_publishing(monkeypatch):
         ("stream_edit_bursts", "change_lines", "bursts", {"chunks": 3}),
         ("stream_dedupe_changes", "change_lines", None, {}),
         ("stream_postal_lag", "change_lines", None, {}),
-        ("stream_match_requests", "address_requests", None, {}),
+        ("stream_match_requests", "address_requests", "answers", {}),
     ],
 )
 def test_instalments_and_restarts(
@@ -102,6 +107,22 @@ def test_the_flatfile_catches_up_after_a_stop_between_merge_and_rebuild(
     assert_same(refreshed, stated(connect(awkward_dir), "refresh_flatfile"))
 
 
+def test_a_running_query_takes_files_as_they_land_and_prunes_its_old_releases(spark, awkward_dir, tmp_path):
+    arrivals = Arrivals(awkward_dir, "change_lines", tmp_path, instalments=4)
+    folder = Location(spark, arrivals.output_dir)
+    feed = stream_table(spark, arrivals.data_dir, "change_lines", max_files_per_batch=1)
+    query = monitoring.start_counts(feed, folder, interval="100 milliseconds")
+    try:
+        for _ in range(4):
+            arrivals.land_next()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(monitoring.read_counts(spark, folder), stated(connect(awkward_dir), "stream_change_counts"))
+    assert len(list(tmp_path.glob("out/counts/_releases/*.json"))) == 4
+    assert len(list(tmp_path.glob("out/counts/write=*"))) == 2
+
+
 def test_refreshing_twice_changes_no_row(spark, small_dir, tmp_path):
     for _ in range(2):
         refreshed = updates.refresh_flatfile(spark, small_dir, str(tmp_path), chunks=2)
