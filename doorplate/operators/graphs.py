@@ -24,7 +24,7 @@ ship_with_tasks(__name__)
 # Each pass over a chain multiplies the distance covered by this.
 _GROWTH = 4
 _PLAIN_PASSES = 6
-_BATCHES_PER_CONTRACTION = 100
+_BATCHES_AT_ONCE = 100
 LOOP_STRETCH = 65_536
 
 
@@ -76,11 +76,11 @@ def _jump(paths: DataFrame, onward: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` in an edge between ``a`` and another ``b``, with its ``component``'s least id.
 
-    Tasks first contract the edges that they hold. What is left is settled by the large-star and
-    small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+    Tasks first turn the edges that they hold into stars. The rest is settled by the large-star
+    and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
     proper = edges.where("a != b").selectExpr("bigint(a)", "bigint(b)").toDF("a", "b")
-    state, changes = materialise_measured(proper.mapInArrow(_contract, "high bigint, low bigint"))
+    state, changes = materialise_measured(proper.mapInArrow(_local_stars, "high bigint, low bigint"))
     while changes:
         lowest_of_low = state.groupBy("high").agg(F.expr("min(low) AS lowest")).toDF("low", "lowest")
         large = lookup(state, lowest_of_low, "low").selectExpr(
@@ -96,9 +96,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return state.selectExpr("high AS node", "low AS component").union(centres)
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a bounded lot of edges by one from each node to the least node that it reaches."""
-    for lot in batched(batches, _BATCHES_PER_CONTRACTION):
+    for lot in batched(batches, _BATCHES_AT_ONCE):
         edges = pa.Table.from_batches(lot)
         ids, places = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
         root = np.arange(len(ids))

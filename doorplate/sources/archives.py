@@ -7,7 +7,9 @@ lines begin, so that even one huge volume is afterwards read by many tasks.
 
 from __future__ import annotations
 
+import hashlib
 import io
+import json
 import lzma
 import re
 import struct
@@ -15,11 +17,13 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import IO, Any
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -65,11 +69,12 @@ def top_level_archives(landed: DataFrame) -> DataFrame:
     return landed.where("endswith(file_name, '.zip') AND NOT contains(file_name, '/')")
 
 
-def unpack(archives: DataFrame, folder: str) -> DataFrame:
+def unpack(archives: DataFrame, folder: str, receipts: str) -> DataFrame:
     """Write every member below ``folder/<archive>/``, when the result is computed.
 
     The result has one row per block of each member, and one per byte range of each archive, which
-    holds the ``error`` if that range could not be read.
+    holds the ``error`` if that range could not be read. A range leaves its rows in the folder
+    ``receipts`` when it is done, and is not unpacked again if they are already there.
     """
     step = f"{RANGE_BYTES}L"
     if "payload" in archives.columns:
@@ -77,7 +82,7 @@ def unpack(archives: DataFrame, folder: str) -> DataFrame:
     starts = f"explode(sequence(0L, greatest(size - 1, 0L), {step})) AS start"
     ranges = archives.selectExpr("*", starts).selectExpr("*", f"start + {step} AS stop")
     spread = ranges.repartition(task_count(archives.sparkSession))
-    return spread.mapInArrow(partial(_unpack_ranges, folder), from_arrow_schema(_BLOCKS))
+    return spread.mapInArrow(partial(_unpack_ranges, folder, receipts), from_arrow_schema(_BLOCKS))
 
 
 def numbered_lines(blocks: DataFrame) -> DataFrame:
@@ -90,15 +95,22 @@ def numbered_lines(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _unpack_ranges(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for archive in batch.to_pylist():
+def _unpack_ranges(folder: str, receipts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = file_system(receipts)
+    for archive in (row for batch in batches for row in batch.to_pylist()):
+        known = {"file_name": archive["file_name"], "size": archive["size"]}
+        receipt = f"{root}/{_digest(json.dumps([known, archive['start'], archive['stop']]))}.json"
+        if system.get_file_info(receipt).is_file:
+            with system.open_input_stream(receipt) as saved:
+                rows = json.loads(saved.read())
+        else:
             try:
                 rows = [{}, *_unpack_range(archive, folder)]
             except _DAMAGE as damage:
                 rows = [{"error": f"{type(damage).__name__}: {damage}"}]
-            known = {"file_name": archive["file_name"], "size": archive["size"]}
-            yield pa.RecordBatch.from_pylist([known | row for row in rows], _BLOCKS)
+            with _whole_or_not_at_all(system, receipt) as saved:
+                saved.write(json.dumps(rows).encode())
+        yield pa.RecordBatch.from_pylist([known | row for row in rows], _BLOCKS)
 
 
 def _unpack_range(archive: dict[str, Any], folder: str) -> Iterator[dict[str, Any]]:
@@ -132,12 +144,16 @@ def _confined(file_path: str) -> str:
 
     def segment(name: str) -> str:
         if len(name.encode()) > _LONGEST_NAME:
-            return f"%{uuid.uuid5(uuid.NAMESPACE_URL, name).hex}{name[-4:]}"
+            return f"%{_digest(name)}{name[-4:]}"
         return f"%{name}" if name.lstrip("%") in ("", ".", "..") else name
 
     return "/".join(map(segment, file_path.split("/")))
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def _blocks(zipped: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]:
     """A member's content. A volume's blocks are checked as UTF-8 and end with a whole line."""
     is_volume = member.filename.endswith(".csv")
@@ -156,13 +172,9 @@ def _blocks(zipped: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]
                 return
 
 
-def _copy(blocks: Iterator[bytes], system: Any, path: str) -> Iterator[dict[str, int]]:
-    """Write under a name of this attempt's own, since a retried task may be running as well."""
-    parent = path.rsplit("/", 1)[0]
-    system.create_dir(parent)
-    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+def _copy(blocks: Iterator[bytes], system: fs.FileSystem, path: str) -> Iterator[dict[str, int]]:
     offset, first_line = 0, 1
-    with system.open_output_stream(draft, compression=None) as target:
+    with _whole_or_not_at_all(system, path) as target:
         for block in blocks:
             target.write(block)
             yield {"offset": offset, "length": len(block), "first_line": first_line}
@@ -170,6 +182,16 @@ def _copy(blocks: Iterator[bytes], system: Any, path: str) -> Iterator[dict[str,
             first_line += block.count(b"\n")
             if b"\r" in block:
                 first_line += block.count(b"\r") - block.count(b"\r\n")
+
+
+@contextmanager
+def _whole_or_not_at_all(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write under a name of this attempt's own, since a retried task may be running as well."""
+    parent = path.rsplit("/", 1)[0]
+    system.create_dir(parent)
+    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+    with system.open_output_stream(draft, compression=None) as target:
+        yield target
     system.move(draft, path)
 
 

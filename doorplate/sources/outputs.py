@@ -81,6 +81,10 @@ class Output:
             self._newest = following, self._load(following)
         return self._newest[1]
 
+    def release_number(self) -> int:
+        """The number of the newest release, or 0 before the first."""
+        return self._newest[0] if self.exists() else 0
+
     def finished_parts(self) -> set[str]:
         release = self.release()
         return set(release.parts) if release else set()
@@ -127,7 +131,7 @@ class Output:
 
     def superseded(self, keep: int = 1) -> list[Location]:
         """Data folders that none of the newest ``keep`` releases uses, stopped writes included."""
-        newest = self._newest_number()
+        newest = self.release_number()
         releases = [self._load(number) for number in range(newest, max(newest - keep, 0), -1)]
         used = {folder for release in releases for folder in release.parts.values() if folder}
         partly_used = {folder.split("/")[0] for folder in used} - used
@@ -162,14 +166,11 @@ class Output:
         self._publish(frame, {**before.parts, **parts}, {**before.notes, **(notes or {})})
 
     def _publish(self, frame: DataFrame, parts: dict, notes: dict[str, Any]) -> None:
-        number = self._newest_number() + 1
+        number = self.release_number() + 1
         release = Release(frame.schema.jsonValue(), self.file_format.name, parts, notes)
         self._release_file(number).create_text(json.dumps(asdict(release)))
         self._newest = number, release
 
-    def _newest_number(self) -> int:
-        return self._newest[0] if self.exists() else 0
-
     def _release_file(self, number: int) -> Location:
         return self._releases / f"{number:08d}.json"
 

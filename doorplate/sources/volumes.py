@@ -10,7 +10,8 @@ from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location
 from doorplate.sources.tables import has_table, read_table, stream_table
 
-LEDGER = "ledger"
+# What the extract step keeps beside the files that it unpacks.
+LEDGER, RECEIPTS = "ledger", "_receipts"
 
 _CSV_TREE = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
@@ -27,6 +28,8 @@ def read_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = Output(spark, folder / LEDGER)
     if ledger.exists():
         return numbered_lines(ledger.read()).drop("line_no")
+    if (folder / RECEIPTS).exists():
+        raise MissingInputError(f"The extraction into {folder} did not finish")
     if not folder.exists() or (files := spark.read.text(folder.uri, **_CSV_TREE)).isEmpty():
         raise MissingInputError(f"No CSV volumes below {folder}")
     return _from_files(files, folder)

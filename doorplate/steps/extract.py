@@ -1,7 +1,8 @@
 """Unpack landed archives, each into a folder of its own.
 
 A ledger names the files that count. An archive enters it only when it has been unpacked in full,
-so a stopped extraction is done again and its leftovers are never read.
+so the leftovers of a stopped run are never read. The next run redoes only what that one had not
+finished.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from doorplate.errors import DamagedSupplyError
 from doorplate.sources.archives import top_level_archives, unpack
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location, materialise, scratch_scope
-from doorplate.sources.volumes import LEDGER
+from doorplate.sources.volumes import LEDGER, RECEIPTS
 
 log = logging.getLogger(__name__)
 
@@ -32,18 +33,21 @@ def extract(
     """
     ledger = Output(landed.sparkSession, folder / LEDGER)
     pending = top_level_archives(landed)
+    earlier = [folder / name for name in folder.names() if name.startswith(_FILES)]
+    files = folder.new_folder(_FILES)
+    receipts = folder / RECEIPTS / (files.name if force else f"after-{ledger.release_number()}")
     with scratch_scope():
         if force or not ledger.exists():
-            replaced = [folder / name for name in folder.names() if name.startswith(_FILES)]
-            ledger.replace(_unpack_whole(pending, folder))
-            for files in replaced:
-                files.discard()
+            ledger.replace(_unpack_whole(pending, files, receipts))
         else:
             known = ledger.read()
             pending = pending.join(known, ["file_name", "size"], "left_anti")
             if not pending.isEmpty():
-                fresh = _unpack_whole(pending, folder)
+                fresh = _unpack_whole(pending, files, receipts)
                 ledger.replace(known.join(fresh, "file_name", "left_anti").unionByName(fresh))
+    if force:
+        for replaced in earlier:
+            replaced.discard()
     entries = ledger.read()
     _report_unreadable(entries, strict)
     return entries
@@ -59,20 +63,18 @@ def inventory(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _unpack_whole(archives: DataFrame, folder: Location) -> DataFrame:
-    blocks = materialise(unpack(archives, folder.new_folder(_FILES).uri))
+def _unpack_whole(archives: DataFrame, files: Location, receipts: Location) -> DataFrame:
+    """The blocks of each archive, or only its errors if any part of it cannot be read."""
+    blocks = materialise(unpack(archives, files.uri, receipts.uri))
     errors = blocks.where("error IS NOT NULL")
     return blocks.join(errors.select("file_name"), "file_name", "left_anti").unionByName(errors)
 
 
 def _report_unreadable(ledger: DataFrame, strict: bool) -> None:
-    errors = ledger.where("error IS NOT NULL")
-    if errors.isEmpty():
-        return
-    count, first = errors.selectExpr(
-        "count(DISTINCT file_name)", "min(file_name || ' (' || error || ')')"
-    ).first()
-    message = f"{count} archives cannot be read, starting with {first}"
-    if strict:
-        raise DamagedSupplyError(message)
-    log.warning(message)
+    errors = ledger.where("error IS NOT NULL").groupBy("file_name").agg(F.expr("min(error) AS error"))
+    count, first = errors.selectExpr("count(*)", "min(file_name || ' (' || error || ')')").first()
+    if count:
+        message = f"{count} archives cannot be read, starting with {first}"
+        if strict:
+            raise DamagedSupplyError(message)
+        log.warning(message)

@@ -81,6 +81,9 @@ def split(
         write_tables(lines, pending, strict, wanted)
     elif strict:
         _reject(outputs[QUARANTINE].read())
+    if force:
+        for output in outputs.values():
+            output.prune()
     return _reconcile(spark, outputs)
 
 

@@ -13,7 +13,7 @@ from doorplate.jobs import supply
 from doorplate.layouts import LAYOUTS
 from doorplate.settings import Settings
 from doorplate.sources import archives
-from doorplate.sources.outputs import FileFormat
+from doorplate.sources.outputs import FileFormat, Output
 from doorplate.sources.storage import Location
 from doorplate.sources.tables import read_table
 from doorplate.sources.volumes import read_volumes
@@ -108,6 +108,23 @@ def test_extraction_takes_only_new_archives_unless_forced(spark, tmp_path):
     assert extracted(force=True) == ["a longer text", "uno"]
 
 
+def test_a_stopped_extraction_redoes_only_what_it_had_not_finished(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped for the test")
+
+    folder, out = write_files(tmp_path / "in", {"a.zip": zipped(("1.csv", "one"))}), tmp_path / "out"
+    with monkeypatch.context() as stopped, pytest.raises(OSError, match="stopped"):
+        stopped.setattr(Output, "replace", stop)
+        supply.extract_archives(spark, folder, str(out))
+    with pytest.raises(MissingInputError, match="did not finish"):
+        read_volumes(spark, str(out))
+
+    write_files(tmp_path / "in", {"b.zip": zipped(("1.csv", "two"))})
+    lines = supply.extract_archives(spark, folder, str(out))
+    assert_rows(lines, [("a/1.csv", 1, "one"), ("b/1.csv", 1, "two")])
+    assert len(list(out.rglob("*.csv"))) == 2
+
+
 def test_splitting_a_folder_tree(spark, tmp_path):
     files = {
         "a b+%/1.csv": "\ufeff" + ONE_OF_EACH["blpu"] + "\n\n77,x\n21,cut",
