@@ -140,6 +140,8 @@ def _reconcile(spark: SparkSession, outputs: dict[str, Output]) -> DataFrame:
             raise ReconciliationError(summary)
         log.info(summary)
         report.append((table, lines, bad, written))
+    if not any(lines for _, lines, _, _ in report):
+        log.warning("The supply holds no line of any known record type")
     return literal_rows(
         spark, report, "table_name string, input_lines bigint, bad_lines bigint, rows_written bigint"
     )

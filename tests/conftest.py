@@ -48,6 +48,8 @@ def with_flatfile(spark, tmp_path_factory):
     made: dict[str, str] = {}
 
     def prepare(data_dir: str | Path) -> str:
+        if str(data_dir) in made.values():
+            return str(data_dir)
         if str(data_dir) not in made:
             folder = tmp_path_factory.mktemp("published")
             for table in Path(data_dir).glob("*.parquet"):

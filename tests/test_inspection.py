@@ -14,9 +14,11 @@ def data_dir(data_root, with_flatfile):
     return with_flatfile(data_root / "sf0.01")
 
 
-@pytest.fixture(scope="module")
-def flatfile(data_dir):
-    return stated(connect(data_dir), "build_flatfile").to_pylist()
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
+def estimated(request, with_flatfile):
+    """A folder to estimate from, and the true rows of its flatfile."""
+    folder = request.getfixturevalue(request.param)
+    return with_flatfile(folder), stated(connect(folder), "build_flatfile").to_pylist()
 
 
 def test_variants_come_primary_first(spark, data_dir):
@@ -42,7 +44,8 @@ def test_a_larger_sample_only_adds_rows(spark, data_dir):
     assert small < large
 
 
-def test_estimated_counts_are_within_five_per_cent(spark, data_dir, flatfile):
+def test_estimated_counts_are_within_five_per_cent(spark, estimated):
+    data_dir, flatfile = estimated
     estimates = inspection.approx_flatfile_counts(spark, data_dir).collect()
     assert {row.source for row in estimates} == {"ALL", *(row["source"] for row in flatfile)}
     for source, variants, *distinct in estimates:
@@ -52,7 +55,8 @@ def test_estimated_counts_are_within_five_per_cent(spark, data_dir, flatfile):
         assert distinct == pytest.approx(exact, rel=0.05)
 
 
-def test_length_quantiles_are_within_one_percentile(spark, data_dir, flatfile):
+def test_length_quantiles_are_within_one_percentile(spark, estimated):
+    data_dir, flatfile = estimated
     lengths = defaultdict(list)
     for row in flatfile:
         lengths[row["variant_label"]].append(len(row["address_concat"]))

@@ -14,6 +14,7 @@ from doorplate.session import literal_rows
 from doorplate.sources.storage import materialise
 from doorplate.sources.tables import read_table
 from tests.builders import read_rows
+from tests.expected import assert_rows, connect, stated
 
 
 @pytest.fixture(scope="module")
@@ -99,6 +100,13 @@ def test_the_parser_splits_abbreviated_addresses_of_unseen_properties(spark, dat
     assert len(right) > 1000 and sum(right) > 0.9 * len(right)
 
 
+def test_the_parser_keeps_every_word_in_order_and_answers_empty_requests(spark, awkward_dir):
+    typed = stated(connect(awkward_dir), "keyed_requests").to_pylist()
+    parsed = jobs.learned_address_parser(spark, awkward_dir)
+    rejoined = parsed.select("request_id", F.concat_ws(" ", *address_parser.FIELDS))
+    assert_rows(rejoined, [(row["request_id"], row["match_text"] or "") for row in typed])
+
+
 def test_match_weights_recover_planted_error_rates(spark):
     chance, hit_rates = random.Random(2), [0.85, 0.95, 0.9, 0.7, 0.8]
     known = [

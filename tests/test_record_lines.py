@@ -7,10 +7,11 @@ from datetime import date
 import pytest
 
 from doorplate.functions.records import VALUE_PATTERNS, matches_sql
+from doorplate.jobs.supply import parse_inferred
 from doorplate.layouts import LAYOUTS
 from doorplate.plans import records
 from doorplate.session import literal_rows
-from tests.builders import read_rows, record_line
+from tests.builders import read_rows, record_line, write_files
 from tests.expected import assert_rows
 
 
@@ -112,9 +113,9 @@ def test_stored_tables_survive_a_round_trip_through_lines(spark, small_dir, tabl
     assert_rows(parsed, expected)
 
 
-def test_parsing_with_an_inferred_layout(spark):
-    lines = lines_of(spark, ['11,1,"2024-01-01",10:00:00,,7', "11,2.5,,23:00:00,,x", "11,too,short"])
-    parsed = records.parse(lines, records.infer_layout(lines, "street"))
+def test_parsing_with_an_inferred_layout(spark, tmp_path):
+    lines = ['11,1,"2024-01-01",10:00:00,,7', "11,2.5,,23:00:00,,x", "11,too,short", '11,"left open,,,,']
+    parsed = parse_inferred(spark, write_files(tmp_path, {"1.csv": "\n".join(lines)}), "street")
     assert [kind for _, kind in parsed.dtypes] == ["bigint", "double", "date", "string", "string", "string"]
     assert_rows(
         parsed, [(11, 1.0, date(2024, 1, 1), "10:00:00", None, "7"), (11, 2.5, None, "23:00:00", None, "x")]
