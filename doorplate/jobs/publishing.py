@@ -29,7 +29,8 @@ def build_flatfile(
 ) -> DataFrame:
     """Write every distinct way of writing each property's address, and return what was written."""
     target = flatfile_output(spark, output_dir)
-    write_chunks(load_gazetteer(spark, data_dir), target, 1, FlatfileOptions(scheme), force)
+    chunks = target.chunk_count(if_new=1)
+    write_chunks(load_gazetteer(spark, data_dir), target, chunks, FlatfileOptions(scheme), force)
     rows = target.read().drop("chunk")
     log_uplift(rows)
     return rows

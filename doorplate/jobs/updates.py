@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorplate.errors import OutputConflictError
 from doorplate.layouts import FLATFILE_TABLES
 from doorplate.plans import changes
 from doorplate.plans.changes import ChangeSet
@@ -13,7 +14,7 @@ from doorplate.plans.gazetteer import Gazetteer
 from doorplate.session import side_by_side
 from doorplate.settings import DEFAULT_CHUNKS
 from doorplate.sources.outputs import Output
-from doorplate.sources.storage import locate
+from doorplate.sources.storage import Location, locate
 from doorplate.sources.tables import read_table, read_tables
 from doorplate.steps.flatfile import flatfile_output, write_chunks
 from doorplate.steps.merge import flatfile_rows_of, merge_and_trace, merge_tables, rebuild_properties
@@ -24,6 +25,14 @@ def _change_set(spark: SparkSession, data_dir: str, tables: Sequence[str] = FLAT
     return ChangeSet(changes.latest(changes.usable(feed, tables)))
 
 
+def _folder_apart(spark: SparkSession, data_dir: str, output_dir: str | None) -> Location:
+    """A restart relies on the stored tables being as they were, so merged ones go elsewhere."""
+    folder = locate(spark, output_dir)
+    if folder.uri == locate(spark, data_dir).uri:
+        raise OutputConflictError(f"The merged tables cannot replace their inputs in {folder}")
+    return folder
+
+
 def latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the feed to the last usable change of each record, deletes included."""
     last = changes.latest(changes.usable(read_table(spark, data_dir, "change_lines")))
@@ -34,7 +43,7 @@ def merge_change_supply(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the six merged tables and the unusable changes, and report what the merge did."""
-    folder = locate(spark, output_dir)
+    folder = _folder_apart(spark, data_dir, output_dir)
     stored = read_tables(spark, data_dir, FLATFILE_TABLES)
     feed = read_table(spark, data_dir, "change_lines")
     change_set, _ = side_by_side(
@@ -51,7 +60,7 @@ def merge_lpi_changes(
     """Write the official addresses with the feed's upserts and deletes applied."""
     stored = read_tables(spark, data_dir, ["lpi"])
     change_set = _change_set(spark, data_dir, ["lpi"])
-    return merge_tables(change_set, stored, locate(spark, output_dir))["lpi"]
+    return merge_tables(change_set, stored, _folder_apart(spark, data_dir, output_dir))["lpi"]
 
 
 def refresh_flatfile(
@@ -62,12 +71,12 @@ def refresh_flatfile(
     The flatfile lies in ``<output_dir>/flatfile`` and is first built from the stored tables if it
     is not there. The merged tables are written beside it.
     """
-    folder = locate(spark, output_dir)
+    folder = _folder_apart(spark, data_dir, output_dir)
     stored = read_tables(spark, data_dir, FLATFILE_TABLES)
     target = flatfile_output(spark, folder / "flatfile")
     _, (merged, affected) = side_by_side(
         spark,
-        lambda: write_chunks(Gazetteer(stored), target, chunks),
+        lambda: write_chunks(Gazetteer(stored), target, target.chunk_count(if_new=chunks)),
         lambda: merge_and_trace(_change_set(spark, data_dir), stored, folder),
     )
     rebuild_properties(target, affected, merged)

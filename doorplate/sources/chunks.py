@@ -49,11 +49,15 @@ class ChunkedOutput:
         self.output = output
         self.key = list(key)
 
-    def chunk_count(self) -> int:
+    def notes(self) -> dict[str, Any]:
         release = self.output.release()
         if release is None:
             raise MissingInputError(f"No finished chunks in {self.output.root}")
-        return release.notes["chunks"]
+        return release.notes
+
+    def chunk_count(self, if_new: int | None = None) -> int:
+        """The number of chunks that the output has, or ``if_new`` if nothing has been written."""
+        return self.notes()["chunks"] if if_new is None or self.output.exists() else if_new
 
     def finished(self) -> list[int]:
         return sorted(int(part.split("_")[0]) for part in self.output.finished_parts())
@@ -69,10 +73,18 @@ class ChunkedOutput:
         rows = self.output.read(_labels(numbers, chunks))
         return rows.selectExpr("* EXCEPT (chunk)", "int(substring_index(chunk, '_', 1)) AS chunk")
 
-    def replace(self, frame: DataFrame, chunks: int, numbers: Sequence[int] | None = None) -> None:
+    def replace(
+        self,
+        frame: DataFrame,
+        chunks: int,
+        numbers: Sequence[int] | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
         """Start the output afresh, with all its chunks or with only the given ones finished."""
         labels = _labels(range(1, chunks + 1) if numbers is None else numbers, chunks)
-        self.output.replace(self._labelled(frame, chunks), "chunk", labels, {"chunks": chunks})
+        self.output.replace(
+            self._labelled(frame, chunks), "chunk", labels, {**(notes or {}), "chunks": chunks}
+        )
 
     def replace_chunks(
         self, frame: DataFrame, numbers: Sequence[int], notes: Mapping[str, Any] | None = None

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,11 @@ def flatfile_output(spark: SparkSession, folder: Location | str | None = None) -
     return ChunkedOutput(Output(spark, folder), ["uprn"])
 
 
+def options_of(target: ChunkedOutput) -> FlatfileOptions:
+    """The options that a flatfile was started with, which all later rows must share."""
+    return FlatfileOptions(**target.notes()["options"])
+
+
 def write_chunks(
     gazetteer: Gazetteer,
     target: ChunkedOutput,
@@ -37,7 +43,7 @@ def write_chunks(
     """Build the unfinished chunks in one pass, and return their numbers.
 
     ``only`` limits the work to some chunks. ``force`` starts the output afresh, and is the only way
-    to change its chunk count.
+    to change its chunk count or options.
     """
     wanted = list(range(1, chunks + 1)) if only is None else sorted(set(only))
     check_chunks(chunks, wanted)
@@ -47,7 +53,7 @@ def write_chunks(
             raise OutputConflictError(
                 f"{target.output.root} has {target.chunk_count()} chunks; force a change to {chunks}"
             )
-        wanted = sorted(set(wanted) - set(target.finished()))
+        wanted, options = sorted(set(wanted) - set(target.finished())), options_of(target)
     if not wanted:
         return []
     if len(wanted) < chunks:
@@ -55,7 +61,7 @@ def write_chunks(
     with scratch_scope():
         rows = flatfile.build(gazetteer, options)
         if afresh:
-            target.replace(rows, chunks, wanted)
+            target.replace(rows, chunks, wanted, {"options": asdict(options)})
         else:
             target.replace_chunks(rows, wanted)
     if force and (left := target.output.prune()):

@@ -16,6 +16,7 @@ from doorplate.session import concurrently, side_by_side
 from doorplate.sources.chunks import ChunkedOutput
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location, materialise
+from doorplate.steps.flatfile import options_of
 
 log = logging.getLogger(__name__)
 
@@ -58,11 +59,6 @@ def flatfile_rows_of(
     return flatfile.build(Gazetteer(tables).only(broadcast_if_few(properties, count)), options)
 
 
-def rebuild_properties(
-    target: ChunkedOutput,
-    affected: DataFrame,
-    tables: Mapping[str, DataFrame],
-    options: FlatfileOptions = FlatfileOptions(),
-) -> None:
+def rebuild_properties(target: ChunkedOutput, affected: DataFrame, tables: Mapping[str, DataFrame]) -> None:
     """Replace the flatfile rows of the affected properties with what ``tables`` now give."""
-    target.replace_keys(affected, flatfile_rows_of(affected, tables, options))
+    target.replace_keys(affected, flatfile_rows_of(affected, tables, options_of(target)))

@@ -96,7 +96,7 @@ def start_bursts(
     edits = each_once(delivered.selectExpr("uprn", "issued_at", _digest("delivered_line")))
 
     def merge(batch: DataFrame, number: int) -> None:
-        if bursts.output.release().notes.get("batch") == number:
+        if bursts.notes().get("batch") == number:
             return
         touched, edited = bursts.find(batch.select("uprn").distinct())
         stored = bursts.read(touched).drop("chunk")

@@ -75,7 +75,7 @@ def start_refresh(
         if saved is None or saved.notes["batch"] != number:
             pending.replace(changes.affected_properties(batch, current()), notes={"batch": number})
         _merge(batch, copies)
-        rebuild_properties(flatfile, pending.read(), current(), options)
+        rebuild_properties(flatfile, pending.read(), current())
         flatfile.output.prune(_RELEASES_KEPT)
         pending.prune()
 

@@ -2,11 +2,17 @@
 
 from datetime import datetime
 
+import pytest
+
+from doorplate.errors import OutputConflictError
+from doorplate.inputs import load_gazetteer
 from doorplate.jobs import updates
 from doorplate.layouts import FLATFILE_TABLES
 from doorplate.plans import changes
+from doorplate.plans.flatfile import FlatfileOptions
 from doorplate.sources.outputs import Output
 from doorplate.sources.tables import read_table, read_tables
+from doorplate.steps.flatfile import flatfile_output, write_chunks
 from tests.builders import file_states, record_line, write_tables
 from tests.expected import assert_rows
 
@@ -57,3 +63,17 @@ def test_unusable_changes_are_quarantined_and_inputs_stay_untouched(spark, tmp_p
     assert_rows(merged.select("uprn", "blpu_state"), [(1, "3"), (None, None)])
     assert_rows(Output(spark, tmp_path / "out/quarantine").read().select("line"), zip(unusable))
     assert file_states(data_dir) == before
+
+
+def test_a_refresh_keeps_the_chunks_and_options_of_the_written_flatfile(spark, tmp_path):
+    changed = record_line("delivery_point", uprn=2, udprn=2, postcode="B1", post_town="NEW MILL  END")
+    stored = [{"uprn": 1, "postcode": "B1", "post_town": "OLD MILL  END"}]
+    data_dir = write_tables(tmp_path / "in", delivery_point=stored, change_lines=feed(changed))
+    target = flatfile_output(spark, tmp_path / "flatfile")
+    write_chunks(load_gazetteer(spark, data_dir), target, 3, FlatfileOptions(tidy_spaces=True))
+
+    refreshed = updates.refresh_flatfile(spark, data_dir, str(tmp_path))
+    assert_rows(refreshed.select("address_concat"), [("OLD MILL END",), ("NEW MILL END",)])
+    assert target.chunk_count() == 3
+    with pytest.raises(OutputConflictError):
+        updates.refresh_flatfile(spark, data_dir, data_dir)
