@@ -1,7 +1,8 @@
 """Chains, trees and components of any depth, in a logarithmic number of passes where possible.
 
-Every pass is written to the shared folder, so plans stay short and a lost executor costs one task.
-No operator lists all pairs of a node and its ancestors. Node ids are 64-bit integers.
+Every pass is written to the shared folder in place of the one before, so plans stay short and a lost
+executor costs one task. No operator lists all pairs of a node and its ancestors. Node ids are 64-bit
+integers.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ def _until_only_loops_move(
     reach, before = 1, None
     while moving and moving != before:
         before = moving
-        state, moving = materialise_measured(advance(state, reach), "count_if(moved)")
+        state, moving = materialise_measured(advance(state, reach), "count_if(moved)", replacing=state)
         reach *= _GROWTH
     return state, moving
 
@@ -91,7 +92,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "IF(low = lowest, high, low) AS high", "lowest AS low", "changed OR low != lowest AS changed"
         )
         merged = small.groupBy("high", "low").agg(F.expr("max(changed) AS changed"))
-        state, changes = materialise_measured(merged, "count_if(changed)")
+        state, changes = materialise_measured(merged, "count_if(changed)", replacing=state)
     centres = state.selectExpr("low AS node", "low AS component").distinct()
     return state.selectExpr("high AS node", "low AS component").union(centres)
 
@@ -101,15 +102,19 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lot in batched(batches, _BATCHES_AT_ONCE):
         edges = pa.Table.from_batches(lot)
         ids, places = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-        root = np.arange(len(ids))
-        ends = places.reshape(2, -1)
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-        linked = ids != ids[root]
-        yield pa.record_batch({"high": ids[linked], "low": ids[root][linked]})
+        lowest = ids[least_reachable(len(ids), places.reshape(2, -1))]
+        yield pa.record_batch({"high": ids[ids != lowest], "low": lowest[ids != lowest]})
+
+
+def least_reachable(size: int, ends: np.ndarray) -> np.ndarray:
+    """For nodes 0 to ``size - 1`` and edges given as two rows of ends, the least node each reaches."""
+    root = np.arange(size)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    return root
 
 
 def descendant_totals(links: DataFrame) -> DataFrame:
@@ -157,14 +162,15 @@ def _places_in_loops(links: DataFrame) -> DataFrame:
     reach, disagreeing = 1, True
     while disagreeing:
         ahead = state.selectExpr("node AS target", "target AS beyond", "seen AS next")
+        walked = state
         for step in range(1, _GROWTH):
-            state = state.join(ahead, "target").selectExpr(
+            walked = walked.join(ahead, "target").selectExpr(
                 "node",
                 "beyond AS target",
                 f"least(seen, struct(next.loop AS loop, next.place + {step * reach} AS place)) AS seen",
                 "seen.loop != next.loop AS disagrees",
             )
-        state, disagreeing = materialise_measured(state, "count_if(disagrees)")
+        state, disagreeing = materialise_measured(walked, "count_if(disagrees)", replacing=state)
         reach *= _GROWTH
     return state.selectExpr("node", "seen.*")
 
@@ -258,13 +264,14 @@ def _shortest_paths(strides: DataFrame, known: DataFrame) -> DataFrame:
 
     If that drags on, strides are joined two by two, as long as this does not multiply their number.
     """
+    state = None
     for passes in count(1):
         offers = union_all([known.selectExpr("*", "hops AS so_far"), _continued(strides, known)])
         best = offers.groupBy("node", "target").agg(
             F.expr("min(hops) AS hops"), F.expr("NOT min(hops) <=> min(so_far) AS improved")
         )
-        best, improvements = materialise_measured(best, "count_if(improved)")
-        known = best.drop("improved")
+        state, improvements = materialise_measured(best, "count_if(improved)", replacing=state)
+        known = state.drop("improved")
         if not improvements:
             return known
         if passes == _PLAIN_PASSES:

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from doorplate.errors import MissingInputError
 
 _made_in_this_run: set[str] = set()
 _scratch_roots: dict[tuple[str, str], Location] = {}
+_scratch_tables: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 _scratch_lock = threading.Lock()
 _scoped_scratch: ContextVar[list[Location]] = ContextVar("scoped_scratch")
 
@@ -59,6 +61,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -145,15 +151,30 @@ def materialise(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     The result has no lineage, survives lost executors, and gives the optimizer its true size.
     """
     spark = reader or frame.sparkSession
-    folder = scratch_folder(spark, "table").uri
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    folder = scratch_folder(spark, "table")
+    frame.write.parquet(folder.uri)
+    table = spark.read.schema(frame.schema).parquet(folder.uri)
+    _scratch_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame | None) -> None:
+    """Give back the space of results of ``materialise`` that nothing will read again."""
+    for table in tables:
+        if table is not None and table in _scratch_tables:
+            _scratch_tables.pop(table).discard()
 
 
-def materialise_measured(frame: DataFrame, *measures: str) -> tuple[DataFrame, *tuple[int, ...]]:
-    """Materialise, and take SQL aggregates on the way: by default the row count. Null gives 0."""
+def materialise_measured(
+    frame: DataFrame, *measures: str, replacing: DataFrame | None = None
+) -> tuple[DataFrame, *tuple[int, ...]]:
+    """Materialise, and take SQL aggregates on the way: by default the row count. Null gives 0.
+
+    The scratch table ``replacing`` is released once the new one is whole.
+    """
     seen = Observation()
     named = [F.expr(f"{measure} AS m{place}") for place, measure in enumerate(measures or ["count(*)"])]
     written = materialise(frame.observe(seen, *named))
     values = seen.get
+    release(replacing)
     return written, *(values[f"m{place}"] or 0 for place in range(len(named)))
