@@ -19,3 +19,7 @@ class ReconciliationError(DoorplateError, ValueError):
 
 class OutputConflictError(DoorplateError, ValueError):
     """The output folder cannot be continued or replaced as asked."""
+
+
+class ConvergenceError(DoorplateError, ArithmeticError):
+    """A model's fit did not reach its tolerance, so its results would not be dependable."""

@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorplate.errors import ConvergenceError
 from doorplate.functions.text import postcode_key
 from doorplate.learning.address_parser import comparable, structured_addresses, train_parser
 from doorplate.operators.columns import with_computed
@@ -30,7 +31,7 @@ _FIELDS = range(len(COMPARED))
 # For each subset of the fields, by number, whether each field is in it.
 _MEMBERS = (np.arange(2 ** len(COMPARED))[:, None] >> np.array(_FIELDS)) % 2 == 1
 
-_MAX_ITERATIONS = 25
+MAX_ITERATIONS = 200
 _TOLERANCE = 2e-3
 _LEAST_CHANCE = 1e-12
 
@@ -49,18 +50,19 @@ def learn_weights(requests: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     known = lookup(comparable(structured_addresses(gazetteer)), own_postcodes, "uprn")
     known = known.withColumn("postcode", F.ifnull("postcode", "own_postcode"))
     return estimate_weights(
-        _compared_fields(typed.where("coalesce(building, street, town) IS NOT NULL"), "request_id"),
-        _compared_fields(known.dropna(subset=["uprn", "postcode"]), "uprn").distinct(),
+        _compared_fields(typed, "request_id"), _compared_fields(known.dropna(subset="uprn"), "uprn").distinct()
     )
 
 
 def _compared_fields(addresses: DataFrame, key: str) -> DataFrame:
-    """Having no number or no flat is a value to agree on. The other fields can be unknown."""
+    """Having no number or no flat is a value to agree on, unless nothing of the address is known."""
+    described = "coalesce(flat, building, street, town)"
+    numbers = "array_join(regexp_extract_all(ifnull(building, ''), r'\\b[0-9]\\S*', 0), ' ')"
     return addresses.withColumn("postcode", postcode_key("postcode")).selectExpr(
         key,
         "postcode",
-        "array_join(regexp_extract_all(ifnull(building, ''), r'\\b[0-9]\\S*', 0), ' ') AS number",
-        "regexp_replace(ifnull(flat, ''), '^[^0-9]+(?=[0-9])', '') AS flat",
+        f"nvl2({described}, {numbers}, NULL) AS number",
+        f"nvl2({described}, regexp_replace(ifnull(flat, ''), '^[^0-9]+(?=[0-9])', ''), NULL) AS flat",
         "street",
         "town",
     )
@@ -124,16 +126,17 @@ def _hit_rates(profiles: DataFrame) -> np.ndarray:
         lifts.append(f"ifnull(try_divide(agreeing[{subset}], {by_chance}), 0) AS lift{subset}")
     profiles = materialise(profiles.selectExpr("requests", "has", *lifts))
 
-    odds = np.full(len(COMPARED), 6.0)
-    for _ in range(_MAX_ITERATIONS):
+    odds, pace, before = np.full(len(COMPARED), 6.0), 1.0, np.zeros(len(COMPARED))
+    for _ in range(MAX_ITERATIONS):
         hit = odds / (1 + odds)
         slope, curvature = _slope_and_curvature(profiles, hit)
         # One imagined hit and one miss per field keep the odds finite.
-        step = np.linalg.solve(curvature + np.eye(len(COMPARED)), slope + 1 - 2 * hit)
-        odds *= np.exp(step.clip(-1, 1))
-        if np.abs(odds / (1 + odds) - hit).max() < _TOLERANCE:
-            break
-    return odds / (1 + odds)
+        step = np.linalg.solve(curvature + np.eye(len(COMPARED)), slope + 1 - 2 * hit).clip(-1, 1)
+        pace, before = pace / 2 if step @ before < 0 else pace, step
+        odds *= np.exp(pace * step)
+        if np.abs(odds / (1 + odds) - hit).max() < pace * _TOLERANCE:
+            return odds / (1 + odds)
+    raise ConvergenceError(f"The match weights have not converged after {MAX_ITERATIONS} iterations")
 
 
 def _slope_and_curvature(profiles: DataFrame, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,16 +16,12 @@ from doorplate.sources.storage import materialise
 # Traits are hashed into this many slots, which bounds the set that any one property can collect.
 _SLOTS = 2**18
 
-# The model uses the commonest traits. Rare ones are mostly proper names, which it would memorise.
-_MODEL_TRAITS = 200
-_LEAST_SUPPORT = 10
-
 
 def predict_use(gazetteer: Gazetteer, scheme: str = PREFERRED_SCHEME) -> DataFrame:
     """Each property's ``known_use``, with the ``predicted_use`` and the model's ``confidence``.
 
-    A use is the first letter of a code in the preferred scheme. The model is a logistic regression.
-    It is trained on, and applied to, each distinct pattern of traits once.
+    A use is the first letter of a code in the preferred scheme. The model is a logistic regression over
+    all traits. It is trained on each distinct pattern of traits once.
     """
     properties = materialise(_traits(gazetteer).join(_known_uses(gazetteer, scheme), "uprn", "left"))
     is_training = f"known_use IS NOT NULL AND NOT {held_out_sql('uprn')}"
@@ -38,34 +34,16 @@ def predict_use(gazetteer: Gazetteer, scheme: str = PREFERRED_SCHEME) -> DataFra
             F.lit(uses[0] if uses else None).cast("string").alias("predicted_use"),
             F.lit(1.0 if uses else None).cast("double").alias("confidence"),
         )
-    common = _common_traits(training)
-    listed = f"array({', '.join(map(str, common))})"
-    patterned = properties.selectExpr("*", f"array_intersect({listed}, traits) AS pattern")
-    patterns = materialise(
-        patterned.groupBy("pattern", F.expr(f"IF({is_training}, known_use, NULL) AS use"))
-        .count()
-        .selectExpr("*", f"transform(pattern, trait -> int(array_position({listed}, trait) - 1)) AS evidence")
-    )
-    label = F.array_position(F.lit(uses), F.col("use")) - 1
-    examples = patterns.where("use IS NOT NULL").withColumn("label", label)
-    scored = with_probabilities(patterns.select("pattern", "evidence").distinct(), examples, len(common))
+    described = properties.withColumn("evidence", F.sort_array("traits"))
+    label = (F.array_position(F.lit(uses), F.col("known_use")) - 1).alias("label")
+    examples = materialise(described.where(is_training).groupBy("evidence", label).count())
     likeliest = F.expr("int(array_position(probabilities, array_max(probabilities)))")
-    verdicts = scored.select(
-        "pattern",
+    return with_probabilities(described, examples, _SLOTS).select(
+        "uprn",
+        "known_use",
         F.element_at(F.lit(uses), likeliest).alias("predicted_use"),
         F.array_max("probabilities").alias("confidence"),
     )
-    return lookup(patterned, verdicts, "pattern").select(
-        "uprn", "known_use", "predicted_use", "confidence"
-    )
-
-
-def _common_traits(training: DataFrame) -> list[int]:
-    """The model's traits, after one that never occurs and keeps the list from being empty."""
-    counts = training.selectExpr("explode(traits) AS trait").groupBy("trait").count()
-    supported = counts.where(f"count >= {_LEAST_SUPPORT}")
-    commonest = supported.orderBy(F.desc("count"), "trait").limit(_MODEL_TRAITS).collect()
-    return [-1, *(row.trait for row in commonest)]
 
 
 def _known_uses(gazetteer: Gazetteer, scheme: str) -> DataFrame:

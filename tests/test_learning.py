@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from doorplate.errors import ConvergenceError
 from doorplate.inputs import load_flatfile, load_gazetteer
 from doorplate.jobs import requests as jobs
-from doorplate.learning import address_match, address_parser, match_weights, property_use
+from doorplate.learning import address_match, address_parser, logistic, match_weights, property_use
 from doorplate.learning.holdout import HOLDOUT_EVERY, held_out_sql
 from doorplate.session import literal_rows
 from doorplate.sources.storage import materialise
@@ -142,3 +143,10 @@ def test_a_postcode_says_more_than_a_town(spark, data_dir):
     assert weights["postcode"].agreement_weight > weights["street"].agreement_weight > weights[
         "town"
     ].agreement_weight
+
+
+def test_a_fit_that_does_not_converge_fails(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 2)
+    examples = spark.range(50).selectExpr("array(id / 1, id % 7) AS evidence", "double(id > 9) AS label", "1 AS count")
+    with pytest.raises(ConvergenceError):
+        logistic.with_probabilities(examples, examples)

@@ -4,13 +4,14 @@ import math
 import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from fractions import Fraction
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from doorplate.operators import edit_distance, graphs, intervals, spatial
+from doorplate.operators import edit_distance, graphs, intervals, set_similarity, spatial
 from doorplate.operators.set_similarity import most_similar_sets
 from doorplate.operators.tile_search import search_tiles
 from doorplate.session import literal_rows
@@ -186,7 +187,8 @@ def test_closest_texts_in_a_block_of_many_tiles(spark, chance, monkeypatch):
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.5])
-def test_most_similar_sets_of_any_size(spark, chance, threshold):
+def test_most_similar_sets_of_any_size(spark, chance, threshold, monkeypatch):
+    monkeypatch.setattr(set_similarity, "TILE_SETS", 32)
     words = [f"w{n}" for n in range(90)]
 
     def altered(tokens):
@@ -201,11 +203,19 @@ def test_most_similar_sets_of_any_size(spark, chance, threshold):
         literal_rows(spark, enumerate(targets), "id long, tokens array<string>"),
         threshold,
     ).collect()
-    best = {place: max(jaccard(query, target) for target in targets) for place, query in enumerate(queries)}
-    assert sorted((row.query, row.similarity) for row in found) == [
-        each for each in best.items() if each[1] >= threshold
+    best = [min((-jaccard(query, target), key) for key, target in enumerate(targets)) for query in queries]
+    assert sorted((row.query, row.id, row.similarity) for row in found) == [
+        (place, key, -negated) for place, (negated, key) in enumerate(best) if -negated >= threshold
     ]
-    assert all(jaccard(queries[row.query], targets[row.id]) == row.similarity for row in found)
+
+
+def test_candidates_in_one_large_building_grow_with_the_queries_not_the_pairs(spark):
+    name = ", ".join(f"'w{n}'" for n in range(14))
+    asked, offered = (
+        spark.range(1000).selectExpr("id AS set_id", "15 AS size", f"array({name}, '{side}' || id) AS tokens", "id")
+        for side in "qt"
+    )
+    assert set_similarity._sharing_rare_token(asked, offered, Fraction(4, 5)).count() == 1000
 
 
 def test_nearest_points_in_a_dense_cluster(spark, chance, monkeypatch):
