@@ -13,10 +13,7 @@ from doorplate.operators.joins import lookup
 from doorplate.operators.ranking import best_per_key, ranked_struct
 
 # SQL for the size of a row of ``street_texts``.
-STREET_TEXT_BYTES = (
-    "octet_length(concat_ws('', fallback, map_keys(by_language), map_values(by_language))) "
-    "+ 32 * (3 + size(by_language))"
-)
+STREET_TEXT_BYTES = "octet_length(concat_ws('', language, wording)) + 64"
 
 _ORDER = (*MOST_RECENT, *nulls_last(*STREET_FIELDS))
 
@@ -63,28 +60,20 @@ def with_street_text(addresses: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _per_street(descriptors: DataFrame, present: Callable[[str, str, str], str]) -> DataFrame:
-    """Shrink the descriptors to one row per street, with one entry per language code.
-
-    The large and skewed side, where a trunk road has millions of addresses, then passes one join.
-    """
+    """A ``wording`` per street and language, and under a null language the one for all others."""
     description = ranked_struct(_ORDER, STREET_FIELDS)
-    entries = "collect_list(struct(language, description)) FILTER (WHERE language IS NOT NULL)"
+    own = descriptors.groupBy("usrn", "language").agg(F.expr(f"min({description}) AS own"))
+    best = own.groupBy("usrn").agg(F.expr("min(own) AS best"))
+    best = best.selectExpr("*", f"{present(*(f'best.{name}' for name in STREET_FIELDS))} AS fallback")
     completed = present(*(f"ifnull(own.{name}, best.{name})" for name in STREET_FIELDS))
-    return (
-        descriptors.groupBy("usrn", "language")
-        .agg(F.expr(f"min({description}) AS description"))
-        .groupBy("usrn")
-        .agg(F.expr(f"{entries} AS entries"), F.expr("min(description) AS best"))
-        .selectExpr(
-            "usrn",
-            f"transform_values(map_from_entries(entries), (code, own) -> {completed}) AS by_language",
-            f"{present(*(f'best.{name}' for name in STREET_FIELDS))} AS fallback",
-        )
+    # Most streets have one wording. Leaving out what equals it keeps the second join small.
+    special = lookup(own, best, "usrn", "inner").where("language IS NOT NULL AND own != best")
+    return special.selectExpr("usrn", "language", f"{completed} AS wording").union(
+        best.selectExpr("usrn", "NULL", "fallback")
     )
 
 
 def _with_street(addresses: DataFrame, streets: DataFrame, column: str) -> DataFrame:
-    return lookup(addresses, streets, "usrn").selectExpr(
-        "* EXCEPT (by_language, fallback)",
-        f"ifnull(try_element_at(by_language, language), fallback) AS {column}",
-    )
+    general = streets.where("language IS NULL").selectExpr("usrn", "wording AS fallback")
+    both = lookup(lookup(addresses, streets, ["usrn", "language"]), general, "usrn")
+    return both.selectExpr("* EXCEPT (wording, fallback)", f"ifnull(wording, fallback) AS {column}")
