@@ -23,6 +23,9 @@ DATE = (
 )
 TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
+# An exponent from 100 up, or over 200 digits before the point, could overflow to infinity.
+_DOUBLE = r"[+-]?(?:\d{1,200}+(?:\.\d*+)?|\.\d++)(?:[eE](?:-\d++|\+?0*\d\d?))?"
+
 
 def _integer(bits: int) -> str:
     """Optionally signed ASCII digits that fit a signed integer of this width."""
@@ -40,7 +43,7 @@ VALUE_PATTERNS = {
     "smallint": _integer(16),
     "int": _integer(32),
     "bigint": _integer(64),
-    "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
+    "double": _DOUBLE,
     "date": DATE,
     "time": TIME,
 }

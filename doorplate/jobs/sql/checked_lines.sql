@@ -13,7 +13,7 @@ SELECT *,
                 WHEN 'h' THEN x SIMILAR TO '[+-]?[0-9]+' AND try_cast(x AS SMALLINT) IS NOT NULL
                 WHEN 'i' THEN x SIMILAR TO '[+-]?[0-9]+' AND try_cast(x AS INTEGER) IS NOT NULL
                 WHEN 'l' THEN x SIMILAR TO '[+-]?[0-9]+' AND try_cast(x AS BIGINT) IS NOT NULL
-                WHEN 'f' THEN x SIMILAR TO '[0-9.eE+-]+' AND try_cast(x AS DOUBLE) IS NOT NULL
+                WHEN 'f' THEN x SIMILAR TO '[0-9.eE+-]+' AND coalesce(isfinite(try_cast(x AS DOUBLE)), false)
                 WHEN 'd' THEN x SIMILAR TO '\d{4}-\d\d-\d\d' AND x >= '0001'
                               AND try_cast(x AS DATE) IS NOT NULL
                 WHEN 't' THEN x SIMILAR TO '\d\d:[0-5]\d:[0-5]\d' AND x < '24'

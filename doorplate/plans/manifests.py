@@ -5,18 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorplate.operators.columns import with_computed
 from doorplate.operators.joins import lookup
 
-# Sizes are read as text, so that one odd size does not hide the whole listing.
-_LISTING = """id string, createdOn string, supplyType string, format string,
-    dataPackage struct<name: string>,
-    downloads array<struct<fileName: string, url: string, size: string, md5: string>>"""
+# Sizes and entries are read as text first, so that an odd one does not hide the whole listing.
+_LISTING = """id string, createdOn string, supplyType string, format string, dataPackage string,
+    downloads array<string>"""
+_ENTRY = "fileName string, url string, size string, md5 string"
+
+# Spark's strict parser rejects repeated keys, which JSON allows. A text that its lenient parser accepts
+# is therefore also tried with its objects turned into arrays.
+_IS_JSON = """try_parse_json(manifest) IS NOT NULL
+    OR json_object_keys(manifest) IS NOT NULL AND try_parse_json(translate(manifest, '{}:', '[],')) IS NOT NULL"""
 
 
 def _parsed(manifests: DataFrame) -> DataFrame:
-    """Add ``listing``, which is null unless the whole manifest is JSON."""
-    readable = F.try_parse_json("manifest").isNotNull()
-    return manifests.withColumn("listing", F.when(readable, F.from_json("manifest", _LISTING)))
+    """Add ``listing``, which is null unless the whole manifest is JSON. Of repeated keys the last counts."""
+    listing = F.when(F.expr(_IS_JSON), F.from_json("manifest", _LISTING))
+    entries = F.transform("listing.downloads", lambda entry: F.from_json(entry, _ENTRY))
+    parsed = with_computed(manifests, "listing", listing)
+    return parsed.withColumn("listing", F.col("listing").withField("downloads", entries))
 
 
 def listed_files(manifests: DataFrame) -> DataFrame:
@@ -40,7 +48,7 @@ def summarise(manifests: DataFrame) -> DataFrame:
     return _parsed(manifests).selectExpr(
         "version_id",
         "listing IS NOT NULL AS readable",
-        "listing.dataPackage.name AS package_name",
+        "get_json_object(listing.dataPackage, '$.name') AS package_name",
         "listing.createdOn AS created_on",
         "listing.supplyType AS supply_type",
         "listing.format AS format",

@@ -121,7 +121,8 @@ def _manifests(files: dict[str, bytes]) -> list[str]:
         {},
     ]
     whole = json.dumps({"format": "CSV", "downloads": listed, "dataPackage": {"name": "North"}})
-    return [whole, whole[:-9], json.dumps({"downloads": odd}, indent=2), "{}", '{"downloads": []}', ""]
+    rare = [whole.replace("{", '{"format": "CSV", ', 1), json.dumps({"downloads": ["a note", listed[0], 7]})]
+    return [whole, whole[:-9], *rare, json.dumps({"downloads": odd}, indent=2), "{}", '{"downloads": []}', ""]
 
 
 def _feed(chance: random.Random) -> list[dict]:
