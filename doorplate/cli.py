@@ -66,6 +66,9 @@ def _parser() -> argparse.ArgumentParser:
     steps.add_argument("--preferred-scheme", default=PREFERRED_SCHEME)
     steps.add_argument("--tidy-spaces", action="store_true", help="collapse all white space")
     steps.add_argument("--strict", action="store_true", help="fail on any damaged file or line")
+    steps.add_argument(
+        "--handover", action="store_true", help="write parquet/raw/*.parquet and output/flatfile.chunk_*.parquet"
+    )
     steps.add_argument("--force", action="store_true", help="replace finished output")
 
     job = commands.add_parser("job", help="run one job and show or save its result")
@@ -98,6 +101,8 @@ def _run_steps(arguments: argparse.Namespace) -> None:
         options=FlatfileOptions(arguments.preferred_scheme, arguments.tidy_spaces),
         strict=arguments.strict,
     )
+    if arguments.handover:
+        settings = settings.for_handover()
     run(build_session(arguments.master), settings, *arguments.steps, force=arguments.force)
 
 

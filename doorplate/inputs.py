@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.errors import MissingInputError
@@ -9,8 +11,10 @@ from doorplate.layouts import FLATFILE_TABLES
 from doorplate.plans import flatfile
 from doorplate.plans.gazetteer import Filter, Gazetteer
 from doorplate.sources.storage import materialise
-from doorplate.sources.tables import read_tables
-from doorplate.steps.flatfile import flatfile_output
+from doorplate.sources.tables import read_tables, table_versions
+from doorplate.steps.flatfile import flatfile_output, is_outdated
+
+log = logging.getLogger(__name__)
 
 ADDRESS_TABLES = ("lpi", "blpu", "street_descriptor")
 
@@ -26,12 +30,15 @@ def load_flatfile(
     """The flatfile written in a folder or its subfolder ``flatfile``, else one built from its tables.
 
     Pass ``reused`` if it will be read more than once, so that it is built only once. ``keep`` is a
-    filter on ``uprn``; other properties are then not built at all.
+    filter on ``uprn``; other properties are then not built at all. A written flatfile is passed over
+    if the folder's tables have changed since.
     """
     for folder in (data_dir, f"{data_dir}/flatfile"):
-        written = flatfile_output(spark, folder)
+        written = flatfile_output(spark, folder, read_only=True)
         if written.output.exists():
-            return keep(written.read().drop("chunk"))
+            if not is_outdated(written.output, table_versions(spark, data_dir, FLATFILE_TABLES)):
+                return keep(written.read().drop("chunk"))
+            log.warning("The flatfile in %s is older than the tables, and is not used", folder)
     try:
         gazetteer = load_gazetteer(spark, data_dir)
     except MissingInputError as missing:

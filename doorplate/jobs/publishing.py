@@ -1,4 +1,8 @@
-"""Jobs that write the flatfile, and extracts of it, from the typed tables."""
+"""Jobs that write the flatfile, and extracts of it, from the typed tables.
+
+``scheme`` is the supplier's main classification scheme, and ``tidy_spaces`` collapses all white space.
+If one is not given, it stays as the output was written before, or else takes its default.
+"""
 
 from __future__ import annotations
 
@@ -9,13 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorplate.inputs import load_flatfile, load_gazetteer
-from doorplate.plans import exports, flatfile, reports
+from doorplate.plans import exports, flatfile, packages, reports
 from doorplate.plans.flatfile import FlatfileOptions
-from doorplate.plans.properties import PREFERRED_SCHEME
 from doorplate.session import side_by_side
 from doorplate.settings import DEFAULT_CHUNKS, Settings
 from doorplate.sources.outputs import FileFormat, Output
-from doorplate.steps.flatfile import flatfile_output, log_uplift, read_sorted, write_chunks, write_sorted
+from doorplate.sources.storage import scratch_scope
+from doorplate.steps.flatfile import (
+    flatfile_output,
+    log_uplift,
+    options_of,
+    read_sorted,
+    write_from_folder,
+    write_sorted,
+)
+from doorplate.steps.packages import count_package_rows, write_packages
 
 log = logging.getLogger(__name__)
 
@@ -25,12 +37,14 @@ def build_flatfile(
     data_dir: str,
     output_dir: str | None = None,
     force: bool = False,
-    scheme: str = PREFERRED_SCHEME,
+    scheme: str | None = None,
+    tidy_spaces: bool | None = None,
+    chunks: int | None = None,
 ) -> DataFrame:
     """Write every distinct way of writing each property's address, and return what was written."""
     target = flatfile_output(spark, output_dir)
-    chunks = target.chunk_count(if_new=1)
-    write_chunks(load_gazetteer(spark, data_dir), target, chunks, FlatfileOptions(scheme), force)
+    chunks = target.chunk_count(if_new=1) if chunks is None else chunks
+    write_from_folder(data_dir, target, chunks, options_of(target.output, scheme, tidy_spaces), force)
     rows = target.read().drop("chunk")
     log_uplift(rows)
     return rows
@@ -47,10 +61,12 @@ def flatfile_chunks(
     output_dir: str | None = None,
     chunks: int = DEFAULT_CHUNKS,
     force: bool = False,
+    scheme: str | None = None,
+    tidy_spaces: bool | None = None,
 ) -> DataFrame:
     """Write the flatfile in chunks of disjoint properties and read them back as one table."""
     target = flatfile_output(spark, output_dir)
-    write_chunks(load_gazetteer(spark, data_dir), target, chunks, force=force)
+    write_from_folder(data_dir, target, chunks, options_of(target.output, scheme, tidy_spaces), force)
     rows = target.read()
     log_uplift(rows, "chunk")
     return rows
@@ -68,7 +84,7 @@ def finish_flatfile(
 ) -> DataFrame:
     """Complete a chunked build that was stopped. ``rebuilt`` marks the chunks that it still lacked."""
     target = flatfile_output(spark, output_dir)
-    written = write_chunks(load_gazetteer(spark, data_dir), target, chunks)
+    written = write_from_folder(data_dir, target, chunks, options_of(target.output))
     return target.read().withColumn("rebuilt", F.col("chunk").isin(written))
 
 
@@ -82,11 +98,16 @@ def rechunk_flatfile(
 
 
 def sorted_flatfile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    force: bool = False,
+    scheme: str | None = None,
+    tidy_spaces: bool | None = None,
 ) -> DataFrame:
     """Write the flatfile in global property order, for consumers that read it in sequence."""
     gazetteer, output = load_gazetteer(spark, data_dir), Output(spark, output_dir)
-    write_sorted(gazetteer, output, force=force)
+    write_sorted(gazetteer, output, options_of(output, scheme, tidy_spaces), force)
     rows, conserved, _ = side_by_side(
         spark,
         lambda: read_sorted(output),
@@ -126,3 +147,15 @@ def property_documents(
     output = Output(spark, output_dir, FileFormat("json", compression="none"))
     output.replace(exports.documents(load_flatfile(spark, data_dir)))
     return output.read()
+
+
+def authority_packages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each local authority's input tables and flatfile, and count their rows as read back.
+
+    A package, ``authority=<code>/``, is a data folder of its own from which its flatfile can be rebuilt.
+    """
+    output = Output(spark, output_dir)
+    with scratch_scope():
+        tables = packages.by_authority(load_gazetteer(spark, data_dir), load_flatfile(spark, data_dir))
+        write_packages(tables, output)
+    return count_package_rows(output, tables)

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.layouts import FLATFILE_TABLES, LAYOUTS
 from doorplate.plans import exports, flatfile, manifests, places, records
 from doorplate.plans.gazetteer import Gazetteer
-from doorplate.settings import TABLE_FORMAT, Settings
-from doorplate.sources.archives import numbered_lines
+from doorplate.settings import DEFAULT_CHUNKS, TABLE_FORMAT, Settings
 from doorplate.sources.landed import read_landed, read_manifests
 from doorplate.sources.outputs import FileFormat, Output
 from doorplate.sources.storage import locate, materialise
-from doorplate.sources.volumes import read_volumes
+from doorplate.sources.volumes import numbered_lines, read_volumes
 from doorplate.steps.extract import extract, inventory
-from doorplate.steps.flatfile import flatfile_output
+from doorplate.steps.flatfile import flatfile_output, options_of
 from doorplate.steps.run import run
-from doorplate.steps.split import split, write_tables
+from doorplate.steps.split import split, split_outputs, write_tables
 from doorplate.steps.verify import audit, require_no_mismatch
 
 
@@ -26,11 +27,13 @@ def supply_to_flatfile(
     output_dir: str | None = None,
     force: bool = False,
     strict: bool = False,
+    chunks: int = DEFAULT_CHUNKS,
+    scheme: str | None = None,
+    tidy_spaces: bool | None = None,
 ) -> DataFrame:
     """Verify and extract the landed archives, split their records, and write the flatfile."""
-    settings = Settings(locate(spark, output_dir).uri, downloads_dir=data_dir, strict=strict)
-    run(spark, settings, "all", force=force)
-    return flatfile_output(spark, settings.folder("flatfile")).read().drop("chunk")
+    settings = Settings(locate(spark, output_dir).uri, downloads_dir=data_dir, chunks=chunks, strict=strict)
+    return _run_to_flatfile(spark, settings, ["all"], force, scheme, tidy_spaces)
 
 
 def volumes_to_flatfile(
@@ -39,11 +42,46 @@ def volumes_to_flatfile(
     output_dir: str | None = None,
     force: bool = False,
     strict: bool = False,
+    chunks: int = DEFAULT_CHUNKS,
+    scheme: str | None = None,
+    tidy_spaces: bool | None = None,
 ) -> DataFrame:
     """Split volumes that are already extracted, and write the flatfile from the resulting tables."""
-    settings = Settings(locate(spark, output_dir).uri, extracted_dir=data_dir, strict=strict)
-    run(spark, settings, "split", "flatfile", force=force)
-    return flatfile_output(spark, settings.folder("flatfile")).read().drop("chunk")
+    settings = Settings(locate(spark, output_dir).uri, extracted_dir=data_dir, chunks=chunks, strict=strict)
+    return _run_to_flatfile(spark, settings, ["split", "flatfile"], force, scheme, tidy_spaces)
+
+
+def publish_release(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    chunks: int = 7,
+    scheme: str = "Rating List Scheme",
+    force: bool = False,
+    tidy_spaces: bool | None = None,
+) -> DataFrame:
+    """Run a landed supply and hand over its tables and flatfile at fixed paths, for any Parquet reader.
+
+    These are ``parquet/raw/<table>.parquet`` and ``output/flatfile.chunk_001_of_007.parquet`` and so on.
+    The result is what a reader finds under that pattern, with the ``chunk_name`` of each row.
+    """
+    settings = Settings(locate(spark, work_dir).uri, downloads_dir=data_dir, chunks=chunks).for_handover()
+    _run_to_flatfile(spark, settings, ["all"], force, scheme, tidy_spaces)
+    found = spark.read.parquet(f"{settings.folder('flatfile')}/{settings.chunk_folder.format('*')}")
+    return found.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS chunk_name")
+
+
+def _run_to_flatfile(
+    spark: SparkSession,
+    settings: Settings,
+    steps: list[str],
+    force: bool,
+    scheme: str | None,
+    tidy_spaces: bool | None,
+) -> DataFrame:
+    target = flatfile_output(spark, settings.folder("flatfile"))
+    run(spark, replace(settings, options=options_of(target.output, scheme, tidy_spaces)), *steps, force=force)
+    return target.read().drop("chunk")
 
 
 def manifest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +123,8 @@ def split_supply(
     file_format: FileFormat = TABLE_FORMAT,
 ) -> DataFrame:
     """Write the volumes as twelve typed tables and account for every line of each."""
-    return split(read_volumes(spark, data_dir), locate(spark, output_dir), file_format, force, strict)
+    outputs = split_outputs(spark, locate(spark, output_dir), file_format)
+    return split(read_volumes(spark, data_dir), outputs, force, strict)
 
 
 def route_records(spark: SparkSession, data_dir: str) -> DataFrame:

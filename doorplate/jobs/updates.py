@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.errors import OutputConflictError
 from doorplate.layouts import FLATFILE_TABLES
-from doorplate.plans import changes
+from doorplate.plans import changes, relinking
 from doorplate.plans.changes import ChangeSet
-from doorplate.plans.gazetteer import Gazetteer
 from doorplate.session import side_by_side
 from doorplate.settings import DEFAULT_CHUNKS
 from doorplate.sources.outputs import Output
-from doorplate.sources.storage import Location, locate
+from doorplate.sources.storage import Location, locate, materialise
 from doorplate.sources.tables import read_table, read_tables
-from doorplate.steps.flatfile import flatfile_output, write_chunks
+from doorplate.steps.flatfile import flatfile_output, options_of, write_from_folder
 from doorplate.steps.merge import flatfile_rows_of, merge_and_trace, merge_tables, rebuild_properties
 
 
@@ -64,29 +63,58 @@ def merge_lpi_changes(
 
 
 def refresh_flatfile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, chunks: int = DEFAULT_CHUNKS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    chunks: int | None = None,
+    scheme: str | None = None,
+    tidy_spaces: bool | None = None,
+    fold: bool = True,
 ) -> DataFrame:
     """Bring a written flatfile up to date by rebuilding only the properties that the feed affects.
 
-    The flatfile lies in ``<output_dir>/flatfile`` and is first built from the stored tables if it
-    is not there. The merged tables are written beside it.
+    The flatfile lies in ``<output_dir>/flatfile`` and is first built from the stored tables if it is not
+    there. Without ``fold``, only the new rows are written, and other tools see them after the next fold.
     """
-    folder = _folder_apart(spark, data_dir, output_dir)
     stored = read_tables(spark, data_dir, FLATFILE_TABLES)
-    target = flatfile_output(spark, folder / "flatfile")
+    target = flatfile_output(spark, _folder_apart(spark, data_dir, output_dir) / "flatfile")
+    chunks = target.chunk_count(if_new=DEFAULT_CHUNKS) if chunks is None else chunks
     _, (merged, affected) = side_by_side(
         spark,
-        lambda: write_chunks(Gazetteer(stored), target, target.chunk_count(if_new=chunks)),
-        lambda: merge_and_trace(_change_set(spark, data_dir), stored, folder),
+        lambda: write_from_folder(data_dir, target, chunks, options_of(target.output, scheme, tidy_spaces)),
+        lambda: merge_and_trace(_change_set(spark, data_dir), stored),
     )
     rebuild_properties(target, affected, merged)
+    if fold:
+        target.fold()
     return target.read().drop("chunk")
 
 
+def relink_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry clerks' confirmed links over to the release that the feed gives, through replaced properties.
+
+    Each link is ``unchanged``, ``readdressed``, ``replaced``, ``split`` or ``lost``. Of both releases,
+    only the properties that links lead to are built.
+    """
+    stored = read_tables(spark, data_dir, FLATFILE_TABLES)
+    links = read_table(spark, data_dir, "address_requests").select("request_id", "confirmed_uprn").dropna()
+    changed, targets = side_by_side(
+        spark,
+        lambda: _change_set(spark, data_dir),
+        lambda: materialise(relinking.targets(links, read_table(spark, data_dir, "successor"))),
+    )
+    wanted = materialise(targets.select("uprn").distinct())
+    merged = {table: changed.apply(table, rows) for table, rows in stored.items()}
+    old, new = side_by_side(
+        spark, lambda: flatfile_rows_of(wanted, stored), lambda: flatfile_rows_of(wanted, merged)
+    )
+    return relinking.relink(links, targets, old, new)
+
+
 def flatfile_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the variants that the feed adds, removes or changes. Only affected properties are built."""
     stored = read_tables(spark, data_dir, FLATFILE_TABLES)
-    merged, affected = merge_and_trace(_change_set(spark, data_dir), stored, locate(spark, None))
+    merged, affected = merge_and_trace(_change_set(spark, data_dir), stored)
     old, new = side_by_side(
         spark, lambda: flatfile_rows_of(affected, stored), lambda: flatfile_rows_of(affected, merged)
     )

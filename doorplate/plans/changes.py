@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,11 +75,13 @@ def latest(changes: DataFrame, *within: str) -> DataFrame:
 
 
 class ChangeSet:
-    """The rows of ``latest``, computed once, ready to be applied to each table."""
+    """The rows of ``latest``, computed once, ready to be applied to each of the changed ``tables``."""
 
     def __init__(self, latest_changes: DataFrame):
         key_bytes = f"sum(octet_length(record_key) + {KEY_ROW_BYTES})"
-        self.rows, self._key_bytes = materialise_measured(latest_changes, key_bytes)
+        counts = (f"count_if(table_name = '{table}')" for table in FLATFILE_TABLES)
+        self.rows, self._key_bytes, *changed = materialise_measured(latest_changes, key_bytes, *counts)
+        self.tables = list(compress(FLATFILE_TABLES, changed))
 
     def keys(self, table: str) -> DataFrame:
         """The changed keys in the table's own columns."""

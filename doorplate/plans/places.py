@@ -8,24 +8,31 @@ from pyspark.sql import functions as F
 from doorplate.functions.text import postcode_key
 from doorplate.operators.columns import with_text
 from doorplate.operators.joins import lookup
+from doorplate.operators.ranking import best_per_key
 from doorplate.operators.spatial import finite_sql, least_distances, nearest_points
 
 _POSITION = ("x_coordinate AS x", "y_coordinate AS y")
+# The origin is a placeholder.
+_LOCATED = f"{finite_sql('x', 'y')} AND (x != 0 OR y != 0)"
+
+
+def points_of_properties(blpu: DataFrame) -> DataFrame:
+    """One point, ``x`` and ``y``, for each property that has any: the westernmost, then southernmost."""
+    return best_per_key(blpu.selectExpr("uprn", *_POSITION).where(_LOCATED), ["uprn"], [], ["x", "y"])
 
 
 def centres_of_postcodes(blpu: DataFrame) -> DataFrame:
-    """Each postcode's properties and the mean of their points. The origin is a placeholder."""
+    """Each postcode's properties and the mean of their points."""
     keyed = with_text(blpu.where("uprn IS NOT NULL"), "postcode_key", postcode_key("postcode_locator"))
-    located = f"{finite_sql('x', 'y')} AND (x != 0 OR y != 0)"
     return (
         keyed.selectExpr("postcode_key", "uprn", *_POSITION)
         .distinct()
         .groupBy("postcode_key")
         .agg(
             F.expr("count(DISTINCT uprn) AS properties"),
-            F.expr(f"count_if({located}) AS points"),
-            F.expr(f"avg(IF({located}, x, NULL)) AS centre_x"),
-            F.expr(f"avg(IF({located}, y, NULL)) AS centre_y"),
+            F.expr(f"count_if({_LOCATED}) AS points"),
+            F.expr(f"avg(IF({_LOCATED}, x, NULL)) AS centre_x"),
+            F.expr(f"avg(IF({_LOCATED}, y, NULL)) AS centre_y"),
         )
     )
 

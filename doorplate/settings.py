@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -22,7 +22,8 @@ class Settings:
     """Each folder defaults to one of its name below ``work_dir``.
 
     With ``strict``, a wrong checksum, an unreadable archive or a bad line fails the run instead of
-    being set aside.
+    being set aside. ``table_folder`` and ``chunk_folder`` name the folder of one table and one chunk,
+    with ``{}`` for the table's name or the chunk's number and total.
     """
 
     work_dir: str
@@ -35,10 +36,22 @@ class Settings:
     table_format: FileFormat = TABLE_FORMAT
     options: FlatfileOptions = FlatfileOptions()
     strict: bool = False
+    table_folder: str = "{}"
+    chunk_folder: str | None = None
 
     def __post_init__(self) -> None:
         check_chunks(self.chunks)
 
+    def for_handover(self) -> Settings:
+        """The same, with the tables and chunks at the fixed paths that outside readers are promised."""
+        return replace(
+            self,
+            tables_dir=self.tables_dir or f"{self.work_dir}/parquet/raw",
+            flatfile_dir=self.flatfile_dir or f"{self.work_dir}/output",
+            table_folder="{}.parquet",
+            chunk_folder="flatfile.chunk_{}.parquet",
+        )
+
     def folder(self, name: str) -> str:
         return str(getattr(self, f"{name}_dir") or f"{self.work_dir}/{name}")
 

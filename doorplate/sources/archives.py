@@ -1,4 +1,4 @@
-"""Unpacking zip archives in tasks, and reading the unpacked volumes as numbered lines.
+"""Unpacking zip archives in tasks.
 
 Spark has no zip source. A large archive is cut into byte ranges, and each task unpacks the members
 that start in its range. While a CSV volume streams past, the task notes where its blocks of whole
@@ -21,28 +21,26 @@ from contextlib import contextmanager
 from functools import partial
 from typing import IO, Any
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from doorplate.session import ship_with_tasks, task_count
+from doorplate.session import literal_rows, ship_with_tasks, task_count
 from doorplate.sources.landed import BLOCK_BYTES, file_system
+from doorplate.sources.storage import RETIRED_ENDING
 
 ship_with_tasks(__name__)
 
-# How much of an archive one task unpacks, and how much unpacked text one task reads.
+# How much of an archive one task unpacks.
 RANGE_BYTES = 16 * 2**20
-TASK_BYTES = 128 * 2**20
 
-# An archive that comes as a table cell travels whole to each of its ranges.
-_MOST_PAYLOAD_COPIES = 8
 _LONGEST_NAME = 240
 _BLOCKS = pa.schema(
     {
         "file_name": pa.string(),
         "size": pa.int64(),
+        "actual_md5": pa.string(),
         "error": pa.string(),
         "file_path": pa.string(),
         "member_uri": pa.string(),
@@ -51,6 +49,7 @@ _BLOCKS = pa.schema(
         "first_line": pa.int64(),
     }
 )
+BLOCK_SCHEMA = from_arrow_schema(_BLOCKS)
 
 # What a damaged, encrypted or wrongly encoded archive raises. Storage errors fail the task instead,
 # so that Spark tries it again.
@@ -65,57 +64,123 @@ _DAMAGE = (
 )
 
 
-def top_level_archives(landed: DataFrame) -> DataFrame:
-    return landed.where("endswith(file_name, '.zip') AND NOT contains(file_name, '/')")
-
-
-def unpack(archives: DataFrame, folder: str, receipts: str) -> DataFrame:
-    """Write every member below ``folder/<archive>/``, when the result is computed.
+def unpack(archives: DataFrame, staging: str, folder: str) -> DataFrame:
+    """Stage every member for ``folder/<archive>/``, when the result is computed.
 
     The result has one row per block of each member, and one per byte range of each archive, which
-    holds the ``error`` if that range could not be read. A range leaves its rows in the folder
-    ``receipts`` when it is done, and is not unpacked again if they are already there.
+    holds the ``error`` if that range could not be read. A range leaves its rows in ``staging`` as a
+    receipt, and is not unpacked again if that is there. An archive that comes as a table cell is one
+    range, and is unpacked where it is scanned.
     """
-    step = f"{RANGE_BYTES}L"
     if "payload" in archives.columns:
-        step = f"greatest({step}, size DIV {_MOST_PAYLOAD_COPIES} + 1)"
-    starts = f"explode(sequence(0L, greatest(size - 1, 0L), {step})) AS start"
-    ranges = archives.selectExpr("*", starts).selectExpr("*", f"start + {step} AS stop")
-    spread = ranges.repartition(task_count(archives.sparkSession))
-    return spread.mapInArrow(partial(_unpack_ranges, folder, receipts), from_arrow_schema(_BLOCKS))
-
-
-def numbered_lines(blocks: DataFrame) -> DataFrame:
-    """``file_path``, ``line_no`` and ``line`` of the CSV volumes among unpacked blocks."""
-    volumes = blocks.where("endswith(file_path, '.csv') AND length > 0")
-    total = volumes.selectExpr("ifnull(sum(length), 0)").first()[0]
-    tasks = max(total // TASK_BYTES, min(total // 2**20 + 1, task_count(blocks.sparkSession)))
-    return volumes.repartition(tasks).mapInArrow(
-        _read_blocks, "file_path string, line_no bigint, line string"
-    )
-
-
-def _unpack_ranges(folder: str, receipts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = file_system(receipts)
-    for archive in (row for batch in batches for row in batch.to_pylist()):
-        known = {"file_name": archive["file_name"], "size": archive["size"]}
-        receipt = f"{root}/{_digest(json.dumps([known, archive['start'], archive['stop']]))}.json"
+        ranges = archives.selectExpr("*", "0L AS start", "size AS stop")
+    else:
+        starts = f"explode(sequence(0L, greatest(size - 1, 0L), {RANGE_BYTES})) AS start"
+        ranges = archives.selectExpr("*", starts).selectExpr("*", f"start + {RANGE_BYTES} AS stop")
+        ranges = ranges.repartition(task_count(archives.sparkSession))
+    return ranges.mapInArrow(partial(_unpack_ranges, staging, folder), BLOCK_SCHEMA)
+
+
+def move_into_place(blocks: DataFrame, staging: str, folder: str, retired: str) -> int:
+    """Move staged archives to ``folder``. Returns how many older versions went to ``retired`` for that."""
+    archives = blocks.select("file_name", "actual_md5").distinct()
+    return archives.mapInArrow(partial(_place, staging, folder, retired), archives.schema).count()
+
+
+def retire_unlisted(ledger: DataFrame, folder: str, retired: str) -> int:
+    """Move to ``retired`` each folder that belongs to no readable archive of a ledger, and count them."""
+    listed = ledger.where("error IS NULL").select("file_name").distinct().mapInArrow(_folder_names, "name string")
+    present = literal_rows(ledger.sparkSession, [(folder,)], "uri string").mapInArrow(_names_in, "name string")
+    unlisted = present.join(listed, "name", "left_anti")
+    return unlisted.mapInArrow(partial(_retire_all, folder, retired), "name string").count()
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    """One row at a time, so that only one payload is copied at once."""
+    return (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
+
+
+def _own_staging(archive: dict[str, Any]) -> str:
+    return _digest(f"{archive['actual_md5']} {archive['file_name']}")
+
+
+def _folder_name(archive: dict[str, Any]) -> str:
+    return _confined(archive["file_name"].removesuffix(".zip"))
+
+
+def _folder_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"name": pa.array(map(_folder_name, batch.to_pylist()), pa.string())})
+
+
+def _place(
+    staging: str, folder: str, retired: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """An archive that is no longer staged has been placed by an attempt that was stopped."""
+    (system, staged_root), (_, root) = file_system(staging), file_system(folder)
+
+    def replaces_another(archive: dict[str, Any]) -> bool:
+        name = _folder_name(archive)
+        staged = f"{staged_root}/{_own_staging(archive)}/{name}"
+        if system.get_file_info(staged).type != fs.FileType.Directory:
+            return False
+        replaced = _retire(folder, retired, name)
+        system.move(staged, f"{root}/{name}")
+        return replaced
+
+    for batch in batches:
+        yield batch.filter(list(map(replaces_another, batch.to_pylist())))
+
+
+def _names_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        system, root = file_system(row["uri"])
+        entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+        yield pa.record_batch({"name": pa.array([e.base_name for e in entries if not e.is_file], pa.string())})
+
+
+def _retire_all(folder: str, retired: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter([_retire(folder, retired, name) for name in batch["name"].to_pylist()])
+
+
+def _retire(folder: str, retired: str, name: str) -> bool:
+    """Move an archive's folder aside if there is one, to where no reader of CSV files finds it."""
+    (system, path), (_, kept) = file_system(f"{folder}/{name}"), file_system(retired)
+    if system.get_file_info(path).type != fs.FileType.Directory:
+        return False
+    for entry in system.get_file_info(fs.FileSelector(path, recursive=True)):
+        if entry.is_file and entry.path.endswith(".csv"):
+            system.move(entry.path, entry.path + RETIRED_ENDING)
+    system.create_dir(place := f"{kept}/{uuid.uuid4().hex[:12]}")
+    system.move(path, f"{place}/{name}")
+    return True
+
+
+def _unpack_ranges(staging: str, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = file_system(staging)
+    for archive in _rows(batches):
+        own = f"{root}/{_own_staging(archive)}"
+        receipt = f"{own}-{archive['start']}-{archive['stop']}.json"
         if system.get_file_info(receipt).is_file:
             with system.open_input_stream(receipt) as saved:
                 rows = json.loads(saved.read())
         else:
             try:
-                rows = [{}, *_unpack_range(archive, folder)]
+                rows = [{}, *_unpack_range(archive, system, own, folder)]
             except _DAMAGE as damage:
                 rows = [{"error": f"{type(damage).__name__}: {damage}"}]
             with _whole_or_not_at_all(system, receipt) as saved:
                 saved.write(json.dumps(rows).encode())
+        known = {name: archive[name] for name in ("file_name", "size", "actual_md5")}
         yield pa.RecordBatch.from_pylist([known | row for row in rows], _BLOCKS)
 
 
-def _unpack_range(archive: dict[str, Any], folder: str) -> Iterator[dict[str, Any]]:
-    system, root = file_system(folder)
+def _unpack_range(
+    archive: dict[str, Any], system: fs.FileSystem, root: str, folder: str
+) -> Iterator[dict[str, Any]]:
     stem = archive["file_name"].removesuffix(".zip")
+    system.create_dir(f"{root}/{_confined(stem)}")
     with _open(archive) as source, zipfile.ZipFile(source) as zipped:
         folders = {name[: slash.start()] for name in zipped.namelist() for slash in re.finditer("/", name)}
         for member in zipped.infolist():
@@ -192,19 +257,7 @@ def _whole_or_not_at_all(system: fs.FileSystem, path: str) -> Iterator[pa.Native
     draft = f"{parent}/.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft, compression=None) as target:
         yield target
-    system.move(draft, path)
-
-
-def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in batch.to_pylist():
-            system, path = file_system(block["member_uri"])
-            with system.open_input_file(path) as volume:
-                lines = volume.read_at(block["length"], block["offset"]).splitlines()
-            yield pa.record_batch(
-                {
-                    "file_path": pa.repeat(block["file_path"], len(lines)),
-                    "line_no": block["first_line"] + np.arange(len(lines)),
-                    "line": pa.array(lines, pa.binary()).view(pa.string()),
-                }
-            )
+    if system.get_file_info(path).is_file:
+        system.delete_file(draft)
+    else:
+        system.move(draft, path)

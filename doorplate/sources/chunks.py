@@ -1,4 +1,9 @@
-"""Outputs that are divided into numbered chunks by a hash of their key."""
+"""Outputs that are divided into numbered chunks by a hash of their key.
+
+A few changed keys touch every chunk. So changes are first kept as a small table of amendments, which
+this module's readers lay over the chunks. ``fold`` writes them into the chunks, where any reader sees
+them. That happens by itself once amending has written half as many bytes as the chunks hold.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +16,7 @@ from pyspark.sql import functions as F
 from doorplate.errors import MissingInputError
 from doorplate.operators.joins import KEY_ROW_BYTES, broadcast_if_small
 from doorplate.sources.outputs import Output
+from doorplate.sources.storage import materialise_measured
 
 # With more chunks than this, rows are gathered by chunk before writing, to avoid tiny files.
 _FILES_PER_TASK = 32
@@ -34,6 +40,11 @@ def check_chunks(chunks: int, numbers: Iterable[int] = ()) -> None:
             raise ValueError(f"Chunk {number} is not between 1 and {chunks}")
 
 
+def chunks_for(table: DataFrame) -> int:
+    """A scan has one partition for every 128 MB or so, which is a good size for a chunk."""
+    return max(table.rdd.getNumPartitions(), 1)
+
+
 def in_chunks(frame: DataFrame, key: str, chunks: int, numbers: Sequence[int]) -> DataFrame:
     """The rows of some chunks. A row without a key is in none."""
     check_chunks(chunks, numbers)
@@ -48,6 +59,7 @@ class ChunkedOutput:
     def __init__(self, output: Output, key: Sequence[str]):
         self.output = output
         self.key = list(key)
+        self.amendments = Output(output.spark, output.root / "_amendments", read_only=output.read_only)
 
     def notes(self) -> dict[str, Any]:
         release = self.output.release()
@@ -60,7 +72,7 @@ class ChunkedOutput:
         return self.notes()["chunks"] if if_new is None or self.output.exists() else if_new
 
     def finished(self) -> list[int]:
-        return sorted(int(part.split("_")[0]) for part in self.output.finished_parts())
+        return sorted(int(part.split("_")[0]) for part in self.output.release().parts)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given chunks, by default all, with the number of their ``chunk``."""
@@ -71,7 +83,13 @@ class ChunkedOutput:
         if unfinished:
             raise MissingInputError(f"Unfinished chunks in {self.output.root}: {unfinished}")
         rows = self.output.read(_labels(numbers, chunks))
-        return rows.selectExpr("* EXCEPT (chunk)", "int(substring_index(chunk, '_', 1)) AS chunk")
+        rows = rows.selectExpr("* EXCEPT (chunk)", "int(substring_index(chunk, '_', 1)) AS chunk")
+        if (amended := self._unfolded()) is None:
+            return rows
+        keys = broadcast_if_small(amended.where("is_key"), self.amendments.notes()["key_bytes"])
+        added = amended.where("NOT is_key").withColumn("chunk", F.expr(chunk_sql(self.key, chunks)))
+        kept = rows.join(keys.select(*self.key), self.key, "left_anti").select(*rows.columns)
+        return kept.union(added.where(F.col("chunk").isin(list(numbers))).select(*rows.columns))
 
     def replace(
         self,
@@ -86,30 +104,50 @@ class ChunkedOutput:
             self._labelled(frame, chunks), "chunk", labels, {**(notes or {}), "chunks": chunks}
         )
 
-    def replace_chunks(
-        self, frame: DataFrame, numbers: Sequence[int], notes: Mapping[str, Any] | None = None
-    ) -> None:
+    def replace_chunks(self, frame: DataFrame, numbers: Sequence[int]) -> None:
         """Make ``frame`` the content of the given chunks and leave the others untouched."""
         chunks = self.chunk_count()
-        labelled = self._labelled(frame, chunks)
-        self.output.replace_parts(labelled, "chunk", _labels(numbers, chunks), notes)
+        self.output.replace_parts(self._labelled(frame, chunks), "chunk", _labels(numbers, chunks))
 
     def find(self, keys: DataFrame) -> tuple[list[int], DataFrame]:
         """The chunks in which some keys fall, and the keys again, marked for broadcast if small."""
-        key_bytes = f"octet_length(concat_ws('', {', '.join(f'string({k})' for k in self.key)}))"
         sizes = keys.groupBy(F.expr(f"{chunk_sql(self.key, self.chunk_count())} AS chunk")).agg(
-            F.expr(f"sum({key_bytes} + {KEY_ROW_BYTES})")
+            F.expr(f"sum({self._key_bytes()})")
         )
         found = dict(sizes.collect())
         return sorted(found), broadcast_if_small(keys, sum(found.values()))
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of all rows with one of ``keys``, rewriting only their chunks."""
-        touched, keys = self.find(keys)
-        if touched:
-            stored = self.read(touched).drop("chunk")
-            kept = stored.join(keys, self.key, "left_anti").selectExpr(*stored.columns)
-            self.replace_chunks(kept.unionByName(rows), touched)
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Put ``rows`` in place of all rows with one of the distinct ``keys``, as an amendment."""
+        fresh = keys.selectExpr(*self.key, "true AS is_key").unionByName(
+            rows.selectExpr("*", "false AS is_key"), allowMissingColumns=True
+        )
+        spent, earlier = 0, self._unfolded()
+        if earlier is not None:
+            spent = self.amendments.notes()["spent"] + self.amendments.size()
+            fresh = fresh.unionByName(earlier.join(keys, self.key, "left_anti"))
+        amended, key_bytes = materialise_measured(fresh, f"sum(IF(is_key, {self._key_bytes()}, 0))")
+        state = {"amends": self.output.release().edition, "key_bytes": key_bytes, "spent": spent}
+        self.amendments.replace(amended.hint("rebalance"), notes={**(notes or {}), **state})
+        if 2 * (spent + self.amendments.size()) > self.output.size():
+            self.fold()
+
+    def fold(self) -> None:
+        """Write the amendments into the chunks that they touch."""
+        if (amended := self._unfolded()) is not None:
+            touched, _ = self.find(amended)
+            self.replace_chunks(self.read(touched).drop("chunk"), touched)
+            emptied = self.amendments.stage()
+            self.amendments.replace_with(emptied, amended.schema, None, self.amendments.notes())
+
+    def _unfolded(self) -> DataFrame | None:
+        """The amendments in force. They lapse with the edition of the chunks that they amend."""
+        notes = self.amendments.notes()
+        in_force = notes.get("key_bytes") and notes["amends"] == self.output.release().edition
+        return self.amendments.read() if in_force else None
+
+    def _key_bytes(self) -> str:
+        return f"octet_length(concat_ws('', {', '.join(f'string({k})' for k in self.key)})) + {KEY_ROW_BYTES}"
 
     def _labelled(self, frame: DataFrame, chunks: int) -> DataFrame:
         total = f"{chunks:03d}"

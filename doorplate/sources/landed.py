@@ -1,27 +1,36 @@
 """Files as they landed from the supplier, and the manifests that describe them.
 
 Landed files are rows of ``file_name`` and ``size`` with either their ``payload``, when they come
-as a table, or their ``uri``, when they lie in a folder. Tasks open the latter themselves and read
-them block by block, so a file may be of any size.
+as a table, or their ``uri``, when they lie in a folder. Tasks list and open the latter themselves and
+read them block by block, so there may be any number of files, of any size and name.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import deque
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from doorplate.errors import MissingInputError
+from doorplate.operators.joins import union_all
 from doorplate.session import literal_rows, ship_with_tasks, task_count
-from doorplate.sources.storage import Location
+from doorplate.sources.storage import Location, materialise, materialise_measured
 from doorplate.sources.tables import has_table, read_table
 
 ship_with_tasks(__name__)
 
 BLOCK_BYTES = 2 * 2**20
+# A task lists this many folders below each that it is given, and hands the rest to the next pass.
+FOLDERS_PER_PASS = 200
+
+_ENTRIES = pa.schema({"file_name": pa.string(), "size": pa.int64()})
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -34,49 +43,88 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return system, f"{root.rstrip('/')}/{path}"
 
 
+def list_tree(spark: SparkSession, folder: Location) -> DataFrame:
+    """``file_name``, ``size`` and ``uri`` of every file below a folder.
+
+    Spark's own listing would leave out the names that begin with a dot or an underscore.
+    """
+    if not folder.exists():
+        raise MissingInputError(f"No folder at {folder}")
+    found, waiting, tasks = [], literal_rows(spark, [("",)], "file_name string"), 1
+    while tasks:
+        spread = waiting.repartition(min(tasks, task_count(spark))) if tasks > 1 else waiting
+        listing = spread.mapInArrow(partial(_list_folders, folder.uri), from_arrow_schema(_ENTRIES))
+        entries, tasks = materialise_measured(listing, "count_if(size IS NULL)")
+        found.append(entries.dropna())
+        waiting = entries.where("size IS NULL")
+    return union_all(found).withColumn("uri", F.concat(F.lit(f"{folder}/"), "file_name"))
+
+
 def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``supply_files`` in a folder, or else every file below that folder."""
     if has_table(spark, data_dir, "supply_files"):
         files = read_table(spark, data_dir, "supply_files")
         return files.selectExpr("file_name", "bigint(octet_length(payload)) AS size", "payload")
-    folder = Location(spark, data_dir)
-    if not folder.exists():
-        raise MissingInputError(f"No folder of landed files at {folder}")
-    system, root = file_system(folder.uri)
-    entries = system.get_file_info(fs.FileSelector(root, recursive=True))
-    sizes = {entry.path[len(root) + 1 :]: entry.size for entry in entries if entry.is_file}
-    listing = [(name, size, f"{folder}/{name}") for name, size in sizes.items()]
-    return literal_rows(spark, listing, "file_name string, size bigint, uri string")
+    return list_tree(spark, Location(spark, data_dir))
 
 
 def read_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``supply_manifests`` in a folder, or else the ``*.json`` files directly in it."""
     if has_table(spark, data_dir, "supply_manifests"):
         return read_table(spark, data_dir, "supply_manifests")
-    files = spark.read.text(str(data_dir), wholetext=True, pathGlobFilter="*.json")
-    return files.selectExpr(
-        "try_cast(get_json_object(value, '$.id') AS bigint) AS version_id", "value AS manifest"
+    files = at_top_level(list_tree(spark, Location(spark, data_dir)), ".json")
+    return files.mapInArrow(_read_texts, "manifest string").selectExpr(
+        "try_cast(get_json_object(manifest, '$.id') AS bigint) AS version_id", "manifest"
     )
 
 
-def digests(landed: DataFrame) -> DataFrame:
-    """``file_name`` and ``actual_md5`` of each landed file."""
+def at_top_level(landed: DataFrame, ending: str) -> DataFrame:
+    return landed.where(f"endswith(file_name, '{ending}') AND NOT contains(file_name, '/')")
+
+
+def with_digests(landed: DataFrame) -> DataFrame:
+    """Add each file's ``actual_md5``. Files in a folder are read for it now, and only this once."""
+    if "actual_md5" in landed.columns:
+        return landed
     if "payload" in landed.columns:
-        return landed.selectExpr("file_name", "md5(payload) AS actual_md5")
+        return landed.selectExpr("*", "md5(payload) AS actual_md5")
     spread = landed.repartition(task_count(landed.sparkSession))
-    return spread.mapInArrow(_digest_files, "file_name string, actual_md5 string")
+    return materialise(spread.mapInArrow(_digest_files, f"{landed.schema.toDDL()}, actual_md5 string"))
+
+
+def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files below some folders, and without a size the folders that are still to be listed."""
+    system, root = file_system(uri)
+    for start in (name for batch in batches for name in batch["file_name"].to_pylist()):
+        waiting, listed = deque([start]), 0
+        while waiting and listed < FOLDERS_PER_PASS:
+            prefix, listed = waiting.popleft(), listed + 1
+            entries = system.get_file_info(fs.FileSelector(f"{root}/{prefix}"))
+            waiting += [f"{prefix}{entry.base_name}/" for entry in entries if entry.type == fs.FileType.Directory]
+            files = [{"file_name": prefix + entry.base_name, "size": entry.size} for entry in entries if entry.is_file]
+            yield pa.RecordBatch.from_pylist(files, _ENTRIES)
+        yield pa.RecordBatch.from_pylist([{"file_name": name} for name in waiting], _ENTRIES)
+
+
+def _content(uri: str) -> Iterator[bytes]:
+    system, path = file_system(uri)
+    with system.open_input_stream(path, compression=None) as stream:
+        while block := stream.read(BLOCK_BYTES):
+            yield block
+
+
+def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+        yield pa.record_batch({"manifest": [b"".join(_content(uri)).decode("utf-8-sig", "replace")]})
 
 
 def _digest_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = pa.array([_md5(uri) for uri in batch["uri"].to_pylist()], pa.string())
-        yield pa.record_batch({"file_name": batch["file_name"], "actual_md5": found})
+        yield batch.append_column("actual_md5", pa.array(map(_md5, batch["uri"].to_pylist()), pa.string()))
 
 
 def _md5(uri: str) -> str:
-    system, path = file_system(uri)
     digest = hashlib.md5(usedforsecurity=False)
-    with system.open_input_stream(path, compression=None) as stream:
-        while block := stream.read(BLOCK_BYTES):
-            digest.update(block)
+    for block in _content(uri):
+        digest.update(block)
     return digest.hexdigest()

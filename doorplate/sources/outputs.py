@@ -1,31 +1,42 @@
-"""Output folders that are safe to stop, rerun and replace.
+"""Output folders that any Parquet reader can open, and that are safe to stop, rerun and replace.
 
-Nothing is written in place. Data goes to a new ``write=...`` folder, and a small release file then
-names the folders that make up the output::
+Data lies directly in the folder, or in one folder per part::
 
     flatfile/
+        chunk=001_of_020/part-....parquet
+        chunk=002_of_020/part-....parquet
         _releases/00000002.json
-        write=w3f9c.../chunk=001_of_020/part-....parquet
-        write=w81d0.../chunk=002_of_020/part-....parquet
 
-Readers follow the newest release, so they never see a stopped write, a half-replaced table or
-leftovers of an earlier layout. An output has one writer at a time.
+A write is staged under a name that readers ignore. A release file then records it as finished, and only
+after that is it moved into place; if those moves are stopped, the next writer completes them. What it
+replaces is deleted if this run wrote it, and otherwise kept in ``_retired``, which the library never
+empties. An output has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+import logging
+import re
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict, dataclass
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from doorplate.errors import MissingInputError
-from doorplate.sources.storage import Location, locate
+from doorplate.sources.storage import RETIRED, Location, locate
 
-WHOLE = "whole"
+log = logging.getLogger(__name__)
+
+Notes = Mapping[str, Any] | None
+
+_STAGING = "_staging-"
 
 
 @dataclass(frozen=True)
@@ -44,145 +55,190 @@ class FileFormat:
 
 @dataclass(frozen=True)
 class Release:
-    """What an output consists of. A finished part that has no rows has no folder."""
+    """What an output holds, and which names its last write replaces."""
 
+    edition: str
     schema: dict[str, Any]
     format: str
-    parts: dict[str, str | None]
-    notes: dict[str, Any] = field(default_factory=dict)
+    by: str | None
+    part_folder: str
+    parts: list[str]
+    notes: dict[str, Any]
+    replaces: list[str]
 
 
 class Output:
-    """A published dataset. Without a path it lives in the application's scratch folder."""
+    """A published dataset. Without a path it lives in the application's scratch folder.
+
+    A part's folder is named ``<column>=<part>``, unless ``part_folder`` gives a name with ``{}`` for the
+    part. An output that is ``read_only`` never completes another process's write.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: Location | str | None = None,
         file_format: FileFormat = FileFormat(),
+        part_folder: str | None = None,
+        read_only: bool = False,
     ):
         self.spark = spark
         self.root = locate(spark, path)
         self.file_format = file_format
+        self.read_only = read_only
+        self._part_folder = part_folder
         self._releases = self.root / "_releases"
-        self._newest: tuple[int, Release] | None = None
+        self._newest: tuple[int, Release | None] = 0, None
 
     def exists(self) -> bool:
         return self.release() is not None
 
+    def is_begun(self) -> bool:
+        """Whether the folder is an output at all, finished or not."""
+        return self._releases.exists() or bool(self.root.names(f"{_STAGING}*"))
+
     def release(self) -> Release | None:
-        """The newest release. Once one is known, only the numbers after it are looked for."""
-        if self._newest is None:
-            numbers = [int(name[:-5]) for name in self._releases.names() if name.endswith(".json")]
-            if not numbers:
-                return None
-            self._newest = max(numbers), self._load(max(numbers))
-        while self._release_file(following := self._newest[0] + 1).exists():
-            self._newest = following, self._load(following)
+        """The newest release, with all its data in place."""
+        number = max((int(name[:-5]) for name in self._releases.names("*.json")), default=0)
+        if number != self._newest[0]:
+            release = Release(**json.loads(self._release_file(number).read_text()))
+            if (self.root / release.edition).exists():
+                if self.read_only:
+                    raise MissingInputError(f"{self.root} is being replaced; wait for its writer or rerun it")
+                self._move_into_place(release)
+            self._newest = number, release
         return self._newest[1]
 
-    def release_number(self) -> int:
-        """The number of the newest release, or 0 before the first."""
-        return self._newest[0] if self.exists() else 0
-
-    def finished_parts(self) -> set[str]:
+    def notes(self) -> dict[str, Any]:
+        """What the writer noted with the newest release; nothing before the first."""
         release = self.release()
-        return set(release.parts) if release else set()
+        return release.notes if release else {}
 
-    def paths(self, parts: Iterable[str] | None = None) -> list[str]:
-        """The plain data folders of the newest release, for readers outside this library."""
-        return self._paths(self._require_release(), parts)
+    def size(self) -> int:
+        """The bytes of the published data."""
+        return self.root.size() - sum((self.root / name).size() for name in self.root.names("_*"))
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        release = self._require_release()
+        release = self.release()
+        if release is None:
+            raise MissingInputError(f"No finished output in {self.root}")
         schema = StructType.fromJson(release.schema)
         reader = self.spark.read.format(release.format).schema(schema)
-        rows = reader.option("basePath", self.root.uri).load(self._paths(release, parts))
-        return rows.selectExpr(*schema.names)
+        if not release.by:
+            return reader.load(self.root.uri)
+        wanted = release.parts if parts is None else parts
+        folders = [f"{self.root}/{release.part_folder.format(part)}" for part in wanted]
+        if "=" in release.part_folder:
+            return reader.option("basePath", self.root.uri).load(folders).select(*schema.names)
+        part = F.regexp_extract("_metadata.file_path", f"/{_name_pattern(release.part_folder)}/[^/]*$", 1)
+        return reader.load(folders).withColumn(release.by, part)
 
     def replace(
-        self,
-        frame: DataFrame,
-        by: str | None = None,
-        parts: Iterable[str] = (),
-        notes: Mapping[str, Any] | None = None,
+        self, frame: DataFrame, by: str | None = None, parts: Iterable[str] = (), notes: Notes = None
     ) -> None:
         """Make ``frame`` the whole output, with one part per value of column ``by``, if given.
 
-        ``parts`` count as finished even if they receive no rows.
+        ``parts`` are written even if they receive no rows.
         """
-        written = {**dict.fromkeys(parts), **self._write(frame, by)}
-        self._publish(frame, written, dict(notes or {}))
+        self.replace_with(self._write(frame, by, parts), frame.schema, by, notes)
 
-    def replace_parts(
-        self,
-        frame: DataFrame,
-        by: str,
-        parts: Iterable[str],
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
+    def stage(self) -> Location:
+        """A new folder in which to put together what ``replace_with`` then publishes."""
+        return self.root.new_folder(_STAGING)
+
+    def replace_with(self, staged: Location, schema: StructType, by: str | None, notes: Notes = None) -> None:
+        """Make the content of a folder from ``stage`` the whole output."""
+        before = self.release()
+        names = ["part-{}", self._folder_name(by), *([before.part_folder] if before else [])]
+        is_data = re.compile("|".join(map(_name_pattern, names))).fullmatch
+        self._publish(staged, schema, by, [], dict(notes or {}), is_data)
+
+    def clear(self, schema: StructType, notes: Notes = None) -> None:
+        """Make the output a table without rows."""
+        create_empty_table(staged := self.stage(), schema)
+        self.replace_with(staged, schema, None, notes)
+
+    def replace_parts(self, frame: DataFrame, by: str, parts: Iterable[str], notes: Notes = None) -> None:
         """Make ``frame`` the content of the named parts. No file of another part is touched."""
-        self._extend(frame, {**dict.fromkeys(parts), **self._write(frame, by)}, notes)
-
-    def append(self, frame: DataFrame, part: str) -> None:
-        """Add ``frame`` under a name of its own. Appending that name again does nothing."""
-        if part not in self.finished_parts():
-            self._extend(frame, {part: self._write(frame, None)[WHOLE]}, None)
-
-    def superseded(self, keep: int = 1) -> list[Location]:
-        """Data folders that none of the newest ``keep`` releases uses, stopped writes included."""
-        newest = self.release_number()
-        releases = [self._load(number) for number in range(newest, max(newest - keep, 0), -1)]
-        used = {folder for release in releases for folder in release.parts.values() if folder}
-        partly_used = {folder.split("/")[0] for folder in used} - used
-        unused = []
-        for name in self.root.names():
-            if name in partly_used:
-                unused += sorted(set(self._part_folders(self.root / name).values()) - used)
-            elif name.startswith("write=") and name not in used:
-                unused.append(name)
-        return [self.root / folder for folder in unused]
-
-    def prune(self, keep: int = 1) -> list[Location]:
-        """Delete the superseded folders that this run wrote, and return those of earlier runs.
-
-        Those stay on disk, unseen by readers, until the owner's retention policy takes them.
-        """
-        return [folder for folder in self.superseded(keep) if not folder.discard()]
+        kept, staged = self.release().parts if self.exists() else [], self._write(frame, by, parts)
+        written = set(staged.names())
+        self._publish(staged, frame.schema, by, kept, self.notes() | dict(notes or {}), written.__contains__)
 
-    def _write(self, frame: DataFrame, by: str | None) -> dict[str, str]:
-        folder = self.root.new_folder("write=w")
+    def append(self, frame: DataFrame, batch: int, series: str = "batch") -> None:
+        """Add one of a series of batches with rising numbers. Appending it again does nothing."""
+        if batch > self.notes().get(series, -1):
+            self._publish(self._write(frame), frame.schema, None, [], self.notes() | {series: batch})
+
+    def _folder_name(self, by: str | None) -> str:
+        before = self.release()
+        return self._part_folder or (before.part_folder if before and before.by == by else f"{by}={{}}")
+
+    def _write(self, frame: DataFrame, by: str | None = None, parts: Iterable[str] = ()) -> Location:
+        staged = self.stage()
         writer = frame.write.format(self.file_format.name).options(**self.file_format.options)
-        writer.save(folder.uri, partitionBy=by)
-        return self._part_folders(folder) if by else {WHOLE: folder.name}
-
-    @staticmethod
-    def _part_folders(folder: Location) -> dict[str, str]:
-        names = (name for name in folder.names() if "=" in name)
-        return {name.split("=", 1)[1]: f"{folder.name}/{name}" for name in names}
-
-    def _extend(self, frame: DataFrame, parts: dict, notes: Mapping[str, Any] | None) -> None:
-        before = self.release() or Release({}, "", {})
-        self._publish(frame, {**before.parts, **parts}, {**before.notes, **(notes or {})})
-
-    def _publish(self, frame: DataFrame, parts: dict, notes: dict[str, Any]) -> None:
-        number = self.release_number() + 1
-        release = Release(frame.schema.jsonValue(), self.file_format.name, parts, notes)
-        self._release_file(number).create_text(json.dumps(asdict(release)))
+        writer.save(staged.uri, partitionBy=by)
+        if by:
+            name, filled = self._folder_name(by), {name.split("=", 1)[1] for name in staged.names(f"{by}=*")}
+            for part in filled if "=" not in name else ():
+                (staged / f"{by}={part}").move_to(staged / name.format(part))
+            for part in set(parts) - filled:
+                create_empty_table(staged / name.format(part), frame.drop(by).schema)
+        return staged
+
+    def _publish(
+        self,
+        staged: Location,
+        schema: StructType,
+        by: str | None,
+        kept: list[str],
+        notes: dict[str, Any],
+        is_replaced: Callable[[str], object] | None = None,
+    ) -> None:
+        present = [name for name in self.root.names() if name[0] not in "_."] if is_replaced else []
+        stopped = [name for name in self.root.names(f"{_STAGING}*") if name != staged.name]
+        part_folder = self._folder_name(by)
+        found = (re.fullmatch(_name_pattern(part_folder), name) for name in (staged.names() if by else []))
+        release = Release(
+            edition=staged.name,
+            schema=schema.jsonValue(),
+            format=self.file_format.name,
+            by=by,
+            part_folder=part_folder,
+            parts=sorted({*kept, *(match[1] for match in found if match)}),
+            notes=notes,
+            replaces=[*filter(is_replaced, present), *stopped],
+        )
+        number = self._newest[0] + 1
+        self._release_file(number).create(json.dumps(asdict(release)).encode())
+        self._move_into_place(release, as_own=bool(is_replaced))
+        self._release_file(number).mark_as_own()
+        self._release_file(number - 1).discard()
         self._newest = number, release
 
+    def _move_into_place(self, release: Release, as_own: bool = False) -> None:
+        """Withdraw what is replaced, then bring in what is staged. This can be repeated after a stop."""
+        staged = self.root / release.edition
+        arriving = {name for name in staged.names() if name[0] not in "_."}
+        arrived = set(map(release.part_folder.format, release.parts)) - arriving
+        retired = self.root / RETIRED / release.edition.removeprefix(_STAGING)
+        if [name for name in release.replaces if name not in arrived and (self.root / name).withdraw(retired)]:
+            log.warning("Replaced files of earlier runs are kept in %s until you delete them", retired)
+        for name in sorted(arriving):
+            (staged / name).move_to(self.root / name)
+            if as_own:
+                (self.root / name).mark_as_own()
+        staged.withdraw(retired)
+
     def _release_file(self, number: int) -> Location:
         return self._releases / f"{number:08d}.json"
 
-    def _load(self, number: int) -> Release:
-        return Release(**json.loads(self._release_file(number).read_text()))
 
-    def _require_release(self) -> Release:
-        release = self.release()
-        if release is None:
-            raise MissingInputError(f"No finished output in {self.root}")
-        return release
+def _name_pattern(name: str) -> str:
+    return "([^/]+)".join(map(re.escape, name.split("{}")))
+
 
-    def _paths(self, release: Release, parts: Iterable[str] | None) -> list[str]:
-        folders = (release.parts.get(part) for part in (release.parts if parts is None else parts))
-        return [f"{self.root}/{folder}" for folder in folders if folder]
+def create_empty_table(folder: Location, schema: StructType) -> None:
+    """Give a folder a Parquet file without rows, from which readers learn its columns."""
+    content = pa.BufferOutputStream()
+    pq.write_table(to_arrow_schema(schema.toNullable()).empty_table(), content)
+    (folder / "part-empty.parquet").create(content.getvalue().to_pybytes())

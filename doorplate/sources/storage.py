@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 from doorplate.errors import MissingInputError
 
+# Replaced files of earlier runs are kept in such a folder, under an ending that no reader looks for.
+RETIRED, RETIRED_ENDING = "_retired", ".retired"
+
 _made_in_this_run: set[str] = set()
+_published_in_this_run: dict[str, int] = {}
 _scratch_roots: dict[tuple[str, str], Location] = {}
 _scratch_tables: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 _scratch_lock = threading.Lock()
@@ -28,6 +32,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._as_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         given = self._as_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(given).toString()
@@ -54,17 +59,23 @@ class Location:
     def is_inside(self, other: Location) -> bool:
         return self.uri.startswith(other.uri.rstrip("/") + "/")
 
-    def names(self) -> list[str]:
-        """The names directly in this folder, sorted; none if it does not exist."""
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The matching names directly in this folder, sorted; none if it does not exist."""
         path = self._path
         if not self._fs.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path))
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path, self._as_filter(pattern)))
 
     def size(self) -> int:
         """The bytes of this file, or of all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def modified(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -72,17 +83,26 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all."""
         draft = self._as_path(f"{self.uri}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.uri)
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder a new name, in a folder that exists. Nothing is overwritten."""
+        path = target._path
+        if self._fs.exists(path) or not self._fs.rename(self._path, path):
+            raise OSError(f"Cannot move {self} to {target}")
+
     def new_folder(self, prefix: str) -> Location:
         """Reserve a unique folder name below this one. The folder belongs to this run."""
         folder = self / f"{prefix}{uuid.uuid4().hex[:12]}"
@@ -92,16 +112,37 @@ class Location:
     def new_temporary_folder(self, prefix: str) -> Location:
         """A new folder below this one that is deleted when the application ends."""
         folder = self.new_folder(prefix)
-        self._fs.mkdirs(folder._path)
+        folder.make_folder()
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    def mark_as_own(self) -> None:
+        """Note that this run has just put here what it made itself. Any later change voids the note."""
+        _published_in_this_run[self.uri] = self.modified()
+
     def discard(self) -> bool:
-        """Delete a folder from ``new_folder``, or one directly in it. Anything else is kept."""
-        ours = not _made_in_this_run.isdisjoint({self.uri, self.uri.rsplit("/", 1)[0]})
+        """Delete this if it came from ``new_folder`` or is marked as this run's own. Anything else is kept."""
+        stamp = _published_in_this_run.pop(self.uri, None)
+        ours = self.uri in _made_in_this_run or bool(stamp and self.exists() and stamp == self.modified())
         _made_in_this_run.discard(self.uri)
         return ours and self._fs.delete(self._path, True)
 
+    def withdraw(self, retired: Location) -> bool:
+        """Discard this, or else keep it in the folder ``retired``. Says whether it had to be kept."""
+        if self.discard() or not self.exists():
+            return False
+        retired.make_folder()
+        self.move_to(retired / self.name)
+        (retired / self.name)._add_ending(RETIRED_ENDING)
+        return True
+
+    def _add_ending(self, ending: str) -> None:
+        if self.is_folder():
+            for name in self.names():
+                (self / name)._add_ending(ending)
+        else:
+            self._fs.rename(self._path, self._as_path(self.uri + ending))
+
 
 def locate(spark: SparkSession, path: Location | str | None) -> Location:
     """The given folder, or a new scratch folder if there is none."""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.errors import MissingInputError
 from doorplate.layouts import LAYOUTS
+from doorplate.sources.chunks import ChunkedOutput
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location
 
@@ -25,10 +27,12 @@ SCHEMAS = {
     ),
 }
 
+# By default, a stream ignores files stamped over a week before the newest that it has seen.
+NEVER_TOO_OLD = {"maxFileAge": "3650000d"}
+
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    folder = Location(spark, data_dir)
-    return (folder / f"{name}.parquet").exists() or Output(spark, folder / name).exists()
+    return _find(spark, Location(spark, data_dir), name) is not None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,12 +50,36 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
     return tables
 
 
+def table_versions(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[str] | None:
+    """A text for each table that changes when the table does; nothing if any table is missing."""
+
+    def version(found: Output | Location) -> str:
+        if isinstance(found, Output):
+            return found.release().edition
+        if found.is_folder():
+            return f"{found.size()} {zlib.crc32(' '.join(found.names()).encode())}"
+        return f"{found.size()} {found.modified()}"
+
+    folder = Location(spark, data_dir)
+    tables = [_find(spark, folder, name) for name in names]
+    return None if None in tables else list(map(version, tables))
+
+
+def _find(spark: SparkSession, folder: Location, name: str) -> Output | Location | None:
+    """A finished output of that name, or a table that something else wrote."""
+    plain = Output(spark, folder / f"{name}.parquet", read_only=True)
+    if plain.root.exists() and not (plain.root.is_folder() and plain.is_begun()):
+        return plain.root
+    return next(filter(Output.exists, [plain, Output(spark, folder / name, read_only=True)]), None)
+
+
 def _open(spark: SparkSession, folder: Location, name: str) -> DataFrame | None:
-    plain = folder / f"{name}.parquet"
-    if plain.exists():
-        return spark.read.load(plain.uri, "parquet", SCHEMAS[name])
-    output = Output(spark, folder / name)
-    return output.read() if output.exists() else None
+    found = _find(spark, folder, name)
+    if not isinstance(found, Output):
+        return found and spark.read.load(found.uri, "parquet", SCHEMAS[name])
+    if "chunks" in found.notes():
+        return ChunkedOutput(found, LAYOUTS[name].key).read().drop("chunk")
+    return found.read()
 
 
 def stream_table(
@@ -60,7 +88,7 @@ def stream_table(
     """A feed table as a stream that picks up each Parquet file once."""
     if not Location(spark, f"{data_dir}/{name}.parquet").exists():
         raise MissingInputError(f"Missing tables in {data_dir}: {name}")
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**NEVER_TOO_OLD)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # As a pattern, the path may name a single file as well as a folder.

@@ -1,8 +1,7 @@
-"""Unpack landed archives, each into a folder of its own.
+"""Unpack landed archives, each into ``files/<archive>/``.
 
-A ledger names the files that count. An archive enters it only when it has been unpacked in full,
-so the leftovers of a stopped run are never read. The next run redoes only what that one had not
-finished.
+Archives are unpacked out of sight and moved into place when they are whole, so that folder holds what
+the ledger lists and nothing else. After a stop, the next run redoes only what was unfinished.
 """
 
 from __future__ import annotations
@@ -13,41 +12,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.errors import DamagedSupplyError
-from doorplate.sources.archives import top_level_archives, unpack
+from doorplate.sources.archives import BLOCK_SCHEMA, move_into_place, retire_unlisted, unpack
+from doorplate.sources.landed import at_top_level, with_digests
 from doorplate.sources.outputs import Output
-from doorplate.sources.storage import Location, materialise, scratch_scope
-from doorplate.sources.volumes import LEDGER, RECEIPTS
+from doorplate.sources.storage import RETIRED, Location, materialise, scratch_scope
+from doorplate.sources.volumes import FILES, LEDGER
 
 log = logging.getLogger(__name__)
 
-_FILES = "files-"
+_UNPACKING = "_unpacking-"
 
 
 def extract(
-    landed: DataFrame, folder: Location, force: bool = False, strict: bool = False
+    landed: DataFrame,
+    folder: Location,
+    force: bool = False,
+    strict: bool = False,
+    refused: DataFrame | None = None,
 ) -> DataFrame:
-    """Unpack the archives that are new or have changed in size, or all if forced.
+    """Unpack the archives whose content is new, or all if forced, and return the ledger.
 
-    Returns the ledger. Unreadable archives are listed there with their error and no members;
-    ``strict`` fails on them.
+    Archives whose ``file_name`` is ``refused`` are left out, and withdrawn if they were unpacked before.
+    Unreadable ones are listed in the ledger with their error and no members; ``strict`` fails on them.
     """
     ledger = Output(landed.sparkSession, folder / LEDGER)
-    pending = top_level_archives(landed)
-    earlier = [folder / name for name in folder.names() if name.startswith(_FILES)]
-    files = folder.new_folder(_FILES)
-    receipts = folder / RECEIPTS / (files.name if force else f"after-{ledger.release_number()}")
-    with scratch_scope():
-        if force or not ledger.exists():
-            ledger.replace(_unpack_whole(pending, files, receipts))
-        else:
-            known = ledger.read()
-            pending = pending.join(known, ["file_name", "size"], "left_anti")
-            if not pending.isEmpty():
-                fresh = _unpack_whole(pending, files, receipts)
-                ledger.replace(known.join(fresh, "file_name", "left_anti").unionByName(fresh))
-    if force:
-        for replaced in earlier:
-            replaced.discard()
+    archives = with_digests(at_top_level(landed, ".zip"))
+    if refused is None:
+        refused = archives.select("file_name").limit(0)
+    archives = archives.join(refused, "file_name", "left_anti")
+    afresh = force or not ledger.exists()
+    # A stopped run's staging folder is used again, for the sake of the archives that it has finished.
+    stopped = None if afresh else ledger.notes().get("staging")
+    staging = folder / stopped if stopped else folder.new_folder(_UNPACKING)
+    # The ledger is marked as unfinished, and cut down to what stays, before any folder changes.
+    unfinished = {"finished": False, "staging": staging.name}
+    if afresh:
+        ledger.clear(BLOCK_SCHEMA, unfinished)
+    else:
+        known = ledger.read()
+        fresh = archives.join(known, ["file_name", "actual_md5"], "left_anti")
+        changed = fresh.select("file_name").union(refused.join(known, "file_name", "left_semi"))
+        if not changed.isEmpty():
+            ledger.replace(known.join(changed, "file_name", "left_anti"), notes=unfinished)
+        archives = archives.join(ledger.read(), "file_name", "left_anti")
+    if not ledger.notes()["finished"]:
+        files = folder / FILES
+        is_ours = afresh and (files.discard() or not files.exists())
+        files.make_folder()
+        with scratch_scope():
+            _unpack_and_list(archives, ledger, staging, folder, is_empty=is_ours)
+        staging.discard()
+        if is_ours:
+            files.mark_as_own()
     entries = ledger.read()
     _report_unreadable(entries, strict)
     return entries
@@ -63,11 +79,19 @@ def inventory(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _unpack_whole(archives: DataFrame, files: Location, receipts: Location) -> DataFrame:
-    """The blocks of each archive, or only its errors if any part of it cannot be read."""
-    blocks = materialise(unpack(archives, files.uri, receipts.uri))
+def _unpack_and_list(
+    archives: DataFrame, ledger: Output, staging: Location, folder: Location, is_empty: bool
+) -> None:
+    """Add each archive's blocks to the ledger, or only its errors if any part of it cannot be read."""
+    files, retired = folder / FILES, folder / RETIRED
+    blocks = materialise(unpack(archives, staging.uri, files.uri))
     errors = blocks.where("error IS NOT NULL")
-    return blocks.join(errors.select("file_name"), "file_name", "left_anti").unionByName(errors)
+    readable = blocks.join(errors, "file_name", "left_anti")
+    kept = move_into_place(readable, staging.uri, files.uri, retired.uri)
+    entries = ledger.read().unionByName(readable).unionByName(errors)
+    if not is_empty and kept + retire_unlisted(entries, files.uri, retired.uri):
+        log.warning("Replaced files of earlier runs are kept in %s until you delete them", retired)
+    ledger.replace(entries, notes={"finished": True})
 
 
 def _report_unreadable(ledger: DataFrame, strict: bool) -> None:

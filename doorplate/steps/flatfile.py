@@ -5,31 +5,64 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.errors import OutputConflictError
+from doorplate.layouts import FLATFILE_TABLES
 from doorplate.plans import flatfile, reports
 from doorplate.plans.flatfile import FlatfileOptions
 from doorplate.plans.gazetteer import Gazetteer
-from doorplate.session import literal_rows
+from doorplate.session import side_by_side
 from doorplate.sources.chunks import ChunkedOutput, check_chunks, in_chunks
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location, materialise, scratch_scope
+from doorplate.sources.tables import read_tables, table_versions
 
 log = logging.getLogger(__name__)
 
 SORT_ORDER = ("uprn", "source", "variant_label", "address_concat")
 
 
-def flatfile_output(spark: SparkSession, folder: Location | str | None = None) -> ChunkedOutput:
-    return ChunkedOutput(Output(spark, folder), ["uprn"])
+def flatfile_output(
+    spark: SparkSession,
+    folder: Location | str | None = None,
+    chunk_folder: str | None = None,
+    read_only: bool = False,
+) -> ChunkedOutput:
+    return ChunkedOutput(Output(spark, folder, part_folder=chunk_folder, read_only=read_only), ["uprn"])
 
 
-def options_of(target: ChunkedOutput) -> FlatfileOptions:
-    """The options that a flatfile was started with, which all later rows must share."""
-    return FlatfileOptions(**target.notes()["options"])
+def options_of(
+    output: Output, scheme: str | None = None, tidy_spaces: bool | None = None
+) -> FlatfileOptions:
+    """The given options. One that is not given stays as the output was written, or takes its default."""
+    given = {"preferred_scheme": scheme, "tidy_spaces": tidy_spaces}
+    chosen = {name: value for name, value in given.items() if value is not None}
+    return FlatfileOptions(**output.notes().get("options", {}) | chosen)
+
+
+def write_from_folder(
+    data_dir: str,
+    target: ChunkedOutput,
+    chunks: int,
+    options: FlatfileOptions = FlatfileOptions(),
+    force: bool = False,
+    only: Sequence[int] | None = None,
+) -> list[int]:
+    """Do as ``write_chunks`` for the tables of a folder, and start afresh if those have changed."""
+    spark = target.output.spark
+    gazetteer = Gazetteer(read_tables(spark, data_dir, FLATFILE_TABLES))
+    versions = table_versions(spark, data_dir, FLATFILE_TABLES)
+    if not force and is_outdated(target.output, versions):
+        log.warning("The tables have changed since %s was written, so it is built again", target.output.root)
+        force = True
+    return write_chunks(gazetteer, target, chunks, options, force, only, versions)
+
+
+def is_outdated(output: Output, versions: list[str] | None) -> bool:
+    """Whether an output is known to come from other versions of the tables."""
+    return versions is not None and output.notes().get("versions") not in (None, versions)
 
 
 def write_chunks(
@@ -39,6 +72,7 @@ def write_chunks(
     options: FlatfileOptions = FlatfileOptions(),
     force: bool = False,
     only: Sequence[int] | None = None,
+    versions: list[str] | None = None,
 ) -> list[int]:
     """Build the unfinished chunks in one pass, and return their numbers.
 
@@ -53,22 +87,37 @@ def write_chunks(
             raise OutputConflictError(
                 f"{target.output.root} has {target.chunk_count()} chunks; force a change to {chunks}"
             )
-        wanted, options = sorted(set(wanted) - set(target.finished())), options_of(target)
+        _require_same_options(target.output, options)
+        wanted = sorted(set(wanted) - set(target.finished()))
     if not wanted:
         return []
+    whole = gazetteer
     if len(wanted) < chunks:
         gazetteer = gazetteer.subset(lambda table: in_chunks(table, "uprn", chunks, wanted))
     with scratch_scope():
-        rows = flatfile.build(gazetteer, options)
+        rows, _ = side_by_side(
+            target.output.spark,
+            lambda: flatfile.build(gazetteer, options),
+            lambda: _warn_of_unused_scheme(whole, options),
+        )
         if afresh:
-            target.replace(rows, chunks, wanted, {"options": asdict(options)})
+            target.replace(rows, chunks, wanted, {"options": asdict(options), "versions": versions})
         else:
             target.replace_chunks(rows, wanted)
-    if force and (left := target.output.prune()):
-        log.info("%d folders of earlier runs in %s are no longer read", len(left), target.output.root)
     return wanted
 
 
+def _require_same_options(output: Output, options: FlatfileOptions) -> None:
+    if options_of(output) != options:
+        raise OutputConflictError(f"{output.root} has {options_of(output)}; force a change to {options}")
+
+
+def _warn_of_unused_scheme(gazetteer: Gazetteer, options: FlatfileOptions) -> None:
+    classifications = gazetteer["classification"]
+    if classifications.where(classifications["class_scheme"] == options.preferred_scheme).isEmpty():
+        log.warning("No classification is in the preferred scheme %r", options.preferred_scheme)
+
+
 def write_sorted(
     gazetteer: Gazetteer,
     output: Output,
@@ -82,7 +131,9 @@ def write_sorted(
     """
     if force or not output.exists():
         with scratch_scope():
-            output.replace(materialise(flatfile.build(gazetteer, options)).orderBy(*SORT_ORDER))
+            rows = materialise(flatfile.build(gazetteer, options))
+            output.replace(rows.orderBy(*SORT_ORDER), notes={"options": asdict(options)})
+    _require_same_options(output, options)
 
 
 def read_sorted(output: Output) -> DataFrame:
@@ -90,9 +141,9 @@ def read_sorted(output: Output) -> DataFrame:
     rows = output.read().selectExpr(
         "*", "_metadata.file_name AS file_name", "_metadata.row_index AS row_index"
     )
-    files = sorted(rows.groupBy("file_name").count().collect())
-    starts = zip((name for name, _ in files), accumulate((size for _, size in files), initial=1))
-    first_positions = literal_rows(output.spark, starts, "file_name string, first_position bigint")
+    first_positions = rows.groupBy("file_name").count().selectExpr(
+        "file_name", "1 - count + sum(count) OVER (ORDER BY file_name) AS first_position"
+    )
     return rows.join(first_positions, "file_name").selectExpr(
         *flatfile.COLUMNS, "first_position + row_index AS position"
     )

@@ -12,7 +12,7 @@ from doorplate.plans import flatfile
 from doorplate.plans.changes import ChangeSet, affected_properties
 from doorplate.plans.flatfile import FlatfileOptions
 from doorplate.plans.gazetteer import Gazetteer
-from doorplate.session import concurrently, side_by_side
+from doorplate.session import concurrently
 from doorplate.sources.chunks import ChunkedOutput
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location, materialise
@@ -39,15 +39,11 @@ def merge_tables(
 
 
 def merge_and_trace(
-    changes: ChangeSet, stored: Mapping[str, DataFrame], folder: Location
+    changes: ChangeSet, stored: Mapping[str, DataFrame]
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The merged tables, and the properties that the changes affect."""
-    merged, affected = side_by_side(
-        changes.rows.sparkSession,
-        lambda: merge_tables(changes, stored, folder),
-        lambda: materialise(affected_properties(changes, stored)),
-    )
-    return merged, affected
+    """The merged tables, which are not written, and the properties that the changes affect."""
+    merged = {table: changes.apply(table, rows) for table, rows in stored.items()}
+    return merged, materialise(affected_properties(changes, stored))
 
 
 def flatfile_rows_of(
@@ -61,4 +57,4 @@ def flatfile_rows_of(
 
 def rebuild_properties(target: ChunkedOutput, affected: DataFrame, tables: Mapping[str, DataFrame]) -> None:
     """Replace the flatfile rows of the affected properties with what ``tables`` now give."""
-    target.replace_keys(affected, flatfile_rows_of(affected, tables, options_of(target)))
+    target.replace_keys(affected, flatfile_rows_of(affected, tables, options_of(target.output)))

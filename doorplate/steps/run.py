@@ -1,58 +1,30 @@
-"""From landed archives to the flatfile: one named step, or all in order."""
+"""From landed archives to the flatfile: one named step, or all in order.
+
+Each step notes what it was made from. A rerun keeps finished output for as long as that is unchanged,
+so an archive or manifest that lands late reaches the flatfile with the next run.
+"""
 
 from __future__ import annotations
 
 import logging
 import time
+from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from doorplate.layouts import FLATFILE_TABLES
 from doorplate.plans import reports
-from doorplate.plans.gazetteer import Gazetteer
 from doorplate.settings import Settings
-from doorplate.sources.landed import read_landed, read_manifests
+from doorplate.sources.landed import read_landed, read_manifests, with_digests
 from doorplate.sources.outputs import Output
-from doorplate.sources.tables import read_tables
-from doorplate.sources.volumes import read_volumes
+from doorplate.sources.volumes import extraction_edition, read_volumes
 from doorplate.steps.extract import extract
-from doorplate.steps.flatfile import flatfile_output, write_chunks
-from doorplate.steps.split import split
-from doorplate.steps.verify import require_no_mismatch, verify, without_mismatches
+from doorplate.steps.flatfile import flatfile_output, write_from_folder
+from doorplate.steps.split import split, split_outputs
+from doorplate.steps.verify import mismatches, require_no_mismatch, verify
 
 log = logging.getLogger(__name__)
 
-
-def _verify(spark: SparkSession, settings: Settings, force: bool) -> None:
-    downloads = settings.folder("downloads")
-    output = Output(spark, settings.target(spark, "verified", force))
-    verdicts = verify(read_landed(spark, downloads), read_manifests(spark, downloads), output, force)
-    if settings.strict:
-        require_no_mismatch(verdicts)
-
-
-def _extract(spark: SparkSession, settings: Settings, force: bool) -> None:
-    landed = read_landed(spark, settings.folder("downloads"))
-    verdicts = Output(spark, settings.folder("verified"))
-    if verdicts.exists():
-        landed = without_mismatches(landed, verdicts.read())
-    extract(landed, settings.target(spark, "extracted", force), force, settings.strict)
-
-
-def _split(spark: SparkSession, settings: Settings, force: bool) -> None:
-    folder = settings.target(spark, "tables", force)
-    lines = read_volumes(spark, settings.folder("extracted"))
-    split(lines, folder, settings.table_format, force, settings.strict)
-
-
-def _flatfile(spark: SparkSession, settings: Settings, force: bool) -> None:
-    target = flatfile_output(spark, settings.target(spark, "flatfile", force))
-    gazetteer = Gazetteer(read_tables(spark, settings.folder("tables"), FLATFILE_TABLES))
-    write_chunks(gazetteer, target, settings.chunks, settings.options, force)
-    log.info("Variant statistics: %s", reports.statistics(target.read()).first().asDict())
-
-
-STEPS = {"verify": _verify, "extract": _extract, "split": _split, "flatfile": _flatfile}
+STEPS = ("verify", "extract", "split", "flatfile")
 
 
 def run(spark: SparkSession, settings: Settings, *steps: str, force: bool = False) -> None:
@@ -60,7 +32,47 @@ def run(spark: SparkSession, settings: Settings, *steps: str, force: bool = Fals
     unknown = [step for step in steps if step not in (*STEPS, "all")]
     if unknown:
         raise ValueError(f"Unknown step {unknown[0]!r}; choose from {', '.join(STEPS)} or all")
+    this_run = _Run(spark, settings, force)
     for step in STEPS if not steps or "all" in steps else steps:
         started = time.perf_counter()
-        STEPS[step](spark, settings, force)
+        getattr(this_run, step)()
         log.info("Step %s took %.1f s", step, time.perf_counter() - started)
+
+
+class _Run:
+    """The steps of one run, which share the digests of the landed files and the verdicts on them."""
+
+    def __init__(self, spark: SparkSession, settings: Settings, force: bool):
+        self._spark, self._settings, self._force = spark, settings, force
+        self._verdicts: DataFrame | None = None
+
+    @cached_property
+    def _landed(self) -> DataFrame:
+        return with_digests(read_landed(self._spark, self._settings.folder("downloads")))
+
+    def verify(self) -> None:
+        output = Output(self._spark, self._settings.target(self._spark, "verified", self._force))
+        manifests = read_manifests(self._spark, self._settings.folder("downloads"))
+        self._verdicts = verify(self._landed, manifests, output, self._force)
+        if self._settings.strict:
+            require_no_mismatch(self._verdicts)
+
+    def extract(self) -> None:
+        """No archive is unpacked unverified, even when this step is run alone."""
+        folder = self._settings.target(self._spark, "extracted", self._force)
+        if self._verdicts is None:
+            self.verify()
+        extract(self._landed, folder, self._force, self._settings.strict, mismatches(self._verdicts))
+
+    def split(self) -> None:
+        spark, settings = self._spark, self._settings
+        folder, extracted = settings.target(spark, "tables", self._force), settings.folder("extracted")
+        outputs = split_outputs(spark, folder, settings.table_format, settings.table_folder)
+        source = extraction_edition(spark, extracted)
+        split(read_volumes(spark, extracted), outputs, self._force, settings.strict, source)
+
+    def flatfile(self) -> None:
+        spark, settings = self._spark, self._settings
+        target = flatfile_output(spark, settings.target(spark, "flatfile", self._force), settings.chunk_folder)
+        write_from_folder(settings.folder("tables"), target, settings.chunks, settings.options, self._force)
+        log.info("Variant statistics: %s", reports.statistics(target.read()).first().asDict())

@@ -54,47 +54,43 @@ class SortedLines:
 
 
 def split_outputs(
-    spark: SparkSession, folder: Location, file_format: FileFormat = TABLE_FORMAT
+    spark: SparkSession, folder: Location, file_format: FileFormat = TABLE_FORMAT, table_folder: str = "{}"
 ) -> dict[str, Output]:
-    return {name: Output(spark, folder / name, file_format) for name in DESTINATIONS}
+    names = {table: table_folder.format(table) for table in LAYOUTS} | {QUARANTINE: QUARANTINE}
+    return {table: Output(spark, folder / name, file_format) for table, name in names.items()}
 
 
 def split(
     lines: DataFrame,
-    folder: Location,
-    file_format: FileFormat = TABLE_FORMAT,
+    outputs: dict[str, Output],
     force: bool = False,
     strict: bool = False,
+    source: str | None = None,
 ) -> DataFrame:
     """Write the tables that are not finished, or all if forced, and return the counts of each.
 
-    An absent record type gives an empty table with its full schema. The step fails unless each
-    table's rows and quarantined lines, as read back, add up to the lines that went in.
+    Tables made from another ``source`` are not finished. An absent record type gives an empty table
+    with its full schema. The step fails unless each table's rows and quarantined lines, as read back,
+    add up to the lines that went in.
     """
-    spark = lines.sparkSession
-    outputs = split_outputs(spark, folder, file_format)
-    generations = {name: _generation(output) for name, output in outputs.items()}
-    newest = max(generations.values())
-    wanted = newest + 1 if force else max(newest, 1)
-    pending = {name: output for name, output in outputs.items() if generations[name] < wanted}
+    notes = {name: output.notes() for name, output in outputs.items()}
+    # Each forced split has a new number, so that one that was stopped is completed as well.
+    newest = max(each.get("generation", 0) for each in notes.values())
+    origin = {"generation": newest + 1 if force else max(newest, 1), "source": source}
+    pending = {name: output for name, output in outputs.items() if not origin.items() <= notes[name].items()}
     if pending:
-        write_tables(lines, pending, strict, wanted)
+        write_tables(lines, pending, strict, **origin)
     elif strict:
         _reject(outputs[QUARANTINE].read())
-    if force:
-        for output in outputs.values():
-            output.prune()
-    return _reconcile(spark, outputs)
-
-
-def _generation(output: Output) -> int:
-    """Each forced split has a new number, so that one that was stopped is completed as well."""
-    release = output.release()
-    return release.notes["generation"] if release else 0
+    return _reconcile(lines.sparkSession, outputs)
 
 
 def write_tables(
-    lines: DataFrame, outputs: dict[str, Output], strict: bool = False, generation: int = 1
+    lines: DataFrame,
+    outputs: dict[str, Output],
+    strict: bool = False,
+    generation: int = 1,
+    source: str | None = None,
 ) -> None:
     """Write some of the destinations. Each is published by itself, with its count of input lines."""
     with scratch_scope():
@@ -103,7 +99,7 @@ def write_tables(
             _reject(sorted_lines.rows(QUARANTINE))
 
         def write(name: str) -> None:
-            notes = {"lines": sorted_lines.counts[name], "generation": generation}
+            notes = {"lines": sorted_lines.counts[name], "generation": generation, "source": source}
             outputs[name].replace(sorted_lines.rows(name), notes=notes)
 
         concurrently(lines.sparkSession, write, outputs)
@@ -134,7 +130,7 @@ def read_back_counts(outputs: dict[str, Output]) -> dict[str, tuple[int, int]]:
 def _reconcile(spark: SparkSession, outputs: dict[str, Output]) -> DataFrame:
     report = []
     for table, (written, bad) in read_back_counts(outputs).items():
-        lines = outputs[table].release().notes["lines"]
+        lines = outputs[table].notes()["lines"]
         summary = f"{table}: {lines} lines, {written} rows written, {bad} lines quarantined"
         if lines != written + bad:
             raise ReconciliationError(summary)

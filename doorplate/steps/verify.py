@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from doorplate.errors import DamagedSupplyError
 from doorplate.plans import manifests as listings
-from doorplate.sources.landed import digests
+from doorplate.sources.landed import with_digests
 from doorplate.sources.outputs import Output
 
 log = logging.getLogger(__name__)
@@ -20,35 +20,28 @@ def audit(landed: DataFrame, manifests: DataFrame) -> DataFrame:
     count, first = unreadable.selectExpr("count(*)", "min(version_id)").first()
     if count:
         log.warning("%d manifests are not valid JSON, starting with version %s", count, first)
-    return listings.compare_checksums(manifests, digests(landed))
+    return listings.compare_checksums(manifests, with_digests(landed).select("file_name", "actual_md5"))
 
 
 def verify(landed: DataFrame, manifests: DataFrame, output: Output, force: bool = False) -> DataFrame:
-    """Write and return the audit. It is kept while the manifests and the files' sizes stay the same."""
-    inputs = _fingerprint(landed, manifests)
-    release = output.release()
-    if force or release is None or release.notes["inputs"] != inputs:
-        output.replace(audit(landed, manifests), notes={"inputs": inputs})
+    """Audit the files as they are now, and return the verdicts. Unchanged ones are not written again."""
+    verdicts = audit(landed, manifests)
+    if force or not output.exists() or _differ(verdicts, output.read()):
+        output.replace(verdicts)
     return output.read()
 
 
 def require_no_mismatch(verdicts: DataFrame) -> DataFrame:
     """The verdicts, unless one of them is a mismatch."""
-    if mismatch := _mismatches(verdicts).first():
+    if mismatch := mismatches(verdicts).first():
         raise DamagedSupplyError(f"{mismatch.file_name} does not have its listed checksum")
     return verdicts
 
 
-def without_mismatches(landed: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Set aside each file that any manifest contradicts. Unverified and unlisted files stay."""
-    return landed.join(_mismatches(verdicts), "file_name", "left_anti")
-
-
-def _mismatches(verdicts: DataFrame) -> DataFrame:
+def mismatches(verdicts: DataFrame) -> DataFrame:
+    """The ``file_name`` of each file that a manifest contradicts."""
     return verdicts.where("status = 'mismatch'").select("file_name")
 
 
-def _fingerprint(landed: DataFrame, manifests: DataFrame) -> int | None:
-    files = landed.selectExpr("xxhash64(file_name, size) AS mark")
-    marks = files.union(manifests.selectExpr("xxhash64(version_id, manifest)"))
-    return marks.selectExpr("bit_xor(mark)").first()[0]
+def _differ(left: DataFrame, right: DataFrame) -> bool:
+    return not left.exceptAll(right).union(right.exceptAll(left)).isEmpty()

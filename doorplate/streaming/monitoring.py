@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil, sqrt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,8 +30,6 @@ _COUNT_SCHEMA = (
 )
 _BURST_SCHEMA = "uprn bigint, first_at timestamp_ntz, last_at timestamp_ntz, changes bigint"
 
-_JOIN_LANES = 4
-
 
 def _digest(line: str) -> str:
     """SQL for what the state holds in place of a line's text."""
@@ -59,21 +59,12 @@ def start_counts(
         .groupBy(F.expr("date(issued_at) AS issue_date"), "table_name", "change_type")
         .agg(F.expr("count(*) AS deliveries"), F.expr(f"count_if({late}) AS late_deliveries"))
     )
-
-    def publish(batch: DataFrame, _: int) -> None:
-        output.replace(batch)
-        output.prune(keep=2)
-
-    return for_each_batch(counts, publish, folder, interval, "complete", read_once=True)
-
-
-def _bursts_output(spark: SparkSession, folder: Location) -> ChunkedOutput:
-    return ChunkedOutput(Output(spark, folder / "bursts"), ["uprn"])
+    return for_each_batch(counts, lambda batch, _: output.replace(batch), folder, interval, "complete", read_once=True)
 
 
-def read_bursts(spark: SparkSession, folder: Location) -> DataFrame:
+def bursts_output(spark: SparkSession, folder: Location) -> ChunkedOutput:
     """The table that ``start_bursts`` keeps."""
-    return _bursts_output(spark, folder).read().drop("chunk")
+    return ChunkedOutput(Output(spark, folder / "bursts"), ["uprn"])
 
 
 def start_bursts(
@@ -89,22 +80,18 @@ def start_bursts(
     extend a burst or join two.
     """
     spark = feed.sparkSession
-    bursts = _bursts_output(spark, folder)
+    bursts = bursts_output(spark, folder)
     if not bursts.output.exists():
         bursts.replace(literal_rows(spark, [], _BURST_SCHEMA), chunks or task_count(spark))
     delivered = changes.usable(feed).where("uprn IS NOT NULL")
     edits = each_once(delivered.selectExpr("uprn", "issued_at", _digest("delivered_line")))
 
     def merge(batch: DataFrame, number: int) -> None:
-        if bursts.notes().get("batch") == number:
+        if bursts.amendments.notes().get("batch") == number:
             return
         touched, edited = bursts.find(batch.select("uprn").distinct())
-        stored = bursts.read(touched).drop("chunk")
-        reopened = lookup(stored, edited, "uprn", "left_semi").unionByName(batch)
-        merged = _merge_bursts(reopened, gap_minutes)
-        untouched = lookup(stored, edited, "uprn", "left_anti")
-        bursts.replace_chunks(untouched.unionByName(merged), touched, {"batch": number})
-        bursts.output.prune(keep=2)
+        reopened = lookup(bursts.read(touched).drop("chunk"), edited, "uprn", "left_semi")
+        bursts.replace_keys(edited, _merge_bursts(reopened.unionByName(batch), gap_minutes), {"batch": number})
 
     singles = edits.selectExpr("uprn", "issued_at AS first_at", "issued_at AS last_at", "1L AS changes")
     return for_each_batch(singles, merge, folder, interval)
@@ -125,16 +112,26 @@ def _merge_bursts(bursts: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
+def _lanes(spark: SparkSession, folder: Location) -> int:
+    """The side of a grid with a cell for each task. The state depends on it, so the first start fixes it."""
+    saved = folder / "_lanes"
+    if not saved.exists():
+        saved.create(str(ceil(sqrt(task_count(spark)))).encode())
+    return int(saved.read_text())
+
+
 def start_postal_lag(
     feed: DataFrame, folder: Location, interval: str | None = None, within_days: int = 30
 ) -> StreamingQuery:
     """Append each new property with each delivery point that follows it within ``within_days``.
 
-    Either side may arrive first. They are joined by property, period and lane, which spreads a hot
-    property over tasks and spares a delivery point the registrations of other months.
+    Either side may arrive first. They are joined by property and period, which spares a delivery point
+    the registrations of other months. A registration takes a row of a grid and a delivery point a
+    column, so the pairs of a hot property are spread over all tasks.
     """
-    limit = within_days * DAY
+    limit, lanes = within_days * DAY, _lanes(feed.sparkSession, folder)
     period = f"floor(micros / {limit + DAY})"
+    own_lane, every_lane = f"pmod(hash(record_key, micros), {lanes})", f"explode(sequence(0, {lanes - 1}))"
 
     def inserts(table: str) -> DataFrame:
         new = changes.usable(feed, [table]).where("change_type = 'I' AND uprn IS NOT NULL")
@@ -147,7 +144,8 @@ def start_postal_lag(
         .selectExpr(
             "uprn",
             "period",
-            f"explode(sequence(0, {_JOIN_LANES - 1})) AS lane",
+            f"{own_lane} AS grid_row",
+            f"{every_lane} AS grid_column",
             "issued_at AS registered_at",
             "micros AS since",
         )
@@ -155,13 +153,14 @@ def start_postal_lag(
     posted = inserts("delivery_point").selectExpr(
         "uprn",
         f"{period} AS period",
-        f"pmod(hash(record_key, micros), {_JOIN_LANES}) AS lane",
+        f"{every_lane} AS grid_row",
+        f"{own_lane} AS grid_column",
         "bigint(record_key) AS udprn",
         "issued_at AS postal_at",
         "micros",
     )
     pairs = (
-        registered.join(posted, ["uprn", "period", "lane"])
+        registered.join(posted, ["uprn", "period", "grid_row", "grid_column"])
         .where(f"micros - since BETWEEN 0 AND {limit}")
         .selectExpr(
             "uprn", "udprn", "registered_at", "postal_at", f"(micros - since) DIV {MINUTE} AS lag_minutes"

@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from doorplate.operators.joins import broadcast_if_few, lookup
+from doorplate.operators.joins import lookup
 from doorplate.plans import exports, matching
 from doorplate.session import literal_rows
+from doorplate.sources.chunks import ChunkedOutput, chunks_for
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location, scratch_scope
 from doorplate.streaming.sinks import for_each_batch
@@ -28,24 +29,28 @@ def read_answers(spark: SparkSession, folder: Location) -> DataFrame:
 
 
 def start_matching(
-    requests: DataFrame, flatfile: Callable[[], DataFrame], folder: Location, interval: str | None = None
+    requests: DataFrame,
+    flatfile: Callable[[], DataFrame],
+    folder: Location,
+    interval: str | None = None,
+    chunks: int | None = None,
 ) -> StreamingQuery:
     """Append one answer per request, with the primary address and use of a matched property.
 
-    On the first start, all possible answers from ``flatfile()`` are written to an index. A batch
-    then sends its keys to the index, which is scanned where it lies and never shuffled for it.
+    On the first start, all possible answers from ``flatfile()`` are written to an index in chunks by key.
+    A batch sends its keys to just the chunks that they fall in, which are never shuffled for it.
     """
     spark = requests.sparkSession
-    index, answers = Output(spark, folder / "index"), Output(spark, folder / "answers")
-    if not index.exists():
+    index, answers = ChunkedOutput(Output(spark, folder / "index"), ["key_hash"]), Output(spark, folder / "answers")
+    if not index.output.exists():
         with scratch_scope():
-            index.replace(_possible_answers(flatfile()))
+            rows = flatfile()
+            index.replace(_possible_answers(rows), chunks or chunks_for(rows))
 
     def answer(batch: DataFrame, number: int) -> None:
-        asked = matching.with_match_key(batch, "address_text").selectExpr(_KEY_HASH).distinct()
-        entries = index.read().join(broadcast_if_few(asked, batch.count()), "key_hash", "left_semi")
-        found = matching.match_exactly(batch, entries, "primary_address", "classification_code")
-        answers.append(found, f"batch-{number}")
+        touched, asked = index.find(matching.with_match_key(batch, "address_text").selectExpr(_KEY_HASH).distinct())
+        entries = index.read(touched).join(asked, "key_hash", "left_semi")
+        answers.append(matching.match_exactly(batch, entries, "primary_address", "classification_code"), number)
 
     return for_each_batch(requests, answer, folder, interval)
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from doorplate.session import concurrently
-from doorplate.sources.storage import Location
+from doorplate.sources.outputs import Output
+from doorplate.sources.storage import Location, scratch_scope
+from doorplate.sources.volumes import lines_of
 from doorplate.steps.split import SortedLines, split_outputs
 from doorplate.streaming.sinks import for_each_batch
 
@@ -14,19 +18,40 @@ from doorplate.streaming.sinks import for_each_batch
 def start_split(lines: DataFrame, folder: Location, interval: str | None = None) -> StreamingQuery:
     """Append each batch of raw lines to the twelve tables and the quarantine below ``folder``.
 
-    A batch is a named part of each table, so one that is replayed reaches only the tables that it
-    had not reached before.
+    Each table notes its last batch, so one that is replayed reaches only the tables that it had not
+    reached before.
     """
-    spark = lines.sparkSession
-    outputs = split_outputs(spark, folder)
+    outputs = split_outputs(lines.sparkSession, folder)
+    return for_each_batch(lines, partial(_append, outputs, "batch"), folder, interval, read_once=True)
+
+
+def split_listed_files(files: DataFrame, folder: Location) -> None:
+    """Append, once each, listed volumes that no stream picks up. Call this while the stream is at rest.
+
+    New files are recorded as a batch before they are read, so a batch that was stopped is completed.
+    """
+    spark = files.sparkSession
+    outputs, taken = split_outputs(spark, folder), Output(spark, folder / "_listed")
+
+    def complete_last_batch() -> None:
+        if (number := taken.notes().get("batch", 0)) > taken.notes().get("completed", 0):
+            with scratch_scope():
+                _append(outputs, "listed", lines_of(taken.read().where(f"batch = {number}")), number)
+            taken.append(taken.read().limit(0), number, "completed")
+
+    complete_last_batch()
+    fresh = files.join(taken.read(), "file_name", "left_anti") if taken.exists() else files
+    if not fresh.isEmpty():
+        number = taken.notes().get("batch", 0) + 1
+        taken.append(fresh.selectExpr("*", f"{number} AS batch"), number)
+        complete_last_batch()
 
-    def apply(batch: DataFrame, number: int) -> None:
-        sorted_lines = SortedLines(batch)
 
-        def append(name: str) -> None:
-            if sorted_lines.counts[name] or not outputs[name].exists():
-                outputs[name].append(sorted_lines.rows(name), f"batch-{number}")
+def _append(outputs: dict[str, Output], series: str, lines: DataFrame, number: int) -> None:
+    sorted_lines = SortedLines(lines)
 
-        concurrently(spark, append, outputs)
+    def append(name: str) -> None:
+        if sorted_lines.counts[name] or not outputs[name].exists():
+            outputs[name].append(sorted_lines.rows(name), number, series)
 
-    return for_each_batch(lines, apply, folder, interval, read_once=True)
+    concurrently(lines.sparkSession, append, outputs)

@@ -2,8 +2,8 @@
 
 Spark's state holds the last change of every record and emits it whenever the record is touched.
 A change that arrives late or twice thus only repeats the winner, and applying that again does
-nothing. Tables are kept in chunks by key, and a batch rewrites only the chunks that it touches.
-Unless a chunk count is given, it follows the size of each table.
+nothing. Tables are kept in chunks by key. A batch writes only an amendment, and amendments are folded
+into the chunks now and then. Unless a chunk count is given, it follows the size of each table.
 """
 
 from __future__ import annotations
@@ -19,16 +19,13 @@ from doorplate.plans.changes import ChangeSet
 from doorplate.plans.flatfile import FlatfileOptions
 from doorplate.plans.gazetteer import Gazetteer
 from doorplate.session import concurrently, side_by_side
-from doorplate.sources.chunks import ChunkedOutput
+from doorplate.sources.chunks import ChunkedOutput, chunks_for
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location
 from doorplate.steps.flatfile import flatfile_output, write_chunks
 from doorplate.steps.merge import rebuild_properties
 from doorplate.streaming.sinks import for_each_batch
 
-# The release before the newest stays on disk for readers that are still on it.
-_RELEASES_KEPT = 2
-
 
 def table_copy(spark: SparkSession, folder: Location, table: str) -> ChunkedOutput:
     """The copy of a table that a stream below ``folder`` keeps current."""
@@ -61,8 +58,8 @@ def start_refresh(
     pending = Output(spark, folder / "affected")
 
     def build_once() -> None:
-        if not flatfile.output.exists():
-            write_chunks(Gazetteer(stored), flatfile, chunks or _chunks_for(stored["lpi"]), options)
+        count = chunks or flatfile.chunk_count(if_new=chunks_for(stored["lpi"]))
+        write_chunks(Gazetteer(stored), flatfile, count, options)
 
     copies, _ = side_by_side(spark, lambda: _copy_once(spark, stored, folder, chunks), build_once)
 
@@ -71,13 +68,10 @@ def start_refresh(
 
     def apply(batch: ChangeSet, number: int) -> None:
         # The list needs the rows that the merge overwrites, so it is saved first and reused on replay.
-        saved = pending.release()
-        if saved is None or saved.notes["batch"] != number:
+        if pending.notes().get("batch") != number:
             pending.replace(changes.affected_properties(batch, current()), notes={"batch": number})
         _merge(batch, copies)
         rebuild_properties(flatfile, pending.read(), current())
-        flatfile.output.prune(_RELEASES_KEPT)
-        pending.prune()
 
     return _on_changes(feed, copies, apply, folder, interval)
 
@@ -88,17 +82,12 @@ def _copy_once(
     def copy(table: str) -> ChunkedOutput:
         target = table_copy(spark, folder, table)
         if not target.output.exists():
-            target.replace(stored[table], chunks or _chunks_for(stored[table]))
+            target.replace(stored[table], chunks or chunks_for(stored[table]))
         return target
 
     return concurrently(spark, copy, stored)
 
 
-def _chunks_for(table: DataFrame) -> int:
-    """A scan has one partition for every 128 MB or so, which is a good size for a chunk."""
-    return max(table.rdd.getNumPartitions(), 1)
-
-
 def _on_changes(
     feed: DataFrame,
     copies: Mapping[str, ChunkedOutput],
@@ -115,6 +104,5 @@ def _on_changes(
 def _merge(batch: ChangeSet, copies: Mapping[str, ChunkedOutput]) -> None:
     def merge(table: str) -> None:
         copies[table].replace_keys(batch.keys(table), batch.upserts(table))
-        copies[table].output.prune(_RELEASES_KEPT)
 
-    concurrently(batch.rows.sparkSession, merge, copies)
+    concurrently(batch.rows.sparkSession, merge, batch.tables)

@@ -67,3 +67,26 @@ def match_requests_fuzzy(data_dir: str) -> list[tuple]:
         best = min(scored, key=lambda pair: (-pair[1], pair[0]), default=(None, None))
         rows.append((request["request_id"], *best))
     return rows
+
+
+def geocode_requests(data_dir: str) -> list[tuple]:
+    database = connect(data_dir)
+    variants, exact = (stated(database, name).to_pylist() for name in ("keyed_variants", "match_requests_exact"))
+    primaries = {row["uprn"]: (row["address_concat"], row["postcode"]) for row in stated(database, "primary_rows").to_pylist()}
+    centres = {key: (x, y, "postcode") for key, _, points, x, y in tuples(stated(database, "postcode_centres")) if points}
+    placed = database.sql(
+        """SELECT uprn, x_coordinate AS x, y_coordinate AS y FROM blpu
+           WHERE uprn IS NOT NULL AND isfinite(x) AND isfinite(y) AND (x <> 0 OR y <> 0) ORDER BY x DESC, y DESC"""
+    )
+    points = {uprn: (x, y, "property") for uprn, x, y in placed.fetchall()}
+    links = {request: ("fuzzy", uprn) for request, uprn, similarity in match_requests_fuzzy(data_dir) if (similarity or 0) >= 0.8}
+    links |= {r["request_id"]: (r["status"].replace("matched", "exact"), r["uprn"]) for r in exact if r["candidates"]}
+    postcodes, rows = {variant["postcode_key"] for variant in variants} - {None}, []
+    for request in stated(database, "keyed_requests").to_pylist():
+        method, uprn = links.get(request["request_id"], ("none", None))
+        if request["tokens"] and request["postcode_key"] not in postcodes:
+            distance, best = min((-jaccard(request["tokens"], v["tokens"]), v["uprn"]) for v in variants)
+            method, uprn = ("search", best) if distance <= -0.8 else (method, uprn)
+        position = points.get(uprn) or centres.get(request["postcode_key"], (None, None, None))
+        rows.append((request["request_id"], method, uprn, *primaries.get(uprn, (None, None)), *position))
+    return rows

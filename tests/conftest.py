@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from doorplate.jobs.publishing import build_flatfile
 from doorplate.session import build_session
+from doorplate.sources import storage
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
@@ -34,6 +35,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -66,6 +69,17 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
 
 
+@pytest.fixture
+def new_run(monkeypatch):
+    """Makes the library forget what it has written, as if the process had been restarted."""
+
+    def forget() -> None:
+        monkeypatch.setattr(storage, "_made_in_this_run", set())
+        monkeypatch.setattr(storage, "_published_in_this_run", {})
+
+    return forget
+
+
 @pytest.fixture
 def session_settings(spark):
     """Sets SQL options for one test."""

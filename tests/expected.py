@@ -27,6 +27,11 @@ def stated(database: duckdb.DuckDBPyConnection, name: str) -> pa.Table:
     return pa.table(database.sql(sql.statement(name)))
 
 
+def on_disk(folder: str | Path) -> pa.Table:
+    """What another tool finds in all Parquet files below a folder, hidden ones included."""
+    return pa.table(duckdb.connect().read_parquet(f"{folder}/**/*.parquet", hive_partitioning=False))
+
+
 def assert_same(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     """The same column names, types and bag of rows. Doubles may differ in their last digits."""
     found = actual.toArrow()

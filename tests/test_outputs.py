@@ -2,14 +2,15 @@
 
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from doorplate.errors import MissingInputError
+from doorplate.operators.graphs import follow_to_end
 from doorplate.sources.chunks import ChunkedOutput, in_chunks
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location, materialise, scratch_folder, scratch_scope
 from tests.builders import file_states, write_files
+from tests.expected import on_disk
 
 
 def ids(frame):
@@ -27,28 +28,50 @@ def test_a_failed_write_leaves_readers_on_the_last_release(spark, tmp_path):
     output.replace(spark.range(3))
     with pytest.raises(Exception, match="stopped"):
         output.replace(spark.range(0, 9, 1, 1).selectExpr("IF(id < 8, id, raise_error('stopped')) AS id"))
-    assert ids(output.read()) == [0, 1, 2]
+    assert ids(output.read()) == ids(spark.read.parquet(str(tmp_path))) == [0, 1, 2]
 
 
-def test_appending_a_part_again_does_nothing(spark, tmp_path):
-    output = Output(spark, tmp_path)
-    for part in ("first", "second", "second"):
-        output.append(spark.range(2), part)
-    assert ids(output.read()) == [0, 0, 1, 1]
+@pytest.mark.parametrize("by", [None, "side"])
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_stop_between_two_moves_is_completed_by_the_next_writer(spark, tmp_path, monkeypatch, new_run, by, moves):
+    def numbers(start):
+        return spark.range(start, start + 4, 1, 2).selectExpr("id", "string(id % 2) AS side")
+
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("stopped for the test")
+        move(*arguments)
+
+    Output(spark, tmp_path).replace(numbers(0), by)
+    move, allowed = Location.move_to, iter(range(moves))
+    with monkeypatch.context() as stopping, pytest.raises(OSError, match="stopped"):
+        stopping.setattr(Location, "move_to", move_or_stop)
+        Output(spark, tmp_path).replace(numbers(10), by)
+    new_run()
+    with pytest.raises(MissingInputError, match="being replaced"):
+        Output(spark, tmp_path, read_only=True).read()
+    assert ids(Output(spark, tmp_path).read()) == sorted(on_disk(tmp_path)["id"].to_pylist()) == [10, 11, 12, 13]
 
 
-def test_pruning_deletes_only_what_this_run_wrote(spark, tmp_path):
-    write_files(tmp_path, {"notes.txt": "keep", "write=earlier/part-0.parquet": "keep"})
-    foreign = file_states(tmp_path)
+def test_appending_a_batch_again_does_nothing_and_the_records_do_not_grow(spark, tmp_path):
     output = Output(spark, tmp_path)
-    output.replace(spark.range(1))
-    (first,) = output.paths()
-    output.replace(spark.range(2))
-    assert [folder.name for folder in output.prune()] == ["write=earlier"]
-    assert not local(first).exists()
-    assert not Location(spark, tmp_path).discard()
-    assert foreign.items() <= file_states(tmp_path).items()
-    assert ids(output.read()) == [0, 1]
+    for batch in (0, 1, 1, 2):
+        output.append(spark.range(batch, batch + 1), batch)
+    assert ids(output.read()) == ids(spark.read.parquet(str(tmp_path))) == [0, 1, 2]
+    assert len(list(tmp_path.glob("_releases/*.json"))) == 1 and not output.release().parts
+
+
+def test_replacing_deletes_only_what_this_run_wrote(spark, tmp_path, new_run, caplog):
+    write_files(tmp_path, {"notes.txt": "keep"})
+    Output(spark, tmp_path).replace(spark.range(1))
+    earlier = {path.read_bytes() for path in tmp_path.glob("*.parquet")}
+    new_run()
+    for size in (2, 3):
+        Output(spark, tmp_path).replace(spark.range(size))
+    assert {path.read_bytes() for path in tmp_path.glob("_retired/*/*.retired")} == earlier
+    assert caplog.text.count("_retired") == 1
+    assert not Location(spark, tmp_path).discard() and (tmp_path / "notes.txt").exists()
+    assert sorted(on_disk(tmp_path)["id"].to_pylist()) == [0, 1, 2]
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_gives_it_back(spark):
@@ -60,6 +83,13 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_gives_it_back(spark):
     assert local(kept.inputFiles()[0]).exists() and not local(scoped).exists()
 
 
+def test_only_the_last_pass_over_a_graph_stays_on_disk(spark):
+    scratch = local(scratch_folder(spark, "test")).parent
+    before = set(scratch.iterdir())
+    assert follow_to_end(spark.range(40).selectExpr("id AS node", "id + 1 AS target")).count() == 40
+    assert len(set(scratch.iterdir()) - before) == 1
+
+
 @pytest.mark.parametrize("chunks, number", [(0, 1), (-1, 1), (5, 0), (5, 6)])
 def test_impossible_chunks_are_rejected(spark, chunks, number):
     with pytest.raises(ValueError):
@@ -73,12 +103,24 @@ def test_chunks_are_disjoint_and_complete_apart_from_null_keys(spark, chunks):
     assert sorted(found) == list(range(50))
 
 
-def test_replacing_keys_rewrites_only_their_chunks(spark, tmp_path):
+def test_amendments_touch_no_chunk_until_they_are_folded_or_grow_large(spark, tmp_path):
+    def states(keys, salt):
+        return keys.selectExpr("id", f"md5(id || '{salt}') AS state")
+
+    def chunk_files():
+        return set(tmp_path.glob("chunk=*/*.parquet"))
+
     table = ChunkedOutput(Output(spark, tmp_path), ["id"])
-    table.replace(spark.range(200).selectExpr("id", "'old' AS state"), 40)
-    before = table.output.paths()
-    table.replace_keys(spark.range(2), spark.range(1).selectExpr("id", "'new' AS state"))
-    assert len(set(before) - set(table.output.paths())) == len(table.find(spark.range(2))[0])
-    states = dict(table.read().select("id", "state").collect())
-    assert states == {0: "new", **dict.fromkeys(range(2, 200), "old")}
-    assert sum(pq.read_table(local(path)).num_rows for path in table.output.paths()) == 199
+    table.replace(states(spark.range(2000), "old"), 40)
+    before = chunk_files()
+    table.replace_keys(spark.range(3), states(spark.range(3), "new"))
+    table.replace_keys(spark.range(2), states(spark.range(1), "newer"))
+    parts = [states(spark.range(1), "newer"), states(spark.range(2, 3), "new"), states(spark.range(3, 2000), "old")]
+    expected = [row for part in parts for row in part.collect()]
+    assert sorted(table.read().drop("chunk").collect()) == expected and chunk_files() == before
+
+    table.fold()
+    assert len(before - chunk_files()) == len(table.find(spark.range(3))[0])
+    assert on_disk(tmp_path).sort_by("id").select(["id", "state"]).to_pylist() == [row.asDict() for row in expected]
+    table.replace_keys(spark.range(2000), states(spark.range(2000), "latest"))
+    assert not before & chunk_files()

@@ -2,6 +2,8 @@
 
 import json
 import logging
+import subprocess
+import sys
 from collections import Counter
 from pathlib import Path
 
@@ -11,10 +13,10 @@ import pytest
 from doorplate.errors import MissingInputError, OutputConflictError
 from doorplate.inputs import load_gazetteer
 from doorplate.jobs import inspection, publishing
-from doorplate.sources.outputs import Output
+from doorplate.plans.properties import PREFERRED_SCHEME
 from doorplate.steps.flatfile import SORT_ORDER, flatfile_output, write_chunks
 from tests.builders import file_states, write_files, write_tables
-from tests.expected import assert_same, connect, stated, tuples
+from tests.expected import assert_rows, assert_same, connect, on_disk, stated, tuples
 
 
 def test_all_missing_tables_are_named(spark, small_dir, tmp_path):
@@ -40,18 +42,20 @@ def test_chunks_are_balanced_and_reported(spark, data_root, tmp_path, caplog):
     assert dict(summary.select("chunk", "total_uprns").collect()) == sizes
 
 
-def test_a_stopped_build_is_completed_without_touching_finished_chunks(spark, awkward_dir, tmp_path):
+def test_a_stopped_build_is_completed_without_touching_finished_chunks(spark, awkward_dir, tmp_path, new_run):
     target = flatfile_output(spark, tmp_path)
     write_chunks(load_gazetteer(spark, awkward_dir), target, 5, only=[1, 4])
-    write_files(tmp_path, {"write=stopped/chunk=002_of_005/part-0.parquet": "cut off for the test"})
+    before = file_states(tmp_path)
+    write_files(tmp_path, {"chunk=002_of_005/part-0.parquet": "cut off for the test"})
     with pytest.raises(MissingInputError, match=r"\[2, 3, 5\]"):
         target.read()
-    before = file_states(tmp_path)
+    new_run()
 
     rows = publishing.finish_flatfile(spark, awkward_dir, str(tmp_path), chunks=5)
     assert_same(rows.drop("chunk", "rebuilt"), stated(connect(awkward_dir), "build_flatfile"))
     assert {row.chunk for row in rows.where("rebuilt").collect()} == {2, 3, 5}
     assert before.items() <= file_states(tmp_path).items()
+    assert_same(rows.drop("chunk", "rebuilt"), on_disk(tmp_path))
 
 
 def test_a_rerun_writes_nothing_even_if_chunks_are_empty(spark, tmp_path):
@@ -81,26 +85,66 @@ def test_another_chunk_count_needs_force_and_leaves_no_stale_rows(spark, small_d
 
 def test_sorted_files_are_in_order_when_read_by_name(spark, small_dir, tmp_path, session_settings):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = publishing.sorted_flatfile(spark, small_dir, str(tmp_path))
-    files = sorted(tmp_path.glob("write=*/*.parquet"))
+    publishing.sorted_flatfile(spark, small_dir, str(tmp_path), scheme="Another")
+    rows = publishing.sorted_flatfile(spark, small_dir, str(tmp_path), force=True, scheme=PREFERRED_SCHEME)
+    files = sorted(tmp_path.glob("*.parquet"))
     keys = [key for file in files for key in tuples(pq.ParquetFile(file).read().select(SORT_ORDER))]
     assert len(files) > 1 and keys == sorted(keys)
     assert_same(rows, stated(connect(small_dir), "sorted_flatfile"))
 
 
-def test_rewriting_one_district_leaves_the_others(spark, awkward_dir, with_flatfile, tmp_path):
-    data_dir, output = with_flatfile(awkward_dir), Output(spark, tmp_path)
+def test_rewriting_one_district_leaves_the_others(spark, awkward_dir, with_flatfile, tmp_path, new_run):
+    data_dir = with_flatfile(awkward_dir)
     publishing.residential_extract(spark, data_dir, str(tmp_path))
-    before = output.release().parts
-    rows = publishing.residential_extract(spark, data_dir, str(tmp_path), districts=["AB1"])
-    assert [
-        district for district, folder in output.release().parts.items() if folder != before[district]
-    ] == ["AB1"]
-    assert_same(rows, stated(connect(data_dir), "residential_extract"))
+    before = set(tmp_path.glob("*/*.parquet"))
+    new_run()
+    publishing.residential_extract(spark, data_dir, str(tmp_path), districts=["AB1"])
+    assert {path.parent.name for path in before ^ set(tmp_path.rglob("*.parquet"))} == {"district=AB1"}
+    assert_same(spark.read.parquet(str(tmp_path)), stated(connect(data_dir), "residential_extract"))
 
 
 def test_documents_are_json_lines(spark, small_dir, with_flatfile, tmp_path):
-    publishing.property_documents(spark, with_flatfile(small_dir), str(tmp_path))
-    lines = [line for file in tmp_path.glob("write=*/*.json") for line in file.read_bytes().splitlines()]
+    for _ in range(2):
+        publishing.property_documents(spark, with_flatfile(small_dir), str(tmp_path))
+    lines = [line for file in tmp_path.glob("*.json") for line in file.read_bytes().splitlines()]
     expected = stated(connect(small_dir), "property_documents").sort_by("uprn").to_pylist()
     assert sorted(map(json.loads, lines), key=lambda document: document["uprn"]) == expected
+
+
+def test_a_build_forced_by_a_second_process_replaces_the_first(spark, small_dir, tmp_path):
+    publishing.flatfile_chunks(spark, small_dir, str(tmp_path), chunks=4)
+    job = ["job", "flatfile_chunks", small_dir, f"output_dir={tmp_path}", "chunks=2", "force=true"]
+    subprocess.run([sys.executable, "-m", "doorplate", "--master", "local[2]", *job], check=True, cwd=Path(__file__).parents[1])
+    expected = stated(connect(small_dir), "build_flatfile")
+    assert_same(spark.read.parquet(str(tmp_path)).drop("chunk"), expected)
+    assert_rows(tuples(on_disk(tmp_path)), tuples(expected))
+
+
+def test_options_outlast_a_rechunk_and_changed_tables_are_noticed(spark, tmp_path, caplog):
+    def with_town(name):
+        return write_tables(tmp_path, delivery_point=[{"uprn": 1, "postcode": "B1", "post_town": name}])
+
+    data_dir, folder = with_town("OLD MILL  END"), str(tmp_path / "flatfile")
+    publishing.flatfile_chunks(spark, data_dir, folder, chunks=1, scheme="Ours", tidy_spaces=True)
+    assert "preferred scheme 'Ours'" in caplog.text
+    with pytest.raises(OutputConflictError, match="Theirs"):
+        publishing.build_flatfile(spark, data_dir, folder, scheme="Theirs")
+    assert publishing.rechunk_flatfile(spark, data_dir, data_dir, chunks=2).first().address_concat == "OLD MILL END"
+
+    with_town("NEW MILL  END")
+    assert inspection.property_variants(spark, data_dir, uprn=1).first().address_concat.startswith("NEW")
+    assert "older than the tables" in caplog.text
+    assert publishing.build_flatfile(spark, data_dir, folder).first().address_concat == "NEW MILL END"
+
+
+def test_each_package_rebuilds_its_own_flatfile(spark, tmp_path):
+    blpu = [{"uprn": 1, "local_custodian_code": 10}, {"uprn": 2, "parent_uprn": 1}]
+    lpi = [{"uprn": uprn, "usrn": 5, "logical_status": 1, "pao_start_number": uprn} for uprn in (1, 2)]
+    streets = [{"usrn": usrn, "street_description": "MILL LANE"} for usrn in (5, 6)]
+    data_dir = write_tables(tmp_path / "in", blpu=blpu, lpi=lpi, street_descriptor=streets)
+    publishing.authority_packages(spark, data_dir, str(tmp_path / "out"))
+    for authority, expected in {"10": ("1 MILL LANE", "P"), "UNKNOWN": ("2 MILL LANE", "C")}.items():
+        package = tmp_path / f"out/authority={authority}"
+        rebuilt = publishing.build_flatfile(spark, str(package))
+        assert_rows(rebuilt.select("address_concat", "hierarchy_level"), [expected])
+        assert_same(rebuilt, on_disk(package / "flatfile.parquet"))

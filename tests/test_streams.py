@@ -1,6 +1,8 @@
 """Streams give the same tables whatever the batching, arrival order and restarts."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,12 +14,14 @@ from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location
 from doorplate.sources.tables import stream_table
 from doorplate.streaming import monitoring
-from tests.builders import arrow_table, read_rows, record_line, write_files
-from tests.expected import assert_rows, assert_same, connect, stated
+from tests.builders import arrow_table, file_states, read_rows, record_line, write_files
+from tests.expected import assert_rows, assert_same, connect, on_disk, stated, tuples
+
+EIGHT_DAYS = 8 * 24 * 3600
 
 
 class Arrivals:
-    """A copy of a data folder in which one table arrives in shuffled instalments."""
+    """A copy of a data folder in which one table arrives in shuffled instalments, each stamped older."""
 
     def __init__(self, source: str, table: str, folder: Path, instalments: int = 2):
         self.data_dir, self.output_dir = str(folder / "in"), str(folder / "out")
@@ -33,6 +37,7 @@ class Arrivals:
     def land_next(self) -> None:
         hidden = self._landing / "_landing"
         pq.write_table(self._waiting.pop(), hidden)
+        os.utime(hidden, (0, time.time() - (10 - len(self._waiting)) * EIGHT_DAYS))
         hidden.rename(self._landing / f"{len(self._waiting)}.parquet")
 
     def run(self, spark, job, **options):
@@ -46,7 +51,7 @@ def stop_after_publishing(monkeypatch):
 
     def publish_then_stop(output, *arguments):
         publish(output, *arguments)
-        if output.root.name in armed:
+        if armed.intersection(output.root.uri.split("/")[-2:]):
             armed.clear()
             raise OSError("stopped for the test")
 
@@ -119,20 +124,38 @@ def test_a_running_query_takes_files_as_they_land_and_prunes_its_old_releases(sp
     finally:
         query.stop()
     assert_same(monitoring.read_counts(spark, folder), stated(connect(awkward_dir), "stream_change_counts"))
-    assert len(list(tmp_path.glob("out/counts/_releases/*.json"))) == 4
-    assert len(list(tmp_path.glob("out/counts/write=*"))) == 2
+    assert len(list(tmp_path.glob("out/counts/_releases/*.json"))) == 1
+    assert_same(monitoring.read_counts(spark, folder), on_disk(tmp_path / "out/counts"))
 
 
-def test_refreshing_twice_changes_no_row(spark, small_dir, tmp_path):
+def test_refreshing_twice_changes_no_row_for_any_reader(spark, small_dir, tmp_path, new_run):
     for _ in range(2):
+        new_run()
         refreshed = updates.refresh_flatfile(spark, small_dir, str(tmp_path), chunks=2)
     assert_same(refreshed, stated(connect(small_dir), "refresh_flatfile"))
+    assert_rows(refreshed, tuples(on_disk(tmp_path / "flatfile")))
+
+
+def test_a_small_batch_writes_a_small_share_of_the_stored_bytes(spark, data_root, tmp_path):
+    arrivals = Arrivals(str(data_root / "sf0.1"), "change_lines", tmp_path, instalments=76)
+    arrivals.run(spark, streams.stream_refresh_flatfile, chunks=20)
+    stored = file_states(arrivals.output_dir)
+    arrivals.land_next()
+    refreshed = arrivals.run(spark, streams.stream_refresh_flatfile, fold=False)
+    written = file_states(arrivals.output_dir).items() - stored.items()
+    assert sum(size for _, (size, _) in written) < 0.05 * sum(size for size, _ in stored.values())
+    assert_same(refreshed, stated(connect(arrivals.data_dir), "refresh_flatfile"))
 
 
-def test_volumes_that_land_in_a_folder_are_split_once(spark, tmp_path):
-    for landed, name in enumerate(["a/1.csv", "b/2.csv"], 1):
+def test_volumes_that_land_in_a_folder_are_split_once(spark, tmp_path, stop_after_publishing):
+    for landed, name in enumerate(["a/1.csv", "b/2.csv", "_c/3.csv", ".4.csv"], 1):
         folder = write_files(
             tmp_path / "in", {name: record_line("blpu", uprn=1) + "\n21,cut off for the test"}
         )
+        os.utime(f"{folder}/{name}", (0, time.time() - landed * EIGHT_DAYS))
+        if landed == 3:
+            stop_after_publishing("blpu")
+            with pytest.raises(OSError, match="stopped for the test"):
+                streams.stream_split_supply(spark, folder, str(tmp_path / "out"))
         counts = streams.stream_split_supply(spark, folder, str(tmp_path / "out"))
         assert_rows(counts.where("rows_written > 0"), [("blpu", landed, landed)])

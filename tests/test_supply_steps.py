@@ -11,8 +11,9 @@ from doorplate import cli
 from doorplate.errors import DamagedSupplyError, MissingInputError, ReconciliationError
 from doorplate.jobs import supply
 from doorplate.layouts import LAYOUTS
+from doorplate.plans.flatfile import COLUMNS
 from doorplate.settings import Settings
-from doorplate.sources import archives
+from doorplate.sources import archives, landed, volumes
 from doorplate.sources.outputs import FileFormat, Output
 from doorplate.sources.storage import Location
 from doorplate.sources.tables import read_table
@@ -21,7 +22,7 @@ from doorplate.steps.flatfile import flatfile_output
 from doorplate.steps.run import run
 from doorplate.steps.split import split_outputs, table_shapes, write_tables
 from tests.builders import file_states, record_line, write_files, zipped
-from tests.expected import assert_rows
+from tests.expected import assert_rows, on_disk
 
 ONE_OF_EACH = {table: record_line(table, uprn=7, usrn=3) for table in LAYOUTS} | {
     "lpi": record_line("lpi", uprn=7, usrn=3, logical_status=1, pao_start_number=5),
@@ -55,7 +56,7 @@ def test_no_member_leaves_its_archives_folder(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"x.zip": zipped(*members)})
     lines = supply.extract_archives(spark, folder, str(tmp_path / "out"))
     assert_rows(lines, [(f"x/{name}", 1, name) for name in names])
-    (own,) = tmp_path.glob("out/files-*/x")
+    own = tmp_path / "out/files/x"
     assert len(list(own.rglob("*.csv"))) == len(list(tmp_path.rglob("*.csv"))) == len(names)
     assert (own / "docs/notes.txt").read_text() == "hello"
 
@@ -64,12 +65,12 @@ def test_a_large_archive_is_shared_between_tasks_and_lines_keep_their_numbers(sp
     monkeypatch.setattr(archives, "RANGE_BYTES", 300)
     monkeypatch.setattr(archives, "BLOCK_BYTES", 16)
     chance = random.Random(1)
-    volumes = {
+    members = {
         f"{n}.csv": "".join(chance.choices(["é", "ab" * 20, "\r", "\n", "\r\n"], k=90)) for n in range(9)
     }
-    folder = write_files(tmp_path, {"x.zip": zipped(*volumes.items())})
+    folder = write_files(tmp_path, {"x.zip": zipped(*members.items())})
     expected = [
-        (f"x/{name}", *line) for name, text in volumes.items() for line in enumerate(text.splitlines(), 1)
+        (f"x/{name}", *line) for name, text in members.items() for line in enumerate(text.splitlines(), 1)
     ]
     assert_rows(supply.extract_archives(spark, folder), expected)
 
@@ -93,23 +94,26 @@ def test_an_archive_that_breaks_midway_gives_nothing(spark, tmp_path):
         supply.extract_archives(spark, folder, out, strict=True)
 
 
-def test_extraction_takes_only_new_archives_unless_forced(spark, tmp_path):
-    out = write_files(tmp_path / "out", {"files-stopped/a/1.csv": "left by a stopped run"})
+def test_extraction_takes_only_changed_archives_and_leaves_no_old_volume(spark, tmp_path, new_run):
+    out = tmp_path / "out"
 
-    def extracted(force=False, **texts):
-        folder = write_files(
-            tmp_path / "in", {f"{n}.zip": zipped(("1.csv", text)) for n, text in texts.items()}
-        )
-        return sorted(row.line for row in supply.extract_archives(spark, folder, out, force).collect())
+    def extracted(force=False, **members):
+        folder = write_files(tmp_path / "in", {f"{name}.zip": zipped(member) for name, member in members.items()})
+        lines = sorted(row.line for row in supply.extract_archives(spark, folder, str(out), force).collect())
+        assert sorted(path.read_text() for path in out.rglob("*.csv")) == lines
+        return lines
 
-    assert extracted(a="one") == ["one"]
-    assert extracted(a="uno", b="two") == ["one", "two"]
-    assert extracted(b="a longer text") == ["a longer text", "one"]
-    assert extracted(force=True) == ["a longer text", "uno"]
+    assert extracted(a=("1.csv", "one"), b=("1.csv", "two")) == extracted(force=True) == ["one", "two"]
+    assert not (out / "_retired").exists()
+    untouched = file_states(out / "files/b")
+    assert extracted(a=("2.csv", "uno")) == ["two", "uno"]
+    assert file_states(out / "files/b") == untouched
+    new_run()
+    assert extracted(force=True) == ["two", "uno"]
 
 
 def test_a_stopped_extraction_redoes_only_what_it_had_not_finished(spark, tmp_path, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise OSError("stopped for the test")
 
     folder, out = write_files(tmp_path / "in", {"a.zip": zipped(("1.csv", "one"))}), tmp_path / "out"
@@ -122,7 +126,7 @@ def test_a_stopped_extraction_redoes_only_what_it_had_not_finished(spark, tmp_pa
     write_files(tmp_path / "in", {"b.zip": zipped(("1.csv", "two"))})
     lines = supply.extract_archives(spark, folder, str(out))
     assert_rows(lines, [("a/1.csv", 1, "one"), ("b/1.csv", 1, "two")])
-    assert len(list(out.rglob("*.csv"))) == 2
+    assert len(list(out.rglob("*.csv*"))) == 2
 
 
 def test_splitting_a_folder_tree(spark, tmp_path):
@@ -137,17 +141,34 @@ def test_splitting_a_folder_tree(spark, tmp_path):
     quarantine = split_outputs(spark, Location(spark, out))["quarantine"]
     assert_rows(quarantine.read(), [("a b+%/1.csv", "blpu", "21,cut", "shape")])
     assert read_table(spark, str(out), "organisation").columns == LAYOUTS["organisation"].columns
-    assert pq.read_schema(next(out.glob("lpi/*/*.parquet"))).names == LAYOUTS["lpi"].columns
+    assert pq.read_schema(next(out.glob("lpi/*.parquet"))).names == LAYOUTS["lpi"].columns
 
     def codecs():
-        files = [pq.read_metadata(file) for file in out.glob("blpu/*/*.parquet")]
+        files = [pq.read_metadata(file) for file in out.glob("blpu/*.parquet")]
         return {file.row_group(0).column(0).compression for file in files if file.num_rows}
 
     assert codecs() == {"ZSTD"}
     with pytest.raises(DamagedSupplyError, match="1.csv"):
         supply.split_supply(spark, folder, str(out), force=True, strict=True)
     supply.split_supply(spark, folder, str(out), force=True, file_format=FileFormat(compression="gzip"))
-    assert "GZIP" in codecs()
+    assert codecs() == {"GZIP"}
+
+
+def test_every_volume_of_a_tree_is_read_once_whatever_its_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landed, "FOLDERS_PER_PASS", 2)
+    monkeypatch.setattr(volumes, "BLOCK_BYTES", 7)
+    monkeypatch.setattr(volumes, "_LOOK_AHEAD_BYTES", 3)
+    chance = random.Random(2)
+    names = ["a.csv", "_b.csv", "_d/c.csv", ".e.csv", "f/.g/h/i.csv", "_j=k/l.csv", "_metadata.csv", "m._COPYING_/n.csv"]
+    texts = {name: "".join(chance.choices(["é", "ab" * 9, "\r", "\n", "\r\n"], k=60)) for name in names}
+    lines = read_volumes(spark, write_files(tmp_path / "_in", texts | {"_empty.csv": ""}))
+    assert_rows(lines, [(name, line) for name, text in texts.items() for line in text.splitlines()])
+
+
+def test_a_number_that_overflows_is_quarantined(spark, tmp_path):
+    lines = [record_line("blpu", x_coordinate=number) for number in ("1e999", "9" * 400, "1e-999", "1.5E+12")]
+    bad = supply.quarantine_bad_lines(spark, write_files(tmp_path, {"1.csv": "\n".join(lines)}))
+    assert_rows(bad.select("line", "reason"), [(line, "value") for line in lines[:2]])
 
 
 def test_a_tree_without_volumes_fails(spark, tmp_path):
@@ -160,17 +181,18 @@ def test_a_stopped_split_is_completed_and_lost_rows_are_noticed(spark, tmp_path)
     folder, out = write_files(tmp_path / "in", {"1.csv": VOLUME}), Location(spark, tmp_path / "out")
     outputs = split_outputs(spark, out)
     write_tables(read_volumes(spark, folder), {"blpu": outputs["blpu"]})
-    write_files(tmp_path, {"out/lpi/write=stopped/part-0.parquet": "cut off"})
     before = file_states(tmp_path)
+    write_files(tmp_path / "out/lpi", dict.fromkeys(["part-0.parquet", "_staging-0/part-0.parquet"], "cut off"))
     supply.split_supply(spark, folder, out.uri)
     assert_rows(table_shapes(spark, out), [(table, 1, len(each.fields)) for table, each in LAYOUTS.items()])
     assert before.items() < file_states(tmp_path).items()
+    assert len(on_disk(tmp_path / "out/lpi")) == 1
 
     write_files(tmp_path / "in", {"2.csv": VOLUME})
     write_tables(read_volumes(spark, folder), {"blpu": outputs["blpu"]}, generation=2)
     assert_rows(supply.split_supply(spark, folder, out.uri), [(table, 2, 0, 2) for table in LAYOUTS])
 
-    outputs["lpi"].replace(outputs["lpi"].read().limit(0), notes=outputs["lpi"].release().notes)
+    outputs["lpi"].replace(outputs["lpi"].read().limit(0), notes=outputs["lpi"].notes())
     with pytest.raises(ReconciliationError, match="lpi"):
         supply.split_supply(spark, folder, out.uri)
 
@@ -197,6 +219,43 @@ def test_the_command_line_runs_steps_singly_and_a_rerun_changes_nothing(spark, t
     assert "5 HIGH ST" in capsys.readouterr().out
 
 
+def test_a_mismatching_archive_is_never_published_and_a_refetched_one_is(spark, tmp_path, new_run):
+    def published():
+        new_run()
+        rows = supply.supply_to_flatfile(spark, str(tmp_path / "downloads"), str(tmp_path), chunks=1)
+        return sorted(row.uprn for row in rows.collect())
+
+    right, wrong, other = (zipped(("1.csv", VOLUME.replace(",7,", f",{uprn},"))) for uprn in (7, 8, 9))
+    right, wrong = (content.ljust(2000, b"\0") for content in (right, wrong))
+    files = {"a.zip": wrong, "b.zip": other, "_1.json": manifest(a=hashlib.md5(right).hexdigest())}
+    write_files(tmp_path / "downloads", files)
+    run(spark, Settings(str(tmp_path)), "extract")
+    assert published() == [9]
+    write_files(tmp_path / "downloads", {"a.zip": right, "late.json": manifest(b="0" * 32)})
+    assert published() == [7]
+    assert [path.name for path in tmp_path.glob("extracted/files/*")] == ["a"]
+
+
+def test_a_release_lies_at_fixed_paths_also_after_a_forced_run(spark, tmp_path, new_run):
+    schemes = {"RD": "Premium Classification Scheme", "12": "Rating List Scheme"}
+    uses = [record_line("classification", uprn=7, classification_code=c, class_scheme=s) for c, s in schemes.items()]
+    downloads = write_files(tmp_path / "in", {"a.zip": zipped(("1.csv", "\n".join([VOLUME, *uses])))})
+    work = write_files(tmp_path / "work", {"output/notes.txt": "keep"})
+    with pytest.raises(ValueError, match="at least 1"):
+        supply.publish_release(spark, downloads, work, chunks=0)
+    assert supply.publish_release(spark, downloads, work).first().classification_code == "12"
+    new_run()
+    (row,) = supply.publish_release(spark, downloads, work, 2, schemes["RD"], force=True).collect()
+    chunks = {path.name: on_disk(path) for path in tmp_path.glob("work/output/flatfile.chunk_*.parquet")}
+    assert sorted(chunks) == ["flatfile.chunk_001_of_002.parquet", "flatfile.chunk_002_of_002.parquet"]
+    assert all(chunk.column_names == list(COLUMNS) for chunk in chunks.values())
+    assert chunks[row.chunk_name]["classification_code"].to_pylist() == ["RD"]
+    for table, layout in LAYOUTS.items():
+        written = on_disk(f"{work}/parquet/raw/{table}.parquet")
+        assert written.column_names == layout.columns and len(written) == 1 + 2 * (table == "classification")
+    assert (tmp_path / "work/output/notes.txt").exists()
+
+
 def test_an_unknown_step_fails_before_any_runs(spark, tmp_path):
     with pytest.raises(ValueError, match="'polish'"):
         run(spark, Settings(str(tmp_path)), "verify", "polish")
