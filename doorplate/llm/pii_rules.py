@@ -80,6 +80,7 @@ _PLACEHOLDERS = "(?i)changeme|dummy|placeholder|redacted|xxxx|your_"
 _THING_NUMBERS = "article|build|invoice|isbn|item|order|part|ref|serial|sku|ticket|tracking|version"
 
 _NAME = r"\p{Lu}\p{Ll}++"
+_CARD_GROUPS = "(?:[0-9]{4}[ -]){3}[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 
 RULES = (
@@ -107,8 +108,8 @@ RULES = (
     Rule(
         "other_card",
         "[0-9]",
-        r"(?<![\w+.]|[0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?!\w|[ -][0-9])",
-        strict="(?:[0-9]{4}[ -]){3}[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}",
+        rf"(?<![\w+.-])(?:[0-9]{{13,19}}|{_CARD_GROUPS})(?!\w|[.-][0-9])",
+        strict=_CARD_GROUPS,
         unlike="[0126789].*",
         checksum=_passes_luhn,
         known="^(?:3[47]|4|5[1-5])",
@@ -116,10 +117,11 @@ RULES = (
         counter_cue=_THING_NUMBERS,
     ),
     Rule(
-        "local_phone",
+        "other_phone",
         "[0-9]",
-        r"(?<![\w+.-]|[0-9] )(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?!\w|[ .-][0-9])",
-        strict=r"\([0-9]+\).*|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}|0[1-9].*",
+        r"(?<![\w+.-])(?:\+[0-9]{1,3} )?(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}"
+        r"(?!\w|[.-][0-9])",
+        strict=r"[+(].*|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}|0[1-9].*",
         cue="call|cell|fax|mobile|phone|tel|tel[eé]fono?|t[eé]l[eé]phone",
         counter_cue=_THING_NUMBERS,
     ),

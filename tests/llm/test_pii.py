@@ -17,7 +17,7 @@ VOTED = {
     "Ask Dr. Quillon Vesk about it": ("person", "Quillon Vesk"),
     "we met Alice Smith there": ("person", "Alice Smith"),
     "he lives at 12 Tinder Mill Road, they say": ("street_address", "12 Tinder Mill Road"),
-    "call me on (020) 555-0147 today": ("local_phone", "(020) 555-0147"),
+    "call me on (020) 555-0147 today": ("other_phone", "(020) 555-0147"),
     "ssn: 123-45-6789": ("national_id", "123-45-6789"),
     "pay to GB82 WEST 1234 5698 7654 32 now": ("bank_account", "GB82 WEST 1234 5698 7654 32"),
     "she was born on 01/02/1990": ("birth_date", "01/02/1990"),
@@ -56,7 +56,7 @@ def plain_spans(text):
     ]
 
 
-def test_the_job_has_all_certain_spans_and_adds_only_secrets(spark, corpus_dir, texts):
+def test_the_job_has_all_certain_spans_and_adds_only_secrets_and_missed_cards(spark, corpus_dir, texts):
     rows = jobs.personal_data(spark, corpus_dir).collect()
     assert len(rows) == len(texts)
     for row in rows:
@@ -64,6 +64,9 @@ def test_the_job_has_all_certain_spans_and_adds_only_secrets(spark, corpus_dir,
         spans = row.spans.split(",") if row.spans else []
         assert row.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert list(row[1:5]) == [sum(span.startswith(kind) for span in expected) for kind in CERTAIN_KINDS]
+        numbers = re.finditer(r"\b[0-9]{16}\b", texts[row.doc_id])
+        cards = [f"card:{number.start()}:{number.end()}" for number in numbers if plain_spans(number[0])]
+        expected += [f"other_{card}" for card in cards if card not in expected]
         assert spans[: len(expected)] == expected
         secrets = re.findall('password=|token = "|AKIA[A-Z0-9]{16}', texts[row.doc_id], re.IGNORECASE)
         assert [span.split(":")[0] for span in spans[len(expected) :]] == ["secret"] * len(secrets)
@@ -71,7 +74,8 @@ def test_the_job_has_all_certain_spans_and_adds_only_secrets(spark, corpus_dir,
 
 def test_certain_spans_equal_the_plain_patterns(spark):
     draw = random.Random(0)
-    parts = ["a", "_", "@", "b.c", "x@y.z", ".", "1", "0255", "256", "1.2.3", " ", "-", "+1", "(", "😀", "4111 1111", "1111"]
+    parts = ["a", "_", "@", "b.c", "x@y.z", ".", "1", "0255", "256", "1.2.3", " ", "-", "+1", "(", "😀"]
+    parts += ["4111 1111", "1111"]
     rows = odd_rows() + [(n, "".join(draw.choices(parts, k=draw.randrange(14)))) for n in range(5000)]
     docs = cluttered(corpus(spark, rows))
     found = pii.find_personal_data(docs, pii.fit_span_model(docs)).collect()
@@ -87,6 +91,12 @@ def test_votes_add_spans_and_leave_harmless_text(spark):
         assert found == ([VOTED[row.text]] if row.text in VOTED else [])
 
 
+def test_numbers_that_run_together_are_found_by_votes(spark):
+    docs = corpus(spark, [(0, "see +1 (202) 555-0147 4111111111111111 there")])
+    masked = pii.mask_personal_data(docs, pii.fit_span_model(docs))
+    assert masked.first().text == "see [OTHER_PHONE] [OTHER_CARD] there"
+
+
 def test_the_classifier_accepts_what_only_looks_like_the_voted_spans(spark):
     unvoted = corpus(spark, [(0, 'vault = "f00dfeed12345678"')])
     voted = corpus(spark, [(n, f'token = "c0ffee{n:010}"') for n in range(200)])

@@ -39,7 +39,7 @@ def test_the_job_equals_its_sql(spark, corpus_dir):
 
 def test_passages_around_the_window_length_and_odd_rows(spark):
     shared = prose(4, 200).split()
-    rows = [(100 + n, f"{prose(100 + n, n)}\n{' '.join(shared[n : 2 * n])}\t{prose(200 + n, 9)}") for n in range(45, 56)]
+    rows = [(n, f"{prose(100 + n, n)}\n{' '.join(shared[n : 2 * n])}\t{prose(200 + n, 9)}") for n in range(45, 56)]
     assert_like_brute_force(spark, [*rows, *odd_rows(), (20, f"{prose(9, 60)} {prose(9, 60)}")], 50, 13)
 
 
