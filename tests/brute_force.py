@@ -71,15 +71,17 @@ def match_requests_fuzzy(data_dir: str) -> list[tuple]:
 
 def geocode_requests(data_dir: str) -> list[tuple]:
     database = connect(data_dir)
-    variants, exact = (stated(database, name).to_pylist() for name in ("keyed_variants", "match_requests_exact"))
-    primaries = {row["uprn"]: (row["address_concat"], row["postcode"]) for row in stated(database, "primary_rows").to_pylist()}
-    centres = {key: (x, y, "postcode") for key, _, points, x, y in tuples(stated(database, "postcode_centres")) if points}
+    names = ("keyed_variants", "match_requests_exact", "primary_rows", "postcode_centres")
+    variants, exact, primary_rows, centre_rows = (stated(database, name).to_pylist() for name in names)
+    primaries = {row["uprn"]: (row["address_concat"], row["postcode"]) for row in primary_rows}
+    centres = {r["postcode_key"]: (r["centre_x"], r["centre_y"], "postcode") for r in centre_rows if r["points"]}
     placed = database.sql(
         """SELECT uprn, x_coordinate AS x, y_coordinate AS y FROM blpu
            WHERE uprn IS NOT NULL AND isfinite(x) AND isfinite(y) AND (x <> 0 OR y <> 0) ORDER BY x DESC, y DESC"""
     )
     points = {uprn: (x, y, "property") for uprn, x, y in placed.fetchall()}
-    links = {request: ("fuzzy", uprn) for request, uprn, similarity in match_requests_fuzzy(data_dir) if (similarity or 0) >= 0.8}
+    fuzzy = match_requests_fuzzy(data_dir)
+    links = {request: ("fuzzy", uprn) for request, uprn, similarity in fuzzy if (similarity or 0) >= 0.8}
     links |= {r["request_id"]: (r["status"].replace("matched", "exact"), r["uprn"]) for r in exact if r["candidates"]}
     postcodes, rows = {variant["postcode_key"] for variant in variants} - {None}, []
     for request in stated(database, "keyed_requests").to_pylist():

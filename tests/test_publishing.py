@@ -114,7 +114,8 @@ def test_documents_are_json_lines(spark, small_dir, with_flatfile, tmp_path):
 def test_a_build_forced_by_a_second_process_replaces_the_first(spark, small_dir, tmp_path):
     publishing.flatfile_chunks(spark, small_dir, str(tmp_path), chunks=4)
     job = ["job", "flatfile_chunks", small_dir, f"output_dir={tmp_path}", "chunks=2", "force=true"]
-    subprocess.run([sys.executable, "-m", "doorplate", "--master", "local[2]", *job], check=True, cwd=Path(__file__).parents[1])
+    command = [sys.executable, "-m", "doorplate", "--master", "local[2]", *job]
+    subprocess.run(command, check=True, cwd=Path(__file__).parents[1])
     expected = stated(connect(small_dir), "build_flatfile")
     assert_same(spark.read.parquet(str(tmp_path)).drop("chunk"), expected)
     assert_rows(tuples(on_disk(tmp_path)), tuples(expected))

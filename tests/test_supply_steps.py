@@ -159,7 +159,7 @@ def test_every_volume_of_a_tree_is_read_once_whatever_its_name(spark, tmp_path,
     monkeypatch.setattr(volumes, "BLOCK_BYTES", 7)
     monkeypatch.setattr(volumes, "_LOOK_AHEAD_BYTES", 3)
     chance = random.Random(2)
-    names = ["a.csv", "_b.csv", "_d/c.csv", ".e.csv", "f/.g/h/i.csv", "_j=k/l.csv", "_metadata.csv", "m._COPYING_/n.csv"]
+    names = ["a.csv", "_b.csv", "_d/c.csv", ".e.csv", "f/.g/h.csv", "_j=k/l.csv", "_metadata.csv", "m._COPYING_/n.csv"]
     texts = {name: "".join(chance.choices(["é", "ab" * 9, "\r", "\n", "\r\n"], k=60)) for name in names}
     lines = read_volumes(spark, write_files(tmp_path / "_in", texts | {"_empty.csv": ""}))
     assert_rows(lines, [(name, line) for name, text in texts.items() for line in text.splitlines()])
