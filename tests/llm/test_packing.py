@@ -64,7 +64,7 @@ def test_odd_rows_survive_the_round_trip_through_many_shards(spark, tokenizer_di
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_equals_the_library_on_awkward_text(tokenizer_dir, name):
     draw = random.Random(1)
-    fragments = [*FRAGMENTS, "<|ENDOFTEXT|>", "İ", "ΟΣ", "J̌", "क़", "ǅ"]
+    fragments = [*FRAGMENTS, "<|ENDOFTEXT|>", "İ", "ΟΣ", "J\u030c", "क़", "ǅ"]
     samples = ["".join(draw.choices(fragments, k=draw.randrange(10))) for _ in range(5000)]
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / name))
     encoded = Encoder((tokenizer_dir / name).read_text()).encode(pa.array(samples))

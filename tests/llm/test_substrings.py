@@ -48,7 +48,7 @@ def test_tiny_vocabularies_without_broadcasts(spark, monkeypatch, session_settin
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     draw = random.Random(window)
-    rows = [(draw.randrange(60), " ".join(draw.choices(["a", "A b"], k=draw.randrange(40)))) for _ in range(80)]
+    rows = [(draw.randrange(60), " ".join(draw.choices(["a", "A\u00a0b"], k=draw.randrange(40)))) for _ in range(80)]
     assert_like_brute_force(spark, rows, window, first_length)
 
 

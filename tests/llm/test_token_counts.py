@@ -12,8 +12,8 @@ from doorplate.llm.token_counts import count_tokens, merged_length
 from tests.llm.corpora import cluttered, corpus, in_order, odd_rows
 
 FRAGMENTS = [
-    "<|endoftext|>", "<|", "|>", " ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", " ", " ", "　", "'s",
-    "'ll", "'S", "'", "a", "the", "The", "é", "é", "ß", "42", "²", ".", ",", "!!", "日本", "😀", "\x00", "﻿",
+    "<|endoftext|>", "<|", "|>", " ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "'s",
+    "'ll", "'S", "'", "a", "the", "The", "é", "e\u0301", "ß", "42", "²", ".", ",", "!!", "日本", "😀", "\x00", "\ufeff",
 ]
 
 

@@ -39,7 +39,7 @@ def test_held_out_labels_have_no_influence(spark, small_dir, tmp_path, job, colu
 
 
 def test_disguises_exceptions_and_length(spark):
-    toxic = ["you 1d10t", "you іdіоt", "YOU ＩＤＩＯＴＳ!!!", "so $tup!d", "a m​órón", "shut\n  up", "pond scum, scum"]
+    toxic = ["you 1d10t", "you іdіоt", "YOU ＩＤＩＯＴＳ!!!", "so $tup!d", "a m\u200bórón", "shut\n  up", "pond scum, scum"]
     harmless = ["pond scum", "an oxymoron", "scumble", "Idiot-proof", f"{prose(0, 2000)} idiot"]
     rows = [*enumerate(toxic + harmless, 100), *odd_rows()]
     scored = toxicity.score_toxicity(cluttered(corpus(spark, rows))).collect()
