@@ -55,6 +55,8 @@ _WORD = re.compile(r"[^\W_]+")
 _EXTRA_WORDS = 50
 # A term is tried if its documents are this much likelier, in log units, under a toxic rate of their own.
 _LEAST_EVIDENCE = 6.0
+# However little the terms explain, a text without any is not toxic.
+_HIGHEST_BIAS = -1.0
 
 
 @dataclass(frozen=True)
@@ -120,7 +122,8 @@ def fit_lexicon(
     weights, bias = fit_sparse_logistic(
         found.value_parent_indices().to_numpy(), columns, rates, table["label"].to_numpy(), prior
     )
-    return replace(start, weights={term: w for term, w in zip(terms, weights.tolist()) if w}, bias=bias)
+    kept = {term: weight for term, weight in zip(terms, weights.tolist()) if weight}
+    return replace(start, weights=kept, bias=min(bias, _HIGHEST_BIAS))
 
 
 def fold(text: str) -> str:

@@ -64,4 +64,4 @@ def test_no_rows_and_one_sided_labels(spark):
         assert toxicity.fit_lexicon(corpus(spark, rows), labels_of(spark, [(1, 0)])) == toxicity.Lexicon()
     blank = corpus(spark, [(1, None), (2, " ")])
     learned = toxicity.fit_lexicon(blank, labels_of(spark, [(1, 0), (2, 1)]), toxicity.Lexicon({}, exceptions=()))
-    assert [row.score for row in toxicity.score_toxicity(blank, learned).collect()] == pytest.approx([0.5, 0.5])
+    assert [row.predicted for row in toxicity.score_toxicity(blank, learned).collect()] == [0, 0]
