@@ -17,7 +17,6 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 from typing import IO, Any
 
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from doorplate.session import literal_rows, ship_with_tasks, task_count
-from doorplate.sources.landed import BLOCK_BYTES, file_system
+from doorplate.sources.landed import BLOCK_BYTES, file_system, whole_or_not_at_all
 from doorplate.sources.storage import RETIRED_ENDING
 
 ship_with_tasks(__name__)
@@ -170,7 +169,7 @@ def _unpack_ranges(staging: str, folder: str, batches: Iterator[pa.RecordBatch])
                 rows = [{}, *_unpack_range(archive, system, own, folder)]
             except _DAMAGE as damage:
                 rows = [{"error": f"{type(damage).__name__}: {damage}"}]
-            with _whole_or_not_at_all(system, receipt) as saved:
+            with whole_or_not_at_all(system, receipt) as saved:
                 saved.write(json.dumps(rows).encode())
         known = {name: archive[name] for name in ("file_name", "size", "actual_md5")}
         yield pa.RecordBatch.from_pylist([known | row for row in rows], _BLOCKS)
@@ -239,7 +238,7 @@ def _blocks(zipped: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]
 
 def _copy(blocks: Iterator[bytes], system: fs.FileSystem, path: str) -> Iterator[dict[str, int]]:
     offset, first_line = 0, 1
-    with _whole_or_not_at_all(system, path) as target:
+    with whole_or_not_at_all(system, path) as target:
         for block in blocks:
             target.write(block)
             yield {"offset": offset, "length": len(block), "first_line": first_line}
@@ -247,17 +246,3 @@ def _copy(blocks: Iterator[bytes], system: fs.FileSystem, path: str) -> Iterator
             first_line += block.count(b"\n")
             if b"\r" in block:
                 first_line += block.count(b"\r") - block.count(b"\r\n")
-
-
-@contextmanager
-def _whole_or_not_at_all(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """Write under a name of this attempt's own, since a retried task may be running as well."""
-    parent = path.rsplit("/", 1)[0]
-    system.create_dir(parent)
-    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-    with system.open_output_stream(draft, compression=None) as target:
-        yield target
-    if system.get_file_info(path).is_file:
-        system.delete_file(draft)
-    else:
-        system.move(draft, path)

@@ -59,7 +59,7 @@ class ChunkedOutput:
     def __init__(self, output: Output, key: Sequence[str]):
         self.output = output
         self.key = list(key)
-        self.amendments = Output(output.spark, output.root / "_amendments", read_only=output.read_only)
+        self.amendments = Output(output.spark, output.root / "_unfolded/amendments", read_only=output.read_only)
 
     def notes(self) -> dict[str, Any]:
         release = self.output.release()

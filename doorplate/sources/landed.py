@@ -8,8 +8,10 @@ read them block by block, so there may be any number of files, of any size and n
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections import deque
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -43,6 +45,20 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return system, f"{root.rstrip('/')}/{path}"
 
 
+@contextmanager
+def whole_or_not_at_all(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write under a name of this attempt's own, since a retried task may be running as well."""
+    parent = path.rsplit("/", 1)[0]
+    system.create_dir(parent)
+    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+    with system.open_output_stream(draft, compression=None) as target:
+        yield target
+    if system.get_file_info(path).is_file:
+        system.delete_file(draft)
+    else:
+        system.move(draft, path)
+
+
 def list_tree(spark: SparkSession, folder: Location) -> DataFrame:
     """``file_name``, ``size`` and ``uri`` of every file below a folder.
 

@@ -52,6 +52,11 @@ class FileFormat:
         level = {"parquet.compression.codec.zstd.level": str(self.level)}
         return {"compression": self.compression, **level}
 
+    @property
+    def arrow_options(self) -> dict[str, Any]:
+        codec = {"uncompressed": "none", "lz4_raw": "lz4"}.get(self.compression, self.compression)
+        return {"compression": codec, "compression_level": self.level if codec == "zstd" else None}
+
 
 @dataclass(frozen=True)
 class Release:
@@ -123,7 +128,7 @@ class Output:
         if release is None:
             raise MissingInputError(f"No finished output in {self.root}")
         schema = StructType.fromJson(release.schema)
-        reader = self.spark.read.format(release.format).schema(schema)
+        reader = self.spark.read.format(release.format).schema(schema).option("pathGlobFilter", "part-*")
         if not release.by:
             return reader.load(self.root.uri)
         wanted = release.parts if parts is None else parts
@@ -166,8 +171,15 @@ class Output:
 
     def append(self, frame: DataFrame, batch: int, series: str = "batch") -> None:
         """Add one of a series of batches with rising numbers. Appending it again does nothing."""
-        if batch > self.notes().get(series, -1):
-            self._publish(self._write(frame), frame.schema, None, [], self.notes() | {series: batch})
+        if self.lacks(batch, series):
+            self.append_staged(self._write(frame), frame.schema, batch, series)
+
+    def lacks(self, batch: int, series: str) -> bool:
+        return batch > self.notes().get(series, -1)
+
+    def append_staged(self, staged: Location, schema: StructType, batch: int, series: str) -> None:
+        """Add the content of a folder from ``stage`` as a batch that the output ``lacks``."""
+        self._publish(staged, schema, None, [], self.notes() | {series: batch})
 
     def _folder_name(self, by: str | None) -> str:
         before = self.release()

@@ -4,54 +4,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.errors import DamagedSupplyError, ReconciliationError
 from doorplate.layouts import LAYOUTS
 from doorplate.operators.joins import union_all
-from doorplate.plans import records
 from doorplate.session import concurrently, literal_rows
 from doorplate.settings import TABLE_FORMAT
 from doorplate.sources.outputs import FileFormat, Output
-from doorplate.sources.storage import Location, scratch_folder, scratch_scope
+from doorplate.sources.storage import Location
+from doorplate.steps.typed_files import QUARANTINE, stage_tables
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = "quarantine"
-DESTINATIONS = (*LAYOUTS, QUARANTINE)
-
-
-class SortedLines:
-    """Raw lines, read and checked once, and filed by destination in the shared scratch folder.
-
-    Each table is then parsed from its own lines alone. Nothing is shuffled.
-    """
-
-    def __init__(self, lines: DataFrame):
-        spark, seen = lines.sparkSession, Observation()
-        counts = [F.expr(f"count_if(table_name = '{table}') AS {table}") for table in LAYOUTS]
-        checked = records.check(records.route(lines)).observe(
-            seen, *counts, F.expr(f"count(reason) AS {QUARANTINE}")
-        )
-        filed = checked.selectExpr(
-            "nvl2(reason, file_path, NULL) AS file_path",
-            "table_name",
-            "line",
-            "reason",
-            f"nvl2(reason, '{QUARANTINE}', table_name) AS destination",
-        )
-        folder = scratch_folder(spark, "lines").uri
-        filed.write.option("parquet.enable.dictionary", False).parquet(folder, partitionBy="destination")
-        self._filed = spark.read.schema(filed.schema).parquet(folder)
-        self.counts: dict[str, int] = seen.get
-
-    def rows(self, destination: str) -> DataFrame:
-        lines = self._filed.where(f"destination = '{destination}'")
-        if destination == QUARANTINE:
-            return records.bad_lines(lines)
-        return records.parse_good(lines, LAYOUTS[destination])
-
 
 def split_outputs(
     spark: SparkSession, folder: Location, file_format: FileFormat = TABLE_FORMAT, table_folder: str = "{}"
@@ -93,16 +58,20 @@ def write_tables(
     source: str | None = None,
 ) -> None:
     """Write some of the destinations. Each is published by itself, with its count of input lines."""
-    with scratch_scope():
-        sorted_lines = SortedLines(lines)
-        if strict:
-            _reject(sorted_lines.rows(QUARANTINE))
-
-        def write(name: str) -> None:
-            notes = {"lines": sorted_lines.counts[name], "generation": generation, "source": source}
-            outputs[name].replace(sorted_lines.rows(name), notes=notes)
-
-        concurrently(lines.sparkSession, write, outputs)
+    spark = lines.sparkSession
+    staged = stage_tables(lines, {QUARANTINE: Output(spark)} | outputs if strict else outputs)
+    if strict and staged[QUARANTINE].lines:
+        try:
+            _reject(spark.read.parquet(f"{staged[QUARANTINE].folder}/part-*"))
+        finally:
+            for files in staged.values():
+                files.folder.discard()
+
+    def publish(name: str) -> None:
+        notes = {"lines": staged[name].lines, "generation": generation, "source": source}
+        outputs[name].replace_with(staged[name].folder, staged[name].schema, None, notes)
+
+    concurrently(spark, publish, outputs)
 
 
 def table_shapes(spark: SparkSession, folder: Location) -> DataFrame:

@@ -1,0 +1,170 @@
+"""One pass from raw lines to the Parquet files of all twelve tables and the quarantine.
+
+A Spark write has a single schema, so twelve tables would take twelve passes or a staged copy of the text.
+Instead each task routes, checks, parses and writes its own lines with Arrow. Nearly all lines are plain
+enough for its CSV reader. The few others are held to the full pattern one by one, and rewritten plainly.
+
+A task's file has a fixed name and appears whole or not at all, so a retried task doubles nothing.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack
+from dataclasses import dataclass
+from decimal import Decimal
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import csv
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
+
+from doorplate.functions import records as patterns
+from doorplate.layouts import LAYOUTS, Layout
+from doorplate.session import ship_with_tasks
+from doorplate.sources.landed import file_system, whole_or_not_at_all
+from doorplate.sources.outputs import Output, create_empty_table
+from doorplate.sources.storage import Location
+
+ship_with_tasks(__name__)
+
+QUARANTINE = "quarantine"
+LOT_BYTES = 48 * 2**20
+
+_BAD_LINES = pa.schema(dict.fromkeys(["file_path", "table_name", "line", "reason"], pa.string()))
+_TYPES = {
+    "smallint": pa.int16(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "string": pa.string(),
+}
+
+
+@dataclass(frozen=True)
+class Staged:
+    """The files of one destination, ready to be published, and how many lines were routed there."""
+
+    folder: Location
+    schema: StructType
+    lines: int
+
+
+def stage_tables(lines: DataFrame, outputs: Mapping[str, Output]) -> dict[str, Staged]:
+    """Write ``file_path`` and ``line`` rows to a staging folder of each given table or the quarantine."""
+    folders = {name: output.stage() for name, output in outputs.items()}
+    targets = {name: (folders[name].uri, output.file_format.arrow_options) for name, output in outputs.items()}
+    parsers = {name: _Parser.of(LAYOUTS[name]) for name in LAYOUTS if name in outputs or QUARANTINE in outputs}
+    written = lines.select("file_path", "line").mapInArrow(partial(_write, parsers, targets), "name string, n bigint")
+    counts = dict(written.groupBy("name").sum("n").collect())
+    staged = {}
+    for name, folder in folders.items():
+        schema = from_arrow_schema(_BAD_LINES if name == QUARANTINE else parsers[name].schema)
+        staged[name] = Staged(folder, schema, counts.get(name, 0))
+        if name not in counts:
+            create_empty_table(folder, schema)
+    return staged
+
+
+@dataclass(frozen=True)
+class _Parser:
+    table: str
+    record_id: bytes
+    schema: pa.Schema
+    plain: str
+    fitting: str
+    well_shaped: str
+    next_field: str = patterns.NEXT_FIELD
+
+    @classmethod
+    def of(cls, layout: Layout) -> _Parser:
+        schema = pa.schema({field.name: _TYPES[field.sql_type] for field in layout.fields})
+        checks = patterns.plain(layout), patterns.fitting(layout), patterns.well_quoted(len(schema))
+        return cls(layout.table, layout.record_id.encode(), schema, *checks)
+
+    def parse(self, rows: pa.RecordBatch) -> tuple[pa.Table, list[tuple]]:
+        """The good lines as typed rows, and the bad ones as rows of the quarantine."""
+        is_plain = pc.match_substring_regex(rows["line"].view(pa.binary()), self.plain)
+        others, rewritten, bad = rows.filter(pc.invert(is_plain)), [], []
+        for file_path, line in zip(others["file_path"].to_pylist(), others["line"].to_pylist()):
+            if not re.fullmatch(self.well_shaped, line):
+                bad.append((file_path, self.table, line, "shape"))
+            elif not re.fullmatch(self.fitting, line, re.ASCII):
+                bad.append((file_path, self.table, line, "value"))
+            else:
+                rewritten.append(",".join(map(_plainly, re.findall(self.next_field, f"{line},"), self.schema.types)))
+        return self._read(pa.concat_arrays([rows["line"].filter(is_plain), pa.array(rewritten, pa.string())])), bad
+
+    def _read(self, lines: pa.Array) -> pa.Table:
+        if not len(lines):
+            return self.schema.empty_table()
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n")[0].as_buffer()
+        return csv.read_csv(
+            pa.BufferReader(text),
+            csv.ReadOptions(column_names=self.schema.names, use_threads=False, block_size=text.size + 1),
+            csv.ParseOptions(newlines_in_values=True),
+            csv.ConvertOptions(column_types=self.schema, null_values=[""], strings_can_be_null=True),
+        )
+
+
+def _plainly(field: str, kind: pa.DataType) -> str:
+    text = field[1:].replace('""', '"') if field.startswith('"') else field
+    if text and (pa.types.is_integer(kind) or pa.types.is_floating(kind)):
+        text = repr(int(Decimal(text)) if pa.types.is_integer(kind) else float(text))
+    return '"' + text.replace('"', '""') + '"'
+
+
+def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches joined to a size that makes good row groups."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (size := size + batch.nbytes) >= LOT_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _cleaned(lines: pa.Array) -> pa.Array:
+    """Lines as valid UTF-8, without a leading byte order mark."""
+    try:
+        lines.validate(full=True)
+    except pa.ArrowInvalid:
+        lines = pa.array([(line or b"").decode(errors="replace") for line in lines.view(pa.binary()).to_pylist()])
+    marked = pc.starts_with(lines, "\N{BYTE ORDER MARK}")
+    return pc.replace_with_mask(lines, marked, pc.utf8_slice_codeunits(lines.filter(marked), 1))
+
+
+def _write(
+    parsers: Mapping[str, _Parser], targets: Mapping[str, tuple[str, dict]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    with ExitStack() as files:
+        writers = {}
+
+        def write(name: str, rows: pa.Table, lines: int) -> Iterator[pa.RecordBatch]:
+            if name in targets and lines:
+                if name not in writers:
+                    folder, options = targets[name]
+                    path = f"{folder}/part-{TaskContext.get().partitionId():05d}-{folder.rsplit('-', 1)[1]}.parquet"
+                    sink = files.enter_context(whole_or_not_at_all(*file_system(path)))
+                    writers[name] = files.enter_context(pq.ParquetWriter(sink, rows.schema, **options))
+                writers[name].write_table(rows)
+                yield pa.record_batch({"name": [name], "n": [lines]})
+
+        for lot in _lots(batches):
+            lot = lot.set_column(1, "line", _cleaned(lot["line"].cast(pa.string())))
+            record_ids, quarantined = pc.binary_slice(lot["line"].view(pa.binary()), 0, 2), []
+            for name, parser in parsers.items():
+                if len(routed := lot.filter(pc.equal(record_ids, parser.record_id))):
+                    good, bad = parser.parse(routed)
+                    quarantined += [dict(zip(_BAD_LINES.names, row)) for row in bad]
+                    yield from write(name, good, len(routed))
+            yield from write(QUARANTINE, pa.Table.from_pylist(quarantined, _BAD_LINES), len(quarantined))

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from doorplate.session import concurrently
 from doorplate.sources.outputs import Output
-from doorplate.sources.storage import Location, scratch_scope
+from doorplate.sources.storage import Location
 from doorplate.sources.volumes import lines_of
-from doorplate.steps.split import SortedLines, split_outputs
+from doorplate.steps.split import split_outputs
+from doorplate.steps.typed_files import stage_tables
 from doorplate.streaming.sinks import for_each_batch
 
 
@@ -31,12 +31,11 @@ def split_listed_files(files: DataFrame, folder: Location) -> None:
     New files are recorded as a batch before they are read, so a batch that was stopped is completed.
     """
     spark = files.sparkSession
-    outputs, taken = split_outputs(spark, folder), Output(spark, folder / "_listed")
+    outputs, taken = split_outputs(spark, folder), Output(spark, folder / "listed_files")
 
     def complete_last_batch() -> None:
         if (number := taken.notes().get("batch", 0)) > taken.notes().get("completed", 0):
-            with scratch_scope():
-                _append(outputs, "listed", lines_of(taken.read().where(f"batch = {number}")), number)
+            _append(outputs, "listed", lines_of(taken.read().where(f"batch = {number}")), number)
             taken.append(taken.read().limit(0), number, "completed")
 
     complete_last_batch()
@@ -48,10 +47,9 @@ def split_listed_files(files: DataFrame, folder: Location) -> None:
 
 
 def _append(outputs: dict[str, Output], series: str, lines: DataFrame, number: int) -> None:
-    sorted_lines = SortedLines(lines)
-
-    def append(name: str) -> None:
-        if sorted_lines.counts[name] or not outputs[name].exists():
-            outputs[name].append(sorted_lines.rows(name), number, series)
-
-    concurrently(lines.sparkSession, append, outputs)
+    behind = {name: output for name, output in outputs.items() if output.lacks(number, series)}
+    for name, staged in stage_tables(lines, behind).items():
+        if staged.lines or not outputs[name].exists():
+            outputs[name].append_staged(staged.folder, staged.schema, number, series)
+        else:
+            staged.folder.discard()

@@ -61,7 +61,7 @@ def _plain(kind: pa.DataType) -> str:
 
 
 def _order(row: tuple) -> tuple:
-    exact = repr([value for value in row if not isinstance(value, float)])
+    exact = repr([float if isinstance(value, float) else value for value in row])
     return exact, [value for value in row if isinstance(value, float)]
 
 

@@ -11,8 +11,11 @@ from doorplate.jobs.supply import parse_inferred
 from doorplate.layouts import LAYOUTS
 from doorplate.plans import records
 from doorplate.session import literal_rows
+from doorplate.sources.outputs import Output
+from doorplate.steps import typed_files
+from doorplate.steps.split import write_tables
 from tests.builders import read_rows, record_line, write_files
-from tests.expected import assert_rows
+from tests.expected import assert_rows, assert_same
 
 
 def lines_of(spark, lines):
@@ -25,6 +28,13 @@ def accepted(spark, kind, texts):
     }
 
 
+def split_rows(lines, table):
+    """One table and the quarantine, as the split writes them."""
+    outputs = {name: Output(lines.sparkSession) for name in (table, "quarantine")}
+    write_tables(lines, outputs)
+    return [output.read() for output in outputs.values()]
+
+
 def test_layouts_have_their_widths():
     widths = [len(layout.fields) for layout in LAYOUTS.values()]
     assert widths == [9, 24, 13, 22, 12, 26, 29, 17, 10, 11, 12, 5]
@@ -100,11 +110,34 @@ def test_any_text_survives_quoting(spark):
     lines = lines_of(spark, [f"31,I,1,1,{','.join(map(written, row))},,,," for row in rows])
     parsed = records.parse(lines, LAYOUTS["organisation"]).select("org_key", "organisation", "legal_name")
     assert_rows(parsed, [tuple(value or None for value in row) for row in rows])
+    assert_same(split_rows(lines, "organisation")[0].select(parsed.columns), parsed)
     assert_rows(
         records.with_fields(lines).selectExpr("fields[4]", "fields[5]", "fields[6]"), map(tuple, rows)
     )
 
 
+def test_the_split_judges_and_parses_odd_values_like_the_column_expressions(spark, monkeypatch):
+    monkeypatch.setattr(typed_files, "LOT_BYTES", 1)
+    chance, layout = random.Random(2), LAYOUTS["blpu"]
+    numbers = ["+7", "-0", "007", "32768", "-2147483648", "9" * 19, "0" * 5000 + "1", ".5", "1.", "1e-400", "1e999", "２"]
+    days = ["0001-01-01", "0000-01-01", "1582-10-10", "2023-02-29", "9999-12-31"]
+    lines = [None, "", "2", "\ufeff\ufeff21,x"]
+    for _ in range(12_000):
+        fields = [chance.choice(["21", "\ufeff21"])] + [""] * (len(layout.fields) - 1)
+        frame = chance.choice(["{}", '"{}"', ' "{}"', '"{}', "{},", " {}"])
+        fields[chance.randrange(1, len(fields))] = frame.format(chance.choice([*numbers, *days, "NULL", "nan", ""]))
+        lines.append(",".join(fields))
+    lines = lines_of(spark, lines).coalesce(1)
+    good, bad = split_rows(lines, "blpu")
+    assert_same(good, records.parse(lines, layout))
+    assert_same(bad, records.bad_lines(records.check(records.route(lines))))
+
+
+def test_the_split_replaces_bytes_that_are_not_utf8(spark):
+    lines = spark.sql("SELECT 'a.csv' AS file_path, '31,I,1,1,K,CAF' || string(X'C9') || ',,,,,' AS line")
+    assert split_rows(lines, "organisation")[0].first().organisation == "CAF\ufffd"
+
+
 @pytest.mark.parametrize("table", ["blpu", "lpi", "delivery_point", "successor", "classification"])
 def test_stored_tables_survive_a_round_trip_through_lines(spark, small_dir, table):
     rows, layout = read_rows(small_dir, table), LAYOUTS[table]

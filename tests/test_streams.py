@@ -51,7 +51,7 @@ def stop_after_publishing(monkeypatch):
 
     def publish_then_stop(output, *arguments):
         publish(output, *arguments)
-        if armed.intersection(output.root.uri.split("/")[-2:]):
+        if armed.intersection(output.root.uri.split("/")[-3:]):
             armed.clear()
             raise OSError("stopped for the test")
 
