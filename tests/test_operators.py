@@ -144,11 +144,15 @@ lengthy = st.builds(
 
 
 @settings(max_examples=60, deadline=None, database=None, derandomize=True)
-@given(st.lists(lengthy, min_size=1, max_size=3, unique=True), st.lists(lengthy, min_size=1, max_size=4))
-def test_tile_search_at_any_length(queries, targets):
+@given(
+    st.lists(lengthy, min_size=1, max_size=3, unique=True),
+    st.lists(lengthy, min_size=1, max_size=4),
+    st.sampled_from([1, 100]),
+)
+def test_tile_search_at_any_length(queries, targets, copies):
     tile = {
         "block": "b",
-        "queries": [{"text": text, "floor": 0.0} for text in queries],
+        "queries": [{"text": text, "floor": 0.0} for text in queries] * copies,
         "targets": [{"text": text, "id": -place} for place, text in enumerate(targets)],
     }
     found = pa.Table.from_batches(search_tiles(True, [pa.RecordBatch.from_pylist([tile])])).to_pylist()
