@@ -68,8 +68,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents. A single small file, which one task would read, is dealt out to all cores."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    files = docs.inputFiles()
-    if len(files) == 1 and Location(spark, f"{data_dir}/documents.parquet").size() <= _ONE_TASK_BYTES:
+    if Location(spark, f"{data_dir}/documents.parquet").size() <= _ONE_TASK_BYTES and len(docs.inputFiles()) == 1:
         return docs.repartition(spark.sparkContext.defaultParallelism)
     return docs
 
