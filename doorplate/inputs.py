@@ -12,7 +12,7 @@ from doorplate.plans import flatfile
 from doorplate.plans.gazetteer import Filter, Gazetteer
 from doorplate.sources.storage import materialise
 from doorplate.sources.tables import read_tables, table_versions
-from doorplate.steps.flatfile import flatfile_output, is_outdated
+from doorplate.steps.flatfile import flatfile_output, is_outdated, options_of
 
 log = logging.getLogger(__name__)
 
@@ -33,15 +33,17 @@ def load_flatfile(
     filter on ``uprn``; other properties are then not built at all. A written flatfile is passed over
     if the folder's tables have changed since.
     """
+    options = flatfile.FlatfileOptions()
     for folder in (data_dir, f"{data_dir}/flatfile"):
         written = flatfile_output(spark, folder, read_only=True)
         if written.output.exists():
             if not is_outdated(written.output, table_versions(spark, data_dir, FLATFILE_TABLES)):
                 return keep(written.read().drop("chunk"))
             log.warning("The flatfile in %s is older than the tables, and is not used", folder)
+            options = options_of(written.output)
     try:
         gazetteer = load_gazetteer(spark, data_dir)
     except MissingInputError as missing:
         raise MissingInputError(f"No flatfile has been written. {missing}") from None
-    built = flatfile.build(gazetteer.subset(keep))
+    built = flatfile.build(gazetteer.subset(keep), options)
     return materialise(built) if reused else built

@@ -13,7 +13,7 @@ from doorplate.settings import DEFAULT_CHUNKS, TABLE_FORMAT, Settings
 from doorplate.sources.landed import read_landed, read_manifests
 from doorplate.sources.outputs import FileFormat, Output
 from doorplate.sources.storage import locate, materialise
-from doorplate.sources.volumes import numbered_lines, read_volumes
+from doorplate.sources.volumes import extraction_edition, numbered_lines, read_volumes
 from doorplate.steps.extract import extract, inventory
 from doorplate.steps.flatfile import flatfile_output, options_of
 from doorplate.steps.run import run
@@ -124,7 +124,7 @@ def split_supply(
 ) -> DataFrame:
     """Write the volumes as twelve typed tables and account for every line of each."""
     outputs = split_outputs(spark, locate(spark, output_dir), file_format)
-    return split(read_volumes(spark, data_dir), outputs, force, strict)
+    return split(read_volumes(spark, data_dir), outputs, force, strict, extraction_edition(spark, data_dir))
 
 
 def route_records(spark: SparkSession, data_dir: str) -> DataFrame:

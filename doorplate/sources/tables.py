@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,9 +55,7 @@ def table_versions(spark: SparkSession, data_dir: str, names: Iterable[str]) ->
     def version(found: Output | Location) -> str:
         if isinstance(found, Output):
             return found.release().edition
-        if found.is_folder():
-            return f"{found.size()} {zlib.crc32(' '.join(found.names()).encode())}"
-        return f"{found.size()} {found.modified()}"
+        return str(found.size()) if found.is_folder() else f"{found.size()} {found.modified()}"
 
     folder = Location(spark, data_dir)
     tables = [_find(spark, folder, name) for name in names]

@@ -133,7 +133,7 @@ def test_options_outlast_a_rechunk_and_changed_tables_are_noticed(spark, tmp_pat
     assert publishing.rechunk_flatfile(spark, data_dir, data_dir, chunks=2).first().address_concat == "OLD MILL END"
 
     with_town("NEW MILL  END")
-    assert inspection.property_variants(spark, data_dir, uprn=1).first().address_concat.startswith("NEW")
+    assert inspection.property_variants(spark, data_dir, uprn=1).first().address_concat == "NEW MILL END"
     assert "older than the tables" in caplog.text
     assert publishing.build_flatfile(spark, data_dir, folder).first().address_concat == "NEW MILL END"
 

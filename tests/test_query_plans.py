@@ -7,7 +7,7 @@ import pytest
 from doorplate.cli import available_jobs
 from doorplate.inputs import load_gazetteer
 from doorplate.operators.joins import BROADCAST_BYTES, broadcast_if_small, lookup
-from doorplate.plans import flatfile, reports
+from doorplate.plans import flatfile, reports, streets
 
 # The JVM does not compile longer methods, which makes them many times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -74,3 +74,14 @@ def test_only_a_small_side_is_broadcast(spark, capsys, no_broadcasts):
 
     assert "Broadcast" in plan(BROADCAST_BYTES)
     assert "Broadcast" not in plan(BROADCAST_BYTES + 1)
+
+
+def test_a_street_with_many_language_codes_keeps_narrow_rows(spark, small_dir):
+    descriptor = load_gazetteer(spark, small_dir)["street_descriptor"].dropna(subset="usrn").limit(1)
+
+    def widest_row(codes: int) -> int:
+        coded = descriptor.selectExpr("*", f"explode(sequence(1000, {1000 + codes})) AS code")
+        named = coded.withColumns(dict.fromkeys(["language", "locality"], coded["code"].cast("string")))
+        return streets.street_texts(named).selectExpr("max(length(to_json(struct(*))))").first()[0]
+
+    assert widest_row(1000) == widest_row(2000)

@@ -10,11 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from doorplate.jobs import streams, updates
+from doorplate.sources.chunks import ChunkedOutput
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location
 from doorplate.sources.tables import stream_table
-from doorplate.streaming import monitoring
-from tests.builders import arrow_table, file_states, read_rows, record_line, write_files
+from doorplate.streaming import monitoring, requests
+from tests.builders import arrow_table, file_states, read_rows, record_line, write_files, write_tables
 from tests.expected import assert_rows, assert_same, connect, on_disk, stated, tuples
 
 EIGHT_DAYS = 8 * 24 * 3600
@@ -147,6 +148,31 @@ def test_a_small_batch_writes_a_small_share_of_the_stored_bytes(spark, data_root
     assert_same(refreshed, stated(connect(arrivals.data_dir), "refresh_flatfile"))
 
 
+def test_a_request_reads_one_chunk_of_the_index_however_many_there_are(spark, tmp_path, monkeypatch):
+    def flatfile():
+        columns = ["id AS uprn", "'B1' AS postcode", "id || ' MILL' AS address_concat", "'LPI' AS source"]
+        return spark.range(500).selectExpr(*columns, "true AS is_primary", "'R' AS classification_code")
+
+    def recorded(index, numbers):
+        read_chunks.extend(numbers)
+        return read(index, numbers)
+
+    read, read_chunks = ChunkedOutput.read, []
+    monkeypatch.setattr(ChunkedOutput, "read", recorded)
+    data_dir = write_tables(tmp_path, address_requests=[{"address_text": "7 Mill", "postcode": "b1"}])
+    arriving, folder = stream_table(spark, data_dir, "address_requests"), Location(spark, tmp_path / "out")
+    requests.start_matching(arriving, flatfile, folder, chunks=16).awaitTermination()
+    assert requests.read_answers(spark, folder).first().uprn == 7 and len(read_chunks) == 1
+
+
+def test_the_grid_for_hot_properties_follows_the_cluster_at_the_first_start(spark, tmp_path, session_settings):
+    sides = []
+    for partitions, name in [(400, "small"), (1600, "large"), (1600, "small")]:
+        session_settings({"spark.sql.shuffle.partitions": str(partitions)})
+        sides.append(monitoring._lanes(spark, Location(spark, tmp_path / name)))
+    assert sides == [20, 40, 20]
+
+
 def test_volumes_that_land_in_a_folder_are_split_once(spark, tmp_path, stop_after_publishing):
     for landed, name in enumerate(["a/1.csv", "b/2.csv", "_c/3.csv", ".4.csv"], 1):
         folder = write_files(

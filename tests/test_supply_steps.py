@@ -232,6 +232,10 @@ def test_a_mismatching_archive_is_never_published_and_a_refetched_one_is(spark,
     run(spark, Settings(str(tmp_path)), "extract")
     assert published() == [9]
     write_files(tmp_path / "downloads", {"a.zip": right, "late.json": manifest(b="0" * 32)})
+    with pytest.raises(DamagedSupplyError, match="b.zip"):
+        run(spark, Settings(str(tmp_path), chunks=1), "verify", "flatfile")
+    with pytest.raises(MissingInputError, match="since the split"):
+        run(spark, Settings(str(tmp_path), chunks=1), "extract", "flatfile")
     assert published() == [7]
     assert [path.name for path in tmp_path.glob("extracted/files/*")] == ["a"]
 
