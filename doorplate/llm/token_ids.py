@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Sequence
 from itertools import batched, pairwise
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from doorplate.llm.texts import REMEMBERED_WORDS, Words, strings
+from doorplate.llm.texts import REMEMBERED_WORDS, Words, running_total, strings
 
 ID_BYTES = 4
 _WORDS_PER_CALL = 64
@@ -32,6 +33,8 @@ class Encoder:
         tokens = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
         self._ends_word[[number for token, number in tokens.items() if suffix and token.endswith(suffix)]] = True
+        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._marks = "".join(mark for mark in punctuation if mark not in special)
         self._known: dict[str, bytes] = {}
         self._by_word = self._encode_by_word(pa.array([_PROBE])) == [self._ids(_PROBE).tobytes()]
 
@@ -44,15 +47,19 @@ class Encoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        """Words that differ only in capitals or a final stop or comma share their entry."""
+        """Words that differ only in capitals or final punctuation share their entry."""
         words = Words.of(texts)
-        distinct = words.vocabulary
-        stopped = pc.match_substring_regex(distinct, "[A-Za-z][.,]$")
-        bare = pc.if_else(stopped, pc.utf8_slice_codeunits(distinct, 0, -1), distinct)
-        bare = pc.if_else(pc.utf8_is_alpha(bare), pc.ascii_lower(bare), bare)
-        stops = pc.if_else(stopped, pc.utf8_slice_codeunits(distinct, -1), "")
-        ids = pc.binary_join_element_wise(self._remembered(bare), self._remembered(stops), b"")
-        return strings(words.joined(ids, b""))
+        parts = self._part_from_marks(words.vocabulary)
+        ids = self._remembered(pc.if_else(pc.utf8_is_alpha(parts), pc.ascii_lower(parts), parts))
+        return strings(words.joined(pc.binary_join_element_wise(ids[::2], ids[1::2], b""), b""))
+
+    def _part_from_marks(self, words: pa.Array) -> pa.Array:
+        """Each word in two parts, of which the second is any punctuation after a final Latin letter."""
+        bare = pc.ascii_rtrim(words, self._marks)
+        kept = pc.binary_length(pc.if_else(pc.match_substring_regex(bare, "[A-Za-zÀ-ÖØ-öø-ÿ]$"), bare, words))
+        cuts = running_total(pc.binary_length(words).to_numpy()).astype(np.int32).repeat(2)[:-1]
+        cuts[1::2] += kept.to_numpy()
+        return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), words.buffers()[2])
 
     def _remembered(self, words: pa.Array) -> pa.Array:
         if len(self._known) > REMEMBERED_WORDS:
