@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 from doorplate.llm.corpus import join_facts, spare_name, with_fields
 from doorplate.llm.texts import over_texts
 from doorplate.llm.token_ids import ID_BYTES, Encoder
-from doorplate.operators.joins import broadcast_if_few
+from doorplate.operators.joins import broadcast_if_small
 from doorplate.session import task_count
 from doorplate.sources.storage import materialise, materialise_measured
 
+# What one piece's place takes in a broadcast hash table.
+_PLACE_BYTES = 128
+
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str | Path, capacity: int, end_id: int) -> DataFrame:
     """Tokenise each whole text, append ``end_id``, and cut what exceeds ``capacity`` into full pieces.
@@ -64,7 +67,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 50_000) ->
         .groupBy("shard")
         .applyInArrow(lambda shard: _place(shard, capacity), "key bigint, sequence_id bigint, offset bigint")
     )
-    placed, place = join_facts(numbered, broadcast_if_few(places, count), {"key": F.col(key)}, "inner")
+    places = broadcast_if_small(places, count * _PLACE_BYTES)
+    placed, place = join_facts(numbered, places, {"key": F.col(key)}, "inner")
     return with_fields(placed, F.col(place), ["sequence_id", "offset"]).drop(key, place)
 
 
