@@ -60,8 +60,8 @@ def usable_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def label_sample(labels: DataFrame, most: int) -> DataFrame:
-    """A repeatable sample of at most ``most`` of ``usable_labels``, marked for broadcast."""
-    draw = F.pmod(F.xxhash64("doc_id"), _SAMPLE_RANGE)
+def label_sample(labels: DataFrame, most: int, key: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """A repeatable sample of at most ``most`` rows with distinct keys, marked for broadcast."""
+    draw = F.pmod(F.xxhash64(*key), _SAMPLE_RANGE)
     thinned = labels.where(draw < _SAMPLE_RANGE * 2 * most / max(labels.count(), 1))
-    return F.broadcast(thinned.orderBy(draw, "doc_id").limit(most))
+    return F.broadcast(thinned.orderBy(draw, *key).limit(most))

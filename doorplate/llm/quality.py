@@ -69,23 +69,28 @@ def fit_ranker(
     Tied documents pass together. Null and contradictory labels are ignored, and a repeated id counts
     once. Without both labels nothing is learned, and every text with words passes.
     """
-    described = materialise(docs.select("doc_id", text_features(F.col("text")).alias("features")))
-    worded = described.where("features IS NOT NULL")
-    sample = (
-        worded.join(label_sample(usable_labels(worded, labels), max_labelled), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.min("features").alias("features"))
-        .toArrow()
-        .sort_by("doc_id")
-    )
-    features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(FEATURES))
+    described = _described(docs)
+    sample, features = _features_of(described, label_sample(usable_labels(described, labels), max_labelled))
     good = sample["label"].to_numpy() == 1
-    weights = tuple(fit_strengths(*_preferences(features[good], features[~good], rivals)).tolist())
-    step = F.floor(F.asinh(_strength(F.col("features"), weights)) * _STEPS).alias("step")
-    histogram = worded.groupBy(step).count().toArrow().sort_by("step")
-    release(described)
-    steps, counts = histogram["step"].to_numpy(), histogram["count"].to_numpy()
-    return QualityRanker(weights, *_quantile_cut(steps, counts, features @ weights, good, reject_share))
+    weights = fit_strengths(*_preferences(features[good], features[~good], rivals))
+    cuts = _Cuts(described, weights)
+    return cuts.best_for(features @ weights, good) if reject_share is None else cuts.at_quantile(reject_share)
+
+
+def fit_ranker_to_pairs(
+    docs: DataFrame, preferences: DataFrame, reject_share: float, max_pairs: int = 50_000
+) -> QualityRanker:
+    """The same from at most ``max_pairs`` judgements of a ``winner_id`` over a ``loser_id``.
+
+    A repeated judgement counts once. One with a null or unknown id, or a text without words, is ignored.
+    """
+    described, sides = _described(docs), ("winner_id", "loser_id")
+    pairs = label_sample(preferences.select(*sides).dropna().distinct(), max_pairs, sides)
+    judged, features = _features_of(described, pairs.select(F.explode(F.array(*sides)).alias("doc_id")))
+    place = {doc: row for row, doc in enumerate(judged["doc_id"].to_pylist())}
+    known = [(place[winner], place[loser]) for winner, loser in pairs.collect() if winner in place and loser in place]
+    winners, losers = np.array(known, int).reshape(-1, 2).T
+    return _Cuts(described, fit_strengths(features[winners], features[losers])).at_quantile(reject_share)
 
 
 def score_quality(docs: DataFrame, ranker: QualityRanker) -> DataFrame:
@@ -114,6 +119,19 @@ def text_features(text: Column) -> Column:
     return over_texts(lambda: _features, "array<double>", text)
 
 
+def _described(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``features`` of every document that has words."""
+    features = F.explode(F.array(text_features(F.col("text")))).alias("features")
+    return materialise(docs.select("doc_id", features).where("features IS NOT NULL"))
+
+
+def _features_of(described: DataFrame, sample: DataFrame) -> tuple[pa.Table, np.ndarray]:
+    """The rows of a bounded sample of ids, once each and in order, and a matrix of their features."""
+    joined = described.join(sample, "doc_id").groupBy(*sample.columns).agg(F.min("features").alias("features"))
+    table = joined.toArrow().sort_by("doc_id")
+    return table, pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(FEATURES))
+
+
 def _features(texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
     distinct, codes, owners = words.vocabulary, words.codes.astype(np.int64), words.owners
@@ -165,21 +183,26 @@ def _preferences(good: np.ndarray, bad: np.ndarray, rivals: int) -> tuple[np.nda
     return good[turns % len(good)], bad[np.random.default_rng(0).permutation(turns) % len(bad)]
 
 
-def _quantile_cut(
-    steps: np.ndarray, counts: np.ndarray, labelled: np.ndarray, good: np.ndarray, share: float | None
-) -> tuple[float, float]:
-    """A strength between two steps of the histogram, and the quantile that it marks.
+class _Cuts:
+    """The places between the steps of a corpus's histogram of strengths, and the quantiles that they mark."""
 
-    Among quantiles that misplace equally few labelled documents, the one in the widest gap wins.
-    """
-    if not len(steps):
-        return -1.0, 0.0
-    above = np.sinh(steps / _STEPS)
-    below = np.concatenate([above[:1] - 2, np.sinh((steps[:-1] + 1) / _STEPS)])
-    cuts, quantiles = (below + above) / 2, running_total(counts)[:-1] / counts.sum()
-    if share is None:
-        mistakes = np.searchsorted(np.sort(labelled[good]), cuts) - np.searchsorted(np.sort(labelled[~good]), cuts)
-        best = np.lexsort((below - above, mistakes))[0]
-    else:
-        best = np.searchsorted(quantiles, share, "right") - 1
-    return float(cuts[best]), float(quantiles[best])
+    def __init__(self, described: DataFrame, weights: np.ndarray):
+        self._weights = tuple(weights.tolist())
+        step = F.floor(F.asinh(_strength(F.col("features"), self._weights)) * _STEPS)
+        steps, counts = np.array(sorted(described.groupBy(step.alias("step")).count().collect()) or [(0, 1)]).T
+        release(described)
+        above = np.sinh(steps / _STEPS)
+        below = np.concatenate([above[:1] - 2, np.sinh((steps[:-1] + 1) / _STEPS)])
+        self._cuts, self._gaps = (below + above) / 2, above - below
+        self._quantiles = running_total(counts)[:-1] / counts.sum()
+
+    def at_quantile(self, share: float) -> QualityRanker:
+        return self._ranker(np.searchsorted(self._quantiles, share, "right") - 1)
+
+    def best_for(self, strengths: np.ndarray, good: np.ndarray) -> QualityRanker:
+        """The quantile that misplaces the fewest labelled documents; of several, the one in the widest gap."""
+        lost, caught = (np.searchsorted(np.sort(strengths[side]), self._cuts) for side in (good, ~good))
+        return self._ranker(np.lexsort((-self._gaps, lost - caught))[0])
+
+    def _ranker(self, place: int) -> QualityRanker:
+        return QualityRanker(self._weights, float(self._cuts[place]), float(self._quantiles[place]))

@@ -57,6 +57,16 @@ def test_a_given_share_is_rejected(spark, mixed):
     assert quality.keep_good(docs, ranker).count() == round(80 * (1 - ranker.quantile))
 
 
+def test_judgements_of_pairs_serve_as_well_as_labels(spark, mixed):
+    docs, _ = mixed
+    # Winners are both shorter and longer than their losers, so length explains nothing.
+    judgements = [(100 + 7 * n, 179 - 2 * n) for n in range(8)] + [(100, 179), (None, 160), (100, 999), (1, 100)]
+    pairs = literal_rows(spark, judgements, "winner_id bigint, loser_id bigint")
+    ranker = quality.fit_ranker_to_pairs(docs.where("doc_id >= 100 OR doc_id = 1"), pairs, reject_share=0.25)
+    kept = quality.keep_good(docs.where("doc_id >= 100"), ranker)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(100, 160))
+
+
 def test_without_labels_every_text_with_words_passes(spark):
     docs, nothing = corpus(spark, [(1, "a b"), (2, "### ###"), (3, None)]), labels_of(spark, [])
     assert sorted(row.doc_id for row in quality.keep_good(docs, quality.fit_ranker(docs, nothing)).collect()) == [1, 2]
