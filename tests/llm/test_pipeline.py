@@ -3,7 +3,7 @@ from __future__ import annotations
 import corpus_pipeline
 from doorplate.llm import jobs
 from doorplate.sources.storage import materialise
-from tests.llm.corpora import cluttered, corpus, odd_rows
+from tests.llm.corpora import cluttered, corpus, in_order, odd_rows
 
 
 def stage_results(spark, docs, data_dir):
@@ -31,6 +31,16 @@ def test_every_stage_takes_effect_among_odd_rows(spark, corpus_dir):
     assert all("@" not in row.text and row.n_chars == len(row.text) for row in results["pii"])
 
 
+def test_each_stage_by_itself_gives_odd_rows_their_stated_result(spark, small_dir):
+    docs = cluttered(corpus(spark, odd_rows())).selectExpr("*", "string(NULL) AS lang", "bigint(NULL) AS n_chars")
+    kept = {name: stage(spark, docs, small_dir).collect() for name, stage in corpus_pipeline.STAGES}
+    assert not any(row.doc_id in (1, 2, 3) for row in kept["quality"])
+    assert in_order([row.doc_id] for row in kept["near_dedup"]) == in_order(zip([1, 4, 5, 5, 6, -7, 8]))
+    for name in ("decontamination", "pii"):
+        assert in_order(row[:2] for row in kept[name]) == in_order(odd_rows())
+    assert in_order([row.doc_id] for row in kept["packing"] if not row.piece) == in_order(r[:1] for r in odd_rows())
+
+
 def test_no_documents(spark, small_dir):
     results = stage_results(spark, jobs.read_documents(spark, small_dir).limit(0), small_dir)
     assert not any(results.values())
