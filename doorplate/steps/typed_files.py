@@ -61,7 +61,7 @@ def stage_tables(lines: DataFrame, outputs: Mapping[str, Output]) -> dict[str, S
     """Write ``file_path`` and ``line`` rows to a staging folder of each given table or the quarantine."""
     folders = {name: output.stage() for name, output in outputs.items()}
     targets = {name: (folders[name].uri, output.file_format.arrow_options) for name, output in outputs.items()}
-    parsers = {name: _Parser.of(LAYOUTS[name]) for name in LAYOUTS if name in outputs or QUARANTINE in outputs}
+    parsers = {name: _parser(LAYOUTS[name]) for name in LAYOUTS if name in outputs or QUARANTINE in outputs}
     written = lines.select("file_path", "line").mapInArrow(partial(_write, parsers, targets), "name string, n bigint")
     counts = dict(written.groupBy("name").sum("n").collect())
     staged = {}
@@ -73,6 +73,12 @@ def stage_tables(lines: DataFrame, outputs: Mapping[str, Output]) -> dict[str, S
     return staged
 
 
+def _parser(layout: Layout) -> _Parser:
+    schema = pa.schema({field.name: _TYPES[field.sql_type] for field in layout.fields})
+    checks = patterns.plain(layout), patterns.fitting(layout), patterns.well_quoted(len(schema))
+    return _Parser(layout.table, layout.record_id.encode(), schema, *checks, patterns.NEXT_FIELD)
+
+
 @dataclass(frozen=True)
 class _Parser:
     table: str
@@ -81,13 +87,7 @@ class _Parser:
     plain: str
     fitting: str
     well_shaped: str
-    next_field: str = patterns.NEXT_FIELD
-
-    @classmethod
-    def of(cls, layout: Layout) -> _Parser:
-        schema = pa.schema({field.name: _TYPES[field.sql_type] for field in layout.fields})
-        checks = patterns.plain(layout), patterns.fitting(layout), patterns.well_quoted(len(schema))
-        return cls(layout.table, layout.record_id.encode(), schema, *checks)
+    next_field: str
 
     def parse(self, rows: pa.RecordBatch) -> tuple[pa.Table, list[tuple]]:
         """The good lines as typed rows, and the bad ones as rows of the quarantine."""

@@ -22,6 +22,8 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Workers cannot import the package from the current folder, just as on a cluster.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.driver.memory": "4g",
             # Hundreds of tiny queries finish sooner without the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
