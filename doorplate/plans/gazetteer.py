@@ -30,7 +30,7 @@ class Gazetteer:
     """Tables by name, and three that follow from them.
 
     ``parents`` has every ``uprn`` that a property names as its parent, ``occupied`` every one with
-    an occupier, and ``street_texts`` one row per street. They are derived from the whole tables, so
+    an occupier, and ``street_texts`` the names of streets. They are derived from the whole tables, so
     a parent stays one when its children fall outside a subset.
     """
 

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from doorplate.functions.addresses import STREET_FIELDS, street_text_sql
 from doorplate.functions.ordering import MOST_RECENT, nulls_last
 from doorplate.operators.joins import lookup
-from doorplate.operators.ranking import best_per_key, ranked_struct
+from doorplate.operators.ranking import best_per_key
 
 # SQL for the size of a row of ``street_texts``.
-STREET_TEXT_BYTES = "octet_length(concat_ws('', language, wording)) + 64"
+STREET_TEXT_BYTES = f"octet_length(concat_ws('', street.language, {', '.join(STREET_FIELDS)})) + 128"
 
 _ORDER = (*MOST_RECENT, *nulls_last(*STREET_FIELDS))
+_RESOLVED = [f"ifnull(_own_{name}, _any_{name})" for name in STREET_FIELDS]
 
 
 def best_by_language(descriptors: DataFrame) -> DataFrame:
@@ -41,39 +39,27 @@ def used_descriptors(descriptors: DataFrame, lpi: DataFrame) -> DataFrame:
 
 def with_street_fields(addresses: DataFrame, descriptors: DataFrame) -> DataFrame:
     """Add street, locality and town in each address's own language, else in any, field by field."""
-
-    def fields(*values: str) -> str:
-        return f"struct({', '.join(f'{v} AS {name}' for v, name in zip(values, STREET_FIELDS))})"
-
-    resolved = _with_street(addresses, _per_street(descriptors, fields), "street")
-    return resolved.selectExpr(*addresses.columns, "street.*")
+    fields = (f"{value} AS {name}" for value, name in zip(_RESOLVED, STREET_FIELDS))
+    return _with_street(addresses, street_texts(descriptors)).selectExpr(*addresses.columns, *fields)
 
 
 def street_texts(descriptors: DataFrame) -> DataFrame:
-    """The same three fields as one text, rendered once per street and language."""
-    return _per_street(descriptors, street_text_sql)
+    """The best description of each ``street``: a ``usrn`` and a language, where null stands for any."""
+    twice = descriptors.where("usrn IS NOT NULL").selectExpr("*", "explode(array(language, NULL)) AS wanted")
+    keyed = twice.selectExpr("*", "struct(usrn, wanted AS language) AS street")
+    return best_per_key(keyed, ["street"], _ORDER, STREET_FIELDS)
 
 
 def with_street_text(addresses: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add each address's ``street_text`` from ``street_texts``."""
-    return _with_street(addresses, texts, "street_text")
-
-
-def _per_street(descriptors: DataFrame, present: Callable[[str, str, str], str]) -> DataFrame:
-    """A ``wording`` per street and language, and under a null language the one for all others."""
-    description = ranked_struct(_ORDER, STREET_FIELDS)
-    own = descriptors.groupBy("usrn", "language").agg(F.expr(f"min({description}) AS own"))
-    best = own.groupBy("usrn").agg(F.expr("min(own) AS best"))
-    best = best.selectExpr("*", f"{present(*(f'best.{name}' for name in STREET_FIELDS))} AS fallback")
-    completed = present(*(f"ifnull(own.{name}, best.{name})" for name in STREET_FIELDS))
-    # Most streets have one wording. Leaving out what equals it keeps the second join small.
-    special = lookup(own, best, "usrn", "inner").where("language IS NOT NULL AND own != best")
-    return special.selectExpr("usrn", "language", f"{completed} AS wording").union(
-        best.selectExpr("usrn", "NULL", "fallback")
-    )
-
-
-def _with_street(addresses: DataFrame, streets: DataFrame, column: str) -> DataFrame:
-    general = streets.where("language IS NULL").selectExpr("usrn", "wording AS fallback")
-    both = lookup(lookup(addresses, streets, ["usrn", "language"]), general, "usrn")
-    return both.selectExpr("* EXCEPT (wording, fallback)", f"ifnull(wording, fallback) AS {column}")
+    """Add the same three fields, from ``street_texts``, as one ``street_text``."""
+    text = f"{street_text_sql(*_RESOLVED)} AS street_text"
+    return _with_street(addresses, texts).selectExpr(*addresses.columns, text)
+
+
+def _with_street(addresses: DataFrame, streets: DataFrame) -> DataFrame:
+    """Look up each address's own language, then any. Both joins share one broadcast or shuffle of the streets."""
+    for prefix, language in [("_own_", "language"), ("_any_", "string(NULL)")]:
+        names = streets.toDF("_street", *(prefix + name for name in STREET_FIELDS))
+        keyed = addresses.selectExpr("*", f"struct(usrn, {language} AS language) AS _street")
+        addresses = lookup(keyed, names, "_street").drop("_street")
+    return addresses
