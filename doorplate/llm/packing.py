@@ -17,13 +17,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.llm.corpus import join_facts, spare_name, with_fields
 from doorplate.llm.texts import over_texts
-from doorplate.llm.token_ids import ID_BYTES, Encoder
+from doorplate.llm.token_ids import ID_BYTES, Encoder, broadcast_encoder
 from doorplate.operators.joins import broadcast_if_small
 from doorplate.session import task_count
 from doorplate.sources.storage import materialise, materialise_measured
@@ -39,8 +38,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str | Path, capacity: int, end_i
     32-bit numbers. A null or empty text is a piece of the end id alone. Every row is a document of its
     own, also with a null or repeated id. Other columns are ignored.
     """
-    description = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    pieces = over_texts(partial(_Cutter, description, capacity, end_id), "array<binary>", F.col("text"))
+    encoder = broadcast_encoder(docs.sparkSession, tokenizer_file)
+    pieces = over_texts(lambda: partial(_cut, encoder(), capacity, end_id), "array<binary>", F.col("text"))
     return docs.select("doc_id", F.posexplode(pieces).alias("piece", "ids")).selectExpr(
         "doc_id", "piece", f"piece * {capacity}L AS start", f"length(ids) DIV {ID_BYTES} AS length", "ids"
     )
@@ -143,14 +142,7 @@ def _place(shard: pa.Table, capacity: int) -> pa.Table:
     return pa.table(list(np.array(places, np.int64).T), ["key", "sequence_id", "offset"])
 
 
-class _Cutter:
-    """Turns texts into lists of pieces."""
-
-    def __init__(self, description: Broadcast, capacity: int, end_id: int):
-        self._encoder = Encoder(description.value)
-        self._piece_bytes = capacity * ID_BYTES
-        self._end = end_id.to_bytes(ID_BYTES, "little")
-
-    def __call__(self, texts: pa.Array) -> list[list[bytes]]:
-        size, ended = self._piece_bytes, (ids + self._end for ids in self._encoder.encode(texts))
-        return [[ids[start : start + size] for start in range(0, len(ids), size)] for ids in ended]
+def _cut(encoder: Encoder, capacity: int, end_id: int, texts: pa.Array) -> list[list[bytes]]:
+    size, end = capacity * ID_BYTES, end_id.to_bytes(ID_BYTES, "little")
+    ended = (ids + end for ids in encoder.encode(texts))
+    return [[ids[start : start + size] for start in range(0, len(ids), size)] for ids in ended]

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Sequence
-from itertools import batched, pairwise
+from collections.abc import Callable, Iterable, Sequence
+from itertools import batched
+from pathlib import Path
 from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from doorplate.llm.texts import REMEMBERED_WORDS, Words, running_total, strings
+from doorplate.llm.texts import Words, running_total, strings
 
 ID_BYTES = 4
+REMEMBERED_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 64
 # A tokenizer that heeds case or spacing encodes this differently whole than word by word.
 _PROBE = "A Word,  it's 12 3.\n\nÉtés (x) - DON'T\tstop. e.g., so"
@@ -35,7 +38,7 @@ class Encoder:
         self._ends_word[[number for token, number in tokens.items() if suffix and token.endswith(suffix)]] = True
         special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         self._marks = "".join(mark for mark in punctuation if mark not in special)
-        self._known: dict[str, bytes] = {}
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self._by_word = self._encode_by_word(pa.array([_PROBE])) == [self._ids(_PROBE).tobytes()]
 
     def encode(self, texts: pa.Array) -> Iterable[bytes]:
@@ -62,25 +65,40 @@ class Encoder:
         return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), words.buffers()[2])
 
     def _remembered(self, words: pa.Array) -> pa.Array:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
+        """The ids of each word. When memory is full, the words met last are forgotten, being the rarest."""
+        if self._words.nbytes + self._word_ids.nbytes > REMEMBERED_BYTES:
+            self._words, self._word_ids = (known[: len(known) // 2] for known in (self._words, self._word_ids))
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        fresh = np.equal(ids, None)
+        met = pc.index_in(self._words, encoded.dictionary)
+        places = np.full(len(encoded.dictionary), -1)
+        places[met.drop_null()] = pc.indices_nonzero(met.is_valid())
         plain = pc.utf8_is_alpha(encoded.dictionary).to_numpy(zero_copy_only=False)
-        calls = [*batched(distinct[fresh & plain], _WORDS_PER_CALL), *batched(distinct[fresh & ~plain], 1)]
-        places = np.concatenate([np.flatnonzero(fresh & plain), np.flatnonzero(fresh & ~plain)])
-        ids[places] = np.fromiter((each for call in calls for each in self._each(call)), object, len(places))
-        self._known.update(zip(distinct[places], ids[places]))
-        return pa.array(ids, pa.binary()).take(encoded.indices)
+        known, ids = [self._words], [self._word_ids]
+        for kind, per_call in [(plain, _WORDS_PER_CALL), (~plain, 1)]:
+            fresh = np.flatnonzero(kind & (places < 0))
+            places[fresh] = sum(map(len, known)) + np.arange(len(fresh))
+            known.append(encoded.dictionary.take(fresh))
+            ids += map(self._each, batched(strings(known[-1]), per_call))
+        self._words, self._word_ids = pa.concat_arrays(known), pa.concat_arrays(ids)
+        return self._word_ids.take(places[encoded.indices])
 
-    def _each(self, words: Sequence[str]) -> list[bytes]:
+    def _each(self, words: Sequence[str]) -> pa.Array:
         """Encode words in one call, and part them at the word-end tokens if each has just one."""
         ids = self._ids(" ".join(words))
-        ends, packed = np.flatnonzero(self._ends_word[ids]) + 1, ids.tobytes()
-        if len(words) == 1:
-            return [packed]
+        ends = self._ends_word[ids].nonzero()[0] + 1 if len(words) > 1 else [len(ids)]
         if len(ends) != len(words):
-            return [self._ids(word).tobytes() for word in words]
-        return [packed[start:end] for start, end in pairwise([0, *(ID_BYTES * ends).tolist()])]
+            return pa.array([self._ids(word).tobytes() for word in words])
+        cuts = ID_BYTES * np.concatenate([[0], ends], dtype=np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(cuts), pa.py_buffer(ids)])
+
+
+def broadcast_encoder(spark: SparkSession, tokenizer_file: str | Path) -> Callable[[], Encoder]:
+    """Gives tasks their worker's encoder, which lives and remembers words as long as the broadcast does."""
+    shared = spark.sparkContext.broadcast({"description": Path(tokenizer_file).read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["description"])
+        return shared.value["encoder"]
+
+    return encoder

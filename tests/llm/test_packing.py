@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations
+from itertools import accumulate, batched, combinations
 from math import ceil
 
 import numpy as np
@@ -13,8 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from doorplate.llm import jobs, packing
-from doorplate.llm.token_ids import Encoder
+from doorplate.llm import jobs, packing, token_ids
 from doorplate.session import literal_rows
 from tests.llm.corpora import cluttered, corpus, in_order, odd_rows
 from tests.llm.test_token_counts import FRAGMENTS
@@ -62,12 +61,14 @@ def test_odd_rows_survive_the_round_trip_through_many_shards(spark, tokenizer_di
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_encoding_equals_the_library_on_awkward_text(tokenizer_dir, name):
+def test_encoding_equals_the_library_on_awkward_text(tokenizer_dir, name, monkeypatch):
+    monkeypatch.setattr(token_ids, "REMEMBERED_BYTES", 20_000)
     draw = random.Random(1)
     fragments = [*FRAGMENTS, "<|ENDOFTEXT|>", "İ", "ΟΣ", "J\u030c", "क़", "ǅ"]
     samples = ["".join(draw.choices(fragments, k=draw.randrange(10))) for _ in range(5000)]
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / name))
-    encoded = Encoder((tokenizer_dir / name).read_text()).encode(pa.array(samples))
+    encoder = token_ids.Encoder((tokenizer_dir / name).read_text())
+    encoded = [ids for lot in batched(samples, 100) for ids in encoder.encode(pa.array(lot))]
     expected = [encoding.ids for encoding in tokenizer.encode_batch(samples, add_special_tokens=False)]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == expected
 
