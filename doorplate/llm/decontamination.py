@@ -4,15 +4,15 @@
    are reduced to a SimHash. An item is indexed by all its windows of that size, so a copy is met
    whatever its position, even though windows start only every few words.
 2. Fingerprints are cut into blocks (Norouzi et al. 2012, multi-index hashing). Two within the radius
-   differ in at most ``radius // 4`` bits of some block, and the index lists all such neighbours of an
-   item's blocks. An equi-join therefore finds every fingerprint within the radius.
+   differ in at most ``radius // 4`` bits of some block, and one side lists all such neighbours of its
+   blocks. An equi-join therefore finds every fingerprint within the radius.
 3. Each candidate is verified on the stretch of exactly the item's length. Its similarity is the share
    of the item's shingle weight found there. A shingle weighs one over the number of items that have it,
    so wording that a whole benchmark shares counts for little.
 
 A copy that differs only in case, punctuation or spacing is always found. An edited one is found if one
-of its windows stays within the radius. While the index is small enough to broadcast, windows are never
-shuffled.
+of its windows stays within the radius. Windows are never shuffled: the index is broadcast, in parts of
+bounded size, and each part takes one pass over the corpus.
 """
 
 from __future__ import annotations
@@ -24,14 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.llm.corpus import ROW_KEY, join_facts, keyed, row_key
-from doorplate.operators.joins import broadcast_if_few, broadcast_if_small, lookup
-from doorplate.sources.storage import materialise_measured
+from doorplate.operators.joins import broadcast_if_few, broadcast_if_small, lookup, union_all
+from doorplate.sources.storage import materialise, materialise_measured
 
 # Odd, so that no bit is tied. An item longer than the last is covered by many windows.
-WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
+WINDOW_SIZES = (1, 3, 5, 9, 15, 23, 31, 47, 63)
+INDEX_PART_ROWS = 1_000_000
+
 _WIDEST_STRIDE = 4
 _BLOCKS, _BLOCK_BITS = 4, 16
-_INDEX_ROW_BYTES = 48
+# A short word is hashed with the next, or a few stop words would give many windows alike fingerprints.
+_HASHES = "transform(words, (word, at) -> xxhash64(word, IF(length(word) < 4, get(words, at + 1), NULL)))"
 _WORDS = r"array_remove(split(upper(string(text)), r'[^\p{L}\p{M}\p{N}]+'), '')"
 
 
@@ -71,7 +74,7 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> D
     update them all with a few 64-bit operations per word, and a longer window continues a shorter one.
     """
     carried = [*(name for name in rows.columns if name != "words"), "start"]
-    state = rows.selectExpr(*carried[:-1], "transform(words, word -> xxhash64(word)) AS hashes").selectExpr(
+    state = rows.selectExpr(*carried[:-1], f"{_HASHES} AS hashes").selectExpr(
         "*", f"explode(sequence(0, greatest(size(hashes) - {sizes[0]}, 0), {stride})) AS start"
     )
     kept, planes = [*carried, "hashes"], []
@@ -130,13 +133,26 @@ def hamming_matches(windows: DataFrame, item_windows: DataFrame, radius: int) ->
     """Pair windows with every ``item`` window of their size within the radius, found at ``offset``."""
     flips = [bits for size in range(radius // _BLOCKS + 1) for bits in combinations(range(_BLOCK_BITS), size)]
     masks = ", ".join(f"{sum(1 << bit for bit in bits)}L" for bits in flips)
+
+    def with_neighbours(blocks: DataFrame) -> DataFrame:
+        flipped = blocks.selectExpr("*", f"explode(array({masks})) AS mask")
+        return flipped.selectExpr("* EXCEPT (key, mask)", "key ^ mask AS key")
+
     index, entries = materialise_measured(
-        _block_keys(item_windows)
-        .selectExpr("*", f"explode(array({masks})) AS mask")
-        .selectExpr("key ^ mask AS key", "fingerprint AS wanted", "item", "length", "start AS offset")
+        _block_keys(item_windows).selectExpr("key", "fingerprint AS wanted", "item", "length", "start AS offset")
     )
-    probes = _block_keys(windows).join(broadcast_if_small(index, entries * _INDEX_ROW_BYTES), "key")
-    return probes.where(f"bit_count(fingerprint ^ wanted) <= {radius}").drop("key", "wanted")
+    probes = _block_keys(windows)
+    if entries * len(flips) <= INDEX_PART_ROWS:
+        index = with_neighbours(index)
+    else:
+        probes = with_neighbours(probes)
+    parts = entries // INDEX_PART_ROWS + 1
+
+    def matches(part: int) -> DataFrame:
+        met = probes.join(F.broadcast(index.where(f"pmod(hash(item, offset), {parts}) = {part}")), "key")
+        return materialise(met.where(f"bit_count(fingerprint ^ wanted) <= {radius}").drop("key", "wanted"))
+
+    return union_all(map(matches, range(parts)))
 
 
 def _shingles(words: str, width: int) -> str:
@@ -148,7 +164,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """Each distinct word sequence as an ``item``, with its least ``item_id`` and weighted ``shingles``."""
     items = (
         benchmark.selectExpr("item_id", f"{_WORDS} AS words")
-        .where(f"size(words) >= {shingle_words}")
+        .where(f"size(words) >= {max(shingle_words, 2)}")
         .groupBy("words")
         .agg(F.min("item_id").alias("item_id"))
         .selectExpr("xxhash64(words) AS item", "item_id", "words", "size(words) AS length")
@@ -162,7 +178,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 def _candidates(texts: DataFrame, items: DataFrame, shortest: int, radius: int) -> DataFrame:
     """For each row that has any, the ``places`` where an item would start."""
     stride = min(max(shortest // 3, 1), _WIDEST_STRIDE)
-    fitting = f"filter(array{WINDOW_SIZES}, size -> size + {stride - 1} <= length)"
+    fitting = f"filter(array{WINDOW_SIZES}, size -> size + {stride} <= length)"
     classed = items.selectExpr("item", "words", "length", f"array_max({fitting}) AS class")
     sizes = sorted(row["class"] for row in classed.select("class").distinct().collect()) or WINDOW_SIZES[:1]
     item_windows = window_fingerprints(classed, sizes, 1).where("size = class AND start + size <= length")

@@ -48,8 +48,9 @@ def test_copies_of_any_length_at_any_offset_and_edited_ones(spark):
         assert row.similarity == pytest.approx(285 / 296 if row.doc_id == 300_999 else 1)
 
 
-def test_rows_are_dropped_by_their_own_text_without_broadcasts(spark, monkeypatch, session_settings):
+def test_rows_are_dropped_by_their_own_text_on_the_large_scale_path(spark, monkeypatch, session_settings):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(decontamination, "INDEX_PART_ROWS", 5)
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     item = "which planet has most moons"
     clean = [(1, "which planet has rings"), (None, None), (2, "")]
@@ -67,9 +68,12 @@ def test_wording_that_all_items_share_weighs_little(spark):
 
 
 def test_window_fingerprints_are_bitwise_majorities(spark):
-    words, sizes = prose(0, 80).split(), decontamination.WINDOW_SIZES
+    words, sizes = prose(0, 80, 40).split(), decontamination.WINDOW_SIZES
     windows = decontamination.window_fingerprints(literal_rows(spark, [(words,)], "words array<string>"), sizes, 3)
     hashes = [xxh64_intdigest(word.encode(), 42) for word in words]
+    for at, word in enumerate(words[:-1]):
+        if len(word) < 4:
+            hashes[at] = xxh64_intdigest(words[at + 1].encode(), hashes[at])
     whole = [row for row in windows.collect() if row.start + row.size <= len(words)]
     assert {row.size for row in whole} == set(sizes)
     for start, size, fingerprint in whole:
