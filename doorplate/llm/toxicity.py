@@ -102,8 +102,8 @@ def fit_lexicon(
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
         .select("label", "text")
-        .repartition(task_count(docs.sparkSession), "text")
-        .distinct(),
+        .distinct()
+        .repartition(task_count(docs.sparkSession), "text"),
         "count(*)",
         "sum(label)",
     )
