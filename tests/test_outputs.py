@@ -9,7 +9,7 @@ from doorplate.operators.graphs import follow_to_end
 from doorplate.sources.chunks import ChunkedOutput, in_chunks
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location, materialise, scratch_folder, scratch_scope
-from tests.builders import file_states, write_files
+from tests.builders import write_files
 from tests.expected import on_disk
 
 

@@ -119,7 +119,8 @@ def test_any_text_survives_quoting(spark):
 def test_the_split_judges_and_parses_odd_values_like_the_column_expressions(spark, monkeypatch):
     monkeypatch.setattr(typed_files, "LOT_BYTES", 1)
     chance, layout = random.Random(2), LAYOUTS["blpu"]
-    numbers = ["+7", "-0", "007", "32768", "-2147483648", "9" * 19, "0" * 5000 + "1", ".5", "1.", "1e-400", "1e999", "２"]
+    numbers = ["+7", "-0", "007", "32768", "-2147483648", "9" * 19, "0" * 5000 + "1"]
+    numbers += [".5", "1.", "1e-400", "1e999", "２"]
     days = ["0001-01-01", "0000-01-01", "1582-10-10", "2023-02-29", "9999-12-31"]
     lines = [None, "", "2", "\ufeff\ufeff21,x"]
     for _ in range(12_000):
