@@ -42,8 +42,9 @@ def over_texts(prepare: Callable[[], SliceFunction], returns: str, text: Column,
         for batch in batches:
             texts, *rest = batch.flatten()
             texts = texts.cast(pa.string()).fill_null("")
-            results = (function(texts[rows], *(column[rows] for column in rest)) for rows in slices(texts))
-            yield pa.concat_arrays([pa.array(result, arrow_type) for result in results])
+            for rows in slices(texts):
+                yield pa.array(function(texts[rows], *(column[rows] for column in rest)), arrow_type)
+            pa.default_memory_pool().release_unused()
 
     fields = [column.alias(f"input_{place}") for place, column in enumerate([text.cast("string"), *others])]
     return F.arrow_udf(compute, spark_type)(F.struct(*fields))
