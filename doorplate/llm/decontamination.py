@@ -1,18 +1,17 @@
 """Find benchmark items in documents, with built-in Spark functions alone.
 
-1. Items are classed by length. A window of each class's size slides over every document, and its words
-   are reduced to a SimHash. An item is indexed by all its windows of that size, so a copy is met
-   whatever its position, even though windows start only every few words.
-2. Fingerprints are cut into blocks (Norouzi et al. 2012, multi-index hashing). Two within the radius
-   differ in at most ``radius // 4`` bits of some block, and one side lists all such neighbours of its
-   blocks. An equi-join therefore finds every fingerprint within the radius.
-3. Each candidate is verified on the stretch of exactly the item's length. Its similarity is the share
-   of the item's shingle weight found there. A shingle weighs one over the number of items that have it,
-   so wording that a whole benchmark shares counts for little.
-
-A copy that differs only in case, punctuation or spacing is always found. An edited one is found if one
-of its windows stays within the radius. Windows are never shuffled: the index is broadcast, in parts of
-bounded size, and each part takes one pass over the corpus.
+The similarity of a document to an item is the largest share of the item's shingle weight that lies in one
+stretch of the item's length. A shingle weighs one over the number of items that have it, so wording that
+a whole benchmark shares counts for little.
+
+1. An item is indexed by its heaviest shingles, so many that the others alone stay below the threshold
+   (prefix filtering). Every stretch that passes holds one of them, however it was clipped or edited.
+2. The shingle at every word of every document is looked up. These are never shuffled: the index is
+   broadcast, in parts of bounded size, and each part takes one pass over the corpus.
+3. All stretches around a hit are measured, so the result is that of trying every item at every word.
+
+``window_fingerprints`` and ``hamming_matches`` are a separate, approximate search for alike windows, by
+SimHash and multi-index hashing (Norouzi et al. 2012). It can miss a quote, so no flag rests on it.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from doorplate.sources.storage import materialise, materialise_measured
 WINDOW_SIZES = (1, 3, 5, 9, 15, 23, 31, 47, 63)
 INDEX_PART_ROWS = 1_000_000
 
-_WIDEST_STRIDE = 4
+_ROUNDING = 1e-9
 _BLOCKS, _BLOCK_BITS = 4, 16
 # A short word is hashed with the next, or a few stop words would give many windows alike fingerprints.
 _HASHES = "transform(words, (word, at) -> xxhash64(word, IF(length(word) < 4, get(words, at + 1), NULL)))"
@@ -39,7 +38,7 @@ _WORDS = r"array_remove(split(upper(string(text)), r'[^\p{L}\p{M}\p{N}]+'), '')"
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8, radius: int = 7
+    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """Add ``contaminated``, ``n_items``, and the ``item_id`` and ``similarity`` of the closest item.
 
@@ -48,7 +47,7 @@ def flag_contaminated(
     empty documents are clean, as is every document if there are no items. Rows are judged by their own
     text, so null and repeated ids do no harm. Clean rows have no item and the similarity 0.
     """
-    joined, held = join_facts(docs, _leaks(docs, benchmark, shingle_words, threshold, radius), row_key())
+    joined, held = join_facts(docs, _leaks(docs, benchmark, shingle_words, threshold), row_key())
     leak = F.col(held)
     found = {
         "contaminated": leak.isNotNull(),
@@ -60,10 +59,10 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8, radius: int = 7
+    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, unchanged."""
-    leaks = _leaks(docs, benchmark, shingle_words, threshold, radius)
+    leaks = _leaks(docs, benchmark, shingle_words, threshold)
     return join_facts(docs, leaks, row_key(), "left_anti")[0]
 
 
@@ -155,9 +154,9 @@ def hamming_matches(windows: DataFrame, item_windows: DataFrame, radius: int) ->
     return union_all(map(matches, range(parts)))
 
 
-def _shingles(words: str, width: int) -> str:
-    starts = f"sequence(1, greatest(size({words}) - {width - 1}, 1))"
-    return f"array_distinct(transform({starts}, at -> array_join(slice({words}, at, {width}), ' ')))"
+def _shingles(words: str) -> str:
+    starts = f"sequence(1, greatest(size({words}) - width + 1, 1))"
+    return f"transform({starts}, at -> array_join(slice({words}, at, width), ' '))"
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
@@ -168,48 +167,68 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
         .groupBy("words")
         .agg(F.min("item_id").alias("item_id"))
         .selectExpr("xxhash64(words) AS item", "item_id", "words", "size(words) AS length")
+        .selectExpr("*", f"{shingle_words} AS width")
     )
-    uses = items.selectExpr("item", f"explode({_shingles('words', shingle_words)}) AS shingle")
+    uses = items.selectExpr("item", f"explode(array_distinct({_shingles('words')})) AS shingle")
     weighted = lookup(uses, uses.groupBy("shingle").agg(F.expr("1 / count(*) AS weight")), "shingle")
     lists = weighted.groupBy("item").agg(F.expr("sort_array(collect_list(struct(shingle, weight))) AS shingles"))
-    return items.join(lists, "item")
-
-
-def _candidates(texts: DataFrame, items: DataFrame, shortest: int, radius: int) -> DataFrame:
-    """For each row that has any, the ``places`` where an item would start."""
-    stride = min(max(shortest // 3, 1), _WIDEST_STRIDE)
-    fitting = f"filter(array{WINDOW_SIZES}, size -> size + {stride} <= length)"
-    classed = items.selectExpr("item", "words", "length", f"array_max({fitting}) AS class")
-    sizes = sorted(row["class"] for row in classed.select("class").distinct().collect()) or WINDOW_SIZES[:1]
-    item_windows = window_fingerprints(classed, sizes, 1).where("size = class AND start + size <= length")
-    matches = hamming_matches(window_fingerprints(texts, sizes, stride), item_windows, radius)
-    return matches.groupBy(*ROW_KEY).agg(
-        F.expr("collect_set(struct(item, length, greatest(start - offset, 0) AS start)) AS places")
+    return items.drop("words").join(lists, "item")
+
+
+def _anchors(items: DataFrame, threshold: float) -> DataFrame:
+    """The ``key`` of each item's heaviest shingles. Among equals the longer are taken, being rarer."""
+    up_to_here = "sum(weight) OVER (PARTITION BY item ORDER BY weight, length(shingle), shingle)"
+    return (
+        items.selectExpr("item", "length", "inline(shingles)")
+        .selectExpr("*", f"{up_to_here} / sum(weight) OVER (PARTITION BY item) AS share")
+        .where(F.col("share") >= threshold - _ROUNDING)
+        .selectExpr("xxhash64(split(shingle, ' ')) AS key", "item", "length")
     )
 
 
-def _leaks(
-    docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float, radius: int
-) -> DataFrame:
+def _candidates(texts: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """For each row with a hit, ``places``: regions of three item lengths that hold every stretch with one."""
+    index, entries = materialise_measured(_anchors(items, threshold))
+    widths = sorted(row["width"] for row in items.select("width").distinct().collect()) or [1]
+    # Words hash alike whether they are passed one by one or as an array, which need not be built here.
+    keys = (f"xxhash64({', '.join(f'get(words, at + {step})' for step in range(width))})" for width in widths)
+    probes = texts.selectExpr("*", "explode(sequence(0, greatest(size(words) - 1, 0))) AS at").selectExpr(
+        *ROW_KEY, "at", f"explode(array({', '.join(keys)})) AS key"
+    )
+    parts = entries // INDEX_PART_ROWS + 1
+
+    def hits(part: int) -> DataFrame:
+        met = probes.join(F.broadcast(index.where(f"pmod(hash(item, key), {parts}) = {part}")), "key")
+        start = "int(greatest(at div length - 1, 0) * length) AS start"
+        return materialise(met.selectExpr(*ROW_KEY, "item", "length", start))
+
+    places = F.expr("collect_set(struct(item, length, start)) AS places")
+    return union_all(map(hits, range(parts))).groupBy(*ROW_KEY).agg(places)
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """The key of each contaminated row, with ``n_items``, ``item_id`` and ``similarity``."""
-    items, shortest, item_bytes = materialise_measured(
+    items, item_bytes = materialise_measured(
         _weighted_items(benchmark, shingle_words),
-        "min(length)",
         "sum(48 * length + octet_length(array_join(shingles.shingle, '')))",
     )
     texts = keyed(docs, "text")
     candidates, places = materialise_measured(
-        _candidates(texts.selectExpr(*ROW_KEY, f"{_WORDS} AS words"), items, shortest, radius),
+        _candidates(texts.selectExpr(*ROW_KEY, f"{_WORDS} AS words"), items, threshold),
         "sum(1 + size(places))",
     )
-    weight_found = "aggregate(shingles, 0D, (sum, s) -> sum + IF(array_contains(found, s.shingle), s.weight, 0))"
+    numbers = f"transform({_shingles('region')}, shingle -> int(array_position(shingles.shingle, shingle)))"
+    in_stretch = "sort_array(array_distinct(array_remove(slice(numbers, at + 1, length - width + 1), 0)))"
+    weight = f"aggregate({in_stretch}, 0D, (sum, n) -> sum + shingles[n - 1].weight)"
+    # A stretch loses nothing by moving on to its first shingle of the item, so only those start one.
+    weight_found = f"array_max(transform(numbers, (number, at) -> IF(number > 0, {weight}, 0D)))"
     leaks, found = materialise_measured(
         texts.join(broadcast_if_few(candidates, places), list(ROW_KEY))
         .selectExpr(*ROW_KEY, f"{_WORDS} AS words", "places")
         .selectExpr(*ROW_KEY, "words", "inline(places)")
-        .selectExpr(*ROW_KEY, "item", "slice(words, start + 1, length) AS stretch")
-        .join(broadcast_if_small(items.select("item", "item_id", "shingles"), item_bytes), "item")
-        .selectExpr("*", f"explode(array({_shingles('stretch', shingle_words)})) AS found")
+        .selectExpr(*ROW_KEY, "item", "slice(words, start + 1, 3 * length) AS region")
+        .join(broadcast_if_small(items, item_bytes), "item")
+        .selectExpr("*", f"explode(array({numbers})) AS numbers")
         .selectExpr("*", f"{weight_found} / aggregate(shingles, 0D, (sum, s) -> sum + s.weight) AS similarity")
         .where(F.col("similarity") >= threshold)
         .groupBy(*ROW_KEY)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,35 @@ def benchmark_of(spark, rows):
     return literal_rows(spark, rows, "item_id bigint, text string")
 
 
+def brute_force(rows, items):
+    """For each contaminated row, its number of items, the closest one and their similarity."""
+
+    def shingles(text):
+        words = re.findall(r"\w+", text)
+        return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+
+    wanted = {item: (set(shingles(text)), len(shingles(text))) for item, text in items}
+    uses, leaks = Counter(shingle for own, _ in wanted.values() for shingle in own), {}
+
+    def weight(some):
+        return sum(1 / uses[shingle] for shingle in sorted(some))
+
+    for doc, text in rows:
+        found, passed = shingles(text), []
+        for item, (own, size) in wanted.items():
+            if not own.isdisjoint(found):
+                best = max(weight(own.intersection(found[at : at + size])) for at in range(len(found))) / weight(own)
+                passed += [(-best, item)] * (best >= 0.8)
+        if passed:
+            leaks[doc] = (len(passed), min(passed)[1], pytest.approx(-min(passed)[0]))
+    return leaks
+
+
+def leaks_of(spark, rows, items):
+    flagged = decontamination.flag_contaminated(corpus(spark, rows), benchmark_of(spark, items))
+    return {row.doc_id: (row.n_items, row.item_id, row.similarity) for row in flagged.collect() if row.contaminated}
+
+
 def test_the_job_finds_exactly_the_documents_that_quote_an_item(spark, corpus_dir, texts):
     def plain(text):
         return f" {' '.join(re.findall(r'\w+', text.upper()))} "
@@ -48,6 +78,31 @@ def test_copies_of_any_length_at_any_offset_and_edited_ones(spark):
         assert row.similarity == pytest.approx(285 / 296 if row.doc_id == 300_999 else 1)
 
 
+def test_clipped_and_edited_quotes_of_every_length_agree_with_brute_force(spark):
+    # The items and their damaged quotes are made up for the test.
+    draw, quotes = random.Random(0), []
+    items = [*((length, prose(2000 + length, length)) for length in range(5, 81)), (99, f"{prose(99, 7)} " * 6)]
+    for _, text in items:
+        words = text.split()
+        spare = (len(words) - 4) // 5
+        for at in draw.choices(range(len(words)), k=3):
+            before, after = words[:at], words[at:]
+            quotes += [words[: len(words) - spare], words[spare:], words[spare + 1 :], after + before]
+            quotes += [[*before, "changed", *after[1:]], [*before, "added", *after], before + after[1:]]
+            quotes += [[*before, *["apart"] * len(words), *after]]
+    rows = [(n, f"{prose(n, draw.randrange(90))} {' '.join(q)} {prose(n, n % 7)}") for n, q in enumerate(quotes)]
+    expected, found = brute_force(rows, items), leaks_of(spark, rows, items)
+    assert len(rows) / 2 < len(expected) < len(rows)
+    assert len(found) == len(expected)
+    assert found == expected
+
+
+def test_a_short_quote_that_holds_most_of_the_weight_is_found(spark):
+    items = [(n, f"{prose(0, 60)} {prose(n, 10)}") for n in range(1, 60)]
+    rows = [(1, " ".join(items[6][1].split()[-14:]))]
+    assert leaks_of(spark, rows, items) == brute_force(rows, items) != {}
+
+
 def test_rows_are_dropped_by_their_own_text_on_the_large_scale_path(spark, monkeypatch, session_settings):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(decontamination, "INDEX_PART_ROWS", 5)
