@@ -1,9 +1,12 @@
 """Find licence notices by the Dice coefficient over word bigrams.
 
-A notice is usually a small part of a document, so every run of whole sentences or lines is compared, from
-one up to the entire text. Bags of ``a`` and ``b`` bigrams can reach a coefficient ``t`` only if the
+A notice is usually a small part of a document, so every run of words is compared, wherever in a sentence
+it starts or ends. Bags of ``a`` and ``b`` bigrams can reach a coefficient ``t`` only if the
 smaller is at least ``t / (2 - t)`` of the larger. That bound limits the templates tried for a run, and
 rules out at once every run in which too few bigrams belong to any template. Nothing is shuffled.
+
+A run that cuts a sentence must also tell its licence from the others. Otherwise the "released under the"
+of any sentence would pass for the shortest template that begins so.
 """
 
 from __future__ import annotations
@@ -58,6 +61,7 @@ class _Notice(NamedTuple):
     license: str
     end_word: int
     similarity: float
+    template: int
 
 
 class _Scanner:
@@ -79,34 +83,56 @@ class _Scanner:
         return [list(self._best(text)) for text in strings(texts)]
 
     def _best(self, text: str) -> Iterator[tuple]:
-        taken: set[int] = set()
-        for notice in sorted(self._notices(text)):
-            if taken.isdisjoint(words := range(notice.first_word, notice.end_word)):
-                taken.update(words)
-                yield notice.license, notice.similarity, notice.first_word, notice.end_word
-
-    def _notices(self, text: str) -> Iterator[_Notice]:
         parts = sentences(text)
-        if not parts or not self._names:
-            return
         numbers = np.fromiter(map(self._numbers.get, pairwise(chain.from_iterable(parts)), repeat(0)), np.int32)
-        for first, last in self._possible_runs(numbers, running_total(list(map(len, parts)))):
-            size = last - first
-            low, high = np.searchsorted(self._sizes, [size * self._ratio, size / self._ratio])
-            present, counts = np.unique(numbers[first:last], return_counts=True)
-            shared = np.minimum(self._counts[present, low:high], counts[:, None]).sum(axis=0)
-            together = self._sizes[low:high] + size
-            for at in np.flatnonzero(2 * shared / together >= self._threshold):
-                shortfall = self._threshold * together[at] - 2 * shared[at]
-                yield _Notice(shortfall, first, self._names[low + at], last + 1, 2 * shared[at] / together[at])
-
-    def _possible_runs(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The first and last word of each run of sentences with a fitting size and enough known bigrams."""
+        if not numbers.any():
+            return
+        bounds = running_total(list(map(len, parts)))
+        breaks, taken = set(bounds.tolist()), set()
+        for _, first, name, end, similarity, template in sorted(self._notices(numbers, bounds)):
+            if taken.isdisjoint(words := range(first, end)) and (
+                {first, end} <= breaks or self._tells_apart(numbers[first : end - 1], template)
+            ):
+                taken.update(words)
+                yield name, similarity, first, end
+
+    def _tells_apart(self, run: np.ndarray, template: int) -> bool:
+        """Whether a run has the whole template, or a part that no template of another licence has too."""
+        present, counts = np.unique(run, return_counts=True)
+        shared = np.minimum(self._counts[present, template], counts)
+        alike = np.flatnonzero((self._counts[present] >= shared[:, None]).all(axis=0))
+        return shared.sum() == self._sizes[template] or len({self._names[at] for at in alike}) == 1
+
+    def _notices(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[_Notice]:
+        for first, lasts in self._possible_runs(numbers, bounds):
+            run, sizes = numbers[first : lasts[-1]], lasts - first
+            low, high = np.searchsorted(self._sizes, [sizes[0] * self._ratio, sizes[-1] / self._ratio])
+            shared = (self._counts[run, low:high] > _times_seen(run)[:, None]).cumsum(axis=0)[sizes - 1]
+            together = self._sizes[low:high] + sizes[:, None]
+            dice, shortfall = 2 * shared / together, self._threshold * together - 2 * shared
+            for row, at in np.argwhere(dice >= self._threshold).tolist():
+                name, end = self._names[low + at], int(lasts[row]) + 1
+                yield _Notice(shortfall[row, at], first, name, end, dice[row, at], low + at)
+
+    def _possible_runs(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each first word, with the last words of its runs that have a fitting size and enough known bigrams.
+
+        Inside a sentence only a known bigram can be the edge of a run: without any other it scores higher.
+        """
         surplus = running_total(numbers > 0) - self._ratio * np.arange(len(numbers) + 1)
-        firsts, lasts = bounds[:-1], bounds[1:] - 1
+        known = np.flatnonzero(numbers)
+        firsts, lasts = np.union1d(bounds[:-1], known), np.union1d(bounds[1:] - 1, known + 1)
         nearest = np.searchsorted(lasts, firsts + self._sizes[0] * self._ratio)
         best_ahead = np.append(np.maximum.accumulate(surplus[lasts][::-1])[::-1], -np.inf)
         for start in np.flatnonzero(best_ahead[nearest] >= surplus[firsts]):
             first = int(firsts[start])
             ends = lasts[nearest[start] : np.searchsorted(lasts, first + int(self._sizes[-1] / self._ratio) + 1)]
-            yield from zip(repeat(first), ends[surplus[ends] >= surplus[first]].tolist())
+            if len(ends := ends[surplus[ends] >= surplus[first]]):
+                yield first, ends
+
+
+def _times_seen(values: np.ndarray) -> np.ndarray:
+    """For each value, how often it occurred before."""
+    order, seen = np.argsort(values, kind="stable"), np.empty_like(values)
+    seen[order] = np.arange(len(values)) - np.searchsorted(values[order], values[order])
+    return seen

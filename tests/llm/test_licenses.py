@@ -13,11 +13,16 @@ from tests.llm.corpora import cluttered, corpus, odd_rows, prose
 def brute_force(text, templates, threshold):
     parts = licenses.sentences(text)
     words, notices = list(chain(*parts)), []
-    for first, end in combinations(accumulate(map(len, parts), initial=0), 2):
-        for name, wording in templates:
-            ours, theirs = Counter(pairwise(words[first:end])), Counter(pairwise(wording.split()))
-            shared, together = (ours & theirs).total(), ours.total() + theirs.total()
-            if 2 * shared / together >= threshold:
+    breaks = set(accumulate(map(len, parts), initial=0))
+    bags = [(name, Counter(pairwise(wording.split()))) for name, wording in templates]
+    for first, end in combinations(range(len(words) + 1), 2):
+        ours = Counter(pairwise(words[first:end]))
+        for name, theirs in bags:
+            common = ours & theirs
+            shared, together = common.total(), ours.total() + theirs.total()
+            if 2 * shared / together >= threshold and (
+                {first, end} <= breaks or common == theirs or {other for other, bag in bags if common <= bag} == {name}
+            ):
                 notices.append((threshold * together - 2 * shared, first, name, end, 2 * shared / together))
     chosen = []
     for _, first, name, end, dice in sorted(notices):
@@ -56,6 +61,22 @@ def test_each_standard_wording_is_recognised_inside_a_comment(spark):
     assert [[notice[:2] for notice in row.licenses] for row in found] == [[(n, 1.0)] for n, _ in standard_templates()]
 
 
+def test_notices_are_found_in_mid_sentence_but_their_openings_alone_are_not(spark):
+    # These notices are made up for the test.
+    expected = {
+        "Copyright 2020 Acme Inc, all rights reserved.": [("LicenseRef-Proprietary", 1.0)],
+        "Foo is a small parser released under the MIT License.": [("MIT", 1.0)],
+        "Foo is available under the Apache License, Version 2.0 and runs anywhere.": [("Apache-2.0", 12 / 13)],
+        "The seal was released under the pier at dawn.": [],
+        "We note that this work is licensed under the terms that Acme sets.": [],
+    }
+    for name, text in standard_templates():
+        expected[f"{'so ' * 60}{text.rstrip('.')}{' on' * 60}"] = [(name, 1.0)]
+    rows = licenses.scan_licenses(corpus(spark, enumerate(expected))).collect()
+    assert sum(len(row.licenses) for row in rows) == sum(map(len, expected.values()))
+    assert {row.text: [notice[:2] for notice in row.licenses] for row in rows} == expected
+
+
 def test_edited_and_several_notices_among_odd_rows(spark):
     text = PASSAGES["BSD-3-Clause"].replace("the copyright holder", "Acme") + " Released under the MIT licence."
     rows = licenses.scan_licenses(cluttered(corpus(spark, [(0, text), *odd_rows()]))).collect()
