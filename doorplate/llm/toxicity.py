@@ -83,16 +83,10 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def fit_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    start: Lexicon = Lexicon(),
-    max_labelled: int = 30_000,
-    max_new_terms: int = 2_000,
-) -> Lexicon:
+def fit_lexicon(docs: DataFrame, labels: DataFrame, start: Lexicon = Lexicon(), max_labelled: int = 30_000) -> Lexicon:
     """Extend and reweigh a lexicon from at most ``max_labelled`` documents with a ``label``, 1 for toxic.
 
-    The words and stems most tied to the label are tried. A sparse fit then keeps those that explain the
+    All words and stems that are tied to the label are tried. A sparse fit then keeps those that explain the
     labels, and drops words that merely stand beside them. Null and contradictory labels are ignored, and
     a repeated id or text counts once. Without both labels the lexicon stays as it is.
     """
@@ -109,7 +103,7 @@ def fit_lexicon(
     )
     if toxic in (0, size):
         return start
-    terms = list(dict.fromkeys([*start.weights, *_telling_terms(sample, toxic / size, max_new_terms)]))
+    terms = list(dict.fromkeys([*start.weights, *_telling_terms(sample, toxic / size)]))
     hits = over_texts(
         lambda: _Matcher(terms, start.exceptions).rates, "array<struct<term: int, rate: double>>", F.col("text")
     )
@@ -177,8 +171,8 @@ def _scores(lexicon: Lexicon, matcher: _Matcher, texts: pa.Array) -> list[tuple[
     ]
 
 
-def _telling_terms(sample: DataFrame, toxic_share: float, most: int) -> list[str]:
-    """The words and stems whose documents are most clearly more often toxic than the others."""
+def _telling_terms(sample: DataFrame, toxic_share: float) -> list[str]:
+    """The words and stems whose documents are clearly more often toxic than the others, the clearest first."""
     evidence = (
         f"toxic * ln(toxic / documents / {toxic_share}D)"
         f" + ifnull((documents - toxic) * ln((1 - toxic / documents) / {1 - toxic_share}D), 0)"
@@ -190,7 +184,6 @@ def _telling_terms(sample: DataFrame, toxic_share: float, most: int) -> list[str
         .withColumn("evidence", F.expr(evidence))
         .where(f"toxic / documents > {(1 + toxic_share) / 2}D AND evidence >= {_LEAST_EVIDENCE}")
         .orderBy(F.desc("evidence"), "term")
-        .limit(most)
     )
     return [row["term"] for row in best.collect()]
 

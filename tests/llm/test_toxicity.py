@@ -58,6 +58,16 @@ def test_learning_finds_the_term_and_not_the_words_of_a_much_copied_text(spark):
     assert in_order(scored.select("doc_id", "predicted").collect()) == [(0, 1), (1, 0), (2, 0)]
 
 
+def test_a_rare_term_is_learned_behind_thousands_with_more_evidence(spark):
+    clean = [(n, prose(n, 60), 0) for n in range(200)]
+    wordy = [(300 + n, f"{prose(300, 2500, 10**6)} {n}", 1) for n in range(6)]
+    rare = [(400 + n, f"{prose(n, 60)} grobnik", 1) for n in range(4)]
+    docs = corpus(spark, [row[:2] for row in clean + wordy + rare])
+    lexicon = toxicity.fit_lexicon(docs, labels_of(spark, [(doc, label) for doc, _, label in clean + wordy + rare]))
+    scored = toxicity.score_toxicity(corpus(spark, [(0, f"{prose(9, 60)} grobnik"), (1, prose(9, 60))]), lexicon)
+    assert in_order(scored.select("doc_id", "predicted").collect()) == [(0, 1), (1, 0)]
+
+
 def test_no_rows_and_one_sided_labels(spark):
     assert toxicity.score_toxicity(corpus(spark, [])).collect() == []
     for rows in ([], [(1, "text")]):
