@@ -43,9 +43,10 @@ def flag_contaminated(
     """Add ``contaminated``, ``n_items``, and the ``item_id`` and ``similarity`` of the closest item.
 
     ``benchmark`` has ``item_id`` and ``text``. Items with the same words count as the one with the least
-    id, which also wins ties; items shorter than one shingle, null included, match nothing. Null and
-    empty documents are clean, as is every document if there are no items. Rows are judged by their own
-    text, so null and repeated ids do no harm. Clean rows have no item and the similarity 0.
+    id, which also wins ties. An item shorter than a shingle has to be found whole, and one without words,
+    null included, matches nothing. Null and empty documents are clean, as is every document if there are
+    no items. Rows are judged by their own text, so null and repeated ids do no harm. Clean rows have no
+    item and the similarity 0.
     """
     joined, held = join_facts(docs, _leaks(docs, benchmark, shingle_words, threshold), row_key())
     leak = F.col(held)
@@ -163,11 +164,11 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """Each distinct word sequence as an ``item``, with its least ``item_id`` and weighted ``shingles``."""
     items = (
         benchmark.selectExpr("item_id", f"{_WORDS} AS words")
-        .where(f"size(words) >= {max(shingle_words, 2)}")
+        .where("size(words) > 0")
         .groupBy("words")
         .agg(F.min("item_id").alias("item_id"))
         .selectExpr("xxhash64(words) AS item", "item_id", "words", "size(words) AS length")
-        .selectExpr("*", f"{shingle_words} AS width")
+        .selectExpr("*", f"least(length, {shingle_words}) AS width")
     )
     uses = items.selectExpr("item", f"explode(array_distinct({_shingles('words')})) AS shingle")
     weighted = lookup(uses, uses.groupBy("shingle").agg(F.expr("1 / count(*) AS weight")), "shingle")

@@ -72,9 +72,10 @@ def test_copies_of_any_length_at_any_offset_and_edited_ones(spark):
     docs = cluttered(corpus(spark, [*rows, (300_999, " ".join(edited)), *clean]))
     benchmark = benchmark_of(spark, [*items.items(), (999, items[12]), (1, None), (2, ""), (3, "one")])
     flagged = decontamination.flag_contaminated(docs, benchmark).collect()
+    clean.remove((4, "one"))
     assert in_order(row[:2] for row in flagged if not row.contaminated) == in_order(clean)
     for row in (row for row in flagged if row.contaminated):
-        assert (row.item_id, row.n_items, row.item) == (row.doc_id // 1000, 1, "theirs")
+        assert (row.item_id, row.n_items, row.item) == (3 if row.doc_id == 4 else row.doc_id // 1000, 1, "theirs")
         assert row.similarity == pytest.approx(285 / 296 if row.doc_id == 300_999 else 1)
 
 
@@ -103,6 +104,15 @@ def test_a_short_quote_that_holds_most_of_the_weight_is_found(spark):
     assert leaks_of(spark, rows, items) == brute_force(rows, items) != {}
 
 
+def test_items_shorter_than_a_shingle_are_matched_whole(spark):
+    # These questions are made up for the test.
+    short = ["Photosynthesis?", "define entropy", "name three moons", "who built this bridge", "哪颗行星的卫星最多，为什么？"]
+    items = [*enumerate(short), (9, prose(9, 20))]
+    quotes = [*items, *((10 + n, f"{prose(n, 30)}: {text.upper()} {prose(n, n % 2)}") for n, text in items[:-1])]
+    clean = [(20, "who built this"), (21, "name three small moons"), (22, "entropy define"), (23, "redefine entropy")]
+    assert leaks_of(spark, quotes + clean, items) == {doc: (1, doc % 10, 1.0) for doc, _ in quotes}
+
+
 def test_rows_are_dropped_by_their_own_text_on_the_large_scale_path(spark, monkeypatch, session_settings):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(decontamination, "INDEX_PART_ROWS", 5)
