@@ -1,8 +1,8 @@
 """Ready-made corpus jobs over a data folder.
 
 The folder holds ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``quality``, ``toxic``),
-``benchmark`` (``item_id``, ``text``) and ``embeddings`` (``vec_id``, ``embedding``) as Parquet. The jobs
-return digests in place of texts and token ids; the operators that they call return those themselves.
+``benchmark`` (``item_id``, ``text``) and ``embeddings`` (``vec_id``, ``embedding``, ``label``) as Parquet. The
+jobs return digests in place of texts and token ids; the operators that they call return those themselves.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from doorplate.errors import MissingInputError
 from doorplate.llm import (
+    class_model,
     decontamination,
     embeddings,
+    hard_negatives,
     licenses,
     packing,
     pii,
@@ -25,8 +27,10 @@ from doorplate.llm import (
     substrings,
     token_counts,
     toxicity,
+    whitening,
 )
 from doorplate.llm.pii_rules import CERTAIN_KINDS
+from doorplate.llm.vectors import is_usable, usual_length
 from doorplate.sources.storage import Location
 
 SEQUENCE_TOKENS = 4096
@@ -56,6 +60,43 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
 FROM split LEFT JOIN kept USING (doc_id)
 """
 
+HARD_NEGATIVES_SQL = """
+WITH points AS (
+    SELECT vec_id, if(vec_id % 7 = 0, (label::BIGINT + 1) % 10, label) AS label,
+        [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS same,
+        list_inner_product(a.vector, b.vector)::BIGINT AS score
+    FROM points a JOIN points b ON a.vec_id <> b.vec_id
+    WHERE a.vec_id % 100 = 0
+), positives AS (
+    SELECT * FROM scored WHERE same QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INTEGER AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.same AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score
+QUALIFY rank <= 10
+"""
+
+UNIGRAM_SCORES_SQL = r"""
+WITH tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'), ' ')) AS token
+    FROM documents JOIN folds USING (doc_id)
+), counts AS (
+    SELECT token, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY token
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known, (SELECT sum(n)::BIGINT FROM counts) AS train_tokens,
+    sum(log10((coalesce(n, 0) + 1) / (SELECT sum(n) + count(*) + 1 FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token)
+GROUP BY doc_id, held_out
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder, with all its columns."""
@@ -173,6 +214,59 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every hundredth embedding its five best positives, and each of those ten hard negatives.
+
+    Every seventh row counts under the next label, so that labels do not simply follow the vectors.
+    """
+    label = F.expr("IF(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
+    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_hard_negatives(vectors, is_anchor=F.expr("vec_id % 100 = 0"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a class trigram model of all but a held-out seventh of them."""
+    held_out = in_fold(7, 2)
+    model, scores = class_model.fit_and_score(read_documents(spark, data_dir), is_training=~held_out)
+    train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """Whiten all usable embeddings, as integer codes far from the origin: one row per vector and component.
+
+    ``deviation`` is a vector's squared distance from the mean, times ``n`` squared to make it a whole number.
+    It is exact, or null where it would not fit 64 bits, which takes tens of millions of unit vectors.
+    """
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    length = usual_length(vectors)
+    coded = vectors.where(is_usable(length)).selectExpr(
+        "vec_id", "transform(embedding, c -> try_add(floor(64 * double(c)), 1000000)) AS embedding"
+    )
+    fitted = whitening.fit_whitening(coded, components)
+    entries = coded.where(is_usable(length)).selectExpr("posexplode(embedding) AS (place, x)")
+    sums = sorted(entries.groupBy("place").agg(F.try_sum("x")).collect())
+    gap = f"try_subtract(try_multiply({fitted.rows}L, x), total)"
+    squares = f"zip_with(embedding, sums, (x, total) -> try_multiply({gap}, {gap}))"
+    return (
+        whitening.whiten(coded, fitted)
+        .withColumn("sums", F.lit([total for _, total in sums]).cast("array<bigint>"))
+        .selectExpr("vec_id", "whitened", f"aggregate({squares}, 0L, (sum, x) -> try_add(sum, x)) AS deviation")
+        .selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, value)")
+        .select(
+            "vec_id",
+            F.expr("place + 1 AS component"),
+            F.expr(f"{fitted.rows}L AS n"),
+            "deviation",
+            F.expr("value AS whitened"),
+            F.lit(fitted.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+            F.lit(fitted.identity_error).alias("identity_error"),
+        )
+    )
+
+
 def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: Column) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", f"{column} AS label")
 

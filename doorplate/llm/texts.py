@@ -21,10 +21,10 @@ REMEMBERED_WORDS = 500_000
 SliceFunction = Callable[..., pa.Array | np.ndarray | Sequence]
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Row ranges that hold about ``SLICE_BYTES`` of text each. No text is cut."""
+def slices(texts: pa.Array, slice_bytes: int | None = None) -> Iterator[slice]:
+    """Row ranges that hold about so much text each, by default ``SLICE_BYTES``. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    blocks = running_total(sizes)[:-1] // SLICE_BYTES
+    blocks = running_total(sizes)[:-1] // (slice_bytes or SLICE_BYTES)
     bounds = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(texts)]
     return (slice(start, end) for start, end in pairwise(bounds))
 
