@@ -190,7 +190,7 @@ def test_closest_texts_in_a_block_of_many_tiles(spark, chance, monkeypatch):
     assert_rows(found.drop("closest"), [expected(*query) for query in queries])
 
 
-@pytest.mark.parametrize("threshold", [0.8, 0.5])
+@pytest.mark.parametrize("threshold", [0.8, 0.5, 0])
 def test_most_similar_sets_of_any_size(spark, chance, threshold, monkeypatch):
     monkeypatch.setattr(set_similarity, "TILE_SETS", 32)
     words = [f"w{n}" for n in range(90)]
@@ -202,6 +202,7 @@ def test_most_similar_sets_of_any_size(spark, chance, threshold, monkeypatch):
 
     seeds = [chance.sample(words, size) for size in range(1, 60)]
     targets, queries = ([altered(seed) for seed in seeds for _ in range(3)] + seeds[::7] for _ in range(2))
+    queries += [[*chance.sample(words, n % 12), "unknown"] for n in range(200)]
     found = most_similar_sets(
         literal_rows(spark, [*enumerate(queries), (-1, []), (-2, None)], "query int, tokens array<string>"),
         literal_rows(spark, enumerate(targets), "id long, tokens array<string>"),
@@ -209,7 +210,7 @@ def test_most_similar_sets_of_any_size(spark, chance, threshold, monkeypatch):
     ).collect()
     best = [min((-jaccard(query, target), key) for key, target in enumerate(targets)) for query in queries]
     assert sorted((row.query, row.id, row.similarity) for row in found) == [
-        (place, key, -negated) for place, (negated, key) in enumerate(best) if -negated >= threshold
+        (place, key, -negated) for place, (negated, key) in enumerate(best) if negated and -negated >= threshold
     ]
 
 
