@@ -2,26 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from doorplate.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+_LANES = 1024
 
 
 def each_once(stream: DataFrame, *implied: str) -> DataFrame:
     """Each distinct row once, for ever. Columns ``implied`` by the others are kept out of the state.
 
-    Spark sends every copy of a row to the task that holds its state, without combining first. So
-    copies are thinned out where they are read.
+    Spark sends every copy of a row to the task that holds its state, without combining first. So copies
+    first meet in lanes, by the task that read them, and only one of each lane goes on. That doubles the state.
     """
-    thinned = stream.mapInArrow(_distinct_per_batch, stream.schema)
-    return thinned.dropDuplicates([column for column in stream.columns if column not in implied])
-
-
-def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+    key = [column for column in stream.columns if column not in implied]
+    laned = stream.selectExpr("*", f"spark_partition_id() % {_LANES} AS _lane")
+    return laned.dropDuplicates([*key, "_lane"]).drop("_lane").dropDuplicates(key)
