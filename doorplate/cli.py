@@ -61,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     for folder in FOLDERS:
         steps.add_argument(f"--{folder}-dir", help=f"default: WORK_DIR/{folder}")
     steps.add_argument("--chunks", type=int, default=DEFAULT_CHUNKS)
+    steps.add_argument("--buckets", type=int, help="bucket the tables by property; best a multiple of --chunks")
     steps.add_argument("--compression", default=TABLE_FORMAT.compression)
     steps.add_argument("--compression-level", type=int, default=TABLE_FORMAT.level)
     steps.add_argument("--preferred-scheme", default=PREFERRED_SCHEME)
@@ -100,6 +101,7 @@ def _run_steps(arguments: argparse.Namespace) -> None:
         table_format=FileFormat("parquet", arguments.compression, arguments.compression_level),
         options=FlatfileOptions(arguments.preferred_scheme, arguments.tidy_spaces),
         strict=arguments.strict,
+        buckets=arguments.buckets,
     )
     if arguments.handover:
         settings = settings.for_handover()

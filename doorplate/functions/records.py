@@ -15,7 +15,7 @@ _SPACES_BEFORE_QUOTE = '(?: ++(?="))?'
 _ANY_FIELD = f'(?: *+{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _PLAIN_FIELD = '(?:"[^",]*+"|[^",]*+)'
 # A field and its comma. The group keeps the opening quote of a quoted field, but not the closing one.
-NEXT_FIELD = f'{_SPACES_BEFORE_QUOTE}({_QUOTED_TEXT}|{_BARE_TEXT})"?,'
+_NEXT_FIELD = f'{_SPACES_BEFORE_QUOTE}({_QUOTED_TEXT}|{_BARE_TEXT})"?,'
 
 _BY_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
 DATE = (
@@ -49,14 +49,6 @@ VALUE_PATTERNS = {
     "date": DATE,
     "time": TIME,
 }
-_PLAIN_VALUES = {
-    "smallint": r"-?\d{1,4}",
-    "int": r"-?\d{1,9}",
-    "bigint": r"-?\d{1,18}",
-    "double": r"-?\d{1,18}(?:\.\d+)?",
-    "date": DATE.replace(r"(?!0000)\d{4}", r"[1-9]\d{3}"),
-    "time": TIME,
-}
 
 
 def matches_sql(column: str, pattern: str) -> str:
@@ -70,17 +62,6 @@ def well_quoted(width: int | None = None) -> str:
     return f"{_ANY_FIELD}(?:,{_ANY_FIELD}){repeats}+"
 
 
-def plain(layout: Layout) -> str:
-    """A pattern without backtracking for those fitting lines that any CSV reader gets right."""
-
-    def field(kind: str) -> str:
-        if kind == "string":
-            return r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
-        return f'(?:|{_PLAIN_VALUES[kind]}|"(?:{_PLAIN_VALUES[kind]})?")'
-
-    return rf"\A{','.join(field(each.kind) for each in layout.fields)}\z"
-
-
 def fitting(layout: Layout) -> str:
     """A pattern for lines that have the layout's fields, each empty or of its type."""
 
@@ -112,7 +93,7 @@ def record_sql(layout: Layout) -> str:
 def fields_sql() -> str:
     """SQL for the texts of a well-quoted ``line``. Nearly all lines can be cut at every comma."""
     plain = matches_sql("line", f"{_PLAIN_FIELD}(?:,{_PLAIN_FIELD})*+")
-    next_field = rf"\G{NEXT_FIELD}"
+    next_field = rf"\G{_NEXT_FIELD}"
     unquoted = """IF(startswith(text, '"'), replace(substr(text, 2), '""', '"'), text)"""
     return (
         f"""IF({plain}, split(replace(line, '"'), ','), """

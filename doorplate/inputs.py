@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.errors import MissingInputError
 from doorplate.layouts import FLATFILE_TABLES
 from doorplate.plans import flatfile
-from doorplate.plans.gazetteer import Filter, Gazetteer
+from doorplate.plans.gazetteer import Gazetteer
+from doorplate.session import literal_rows
+from doorplate.sources.outputs import Output
 from doorplate.sources.storage import materialise
-from doorplate.sources.tables import read_tables, table_versions
-from doorplate.steps.flatfile import flatfile_output, is_outdated, options_of
+from doorplate.sources.tables import table_versions
+from doorplate.steps.flatfile import is_outdated, options_of, read_gazetteer, written_flatfile
 
 log = logging.getLogger(__name__)
 
@@ -21,26 +24,31 @@ ADDRESS_TABLES = ("lpi", "blpu", "street_descriptor")
 
 def load_gazetteer(spark: SparkSession, data_dir: str, *tables: str) -> Gazetteer:
     """The named tables, by default the six that the flatfile is built from."""
-    return Gazetteer(read_tables(spark, data_dir, tables or FLATFILE_TABLES))
+    return read_gazetteer(spark, data_dir, tables or FLATFILE_TABLES)
 
 
 def load_flatfile(
-    spark: SparkSession, data_dir: str, reused: bool = False, keep: Filter = lambda rows: rows
+    spark: SparkSession, data_dir: str, reused: bool = False, properties: Sequence[int | None] | None = None
 ) -> DataFrame:
     """The flatfile written in a folder or its subfolder ``flatfile``, else one built from its tables.
 
-    Pass ``reused`` if it will be read more than once, so that it is built only once. ``keep`` is a
-    filter on ``uprn``; other properties are then not built at all. A written flatfile is passed over
-    if the folder's tables have changed since.
+    Pass ``reused`` if it will be read more than once, so that it is built only once. With a short list of
+    ``properties``, the chunks or ranges of others are not opened, and others are not built at all. A written
+    flatfile is passed over if the folder's tables have changed since.
     """
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return rows if properties is None else rows.where(rows["uprn"].isin(list(properties)))
+
     options = flatfile.FlatfileOptions()
     for folder in (data_dir, f"{data_dir}/flatfile"):
-        written = flatfile_output(spark, folder, read_only=True)
-        if written.output.exists():
-            if not is_outdated(written.output, table_versions(spark, data_dir, FLATFILE_TABLES)):
-                return keep(written.read().drop("chunk"))
+        if written := written_flatfile(Output(spark, folder, read_only=True)):
+            if not is_outdated(written, table_versions(spark, data_dir, FLATFILE_TABLES)):
+                if properties is None:
+                    return written.read()
+                return keep(written.around(literal_rows(spark, zip(properties), "uprn bigint")))
             log.warning("The flatfile in %s is older than the tables, and is not used", folder)
-            options = options_of(written.output)
+            options = options_of(written)
     try:
         gazetteer = load_gazetteer(spark, data_dir)
     except MissingInputError as missing:

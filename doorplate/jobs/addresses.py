@@ -183,3 +183,8 @@ def dedupe_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the pooled variants and keep the best row for each property and string."""
     gazetteer = load_gazetteer(spark, data_dir, *ADDRESS_TABLES, "organisation", "delivery_point")
     return flatfile.deduplicated_variants(gazetteer)
+
+
+def variant_provenance(spark: SparkSession, data_dir: str, tidy_spaces: bool = False) -> DataFrame:
+    """Trace every address of the flatfile to all records that give it, so that it can be corrected at its source."""
+    return flatfile.provenance(load_gazetteer(spark, data_dir), flatfile.FlatfileOptions(tidy_spaces=tidy_spaces))

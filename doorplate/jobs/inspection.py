@@ -50,7 +50,7 @@ def property_variants(spark: SparkSession, data_dir: str, uprn: int | None = Non
     """Show all variants of one property, by default the one with the most occupier records."""
     if uprn is None:
         uprn = occupiers.busiest_property(read_table(spark, data_dir, "organisation"))
-    own = load_flatfile(spark, data_dir, keep=lambda rows: reports.rows_of(rows, uprn))
+    own = load_flatfile(spark, data_dir, properties=[uprn])
     rows, count = materialise_measured(own)
     if not count:
         log.warning("Property %s has no variants in the flatfile", uprn)

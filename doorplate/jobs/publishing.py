@@ -12,19 +12,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorplate.errors import OutputConflictError
 from doorplate.inputs import load_flatfile, load_gazetteer
+from doorplate.layouts import FLATFILE_TABLES
 from doorplate.plans import exports, flatfile, packages, reports
 from doorplate.plans.flatfile import FlatfileOptions
-from doorplate.session import side_by_side
+from doorplate.session import concurrently, side_by_side, task_count
 from doorplate.settings import DEFAULT_CHUNKS, Settings
+from doorplate.sources.buckets import replace_bucketed
 from doorplate.sources.outputs import FileFormat, Output
-from doorplate.sources.storage import scratch_scope
+from doorplate.sources.ranges import RangedOutput
+from doorplate.sources.storage import locate, scratch_scope
+from doorplate.sources.tables import read_tables, table_versions
 from doorplate.steps.flatfile import (
     flatfile_output,
     log_uplift,
     options_of,
     read_sorted,
     write_from_folder,
+    write_ranges_from_folder,
     write_sorted,
 )
 from doorplate.steps.packages import count_package_rows, write_packages
@@ -44,8 +50,8 @@ def build_flatfile(
     """Write every distinct way of writing each property's address, and return what was written."""
     target = flatfile_output(spark, output_dir)
     chunks = target.chunk_count(if_new=1) if chunks is None else chunks
-    write_from_folder(data_dir, target, chunks, options_of(target.output, scheme, tidy_spaces), force)
-    rows = target.read().drop("chunk")
+    write_from_folder(data_dir, target, chunks, options_of(target, scheme, tidy_spaces), force)
+    rows = target.read()
     log_uplift(rows)
     return rows
 
@@ -66,12 +72,79 @@ def flatfile_chunks(
 ) -> DataFrame:
     """Write the flatfile in chunks of disjoint properties and read them back as one table."""
     target = flatfile_output(spark, output_dir)
-    write_from_folder(data_dir, target, chunks, options_of(target.output, scheme, tidy_spaces), force)
-    rows = target.read()
+    write_from_folder(data_dir, target, chunks, options_of(target, scheme, tidy_spaces), force)
+    rows = target.read_numbered()
     log_uplift(rows, "chunk")
     return rows
 
 
+def deliver_chunk_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    chunks: int = DEFAULT_CHUNKS,
+    force: bool = False,
+    scheme: str | None = None,
+    tidy_spaces: bool | None = None,
+) -> DataFrame:
+    """Deliver the flatfile as one plain file per chunk, for a matcher outside Spark that takes a file pattern.
+
+    The files are ``flatfile.chunk_001_of_020.parquet`` and so on, empty ones included. A rerun writes only the
+    missing ones. The result is what the pattern finds, with each row's ``file_name``. One task writes each
+    file, so choose the chunk count by the size that a file should have.
+    """
+    target = flatfile_output(spark, output_dir, as_files=True)
+    write_from_folder(data_dir, target, chunks, options_of(target, scheme, tidy_spaces), force)
+    return target.read_by_pattern("file_name")
+
+
+def ranged_flatfile(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ranges: int | None = None,
+    force: bool = False,
+    scheme: str | None = None,
+    tidy_spaces: bool | None = None,
+) -> DataFrame:
+    """Write the flatfile in sorted ranges of ``uprn``, where one property is cheap to look up or to refresh.
+
+    Unless their number is given, it follows the size of the tables.
+    """
+    target = RangedOutput(Output(spark, output_dir), "uprn")
+    write_ranges_from_folder(data_dir, target, ranges, options_of(target, scheme, tidy_spaces), force)
+    return target.read()
+
+
+def bucketed_flatfile(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    buckets: int | None = None,
+    force: bool = False,
+    scheme: str | None = None,
+    tidy_spaces: bool | None = None,
+) -> DataFrame:
+    """Keep a copy of the tables that is bucketed by property, and build the flatfile from it without shuffling them.
+
+    The copy makes the work folder a data folder of its own. It is made again only if the tables have changed,
+    so it pays from the second build on: under another scheme, for example. By default there is a bucket per task.
+    """
+    folder, tables = locate(spark, work_dir), read_tables(spark, data_dir, FLATFILE_TABLES)
+    if folder.uri == locate(spark, data_dir).uri:
+        raise OutputConflictError(f"The bucketed tables cannot replace their inputs in {folder}")
+    versions = dict(zip(FLATFILE_TABLES, table_versions(spark, data_dir, FLATFILE_TABLES)))
+    buckets = task_count(spark) if buckets is None else buckets
+
+    def copy(table: str) -> None:
+        output, notes = Output(spark, folder / table), {"source": versions[table], "buckets": buckets}
+        if output.notes() != notes:
+            replace_bucketed(output, tables[table], buckets, notes)
+
+    concurrently(spark, copy, tables)
+    return build_flatfile(spark, folder.uri, (folder / "flatfile").uri, force, scheme, tidy_spaces)
+
+
 def chunk_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, chunks: int = DEFAULT_CHUNKS
 ) -> DataFrame:
@@ -84,8 +157,8 @@ def finish_flatfile(
 ) -> DataFrame:
     """Complete a chunked build that was stopped. ``rebuilt`` marks the chunks that it still lacked."""
     target = flatfile_output(spark, output_dir)
-    written = write_from_folder(data_dir, target, chunks, options_of(target.output))
-    return target.read().withColumn("rebuilt", F.col("chunk").isin(written))
+    written = write_from_folder(data_dir, target, chunks, options_of(target))
+    return target.read_numbered().withColumn("rebuilt", F.col("chunk").isin(written))
 
 
 def rechunk_flatfile(
@@ -131,13 +204,14 @@ def residential_extract(
     """
     output = Output(spark, output_dir)
     homes = exports.by_district(load_flatfile(spark, data_dir), code_prefix)
+    chosen = homes.where(F.col("district").isin(*districts)) if districts else homes
     # Rebalancing gives a small district one file and divides a huge one between tasks.
-    if districts:
-        chosen = homes.where(F.col("district").isin(*districts))
-        output.replace_parts(chosen.hint("rebalance", "district"), "district", districts)
+    gathered = chosen.hint("rebalance", "district")
+    if districts and output.exists():
+        output.replace_parts(gathered, "district", districts)
     else:
-        output.replace(homes.hint("rebalance", "district"), "district")
-    return output.read()
+        output.replace(gathered, "district")
+    return output.read(homes.schema)
 
 
 def property_documents(
@@ -145,8 +219,8 @@ def property_documents(
 ) -> DataFrame:
     """Write one JSON line per property with all its variants, for loading into a search index."""
     output = Output(spark, output_dir, FileFormat("json", compression="none"))
-    output.replace(exports.documents(load_flatfile(spark, data_dir)))
-    return output.read()
+    output.replace(documents := exports.documents(load_flatfile(spark, data_dir)))
+    return output.read(documents.schema)
 
 
 def authority_packages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

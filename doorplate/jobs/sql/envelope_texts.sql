@@ -1,4 +1,4 @@
-SELECT uprn, postcode,
+SELECT uprn, udprn, postcode,
        trim(concat_ws(' ', department_name, organisation_name, sub_building_name, building_name,
                       building_number)) AS premises,
        [premises, dependent_thoroughfare, thoroughfare, double_dependent_locality,

@@ -3,8 +3,4 @@ SELECT uprn, postcode, word || ' ' || base_address AS raw_address, 'CUSTOM_LEVEL
        NULL::VARCHAR AS blpu_state, NULL::VARCHAR AS postal_address_code,
        NULL::BIGINT AS parent_uprn, NULL::VARCHAR AS hierarchy_level,
        'CUSTOM_LEVEL' AS variant_label, false AS is_primary
-FROM address_base
-JOIN (VALUES (-1, 'BASEMENT'), (0, 'GROUND'), (1, 'FIRST'), (2, 'SECOND'), (3, 'THIRD'),
-             (4, 'FOURTH'), (5, 'FIFTH'), (6, 'SIXTH')) floors (number, word)
-  ON number = try_cast(regexp_extract(level, '^(-?[0-9]+)(,|$)', 1) AS INTEGER)
-WHERE base_address <> ''
+FROM addresses_with_floor

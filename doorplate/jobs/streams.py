@@ -3,8 +3,8 @@
 Run again with the same ``output_dir``, a job picks up only what is new. For queries that keep
 running, call the ``start_`` functions of ``doorplate.streaming`` with an interval.
 
-Jobs that keep a table current end by folding their amendments into it, so that any Parquet reader sees
-them. Frequent runs can pass ``fold=False``, and then write little more than the changed rows.
+Tables that are kept current are plain Parquet in key ranges, which any reader finds up to date after every
+batch. ``ranges`` sets their number at the first start; by default it follows the size of each table.
 """
 
 from __future__ import annotations
@@ -16,33 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from doorplate.inputs import load_flatfile
 from doorplate.layouts import FLATFILE_TABLES
 from doorplate.session import literal_rows
-from doorplate.sources.chunks import ChunkedOutput
 from doorplate.sources.storage import locate
 from doorplate.sources.tables import read_tables, stream_table
-from doorplate.sources.volumes import hidden_volumes, stream_volumes
-from doorplate.steps.flatfile import flatfile_output, options_of
+from doorplate.sources.volumes import stream_volumes
+from doorplate.steps.flatfile import options_of
 from doorplate.steps.split import read_back_counts, split_outputs
 from doorplate.streaming import monitoring, requests, supply, upkeep
-from doorplate.streaming.sinks import appended_rows
+from doorplate.streaming.sinks import appended_rows, work_off
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "change_lines")
 
 
-def _current(table: ChunkedOutput, fold: bool) -> DataFrame:
-    if fold:
-        table.fold()
-    return table.read().drop("chunk")
-
-
 def stream_split_supply(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append newly landed volumes to the twelve typed tables, and count what each then holds."""
     folder = locate(spark, output_dir)
-    supply.start_split(stream_volumes(spark, data_dir), folder).awaitTermination()
-    supply.split_listed_files(hidden_volumes(spark, data_dir), folder)
+    work_off(supply.start_split(stream_volumes(spark, data_dir), folder, "0 seconds"))
     counts = read_back_counts(split_outputs(spark, folder))
     report = [(table, rows, bad) for table, (rows, bad) in counts.items()]
     return literal_rows(spark, report, "table_name string, rows_written bigint, bad_lines bigint")
@@ -52,32 +44,30 @@ def stream_merge_properties(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    chunks: int | None = None,
-    fold: bool = True,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Keep a copy of the property table current, even when changes arrive late or twice."""
     folder = locate(spark, output_dir)
     stored = read_tables(spark, data_dir, ["blpu"])
-    upkeep.start_merge(_feed(spark, data_dir), stored, folder, chunks).awaitTermination()
-    return _current(upkeep.table_copy(spark, folder, "blpu"), fold)
+    upkeep.start_merge(_feed(spark, data_dir), stored, folder, ranges).awaitTermination()
+    return upkeep.table_copy(spark, folder, "blpu").read()
 
 
 def stream_refresh_flatfile(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    chunks: int | None = None,
-    fold: bool = True,
+    ranges: int | None = None,
     scheme: str | None = None,
     tidy_spaces: bool | None = None,
 ) -> DataFrame:
     """Keep copies of the six tables, and the flatfile built from them, current."""
     folder = locate(spark, output_dir)
     stored = read_tables(spark, data_dir, FLATFILE_TABLES)
-    flatfile = flatfile_output(spark, folder / "flatfile")
-    options = options_of(flatfile.output, scheme, tidy_spaces)
-    upkeep.start_refresh(_feed(spark, data_dir), stored, folder, chunks, options=options).awaitTermination()
-    return _current(flatfile, fold)
+    flatfile = upkeep.table_copy(spark, folder, "flatfile")
+    options = options_of(flatfile, scheme, tidy_spaces)
+    upkeep.start_refresh(_feed(spark, data_dir), stored, folder, ranges, options=options).awaitTermination()
+    return flatfile.read()
 
 
 def stream_dedupe_changes(
@@ -98,17 +88,11 @@ def stream_change_counts(
     return monitoring.read_counts(spark, folder)
 
 
-def stream_edit_bursts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    chunks: int | None = None,
-    fold: bool = True,
-) -> DataFrame:
+def stream_edit_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group each property's changes into bursts, so that rematching runs once per burst."""
     folder = locate(spark, output_dir)
-    monitoring.start_bursts(_feed(spark, data_dir), folder, chunks).awaitTermination()
-    return _current(monitoring.bursts_output(spark, folder), fold)
+    monitoring.start_bursts(_feed(spark, data_dir), folder).awaitTermination()
+    return monitoring.bursts_output(spark, folder).read()
 
 
 def stream_postal_lag(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from doorplate.layouts import FLATFILE_TABLES, LAYOUTS
 from doorplate.plans import exports, flatfile, manifests, places, records
 from doorplate.plans.gazetteer import Gazetteer
+from doorplate.session import concurrently
 from doorplate.settings import DEFAULT_CHUNKS, TABLE_FORMAT, Settings
 from doorplate.sources.landed import read_landed, read_manifests
 from doorplate.sources.outputs import FileFormat, Output
 from doorplate.sources.storage import locate, materialise
-from doorplate.sources.volumes import extraction_edition, numbered_lines, read_volumes
+from doorplate.sources.volumes import extraction_version, numbered_lines, read_volumes
 from doorplate.steps.extract import extract, inventory
 from doorplate.steps.flatfile import flatfile_output, options_of
 from doorplate.steps.run import run
-from doorplate.steps.split import split, split_outputs, write_tables
+from doorplate.steps.split import FanOut, split, split_outputs
 from doorplate.steps.verify import audit, require_no_mismatch
 
 
@@ -30,9 +31,15 @@ def supply_to_flatfile(
     chunks: int = DEFAULT_CHUNKS,
     scheme: str | None = None,
     tidy_spaces: bool | None = None,
+    buckets: int | None = None,
+    chunk_files: bool = False,
 ) -> DataFrame:
-    """Verify and extract the landed archives, split their records, and write the flatfile."""
-    settings = Settings(locate(spark, output_dir).uri, downloads_dir=data_dir, chunks=chunks, strict=strict)
+    """Verify and extract the landed archives, split their records, and write the flatfile.
+
+    With ``chunk_files``, the run ends in the same files as ``deliver_chunk_files``.
+    """
+    work_dir = locate(spark, output_dir).uri
+    settings = Settings(work_dir, data_dir, chunks=chunks, strict=strict, chunk_files=chunk_files, buckets=buckets)
     return _run_to_flatfile(spark, settings, ["all"], force, scheme, tidy_spaces)
 
 
@@ -62,13 +69,12 @@ def publish_release(
 ) -> DataFrame:
     """Run a landed supply and hand over its tables and flatfile at fixed paths, for any Parquet reader.
 
-    These are ``parquet/raw/<table>.parquet`` and ``output/flatfile.chunk_001_of_007.parquet`` and so on.
+    These are the folders ``parquet/raw/<table>.parquet`` and the files ``output/flatfile.chunk_*.parquet``.
     The result is what a reader finds under that pattern, with the ``chunk_name`` of each row.
     """
     settings = Settings(locate(spark, work_dir).uri, downloads_dir=data_dir, chunks=chunks).for_handover()
     _run_to_flatfile(spark, settings, ["all"], force, scheme, tidy_spaces)
-    found = spark.read.parquet(f"{settings.folder('flatfile')}/{settings.chunk_folder.format('*')}")
-    return found.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS chunk_name")
+    return flatfile_output(spark, settings.folder("flatfile"), as_files=True).read_by_pattern("chunk_name")
 
 
 def _run_to_flatfile(
@@ -79,9 +85,9 @@ def _run_to_flatfile(
     scheme: str | None,
     tidy_spaces: bool | None,
 ) -> DataFrame:
-    target = flatfile_output(spark, settings.folder("flatfile"))
-    run(spark, replace(settings, options=options_of(target.output, scheme, tidy_spaces)), *steps, force=force)
-    return target.read().drop("chunk")
+    target = flatfile_output(spark, settings.folder("flatfile"), settings.chunk_files)
+    run(spark, replace(settings, options=options_of(target, scheme, tidy_spaces)), *steps, force=force)
+    return target.read()
 
 
 def manifest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +109,8 @@ def extract_archives(
     strict: bool = False,
 ) -> DataFrame:
     """Unpack each landed archive into its own folder and return the numbered lines of its volumes."""
-    ledger = extract(read_landed(spark, data_dir), locate(spark, output_dir), force, strict)
-    return numbered_lines(ledger)
+    folder = locate(spark, output_dir)
+    return numbered_lines(extract(read_landed(spark, data_dir), folder, force, strict), folder)
 
 
 def archive_inventory(
@@ -121,10 +127,11 @@ def split_supply(
     force: bool = False,
     strict: bool = False,
     file_format: FileFormat = TABLE_FORMAT,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Write the volumes as twelve typed tables and account for every line of each."""
     outputs = split_outputs(spark, locate(spark, output_dir), file_format)
-    return split(read_volumes(spark, data_dir), outputs, force, strict, extraction_edition(spark, data_dir))
+    return split(read_volumes(spark, data_dir), outputs, force, strict, extraction_version(spark, data_dir), buckets)
 
 
 def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +150,7 @@ def quarantine_bad_lines(
     """Write the lines that do not fit their layout, with their file and the reason."""
     quarantine = Output(spark, output_dir)
     quarantine.replace(records.bad_lines(records.check(route_records(spark, data_dir))))
-    return quarantine.read()
+    return quarantine.read(records.QUARANTINE_SCHEMA)
 
 
 def parse_records(spark: SparkSession, data_dir: str, table: str = "delivery_point") -> DataFrame:
@@ -179,9 +186,8 @@ def volume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_reference_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the ids of outside datasets to properties and primary addresses, from a raw supply."""
-    outputs = {table: Output(spark) for table in (*FLATFILE_TABLES, "application_cross_reference")}
-    write_tables(read_volumes(spark, data_dir), outputs)
-    tables = {table: output.read() for table, output in outputs.items()}
+    dealt, names = FanOut(read_volumes(spark, data_dir)), (*FLATFILE_TABLES, "application_cross_reference")
+    tables = concurrently(spark, lambda table: materialise(dealt.rows(table)), names)
     links = tables.pop("application_cross_reference")
     return exports.outside_id_lookup(links, flatfile.build(Gazetteer(tables)))
 

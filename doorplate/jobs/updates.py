@@ -11,11 +11,12 @@ from doorplate.layouts import FLATFILE_TABLES
 from doorplate.plans import changes, relinking
 from doorplate.plans.changes import ChangeSet
 from doorplate.session import side_by_side
-from doorplate.settings import DEFAULT_CHUNKS
+from doorplate.sources.chunks import ChunkedOutput
 from doorplate.sources.outputs import Output
+from doorplate.sources.ranges import RangedOutput
 from doorplate.sources.storage import Location, locate, materialise
 from doorplate.sources.tables import read_table, read_tables
-from doorplate.steps.flatfile import flatfile_output, options_of, write_from_folder
+from doorplate.steps.flatfile import options_of, write_from_folder, write_ranges_from_folder, written_flatfile
 from doorplate.steps.merge import flatfile_rows_of, merge_and_trace, merge_tables, rebuild_properties
 
 
@@ -66,28 +67,29 @@ def refresh_flatfile(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    chunks: int | None = None,
+    ranges: int | None = None,
     scheme: str | None = None,
     tidy_spaces: bool | None = None,
-    fold: bool = True,
 ) -> DataFrame:
     """Bring a written flatfile up to date by rebuilding only the properties that the feed affects.
 
-    The flatfile lies in ``<output_dir>/flatfile`` and is first built from the stored tables if it is not
-    there. Without ``fold``, only the new rows are written, and other tools see them after the next fold.
+    The flatfile lies in ``<output_dir>/flatfile``, and only its chunks or ranges with such a property are
+    written again. If it is not there, it is first built from the stored tables, in ranges.
     """
     stored = read_tables(spark, data_dir, FLATFILE_TABLES)
-    target = flatfile_output(spark, _folder_apart(spark, data_dir, output_dir) / "flatfile")
-    chunks = target.chunk_count(if_new=DEFAULT_CHUNKS) if chunks is None else chunks
-    _, (merged, affected) = side_by_side(
-        spark,
-        lambda: write_from_folder(data_dir, target, chunks, options_of(target.output, scheme, tidy_spaces)),
-        lambda: merge_and_trace(_change_set(spark, data_dir), stored),
-    )
+    output = Output(spark, _folder_apart(spark, data_dir, output_dir) / "flatfile")
+    target = written_flatfile(output) or RangedOutput(output, "uprn")
+    options = options_of(target, scheme, tidy_spaces)
+
+    def complete() -> None:
+        if isinstance(target, ChunkedOutput):
+            write_from_folder(data_dir, target, target.chunk_count(), options)
+        else:
+            write_ranges_from_folder(data_dir, target, ranges, options)
+
+    _, (merged, affected) = side_by_side(spark, complete, lambda: merge_and_trace(_change_set(spark, data_dir), stored))
     rebuild_properties(target, affected, merged)
-    if fold:
-        target.fold()
-    return target.read().drop("chunk")
+    return target.read()
 
 
 def relink_requests(spark: SparkSession, data_dir: str) -> DataFrame:

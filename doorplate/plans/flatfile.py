@@ -2,19 +2,22 @@
 
 Variants travel as narrow rows of property, text and one small number, and are shuffled once, by
 property. Deduplication, the join with the property's attributes and the choice of a primary all
-reuse that partitioning. Crowded properties take the same steps spread over many tasks.
+reuse that partitioning, and from tables that are bucketed by property even that shuffle falls away.
+Crowded properties take the same steps spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.functions.text import normalise_address, tidy_address
-from doorplate.operators.columns import with_computed
+from doorplate.layouts import LAYOUTS
+from doorplate.operators.columns import with_computed, with_text
 from doorplate.operators.joins import lookup, union_all
 from doorplate.plans import addresses, occupiers, properties, variants
 from doorplate.plans.gazetteer import Gazetteer, split_by_crowding
@@ -42,6 +45,8 @@ KEY = ("uprn", "address_concat")
 _LABELS = tuple(variants.SOURCE_OF)
 _PLACES = len(_LABELS)
 _PLACE = f"precedence % {_PLACES}"
+_LABEL_PLACES = " ".join(f"WHEN '{label}' THEN {place}" for place, label in enumerate(_LABELS))
+_PRECEDENCE = f"{addresses.STATUS_RANK} * {_PLACES} + CASE variant_label {_LABEL_PLACES} END"
 _IS_APPROVED = f"{_PLACE} = {_LABELS.index(variants.PRIMARY_LABEL)}"
 _POSTAL_PRECEDENCE = len(addresses.STATUS_LABELS) * _PLACES + _LABELS.index("DELIVERY")
 
@@ -82,28 +87,57 @@ def deduplicated_variants(gazetteer: Gazetteer, options: FlatfileOptions = Flatf
     return _presented(winners, columns, is_primary=_IS_APPROVED)
 
 
+def provenance(gazetteer: Gazetteer, options: FlatfileOptions = FlatfileOptions()) -> DataFrame:
+    """Every record that gives an address of the flatfile, whether or not its variant won, and what was published.
+
+    ``table_name`` and ``record_key`` name the record and ``variant_label`` its own variant. ``published_label``
+    and ``is_primary`` are those of the flatfile's row. They follow from the same rows by two aggregates, so the
+    flatfile is not built and no property has to fit a task.
+    """
+    occupied = split_by_crowding(gazetteer, partial(occupiers.choose_addresses, keep=["org_key"]))
+    families = {
+        "lpi": variants.official_and_floor(addresses.usable(gazetteer), ["lpi_key"]),
+        "organisation": variants.business(occupied),
+        "delivery_point": variants.postal(gazetteer["delivery_point"], ["udprn", "int(NULL) AS logical_status"]),
+    }
+    official, business, postal = (
+        _normalised(rows, options).selectExpr(
+            *KEY,
+            "variant_label",
+            f"'{table}' AS table_name",
+            f"string({LAYOUTS[table].key[0]}) AS record_key",
+            f"{_PRECEDENCE} AS precedence",
+        )
+        for table, rows in families.items()
+    )
+    mailable = properties.mailable_records(gazetteer["blpu"]).select("uprn").distinct()
+    given = materialise(lookup(official.union(business), mailable, "uprn", "left_semi").unionByName(postal))
+    published = materialise(given.groupBy(*KEY).agg(F.expr("min(precedence) AS precedence")))
+    best_claims = published.groupBy("uprn").agg(F.expr(f"min({_CLAIM}) AS best_claim"))
+    outcomes = lookup(published, best_claims, "uprn", "inner").selectExpr(
+        *KEY, f"array{_LABELS}[{_PLACE}] AS published_label", f"{_CLAIM} = best_claim AS is_primary"
+    )
+    return lookup(given.drop("precedence").distinct(), outcomes, KEY, "inner")
+
+
+def _normalised(rows: DataFrame, options: FlatfileOptions) -> DataFrame:
+    if options.tidy_spaces:
+        return with_text(rows, "address_concat", tidy_address("raw_address"))
+    return with_computed(rows, "address_concat", normalise_address("raw_address"))
+
+
 def _winners(gazetteer: Gazetteer, options: FlatfileOptions, crowded: bool) -> DataFrame:
     """Each property's distinct strings, with the best ``precedence`` and the property's attributes."""
     business = variants.business(occupiers.choose_addresses(gazetteer, crowded))
-    places = " ".join(f"WHEN '{label}' THEN {place}" for place, label in enumerate(_LABELS))
     pool = union_all(
         [
             variants.official_and_floor(addresses.usable(gazetteer)),
             business.selectExpr("uprn", "raw_address", "variant_label", "logical_status"),
             variants.postal(gazetteer["delivery_point"]),
         ]
-    ).selectExpr(
-        "uprn",
-        "raw_address",
-        "postcode",
-        f"{addresses.STATUS_RANK} * {_PLACES} + CASE variant_label {places} END AS precedence",
-    )
-    normalise = tidy_address if options.tidy_spaces else normalise_address
-    normal = with_computed(
-        pool if crowded else pool.repartition("uprn"), "address_concat", normalise("raw_address")
-    )
+    ).selectExpr("uprn", "raw_address", "postcode", f"{_PRECEDENCE} AS precedence")
     strings = (
-        (normal.where("address_concat != ''") if options.tidy_spaces else normal)
+        _normalised(pool if crowded else gazetteer.by_property(pool), options)
         .groupBy(*KEY)
         .agg(F.expr("min(precedence) AS best"), F.expr("min(postcode) AS postal_postcode"))
     )

@@ -32,10 +32,19 @@ class Gazetteer:
     ``parents`` has every ``uprn`` that a property names as its parent, ``occupied`` every one with
     an occupier, and ``street_texts`` the names of streets. They are derived from the whole tables, so
     a parent stays one when its children fall outside a subset.
+
+    ``bucketed`` holds some of the tables a second time, as read by their ``buckets`` of properties.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], keep: Filter = lambda table: table):
+    def __init__(
+        self,
+        tables: Mapping[str, DataFrame],
+        buckets: int | None = None,
+        bucketed: Mapping[str, DataFrame] | None = None,
+        keep: Filter = lambda table: table,
+    ):
         self._tables = dict(tables)
+        self.buckets, self._bucketed = buckets, dict(bucketed or {})
         self._keep = keep
 
     def __contains__(self, name: str) -> bool:
@@ -50,11 +59,19 @@ class Gazetteer:
         return table if name in _SHARED else self._keep(table)
 
     def with_tables(self, **tables: DataFrame) -> Gazetteer:
-        return Gazetteer({**self._tables, **tables}, self._keep)
+        return Gazetteer({**self._tables, **tables}, self.buckets, self._bucketed, self._keep)
+
+    def colocated(self) -> Gazetteer:
+        """The same rows, read so that each property starts out in one task where the files allow it."""
+        return self.with_tables(**self._bucketed)
+
+    def by_property(self, rows: DataFrame) -> DataFrame:
+        """Bring each property's rows together. Spark skips this for rows that still lie in their buckets."""
+        return rows.repartition(self.buckets, "uprn") if self.buckets else rows.repartition("uprn")
 
     def subset(self, keep: Filter) -> Gazetteer:
         """Apply a filter on ``uprn`` to every table that belongs to properties."""
-        return Gazetteer(self._tables, lambda table: keep(self._keep(table)))
+        return Gazetteer(self._tables, self.buckets, self._bucketed, lambda table: keep(self._keep(table)))
 
     def only(self, properties: DataFrame) -> Gazetteer:
         return self.subset(lambda table: table.join(properties, "uprn", "left_semi"))
@@ -67,7 +84,8 @@ def split_by_crowding(gazetteer: Gazetteer, build: Callable[[Gazetteer, bool], D
     """Call ``build(subset, crowded)`` for the ordinary and the crowded properties, and unite both.
 
     Nearly every property is a handful of rows, and is cheapest to finish inside one task. A
-    registered office or a placeholder id can be a third of a table, and must be spread.
+    registered office or a placeholder id can be a third of a table, and must be spread, so its rows
+    are not read by bucket.
 
     Two small jobs run now. One counts keys to tell the two kinds apart, and the other renders the
     streets. Each measures its result, which is broadcast only if that turns out to be small.
@@ -75,7 +93,7 @@ def split_by_crowding(gazetteer: Gazetteer, build: Callable[[Gazetteer, bool], D
     spark = gazetteer["lpi"].sparkSession
     (notable, crowded, occupied), (street_texts, street_bytes) = side_by_side(
         spark,
-        lambda: materialise_measured(_notable(gazetteer), "count_if(crowded)", "count_if(occupied)"),
+        lambda: materialise_measured(_notable(gazetteer.colocated()), "count_if(crowded)", "count_if(occupied)"),
         lambda: materialise_measured(gazetteer["street_texts"], f"sum({streets.STREET_TEXT_BYTES})"),
     )
     gazetteer = gazetteer.with_tables(
@@ -83,13 +101,10 @@ def split_by_crowding(gazetteer: Gazetteer, build: Callable[[Gazetteer, bool], D
         street_texts=broadcast_if_small(street_texts, street_bytes),
     )
     if not crowded:
-        return build(gazetteer, False)
+        return build(gazetteer.colocated(), False)
     keys = broadcast_if_few(notable.where("crowded").select("uprn"), crowded)
-    return union_all(
-        side_by_side(
-            spark, lambda: build(gazetteer.without(keys), False), lambda: build(gazetteer.only(keys), True)
-        )
-    )
+    ordinary, others = gazetteer.colocated().without(keys), gazetteer.only(keys)
+    return union_all(side_by_side(spark, lambda: build(ordinary, False), lambda: build(others, True)))
 
 
 def _notable(gazetteer: Gazetteer) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from doorplate.functions.ordering import END_OF_TIME
@@ -18,7 +20,7 @@ NAME_COLUMNS = ("uprn", "name_source", "name_value", "start_date", "end_date")
 _CHOSEN = ("base_address", "logical_status", "official_flag")
 
 
-def names(organisations: DataFrame) -> DataFrame:
+def names(organisations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each occupier's trading name, and its legal name if different. No end date means current."""
     trimmed = organisations.where("uprn IS NOT NULL").withColumns(
         {"trading": trim_spaces("organisation"), "legal": trim_spaces("legal_name")}
@@ -30,14 +32,16 @@ def names(organisations: DataFrame) -> DataFrame:
         "start_date",
         "end_date",
         "end_date IS NULL AS is_current",
+        *keep,
     ).where("name_value != ''")
 
 
-def choose_addresses(gazetteer: Gazetteer, crowded: bool) -> DataFrame:
+def choose_addresses(gazetteer: Gazetteer, crowded: bool, keep: Sequence[str] = ()) -> DataFrame:
     """Each occupier name with the official address that it should be written in front of.
 
     A current occupier takes the best address and has none if that is historical. A past one takes
-    the best address in force during its stay (``periods_overlap``), else the best of all.
+    the best address in force during its stay (``periods_overlap``), else the best of all. ``keep`` names
+    further columns of the occupier's record.
     """
     occupied = gazetteer.only(gazetteer["occupied"])
     periods = addresses.usable(occupied).selectExpr(
@@ -48,10 +52,11 @@ def choose_addresses(gazetteer: Gazetteer, crowded: bool) -> DataFrame:
     )
     chosen = "IF(is_current, best, ifnull(best_overlapping, best))"
     return (
-        best_overlap(names(gazetteer["organisation"]), periods, "uprn", crowded)
+        best_overlap(names(gazetteer["organisation"], keep), periods, "uprn", crowded)
         .where(f"NOT (is_current AND best.logical_status = {addresses.HISTORICAL})")
         .selectExpr(
             *NAME_COLUMNS,
+            *keep,
             "is_current",
             "best_overlapping IS NOT NULL AS periods_overlap",
             *(f"{chosen}.{column} AS {column}" for column in _CHOSEN),

@@ -16,7 +16,8 @@ _LEVEL = "CASE WHEN parent_uprn IS NOT NULL THEN 'C' WHEN is_parent THEN 'P' ELS
 
 
 def _parents(gazetteer: Gazetteer) -> DataFrame:
-    return gazetteer["parents"].distinct().selectExpr("uprn", "true AS is_parent")
+    parents = gazetteer["parents"].distinct()
+    return (gazetteer.by_property(parents) if gazetteer.buckets else parents).selectExpr("uprn", "true AS is_parent")
 
 
 def with_hierarchy_level(rows: DataFrame, gazetteer: Gazetteer) -> DataFrame:

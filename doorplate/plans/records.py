@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.functions import records as patterns
@@ -13,6 +13,10 @@ from doorplate.operators.columns import with_computed
 from doorplate.operators.joins import union_all
 from doorplate.session import literal_rows
 
+QUARANTINE = "quarantine"
+QUARANTINE_SCHEMA = "file_path string, table_name string, line string, reason string"
+ALL_LINES = "all_lines"
+
 _BYTE_ORDER_MARK = "\ufeff"
 _FRAMING_TABLES = ("header", "metadata", "trailer")
 
@@ -61,6 +65,30 @@ def bad_lines(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").selectExpr("file_path", "table_name", "line", "reason")
 
 
+def with_destination(lines: DataFrame) -> DataFrame:
+    """Each ``line`` of a known type with its ``destination``: its table, or the quarantine with the other columns.
+
+    Bytes that are not UTF-8 become replacement characters.
+    """
+    checked = check(route(lines.selectExpr("file_path", "make_valid_utf8(line) AS line")))
+    return checked.selectExpr(
+        "nvl2(reason, file_path, NULL) AS file_path",
+        "nvl2(reason, table_name, NULL) AS table_name",
+        "line",
+        "reason",
+        f"nvl2(reason, '{QUARANTINE}', table_name) AS destination",
+    )
+
+
+def line_counters() -> list[Column]:
+    """Aggregates that count raw lines: ``ALL_LINES``, and by table. They check ``route``, so they do not use it."""
+    counters = {
+        table: f"count_if(startswith(line, '{each.record_id}') OR startswith(line, '\\uFEFF{each.record_id}'))"
+        for table, each in LAYOUTS.items()
+    }
+    return [F.expr(f"{counter} AS {name}") for name, counter in (counters | {ALL_LINES: "count(*)"}).items()]
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add the array ``fields`` to lines whose quoting is sound."""
     return with_computed(lines, "fields", F.expr(patterns.fields_sql()))

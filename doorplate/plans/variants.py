@@ -6,6 +6,8 @@ any of them into the twelve columns that the families share.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,12 +54,12 @@ def floor(addresses: DataFrame) -> DataFrame:
     return written.drop(*_INHERITED).selectExpr("*", "'CUSTOM_LEVEL' AS variant_label")
 
 
-def official_and_floor(addresses: DataFrame) -> DataFrame:
+def official_and_floor(addresses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The text, label and status of both families, from one pass over the addresses."""
     both = f"stack(2, base_address, {_LABEL}, logical_status, on_floor, 'CUSTOM_LEVEL', NULL)"
     return (
         addresses.withColumn("on_floor", _on_floor())
-        .selectExpr("uprn", f"{both} AS (raw_address, variant_label, logical_status)")
+        .selectExpr("uprn", *keep, f"{both} AS (raw_address, variant_label, logical_status)")
         .where("raw_address IS NOT NULL")
     )
 
@@ -81,10 +83,10 @@ def _addressed(delivery_points: DataFrame) -> DataFrame:
     return delivery_points.where("uprn IS NOT NULL AND postcode IS NOT NULL")
 
 
-def postal(delivery_points: DataFrame) -> DataFrame:
+def postal(delivery_points: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every delivery point as on an envelope, ended or not, whether or not its property is known."""
     rendered = with_text(_addressed(delivery_points), "raw_address", postal_address())
-    return rendered.selectExpr("uprn", "postcode", "raw_address", "'DELIVERY' AS variant_label")
+    return rendered.selectExpr("uprn", "postcode", "raw_address", "'DELIVERY' AS variant_label", *keep)
 
 
 def welsh_postal(delivery_points: DataFrame) -> DataFrame:

@@ -22,8 +22,9 @@ class Settings:
     """Each folder defaults to one of its name below ``work_dir``.
 
     With ``strict``, a wrong checksum, an unreadable archive or a bad line fails the run instead of
-    being set aside. ``table_folder`` and ``chunk_folder`` name the folder of one table and one chunk,
-    with ``{}`` for the table's name or the chunk's number and total.
+    being set aside. ``table_folder`` names the folder of one table, with ``{}`` for the table's name.
+    ``chunk_files`` makes each chunk a single file. With ``buckets``, the tables are bucketed by property,
+    so that no build of the flatfile has to shuffle them.
     """
 
     work_dir: str
@@ -37,7 +38,8 @@ class Settings:
     options: FlatfileOptions = FlatfileOptions()
     strict: bool = False
     table_folder: str = "{}"
-    chunk_folder: str | None = None
+    chunk_files: bool = False
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         check_chunks(self.chunks)
@@ -49,7 +51,7 @@ class Settings:
             tables_dir=self.tables_dir or f"{self.work_dir}/parquet/raw",
             flatfile_dir=self.flatfile_dir or f"{self.work_dir}/output",
             table_folder="{}.parquet",
-            chunk_folder="flatfile.chunk_{}.parquet",
+            chunk_files=True,
         )
 
     def folder(self, name: str) -> str:

@@ -42,7 +42,7 @@ _BLOCKS = pa.schema(
         "actual_md5": pa.string(),
         "error": pa.string(),
         "file_path": pa.string(),
-        "member_uri": pa.string(),
+        "stored_path": pa.string(),
         "offset": pa.int64(),
         "length": pa.int64(),
         "first_line": pa.int64(),
@@ -63,8 +63,8 @@ _DAMAGE = (
 )
 
 
-def unpack(archives: DataFrame, staging: str, folder: str) -> DataFrame:
-    """Stage every member for ``folder/<archive>/``, when the result is computed.
+def unpack(archives: DataFrame, staging: str) -> DataFrame:
+    """Stage every member for its ``stored_path`` in the archive's own folder, when the result is computed.
 
     The result has one row per block of each member, and one per byte range of each archive, which
     holds the ``error`` if that range could not be read. A range leaves its rows in ``staging`` as a
@@ -77,7 +77,7 @@ def unpack(archives: DataFrame, staging: str, folder: str) -> DataFrame:
         starts = f"explode(sequence(0L, greatest(size - 1, 0L), {RANGE_BYTES})) AS start"
         ranges = archives.selectExpr("*", starts).selectExpr("*", f"start + {RANGE_BYTES} AS stop")
         ranges = ranges.repartition(task_count(archives.sparkSession))
-    return ranges.mapInArrow(partial(_unpack_ranges, staging, folder), BLOCK_SCHEMA)
+    return ranges.mapInArrow(partial(_unpack_ranges, staging), BLOCK_SCHEMA)
 
 
 def move_into_place(blocks: DataFrame, staging: str, folder: str, retired: str) -> int:
@@ -156,7 +156,7 @@ def _retire(folder: str, retired: str, name: str) -> bool:
     return True
 
 
-def _unpack_ranges(staging: str, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack_ranges(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = file_system(staging)
     for archive in _rows(batches):
         own = f"{root}/{_own_staging(archive)}"
@@ -166,7 +166,7 @@ def _unpack_ranges(staging: str, folder: str, batches: Iterator[pa.RecordBatch])
                 rows = json.loads(saved.read())
         else:
             try:
-                rows = [{}, *_unpack_range(archive, system, own, folder)]
+                rows = [{}, *_unpack_range(archive, system, own)]
             except _DAMAGE as damage:
                 rows = [{"error": f"{type(damage).__name__}: {damage}"}]
             with whole_or_not_at_all(system, receipt) as saved:
@@ -175,9 +175,7 @@ def _unpack_ranges(staging: str, folder: str, batches: Iterator[pa.RecordBatch])
         yield pa.RecordBatch.from_pylist([known | row for row in rows], _BLOCKS)
 
 
-def _unpack_range(
-    archive: dict[str, Any], system: fs.FileSystem, root: str, folder: str
-) -> Iterator[dict[str, Any]]:
+def _unpack_range(archive: dict[str, Any], system: fs.FileSystem, root: str) -> Iterator[dict[str, Any]]:
     stem = archive["file_name"].removesuffix(".zip")
     system.create_dir(f"{root}/{_confined(stem)}")
     with _open(archive) as source, zipfile.ZipFile(source) as zipped:
@@ -193,7 +191,7 @@ def _unpack_range(
             elif member is zipped.getinfo(member.filename):
                 target = _confined(file_path) + ("%file" if member.filename in folders else "")
                 for block in _copy(_blocks(zipped, member), system, f"{root}/{target}"):
-                    yield block | {"file_path": file_path, "member_uri": f"{folder}/{target}"}
+                    yield block | {"file_path": file_path, "stored_path": target}
 
 
 def _open(archive: dict[str, Any]) -> IO[bytes]:
@@ -207,8 +205,8 @@ def _confined(file_path: str) -> str:
     """A path that any file system accepts and that cannot leave its archive's folder."""
 
     def segment(name: str) -> str:
-        if len(name.encode()) > _LONGEST_NAME:
-            return f"%{_digest(name)}{name[-4:]}"
+        if len(name.encode()) > _LONGEST_NAME or ":" in name:
+            return f"%{_digest(name)}{name[-4:].replace(':', '')}"
         return f"%{name}" if name.lstrip("%") in ("", ".", "..") else name
 
     return "/".join(map(segment, file_path.split("/")))

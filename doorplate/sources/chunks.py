@@ -1,35 +1,33 @@
-"""Outputs that are divided into numbered chunks by a hash of their key.
-
-A few changed keys touch every chunk. So changes are first kept as a small table of amendments, which
-this module's readers lay over the chunks. ``fold`` writes them into the chunks, where any reader sees
-them. That happens by itself once amending has written half as many bytes as the chunks hold.
-"""
+"""Outputs that are divided into numbered chunks by a hash of their key. Each chunk is finished by itself."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from doorplate.errors import MissingInputError
-from doorplate.operators.joins import KEY_ROW_BYTES, broadcast_if_small
-from doorplate.sources.outputs import Output
-from doorplate.sources.storage import materialise_measured
+from doorplate.errors import MissingInputError, OutputConflictError
+from doorplate.sources.keyed import PART_FOLDERS, KeyedOutput
+from doorplate.sources.outputs import DATA_FILES, SUCCESS, Notes, empty_parquet, notes_in, with_notes, without_notes
+from doorplate.sources.storage import Location, for_each
 
 # With more chunks than this, rows are gathered by chunk before writing, to avoid tiny files.
 _FILES_PER_TASK = 32
+_LABEL = r"(\d+)_of_(\d+)"
 
 
-def chunk_sql(key: Sequence[str], chunks: int) -> str:
+def chunk_sql(key: str, chunks: int) -> str:
     """SQL for a row's chunk, from 1. It depends on nothing but the key and the chunk count.
 
     This is the hash that Spark shuffles by. If the shuffle partitions are a multiple of the chunk
     count, each task holds a single chunk and writes one large file.
     """
     check_chunks(chunks)
-    return f"pmod(hash({', '.join(key)}), {chunks}) + 1" if chunks > 1 else "1"
+    return f"pmod(hash({key}), {chunks}) + 1" if chunks > 1 else "int(1)"
 
 
 def check_chunks(chunks: int, numbers: Iterable[int] = ()) -> None:
@@ -40,120 +38,128 @@ def check_chunks(chunks: int, numbers: Iterable[int] = ()) -> None:
             raise ValueError(f"Chunk {number} is not between 1 and {chunks}")
 
 
-def chunks_for(table: DataFrame) -> int:
-    """A scan has one partition for every 128 MB or so, which is a good size for a chunk."""
-    return max(table.rdd.getNumPartitions(), 1)
-
-
 def in_chunks(frame: DataFrame, key: str, chunks: int, numbers: Sequence[int]) -> DataFrame:
     """The rows of some chunks. A row without a key is in none."""
     check_chunks(chunks, numbers)
-    return frame.where(
-        f"{key} IS NOT NULL AND {chunk_sql([key], chunks)} IN ({', '.join(map(str, numbers))})"
-    )
+    return frame.where(f"{key} IS NOT NULL AND {chunk_sql(key, chunks)} IN ({', '.join(map(str, numbers))})")
 
 
-class ChunkedOutput:
-    """An output with one folder per chunk, named like ``chunk=007_of_020``."""
+class ChunkedOutput(KeyedOutput):
+    """One folder per chunk, named like ``chunk=007_of_020``. It is finished when it has a ``_SUCCESS`` mark."""
 
-    def __init__(self, output: Output, key: Sequence[str]):
-        self.output = output
-        self.key = list(key)
-        self.amendments = Output(output.spark, output.root / "_unfolded/amendments", read_only=output.read_only)
+    NAME = "chunk={}"
+    _REPLACES = PART_FOLDERS
+
+    def exists(self) -> bool:
+        return self._first() is not None
 
     def notes(self) -> dict[str, Any]:
-        release = self.output.release()
-        if release is None:
-            raise MissingInputError(f"No finished chunks in {self.output.root}")
-        return release.notes
+        return notes_in(self._load([first]).schema) if (first := self._first()) else {}
+
+    def part_sql(self) -> str:
+        return chunk_sql(self.key, self.chunk_count())
 
     def chunk_count(self, if_new: int | None = None) -> int:
         """The number of chunks that the output has, or ``if_new`` if nothing has been written."""
-        return self.notes()["chunks"] if if_new is None or self.output.exists() else if_new
+        if first := self._first():
+            return int(re.search(_LABEL, first)[2])
+        if if_new is None:
+            raise MissingInputError(f"No finished chunks in {self.output.root}")
+        return if_new
 
     def finished(self) -> list[int]:
-        return sorted(int(part.split("_")[0]) for part in self.output.release().parts)
+        names = self._names()
+        labels = [re.search(_LABEL, name) for name, whole in zip(names, for_each(self._is_whole, names)) if whole]
+        if len({label[2] for label in labels}) > 1:
+            raise OutputConflictError(f"{self.output.root} mixes chunks of several counts; force a new build")
+        return [int(label[1]) for label in labels]
 
-    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given chunks, by default all, with the number of their ``chunk``."""
+    def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         chunks = self.chunk_count()
-        numbers = range(1, chunks + 1) if numbers is None else numbers
+        numbers = range(1, chunks + 1) if parts is None else parts
         check_chunks(chunks, numbers)
-        unfinished = sorted(set(numbers) - set(self.finished()))
-        if unfinished:
+        names = [self.NAME.format(label) for label in _labels(numbers, chunks)]
+        if unfinished := [number for number, whole in zip(numbers, for_each(self._is_whole, names)) if not whole]:
             raise MissingInputError(f"Unfinished chunks in {self.output.root}: {unfinished}")
-        rows = self.output.read(_labels(numbers, chunks))
-        rows = rows.selectExpr("* EXCEPT (chunk)", "int(substring_index(chunk, '_', 1)) AS chunk")
-        if (amended := self._unfolded()) is None:
-            return rows
-        keys = broadcast_if_small(amended.where("is_key"), self.amendments.notes()["key_bytes"])
-        added = amended.where("NOT is_key").withColumn("chunk", F.expr(chunk_sql(self.key, chunks)))
-        kept = rows.join(keys.select(*self.key), self.key, "left_anti").select(*rows.columns)
-        return kept.union(added.where(F.col("chunk").isin(list(numbers))).select(*rows.columns))
-
-    def replace(
-        self,
-        frame: DataFrame,
-        chunks: int,
-        numbers: Sequence[int] | None = None,
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
+        return self._load(names, without_notes(self._load([self._first()]).schema))
+
+    def read_numbered(self) -> DataFrame:
+        """All rows, with the number of the ``chunk`` that they were read from."""
+        number = f"regexp_extract(_metadata.file_path, r'.*/{self.NAME.format(_LABEL)}', 1)"
+        return self.read().selectExpr("*", f"int({number}) AS chunk")
+
+    def replace(self, frame: DataFrame, chunks: int, numbers: Sequence[int] | None = None, notes: Notes = None) -> None:
         """Start the output afresh, with all its chunks or with only the given ones finished."""
-        labels = _labels(range(1, chunks + 1) if numbers is None else numbers, chunks)
-        self.output.replace(
-            self._labelled(frame, chunks), "chunk", labels, {**(notes or {}), "chunks": chunks}
-        )
+        staged = self._stage(frame, chunks, range(1, chunks + 1) if numbers is None else numbers, notes)
+        self.output.publish(staged, self._REPLACES, marked=False)
 
-    def replace_chunks(self, frame: DataFrame, numbers: Sequence[int]) -> None:
-        """Make ``frame`` the content of the given chunks and leave the others untouched."""
-        chunks = self.chunk_count()
-        self.output.replace_parts(self._labelled(frame, chunks), "chunk", _labels(numbers, chunks))
-
-    def find(self, keys: DataFrame) -> tuple[list[int], DataFrame]:
-        """The chunks in which some keys fall, and the keys again, marked for broadcast if small."""
-        sizes = keys.groupBy(F.expr(f"{chunk_sql(self.key, self.chunk_count())} AS chunk")).agg(
-            F.expr(f"sum({self._key_bytes()})")
-        )
-        found = dict(sizes.collect())
-        return sorted(found), broadcast_if_small(keys, sum(found.values()))
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Put ``rows`` in place of all rows with one of the distinct ``keys``, as an amendment."""
-        fresh = keys.selectExpr(*self.key, "true AS is_key").unionByName(
-            rows.selectExpr("*", "false AS is_key"), allowMissingColumns=True
-        )
-        spent, earlier = 0, self._unfolded()
-        if earlier is not None:
-            spent = self.amendments.notes()["spent"] + self.amendments.size()
-            fresh = fresh.unionByName(earlier.join(keys, self.key, "left_anti"))
-        amended, key_bytes = materialise_measured(fresh, f"sum(IF(is_key, {self._key_bytes()}, 0))")
-        state = {"amends": self.output.release().edition, "key_bytes": key_bytes, "spent": spent}
-        self.amendments.replace(amended.hint("rebalance"), notes={**(notes or {}), **state})
-        if 2 * (spent + self.amendments.size()) > self.output.size():
-            self.fold()
-
-    def fold(self) -> None:
-        """Write the amendments into the chunks that they touch."""
-        if (amended := self._unfolded()) is not None:
-            touched, _ = self.find(amended)
-            self.replace_chunks(self.read(touched).drop("chunk"), touched)
-            emptied = self.amendments.stage()
-            self.amendments.replace_with(emptied, amended.schema, None, self.amendments.notes())
-
-    def _unfolded(self) -> DataFrame | None:
-        """The amendments in force. They lapse with the edition of the chunks that they amend."""
-        notes = self.amendments.notes()
-        in_force = notes.get("key_bytes") and notes["amends"] == self.output.release().edition
-        return self.amendments.read() if in_force else None
-
-    def _key_bytes(self) -> str:
-        return f"octet_length(concat_ws('', {', '.join(f'string({k})' for k in self.key)})) + {KEY_ROW_BYTES}"
-
-    def _labelled(self, frame: DataFrame, chunks: int) -> DataFrame:
-        total = f"{chunks:03d}"
+    def rewrite(self, frame: DataFrame, parts: Sequence[int]) -> None:
+        if parts:
+            self.output.publish_parts(self._stage(frame, self.chunk_count(), parts, self.notes()))
+
+    def _names(self) -> list[str]:
+        self.output.settle()
+        matching = self.output.root.names(self.NAME.format("*"))
+        return [name for name in matching if re.fullmatch(self.NAME.format(_LABEL), name)]
+
+    def _first(self) -> str | None:
+        return next(filter(self._is_whole, self._names()), None)
+
+    def _is_whole(self, name: str) -> bool:
+        return (self.output.root / name / SUCCESS).exists()
+
+    def _load(self, names: list[str], schema: StructType | None = None) -> DataFrame:
+        return self.output.load([self.output.root / name for name in names], schema)
+
+    def _stage(self, frame: DataFrame, chunks: int, numbers: Sequence[int], notes: Notes) -> Location:
+        total, labels = f"{chunks:03d}", _labels(numbers, chunks)
         number = f"lpad(string({chunk_sql(self.key, chunks)}), {len(total)}, '0')"
         labelled = frame.selectExpr("*", f"{number} || '_of_{total}' AS chunk")
-        return labelled.hint("rebalance", "chunk") if chunks > _FILES_PER_TASK else labelled
+        gathered = labelled.hint("rebalance", "chunk") if chunks > _FILES_PER_TASK else labelled
+        staged = self.output.stage(gathered, "chunk", labels, notes)
+        for_each(lambda label: (staged / self.NAME.format(label) / SUCCESS).touch(), labels)
+        return staged
+
+
+class ChunkFiles(ChunkedOutput):
+    """One regular file per chunk, named like ``flatfile.chunk_007_of_020.parquet``, for tools that take a pattern.
+
+    Each chunk is sent to a task of its own, which streams it into one file. That file gets its name only once
+    Spark has committed it, so the pattern never matches a partly written one.
+    """
+
+    NAME = "flatfile.chunk_{}.parquet"
+    _REPLACES = (NAME.format("*"),)
+
+    def read_by_pattern(self, name_column: str) -> DataFrame:
+        """What a reader finds who knows only the pattern, with the name of each row's file."""
+        if not self.exists():
+            raise MissingInputError(f"No file in {self.output.root} matches {self.NAME.format('*')}")
+        found = self._load([self.NAME.format("*")], without_notes(self._load([self._first()]).schema))
+        return found.selectExpr("*", f"_metadata.file_name AS {name_column}")
+
+    def _is_whole(self, name: str) -> bool:
+        return (self.output.root / name).is_parquet_file()
+
+    def _load(self, names: list[str], schema: StructType | None = None) -> DataFrame:
+        return self.output.spark.read.load([(self.output.root / name).uri for name in names], "parquet", schema)
+
+    def _stage(self, frame: DataFrame, chunks: int, numbers: Sequence[int], notes: Notes) -> Location:
+        staged = self.output.staging_folder()
+        placed = frame.repartitionById(chunks, F.expr(f"{chunk_sql(self.key, chunks)} - 1"))
+        self.output.writer(placed, notes).option("maxRecordsPerFile", 0).save((by_task := staged / "_tasks").uri)
+        written = {int(name.split("-")[1]) + 1: by_task / name for name in by_task.names(DATA_FILES)}
+        names = dict(zip(numbers, map(self.NAME.format, _labels(numbers, chunks))))
+        empty = empty_parquet(with_notes(frame, notes).schema)
+
+        def name_file(number: int) -> None:
+            if number in written:
+                written[number].move_to(staged / names[number])
+            else:
+                (staged / names[number]).create(empty)
+
+        for_each(name_file, numbers)
+        return staged
 
 
 def _labels(numbers: Iterable[int], chunks: int) -> list[str]:

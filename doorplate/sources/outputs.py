@@ -1,42 +1,43 @@
 """Output folders that any Parquet reader can open, and that are safe to stop, rerun and replace.
 
-Data lies directly in the folder, or in one folder per part::
+An output is plain files, and it is finished when it has Spark's ``_SUCCESS`` mark. What it was made from is
+noted in the files' own schema. There is no other record.
 
-    flatfile/
-        chunk=001_of_020/part-....parquet
-        chunk=002_of_020/part-....parquet
-        _releases/00000002.json
-
-A write is staged under a name that readers ignore. A release file then records it as finished, and only
-after that is it moved into place; if those moves are stopped, the next writer completes them. What it
-replaces is deleted if this run wrote it, and otherwise kept in ``_retired``, which the library never
-empties. An output has one writer at a time.
+Spark's overwrite mode would delete whatever a given path holds. So Spark commits each write to a folder that
+readers ignore, and the result is moved in, its mark last. After a stop the output is as before, or unmarked
+and written again. What is replaced is deleted if this run wrote it, and otherwise kept in ``_retired``, which
+the library never empties. An output has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import re
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass
+import uuid
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from doorplate.errors import MissingInputError
-from doorplate.sources.storage import RETIRED, Location, locate
+from doorplate.sources.storage import RETIRED, Location, for_each, locate
 
 log = logging.getLogger(__name__)
 
 Notes = Mapping[str, Any] | None
 
-_STAGING = "_staging-"
+SUCCESS = "_SUCCESS"
+DATA_FILES = "part-[0-9]*"
+
+_STAGING, _UPDATE = "_staging-", "_update"
+_VISIBLE = "[!_.]*"
+_NOTES = "doorplate"
+_SPARK_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
 
 
 @dataclass(frozen=True)
@@ -52,31 +53,11 @@ class FileFormat:
         level = {"parquet.compression.codec.zstd.level": str(self.level)}
         return {"compression": self.compression, **level}
 
-    @property
-    def arrow_options(self) -> dict[str, Any]:
-        codec = {"uncompressed": "none", "lz4_raw": "lz4"}.get(self.compression, self.compression)
-        return {"compression": codec, "compression_level": self.level if codec == "zstd" else None}
-
-
-@dataclass(frozen=True)
-class Release:
-    """What an output holds, and which names its last write replaces."""
-
-    edition: str
-    schema: dict[str, Any]
-    format: str
-    by: str | None
-    part_folder: str
-    parts: list[str]
-    notes: dict[str, Any]
-    replaces: list[str]
-
 
 class Output:
-    """A published dataset. Without a path it lives in the application's scratch folder.
+    """A written dataset. Without a path it lives in the application's scratch folder.
 
-    A part's folder is named ``<column>=<part>``, unless ``part_folder`` gives a name with ``{}`` for the
-    part. An output that is ``read_only`` never completes another process's write.
+    An output that is ``read_only`` never completes another process's update.
     """
 
     def __init__(
@@ -84,173 +65,144 @@ class Output:
         spark: SparkSession,
         path: Location | str | None = None,
         file_format: FileFormat = FileFormat(),
-        part_folder: str | None = None,
         read_only: bool = False,
     ):
         self.spark = spark
         self.root = locate(spark, path)
         self.file_format = file_format
         self.read_only = read_only
-        self._part_folder = part_folder
-        self._releases = self.root / "_releases"
-        self._newest: tuple[int, Release | None] = 0, None
 
     def exists(self) -> bool:
-        return self.release() is not None
-
-    def is_begun(self) -> bool:
-        """Whether the folder is an output at all, finished or not."""
-        return self._releases.exists() or bool(self.root.names(f"{_STAGING}*"))
-
-    def release(self) -> Release | None:
-        """The newest release, with all its data in place."""
-        number = max((int(name[:-5]) for name in self._releases.names("*.json")), default=0)
-        if number != self._newest[0]:
-            release = Release(**json.loads(self._release_file(number).read_text()))
-            if (self.root / release.edition).exists():
-                if self.read_only:
-                    raise MissingInputError(f"{self.root} is being replaced; wait for its writer or rerun it")
-                self._move_into_place(release)
-            self._newest = number, release
-        return self._newest[1]
+        """Whether the output is finished."""
+        self.settle()
+        return (self.root / SUCCESS).exists()
 
-    def notes(self) -> dict[str, Any]:
-        """What the writer noted with the newest release; nothing before the first."""
-        release = self.release()
-        return release.notes if release else {}
+    def is_unfinished(self) -> bool:
+        """Whether a write has begun here that leaves nothing whole to read."""
+        return not self.exists() and self.root.holds(f"{{{_STAGING}*,_temporary}}")
+
+    def version(self) -> str:
+        """A text that changes whenever the data does."""
+        hidden = sum((self.root / name).size() for name in self.root.names("_*"))
+        return f"{(self.root / SUCCESS).modified()} {self.root.size() - hidden}"
 
-    def size(self) -> int:
-        """The bytes of the published data."""
-        return self.root.size() - sum((self.root / name).size() for name in self.root.names("_*"))
+    def notes(self) -> dict[str, Any]:
+        """What the writer noted with the data; nothing before it is finished."""
+        return notes_in(self.load([self.root]).schema) if self.exists() and self.root.holds(DATA_FILES) else {}
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        release = self.release()
-        if release is None:
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """All rows. Giving the ``schema`` saves looking it up, and is needed for JSON and for an output in parts."""
+        if not self.exists():
             raise MissingInputError(f"No finished output in {self.root}")
-        schema = StructType.fromJson(release.schema)
-        reader = self.spark.read.format(release.format).schema(schema).option("pathGlobFilter", "part-*")
-        if not release.by:
-            return reader.load(self.root.uri)
-        wanted = release.parts if parts is None else parts
-        folders = [f"{self.root}/{release.part_folder.format(part)}" for part in wanted]
-        if "=" in release.part_folder:
-            return reader.option("basePath", self.root.uri).load(folders).select(*schema.names)
-        part = F.regexp_extract("_metadata.file_path", f"/{_name_pattern(release.part_folder)}/[^/]*$", 1)
-        return reader.load(folders).withColumn(release.by, part)
-
-    def replace(
-        self, frame: DataFrame, by: str | None = None, parts: Iterable[str] = (), notes: Notes = None
-    ) -> None:
-        """Make ``frame`` the whole output, with one part per value of column ``by``, if given.
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema or self.load([self.root]).schema
+        return self.load([self.root], without_notes(schema)).selectExpr(*schema.names)
 
-        ``parts`` are written even if they receive no rows.
-        """
-        self.replace_with(self._write(frame, by, parts), frame.schema, by, notes)
+    def load(self, places: Iterable[Location], schema: StructType | None = None) -> DataFrame:
+        """The data files of some folders, finished or not. Other files are passed over."""
+        reader = self.spark.read.option("pathGlobFilter", DATA_FILES)
+        return reader.load([place.uri for place in places], self.file_format.name, schema)
 
-    def stage(self) -> Location:
-        """A new folder in which to put together what ``replace_with`` then publishes."""
-        return self.root.new_folder(_STAGING)
+    def replace(self, frame: DataFrame, by: str | None = None, notes: Notes = None) -> None:
+        """Make ``frame`` the whole output, with one part ``<by>=<value>/`` per value of that column, if given."""
+        self.publish(self.stage(frame, by, notes=notes), [f"{by}=*"] if by else [])
 
-    def replace_with(self, staged: Location, schema: StructType, by: str | None, notes: Notes = None) -> None:
-        """Make the content of a folder from ``stage`` the whole output."""
-        before = self.release()
-        names = ["part-{}", self._folder_name(by), *([before.part_folder] if before else [])]
-        is_data = re.compile("|".join(map(_name_pattern, names))).fullmatch
-        self._publish(staged, schema, by, [], dict(notes or {}), is_data)
+    def replace_parts(self, frame: DataFrame, by: str, parts: Iterable[str], notes: Notes = None) -> None:
+        """Make ``frame`` the content of its parts, and empty the other named ones. No other file is touched."""
+        self.publish_parts(self.stage(frame, by, parts, notes))
 
-    def clear(self, schema: StructType, notes: Notes = None) -> None:
-        """Make the output a table without rows."""
-        create_empty_table(staged := self.stage(), schema)
-        self.replace_with(staged, schema, None, notes)
+    def append(self, frame: DataFrame, batch: int) -> None:
+        """Add one batch of a stream. Its files are named for it, so a replayed batch replaces itself."""
+        staged, prefix = self.stage(frame), f"part-{batch:08d}-of-stream-"
+        self._withdraw(self._superseded(staged, f"{prefix}*"))
+        for_each(lambda name: (staged / name).move_to(self.root / (prefix + name[5:])), staged.names(DATA_FILES))
+        self._move_in(staged, marked=True)
 
-    def replace_parts(self, frame: DataFrame, by: str, parts: Iterable[str], notes: Notes = None) -> None:
-        """Make ``frame`` the content of the named parts. No file of another part is touched."""
-        kept, staged = self.release().parts if self.exists() else [], self._write(frame, by, parts)
-        written = set(staged.names())
-        self._publish(staged, frame.schema, by, kept, self.notes() | dict(notes or {}), written.__contains__)
-
-    def append(self, frame: DataFrame, batch: int, series: str = "batch") -> None:
-        """Add one of a series of batches with rising numbers. Appending it again does nothing."""
-        if self.lacks(batch, series):
-            self.append_staged(self._write(frame), frame.schema, batch, series)
-
-    def lacks(self, batch: int, series: str) -> bool:
-        return batch > self.notes().get(series, -1)
-
-    def append_staged(self, staged: Location, schema: StructType, batch: int, series: str) -> None:
-        """Add the content of a folder from ``stage`` as a batch that the output ``lacks``."""
-        self._publish(staged, schema, None, [], self.notes() | {series: batch})
-
-    def _folder_name(self, by: str | None) -> str:
-        before = self.release()
-        return self._part_folder or (before.part_folder if before and before.by == by else f"{by}={{}}")
-
-    def _write(self, frame: DataFrame, by: str | None = None, parts: Iterable[str] = ()) -> Location:
-        staged = self.stage()
-        writer = frame.write.format(self.file_format.name).options(**self.file_format.options)
-        writer.save(staged.uri, partitionBy=by)
-        if by:
-            name, filled = self._folder_name(by), {name.split("=", 1)[1] for name in staged.names(f"{by}=*")}
-            for part in filled if "=" not in name else ():
-                (staged / f"{by}={part}").move_to(staged / name.format(part))
-            for part in set(parts) - filled:
-                create_empty_table(staged / name.format(part), frame.drop(by).schema)
+    def staging_folder(self) -> Location:
+        return self.root.new_folder(_STAGING)
+
+    def writer(self, frame: DataFrame, notes: Notes = None) -> DataFrameWriter:
+        return with_notes(frame, notes).write.format(self.file_format.name).options(**self.file_format.options)
+
+    def stage(
+        self, frame: DataFrame, by: str | None = None, parts: Iterable[str] = (), notes: Notes = None
+    ) -> Location:
+        """Write out of sight. The named ``parts`` are written even if they receive no rows."""
+        staged = self.staging_folder()
+        self.writer(frame, notes).save(staged.uri, partitionBy=by)
+        if empty := {f"{by}={part}" for part in parts} - set(staged.names(f"{by}=*")):
+            schema = with_notes(frame.drop(by), notes).schema
+            for_each(lambda name: create_empty_table(staged / name, schema), empty)
         return staged
 
-    def _publish(
-        self,
-        staged: Location,
-        schema: StructType,
-        by: str | None,
-        kept: list[str],
-        notes: dict[str, Any],
-        is_replaced: Callable[[str], object] | None = None,
-    ) -> None:
-        present = [name for name in self.root.names() if name[0] not in "_."] if is_replaced else []
-        stopped = [name for name in self.root.names(f"{_STAGING}*") if name != staged.name]
-        part_folder = self._folder_name(by)
-        found = (re.fullmatch(_name_pattern(part_folder), name) for name in (staged.names() if by else []))
-        release = Release(
-            edition=staged.name,
-            schema=schema.jsonValue(),
-            format=self.file_format.name,
-            by=by,
-            part_folder=part_folder,
-            parts=sorted({*kept, *(match[1] for match in found if match)}),
-            notes=notes,
-            replaces=[*filter(is_replaced, present), *stopped],
-        )
-        number = self._newest[0] + 1
-        self._release_file(number).create(json.dumps(asdict(release)).encode())
-        self._move_into_place(release, as_own=bool(is_replaced))
-        self._release_file(number).mark_as_own()
-        self._release_file(number - 1).discard()
-        self._newest = number, release
-
-    def _move_into_place(self, release: Release, as_own: bool = False) -> None:
-        """Withdraw what is replaced, then bring in what is staged. This can be repeated after a stop."""
-        staged = self.root / release.edition
-        arriving = {name for name in staged.names() if name[0] not in "_."}
-        arrived = set(map(release.part_folder.format, release.parts)) - arriving
-        retired = self.root / RETIRED / release.edition.removeprefix(_STAGING)
-        if [name for name in release.replaces if name not in arrived and (self.root / name).withdraw(retired)]:
+    def publish(self, staged: Location, patterns: Iterable[str] = (), marked: bool = True) -> None:
+        """Put a staged write in place of all data files and of the parts that match the ``patterns``."""
+        self._withdraw(self._superseded(staged, DATA_FILES, _UPDATE, *patterns), mark_first=True)
+        self._move_in(staged, marked)
+
+    def publish_parts(self, staged: Location) -> None:
+        """Put staged parts in place of those of their names: all of them, even if the moves are stopped.
+
+        These parts may have been computed from the ones that they replace, so they could not be written again.
+        """
+        self.settle()
+        self._withdraw(self._superseded(staged))
+        staged.move_to(self.root / _UPDATE)
+        self.settle()
+
+    def settle(self) -> None:
+        """Finish moving in the parts of an update."""
+        if (update := self.root / _UPDATE).exists():
+            if self.read_only:
+                raise MissingInputError(f"{self.root} is being updated; wait for its writer or rerun it")
+            self._withdraw(update.names(_VISIBLE))
+            self._move_in(update, marked=False)
+
+    def _superseded(self, staged: Location, *patterns: str) -> list[str]:
+        """The names that match a pattern, and what stopped writes have left."""
+        matching = self.root.names(f"{{{','.join([f'{_STAGING}*', *patterns])}}}")
+        return [name for name in matching if name != staged.name]
+
+    def _withdraw(self, names: list[str], mark_first: bool = False) -> None:
+        retired = self._retirement_folder()
+        if mark_first:
+            (self.root / SUCCESS).withdraw(retired)
+        if any(for_each(lambda name: (self.root / name).withdraw(retired), names)):
             log.warning("Replaced files of earlier runs are kept in %s until you delete them", retired)
-        for name in sorted(arriving):
+
+    def _move_in(self, staged: Location, marked: bool) -> None:
+        def move(name: str) -> None:
             (staged / name).move_to(self.root / name)
-            if as_own:
-                (self.root / name).mark_as_own()
-        staged.withdraw(retired)
+            (self.root / name).mark_as_own()
+
+        for_each(move, staged.names(_VISIBLE))
+        if marked and not (self.root / SUCCESS).exists():
+            (staged / SUCCESS).touch()
+            move(SUCCESS)
+        staged.withdraw(self._retirement_folder())
+
+    def _retirement_folder(self) -> Location:
+        return self.root / RETIRED / uuid.uuid4().hex[:12]
+
+
+def with_notes(frame: DataFrame, notes: Notes) -> DataFrame:
+    """Attach notes to the first column. Spark keeps them in the footer of every Parquet file."""
+    return frame.withMetadata(frame.columns[0], {_NOTES: json.dumps(notes)}) if notes else frame
+
+
+def notes_in(schema: StructType) -> dict[str, Any]:
+    return json.loads(schema[0].metadata.get(_NOTES, "{}"))
+
 
-    def _release_file(self, number: int) -> Location:
-        return self._releases / f"{number:08d}.json"
+def without_notes(schema: StructType) -> StructType:
+    return StructType([StructField(field.name, field.dataType) for field in schema])
 
 
-def _name_pattern(name: str) -> str:
-    return "([^/]+)".join(map(re.escape, name.split("{}")))
+def empty_parquet(schema: StructType) -> bytes:
+    """A file without rows, from which readers learn the columns. Spark writes none for an empty part."""
+    content, columns = pa.BufferOutputStream(), to_arrow_schema(without_notes(schema).toNullable())
+    pq.write_table(columns.with_metadata({_SPARK_SCHEMA: schema.json()}).empty_table(), content)
+    return content.getvalue().to_pybytes()
 
 
 def create_empty_table(folder: Location, schema: StructType) -> None:
-    """Give a folder a Parquet file without rows, from which readers learn its columns."""
-    content = pa.BufferOutputStream()
-    pq.write_table(to_arrow_schema(schema.toNullable()).empty_table(), content)
-    (folder / "part-empty.parquet").create(content.getvalue().to_pybytes())
+    (folder / "part-00000-empty.parquet").create(empty_parquet(schema))

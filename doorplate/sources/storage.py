@@ -6,7 +6,8 @@ import copy
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -19,6 +20,9 @@ from doorplate.errors import MissingInputError
 # Replaced files of earlier runs are kept in such a folder, under an ending that no reader looks for.
 RETIRED, RETIRED_ENDING = "_retired", ".retired"
 
+_PARQUET_MAGIC = b"PAR1"
+_FILES_PER_THREAD, _MOST_THREADS = 8, 64
+
 _made_in_this_run: set[str] = set()
 _published_in_this_run: dict[str, int] = {}
 _scratch_roots: dict[tuple[str, str], Location] = {}
@@ -69,6 +73,23 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path, self._as_filter(pattern)))
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any name directly in this folder matches."""
+        path = self._path
+        return self._fs.isDirectory(path) and len(self._fs.listStatus(path, self._as_filter(pattern))) > 0
+
+    def is_parquet_file(self) -> bool:
+        """Whether this is a regular file that ends as only a whole Parquet file does."""
+        path = self._path
+        if not self._fs.isFile(path) or (size := self.size()) <= 3 * len(_PARQUET_MAGIC):
+            return False
+        stream = self._fs.open(path)
+        try:
+            stream.seek(size - len(_PARQUET_MAGIC))
+            return bytes(stream.readAllBytes()) == _PARQUET_MAGIC
+        finally:
+            stream.close()
+
     def size(self) -> int:
         """The bytes of this file, or of all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -94,6 +115,10 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.uri)
 
+    def touch(self) -> None:
+        """Create this as an empty file, unless it exists."""
+        self._fs.createNewFile(self._path)
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -102,6 +127,9 @@ class Location:
         path = target._path
         if self._fs.exists(path) or not self._fs.rename(self._path, path):
             raise OSError(f"Cannot move {self} to {target}")
+        if self.uri in _made_in_this_run:
+            _made_in_this_run.discard(self.uri)
+            _made_in_this_run.add(target.uri)
 
     def new_folder(self, prefix: str) -> Location:
         """Reserve a unique folder name below this one. The folder belongs to this run."""
@@ -144,6 +172,15 @@ class Location:
             self._fs.rename(self._path, self._as_path(self.uri + ending))
 
 
+def for_each[Item, Result](action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Do a file-system call per item, many at a time, since each mostly waits for the store."""
+    items = list(items)
+    if (threads := min(len(items) // _FILES_PER_THREAD, _MOST_THREADS)) < 2:
+        return list(map(action, items))
+    with ThreadPoolExecutor(threads) as pool:
+        return list(pool.map(action, items))
+
+
 def locate(spark: SparkSession, path: Location | str | None) -> Location:
     """The given folder, or a new scratch folder if there is none."""
     if isinstance(path, Location):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.errors import MissingInputError
 from doorplate.layouts import LAYOUTS
-from doorplate.sources.chunks import ChunkedOutput
+from doorplate.sources.buckets import bucket_count, read_bucketed
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location
 
@@ -49,12 +49,25 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
     return tables
 
 
+def read_bucketed_tables(
+    spark: SparkSession, data_dir: str, names: Iterable[str]
+) -> tuple[int | None, dict[str, DataFrame]]:
+    """Those of the tables that were written in buckets, read by them, and the greatest number of buckets."""
+    folder, counts, tables = Location(spark, data_dir), [], {}
+    for name in names:
+        found = _find(spark, folder, name)
+        if isinstance(found, Output) and (buckets := bucket_count(found)):
+            counts.append(buckets)
+            tables[name] = read_bucketed(found, SCHEMAS[name], buckets)
+    return max(counts, default=None), tables
+
+
 def table_versions(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[str] | None:
     """A text for each table that changes when the table does; nothing if any table is missing."""
 
     def version(found: Output | Location) -> str:
         if isinstance(found, Output):
-            return found.release().edition
+            return found.version()
         return str(found.size()) if found.is_folder() else f"{found.size()} {found.modified()}"
 
     folder = Location(spark, data_dir)
@@ -63,20 +76,19 @@ def table_versions(spark: SparkSession, data_dir: str, names: Iterable[str]) ->
 
 
 def _find(spark: SparkSession, folder: Location, name: str) -> Output | Location | None:
-    """A finished output of that name, or a table that something else wrote."""
+    """A finished output of that name, or a file or unmarked folder that something else wrote."""
     plain = Output(spark, folder / f"{name}.parquet", read_only=True)
-    if plain.root.exists() and not (plain.root.is_folder() and plain.is_begun()):
-        return plain.root
+    if plain.root.exists():
+        if name not in LAYOUTS or not plain.root.is_folder() or not (plain.exists() or plain.is_unfinished()):
+            return plain.root
     return next(filter(Output.exists, [plain, Output(spark, folder / name, read_only=True)]), None)
 
 
 def _open(spark: SparkSession, folder: Location, name: str) -> DataFrame | None:
     found = _find(spark, folder, name)
-    if not isinstance(found, Output):
-        return found and spark.read.load(found.uri, "parquet", SCHEMAS[name])
-    if "chunks" in found.notes():
-        return ChunkedOutput(found, LAYOUTS[name].key).read().drop("chunk")
-    return found.read()
+    if isinstance(found, Output) and found.root.name == name:
+        return found.read(SCHEMAS[name])
+    return found and spark.read.load(f"{folder}/{name}.parquet", "parquet", SCHEMAS[name])
 
 
 def stream_table(

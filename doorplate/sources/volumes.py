@@ -1,7 +1,7 @@
 """The lines of a supply's CSV volumes, wherever they lie.
 
 Spark's text reader takes the volumes of a folder tree, except those whose paths it regards as hidden.
-Those are found by listing the tree, and read in blocks.
+If there are any, they are added from ``doorplate.sources.hidden``.
 """
 
 from __future__ import annotations
@@ -10,9 +10,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doorplate.errors import MissingInputError
-from doorplate.session import literal_rows, ship_with_tasks, task_count
+from doorplate.session import ship_with_tasks, task_count
+from doorplate.sources.archives import BLOCK_SCHEMA
+from doorplate.sources.hidden import HiddenVolumes, as_lines, is_hidden_sql, lines_of
 from doorplate.sources.landed import BLOCK_BYTES, file_system, list_tree
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location
@@ -24,10 +27,6 @@ ship_with_tasks(__name__)
 FILES, LEDGER = "files", "ledger"
 
 _CSV_TREE = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
-_LINES = "file_path string, line string"
-# The paths that Spark's file sources skip: by the name of the file, and by that of a folder.
-_HIDDEN = r"(^|/)(([.][^/]*|_[^/=]*)\z|(?!_metadata|_common_metadata)([.]|_[^/=]*/|[^/]*[.]_COPYING_/))"
-_LOOK_AHEAD_BYTES = 4096
 
 
 def read_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,56 +39,53 @@ def read_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
         return _from_table(read_table(spark, data_dir, "supply_lines"))
     folder = Location(spark, data_dir)
     ledger = Output(spark, folder / LEDGER, read_only=True)
-    if ledger.notes().get("finished"):
-        return numbered_lines(ledger.read()).drop("line_no")
-    if ledger.exists():
+    if is_extraction := ledger.notes().get("finished"):
+        folder, volumes = folder / FILES, _extracted_volumes(ledger.read(BLOCK_SCHEMA), folder / FILES)
+    elif ledger.exists() or ledger.is_unfinished():
         raise MissingInputError(f"The extraction into {folder} did not finish")
-    volumes = _volumes_below(spark, folder)
+    else:
+        listed = list_tree(spark, folder).where("endswith(file_name, '.csv')")
+        volumes = listed.selectExpr("*", f"{is_hidden_sql('file_name')} AS hidden")
     count, hidden = volumes.selectExpr("count(*)", "count_if(hidden)").first()
-    if not count:
+    if not count and not is_extraction:
         raise MissingInputError(f"No CSV volumes below {folder}")
     lines = _from_files(spark.read.text(folder.uri, **_CSV_TREE), folder)
     return lines.union(lines_of(volumes.where("hidden"))) if hidden else lines
 
 
-def extraction_edition(spark: SparkSession, data_dir: str) -> str | None:
-    """A name that changes whenever the extract step changes a folder; none for any other folder."""
-    release = Output(spark, Location(spark, data_dir) / LEDGER, read_only=True).release()
-    return release.edition if release else None
+def extraction_version(spark: SparkSession, data_dir: str) -> str | None:
+    """A text that changes whenever the extract step changes a folder; none for any other folder."""
+    ledger = Output(spark, Location(spark, data_dir) / LEDGER, read_only=True)
+    return ledger.version() if ledger.exists() else None
 
 
 def stream_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines as a stream that picks up each new file once, apart from ``hidden_volumes``."""
+    """The lines as a stream that picks up each new volume once, whatever its name."""
     if has_table(spark, data_dir, "supply_lines"):
         return _from_table(stream_table(spark, data_dir, "supply_lines"))
     folder = Location(spark, data_dir)
-    return _from_files(spark.readStream.options(**NEVER_TOO_OLD).text(folder.uri, **_CSV_TREE), folder)
+    spark.dataSource.register(HiddenVolumes)
+    visible = _from_files(spark.readStream.options(**NEVER_TOO_OLD).text(folder.uri, **_CSV_TREE), folder)
+    return visible.union(spark.readStream.load(folder.uri, HiddenVolumes.name()))
 
 
-def hidden_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files of a tree that ``stream_volumes`` cannot see."""
-    if has_table(spark, data_dir, "supply_lines"):
-        return literal_rows(spark, [], "file_name string, size bigint, uri string")
-    return _volumes_below(spark, Location(spark, data_dir)).where("hidden").drop("hidden")
-
-
-def lines_of(files: DataFrame) -> DataFrame:
-    """``file_path`` and ``line`` of listed files, each of which many tasks may share."""
-    blocks = files.selectExpr("*", f"explode(sequence(0L, size, {BLOCK_BYTES})) AS start")
-    return blocks.repartition(task_count(files.sparkSession)).mapInArrow(_read_unaligned, _LINES)
-
-
-def numbered_lines(ledger: DataFrame) -> DataFrame:
-    """``file_path``, ``line_no`` and ``line`` of the CSV volumes that an extraction's ledger lists."""
+def numbered_lines(ledger: DataFrame, folder: Location) -> DataFrame:
+    """``file_path``, ``line_no`` and ``line`` of the CSV volumes that the ledger of an extraction lists."""
     volumes = ledger.where("endswith(file_path, '.csv') AND length > 0")
     total = volumes.selectExpr("ifnull(sum(length), 0)").first()[0]
     tasks = max(total // (64 * BLOCK_BYTES), min(total // 2**20 + 1, task_count(ledger.sparkSession)))
-    return volumes.repartition(tasks).mapInArrow(_read_aligned, "file_path string, line_no bigint, line string")
+    blocks = volumes.withColumn("uri", F.concat(F.lit(f"{folder / FILES}/"), "stored_path")).repartition(tasks)
+    return blocks.mapInArrow(_read_aligned, "file_path string, line_no bigint, line string")
 
 
-def _volumes_below(spark: SparkSession, folder: Location) -> DataFrame:
-    volumes = list_tree(spark, folder).where("endswith(file_name, '.csv')")
-    return volumes.selectExpr("*", f"file_name RLIKE r'{_HIDDEN}' AS hidden")
+def _extracted_volumes(ledger: DataFrame, files: Location) -> DataFrame:
+    volumes = ledger.where("endswith(file_path, '.csv')").groupBy("file_path", "stored_path")
+    return volumes.agg(F.sum("length").alias("size")).select(
+        F.col("file_path").alias("file_name"),
+        "size",
+        F.concat(F.lit(f"{files}/"), "stored_path").alias("uri"),
+        F.expr(f"{is_hidden_sql('stored_path')} OR NOT endswith(stored_path, '.csv') AS hidden"),
+    )
 
 
 def _from_table(lines: DataFrame) -> DataFrame:
@@ -102,33 +98,9 @@ def _from_files(files: DataFrame, folder: Location) -> DataFrame:
     return files.selectExpr(f"substr({path}, {len(root) + 2}) AS file_path", "value AS line")
 
 
-def _as_lines(file_path: str, content: bytes) -> pa.RecordBatch:
-    lines = pa.array(content.splitlines(), pa.binary()).view(pa.string())
-    return pa.record_batch({"file_path": pa.repeat(file_path, len(lines)), "line": lines})
-
-
 def _read_aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (row for batch in batches for row in batch.to_pylist()):
-        system, path = file_system(block["member_uri"])
-        with system.open_input_file(path) as volume:
-            lines = _as_lines(block["file_path"], volume.read_at(block["length"], block["offset"]))
-        yield lines.add_column(1, "line_no", pa.arange(block["first_line"], block["first_line"] + len(lines)))
-
-
-def _read_unaligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (row for batch in batches for row in batch.to_pylist()):
         system, path = file_system(block["uri"])
         with system.open_input_file(path) as volume:
-            start, end = (_line_start(volume, block["start"] + step, block["size"]) for step in (0, BLOCK_BYTES))
-            yield _as_lines(block["file_name"], volume.read_at(end - start, start))
-
-
-def _line_start(volume: pa.NativeFile, place: int, size: int) -> int:
-    """Where the first line begins that does not begin before ``place``."""
-    while 0 < place < size:
-        window = volume.read_at(min(_LOOK_AHEAD_BYTES + 1, size - place + 1), place - 1)
-        first, *others = window.splitlines(keepends=True)
-        if others or place + len(window) > size:
-            return place - 1 + len(first)
-        place += _LOOK_AHEAD_BYTES - 1
-    return min(place, size)
+            lines = as_lines(block["file_path"], volume.read_at(block["length"], block["offset"]))
+        yield lines.add_column(1, "line_no", pa.arange(block["first_line"], block["first_line"] + len(lines)))

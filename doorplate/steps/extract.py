@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.errors import DamagedSupplyError
+from doorplate.session import literal_rows
 from doorplate.sources.archives import BLOCK_SCHEMA, move_into_place, retire_unlisted, unpack
 from doorplate.sources.landed import at_top_level, with_digests
 from doorplate.sources.outputs import Output
@@ -46,16 +47,18 @@ def extract(
     staging = folder / stopped if stopped else folder.new_folder(_UNPACKING)
     # The ledger is marked as unfinished, and cut down to what stays, before any folder changes.
     unfinished = {"finished": False, "staging": staging.name}
+    is_due = afresh or stopped is not None
     if afresh:
-        ledger.clear(BLOCK_SCHEMA, unfinished)
+        ledger.replace(literal_rows(ledger.spark, [], BLOCK_SCHEMA.toDDL()), notes=unfinished)
     else:
-        known = ledger.read()
+        known = ledger.read(BLOCK_SCHEMA)
         fresh = archives.join(known, ["file_name", "actual_md5"], "left_anti")
         changed = fresh.select("file_name").union(refused.join(known, "file_name", "left_semi"))
         if not changed.isEmpty():
             ledger.replace(known.join(changed, "file_name", "left_anti"), notes=unfinished)
-        archives = archives.join(ledger.read(), "file_name", "left_anti")
-    if not ledger.notes()["finished"]:
+            is_due = True
+        archives = archives.join(ledger.read(BLOCK_SCHEMA), "file_name", "left_anti")
+    if is_due:
         files = folder / FILES
         is_ours = afresh and (files.discard() or not files.exists())
         files.make_folder()
@@ -64,7 +67,7 @@ def extract(
         staging.discard()
         if is_ours:
             files.mark_as_own()
-    entries = ledger.read()
+    entries = ledger.read(BLOCK_SCHEMA)
     _report_unreadable(entries, strict)
     return entries
 
@@ -84,11 +87,11 @@ def _unpack_and_list(
 ) -> None:
     """Add each archive's blocks to the ledger, or only its errors if any part of it cannot be read."""
     files, retired = folder / FILES, folder / RETIRED
-    blocks = materialise(unpack(archives, staging.uri, files.uri))
+    blocks = materialise(unpack(archives, staging.uri))
     errors = blocks.where("error IS NOT NULL")
     readable = blocks.join(errors, "file_name", "left_anti")
     kept = move_into_place(readable, staging.uri, files.uri, retired.uri)
-    entries = ledger.read().unionByName(readable).unionByName(errors)
+    entries = ledger.read(BLOCK_SCHEMA).unionByName(readable).unionByName(errors)
     if not is_empty and kept + retire_unlisted(entries, files.uri, retired.uri):
         log.warning("Replaced files of earlier runs are kept in %s until you delete them", retired)
     ledger.replace(entries, notes={"finished": True})

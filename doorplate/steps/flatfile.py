@@ -1,4 +1,4 @@
-"""Write the flatfile in chunks of disjoint properties, or in one global order."""
+"""Write the flatfile in chunks or ranges of disjoint properties, or in one global order."""
 
 from __future__ import annotations
 
@@ -14,27 +14,36 @@ from doorplate.plans import flatfile, reports
 from doorplate.plans.flatfile import FlatfileOptions
 from doorplate.plans.gazetteer import Gazetteer
 from doorplate.session import side_by_side
-from doorplate.sources.chunks import ChunkedOutput, check_chunks, in_chunks
+from doorplate.sources.chunks import ChunkedOutput, ChunkFiles, check_chunks, in_chunks
+from doorplate.sources.keyed import KeyedOutput
 from doorplate.sources.outputs import Output
+from doorplate.sources.ranges import RangedOutput, even_starts
 from doorplate.sources.storage import Location, materialise, scratch_scope
-from doorplate.sources.tables import read_tables, table_versions
+from doorplate.sources.tables import read_bucketed_tables, read_tables, table_versions
 
 log = logging.getLogger(__name__)
 
 SORT_ORDER = ("uprn", "source", "variant_label", "address_concat")
 
 
-def flatfile_output(
-    spark: SparkSession,
-    folder: Location | str | None = None,
-    chunk_folder: str | None = None,
-    read_only: bool = False,
-) -> ChunkedOutput:
-    return ChunkedOutput(Output(spark, folder, part_folder=chunk_folder, read_only=read_only), ["uprn"])
+def read_gazetteer(spark: SparkSession, data_dir: str, tables: Sequence[str] = FLATFILE_TABLES) -> Gazetteer:
+    """The tables of a folder, with their buckets if they were written in any."""
+    return Gazetteer(read_tables(spark, data_dir, tables), *read_bucketed_tables(spark, data_dir, tables))
+
+
+def flatfile_output(spark: SparkSession, folder: Location | str | None = None, as_files: bool = False) -> ChunkedOutput:
+    """A flatfile in chunks, each of which is a folder or, ``as_files``, a single file."""
+    return (ChunkFiles if as_files else ChunkedOutput)(Output(spark, folder), "uprn")
+
+
+def written_flatfile(output: Output) -> KeyedOutput | None:
+    """The flatfile in a folder, in whichever layout it has been written."""
+    layouts = (layout(output, "uprn") for layout in (RangedOutput, ChunkedOutput, ChunkFiles))
+    return next((layout for layout in layouts if layout.exists()), None)
 
 
 def options_of(
-    output: Output, scheme: str | None = None, tidy_spaces: bool | None = None
+    output: Output | KeyedOutput, scheme: str | None = None, tidy_spaces: bool | None = None
 ) -> FlatfileOptions:
     """The given options. One that is not given stays as the output was written, or takes its default."""
     given = {"preferred_scheme": scheme, "tidy_spaces": tidy_spaces}
@@ -51,16 +60,28 @@ def write_from_folder(
     only: Sequence[int] | None = None,
 ) -> list[int]:
     """Do as ``write_chunks`` for the tables of a folder, and start afresh if those have changed."""
-    spark = target.output.spark
-    gazetteer = Gazetteer(read_tables(spark, data_dir, FLATFILE_TABLES))
-    versions = table_versions(spark, data_dir, FLATFILE_TABLES)
-    if not force and is_outdated(target.output, versions):
+    gazetteer, force, versions = _from_folder(data_dir, target, force)
+    return write_chunks(gazetteer, target, chunks, options, force, only, versions)
+
+
+def write_ranges_from_folder(
+    data_dir: str, target: RangedOutput, ranges: int | None, options: FlatfileOptions, force: bool = False
+) -> None:
+    """Do as ``write_ranges`` for the tables of a folder, and start afresh if those have changed."""
+    gazetteer, force, versions = _from_folder(data_dir, target, force)
+    write_ranges(gazetteer, target, ranges, options, force, versions)
+
+
+def _from_folder(data_dir: str, target: KeyedOutput, force: bool) -> tuple[Gazetteer, bool, list[str]]:
+    gazetteer = read_gazetteer(target.output.spark, data_dir)
+    versions = table_versions(target.output.spark, data_dir, FLATFILE_TABLES)
+    if not force and is_outdated(target, versions):
         log.warning("The tables have changed since %s was written, so it is built again", target.output.root)
         force = True
-    return write_chunks(gazetteer, target, chunks, options, force, only, versions)
+    return gazetteer, force, versions
 
 
-def is_outdated(output: Output, versions: list[str] | None) -> bool:
+def is_outdated(output: KeyedOutput, versions: list[str] | None) -> bool:
     """Whether an output is known to come from other versions of the tables."""
     return versions is not None and output.notes().get("versions") not in (None, versions)
 
@@ -81,13 +102,13 @@ def write_chunks(
     """
     wanted = list(range(1, chunks + 1)) if only is None else sorted(set(only))
     check_chunks(chunks, wanted)
-    afresh = force or not target.output.exists()
+    afresh = force or not target.exists()
     if not afresh:
         if target.chunk_count() != chunks:
             raise OutputConflictError(
                 f"{target.output.root} has {target.chunk_count()} chunks; force a change to {chunks}"
             )
-        _require_same_options(target.output, options)
+        _require_same_options(target, target.output.root, options)
         wanted = sorted(set(wanted) - set(target.finished()))
     if not wanted:
         return []
@@ -103,13 +124,33 @@ def write_chunks(
         if afresh:
             target.replace(rows, chunks, wanted, {"options": asdict(options), "versions": versions})
         else:
-            target.replace_chunks(rows, wanted)
+            target.rewrite(rows, wanted)
     return wanted
 
 
-def _require_same_options(output: Output, options: FlatfileOptions) -> None:
-    if options_of(output) != options:
-        raise OutputConflictError(f"{output.root} has {options_of(output)}; force a change to {options}")
+def write_ranges(
+    gazetteer: Gazetteer,
+    target: RangedOutput,
+    ranges: int | None = None,
+    options: FlatfileOptions = FlatfileOptions(),
+    force: bool = False,
+    versions: list[str] | None = None,
+) -> None:
+    """Write the flatfile in ranges that hold about equally many official addresses, unless it is finished."""
+    if force or not target.exists():
+        with scratch_scope():
+            rows, starts = side_by_side(
+                target.output.spark,
+                lambda: flatfile.build(gazetteer, options),
+                lambda: even_starts(gazetteer["lpi"], "uprn", ranges),
+            )
+            target.replace(rows, starts, {"options": asdict(options), "versions": versions})
+    _require_same_options(target, target.output.root, options)
+
+
+def _require_same_options(output: Output | KeyedOutput, folder: Location, options: FlatfileOptions) -> None:
+    if (written := options_of(output)) != options:
+        raise OutputConflictError(f"{folder} has {written}; force a change to {options}")
 
 
 def _warn_of_unused_scheme(gazetteer: Gazetteer, options: FlatfileOptions) -> None:
@@ -133,7 +174,8 @@ def write_sorted(
         with scratch_scope():
             rows = materialise(flatfile.build(gazetteer, options))
             output.replace(rows.orderBy(*SORT_ORDER), notes={"options": asdict(options)})
-    _require_same_options(output, options)
+    else:
+        _require_same_options(output, output.root, options)
 
 
 def read_sorted(output: Output) -> DataFrame:

@@ -13,7 +13,7 @@ from doorplate.plans.changes import ChangeSet, affected_properties
 from doorplate.plans.flatfile import FlatfileOptions
 from doorplate.plans.gazetteer import Gazetteer
 from doorplate.session import concurrently
-from doorplate.sources.chunks import ChunkedOutput
+from doorplate.sources.keyed import KeyedOutput
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location, materialise
 from doorplate.steps.flatfile import options_of
@@ -31,9 +31,9 @@ def merge_tables(
     spark = changes.rows.sparkSession
 
     def merge(table: str) -> DataFrame:
-        output = Output(spark, folder / table)
-        output.replace(changes.apply(table, stored[table]))
-        return output.read()
+        output, merged = Output(spark, folder / table), changes.apply(table, stored[table])
+        output.replace(merged)
+        return output.read(merged.schema)
 
     return concurrently(spark, merge, stored)
 
@@ -55,6 +55,6 @@ def flatfile_rows_of(
     return flatfile.build(Gazetteer(tables).only(broadcast_if_few(properties, count)), options)
 
 
-def rebuild_properties(target: ChunkedOutput, affected: DataFrame, tables: Mapping[str, DataFrame]) -> None:
+def rebuild_properties(target: KeyedOutput, affected: DataFrame, tables: Mapping[str, DataFrame]) -> None:
     """Replace the flatfile rows of the affected properties with what ``tables`` now give."""
-    target.replace_keys(affected, flatfile_rows_of(affected, tables, options_of(target.output)))
+    target.replace_keys(affected, flatfile_rows_of(affected, tables, options_of(target)))

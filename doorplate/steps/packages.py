@@ -6,26 +6,25 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from doorplate.operators.joins import union_all
 from doorplate.session import concurrently, literal_rows
 from doorplate.sources.outputs import Output, create_empty_table
+from doorplate.sources.storage import for_each
 
 _AUTHORITY = "authority string"
 
 
 def write_packages(tables: Mapping[str, DataFrame], output: Output) -> None:
     """Replace all packages at once. Each has every table, also one that holds none of its rows."""
-    staged = output.stage()
+    staged = output.staging_folder()
 
     def write(table: str) -> set[str]:
         writer = tables[table].hint("rebalance", "authority").write.options(**output.file_format.options)
         writer.parquet(f"{staged}/_{table}", partitionBy="authority")
         return set((staged / f"_{table}").names("authority=*"))
 
-    filled = concurrently(output.spark, write, tables)
-    for package in set().union(*filled.values()):
+    def assemble(package: str) -> None:
         (staged / package).make_folder()
         for table, rows in tables.items():
             place = staged / package / f"{table}.parquet"
@@ -33,12 +32,15 @@ def write_packages(tables: Mapping[str, DataFrame], output: Output) -> None:
                 (staged / f"_{table}" / package).move_to(place)
             else:
                 create_empty_table(place, rows.drop("authority").schema)
-    output.replace_with(staged, StructType.fromDDL(_AUTHORITY), "authority")
+
+    filled = concurrently(output.spark, write, tables)
+    for_each(assemble, set().union(*filled.values()))
+    output.publish(staged, ["authority=*"])
 
 
 def count_package_rows(output: Output, tables: Iterable[str]) -> DataFrame:
     """The ``rows_written`` of every ``table_name`` of every ``authority``, as read back."""
-    spark, authorities = output.spark, output.release().parts
+    spark, authorities = output.spark, [name.partition("=")[2] for name in output.root.names("authority=*")]
     every = [(authority, table) for authority in authorities for table in tables]
     found = [
         spark.read.schema(_AUTHORITY)

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.errors import MissingInputError
 from doorplate.plans import reports
+from doorplate.plans.records import QUARANTINE
 from doorplate.settings import Settings
 from doorplate.sources.landed import read_landed, read_manifests, with_digests
 from doorplate.sources.outputs import Output
-from doorplate.sources.volumes import LEDGER, extraction_edition, read_volumes
+from doorplate.sources.volumes import LEDGER, extraction_version, read_volumes
 from doorplate.steps.extract import extract
 from doorplate.steps.flatfile import flatfile_output, write_from_folder
 from doorplate.steps.split import split, split_outputs
-from doorplate.steps.typed_files import QUARANTINE
 from doorplate.steps.verify import mismatches, require_no_mismatch, verify
 
 log = logging.getLogger(__name__)
@@ -72,11 +72,12 @@ class _Run:
         spark, settings = self._spark, self._settings
         folder, extracted = settings.target(spark, "tables", self._force), settings.folder("extracted")
         outputs = split_outputs(spark, folder, settings.table_format, settings.table_folder)
-        split(read_volumes(spark, extracted), outputs, self._force, settings.strict, self._sound_extraction())
+        lines, source = read_volumes(spark, extracted), self._sound_extraction()
+        split(lines, outputs, self._force, settings.strict, source, settings.buckets)
 
     def flatfile(self) -> None:
         spark, settings = self._spark, self._settings
-        target = flatfile_output(spark, settings.target(spark, "flatfile", self._force), settings.chunk_folder)
+        target = flatfile_output(spark, settings.target(spark, "flatfile", self._force), settings.chunk_files)
         split_from = Output(spark, f"{settings.folder('tables')}/{QUARANTINE}", read_only=True).notes().get("source")
         if split_from and self._sound_extraction() not in (None, split_from):
             raise MissingInputError("The extracted archives have changed since the split; run that step again")
@@ -84,11 +85,11 @@ class _Run:
         log.info("Variant statistics: %s", reports.statistics(target.read()).first().asDict())
 
     def _sound_extraction(self) -> str | None:
-        """The edition of the extracted archives, unless a later audit has found a mismatch among them."""
+        """The version of the extracted archives, unless a later audit has found a mismatch among them."""
         extracted = self._settings.folder("extracted")
-        edition = extraction_edition(self._spark, extracted)
+        version = extraction_version(self._spark, extracted)
         verdicts = Output(self._spark, self._settings.folder("verified"), read_only=True)
-        if edition and not self._has_extracted and verdicts.exists():
+        if version and not self._has_extracted and verdicts.exists():
             ledger = Output(self._spark, f"{extracted}/{LEDGER}", read_only=True)
             require_no_mismatch(verdicts.read().join(ledger.read(), "file_name", "left_semi"))
-        return edition
+        return version

@@ -1,23 +1,49 @@
-"""Split mixed record lines into twelve typed tables and a quarantine, and reconcile the counts."""
+"""Split mixed record lines into twelve typed tables and a quarantine, and reconcile the counts.
+
+The supply is scanned once. That scan counts the lines of each type, checks them, and deals them out to their
+thirteen destinations in one partitioned write. A write has a single schema, so each destination then parses
+its own share into its own table, all at the same time. No line is shuffled or leaves the JVM.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from doorplate.errors import DamagedSupplyError, ReconciliationError
 from doorplate.layouts import LAYOUTS
 from doorplate.operators.joins import union_all
+from doorplate.plans import records
+from doorplate.plans.records import QUARANTINE, QUARANTINE_SCHEMA
 from doorplate.session import concurrently, literal_rows
 from doorplate.settings import TABLE_FORMAT
+from doorplate.sources.buckets import replace_bucketed
 from doorplate.sources.outputs import FileFormat, Output
-from doorplate.sources.storage import Location
-from doorplate.steps.typed_files import QUARANTINE, stage_tables
+from doorplate.sources.storage import Location, scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
 
+class FanOut:
+    """Raw lines, dealt out to their destinations in the shared folder. ``counts`` are those of the scan."""
+
+    def __init__(self, lines: DataFrame, spark: SparkSession | None = None):
+        self.spark = spark or lines.sparkSession
+        self._folder, seen = scratch_folder(self.spark, "lines"), Observation()
+        dealt = records.with_destination(lines.observe(seen, *records.line_counters()))
+        dealt.write.option("parquet.enable.dictionary#line", False).parquet(self._folder.uri, partitionBy="destination")
+        self.counts: dict[str, int] = seen.get
+        self.filled = [name.partition("=")[2] for name in self._folder.names("destination=*")]
+
+    def rows(self, destination: str) -> DataFrame:
+        """The typed rows of one table, or the bad lines."""
+        folders = [f"{self._folder}/destination={destination}"] if destination in self.filled else []
+        share = self.spark.read.load(folders, "parquet", QUARANTINE_SCHEMA)
+        return share if destination == QUARANTINE else records.parse_good(share, LAYOUTS[destination])
+
+
 def split_outputs(
     spark: SparkSession, folder: Location, file_format: FileFormat = TABLE_FORMAT, table_folder: str = "{}"
 ) -> dict[str, Output]:
@@ -31,81 +57,79 @@ def split(
     force: bool = False,
     strict: bool = False,
     source: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Write the tables that are not finished, or all if forced, and return the counts of each.
 
-    Tables made from another ``source`` are not finished. An absent record type gives an empty table
-    with its full schema. The step fails unless each table's rows and quarantined lines, as read back,
-    add up to the lines that went in.
+    Tables made from another ``source`` are not finished, nor, once the lines have to be read again, those
+    made from other counts of lines. An absent record type gives an empty table with its full schema. With
+    ``buckets``, the tables of properties are bucketed by ``uprn``. The step fails unless each table's rows
+    and quarantined lines, as read back, add up to the lines that the scan counted before any routing.
     """
-    notes = {name: output.notes() for name, output in outputs.items()}
+    spark = lines.sparkSession
+    notes = concurrently(spark, lambda name: outputs[name].notes(), outputs)
     # Each forced split has a new number, so that one that was stopped is completed as well.
     newest = max(each.get("generation", 0) for each in notes.values())
     origin = {"generation": newest + 1 if force else max(newest, 1), "source": source}
-    pending = {name: output for name, output in outputs.items() if not origin.items() <= notes[name].items()}
-    if pending:
-        write_tables(lines, pending, strict, **origin)
+
+    def differing(counts: Mapping[str, int] | None) -> dict[str, Output]:
+        wanted = (origin | {"lines": counts}).items()
+        return {name: output for name, output in outputs.items() if not wanted <= notes[name].items()}
+
+    if differing(counts := notes[QUARANTINE].get("lines")):
+        with scratch_scope():
+            dealt = FanOut(lines)
+            if strict:
+                _reject(dealt.rows(QUARANTINE))
+            write_tables(dealt, differing(counts := dealt.counts), buckets, **origin)
     elif strict:
-        _reject(outputs[QUARANTINE].read())
-    return _reconcile(lines.sparkSession, outputs)
+        _reject(outputs[QUARANTINE].read(QUARANTINE_SCHEMA))
+    return _reconcile(spark, counts, outputs)
 
 
 def write_tables(
-    lines: DataFrame,
-    outputs: dict[str, Output],
-    strict: bool = False,
+    dealt: FanOut,
+    outputs: Mapping[str, Output],
+    buckets: int | None = None,
     generation: int = 1,
     source: str | None = None,
 ) -> None:
-    """Write some of the destinations. Each is published by itself, with its count of input lines."""
-    spark = lines.sparkSession
-    staged = stage_tables(lines, {QUARANTINE: Output(spark)} | outputs if strict else outputs)
-    if strict and staged[QUARANTINE].lines:
-        try:
-            _reject(spark.read.parquet(f"{staged[QUARANTINE].folder}/part-*"))
-        finally:
-            for files in staged.values():
-                files.folder.discard()
-
-    def publish(name: str) -> None:
-        notes = {"lines": staged[name].lines, "generation": generation, "source": source}
-        outputs[name].replace_with(staged[name].folder, staged[name].schema, None, notes)
-
-    concurrently(spark, publish, outputs)
+    """Write some of the destinations. Each is finished by itself, and notes what it was made from."""
+    notes = {"lines": dealt.counts, "generation": generation, "source": source}
+    concurrently(dealt.spark, lambda name: replace_bucketed(outputs[name], dealt.rows(name), buckets, notes), outputs)
 
 
 def table_shapes(spark: SparkSession, folder: Location) -> DataFrame:
     """The number of rows and of columns of each table in a folder, as read back."""
     outputs = split_outputs(spark, folder)
-    shapes = [
-        (table, rows, len(outputs[table].read().columns))
-        for table, (rows, _) in read_back_counts(outputs).items()
-    ]
+    widths = concurrently(spark, lambda table: len(outputs[table].read().columns), LAYOUTS)
+    shapes = [(table, rows, widths[table]) for table, (rows, _) in read_back_counts(outputs).items()]
     return literal_rows(spark, shapes, "table_name string, rows_written bigint, column_count int")
 
 
 def read_back_counts(outputs: dict[str, Output]) -> dict[str, tuple[int, int]]:
     """For each table, the rows that it holds and its lines in the quarantine."""
     found = [
-        outputs[table].read().selectExpr(f"'{table}' AS table_name", "true AS good")
+        outputs[table].read("record_identifier int").selectExpr(f"'{table}' AS table_name", "true AS good")
         for table in LAYOUTS
     ]
-    found.append(outputs[QUARANTINE].read().selectExpr("table_name", "false AS good"))
+    found.append(outputs[QUARANTINE].read("table_name string").selectExpr("table_name", "false AS good"))
     totals = union_all(found).groupBy("table_name", "good").count().collect()
     counts = {(table, good): count for table, good, count in totals}
     return {table: (counts.get((table, True), 0), counts.get((table, False), 0)) for table in LAYOUTS}
 
 
-def _reconcile(spark: SparkSession, outputs: dict[str, Output]) -> DataFrame:
+def _reconcile(spark: SparkSession, lines: Mapping[str, int], outputs: dict[str, Output]) -> DataFrame:
     report = []
     for table, (written, bad) in read_back_counts(outputs).items():
-        lines = outputs[table].notes()["lines"]
-        summary = f"{table}: {lines} lines, {written} rows written, {bad} lines quarantined"
-        if lines != written + bad:
+        summary = f"{table}: {lines[table]} lines, {written} rows written, {bad} lines quarantined"
+        if lines[table] != written + bad:
             raise ReconciliationError(summary)
         log.info(summary)
-        report.append((table, lines, bad, written))
-    if not any(lines for _, lines, _, _ in report):
+        report.append((table, lines[table], bad, written))
+    known = sum(lines[table] for table in LAYOUTS)
+    log.info("%d lines are blank or of no known record type", lines[records.ALL_LINES] - known)
+    if not known:
         log.warning("The supply holds no line of any known record type")
     return literal_rows(
         spark, report, "table_name string, input_lines bigint, bad_lines bigint, rows_written bigint"

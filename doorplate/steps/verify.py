@@ -26,9 +26,9 @@ def audit(landed: DataFrame, manifests: DataFrame) -> DataFrame:
 def verify(landed: DataFrame, manifests: DataFrame, output: Output, force: bool = False) -> DataFrame:
     """Audit the files as they are now, and return the verdicts. Unchanged ones are not written again."""
     verdicts = audit(landed, manifests)
-    if force or not output.exists() or _differ(verdicts, output.read()):
+    if force or not output.exists() or _differ(verdicts, output.read(verdicts.schema)):
         output.replace(verdicts)
-    return output.read()
+    return output.read(verdicts.schema)
 
 
 def require_no_mismatch(verdicts: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from doorplate.operators.intervals import merge_runs
 from doorplate.operators.joins import lookup
 from doorplate.plans import changes
 from doorplate.session import literal_rows, task_count
-from doorplate.sources.chunks import ChunkedOutput
 from doorplate.sources.outputs import Output
+from doorplate.sources.ranges import RangedOutput
 from doorplate.sources.storage import Location
 from doorplate.streaming.distinct import each_once
 from doorplate.streaming.sinks import append_rows, for_each_batch
@@ -45,7 +45,7 @@ def start_dedupe(feed: DataFrame, folder: Location, interval: str | None = None)
 def read_counts(spark: SparkSession, folder: Location) -> DataFrame:
     """The table that ``start_counts`` keeps; empty before its first batch."""
     output = Output(spark, folder / "counts")
-    return output.read() if output.exists() else literal_rows(spark, [], _COUNT_SCHEMA)
+    return output.read(_COUNT_SCHEMA) if output.exists() else literal_rows(spark, [], _COUNT_SCHEMA)
 
 
 def start_counts(
@@ -62,36 +62,32 @@ def start_counts(
     return for_each_batch(counts, lambda batch, _: output.replace(batch), folder, interval, "complete", read_once=True)
 
 
-def bursts_output(spark: SparkSession, folder: Location) -> ChunkedOutput:
+def bursts_output(spark: SparkSession, folder: Location) -> RangedOutput:
     """The table that ``start_bursts`` keeps."""
-    return ChunkedOutput(Output(spark, folder / "bursts"), ["uprn"])
+    return RangedOutput(Output(spark, folder / "bursts"), "uprn")
 
 
 def start_bursts(
-    feed: DataFrame,
-    folder: Location,
-    chunks: int | None = None,
-    interval: str | None = None,
-    gap_minutes: int = 30,
+    feed: DataFrame, folder: Location, interval: str | None = None, gap_minutes: int = 30
 ) -> StreamingQuery:
     """Keep a table of each property's bursts: runs of changes at most ``gap_minutes`` apart.
 
     A batch is merged with the stored bursts of its own properties only, so a late change can still
-    extend a burst or join two.
+    extend a burst or join two. Its ranges are replaced together and note its number, so it never counts twice.
     """
     spark = feed.sparkSession
     bursts = bursts_output(spark, folder)
-    if not bursts.output.exists():
-        bursts.replace(literal_rows(spark, [], _BURST_SCHEMA), chunks or task_count(spark))
+    if not bursts.exists():
+        bursts.replace(literal_rows(spark, [], _BURST_SCHEMA))
     delivered = changes.usable(feed).where("uprn IS NOT NULL")
     edits = each_once(delivered.selectExpr("uprn", "issued_at", _digest("delivered_line")))
 
     def merge(batch: DataFrame, number: int) -> None:
-        if bursts.amendments.notes().get("batch") == number:
-            return
         touched, edited = bursts.find(batch.select("uprn").distinct())
-        reopened = lookup(bursts.read(touched).drop("chunk"), edited, "uprn", "left_semi")
-        bursts.replace_keys(edited, _merge_bursts(reopened.unionByName(batch), gap_minutes), {"batch": number})
+        if touched and bursts.notes(touched[0]).get("batch") != number:
+            reopened, kept = (lookup(bursts.read(touched), edited, "uprn", how) for how in ("left_semi", "left_anti"))
+            merged = _merge_bursts(reopened.unionByName(batch), gap_minutes)
+            bursts.rewrite(merged.unionByName(kept), touched, {"batch": number})
 
     singles = edits.selectExpr("uprn", "issued_at AS first_at", "issued_at AS last_at", "1L AS changes")
     return for_each_batch(singles, merge, folder, interval)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from doorplate.operators.joins import lookup
 from doorplate.plans import exports, matching
 from doorplate.session import literal_rows
-from doorplate.sources.chunks import ChunkedOutput, chunks_for
+from doorplate.sources.chunks import ChunkedOutput
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location, scratch_scope
 from doorplate.streaming.sinks import for_each_batch
@@ -25,7 +25,7 @@ _KEY_HASH = f"xxhash64({', '.join(matching.MATCH_KEY)}) AS key_hash"
 def read_answers(spark: SparkSession, folder: Location) -> DataFrame:
     """The table that ``start_matching`` appends to; empty before its first batch."""
     answers = Output(spark, folder / "answers")
-    return answers.read() if answers.exists() else literal_rows(spark, [], _ANSWER_SCHEMA)
+    return answers.read(_ANSWER_SCHEMA) if answers.exists() else literal_rows(spark, [], _ANSWER_SCHEMA)
 
 
 def start_matching(
@@ -41,11 +41,11 @@ def start_matching(
     A batch sends its keys to just the chunks that they fall in, which are never shuffled for it.
     """
     spark = requests.sparkSession
-    index, answers = ChunkedOutput(Output(spark, folder / "index"), ["key_hash"]), Output(spark, folder / "answers")
-    if not index.output.exists():
+    index, answers = ChunkedOutput(Output(spark, folder / "index"), "key_hash"), Output(spark, folder / "answers")
+    if len(index.finished()) < index.chunk_count(if_new=1):
         with scratch_scope():
             rows = flatfile()
-            index.replace(_possible_answers(rows), chunks or chunks_for(rows))
+            index.replace(_possible_answers(rows), chunks or max(rows.rdd.getNumPartitions(), 1))
 
     def answer(batch: DataFrame, number: int) -> None:
         touched, asked = index.find(matching.with_match_key(batch, "address_text").selectExpr(_KEY_HASH).distinct())

@@ -59,6 +59,14 @@ def for_each_batch(
     return _start(spark, stream.writeStream.outputMode(mode).foreachBatch(handle), folder, interval)
 
 
+def work_off(query: StreamingQuery) -> None:
+    """Let a query that has an interval take all that has arrived, and stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, folder: Location, interval: str | None
 ) -> StreamingQuery:

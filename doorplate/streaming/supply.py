@@ -2,54 +2,26 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from doorplate.sources.outputs import Output
+from doorplate.session import concurrently
 from doorplate.sources.storage import Location
-from doorplate.sources.volumes import lines_of
-from doorplate.steps.split import split_outputs
-from doorplate.steps.typed_files import stage_tables
+from doorplate.steps.split import FanOut, split_outputs
 from doorplate.streaming.sinks import for_each_batch
 
 
-def start_split(lines: DataFrame, folder: Location, interval: str | None = None) -> StreamingQuery:
-    """Append each batch of raw lines to the twelve tables and the quarantine below ``folder``.
+def start_split(lines: DataFrame, folder: Location, interval: str = "1 minute") -> StreamingQuery:
+    """Append each batch of raw lines to the twelve tables and the quarantine below ``folder``, until stopped.
 
-    Each table notes its last batch, so one that is replayed reaches only the tables that it had not
-    reached before.
+    A batch that is replayed after a stop takes the place of whatever it had written before.
     """
-    outputs = split_outputs(lines.sparkSession, folder)
-    return for_each_batch(lines, partial(_append, outputs, "batch"), folder, interval, read_once=True)
-
+    spark = lines.sparkSession
+    outputs = split_outputs(spark, folder)
 
-def split_listed_files(files: DataFrame, folder: Location) -> None:
-    """Append, once each, listed volumes that no stream picks up. Call this while the stream is at rest.
+    def append(batch: DataFrame, number: int) -> None:
+        dealt = FanOut(batch, spark)
+        due = [name for name, output in outputs.items() if name in dealt.filled or not output.exists()]
+        concurrently(spark, lambda name: outputs[name].append(dealt.rows(name), number), due)
 
-    New files are recorded as a batch before they are read, so a batch that was stopped is completed.
-    """
-    spark = files.sparkSession
-    outputs, taken = split_outputs(spark, folder), Output(spark, folder / "listed_files")
-
-    def complete_last_batch() -> None:
-        if (number := taken.notes().get("batch", 0)) > taken.notes().get("completed", 0):
-            _append(outputs, "listed", lines_of(taken.read().where(f"batch = {number}")), number)
-            taken.append(taken.read().limit(0), number, "completed")
-
-    complete_last_batch()
-    fresh = files.join(taken.read(), "file_name", "left_anti") if taken.exists() else files
-    if not fresh.isEmpty():
-        number = taken.notes().get("batch", 0) + 1
-        taken.append(fresh.selectExpr("*", f"{number} AS batch"), number)
-        complete_last_batch()
-
-
-def _append(outputs: dict[str, Output], series: str, lines: DataFrame, number: int) -> None:
-    behind = {name: output for name, output in outputs.items() if output.lacks(number, series)}
-    for name, staged in stage_tables(lines, behind).items():
-        if staged.lines or not outputs[name].exists():
-            outputs[name].append_staged(staged.folder, staged.schema, number, series)
-        else:
-            staged.folder.discard()
+    return for_each_batch(lines, append, folder, interval, read_once=True)

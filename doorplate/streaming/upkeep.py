@@ -1,9 +1,11 @@
 """Keeping written tables and the flatfile current from the change stream.
 
 Spark's state holds the last change of every record and emits it whenever the record is touched.
-A change that arrives late or twice thus only repeats the winner, and applying that again does
-nothing. Tables are kept in chunks by key. A batch writes only an amendment, and amendments are folded
-into the chunks now and then. Unless a chunk count is given, it follows the size of each table.
+A change that arrives late or twice thus only repeats the winner, and applying that again does nothing.
+
+Tables are plain Parquet in ranges of ``uprn``, or of ``usrn`` for streets. A batch reads and rewrites only
+the ranges that its changes reach, and any reader sees the result as soon as the batch ends. Links are added
+before rows are overwritten and are never removed, so a batch that is replayed reaches the same properties.
 """
 
 from __future__ import annotations
@@ -14,95 +16,126 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from doorplate.layouts import LAYOUTS
-from doorplate.plans import changes
+from doorplate.plans import changes, links
 from doorplate.plans.changes import ChangeSet
 from doorplate.plans.flatfile import FlatfileOptions
 from doorplate.plans.gazetteer import Gazetteer
 from doorplate.session import concurrently, side_by_side
-from doorplate.sources.chunks import ChunkedOutput, chunks_for
 from doorplate.sources.outputs import Output
-from doorplate.sources.storage import Location
-from doorplate.steps.flatfile import flatfile_output, write_chunks
+from doorplate.sources.ranges import RangedOutput, even_starts
+from doorplate.sources.storage import Location, materialise, scratch_scope
+from doorplate.steps.flatfile import write_ranges
 from doorplate.steps.merge import rebuild_properties
 from doorplate.streaming.sinks import for_each_batch
 
+_STREETS = "street_descriptor"
+
+
+def table_copy(spark: SparkSession, folder: Location, table: str) -> RangedOutput:
+    """The copy of a table, or the ``flatfile``, that a stream below ``folder`` keeps current."""
+    return RangedOutput(Output(spark, folder / table), "usrn" if table == _STREETS else "uprn")
+
+
+class LiveTables:
+    """Copies of the stored tables below a folder, made on the first start. ``ranges`` sets how finely."""
+
+    def __init__(self, spark: SparkSession, stored: Mapping[str, DataFrame], folder: Location, ranges: int | None):
+        self._spark = spark
+        self.copies = {table: table_copy(spark, folder, table) for table in stored}
+        self._links = RangedOutput(Output(spark, folder / "links"), "link")
+        origins = {copy: stored[table] for table, copy in self.copies.items()}
+
+        def copy_once(copy: RangedOutput) -> None:
+            if not copy.exists():
+                rows = origins[copy] if copy in origins else materialise(links.links_in(stored))
+                copy.replace(rows, even_starts(rows, copy.key, ranges))
+
+        with scratch_scope():
+            concurrently(spark, copy_once, [*origins, self._links])
+
+    def merge(self, batch: ChangeSet) -> DataFrame:
+        """Apply changes, and return every ``uprn`` whose flatfile rows they can alter."""
+        named = links.named_by(batch.rows)
+        self._add_links(materialise(links.links_in({table: batch.upserts(table) for table in batch.tables})))
+        reached = materialise(self._follow(named))
+
+        def merge_table(table: str) -> None:
+            copy = self.copies[table]
+            is_direct = copy.key == LAYOUTS[table].key[0]
+            parts, _ = copy.find(batch.keys(table) if is_direct else reached.where(f"table_name = '{table}'"))
+            copy.rewrite(batch.apply(table, copy.read(parts)), parts)
+
+        concurrently(self._spark, merge_table, batch.tables)
+        return reached.select("uprn").distinct()
+
+    def around(self, properties: DataFrame) -> dict[str, DataFrame]:
+        """Of each of the six tables, the ranges that hold what the addresses of some properties are built from."""
+
+        def needed(table: str) -> DataFrame:
+            keys = properties
+            if table == "blpu":
+                keys = properties.union(self._follow(links.to_children(properties)).select("uprn"))
+            elif table == _STREETS:
+                parts, owners = self.copies["lpi"].find(properties)
+                keys = self.copies["lpi"].read(parts).join(owners, "uprn", "left_semi").select("usrn")
+            return self.copies[table].around(keys)
+
+        return concurrently(self._spark, needed, self.copies)
 
-def table_copy(spark: SparkSession, folder: Location, table: str) -> ChunkedOutput:
-    """The copy of a table that a stream below ``folder`` keeps current."""
-    return ChunkedOutput(Output(spark, folder / table), LAYOUTS[table].key)
+    def _follow(self, asked: DataFrame) -> DataFrame:
+        parts, asked = self._links.find(asked)
+        return self._links.read(parts).join(asked, "link")
+
+    def _add_links(self, found: DataFrame) -> None:
+        """Most changes leave their record with its owner, and so rewrite no range of links."""
+        parts, few = self._links.find(found)
+        known = self._links.read(parts).join(few, found.columns, "left_semi")
+        parts, new = self._links.find(materialise(found.join(known, found.columns, "left_anti")))
+        self._links.rewrite(self._links.read(parts).unionByName(new), parts)
 
 
 def start_merge(
     feed: DataFrame,
     stored: Mapping[str, DataFrame],
     folder: Location,
-    chunks: int | None = None,
+    ranges: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Copy the stored tables below ``folder``, once, and merge the feed into the copies."""
-    copies = _copy_once(feed.sparkSession, stored, folder, chunks)
-    return _on_changes(feed, copies, lambda batch, _: _merge(batch, copies), folder, interval)
+    tables = LiveTables(feed.sparkSession, stored, folder, ranges)
+    return _on_changes(feed, tables, tables.merge, folder, interval)
 
 
 def start_refresh(
     feed: DataFrame,
     stored: Mapping[str, DataFrame],
     folder: Location,
-    chunks: int | None = None,
+    ranges: int | None = None,
     interval: str | None = None,
     options: FlatfileOptions = FlatfileOptions(),
 ) -> StreamingQuery:
     """Do as ``start_merge``, and after each batch rebuild its properties in ``<folder>/flatfile``."""
     spark = feed.sparkSession
-    flatfile = flatfile_output(spark, folder / "flatfile")
-    pending = Output(spark, folder / "affected")
-
-    def build_once() -> None:
-        count = chunks or flatfile.chunk_count(if_new=chunks_for(stored["lpi"]))
-        write_chunks(Gazetteer(stored), flatfile, count, options)
-
-    copies, _ = side_by_side(spark, lambda: _copy_once(spark, stored, folder, chunks), build_once)
-
-    def current() -> dict[str, DataFrame]:
-        return {table: copy.read() for table, copy in copies.items()}
-
-    def apply(batch: ChangeSet, number: int) -> None:
-        # The list needs the rows that the merge overwrites, so it is saved first and reused on replay.
-        if pending.notes().get("batch") != number:
-            pending.replace(changes.affected_properties(batch, current()), notes={"batch": number})
-        _merge(batch, copies)
-        rebuild_properties(flatfile, pending.read(), current())
-
-    return _on_changes(feed, copies, apply, folder, interval)
-
+    flatfile = table_copy(spark, folder, "flatfile")
+    tables, _ = side_by_side(
+        spark,
+        lambda: LiveTables(spark, stored, folder, ranges),
+        lambda: write_ranges(Gazetteer(stored), flatfile, ranges, options),
+    )
 
-def _copy_once(
-    spark: SparkSession, stored: Mapping[str, DataFrame], folder: Location, chunks: int | None
-) -> dict[str, ChunkedOutput]:
-    def copy(table: str) -> ChunkedOutput:
-        target = table_copy(spark, folder, table)
-        if not target.output.exists():
-            target.replace(stored[table], chunks or chunks_for(stored[table]))
-        return target
+    def apply(batch: ChangeSet) -> None:
+        affected = materialise(tables.merge(batch))
+        rebuild_properties(flatfile, affected, tables.around(affected))
 
-    return concurrently(spark, copy, stored)
+    return _on_changes(feed, tables, apply, folder, interval)
 
 
 def _on_changes(
-    feed: DataFrame,
-    copies: Mapping[str, ChunkedOutput],
-    apply: Callable[[ChangeSet, int], None],
-    folder: Location,
-    interval: str | None,
+    feed: DataFrame, tables: LiveTables, apply: Callable[[ChangeSet], object], folder: Location, interval: str | None
 ) -> StreamingQuery:
-    winners = changes.latest(changes.usable(feed, list(copies)))
-    return for_each_batch(
-        winners, lambda batch, number: apply(ChangeSet(batch), number), folder, interval, "update"
-    )
-
-
-def _merge(batch: ChangeSet, copies: Mapping[str, ChunkedOutput]) -> None:
-    def merge(table: str) -> None:
-        copies[table].replace_keys(batch.keys(table), batch.upserts(table))
+    def apply_if_any(winners: DataFrame, _: int) -> None:
+        if (batch := ChangeSet(winners)).tables:
+            apply(batch)
 
-    concurrently(batch.rows.sparkSession, merge, batch.tables)
+    winners = changes.latest(changes.usable(feed, list(tables.copies)))
+    return for_each_batch(winners, apply_if_any, folder, interval, "update")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 from doorplate.jobs import sql
 
+CHUNK_PATTERN = "flatfile.chunk_*.parquet"
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table in a folder."""
@@ -32,6 +34,11 @@ def on_disk(folder: str | Path) -> pa.Table:
     return pa.table(duckdb.connect().read_parquet(f"{folder}/**/*.parquet", hive_partitioning=False))
 
 
+def by_pattern(folder: str | Path) -> pa.Table:
+    """What another tool finds that knows only how the files of the chunks are named."""
+    return pa.table(duckdb.connect().read_parquet(f"{folder}/{CHUNK_PATTERN}"))
+
+
 def assert_same(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     """The same column names, types and bag of rows. Doubles may differ in their last digits."""
     found = actual.toArrow()

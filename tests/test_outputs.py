@@ -1,12 +1,13 @@
 """Published outputs, chunks and scratch space."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from doorplate.errors import MissingInputError
 from doorplate.operators.graphs import follow_to_end
-from doorplate.sources.chunks import ChunkedOutput, in_chunks
+from doorplate.sources.chunks import in_chunks
 from doorplate.sources.outputs import Output
 from doorplate.sources.storage import Location, materialise, scratch_folder, scratch_scope
 from tests.builders import write_files
@@ -21,7 +22,7 @@ def local(uri) -> Path:
     return Path(str(uri).removeprefix("file:"))
 
 
-def test_a_failed_write_leaves_readers_on_the_last_release(spark, tmp_path):
+def test_a_failed_write_leaves_readers_on_the_last_finished_one(spark, tmp_path):
     output = Output(spark, tmp_path)
     with pytest.raises(MissingInputError):
         output.read()
@@ -31,34 +32,62 @@ def test_a_failed_write_leaves_readers_on_the_last_release(spark, tmp_path):
     assert ids(output.read()) == ids(spark.read.parquet(str(tmp_path))) == [0, 1, 2]
 
 
-@pytest.mark.parametrize("by", [None, "side"])
-@pytest.mark.parametrize("moves", [0, 1])
-def test_a_stop_between_two_moves_is_completed_by_the_next_writer(spark, tmp_path, monkeypatch, new_run, by, moves):
-    def numbers(start):
-        return spark.range(start, start + 4, 1, 2).selectExpr("id", "string(id % 2) AS side")
+def numbers(spark, start):
+    return spark.range(start, start + 4, 1, 2).selectExpr("id", "string(id % 2) AS side")
+
 
+@contextmanager
+def stopped_after(monkeypatch, moves):
     def move_or_stop(*arguments):
         if next(allowed, None) is None:
             raise OSError("stopped for the test")
         move(*arguments)
 
-    Output(spark, tmp_path).replace(numbers(0), by)
     move, allowed = Location.move_to, iter(range(moves))
     with monkeypatch.context() as stopping, pytest.raises(OSError, match="stopped"):
         stopping.setattr(Location, "move_to", move_or_stop)
-        Output(spark, tmp_path).replace(numbers(10), by)
+        yield
+
+
+@pytest.mark.parametrize("by", [None, "side"])
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_stop_between_two_moves_leaves_the_output_unfinished(spark, tmp_path, monkeypatch, new_run, by, moves):
+    Output(spark, tmp_path).replace(numbers(spark, 0), by)
+    with stopped_after(monkeypatch, moves):
+        Output(spark, tmp_path).replace(numbers(spark, 10), by)
+    new_run()
+    assert Output(spark, tmp_path).is_unfinished()
+    with pytest.raises(MissingInputError, match="No finished"):
+        Output(spark, tmp_path).read()
+    Output(spark, tmp_path).replace(numbers(spark, 20), by)
+    assert ids(Output(spark, tmp_path).read()) == sorted(on_disk(tmp_path)["id"].to_pylist()) == [20, 21, 22, 23]
+
+
+@pytest.mark.parametrize("moves", [1, 2])
+def test_parts_that_were_computed_from_themselves_survive_a_stop(spark, tmp_path, monkeypatch, new_run, moves):
+    output = Output(spark, tmp_path)
+    output.replace(numbers(spark, 0), "side")
+    with stopped_after(monkeypatch, moves):
+        output.replace_parts(output.read().selectExpr("id + 10 AS id", "side"), "side", [])
     new_run()
-    with pytest.raises(MissingInputError, match="being replaced"):
+    with pytest.raises(MissingInputError, match="being updated"):
         Output(spark, tmp_path, read_only=True).read()
     assert ids(Output(spark, tmp_path).read()) == sorted(on_disk(tmp_path)["id"].to_pylist()) == [10, 11, 12, 13]
 
 
-def test_appending_a_batch_again_does_nothing_and_the_records_do_not_grow(spark, tmp_path):
+def test_a_replayed_batch_replaces_itself(spark, tmp_path):
     output = Output(spark, tmp_path)
     for batch in (0, 1, 1, 2):
         output.append(spark.range(batch, batch + 1), batch)
     assert ids(output.read()) == ids(spark.read.parquet(str(tmp_path))) == [0, 1, 2]
-    assert len(list(tmp_path.glob("_releases/*.json"))) == 1 and not output.release().parts
+    assert len(on_disk(tmp_path)) == 3
+
+
+def test_an_output_is_its_data_files_and_the_mark_of_sparks_committer(spark, tmp_path):
+    Output(spark, tmp_path).replace(spark.range(3), notes={"made from": [1, None]})
+    assert [path.name for path in tmp_path.glob("[!.]*") if path.suffix != ".parquet"] == ["_SUCCESS"]
+    assert Output(spark, tmp_path).notes() == {"made from": [1, None]}
+    assert not Output(spark, tmp_path).read().schema["id"].metadata
 
 
 def test_replacing_deletes_only_what_this_run_wrote(spark, tmp_path, new_run, caplog):
@@ -68,7 +97,7 @@ def test_replacing_deletes_only_what_this_run_wrote(spark, tmp_path, new_run, ca
     new_run()
     for size in (2, 3):
         Output(spark, tmp_path).replace(spark.range(size))
-    assert {path.read_bytes() for path in tmp_path.glob("_retired/*/*.retired")} == earlier
+    assert {path.read_bytes() for path in tmp_path.glob("_retired/*/*.parquet.retired")} == earlier
     assert caplog.text.count("_retired") == 1
     assert not Location(spark, tmp_path).discard() and (tmp_path / "notes.txt").exists()
     assert sorted(on_disk(tmp_path)["id"].to_pylist()) == [0, 1, 2]
@@ -101,26 +130,3 @@ def test_chunks_are_disjoint_and_complete_apart_from_null_keys(spark, chunks):
     rows = spark.range(51).selectExpr("nullif(id, 50) AS id")
     found = [key for number in range(1, chunks + 1) for key in ids(in_chunks(rows, "id", chunks, [number]))]
     assert sorted(found) == list(range(50))
-
-
-def test_amendments_touch_no_chunk_until_they_are_folded_or_grow_large(spark, tmp_path):
-    def states(keys, salt):
-        return keys.selectExpr("id", f"md5(id || '{salt}') AS state")
-
-    def chunk_files():
-        return set(tmp_path.glob("chunk=*/*.parquet"))
-
-    table = ChunkedOutput(Output(spark, tmp_path), ["id"])
-    table.replace(states(spark.range(2000), "old"), 40)
-    before = chunk_files()
-    table.replace_keys(spark.range(3), states(spark.range(3), "new"))
-    table.replace_keys(spark.range(2), states(spark.range(1), "newer"))
-    parts = [states(spark.range(1), "newer"), states(spark.range(2, 3), "new"), states(spark.range(3, 2000), "old")]
-    expected = [row for part in parts for row in part.collect()]
-    assert sorted(table.read().drop("chunk").collect()) == expected and chunk_files() == before
-
-    table.fold()
-    assert len(before - chunk_files()) == len(table.find(spark.range(3))[0])
-    assert on_disk(tmp_path).sort_by("id").select(["id", "state"]).to_pylist() == [row.asDict() for row in expected]
-    table.replace_keys(spark.range(2000), states(spark.range(2000), "latest"))
-    assert not before & chunk_files()

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from doorplate.errors import MissingInputError, OutputConflictError
-from doorplate.inputs import load_gazetteer
+from doorplate.inputs import load_flatfile, load_gazetteer
 from doorplate.jobs import inspection, publishing
 from doorplate.plans.properties import PREFERRED_SCHEME
 from doorplate.steps.flatfile import SORT_ORDER, flatfile_output, write_chunks
@@ -83,6 +83,13 @@ def test_another_chunk_count_needs_force_and_leaves_no_stale_rows(spark, small_d
     )
 
 
+def test_one_property_is_read_from_one_range(spark, small_dir, tmp_path):
+    uprn = publishing.ranged_flatfile(spark, small_dir, str(tmp_path), ranges=6).agg({"uprn": "max"}).first()[0]
+    own = load_flatfile(spark, str(tmp_path), properties=[uprn])
+    assert len(own.inputFiles()) == 1 < len(list(tmp_path.glob("uprn_from=*")))
+    assert_rows(own, [row for row in tuples(stated(connect(small_dir), "build_flatfile")) if row[0] == uprn])
+
+
 def test_sorted_files_are_in_order_when_read_by_name(spark, small_dir, tmp_path, session_settings):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     publishing.sorted_flatfile(spark, small_dir, str(tmp_path), scheme="Another")
@@ -111,11 +118,14 @@ def test_documents_are_json_lines(spark, small_dir, with_flatfile, tmp_path):
     assert sorted(map(json.loads, lines), key=lambda document: document["uprn"]) == expected
 
 
-def test_a_build_forced_by_a_second_process_replaces_the_first(spark, small_dir, tmp_path):
+def test_a_build_is_forced_by_a_second_process_and_resumed_by_the_first(spark, small_dir, tmp_path):
     publishing.flatfile_chunks(spark, small_dir, str(tmp_path), chunks=4)
     job = ["job", "flatfile_chunks", small_dir, f"output_dir={tmp_path}", "chunks=2", "force=true"]
     command = [sys.executable, "-m", "doorplate", "--master", "local[2]", *job]
     subprocess.run(command, check=True, cwd=Path(__file__).parents[1])
+    (tmp_path / "chunk=002_of_002/_SUCCESS").unlink()
+    resumed = publishing.finish_flatfile(spark, small_dir, str(tmp_path), chunks=2)
+    assert_rows(resumed.select("chunk", "rebuilt").distinct(), [(1, False), (2, True)])
     expected = stated(connect(small_dir), "build_flatfile")
     assert_same(spark.read.parquet(str(tmp_path)).drop("chunk"), expected)
     assert_rows(tuples(on_disk(tmp_path)), tuples(expected))

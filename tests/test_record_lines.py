@@ -11,9 +11,7 @@ from doorplate.jobs.supply import parse_inferred
 from doorplate.layouts import LAYOUTS
 from doorplate.plans import records
 from doorplate.session import literal_rows
-from doorplate.sources.outputs import Output
-from doorplate.steps import typed_files
-from doorplate.steps.split import write_tables
+from doorplate.steps.split import FanOut
 from tests.builders import read_rows, record_line, write_files
 from tests.expected import assert_rows, assert_same
 
@@ -30,9 +28,7 @@ def accepted(spark, kind, texts):
 
 def split_rows(lines, table):
     """One table and the quarantine, as the split writes them."""
-    outputs = {name: Output(lines.sparkSession) for name in (table, "quarantine")}
-    write_tables(lines, outputs)
-    return [output.read() for output in outputs.values()]
+    return list(map(FanOut(lines).rows, [table, "quarantine"]))
 
 
 def test_layouts_have_their_widths():
@@ -116,8 +112,7 @@ def test_any_text_survives_quoting(spark):
     )
 
 
-def test_the_split_judges_and_parses_odd_values_like_the_column_expressions(spark, monkeypatch):
-    monkeypatch.setattr(typed_files, "LOT_BYTES", 1)
+def test_the_split_judges_and_parses_odd_values_like_the_column_expressions(spark):
     chance, layout = random.Random(2), LAYOUTS["blpu"]
     numbers = ["+7", "-0", "007", "32768", "-2147483648", "9" * 19, "0" * 5000 + "1"]
     numbers += [".5", "1.", "1e-400", "1e999", "２"]

@@ -3,6 +3,7 @@
 import os
 import random
 import time
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,13 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from doorplate.jobs import streams, updates
+from doorplate.layouts import FLATFILE_TABLES
 from doorplate.sources.chunks import ChunkedOutput
-from doorplate.sources.outputs import Output
+from doorplate.sources.ranges import RangedOutput
 from doorplate.sources.storage import Location
-from doorplate.sources.tables import stream_table
-from doorplate.streaming import monitoring, requests
-from tests.builders import arrow_table, file_states, read_rows, record_line, write_files, write_tables
+from doorplate.sources.tables import read_tables, stream_table
+from doorplate.sources.volumes import stream_volumes
+from doorplate.streaming import monitoring, requests, supply
+from tests.builders import arrow_table, read_rows, record_line, write_files, write_tables
 from tests.expected import assert_rows, assert_same, connect, on_disk, stated, tuples
+from tests.test_changes import feed
 
 EIGHT_DAYS = 8 * 24 * 3600
 
@@ -47,16 +51,16 @@ class Arrivals:
 
 @pytest.fixture
 def stop_after_publishing(monkeypatch):
-    """Makes the next write of the named output stop the query, just after it has been published."""
-    publish, armed = Output._publish, set()
+    """Makes the next write of the named output stop the query, just after its first file or part is in place."""
+    move, armed = Location.move_to, set()
 
-    def publish_then_stop(output, *arguments):
-        publish(output, *arguments)
-        if armed.intersection(output.root.uri.split("/")[-3:]):
+    def move_then_stop(source, target):
+        move(source, target)
+        if target.uri.split("/")[-2] in armed and not target.name.startswith("_"):
             armed.clear()
             raise OSError("stopped for the test")
 
-    monkeypatch.setattr(Output, "_publish", publish_then_stop)
+    monkeypatch.setattr(Location, "move_to", move_then_stop)
     return armed.add
 
 
@@ -64,9 +68,9 @@ def stop_after_publishing(monkeypatch):
     "name, table, interrupted, options",
     [
         ("stream_split_supply", "supply_lines", "lpi", {}),
-        ("stream_merge_properties", "change_lines", "blpu", {"chunks": 3}),
+        ("stream_merge_properties", "change_lines", "blpu", {"ranges": 3}),
         ("stream_change_counts", "change_lines", "counts", {}),
-        ("stream_edit_bursts", "change_lines", "bursts", {"chunks": 3}),
+        ("stream_edit_bursts", "change_lines", "bursts", {}),
         ("stream_dedupe_changes", "change_lines", None, {}),
         ("stream_postal_lag", "change_lines", None, {}),
         ("stream_match_requests", "address_requests", "answers", {}),
@@ -104,16 +108,21 @@ def test_the_flatfile_catches_up_after_a_stop_between_merge_and_rebuild(
 ):
     arrivals = Arrivals(awkward_dir, "change_lines", tmp_path)
     arrivals.land_next()
-    arrivals.run(spark, streams.stream_refresh_flatfile, chunks=2)
+    arrivals.run(spark, streams.stream_refresh_flatfile, ranges=5)
+    so_far = stated(connect(arrivals.data_dir), "refresh_flatfile")
+    assert_rows(tuples(on_disk(tmp_path / "out/flatfile")), tuples(so_far))
     arrivals.land_next()
     stop_after_publishing("lpi")
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         arrivals.run(spark, streams.stream_refresh_flatfile)
     refreshed = arrivals.run(spark, streams.stream_refresh_flatfile)
     assert_same(refreshed, stated(connect(awkward_dir), "refresh_flatfile"))
+    assert_same(refreshed, on_disk(tmp_path / "out/flatfile"))
+    for table, rows in read_tables(spark, arrivals.output_dir, FLATFILE_TABLES).items():
+        assert_same(rows, stated(connect(awkward_dir), f"merged_{table}").select(rows.columns))
 
 
-def test_a_running_query_takes_files_as_they_land_and_prunes_its_old_releases(spark, awkward_dir, tmp_path):
+def test_a_running_query_takes_files_as_they_land_and_keeps_no_old_ones(spark, awkward_dir, tmp_path):
     arrivals = Arrivals(awkward_dir, "change_lines", tmp_path, instalments=4)
     folder = Location(spark, arrivals.output_dir)
     feed = stream_table(spark, arrivals.data_dir, "change_lines", max_files_per_batch=1)
@@ -125,27 +134,42 @@ def test_a_running_query_takes_files_as_they_land_and_prunes_its_old_releases(sp
     finally:
         query.stop()
     assert_same(monitoring.read_counts(spark, folder), stated(connect(awkward_dir), "stream_change_counts"))
-    assert len(list(tmp_path.glob("out/counts/_releases/*.json"))) == 1
+    assert [path.name for path in tmp_path.glob("out/counts/_*")] == ["_SUCCESS"]
     assert_same(monitoring.read_counts(spark, folder), on_disk(tmp_path / "out/counts"))
 
 
 def test_refreshing_twice_changes_no_row_for_any_reader(spark, small_dir, tmp_path, new_run):
     for _ in range(2):
         new_run()
-        refreshed = updates.refresh_flatfile(spark, small_dir, str(tmp_path), chunks=2)
+        refreshed = updates.refresh_flatfile(spark, small_dir, str(tmp_path), ranges=2)
     assert_same(refreshed, stated(connect(small_dir), "refresh_flatfile"))
     assert_rows(refreshed, tuples(on_disk(tmp_path / "flatfile")))
 
 
-def test_a_small_batch_writes_a_small_share_of_the_stored_bytes(spark, data_root, tmp_path):
-    arrivals = Arrivals(str(data_root / "sf0.1"), "change_lines", tmp_path, instalments=76)
-    arrivals.run(spark, streams.stream_refresh_flatfile, chunks=20)
-    stored = file_states(arrivals.output_dir)
-    arrivals.land_next()
-    refreshed = arrivals.run(spark, streams.stream_refresh_flatfile, fold=False)
-    written = file_states(arrivals.output_dir).items() - stored.items()
-    assert sum(size for _, (size, _) in written) < 0.05 * sum(size for size, _ in stored.values())
-    assert_same(refreshed, stated(connect(arrivals.data_dir), "refresh_flatfile"))
+def test_a_batch_reads_and_rewrites_only_the_ranges_that_it_reaches(spark, tmp_path, monkeypatch):
+    def recorded(table, parts=None):
+        opened[table.output.root.name].update(parts or ())
+        return read(table, parts)
+
+    # An address moves from the first range to the last, and so does one of a parent's two children.
+    moves = [
+        record_line("lpi", uprn=199, lpi_key="0", usrn=0, logical_status=1, pao_start_number=7),
+        record_line("blpu", uprn=198, parent_uprn=197),
+    ]
+    data_dir = write_tables(
+        tmp_path / "in",
+        blpu=[{"uprn": n, "parent_uprn": 1 if n in (100, 198) else None} for n in range(200)],
+        lpi=[{"uprn": n, "lpi_key": str(n), "usrn": n // 4, "logical_status": 1} for n in range(200)],
+        street_descriptor=[{"usrn": n, "street_description": f"LANE {n}"} for n in range(50)],
+        change_lines=feed(*moves),
+    )
+    read, opened = RangedOutput.read, defaultdict(set)
+    monkeypatch.setattr(RangedOutput, "read", recorded)
+    refreshed = streams.stream_refresh_flatfile(spark, data_dir, str(tmp_path), ranges=10)
+    assert_same(refreshed, stated(connect(data_dir), "refresh_flatfile"))
+    assert [len(opened[name]) for name in ("lpi", "blpu", "street_descriptor", "flatfile")] == [2, 3, 2, 2]
+    first_written = (tmp_path / "flatfile/_SUCCESS").stat().st_mtime_ns
+    assert sum(file.stat().st_mtime_ns > first_written for file in tmp_path.glob("flatfile/*/*.parquet")) == 2
 
 
 def test_a_request_reads_one_chunk_of_the_index_however_many_there_are(spark, tmp_path, monkeypatch):
@@ -181,7 +205,26 @@ def test_volumes_that_land_in_a_folder_are_split_once(spark, tmp_path, stop_afte
         os.utime(f"{folder}/{name}", (0, time.time() - landed * EIGHT_DAYS))
         if landed == 3:
             stop_after_publishing("blpu")
-            with pytest.raises(OSError, match="stopped for the test"):
+            with pytest.raises(StreamingQueryException, match="stopped for the test"):
                 streams.stream_split_supply(spark, folder, str(tmp_path / "out"))
         counts = streams.stream_split_supply(spark, folder, str(tmp_path / "out"))
         assert_rows(counts.where("rows_written > 0"), [("blpu", landed, landed)])
+
+
+def test_a_running_split_takes_hidden_names_once_across_a_restart(spark, tmp_path, new_run):
+    landing, landed = write_files(tmp_path / "in", {"notes.txt": ""}), []
+    for names in (["_b.csv", "a.csv"], ["_a.csv"]):
+        new_run()
+        query = supply.start_split(stream_volumes(spark, landing), Location(spark, tmp_path), "100 milliseconds")
+        try:
+            for name in names:
+                query.processAllAvailable()
+                write_files(tmp_path / "in", {"landing": record_line("organisation", org_key=name)})
+                Path(landing, "landing").rename(Path(landing, name))
+                landed.append(name)
+                # A trigger that was under way may have listed the folder just before the file landed.
+                for _ in range(2):
+                    query.processAllAvailable()
+                assert sorted(on_disk(tmp_path / "organisation")["org_key"].to_pylist()) == sorted(landed)
+        finally:
+            query.stop()

@@ -3,26 +3,30 @@
 import hashlib
 import json
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from doorplate import cli
 from doorplate.errors import DamagedSupplyError, MissingInputError, ReconciliationError
 from doorplate.jobs import supply
 from doorplate.layouts import LAYOUTS
+from doorplate.plans import records
 from doorplate.plans.flatfile import COLUMNS
 from doorplate.settings import Settings
-from doorplate.sources import archives, landed, volumes
+from doorplate.sources import archives, hidden, landed
 from doorplate.sources.outputs import FileFormat, Output
 from doorplate.sources.storage import Location
 from doorplate.sources.tables import read_table
 from doorplate.sources.volumes import read_volumes
 from doorplate.steps.flatfile import flatfile_output
 from doorplate.steps.run import run
-from doorplate.steps.split import split_outputs, table_shapes, write_tables
+from doorplate.steps.split import FanOut, split_outputs, table_shapes, write_tables
 from tests.builders import file_states, record_line, write_files, zipped
-from tests.expected import assert_rows, on_disk
+from tests.expected import CHUNK_PATTERN, assert_rows, assert_same, by_pattern, on_disk
+from tests.test_query_plans import explained
 
 ONE_OF_EACH = {table: record_line(table, uprn=7, usrn=3) for table in LAYOUTS} | {
     "lpi": record_line("lpi", uprn=7, usrn=3, logical_status=1, pao_start_number=5),
@@ -113,9 +117,12 @@ def test_extraction_takes_only_changed_archives_and_leaves_no_old_volume(spark,
 
 
 def test_a_stopped_extraction_redoes_only_what_it_had_not_finished(spark, tmp_path, monkeypatch):
-    def stop(*_, **__):
-        raise OSError("stopped for the test")
+    def stop(ledger, entries, notes):
+        if notes["finished"]:
+            raise OSError("stopped for the test")
+        replace(ledger, entries, notes=notes)
 
+    replace = Output.replace
     folder, out = write_files(tmp_path / "in", {"a.zip": zipped(("1.csv", "one"))}), tmp_path / "out"
     with monkeypatch.context() as stopped, pytest.raises(OSError, match="stopped"):
         stopped.setattr(Output, "replace", stop)
@@ -156,8 +163,8 @@ def test_splitting_a_folder_tree(spark, tmp_path):
 
 def test_every_volume_of_a_tree_is_read_once_whatever_its_name(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landed, "FOLDERS_PER_PASS", 2)
-    monkeypatch.setattr(volumes, "BLOCK_BYTES", 7)
-    monkeypatch.setattr(volumes, "_LOOK_AHEAD_BYTES", 3)
+    monkeypatch.setattr(hidden, "BLOCK_BYTES", 7)
+    monkeypatch.setattr(hidden, "_LOOK_AHEAD_BYTES", 3)
     chance = random.Random(2)
     names = ["a.csv", "_b.csv", "_d/c.csv", ".e.csv", "f/.g/h.csv", "_j=k/l.csv", "_metadata.csv", "m._COPYING_/n.csv"]
     texts = {name: "".join(chance.choices(["é", "ab" * 9, "\r", "\n", "\r\n"], k=60)) for name in names}
@@ -165,6 +172,37 @@ def test_every_volume_of_a_tree_is_read_once_whatever_its_name(spark, tmp_path,
     assert_rows(lines, [(name, line) for name, text in texts.items() for line in text.splitlines()])
 
 
+def test_every_extracted_volume_is_read_once_whatever_its_name(spark, tmp_path):
+    names = ["a.csv", "_b.csv", "__MACOSX/._a.csv", "c:d.csv", "../e.csv", "f.csv", "f.csv/g.csv", "[h]*.csv", "i.txt"]
+    members = [(name, f"{name}\r\nend") for name in names]
+    folder = write_files(tmp_path / "in", {"x.zip": zipped(*members), "_y.zip": zipped(members[0])})
+    extracted = supply.extract_archives(spark, folder, str(tmp_path / "out"))
+    assert extracted.count() == 18
+    assert_same(read_volumes(spark, str(tmp_path / "out")).select("line"), extracted.select("line"))
+
+
+def test_the_split_scans_extracted_volumes_once_and_stays_in_the_jvm(spark, tmp_path, monkeypatch, capsys):
+    def recorded(writer, frame):
+        frames.append(frame)
+        begin(writer, frame)
+
+    folder, extracted = write_files(tmp_path / "in", {"a.zip": zipped(("1.csv", VOLUME))}), str(tmp_path / "out")
+    supply.extract_archives(spark, folder, extracted)
+    begin, frames = DataFrameWriter.__init__, []
+    monkeypatch.setattr(DataFrameWriter, "__init__", recorded)
+    assert_rows(supply.split_supply(spark, extracted), [(table, 1, 0, 1) for table in LAYOUTS])
+    plans = "".join(explained(capsys, frame) for frame in frames)
+    assert len(frames) == 1 + 13 and plans.count("FileScan text") == 1
+    assert not re.search("Python|Arrow|Pandas|Exchange", plans)
+
+
+def test_a_line_that_routing_loses_fails_the_reconciliation(spark, tmp_path, monkeypatch):
+    route = records.route
+    monkeypatch.setattr(records, "route", lambda lines: route(lines).where("table_name != 'successor'"))
+    with pytest.raises(ReconciliationError, match="successor: 1 lines, 0 rows"):
+        supply.split_supply(spark, write_files(tmp_path, {"1.csv": VOLUME}))
+
+
 def test_a_number_that_overflows_is_quarantined(spark, tmp_path):
     lines = [record_line("blpu", x_coordinate=number) for number in ("1e999", "9" * 400, "1e-999", "1.5E+12")]
     bad = supply.quarantine_bad_lines(spark, write_files(tmp_path, {"1.csv": "\n".join(lines)}))
@@ -180,7 +218,7 @@ def test_a_tree_without_volumes_fails(spark, tmp_path):
 def test_a_stopped_split_is_completed_and_lost_rows_are_noticed(spark, tmp_path):
     folder, out = write_files(tmp_path / "in", {"1.csv": VOLUME}), Location(spark, tmp_path / "out")
     outputs = split_outputs(spark, out)
-    write_tables(read_volumes(spark, folder), {"blpu": outputs["blpu"]})
+    write_tables(FanOut(read_volumes(spark, folder)), {"blpu": outputs["blpu"]})
     before = file_states(tmp_path)
     write_files(tmp_path / "out/lpi", dict.fromkeys(["part-0.parquet", "_staging-0/part-0.parquet"], "cut off"))
     supply.split_supply(spark, folder, out.uri)
@@ -189,9 +227,13 @@ def test_a_stopped_split_is_completed_and_lost_rows_are_noticed(spark, tmp_path)
     assert len(on_disk(tmp_path / "out/lpi")) == 1
 
     write_files(tmp_path / "in", {"2.csv": VOLUME})
-    write_tables(read_volumes(spark, folder), {"blpu": outputs["blpu"]}, generation=2)
+    write_tables(FanOut(read_volumes(spark, folder)), {"blpu": outputs["blpu"]}, generation=2)
     assert_rows(supply.split_supply(spark, folder, out.uri), [(table, 2, 0, 2) for table in LAYOUTS])
 
+    write_files(tmp_path / "in", {"3.csv": VOLUME})
+    (tmp_path / "out/street/_SUCCESS").unlink()
+    assert_rows(supply.split_supply(spark, folder, out.uri), [(table, 3, 0, 3) for table in LAYOUTS])
+
     outputs["lpi"].replace(outputs["lpi"].read().limit(0), notes=outputs["lpi"].notes())
     with pytest.raises(ReconciliationError, match="lpi"):
         supply.split_supply(spark, folder, out.uri)
@@ -247,10 +289,13 @@ def test_a_release_lies_at_fixed_paths_also_after_a_forced_run(spark, tmp_path,
     work = write_files(tmp_path / "work", {"output/notes.txt": "keep"})
     with pytest.raises(ValueError, match="at least 1"):
         supply.publish_release(spark, downloads, work, chunks=0)
-    assert supply.publish_release(spark, downloads, work).first().classification_code == "12"
+    first = supply.publish_release(spark, downloads, work)
+    assert first.first().classification_code == "12"
+    assert_same(first.drop("chunk_name"), by_pattern(f"{work}/output"))
     new_run()
     (row,) = supply.publish_release(spark, downloads, work, 2, schemes["RD"], force=True).collect()
-    chunks = {path.name: on_disk(path) for path in tmp_path.glob("work/output/flatfile.chunk_*.parquet")}
+    chunks = {path.name: pq.ParquetFile(path).read() for path in tmp_path.glob(f"work/output/{CHUNK_PATTERN}")}
+    assert by_pattern(f"{work}/output")["classification_code"].to_pylist() == ["RD"]
     assert sorted(chunks) == ["flatfile.chunk_001_of_002.parquet", "flatfile.chunk_002_of_002.parquet"]
     assert all(chunk.column_names == list(COLUMNS) for chunk in chunks.values())
     assert chunks[row.chunk_name]["classification_code"].to_pylist() == ["RD"]
