@@ -4,239 +4,234 @@ The similarity of a document to an item is the largest share of the item's shing
 stretch of the item's length. A shingle weighs one over the number of items that have it, so wording that
 a whole benchmark shares counts for little.
 
-1. An item is indexed by its heaviest shingles, so many that the others alone stay below the threshold
-   (prefix filtering). Every stretch that passes holds one of them, however it was clipped or edited.
-2. The shingle at every word of every document is looked up. These are never shuffled: the index is
-   broadcast, in parts of bounded size, and each part takes one pass over the corpus.
-3. All stretches around a hit are measured, so the result is that of trying every item at every word.
-
-``window_fingerprints`` and ``hamming_matches`` are a separate, approximate search for alike windows, by
-SimHash and multi-index hashing (Norouzi et al. 2012). It can miss a quote, so no flag rests on it.
+1. Each item gets the largest window that still fits, at any offset, into the shortest quote that could pass.
+   Its windows of that size, and of the next smaller one that fits beside an edit, are fingerprinted by SimHash.
+2. One scan fingerprints the windows of all documents, and finds those within a few bits of an item's. A quote
+   that is whole or clipped always holds an equal window, and an edited one nearly always a close one.
+3. Every stretch around a hit is measured exactly, by a sliding sum, in time that is linear in its length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations, count
+from dataclasses import dataclass
+from itertools import pairwise
+from math import lcm
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.llm.corpus import ROW_KEY, join_facts, keyed, row_key
-from doorplate.operators.joins import broadcast_if_few, broadcast_if_small, lookup, union_all
-from doorplate.sources.storage import materialise, materialise_measured
+from doorplate.llm.window_search import hamming_matches, window_fingerprints
+from doorplate.operators.joins import broadcast_if_few, broadcast_if_small, lookup
+from doorplate.sources.storage import materialise, materialise_measured, release
 
-# Odd, so that no bit is tied. An item longer than the last is covered by many windows.
-WINDOW_SIZES = (1, 3, 5, 9, 15, 23, 31, 47, 63)
-INDEX_PART_ROWS = 1_000_000
+# Window sizes, which are odd so that no bit is tied, and at every how many words of a document one starts.
+WINDOW_STRIDES = {1: 1, 3: 1, 5: 1, 7: 4, 11: 4, 19: 4, 31: 4, 47: 4, 63: 4}
 
+_NEXT_SMALLER = dict(pairwise(size for size in reversed(WINDOW_STRIDES) if WINDOW_STRIDES[size] > 1))
+_PAGE_WORDS = 256
+# The weight of a shingle that one item has. Whole numbers make every sum exact, in any order.
+_FULL_WEIGHT = lcm(*range(1, 25))
 _ROUNDING = 1e-9
-_BLOCKS, _BLOCK_BITS = 4, 16
-# A short word is hashed with the next, or a few stop words would give many windows alike fingerprints.
-_HASHES = "transform(words, (word, at) -> xxhash64(word, IF(length(word) < 4, get(words, at + 1), NULL)))"
 _WORDS = r"array_remove(split(upper(string(text)), r'[^\p{L}\p{M}\p{N}]+'), '')"
+_QUOTE = ", ".join([*ROW_KEY, "item"])
 
 
-def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
-) -> DataFrame:
-    """Add ``contaminated``, ``n_items``, and the ``item_id`` and ``similarity`` of the closest item.
+@dataclass(frozen=True)
+class QuoteSearch:
+    """What counts as a quote, and how candidates are found.
 
-    ``benchmark`` has ``item_id`` and ``text``. Items with the same words count as the one with the least
-    id, which also wins ties. An item shorter than a shingle has to be found whole, and one without words,
-    null included, matches nothing. Null and empty documents are clean, as is every document if there are
-    no items. Rows are judged by their own text, so null and repeated ids do no harm. Clean rows have no
-    item and the similarity 0.
+    Windows within ``radius`` bits are candidates. ``exact`` looks up each item's heaviest shingles instead
+    (prefix filtering), which misses no edited quote.
+
+    An item that is shorter than a shingle, such as "No.", may be ordinary wording. It contaminates only if it is
+    rare: in one distinct text, in up to ``rare_texts`` that are at most a fifth of the corpus, or in a ``rare_share``.
     """
-    joined, held = join_facts(docs, _leaks(docs, benchmark, shingle_words, threshold), row_key())
-    leak = F.col(held)
-    found = {
-        "contaminated": leak.isNotNull(),
-        "n_items": F.coalesce(leak["n_items"], F.lit(0)),
-        "item_id": leak["item_id"],
-        "similarity": F.coalesce(leak["similarity"], F.lit(0.0)),
-    }
-    return joined.withColumns(found).drop(held)
 
+    shingle_words: int = 5
+    threshold: float = 0.8
+    radius: int = 7
+    exact: bool = False
+    rare_texts: int = 5
+    rare_share: float = 1e-5
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
-) -> DataFrame:
-    """The rows that ``flag_contaminated`` finds clean, unchanged."""
-    leaks = _leaks(docs, benchmark, shingle_words, threshold)
-    return join_facts(docs, leaks, row_key(), "left_anti")[0]
 
+def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: QuoteSearch = QuoteSearch()) -> DataFrame:
+    """Add, or overwrite, ``contaminated``, ``n_items``, ``item_id``, ``similarity`` and ``n_short_items``.
 
-def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
-    """Replace ``words`` by the ``start``, ``size`` and ``fingerprint`` of their windows.
+    ``benchmark`` has ``item_id`` and ``text``. The closest item is named; clean rows have none and the
+    similarity 0. Items with the same words count as the one with the least id, which also wins ties. An item
+    shorter than a shingle has to be found whole. ``n_short_items`` counts those, whether or not they are rare
+    enough to contaminate. An item without words, null included, matches nothing.
 
-    The 64 bit counts of a window are kept bit-sliced: ``planes[k]`` holds bit k of each. Full adders
-    update them all with a few 64-bit operations per word, and a longer window continues a shorter one.
+    Texts and items of any length are searched whole. Null and empty documents are clean, as is every document
+    if there are no items, and no documents give no rows. Rows are judged by their own text, so null and
+    repeated ids do no harm.
     """
-    carried = [*(name for name in rows.columns if name != "words"), "start"]
-    state = rows.selectExpr(*carried[:-1], f"{_HASHES} AS hashes").selectExpr(
-        "*", f"explode(sequence(0, greatest(size(hashes) - {sizes[0]}, 0), {stride})) AS start"
-    )
-    kept, planes = [*carried, "hashes"], []
-    for counted, size in zip([0, *sizes], sizes):
-        added = {f"word_{at}": f"coalesce(get(hashes, start + {at}), 0L)" for at in range(counted, size)}
-        state = state.selectExpr(*kept, *planes, *(f"{value} AS {name}" for name, value in added.items()))
-        state, planes = _add_up(state, kept, planes, list(added))
-        # A generator starts a new method in the generated code, which keeps each small enough to compile.
-        majority = f"explode(array({_exceeds(planes, size // 2)})) AS fingerprint_{size}"
-        state = state.selectExpr(*kept, *planes, majority)
-        kept.append(f"fingerprint_{size}")
-    windows = ", ".join(f"struct({size} AS size, fingerprint_{size} AS fingerprint)" for size in sizes)
-    return state.selectExpr(*carried, f"inline(array({windows}))")
-
-
-def _add_up(
-    state: DataFrame, kept: list[str], planes: list[str], words: list[str]
-) -> tuple[DataFrame, list[str]]:
-    """Add the bits of the ``words`` columns to the counts. Gives the names of the new planes."""
-    names = (f"{words[0]}_{number}" for number in count())
-    columns = [[*planes[:1], *words], *([plane] for plane in planes[1:])]
-    while any(len(column) > 1 for column in columns):
-        outputs, reduced = [], [[] for _ in range(len(columns) + 1)]
-        for weight, column in enumerate(columns):
-            while len(column) > 2 or len(column) == 2 and not outputs:
-                (a, b, c), column = [*column, "0L"][:3], column[3:]
-                total, carry = next(names), next(names)
-                outputs += [f"{a} ^ {b} ^ {c} AS {total}", f"({a} & {b}) | ({c} & ({a} | {b})) AS {carry}"]
-                reduced[weight].append(total)
-                reduced[weight + 1].append(carry)
-            reduced[weight] += column
-        waiting = [name for column in reduced for name in column if any(name in old for old in columns)]
-        state, columns = state.selectExpr(*kept, *waiting, *outputs), [column for column in reduced if column]
-    return state, [column[0] for column in columns]
-
-
-def _exceeds(planes: list[str], limit: int) -> str:
-    """The bits whose count is above the limit."""
-    above = "0L"
-    for weight, plane in enumerate(planes):
-        above = f"({plane} {'&' if limit >> weight & 1 else '|'} {above})"
-    return above
-
-
-def _block_keys(windows: DataFrame) -> DataFrame:
-    """Each window once per block, under a ``key`` of its size, the block's number and the block's bits."""
-    keys = (
-        f"shiftleft(bigint(size) * {_BLOCKS} + {block}, {_BLOCK_BITS})"
-        f" | shiftrightunsigned(fingerprint, {block * _BLOCK_BITS}) & {2**_BLOCK_BITS - 1}"
-        for block in range(_BLOCKS)
-    )
-    return windows.selectExpr("* EXCEPT (size)", f"explode(array({', '.join(keys)})) AS key")
-
-
-def hamming_matches(windows: DataFrame, item_windows: DataFrame, radius: int) -> DataFrame:
-    """Pair windows with every ``item`` window of their size within the radius, found at ``offset``."""
-    flips = [bits for size in range(radius // _BLOCKS + 1) for bits in combinations(range(_BLOCK_BITS), size)]
-    masks = ", ".join(f"{sum(1 << bit for bit in bits)}L" for bits in flips)
+    joined, held = join_facts(docs, _findings(docs, benchmark, search), row_key())
+    finding = F.col(held)
+    found = {
+        "contaminated": F.coalesce(finding["n_items"] > 0, F.lit(False)),
+        "n_items": F.coalesce(finding["n_items"], F.lit(0)),
+        "item_id": finding["item_id"],
+        "similarity": F.coalesce(finding["similarity"], F.lit(0.0)),
+        "n_short_items": F.coalesce(finding["n_short_items"], F.lit(0)),
+    }
+    return joined.withColumns(found).drop(held)
 
-    def with_neighbours(blocks: DataFrame) -> DataFrame:
-        flipped = blocks.selectExpr("*", f"explode(array({masks})) AS mask")
-        return flipped.selectExpr("* EXCEPT (key, mask)", "key ^ mask AS key")
 
-    index, entries = materialise_measured(
-        _block_keys(item_windows).selectExpr("key", "fingerprint AS wanted", "item", "length", "start AS offset")
-    )
-    probes = _block_keys(windows)
-    if entries * len(flips) <= INDEX_PART_ROWS:
-        index = with_neighbours(index)
-    else:
-        probes = with_neighbours(probes)
-    parts = entries // INDEX_PART_ROWS + 1
-
-    def matches(part: int) -> DataFrame:
-        met = probes.join(F.broadcast(index.where(f"pmod(hash(item, offset), {parts}) = {part}")), "key")
-        return materialise(met.where(f"bit_count(fingerprint ^ wanted) <= {radius}").drop("key", "wanted"))
-
-    return union_all(map(matches, range(parts)))
-
-
-def _shingles(words: str) -> str:
-    starts = f"sequence(1, greatest(size({words}) - width + 1, 1))"
-    return f"transform({starts}, at -> array_join(slice({words}, at, width), ' '))"
-
-
-def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct word sequence as an ``item``, with its least ``item_id`` and weighted ``shingles``."""
-    items = (
-        benchmark.selectExpr("item_id", f"{_WORDS} AS words")
-        .where("size(words) > 0")
-        .groupBy("words")
-        .agg(F.min("item_id").alias("item_id"))
-        .selectExpr("xxhash64(words) AS item", "item_id", "words", "size(words) AS length")
-        .selectExpr("*", f"least(length, {shingle_words}) AS width")
-    )
-    uses = items.selectExpr("item", f"explode(array_distinct({_shingles('words')})) AS shingle")
-    weighted = lookup(uses, uses.groupBy("shingle").agg(F.expr("1 / count(*) AS weight")), "shingle")
-    lists = weighted.groupBy("item").agg(F.expr("sort_array(collect_list(struct(shingle, weight))) AS shingles"))
-    return items.drop("words").join(lists, "item")
-
-
-def _anchors(items: DataFrame, threshold: float) -> DataFrame:
-    """The ``key`` of each item's heaviest shingles. Among equals the longer are taken, being rarer."""
-    up_to_here = "sum(weight) OVER (PARTITION BY item ORDER BY weight, length(shingle), shingle)"
-    return (
-        items.selectExpr("item", "length", "inline(shingles)")
-        .selectExpr("*", f"{up_to_here} / sum(weight) OVER (PARTITION BY item) AS share")
-        .where(F.col("share") >= threshold - _ROUNDING)
-        .selectExpr("xxhash64(split(shingle, ' ')) AS key", "item", "length")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: QuoteSearch = QuoteSearch()) -> DataFrame:
+    """The rows that ``flag_contaminated`` finds clean, with no column added or changed."""
+    return join_facts(docs, _findings(docs, benchmark, search).where("n_items > 0"), row_key(), "left_anti")[0]
+
+
+def _findings(docs: DataFrame, benchmark: DataFrame, search: QuoteSearch) -> DataFrame:
+    """The key of each row that holds any item, with the facts that ``flag_contaminated`` gives."""
+    items, texts = _Items(benchmark, search), keyed(docs, "text")
+    words = texts.selectExpr(*ROW_KEY, f"{_WORDS} AS words")
+    hits = items.hits_by_shingle(words) if search.exact else items.hits_by_window(words)
+    quotes, short = materialise_measured(items.measure_around(hits, texts), "count_if(is_short)")
+    most_texts = 0
+    if short:
+        rows = docs.count()
+        most_texts = max(1, min(search.rare_texts, rows // 5), int(search.rare_share * rows))
+    spread = quotes.where("is_short").groupBy("item").agg(F.count_distinct("text_hash").alias("texts"))
+    findings, count = materialise_measured(
+        lookup(quotes, spread, "item")
+        .selectExpr("*", f"ifnull(texts <= {most_texts}, true) AS counts")
+        .groupBy(*ROW_KEY)
+        .agg(
+            F.expr("count_if(counts) AS n_items"),
+            F.expr("min_by(item_id, struct(-similarity, item_id)) FILTER (WHERE counts) AS item_id"),
+            F.expr("max(similarity) FILTER (WHERE counts) AS similarity"),
+            F.expr("count_if(is_short) AS n_short_items"),
+        ),
+        replacing=quotes,
     )
+    return broadcast_if_few(findings, 3 * count)
 
 
-def _candidates(texts: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
-    """For each row with a hit, ``places``: regions of three item lengths that hold every stretch with one."""
-    index, entries = materialise_measured(_anchors(items, threshold))
-    widths = sorted(row["width"] for row in items.select("width").distinct().collect()) or [1]
-    # Words hash alike whether they are passed one by one or as an array, which need not be built here.
-    keys = (f"xxhash64({', '.join(f'get(words, at + {step})' for step in range(width))})" for width in widths)
-    probes = texts.selectExpr("*", "explode(sequence(0, greatest(size(words) - 1, 0))) AS at").selectExpr(
-        *ROW_KEY, "at", f"explode(array({', '.join(keys)})) AS key"
-    )
-    parts = entries // INDEX_PART_ROWS + 1
-
-    def hits(part: int) -> DataFrame:
-        met = probes.join(F.broadcast(index.where(f"pmod(hash(item, key), {parts}) = {part}")), "key")
-        start = "int(greatest(at div length - 1, 0) * length) AS start"
-        return materialise(met.selectExpr(*ROW_KEY, "item", "length", start))
+class _Items:
+    """Each distinct word sequence of a benchmark as an ``item``, and the weights of its shingles."""
 
-    places = F.expr("collect_set(struct(item, length, start)) AS places")
-    return union_all(map(hits, range(parts))).groupBy(*ROW_KEY).agg(places)
+    def __init__(self, benchmark: DataFrame, search: QuoteSearch):
+        self._search = search
+        self._items = materialise(
+            benchmark.selectExpr("item_id", f"{_WORDS} AS words")
+            .where("size(words) > 0")
+            .groupBy("words")
+            .agg(F.min("item_id").alias("item_id"))
+            .selectExpr("xxhash64(words) AS item", "item_id", "words", "size(words) AS length")
+            .selectExpr("*", f"least(length, {search.shingle_words}) AS width")
+        )
+        shingles = "transform(sequence(1, length - width + 1), at -> array_join(slice(words, at, width), ' '))"
+        self._places = self._items.selectExpr("item", "length", f"posexplode({shingles}) AS (at, shingle)")
+        uses = self._places.drop("at").distinct()
+        weights = uses.groupBy("shingle").agg(F.expr(f"{_FULL_WEIGHT} DIV count(*) AS weight"))
+        # Among equally heavy shingles the longer come first, being rarer.
+        in_order = "PARTITION BY item ORDER BY weight DESC, length(shingle) DESC, shingle"
+        self._shingles, self._shingle_bytes = materialise_measured(
+            lookup(uses, weights, "shingle").selectExpr(
+                "*",
+                f"sum(weight) OVER ({in_order}) - weight AS heavier",
+                "sum(weight) OVER (PARTITION BY item) AS total",
+            ),
+            "sum(96 + octet_length(shingle))",
+        )
+        self._needed = f"total * {search.threshold - _ROUNDING}D"
+
+    def hits_by_window(self, words: DataFrame) -> DataFrame:
+        """Each place ``at`` the middle of a window that is close to a window of an ``item``."""
+        sought, strides = self._windows()
+        close = hamming_matches(window_fingerprints(words, strides), sought, self._search.radius)
+        owners = sought.withColumnRenamed("fingerprint", "wanted")
+        hits = lookup(close.drop("fingerprint").distinct(), owners, ["size", "wanted"], "inner")
+        return hits.selectExpr(*ROW_KEY, "item", "length", "start + size DIV 2 AS at")
+
+    def hits_by_shingle(self, words: DataFrame) -> DataFrame:
+        """The same for an item's heaviest shingles: so many that the others alone stay below the threshold."""
+        anchors = self._shingles.where(f"total - heavier >= {self._needed}")
+        index, entries = materialise_measured(anchors.selectExpr("xxhash64(split(shingle, ' ')) key", "item", "length"))
+        # Words hash alike whether they are passed one by one or as an array, which need not be built here.
+        keys = ", ".join(
+            f"xxhash64({', '.join(f'get(words, at + {step})' for step in range(width))})"
+            for width in _values(self._items, "width") or [1]
+        )
+        places = words.selectExpr("*", "explode(sequence(0, greatest(size(words) - 1, 0))) AS at")
+        probes = places.selectExpr(*ROW_KEY, "at", f"explode(array({keys})) AS key")
+        return probes.join(broadcast_if_few(index, entries), "key")
+
+    def measure_around(self, hits: DataFrame, texts: DataFrame) -> DataFrame:
+        """The ``similarity`` of each row to each item that it quotes, and whether that item ``is_short``.
+
+        An occurrence of a shingle adds its weight to the stretches that hold it but not the occurrence before.
+        """
+        earlier = f"lag(at) OVER (PARTITION BY {_QUOTE}, shingle ORDER BY at)"
+        best = (
+            self._occurrences(hits, texts)
+            .repartition(*ROW_KEY, "item")
+            .selectExpr("*", f"greatest({earlier} + 1, at - length + width) AS first")
+            .selectExpr(*ROW_KEY, "item", "total", "stack(2, first, weight, at + 1, -weight) AS (start, change)")
+            .selectExpr("*", f"sum(change) OVER (PARTITION BY {_QUOTE} ORDER BY start) / total AS share")
+            .groupBy(*ROW_KEY, "item")
+            .agg(F.max("share").alias("similarity"))
+            .where(F.col("similarity") >= self._search.threshold)
+        )
+        named = self._items.selectExpr("item", "item_id", f"length < {self._search.shingle_words} AS is_short")
+        return lookup(best, named, "item", "inner")
+
+    def _windows(self) -> tuple[DataFrame, dict[int, int]]:
+        """The ``size`` and ``fingerprint`` of the windows that stand for each item, and the strides of those sizes."""
+        # The last word of a quote may be hashed with the word after it, so no window relies on that one.
+        fitting = " ".join(
+            f"WHEN fewest + width > {size + stride} THEN array({size}, {_NEXT_SMALLER.get(size, size)})"
+            for size, stride in reversed(WINDOW_STRIDES.items())
+        )
+        weighed = self._places.join(self._shingles, ["item", "shingle"]).groupBy("item", "total").agg(
+            F.expr("sort_array(collect_list(struct(at, weight))).weight AS weights"),
+            F.expr(f"size(collect_set(IF(heavier < {self._needed}, heavier, NULL))) AS fewest"),
+        )
+        own_sizes = f"CASE {fitting} ELSE array(1) END AS sizes"
+        sized = materialise(self._items.join(weighed, "item").selectExpr("*", own_sizes))
+        sizes = _values(sized, "explode(sizes)") or [max(WINDOW_STRIDES)]
+        longest = "array_max(transform(words, (word, at) -> struct(length(word), at))).at AS longest"
+        # Every quote that passes holds a shingle of this weight. Windows without one are only shared wording.
+        heavy = "array_max(slice(weights, greatest(start - width + 2, 1), size + width - 1)) * double(size(weights))"
+        windows = (
+            window_fingerprints(sized.selectExpr("*", longest), dict.fromkeys(sizes, 1))
+            .where("array_contains(sizes, size) AND start + size <= length")
+            .where("size > 1 OR start = longest OR length > width")
+            .where(f"{heavy} >= {self._needed}")
+        )
+        sought = materialise(windows.select("item", "length", "size", "fingerprint").distinct())
+        release(sized)
+        return sought, {size: WINDOW_STRIDES[size] for size in sizes}
+
+    def _occurrences(self, hits: DataFrame, texts: DataFrame) -> DataFrame:
+        """Where an item's shingles stand within its length of a hit. Texts meet their hits page by page."""
+        cells = hits.selectExpr(*ROW_KEY, "item", "length", "at DIV length AS cell").distinct()
+        around = cells.selectExpr("* EXCEPT (cell)", "explode(sequence(greatest(cell - 1, 0), cell + 1)) AS cell")
+        asked, count = materialise_measured(
+            around.distinct()
+            .selectExpr("* EXCEPT (cell)", "cell * length AS first", "(cell + 1) * length - 1 AS last")
+            .selectExpr("*", f"explode(sequence(first DIV {_PAGE_WORDS}, last DIV {_PAGE_WORDS})) AS page")
+        )
+        width, page_start = self._search.shingle_words, f"page * {_PAGE_WORDS}"
+        cut = f"page -> slice(words, {page_start} + 1, {_PAGE_WORDS + width - 1})"
+        pages = f"posexplode(transform(sequence(0, int(size(words) DIV {_PAGE_WORDS})), {cut})) AS (page, part)"
+        places = f"sequence(greatest(first, {page_start}), least(last, {page_start} + {_PAGE_WORDS - 1}))"
+        return (
+            texts.join(broadcast_if_few(asked.select(*ROW_KEY), count), list(ROW_KEY), "left_semi")
+            .selectExpr(*ROW_KEY, f"{_WORDS} AS words")
+            .selectExpr(*ROW_KEY, pages)
+            .join(broadcast_if_few(asked, 3 * count), [*ROW_KEY, "page"])
+            .selectExpr("*", f"least(length, {width}) AS width", f"explode({places}) AS at")
+            .selectExpr("*", f"array_join(slice(part, int(at - {page_start}) + 1, width), ' ') AS shingle")
+            .join(broadcast_if_small(self._shingles.drop("length"), self._shingle_bytes), ["item", "shingle"])
+            .select(*ROW_KEY, "item", "length", "width", "total", "at", "shingle", "weight")
+            .distinct()
+        )
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """The key of each contaminated row, with ``n_items``, ``item_id`` and ``similarity``."""
-    items, item_bytes = materialise_measured(
-        _weighted_items(benchmark, shingle_words),
-        "sum(48 * length + octet_length(array_join(shingles.shingle, '')))",
-    )
-    texts = keyed(docs, "text")
-    candidates, places = materialise_measured(
-        _candidates(texts.selectExpr(*ROW_KEY, f"{_WORDS} AS words"), items, threshold),
-        "sum(1 + size(places))",
-    )
-    numbers = f"transform({_shingles('region')}, shingle -> int(array_position(shingles.shingle, shingle)))"
-    in_stretch = "sort_array(array_distinct(array_remove(slice(numbers, at + 1, length - width + 1), 0)))"
-    weight = f"aggregate({in_stretch}, 0D, (sum, n) -> sum + shingles[n - 1].weight)"
-    # A stretch loses nothing by moving on to its first shingle of the item, so only those start one.
-    weight_found = f"array_max(transform(numbers, (number, at) -> IF(number > 0, {weight}, 0D)))"
-    leaks, found = materialise_measured(
-        texts.join(broadcast_if_few(candidates, places), list(ROW_KEY))
-        .selectExpr(*ROW_KEY, f"{_WORDS} AS words", "places")
-        .selectExpr(*ROW_KEY, "words", "inline(places)")
-        .selectExpr(*ROW_KEY, "item", "slice(words, start + 1, 3 * length) AS region")
-        .join(broadcast_if_small(items, item_bytes), "item")
-        .selectExpr("*", f"explode(array({numbers})) AS numbers")
-        .selectExpr("*", f"{weight_found} / aggregate(shingles, 0D, (sum, s) -> sum + s.weight) AS similarity")
-        .where(F.col("similarity") >= threshold)
-        .groupBy(*ROW_KEY)
-        .agg(
-            F.expr("bigint(size(collect_set(item))) AS n_items"),
-            F.expr("min_by(item_id, struct(-similarity, item_id)) AS item_id"),
-            F.expr("max(similarity) AS similarity"),
-        )
-    )
-    return broadcast_if_few(leaks, found)
+def _values(rows: DataFrame, column: str) -> list[int]:
+    return sorted(row[0] for row in rows.selectExpr(column).distinct().collect())

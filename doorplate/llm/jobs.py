@@ -181,7 +181,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document whether it contains a benchmark item, and which."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     flagged = decontamination.flag_contaminated(read_documents(spark, data_dir), benchmark)
-    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "similarity")
+    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "similarity", "n_short_items")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

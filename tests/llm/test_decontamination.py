@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from xxhash import xxh64_intdigest
 
-from doorplate.llm import decontamination, jobs
+from doorplate.llm import decontamination, jobs, window_search
+from doorplate.llm.decontamination import WINDOW_STRIDES, QuoteSearch
 from doorplate.operators import joins
 from doorplate.session import literal_rows
 from tests.llm.corpora import cluttered, corpus, in_order, odd_rows, prose
@@ -42,8 +43,8 @@ def brute_force(rows, items):
     return leaks
 
 
-def leaks_of(spark, rows, items):
-    flagged = decontamination.flag_contaminated(corpus(spark, rows), benchmark_of(spark, items))
+def leaks_of(spark, rows, items, search=QuoteSearch()):
+    flagged = decontamination.flag_contaminated(corpus(spark, rows), benchmark_of(spark, items), search)
     return {row.doc_id: (row.n_items, row.item_id, row.similarity) for row in flagged.collect() if row.contaminated}
 
 
@@ -94,8 +95,33 @@ def test_clipped_and_edited_quotes_of_every_length_agree_with_brute_force(spark)
     rows = [(n, f"{prose(n, draw.randrange(90))} {' '.join(q)} {prose(n, n % 7)}") for n, q in enumerate(quotes)]
     expected, found = brute_force(rows, items), leaks_of(spark, rows, items)
     assert len(rows) / 2 < len(expected) < len(rows)
-    assert len(found) == len(expected)
-    assert found == expected
+    assert leaks_of(spark, rows, items, QuoteSearch(exact=True)) == expected
+    assert found == {doc: expected[doc] for doc in found} and len(found) >= 0.98 * len(expected)
+    assert all(doc in found for doc in expected if doc % 8 < 3), "a quote that is only clipped is never missed"
+
+
+def test_candidates_come_from_the_hamming_search_alone(spark, monkeypatch):
+    search, quote = window_search.hamming_matches, [(1, prose(1, 30))]
+    monkeypatch.setattr(decontamination, "hamming_matches", lambda *arguments: search(*arguments).limit(0))
+    assert leaks_of(spark, quote, quote) == {} != brute_force(quote, quote)
+
+
+def test_a_very_long_item_is_measured_whole(spark):
+    words = prose(1, 40_004, 10**6).split()
+    rows = [(1, f"{prose(2, 777)} {' '.join(words[4000:])}"), (2, " ".join(words[9000:]))]
+    assert leaks_of(spark, rows, [(1, " ".join(words))]) == {1: (1, 1, 0.9)}
+
+
+def test_a_common_short_item_is_reported_but_drops_nothing(spark, corpus_dir):
+    # The items and the quiz are made up for the test.
+    docs = jobs.read_documents(spark, corpus_dir).select("doc_id", "text")
+    docs = docs.union(corpus(spark, [(-1, "Quiz: name three moons.")] * 50))
+    benchmark = benchmark_of(spark, [(1, "the"), (2, "No."), (3, "Name three moons")])
+    flagged = decontamination.flag_contaminated(docs, benchmark).collect()
+    assert {(row.doc_id, row.item_id) for row in flagged if row.contaminated} == {(-1, 3)}
+    for row in flagged:
+        assert row.n_short_items == len({"the", "no", "moons"} & set(re.findall(r"[^\W_]+", row.text.lower())))
+    assert decontamination.drop_contaminated(docs, benchmark).count() == len(flagged) - 50
 
 
 def test_a_short_quote_that_holds_most_of_the_weight_is_found(spark):
@@ -115,7 +141,7 @@ def test_items_shorter_than_a_shingle_are_matched_whole(spark):
 
 def test_rows_are_dropped_by_their_own_text_on_the_large_scale_path(spark, monkeypatch, session_settings):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(decontamination, "INDEX_PART_ROWS", 5)
+    monkeypatch.setattr(window_search, "INDEX_BYTES", 0)
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     item = "which planet has most moons"
     clean = [(1, "which planet has rings"), (None, None), (2, "")]
@@ -133,8 +159,8 @@ def test_wording_that_all_items_share_weighs_little(spark):
 
 
 def test_window_fingerprints_are_bitwise_majorities(spark):
-    words, sizes = prose(0, 80, 40).split(), decontamination.WINDOW_SIZES
-    windows = decontamination.window_fingerprints(literal_rows(spark, [(words,)], "words array<string>"), sizes, 3)
+    words, sizes = prose(0, 80, 40).split(), dict.fromkeys(WINDOW_STRIDES.keys() - {1}, 3)
+    windows = window_search.window_fingerprints(literal_rows(spark, [(words,)], "words array<string>"), sizes)
     hashes = [xxh64_intdigest(word.encode(), 42) for word in words]
     for at, word in enumerate(words[:-1]):
         if len(word) < 4:
@@ -146,14 +172,15 @@ def test_window_fingerprints_are_bitwise_majorities(spark):
         assert fingerprint % 2**64 == sum((2 * count > size) << bit for bit, count in enumerate(counts))
 
 
-@pytest.mark.parametrize("radius", [3, 7, 9])
-def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius):
+@pytest.mark.parametrize("radius, index_bytes", [(3, 2**20), (7, 1000), (7, 0), (9, 2**20)])
+def test_the_index_finds_every_fingerprint_within_the_radius(spark, monkeypatch, radius, index_bytes):
+    monkeypatch.setattr(window_search, "INDEX_BYTES", index_bytes)
     draw = random.Random(radius)
     flips = [sum(1 << bit for bit in draw.sample(range(64), n % 13)) for n in range(2000)]
     rows = [(n, 5, (flip + 2**63) % 2**64 - 2**63) for n, flip in enumerate(flips)]
     windows = literal_rows(spark, rows, "start int, size int, fingerprint bigint")
-    wanted = literal_rows(spark, [(1, 5, 0, 5, 0)], "item bigint, length int, start int, size int, fingerprint bigint")
-    found = {row.start for row in decontamination.hamming_matches(windows, wanted, radius).collect()}
+    wanted = literal_rows(spark, [(5, 0)], "size int, fingerprint bigint")
+    found = {row.start for row in window_search.hamming_matches(windows, wanted, radius).collect()}
     assert found == {n for n in range(2000) if n % 13 <= radius}
 
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from doorplate.llm import decontamination, licenses, pii, quality, token_counts, toxicity
+from doorplate.llm import decontamination, licenses, pii, quality, token_counts, toxicity, window_search
 from doorplate.sources import storage
 from tests.llm.corpora import corpus
 from tests.test_query_plans import LONGEST_COMPILED_METHOD, explained
@@ -46,6 +46,6 @@ def test_decontamination_runs_no_python_and_no_cross_join(spark, docs, small_dir
 
 def test_the_code_for_all_window_sizes_is_short_enough_to_compile(docs, capsys):
     words = docs.selectExpr("split(text, ' ') AS words")
-    windows = decontamination.window_fingerprints(words, decontamination.WINDOW_SIZES, 4)
+    windows = window_search.window_fingerprints(words, decontamination.WINDOW_STRIDES)
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(capsys, windows, "codegen"))
     assert 0 < max(map(int, sizes)) < LONGEST_COMPILED_METHOD
