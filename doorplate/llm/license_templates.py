@@ -1,22 +1,43 @@
-"""Wordings by which common licences are granted, under their SPDX identifiers."""
+"""Wordings by which common licences are granted, under their SPDX identifiers.
+
+Braces mark the words that tell a licence from its neighbours. A match must hold them as they stand.
+"""
 
 from __future__ import annotations
 
-# The usual names of each licence in a one-line notice.
+import re
+from importlib.resources import files
+
+UNKNOWN, PROPRIETARY = "unknown", "LicenseRef-Proprietary"
+
+# The usual names of each licence in a one-line notice, besides its identifier.
 NAMES = {
-    "MIT": ["the MIT License"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License", "the Simplified BSD License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License", "the New BSD License"],
-    "ISC": ["the ISC License"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL v2", "the GPLv2"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL v3", "the GPLv3"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "GFDL-1.3": ["the GNU Free Documentation License, version 1.3"],
-    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+    "MIT": ["MIT License", "Expat License"],
+    "MIT-0": ["MIT No Attribution License"],
+    "0BSD": ["Zero-Clause BSD License"],
+    "BSD-2-Clause": ["2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "BSD-4-Clause": ["4-Clause BSD License", "Original BSD License"],
+    "ISC": [],
+    "Zlib": ["zlib/libpng License"],
+    "Unlicense": ["Unlicense"],
+    "WTFPL": ["WTFPL"],
+    "CC0-1.0": ["CC0"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
+}
+# Families of licences: their versions, and their names without one.
+FAMILIES = {
+    "Apache": (["1.0", "1.1", "2.0"], ["Apache License", "Apache Software License"]),
+    "GPL": (["1.0", "2.0", "3.0"], ["GNU General Public License", "GNU GPL", "GPL"]),
+    "LGPL": (["2.0", "2.1", "3.0"], ["GNU Lesser General Public License", "GNU LGPL", "LGPL"]),
+    "AGPL": (["3.0"], ["GNU Affero General Public License", "GNU AGPL", "AGPL"]),
+    "GFDL": (["1.1", "1.2", "1.3"], ["GNU Free Documentation License", "GFDL"]),
+    "MPL": (["1.0", "1.1", "2.0"], ["Mozilla Public License", "MPL"]),
+    "EPL": (["1.0", "2.0"], ["Eclipse Public License"]),
+    "EUPL": (["1.1", "1.2"], ["European Union Public License", "EUPL"]),
+    "CDDL": (["1.0", "1.1"], ["Common Development and Distribution License", "CDDL"]),
+    "BSL": (["1.0"], ["Boost Software License"]),
+    "Artistic": (["2.0"], ["Artistic License"]),
 }
 # The conditions of Creative Commons licences, and their versions.
 CREATIVE_COMMONS = {
@@ -27,53 +48,108 @@ CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
-CREATIVE_COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
-# How a one-line notice begins.
-OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+CREATIVE_COMMONS_VERSIONS = ["2.0", "2.5", "3.0", "4.0"]
+# One-line notices, around a name and around an identifier.
+BY_NAME = ("{under %s}", "under the terms of {%s}")
+BY_ID = ("{SPDX-License-Identifier: %s}", "{License: %s}", "{licensed under %s}", "{under the %s License}")
 
+_MIT = """{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), {to deal in the Software} without restriction, including without
+limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+Software, and to permit persons to whom the Software is furnished to do"""
+_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose {with or without fee}
+is hereby"""
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: 1. Redistributions of source code must retain the above
-copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form
-must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+copyright notice, this list of conditions and the following disclaimer. 2. Redistributions {in binary form
+must reproduce} the above copyright notice, this list of conditions and the following disclaimer in the
 documentation and/or other materials provided with the distribution."""
-_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-{} Public License as published by the Free Software Foundation, either version {} of the License, or (at
-your option) any later version."""
+_NO_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to
+{endorse or promote} products derived from this software without specific prior written permission."""
+_ADVERTISING = """{All advertising materials} mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder."""
+_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the {GNU %s
+Public License} as published by the Free Software {Foundation, %s version %s}"""
+_GNU_KINDS = [
+    ("GPL-1.0", "General", "1"),
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.0", "Lesser General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+]
 
-# The granting passages of standard licence texts and file headers.
+# The granting passages of short licence texts and of file headers.
 PASSAGES = {
-    "LicenseRef-Proprietary": "All rights reserved.",
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
-        and associated documentation files (the "Software"), to deal in the Software without restriction,
-        including without limitation the rights to use, copy, modify, merge, publish, distribute,
-        sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
-        furnished to do so, subject to the following conditions: The above copyright notice and this
-        permission notice shall be included in all copies or substantial portions of the Software.""",
-    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
-        file except in compliance with the License.""",
+    PROPRIETARY: "{All rights reserved}.",
+    "MIT": _MIT + """ so, subject to the following conditions: The above copyright notice and {this permission
+        notice} shall be included in all copies or substantial portions of the Software.""",
+    "MIT-0": _MIT + ' {so. The Software is provided} "as is".',
+    "ISC": _ISC + """ {granted, provided that} the above copyright notice and this permission notice appear in
+        all copies.""",
+    "0BSD": _ISC + ' {granted. The software is provided} "as is".',
     "BSD-2-Clause": _BSD,
-    "BSD-3-Clause": f"""{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors
-        may be used to endorse or promote products derived from this software without specific prior
-        written permission.""",
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or
-        without fee is hereby granted, provided that the above copyright notice and this permission notice
-        appear in all copies.""",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "GPL-2.0": _GNU.format("General", 2),
-    "GPL-3.0": _GNU.format("General", 3),
-    "LGPL-2.1": _GNU.format("Lesser General", 2.1),
-    "LGPL-3.0": _GNU.format("Lesser General", 3),
-    "AGPL-3.0": _GNU.format("Affero General", 3),
-    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "BSD-3-Clause": f"{_BSD} 3. {_NO_ENDORSEMENT}",
+    "BSD-4-Clause": f"{_BSD} 3. {_ADVERTISING} 4. {_NO_ENDORSEMENT}",
+    "Apache-1.1": _BSD + """ 3. The {end-user documentation} included with the redistribution, if any, must include
+        the following acknowledgment: "This product includes software developed by the {Apache Software
+        Foundation}." """,
+    "Apache-2.0": """Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this
+        file except in compliance with the License.""",
+    "MPL-1.1": "The contents of this file are subject to the {Mozilla Public License Version 1.1}.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",
+    "AGPL-3.0": "{GNU Affero General Public License, Version 3, 19 November 2007}",
+    "BSL-1.0": """Permission is hereby granted, free of charge, to any {person or organization} obtaining a copy of the
+        software and accompanying documentation {covered by this license} (the "Software") to use, reproduce,
+        display, distribute, execute, and transmit the Software""",
+    "Zlib": """Permission is granted to anyone to use this software for any purpose, including commercial
+        applications, and to {alter it and redistribute it freely}, subject to the following restrictions:""",
+    "Unlicense": "This is {free and unencumbered software} released into the public domain.",
+}
+# The titles of the long licences whose whole texts lie in the folder license_texts.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "Artistic-1.0-Perl": "Artistic License",
+    "CC0-1.0": "CC0 1.0",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3",
+    "GPL-1.0": "GNU General Public License Version 1",
+    "GPL-2.0": "GNU General Public License Version 2",
+    "GPL-3.0": "GNU General Public License Version 3",
+    "LGPL-2.0": "GNU Library General Public License Version 2",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
 }
 
 
+def full_text(identifier: str) -> str:
+    """The whole text of one of the licences in ``TITLES``, with its title marked."""
+    text = (files(__package__) / "license_texts" / f"{identifier}.txt").read_text(encoding="utf-8")
+    title = r"\s+".join(map(re.escape, TITLES[identifier].split()))
+    return re.sub(title, r"{\g<0>}", text, count=1, flags=re.IGNORECASE)
+
+
 def standard_templates() -> list[tuple[str, str]]:
-    """Pairs of a licence and one of its wordings: each passage, and each name after each opening."""
-    names = NAMES | {
-        f"CC-{code}-{version}": [f"CC {code} {version}", f"a Creative Commons {title} {version} {reach} License"]
+    """Pairs of a licence and one of its wordings: whole texts, passages and one-line notices."""
+    families = FAMILIES | {
+        f"CC-{code}": (CREATIVE_COMMONS_VERSIONS, [f"CC {code}", f"Creative Commons {title}"])
         for code, title in CREATIVE_COMMONS.items()
-        for version, reach in CREATIVE_COMMONS_VERSIONS.items()
     }
-    notices = [(key, f"{opening} {name}") for key in names for name in names[key] for opening in OPENINGS]
-    return [*PASSAGES.items(), *notices]
+    named = [(key, name) for key, names in NAMES.items() for name in names]
+    for family, (versions, names) in families.items():
+        named += [(f"{family}-{version}", f"{name} {version}") for version in versions for name in names]
+    lines = [(key, form % key) for key in dict.fromkeys([*NAMES, *TITLES, *dict(named)]) for form in BY_ID]
+    named += [(UNKNOWN, name) for _, names in families.values() for name in names]
+    lines += [(key, form % name) for key, name in named for form in BY_NAME]
+    lines += [(UNKNOWN, "{licensed under}"), (UNKNOWN, "{SPDX-License-Identifier}")]
+    endings = {"": ".", "either": " of the License, or (at your option) any later version."}
+    return [
+        *((key, full_text(key)) for key in TITLES),
+        *PASSAGES.items(),
+        *((key, _GNU % (kind, word, number) + endings[word]) for key, kind, number in _GNU_KINDS for word in endings),
+        *lines,
+    ]

@@ -1,44 +1,56 @@
 """Find licence notices by the Dice coefficient over word bigrams.
 
-A notice is usually a small part of a document, so every run of words is compared, wherever in a sentence
-it starts or ends. Bags of ``a`` and ``b`` bigrams can reach a coefficient ``t`` only if the
-smaller is at least ``t / (2 - t)`` of the larger. That bound limits the templates tried for a run, and
-rules out at once every run in which too few bigrams belong to any template. Nothing is shuffled.
+A notice is usually a small part of a document, so a window of the template's size slides over the text, and
+the number of shared bigrams is kept up to date as it does. Only the local maxima are looked at: their ends are
+moved until the run matches best. That takes time in proportion to the text, however many notices it holds.
 
-A run that cuts a sentence must also tell its licence from the others. Otherwise the "released under the"
-of any sentence would pass for the shortest template that begins so.
+Bags of ``a`` and ``b`` bigrams can reach a coefficient ``t`` only if the smaller is at least ``t / (2 - t)`` of
+the larger. That rules out the templates that are too large for a text, or for what it shares with them.
+
+Licences differ in few words: a name, a version or one clause. A template marks those in braces, and a run that
+lacks them is no match, however similar. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, pairwise, repeat
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.llm.license_templates import standard_templates
-from doorplate.llm.texts import over_texts, running_total, strings
+from doorplate.llm.license_templates import PROPRIETARY, UNKNOWN, standard_templates
+from doorplate.llm.texts import over_texts, strings
 
-_SENTENCE_END = re.compile(r"[.!?;:]\s|\n")
-_WORD = re.compile(r"[^\W_]+")
+_WORD = re.compile(r"[^\W\d_]+|\d+(?:\.(?!0\b)\d+)*")
+_FILLERS = frozenset({"a", "an", "the", "v", "version"})
+_VERSION_DECORATION = re.compile(r"v(?=\d)|\.(?<=\d\.)0\b")
+_SPDX_TAG = re.compile(r"spdx\W+license\W+identifier\W+([\w.+-]+(?:[ )]+(?:or|and|with)[ (]+[\w.+-]+)*)")
+_SPDX_QUALIFIER = re.compile(r"-only\b|-or-later\b| with [\w.+-]+")
+_MARKED = re.compile(r"\{(.*?)\}", re.DOTALL)
 _ROUNDING = 1e-9
 
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.8
 ) -> DataFrame:
-    """Add ``licenses``: each notice's ``license``, ``similarity``, ``first_word`` and ``end_word``.
+    """Add, or overwrite, ``licenses``: each notice's ``license``, ``similarity``, ``first_word`` and ``end_word``.
+
+    ``templates`` are pairs of a licence and a wording. Places count the ``words`` of the text. Notices do not
+    overlap. They are ordered by how many bigrams they have to spare above the threshold, then by place and name.
+    A grant that names no known licence and version is "unknown", and comes after the others. "All rights
+    reserved" counts only in a text without any other notice.
 
-    ``templates`` are pairs of a licence and a wording. Notices do not overlap. They are ordered by how
-    many bigrams they have to spare above the threshold, then by place and name. Null and empty texts have
-    none. Each row is scanned alone, and no rows give no rows.
+    Each row is scanned alone and whole, however long. Null and empty texts have no notices, and no rows give
+    no rows.
     """
     wordings = standard_templates() if templates is None else list(templates)
     found = over_texts(
@@ -49,90 +61,116 @@ def scan_licenses(
     return docs.withColumn("licenses", found)
 
 
-def sentences(text: str) -> list[list[str]]:
-    """The words of each sentence or line, without case, punctuation or comment marks."""
-    plain = unicodedata.normalize("NFKC", text).lower().replace("licenc", "licens")
-    return list(filter(None, map(_WORD.findall, _SENTENCE_END.split(plain))))
+def words(text: str) -> list[str]:
+    """A text without case, punctuation or articles. "Version 2.0" and "v2" both become "2".
+
+    Each licence of an SPDX expression becomes a tag of its own, closed so that no id passes for a longer one.
+    """
+
+    def single_tags(tag: re.Match) -> str:
+        ids = re.split(r"[ )]+(?:or|and)[ (]+", _SPDX_QUALIFIER.sub("", tag[1]))
+        return " ".join(f"spdx license identifier {each} spdx" for each in ids)
+
+    plain = _SPDX_TAG.sub(single_tags, unicodedata.normalize("NFKC", text).lower().replace("licenc", "licens"))
+    return [word for word in _WORD.findall(_VERSION_DECORATION.sub(" ", plain)) if word not in _FILLERS]
 
 
 class _Notice(NamedTuple):
+    is_vague: bool
     shortfall: float
     first_word: int
     license: str
     end_word: int
     similarity: float
-    template: int
 
 
-class _Scanner:
-    """Holds how often each bigram occurs in each template, with the templates ordered by size."""
-
-    def __init__(self, templates: list[tuple[str, str]], threshold: float):
-        bags = [(name, list(pairwise(chain(*sentences(text))))) for name, text in templates]
-        bags = sorted((bag for bag in bags if bag[1]), key=lambda bag: len(bag[1]))
-        self._threshold, self._ratio = threshold, threshold / (2 - threshold) - _ROUNDING
-        self._names, self._sizes = [name for name, _ in bags], np.array([len(bag) for _, bag in bags])
-        bigrams = dict.fromkeys(bigram for _, bag in bags for bigram in bag)
-        # Number 0 stands for every bigram that no template has.
-        self._numbers = {bigram: number for number, bigram in enumerate(bigrams, 1)}
-        self._counts = np.zeros((len(bigrams) + 1, len(bags)), np.int32)
-        for column, (_, bag) in enumerate(bags):
-            np.add.at(self._counts[:, column], [self._numbers[bigram] for bigram in bag], 1)
+class _Template:
+    """A wording as a bag of numbered bigrams. Number 0 stands for every bigram that it lacks."""
 
-    def __call__(self, texts: pa.Array) -> list[list[tuple]]:
-        return [list(self._best(text)) for text in strings(texts)]
+    def __init__(self, name: str, wording: str, threshold: float):
+        bag = Counter(pairwise(words(wording)))
+        self.name, self.size, self._threshold = name, bag.total(), threshold
+        self.marks = {_phrase(words(marked)) for marked in _MARKED.findall(wording)}
+        self.fewest = self.size * (threshold / (2 - threshold) - _ROUNDING)
+        self._most = int(self.size * ((2 - threshold) / threshold + _ROUNDING))
+        self._numbers = {bigram: number for number, bigram in enumerate(bag, 1)}
+        self._counts = np.array([0, *bag.values()])
 
-    def _best(self, text: str) -> Iterator[tuple]:
-        parts = sentences(text)
-        numbers = np.fromiter(map(self._numbers.get, pairwise(chain.from_iterable(parts)), repeat(0)), np.int32)
-        if not numbers.any():
+    def notices(self, text: list[str]) -> Iterator[_Notice]:
+        numbers = np.fromiter(map(self._numbers.get, pairwise(text), repeat(0)), np.int32)
+        if np.minimum(np.bincount(numbers, minlength=len(self._counts)), self._counts).sum() < self.fewest:
             return
-        bounds = running_total(list(map(len, parts)))
-        breaks, taken = set(bounds.tolist()), set()
-        for _, first, name, end, similarity, template in sorted(self._notices(numbers, bounds)):
-            if taken.isdisjoint(words := range(first, end)) and (
-                {first, end} <= breaks or self._tells_apart(numbers[first : end - 1], template)
-            ):
-                taken.update(words)
-                yield name, similarity, first, end
-
-    def _tells_apart(self, run: np.ndarray, template: int) -> bool:
-        """Whether a run has the whole template, or a part that no template of another licence has too."""
-        present, counts = np.unique(run, return_counts=True)
-        shared = np.minimum(self._counts[present, template], counts)
-        alike = np.flatnonzero((self._counts[present] >= shared[:, None]).all(axis=0))
-        return shared.sum() == self._sizes[template] or len({self._names[at] for at in alike}) == 1
-
-    def _notices(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[_Notice]:
-        for first, lasts in self._possible_runs(numbers, bounds):
-            run, sizes = numbers[first : lasts[-1]], lasts - first
-            low, high = np.searchsorted(self._sizes, [sizes[0] * self._ratio, sizes[-1] / self._ratio])
-            shared = (self._counts[run, low:high] > _times_seen(run)[:, None]).cumsum(axis=0)[sizes - 1]
-            together = self._sizes[low:high] + sizes[:, None]
-            dice, shortfall = 2 * shared / together, self._threshold * together - 2 * shared
-            for row, at in np.argwhere(dice >= self._threshold).tolist():
-                name, end = self._names[low + at], int(lasts[row]) + 1
-                yield _Notice(shortfall[row, at], first, name, end, dice[row, at], low + at)
-
-    def _possible_runs(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each first word, with the last words of its runs that have a fitting size and enough known bigrams.
-
-        Inside a sentence only a known bigram can be the edge of a run: without any other it scores higher.
-        """
-        surplus = running_total(numbers > 0) - self._ratio * np.arange(len(numbers) + 1)
-        known = np.flatnonzero(numbers)
-        firsts, lasts = np.union1d(bounds[:-1], known), np.union1d(bounds[1:] - 1, known + 1)
-        nearest = np.searchsorted(lasts, firsts + self._sizes[0] * self._ratio)
-        best_ahead = np.append(np.maximum.accumulate(surplus[lasts][::-1])[::-1], -np.inf)
-        for start in np.flatnonzero(best_ahead[nearest] >= surplus[firsts]):
-            first = int(firsts[start])
-            ends = lasts[nearest[start] : np.searchsorted(lasts, first + int(self._sizes[-1] / self._ratio) + 1)]
-            if len(ends := ends[surplus[ends] >= surplus[first]]):
-                yield first, ends
-
-
-def _times_seen(values: np.ndarray) -> np.ndarray:
-    """For each value, how often it occurred before."""
-    order, seen = np.argsort(values, kind="stable"), np.empty_like(values)
-    seen[order] = np.arange(len(values)) - np.searchsorted(values[order], values[order])
-    return seen
+        claimed, passed = np.zeros(len(numbers), bool), np.zeros(len(numbers), bool)
+        for start, shared in self._best_windows(numbers):
+            if passed[start]:
+                continue
+            first, end = start, start + self.size
+            if shared < self.size:
+                first, end, shared = self._fitted(numbers, start, claimed)
+            passed[min(first, start) : max(end, start + 1)] = passed[max(start - self.size // 4, 0) : start] = True
+            together, run = self.size + end - first, _phrase(text[first : end + 1])
+            if 2 * shared / together >= self._threshold and all(mark in run for mark in self.marks):
+                claimed[first:end] = True
+                shortfall, is_vague = self._threshold * together - 2 * shared, self.name in (UNKNOWN, PROPRIETARY)
+                yield _Notice(is_vague, round(shortfall, 6), first, self.name, end + 1, 2 * shared / together)
+
+    def _outnumbered_from(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the template's bigrams, each with the last start from which it would be one too many."""
+        places = np.flatnonzero(numbers)
+        places = places[np.argsort(numbers[places], kind="stable")]
+        earlier = np.arange(len(places)) - self._counts[numbers[places]]
+        before = places[earlier.clip(min=0)]
+        return places, np.where((earlier >= 0) & (numbers[before] == numbers[places]), before, -1)
+
+    def _best_windows(self, numbers: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The start and shared count of each window that a matching run could hold or lie in, the best first."""
+        places, too_early = self._outnumbered_from(numbers)
+        counted_from = np.maximum(too_early, places - self.size) + 1
+        entering, leaving = (np.bincount(at, minlength=len(numbers) + 1) for at in (counted_from, places + 1))
+        shared = np.cumsum(entering - leaving)[:-1]
+        starts = np.flatnonzero((shared >= min(self.fewest, 2 * self.size - self._most)) & (numbers > 0))
+        starts = starts[np.argsort(-shared[starts], kind="stable")]
+        return zip(starts.tolist(), shared[starts].tolist())
+
+    def _fitted(self, numbers: np.ndarray, first: int, claimed: np.ndarray) -> tuple[int, int, int]:
+        """Choose the best end for the start, then the best start for that end, twice over."""
+        for _ in range(2):
+            end = first + self._best_prefix(numbers[first:], claimed[first:])[0]
+            length, shared = self._best_prefix(numbers[:end][::-1], claimed[:end][::-1])
+            first = end - length
+        return first, end, shared
+
+    def _best_prefix(self, numbers: np.ndarray, claimed: np.ndarray) -> tuple[int, int]:
+        free = np.append(claimed[: self._most], True).argmax()
+        places, too_early = self._outnumbered_from(numbers[:free])
+        shared = np.bincount(places[too_early < 0], minlength=free).cumsum()
+        best = np.argmax(np.round(2 * shared - self._threshold * np.arange(free), 6))
+        return int(best) + 1, int(shared[best])
+
+
+class _Scanner:
+    def __init__(self, wordings: list[tuple[str, str]], threshold: float):
+        self._templates = [each for each in (_Template(*wording, threshold) for wording in wordings) if each.size]
+        self._unmarked = [template for template in self._templates if not template.marks]
+        self._marks = ahocorasick.Automaton()
+        for mark in (mark for template in self._templates for mark in template.marks):
+            self._marks.add_word(mark, mark)
+        self._marks.make_automaton()
+
+    def __call__(self, texts: pa.Array) -> list[list[tuple]]:
+        return [self._best(words(text)) for text in strings(texts)]
+
+    def _best(self, text: list[str]) -> list[tuple]:
+        marks = {mark for _, mark in self._marks.iter(_phrase(text))} if len(self._marks) else set()
+        possible = (t for t in (self._templates if marks else self._unmarked) if t.marks <= marks)
+        found = sorted(notice for each in possible if each.fewest < len(text) for notice in each.notices(text))
+        taken, chosen = bytearray(len(text)), []
+        for _, _, first, name, end, similarity in found:
+            if not any(taken[first:end]):
+                taken[first:end] = b"\1" * (end - first)
+                chosen.append((name, similarity, first, end))
+        return [notice for notice in chosen if notice[0] != PROPRIETARY] or chosen
+
+
+def _phrase(run: list[str]) -> str:
+    return f" {' '.join(run)} "

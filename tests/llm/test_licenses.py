@@ -1,34 +1,34 @@
 from __future__ import annotations
 
 import random
+import re
 import textwrap
+import time
 from collections import Counter
-from itertools import accumulate, chain, combinations, pairwise
+from itertools import combinations, pairwise
+
+import pytest
 
 from doorplate.llm import jobs, licenses
-from doorplate.llm.license_templates import PASSAGES, standard_templates
+from doorplate.llm.license_templates import PASSAGES, TITLES, full_text, standard_templates
 from tests.llm.corpora import cluttered, corpus, odd_rows, prose
 
 
-def brute_force(text, templates, threshold):
-    parts = licenses.sentences(text)
-    words, notices = list(chain(*parts)), []
-    breaks = set(accumulate(map(len, parts), initial=0))
-    bags = [(name, Counter(pairwise(wording.split()))) for name, wording in templates]
-    for first, end in combinations(range(len(words) + 1), 2):
-        ours = Counter(pairwise(words[first:end]))
-        for name, theirs in bags:
-            common = ours & theirs
-            shared, together = common.total(), ours.total() + theirs.total()
-            if 2 * shared / together >= threshold and (
-                {first, end} <= breaks or common == theirs or {other for other, bag in bags if common <= bag} == {name}
-            ):
-                notices.append((threshold * together - 2 * shared, first, name, end, 2 * shared / together))
-    chosen = []
-    for _, first, name, end, dice in sorted(notices):
-        if all(end <= other[2] or other[3] <= first for other in chosen):
-            chosen.append((name, dice, first, end))
-    return chosen
+def best_of_all_runs(words, templates):
+    """The licence and the bigrams to spare of the best match, from every run against every template."""
+    matches = []
+    for name, wording in templates:
+        theirs, mark = Counter(pairwise(re.findall(r"\w+", wording))), re.search(r"\{(\w+)\}", wording)[1]
+        for first, end in combinations(range(len(words) + 1), 2):
+            if mark in words[first:end]:
+                ours = Counter(pairwise(words[first:end]))
+                matches.append((2 * (ours & theirs).total() - 0.8 * (ours.total() + theirs.total()), name))
+    return max((match for match in matches if match[0] > -1e-9), default=None)
+
+
+def names_in(spark, texts):
+    rows = licenses.scan_licenses(corpus(spark, enumerate(texts))).orderBy("doc_id").collect()
+    return [[notice.license for notice in row.licenses] for row in rows]
 
 
 def test_the_job_names_every_licence_line(spark, corpus_dir, texts):
@@ -43,32 +43,80 @@ def test_the_job_names_every_licence_line(spark, corpus_dir, texts):
     assert {row.doc_id: row.licenses for row in jobs.license_notices(spark, corpus_dir).collect()} == expected
 
 
-def test_pruning_loses_no_match(spark):
-    draw = random.Random(0)
-    templates = [(f"L{n}", " ".join(draw.choices("abcd", k=3 + 3 * n))) for n in range(6)]
-    samples = [" ".join(draw.choices(["a", "b", "c.", "d", "a\n", "x"], k=n % 50)) for n in range(300)]
-    rows = licenses.scan_licenses(corpus(spark, enumerate(samples)), templates, 0.6).collect()
-    assert sum(len(row.licenses) for row in rows) > 100
-    assert all([tuple(notice) for notice in row.licenses] == brute_force(row.text, templates, 0.6) for row in rows)
+def test_the_best_notice_is_that_of_trying_every_run_against_every_template(spark):
+    # The licences and their damaged notices are made up for the test.
+    draw, samples = random.Random(0), []
+    bodies = [prose(n // 2, 12 + 5 * n, 30).replace(".", "").split() for n in range(4)]
+    templates = [(f"L{n}", " ".join([*body[:5], f"{{{'q' * (n + 1)}}}", *body[5:]])) for n, body in enumerate(bodies)]
+    for n in range(200):
+        notice = re.findall(r"\w+", templates[n % 4][1])
+        for at in draw.choices(range(len(notice)), k=n % 5):
+            notice[at : at + draw.randrange(3)] = draw.choices(bodies[3], k=draw.randrange(3))
+        samples.append([*draw.choices(bodies[3], k=n % 7), *notice, *draw.choices(bodies[3], k=n % 9)])
+    rows = licenses.scan_licenses(corpus(spark, enumerate(map(" ".join, samples))), templates).collect()
+    assert 100 < sum(bool(row.licenses) for row in rows) < 190
+    for row in rows:
+        expected = best_of_all_runs(samples[row.doc_id], templates)
+        assert bool(row.licenses) == bool(expected)
+        for name, dice, first, end in row.licenses[:1]:
+            together = end - first - 1 + len(bodies[int(name[1:])])
+            assert ((dice - 0.8) * together, name) == (pytest.approx(expected[0], abs=1e-9), expected[1])
+
+
+def test_a_notice_gives_its_own_licence_or_none_that_is_known(spark):
+    # These notices are made up for the test.
+    expected = {
+        "This work is licensed under the EUPL.": ["unknown"],
+        "This work is licensed under the EUPL v1.2.": ["EUPL-1.2"],
+        "This work is licensed under the WTFPL.": ["WTFPL"],
+        PASSAGES["Apache-2.0"].replace("2.0", "1.1"): ["Apache-1.1"],
+        PASSAGES["Apache-2.0"].replace("2.0", "2.1"): ["unknown"],
+        "Released under the GPLv3. Parts are under the GPL.": ["GPL-3.0", "unknown"],
+        "Licensed under CC BY-SA 2.5": ["CC-BY-SA-2.5"],
+        "// SPDX-License-Identifier: MIT\nint x;": ["MIT"],
+        "SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR ISC": ["GPL-2.0", "ISC"],
+        "SPDX-License-Identifier: MIT-CMU": ["unknown"],
+        f"Copyright Acme. All rights reserved. {PASSAGES['BSD-2-Clause']}": ["BSD-2-Clause"],
+        "Unlike the Mozilla Public License 2.0, this essay is short.": [],
+    }
+    assert dict(zip(expected, names_in(spark, expected))) == expected
+
+
+def test_whole_texts_are_named_when_shortened_and_side_by_side_but_not_under_another_title(spark):
+    texts = {name: full_text(name) for name in TITLES}
+    shortened = [text[: len(text) * 4 // 5].replace("Franklin", "Temple") for text in texts.values()]
+    retitled = texts["GPL-3.0"].replace("GENERAL", "IMAGINARY").replace("General", "Imaginary")
+    *found, together, other = names_in(spark, [*shortened, "\n".join(texts.values()), retitled])
+    assert found == [[name] for name in texts] and sorted(together) == sorted(texts)
+    assert set(other) <= {"unknown"}
+
+
+@pytest.mark.parametrize("notice", [PASSAGES["MIT"].replace("merge, ", ""), "Released under the MIT License."])
+def test_a_megabyte_of_notices_takes_seconds(spark, notice):
+    copies = 2**20 // len(notice)
+    text = "".join(f"Copyright {n}. {notice}\n" for n in range(copies))
+    started = time.perf_counter()
+    assert names_in(spark, [text]) == [["MIT"] * copies]
+    assert time.perf_counter() - started < 30
 
 
 def test_each_standard_wording_is_recognised_inside_a_comment(spark):
     rows = [
-        (n, f"{prose(n, 40)}\n{textwrap.indent(textwrap.fill(text.upper(), 40), ' * ')}\n{prose(n, 300)}")
+        (n, f"{prose(n, 40)}\n{textwrap.indent(textwrap.fill(text.upper(), 60), ' * ')}\n{prose(n, 300)}")
         for n, (_, text) in enumerate(standard_templates())
     ]
     found = licenses.scan_licenses(corpus(spark, rows)).orderBy("doc_id").collect()
     assert [[notice[:2] for notice in row.licenses] for row in found] == [[(n, 1.0)] for n, _ in standard_templates()]
 
 
-def test_notices_are_found_in_mid_sentence_but_their_openings_alone_are_not(spark):
+def test_notices_are_found_in_mid_sentence_but_their_openings_alone_name_no_licence(spark):
     # These notices are made up for the test.
     expected = {
         "Copyright 2020 Acme Inc, all rights reserved.": [("LicenseRef-Proprietary", 1.0)],
         "Foo is a small parser released under the MIT License.": [("MIT", 1.0)],
-        "Foo is available under the Apache License, Version 2.0 and runs anywhere.": [("Apache-2.0", 12 / 13)],
+        "Foo is available under the Apache License, Version 2.0 and runs anywhere.": [("Apache-2.0", 1.0)],
         "The seal was released under the pier at dawn.": [],
-        "We note that this work is licensed under the terms that Acme sets.": [],
+        "We note that this work is licensed under the terms that Acme sets.": [("unknown", 1.0)],
     }
     for name, text in standard_templates():
         expected[f"{'so ' * 60}{text.rstrip('.')}{' on' * 60}"] = [(name, 1.0)]
