@@ -3,8 +3,11 @@
 A vector is described by its nearest reference points, in order. It is posted to the inverted lists of
 the first few. Within a list, two vectors are a candidate if their descriptions share enough pivots, and
 a link if their cosine, in double precision, reaches the threshold. A pair is judged only in the first
-list that holds both. Pivots are Gaussian points and nearness is the inner product, so the chance to find
-a pair depends on its cosine alone, not on the other data.
+list that holds both. Pivots are Gaussian points and nearness is the inner product.
+
+Embeddings often share a direction, and would then all fill the same few lists. So the mean is taken off before
+describing them. Near pairs look less alike after that, and the index is shaped to keep its recall all the same.
+A list that is long even so is split by the next pivot that a pair shares, which loses no candidate.
 
 Lists are compared in tiles of bounded size, which return counts and a spanning forest, never pairs.
 Equal vectors are compared once. A large, tight cluster is not compared with itself at all: vectors
@@ -16,7 +19,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from math import isqrt, sqrt
+from statistics import NormalDist, fmean
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.llm.texts import running_total
+from doorplate.llm.vectors import directions
 from doorplate.operators.graphs import connected_components, least_reachable
 from doorplate.operators.joins import broadcast_if_few, lookup
 from doorplate.session import task_count
@@ -32,24 +39,47 @@ from doorplate.sources.storage import materialise, materialise_measured
 
 _USABLE = "exists(embedding, x -> x != 0) AND forall(embedding, x -> ifnull(abs(x) < double('inf'), false))"
 _DIGEST = "struct(xxhash64(embedding) AS high, xxhash64(1, embedding) AS low) AS digest"
-_NO_CORE = -1
+_NO_CORE = _WHOLE_LIST = -1
 _FEWEST_PIVOTS, _MOST_PIVOTS = 256, 32_768
 _NUMBERS_AT_ONCE = 2**22
-_CLUSTER_WITNESSES = 4
+_CLUSTER_WITNESSES, _MEAN_WITNESSES = 4, 100
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The shape of the index. The number of pivots follows the square root of the number of vectors."""
+    """``recall`` is the share of the pairs right at the threshold that is to be found; closer ones fare better.
+
+    It holds for any number of ``pivots``, which by default follows the square root of the number of vectors
+    and only decides the work. ``exact`` puts all vectors in one list, and so compares all pairs in tiles.
+    """
 
-    described_by: int = 24
-    posted_to: int = 8
-    least_shared: int = 4
+    recall: float = 0.995
+    pivots: int | None = None
+    exact: bool = False
     tile_rows: int = 1024
-    # Cluster centres are sought in a sample of this many vectors. They only save work.
+    # The mean and the centres of clusters come from a sample of this many vectors.
     sample_rows: int = 2048
     seed: int = 0
 
+    def shape(self, vectors: int, correlation: float) -> Shape:
+        """The smallest index that has the recall for pairs whose centred vectors have this cosine."""
+        if self.exact:
+            return Shape(1, 1, 1, 1)
+        pivots = self.pivots or min(max(3 * isqrt(vectors), _FEWEST_PIVOTS), _MOST_PIVOTS)
+        # A pair is lost if it meets in no list, or shares too few pivots. Each may cost half of what can be spared.
+        spared, most = (1 - self.recall) / 2, max(pivots // 3, 1)
+        posted = next((n for n in range(1, most) if _shared_chances(n, pivots, correlation)[0] <= spared), most)
+        described = min(3 * posted, pivots)
+        too_few = sum(lost <= spared for lost in accumulate(_shared_chances(described, pivots, correlation)))
+        return Shape(pivots, described, posted, max(too_few, 1))
+
+
+class Shape(NamedTuple):
+    pivots: int
+    described_by: int
+    posted_to: int
+    least_shared: int
+
 
 def link_near_duplicates(
     vectors: DataFrame, threshold: float = 0.9, index: PivotIndex = PivotIndex()
@@ -68,21 +98,22 @@ def link_near_duplicates(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
         .selectExpr("monotonically_increasing_id() AS node", _DIGEST, "*")
     )
-    centres = vectors.sparkSession.sparkContext.broadcast(_cluster_centres(distinct, count, threshold, index))
-    pivots = min(max(3 * isqrt(count), _FEWEST_PIVOTS), _MOST_PIVOTS)
+    landmarks = _landmarks(distinct, count, threshold, index)
+    spread = min((1 - mean @ mean for _, mean in landmarks.values()), default=1)
+    shape = index.shape(count, 1 - (1 - threshold) / spread)
     described = materialise(
         distinct.select("node", "copies", "embedding")
         .repartition(task_count(vectors.sparkSession), "node")
         .mapInArrow(
-            partial(_describe, index, pivots, centres, threshold),
+            partial(_describe, shape, index.seed, vectors.sparkSession.sparkContext.broadcast(landmarks), threshold),
             f"node bigint, copies bigint, embedding {rows.schema['embedding'].dataType.simpleString()},"
             " pivots array<bigint>, core int",
         )
     )
     compared = materialise(
-        _tiles(described, index)
-        .groupBy("list", "left", "right")
-        .applyInArrow(lambda tile: _compare(tile, index, threshold), "node bigint, links bigint, root bigint")
+        _tiles(described, shape, index.tile_rows)
+        .groupBy("list", "sublist", "left", "right")
+        .applyInArrow(lambda tile: _compare(tile, shape, threshold), "node bigint, links bigint, root bigint")
     )
     found = compared.unionByName(_core_links(described))
     groups = connected_components(found.selectExpr("node AS a", "root AS b"))
@@ -111,14 +142,23 @@ def _unit_vectors(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray
         yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _cluster_centres(
+def _shared_chances(nearest: int, pivots: int, correlation: float) -> np.ndarray:
+    """The chance of each number of pivots that a pair shares among so many nearest, taken as binomial."""
+    normal, share = NormalDist(), min(nearest / pivots, 0.999)
+    edge, noise = -normal.inv_cdf(share), sqrt(max(1 - correlation**2, 1e-12))
+    products = (-normal.inv_cdf(share * (step + 0.5) / 64) for step in range(64))
+    kept = fmean(normal.cdf((correlation * product - edge) / noise) for product in products)
+    return np.polynomial.polynomial.polypow([1 - kept, kept], nearest)
+
+
+def _landmarks(
     distinct: DataFrame, count: int, threshold: float, index: PivotIndex
-) -> dict[int, np.ndarray]:
-    """By vector length, the mean directions of the clusters that show in a bounded sample."""
+) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By vector length, the directions of the tight clusters in a bounded sample, and the mean outside them."""
     share = min(2 * index.sample_rows / max(count, 1), 1.0)
     drawn = distinct.where(F.pmod("digest.high", 2**40) < share * 2**40).orderBy("digest.low")
     sample = drawn.limit(index.sample_rows).select("embedding").toArrow()
-    centres = {}
+    found = {}
     for _, units in _unit_vectors(sample["embedding"].combine_chunks()):
         near, means = units @ units.T >= threshold, []
         free = np.ones(len(units), bool)
@@ -127,48 +167,63 @@ def _cluster_centres(
             if members.sum() >= _CLUSTER_WITNESSES:
                 means.append(units[members].mean(axis=0))
                 free &= ~members
-        if means:
-            centres[units.shape[1]] = means / np.linalg.norm(means, axis=1, keepdims=True)
-    return centres
+        mean = units[free].mean(axis=0) if free.sum() >= _MEAN_WITNESSES else np.zeros(units.shape[1])
+        found[len(mean)] = directions(np.reshape(means, (-1, len(mean)))), mean
+    return found
 
 
 def _describe(
-    index: PivotIndex, pivots: int, centres: Broadcast, threshold: float, batches: Iterator[pa.RecordBatch]
+    shape: Shape, seed: int, landmarks: Broadcast, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Add each vector's nearest ``pivots`` in order, and the ``core`` of a cluster that it lies in."""
     half_angle = sqrt((1 + threshold) / 2) + 1e-9
-    points = np.empty((0, 0))
+    points, pivots = np.empty((0, 0)), shape.pivots
     for batch in batches:
         for all_rows, all_units in _unit_vectors(batch["embedding"]):
             length = all_units.shape[1]
+            centres, mean = landmarks.value.get(length, ((), 0))
             if len(points) != length:
-                points = np.random.default_rng(index.seed).standard_normal((length, pivots), np.float32)
-            step = _NUMBERS_AT_ONCE // pivots
+                points = np.random.default_rng(seed).standard_normal((length, pivots), np.float32)
+            step = max(_NUMBERS_AT_ONCE // pivots, 1)
             for start in range(0, len(all_rows), step):
                 rows, units = all_rows[start : start + step], all_units[start : start + step]
-                farness = -(units.astype(np.float32) @ points)
-                nearest = np.argpartition(farness, index.described_by)[:, : index.described_by]
+                farness = -((units - mean).astype(np.float32) @ points)
+                nearest = np.argpartition(farness, shape.described_by - 1)[:, : shape.described_by]
                 nearest = np.take_along_axis(nearest, np.take_along_axis(farness, nearest, 1).argsort(), 1)
                 core = np.full(len(rows), _NO_CORE)
-                if length in centres.value:
-                    closeness = units @ centres.value[length].T
+                if len(centres):
+                    closeness = units @ centres.T
                     core = np.where(closeness.max(axis=1) >= half_angle, closeness.argmax(axis=1), core)
-                bounds = running_total(np.full(len(rows), index.described_by))
+                bounds = running_total(np.full(len(rows), shape.described_by))
                 lists = pa.ListArray.from_arrays(bounds, nearest.ravel() + length * pivots)
                 described = batch.take(rows).append_column("pivots", lists)
                 yield described.append_column("core", pa.array(core, pa.int32()))
 
 
-def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
+def _postings(described: DataFrame, shape: Shape, tile_rows: int) -> DataFrame:
+    """Each vector in each of its lists. A long list has a ``sublist`` for each further pivot.
+
+    The least further pivot that a candidate pair shares is among the least few of both, so only those are used.
+    A list is split once that makes fewer copies of a vector than its tiles would.
+    """
+    postings = described.selectExpr("*", f"explode(slice(pivots, 1, {shape.posted_to})) AS list")
+    further = shape.described_by - shape.least_shared + 1
+    sizes = postings.where(f"core = {_NO_CORE} AND {shape.least_shared} > 1").groupBy("list").count()
+    long, count = materialise_measured(sizes.where(F.col("count") > further * tile_rows))
+    sublists = f"nvl2(count, slice(sort_array(array_remove(pivots, list)), 1, {further}), array({_WHOLE_LIST}L))"
+    return postings.join(broadcast_if_few(long, count), "list", "left").selectExpr("*", f"explode({sublists}) sublist")
+
+
+def _tiles(described: DataFrame, shape: Shape, tile_rows: int) -> DataFrame:
     """Cut each list into cells by core and shard, and send a vector to its cell's tile with every other."""
-    postings = described.selectExpr("*", f"explode(slice(pivots, 1, {index.posted_to})) AS list")
-    parts = postings.groupBy("list", "core").agg(F.expr(f"int(ceil(count(*) / {index.tile_rows})) AS shards"))
+    postings, key = _postings(described, shape, tile_rows), ["list", "sublist"]
+    parts = postings.groupBy(*key, "core").agg(F.expr(f"int(ceil(count(*) / {tile_rows})) AS shards"))
     layout, cells = materialise_measured(
-        parts.groupBy("list").agg(F.expr("map_from_entries(collect_list(struct(core, shards))) AS shards")),
+        parts.groupBy(*key).agg(F.expr("map_from_entries(collect_list(struct(core, shards))) AS shards")),
         "sum(1 + size(shards))",
     )
     return (
-        postings.join(broadcast_if_few(layout, cells), "list")
+        postings.join(broadcast_if_few(layout, cells), key)
         .selectExpr(
             "* EXCEPT (shards)",
             "shiftleft(bigint(core), 32) + pmod(xxhash64(node), shards[core]) AS cell",
@@ -177,10 +232,8 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
         .where(f"core = {_NO_CORE} OR core != other_core")
         .selectExpr("*", "explode(sequence(0, other_shards - 1)) AS other_shard")
         .withColumn("other", F.expr("shiftleft(bigint(other_core), 32) + other_shard"))
-        .selectExpr(
-            "list", "least(cell, other) AS left", "greatest(cell, other) AS right", "cell", *described.columns
-        )
-        .repartition(task_count(described.sparkSession), "list", "left", "right")
+        .selectExpr(*key, "least(cell, other) AS left", "greatest(cell, other) AS right", "cell", *described.columns)
+        .repartition(task_count(described.sparkSession), *key, "left", "right")
     )
 
 
@@ -191,16 +244,18 @@ def _shared_counts(left: np.ndarray, right: np.ndarray, counted: np.ndarray) ->
     return sum(lists[pivots] for pivots in left.T)
 
 
-def _compare(tile: pa.Table, index: PivotIndex, threshold: float) -> pa.Table:
+def _compare(tile: pa.Table, shape: Shape, threshold: float) -> pa.Table:
     """For each vector with links in the tile: how many rows they lead to, and the ``root`` of its tree."""
-    this_list, left_cell, right_cell = (tile[name][0].as_py() for name in ("list", "left", "right"))
+    this_list, sublist, left_cell, right_cell = (tile[name][0].as_py() for name in ("list", "sublist", "left", "right"))
     nodes, copies, cells = (tile[name].to_numpy() for name in ("node", "copies", "cell"))
     left, right = np.flatnonzero(cells == left_cell), np.flatnonzero(cells == right_cell)
     pivots, described = np.unique(tile["pivots"].combine_chunks().flatten(), return_inverse=True)
     described = described.reshape(len(nodes), -1)
-    posted = described[:, : index.posted_to]
-    alike = _shared_counts(described[left], described[right], np.ones(len(pivots))) >= index.least_shared
+    posted = described[:, : shape.posted_to]
+    alike = _shared_counts(described[left], described[right], np.ones(len(pivots))) >= shape.least_shared
     alike &= _shared_counts(posted[left], posted[right], pivots < this_list) == 0
+    if sublist != _WHOLE_LIST:
+        alike &= _shared_counts(described[left], described[right], (pivots < sublist) & (pivots != this_list)) == 0
     rows, columns = np.nonzero(np.triu(alike, 1) if left_cell == right_cell else alike)
     ends = np.stack([left[rows], right[columns]])
 

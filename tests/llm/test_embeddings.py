@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from doorplate.llm import jobs
 from doorplate.llm.embeddings import PivotIndex, link_near_duplicates
@@ -32,7 +33,34 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert not links[1].any() and not links[3].any()
 
 
-def test_hot_clusters_over_many_tiles_equal_brute_force(spark):
+def in_a_cone(draw, count):
+    """Vectors with a mean cosine of 0.7, and for the first quarter a partner in the cone at just over 0.9."""
+    apart = unit(draw.normal(size=(count, 63)))
+    apart = np.vstack([apart, at_cosine(draw, apart[: count // 4], 0.667)])
+    return np.column_stack([np.full(len(apart), np.sqrt(0.7)), np.sqrt(0.3) * apart])
+
+
+def test_recall_holds_when_all_vectors_share_a_direction(spark, tmp_path):
+    vectors = in_a_cone(np.random.default_rng(2), 3000)
+    table(spark, enumerate(vectors.tolist())).write.parquet(f"{tmp_path}/embeddings.parquet")
+    links = jobs.embedding_groups(spark, str(tmp_path)).toArrow().sort_by("vec_id")["n_links"].to_numpy()
+    expected = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert (links <= expected).all() and links.sum() > 0.98 * expected.sum() > 1400
+
+
+def test_splitting_long_lists_loses_no_link_and_the_exact_setting_misses_none(spark):
+    vectors = unit(np.random.default_rng(3).normal(size=(500, 7)))
+    rough = {"recall": 0.5, "pivots": 16}
+    whole, split, exact = (
+        link_near_duplicates(table(spark, enumerate(vectors.tolist())), index=index).toArrow().sort_by("vec_id")
+        for index in (PivotIndex(**rough), PivotIndex(**rough, tile_rows=16), PivotIndex(exact=True, tile_rows=200))
+    )
+    assert whole == split != exact
+    assert exact["n_links"].to_pylist() == ((vectors @ vectors.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
+@pytest.mark.parametrize("index", [PivotIndex(recall=0.999999, tile_rows=64, sample_rows=200), PivotIndex(exact=True)])
+def test_hot_clusters_over_many_tiles_equal_brute_force(spark, index):
     draw = np.random.default_rng(1)
     centre, other = unit(draw.normal(size=(2, 1, 32)))
     clusters = [(centre, 600, 0.995), (centre, 100, 0.96), (other, 50, 0.97)]
@@ -41,7 +69,6 @@ def test_hot_clusters_over_many_tiles_equal_brute_force(spark):
     near = vectors @ vectors.T >= 0.9
     groups = components(len(vectors), zip(*np.nonzero(np.triu(near))))
     expected = [(n, int(near[n].sum()) - 1, min(group), n == min(group)) for n, group in enumerate(groups)]
-    index = PivotIndex(posted_to=12, tile_rows=64, sample_rows=200)
     result = link_near_duplicates(table(spark, enumerate(vectors.tolist())), index=index)
     assert in_order(result.collect()) == in_order(expected)
 
