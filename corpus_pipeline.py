@@ -14,22 +14,34 @@ from doorplate.sources.storage import materialise, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality ranker rejects, null and empty texts among it. Equal texts fare alike."""
+    """Drop what the quality ranker rejects, null and empty texts among it. Equal texts fare alike.
+
+    Long texts are judged whole. No column is added or overwritten, and no rows give no rows.
+    """
     return quality.keep_good(docs, jobs.quality_ranker(spark, docs, sf_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, even among repeated rows: the least id, a null id last."""
+    """Keep one row of each SimHash group, even among repeated rows: the least id, a null id last.
+
+    Long texts are fingerprinted whole. No column is added or overwritten, and no rows give no rows.
+    """
     return simhash.drop_near_copies(docs, shingle_words=3, radius=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text contains a benchmark item. Null and empty texts stay."""
+    """Drop every row whose text quotes a benchmark item, unless that is short and common. Null and empty texts stay.
+
+    Long texts are searched whole. No column is added or overwritten, and no rows give no rows.
+    """
     return decontamination.drop_contaminated(docs, jobs.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data in all rows, and bring any ``n_chars`` up to date. A null text stays null."""
+    """Mask personal data in all rows, and bring any ``n_chars`` up to date. A null text stays null.
+
+    Long texts are masked throughout. No column is overwritten but those two, and no rows give no rows.
+    """
     masked = pii.mask_personal_data(docs, pii.fit_span_model(docs))
     if "n_chars" not in docs.columns:
         return masked
@@ -37,7 +49,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence. A null or empty text is a piece of one token."""
+    """Place every piece of every row in a sequence. A null or empty text is a piece of one token.
+
+    A long text is cut into pieces. No column but ``doc_id`` is returned, and no rows give no pieces.
+    """
     return jobs.packing_plan(docs)
 
 

@@ -41,10 +41,10 @@ def split_words(text: Column) -> Column:
 def remove_repeated_passages(docs: DataFrame, window: int = 50, first_length: int = 13) -> DataFrame:
     """Cut from ``text`` every word in a run of ``window`` words that a smaller ``doc_id`` has too.
 
-    Adds ``n_words`` and ``n_removed``. Windows are judged on the input, and repeats within a document
-    or between rows of one id do not count. A null id counts as the largest. Kept words keep their
-    spacing, and a text without cuts, null and empty included, is unchanged. No rows give no rows.
-    ``first_length`` affects only the cost.
+    Adds, or overwrites, ``n_words`` and ``n_removed``; other columns stay. Texts of any length are taken whole.
+    Windows are judged on the input, and repeats within a document or between rows of one id do not count. A null
+    id counts as the largest. Kept words keep their spacing, and a text without cuts, null and empty included, is
+    unchanged. No rows give no rows. ``first_length`` affects only the cost.
     """
     stretches = keyed(docs, F.lit(0).alias("start"), F.col("text").cast("string")).dropna(subset="text")
     lengths, survivors = [first_length], True

@@ -32,7 +32,7 @@ _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
-    """Add ``n_bytes`` and ``n_tokens`` of each whole text, under a byte-level BPE tokenizer file.
+    """Add, or overwrite, ``n_bytes`` and ``n_tokens`` of each whole text, however long, under a byte-level BPE file.
 
     No begin or end token is counted; a special token written in a text counts as one. Null and empty
     texts give zeros. Every row is counted by itself, whatever its id, and no rows give no rows.

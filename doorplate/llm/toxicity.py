@@ -69,10 +69,10 @@ class Lexicon:
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
-    """Add a ``score`` from 0 to 1, ``predicted`` (1 from a half up) and the sorted ``terms`` found.
+    """Add, or overwrite, a ``score`` from 0 to 1, ``predicted`` (1 from a half up) and the sorted ``terms`` found.
 
-    Every row is scored by its whole text alone. Null and empty texts score like any without terms, and
-    no rows give no rows.
+    Every row is scored by its whole text alone, however long. Null and empty texts score like any without
+    terms, and no rows give no rows.
     """
     result = over_texts(
         lambda: partial(_scores, lexicon, _Matcher(lexicon.weights, lexicon.exceptions)),

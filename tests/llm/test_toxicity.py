@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import shutil
 import zlib
+from fnmatch import fnmatchcase
 
 import numpy as np
 import pytest
@@ -75,3 +77,22 @@ def test_no_rows_and_one_sided_labels(spark):
     blank = corpus(spark, [(1, None), (2, " ")])
     learned = toxicity.fit_lexicon(blank, labels_of(spark, [(1, 0), (2, 1)]), toxicity.Lexicon({}, exceptions=()))
     assert [row.predicted for row in toxicity.score_toxicity(blank, learned).collect()] == [0, 0]
+
+
+def test_matching_and_scores_equal_trying_every_term_at_every_word(spark):
+    lexicon = toxicity.Lexicon({"grob*": 2.0, "grobnik": 1.0, "go zap": 3.0, "zap": 0.5}, -2.0, ("zap gun", "pet grob"))
+    plain = {"GR0B!": "grob", "grоbnik": "grobnik", "z4p,": "zap", "Go": "go", "gün": "gun", "pet": "pet"}
+    plain |= {"agrob": "agrob", "zapped": "zapped", "--": None}
+    draw = random.Random(0)
+    rows = [(n, " ".join(draw.choices(list(plain), k=n % 12) + ["pet"] * (n % 5 * 60))) for n in range(1500)]
+
+    def starts(words, term):
+        size = len(term.split())
+        return [at for at in range(len(words)) if fnmatchcase(" ".join(words[at : at + size]), term)]
+
+    for row in toxicity.score_toxicity(corpus(spark, rows), lexicon).collect():
+        words = [plain[word] for word in row.text.split() if plain[word]]
+        excused = {at + step for phrase in lexicon.exceptions for at in starts(words, phrase) for step in (0, 1)}
+        hits = {term: len(set(starts(words, term)) - excused) for term in lexicon.weights}
+        odds = sum(lexicon.weights[term] * min(100 * n / (len(words) + 50), 1) for term, n in hits.items()) - 2
+        assert row.terms == sorted(filter(hits.get, hits)) and row.score == pytest.approx(1 / (1 + np.exp(-odds)))
