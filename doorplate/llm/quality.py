@@ -51,7 +51,10 @@ class QualityRanker:
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, and ``PASS_MARK`` at the cut. A text without words, null included, scores 0."""
-        odds = _strength(text_features(text), self.weights) + float(logit(PASS_MARK) - self.cut)
+        return self.score_features(text_features(text))
+
+    def score_features(self, features: Column) -> Column:
+        odds = _strength(features, self.weights) + float(logit(PASS_MARK) - self.cut)
         return F.coalesce(1 / (1 + F.exp(-odds)), F.lit(0.0))
 
 
@@ -67,14 +70,25 @@ def fit_ranker(
     Each of at most ``max_labelled`` documents meets ``rivals`` of the other label. The cut is the
     ``reject_share`` quantile of all strengths, by default the quantile that agrees best with the labels.
     Tied documents pass together. Null and contradictory labels are ignored, and a repeated id counts
-    once. Without both labels nothing is learned, and every text with words passes.
+    once. Without both labels, as with an empty table, nothing is learned and every text with words passes.
     """
     described = _described(docs)
-    sample, features = _features_of(described, label_sample(usable_labels(described, labels), max_labelled))
-    good = sample["label"].to_numpy() == 1
-    weights = fit_strengths(*_preferences(features[good], features[~good], rivals))
-    cuts = _Cuts(described, weights)
-    return cuts.best_for(features @ weights, good) if reject_share is None else cuts.at_quantile(reject_share)
+    ranker = _fit_to_labels(described.dropna(subset="features"), labels, reject_share, max_labelled, rivals)
+    release(described)
+    return ranker
+
+
+def fit_and_score(
+    docs: DataFrame,
+    labels: DataFrame,
+    reject_share: float | None = None,
+    max_labelled: int = 20_000,
+    rivals: int = 4,
+) -> DataFrame:
+    """``doc_id``, ``score`` and ``predicted`` of every row under its own ``fit_ranker``, reading the texts once."""
+    described = _described(docs)
+    ranker = _fit_to_labels(described.dropna(subset="features"), labels, reject_share, max_labelled, rivals)
+    return _with_score(described, ranker.score_features(F.col("features"))).drop("features")
 
 
 def fit_ranker_to_pairs(
@@ -84,23 +98,28 @@ def fit_ranker_to_pairs(
 
     A repeated judgement counts once. One with a null or unknown id, or a text without words, is ignored.
     """
-    described, sides = _described(docs), ("winner_id", "loser_id")
+    stored, sides = _described(docs), ("winner_id", "loser_id")
+    described = stored.dropna(subset="features")
     pairs = label_sample(preferences.select(*sides).dropna().distinct(), max_pairs, sides)
     judged, features = _features_of(described, pairs.select(F.explode(F.array(*sides)).alias("doc_id")))
     place = {doc: row for row, doc in enumerate(judged["doc_id"].to_pylist())}
     known = [(place[winner], place[loser]) for winner, loser in pairs.collect() if winner in place and loser in place]
     winners, losers = np.array(known, int).reshape(-1, 2).T
-    return _Cuts(described, fit_strengths(features[winners], features[losers])).at_quantile(reject_share)
+    cuts = _Cuts(described, fit_strengths(features[winners], features[losers]))
+    release(stored)
+    return cuts.at_quantile(reject_share)
 
 
 def score_quality(docs: DataFrame, ranker: QualityRanker) -> DataFrame:
-    """Add ``score``, and ``predicted``: 1 from the pass mark up. Each row is scored by its text alone."""
-    scored = docs.withColumn("score", ranker.score(F.col("text")))
-    return scored.withColumn("predicted", (F.col("score") >= PASS_MARK).cast("int"))
+    """Add, or overwrite, ``score`` and ``predicted``: 1 from the pass mark up.
+
+    Each row is scored by its whole text alone, however long, and no rows give no rows.
+    """
+    return _with_score(docs, ranker.score(F.col("text")))
 
 
 def keep_good(docs: DataFrame, ranker: QualityRanker) -> DataFrame:
-    """The rows that pass, unchanged. Null and empty texts do not."""
+    """The rows that pass, with no column added or changed. Null and empty texts do not."""
     return docs.where(ranker.score(F.col("text")) >= PASS_MARK)
 
 
@@ -119,10 +138,22 @@ def text_features(text: Column) -> Column:
     return over_texts(lambda: _features, "array<double>", text)
 
 
+def _with_score(rows: DataFrame, score: Column) -> DataFrame:
+    return rows.withColumn("score", score).withColumn("predicted", (F.col("score") >= PASS_MARK).cast("int"))
+
+
 def _described(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``features`` of every document that has words."""
-    features = F.explode(F.array(text_features(F.col("text")))).alias("features")
-    return materialise(docs.select("doc_id", features).where("features IS NOT NULL"))
+    return materialise(docs.select("doc_id", text_features(F.col("text")).alias("features")))
+
+
+def _fit_to_labels(
+    described: DataFrame, labels: DataFrame, reject_share: float | None, max_labelled: int, rivals: int
+) -> QualityRanker:
+    sample, features = _features_of(described, label_sample(usable_labels(described, labels), max_labelled))
+    good = sample["label"].to_numpy() == 1
+    weights = fit_strengths(*_preferences(features[good], features[~good], rivals))
+    cuts = _Cuts(described, weights)
+    return cuts.best_for(features @ weights, good) if reject_share is None else cuts.at_quantile(reject_share)
 
 
 def _features_of(described: DataFrame, sample: DataFrame) -> tuple[pa.Table, np.ndarray]:
@@ -190,7 +221,6 @@ class _Cuts:
         self._weights = tuple(weights.tolist())
         step = F.floor(F.asinh(_strength(F.col("features"), self._weights)) * _STEPS)
         steps, counts = np.array(sorted(described.groupBy(step.alias("step")).count().collect()) or [(0, 1)]).T
-        release(described)
         above = np.sinh(steps / _STEPS)
         below = np.concatenate([above[:1] - 2, np.sinh((steps[:-1] + 1) / _STEPS)])
         self._cuts, self._gaps = (below + above) / 2, above - below

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import math
+import unicodedata
 import zlib
 
 import numpy as np
@@ -7,6 +9,7 @@ import pytest
 
 from doorplate.llm import jobs, quality
 from doorplate.session import literal_rows
+from tests.expected import assert_same
 from tests.llm.corpora import cluttered, corpus, odd_rows, prose
 
 
@@ -72,3 +75,38 @@ def test_without_labels_every_text_with_words_passes(spark):
     assert sorted(row.doc_id for row in quality.keep_good(docs, quality.fit_ranker(docs, nothing)).collect()) == [1, 2]
     empty = corpus(spark, [])
     assert quality.score_quality(empty, quality.fit_ranker(empty, nothing)).collect() == []
+
+
+def plain_features(text):
+    words = [word.decode() for word in text.encode().split()]
+    triples = list(zip(words, words[1:], words[2:]))
+
+    def has(word, kinds):
+        return any(unicodedata.category(sign)[0] in kinds for sign in word)
+
+    counts = [
+        sum(min(len(word), 40) for word in words),
+        sum(len(word) < 4 for word in words),
+        sum(len(word) > 25 for word in words),
+        sum(has(set(word) - set(".,;:'\"’()?-"), "PSZC") for word in words),
+        sum(not has(word, "L") for word in words),
+        sum(word.isupper() and len(word) > 1 for word in words),
+        sum(has(word, "N") for word in words),
+        sum(word[-1] in ".?" for word in words),
+        min(text.count("\n"), len(words)),
+        sum(word == following for word, following in zip(words, words[1:])),
+        len(triples) - len(set(triples)),
+    ]
+    return [math.log1p(len(words)), *(count / (len(words) + 10) for count in counts)] if words else None
+
+
+def test_features_and_scores_equal_plain_versions(spark, mixed, texts):
+    docs = mixed[0].select("doc_id", "text").union(corpus(spark, [(1000 + n, texts[n]) for n in range(300)]))
+    ranker = quality.fit_ranker(docs, mixed[1])
+    scored = quality.score_quality(docs.withColumn("features", quality.text_features(docs["text"])), ranker)
+    for row in scored.collect():
+        expected = plain_features(row.text or "")
+        assert row.features == pytest.approx(expected)
+        odds = 7 / 3 * math.exp(math.sumprod(expected, ranker.weights) - ranker.cut) if expected else 0
+        assert row.score == pytest.approx(odds / (1 + odds))
+    assert_same(quality.fit_and_score(docs, mixed[1]), scored.select("doc_id", "score", "predicted"))
