@@ -147,9 +147,9 @@ def document_token_counts(
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality. The labels of held-out documents play no part."""
-    docs = read_documents(spark, data_dir)
-    scored = quality.score_quality(docs, quality_ranker(spark, docs, data_dir))
-    return scored.select("doc_id", in_fold(4, 2).alias("held_out"), "score", "predicted")
+    docs, held_out = read_documents(spark, data_dir), in_fold(4, 2)
+    scored = quality.fit_and_score(docs, _training_labels(spark, data_dir, "quality", held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +161,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    docs = read_documents(spark, data_dir)
-    return pii.find_personal_data(docs, pii.fit_span_model(docs)).select(
+    return pii.fit_and_find(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
         F.sha2(listed(of_kinds(*CERTAIN_KINDS)), 256).alias("base_sha256"),

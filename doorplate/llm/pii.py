@@ -21,18 +21,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from doorplate.llm.pii_rules import LABELERS, RULES, TRAITS, Finder, traits
 from doorplate.llm.regression import fit_logistic, logit, sigmoid
 from doorplate.llm.texts import over_texts, strings
+from doorplate.sources.storage import materialise
 
 ACCEPT_FROM = 0.7
 # Before it sees any data, the model believes that a labeler is right in 16 of 20 votes.
 _PRIOR_RIGHT, _PRIOR_VOTES = 16, 20
 _UNVOTED_CHANCE = 0.1
 _TOLERANCE = 1e-7
+_SPANS = "array<struct<kind: string, start: int, end: int, chance: double>>"
 
 
 @dataclass(frozen=True)
@@ -47,13 +51,30 @@ class SpanModel:
 
 
 def fit_span_model(docs: DataFrame) -> SpanModel:
-    """Learn from the candidates of all texts. A kind without any keeps its prior beliefs."""
-    candidates = over_texts(
-        lambda: _Scanner().evidence,
-        "array<struct<kind: string, votes: array<int>, traits: array<boolean>>>",
-        F.col("text"),
-    )
-    patterns = sorted(docs.select(F.inline(candidates)).groupBy("kind", "votes", "traits").count().collect())
+    """Learn from the candidates of all texts. A kind without any, as in an empty table, keeps its prior beliefs."""
+    return _fit_to_candidates(docs.select(F.inline(_candidates_column())))
+
+
+def fit_and_find(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``spans`` that ``find_personal_data`` gives under the rows' own model, in one scan."""
+    found = materialise(docs.select("doc_id", _candidates_column().alias("candidates")))
+    model = _fit_to_candidates(found.select(F.inline("candidates")))
+
+    def judge(lists: pa.Array) -> pa.Array:
+        spans = [_accepted(model, [_Candidate(**each) for each in listed]) for listed in lists.to_pylist()]
+        return pa.array(spans, span_type)
+
+    span_type = to_arrow_type(DataType.fromDDL(_SPANS))
+    return found.select("doc_id", F.arrow_udf(judge, _SPANS)("candidates").alias("spans"))
+
+
+def _candidates_column() -> Column:
+    fields = "kind: string, start: int, end: int, votes: array<int>, traits: array<boolean>"
+    return over_texts(lambda: _Scanner().candidates, f"array<struct<{fields}>>", F.col("text"))
+
+
+def _fit_to_candidates(candidates: DataFrame) -> SpanModel:
+    patterns = sorted(candidates.dropna(subset="votes").groupBy("kind", "votes", "traits").count().collect())
     accuracies, weights = {}, {}
     for kind in (rule.kind for rule in RULES if not rule.certain):
         rows = [[*row["votes"], *row["traits"], row["count"]] for row in patterns if row["kind"] == kind]
@@ -66,23 +87,18 @@ def fit_span_model(docs: DataFrame) -> SpanModel:
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """Add ``spans``: each with ``kind``, ``start``, ``end`` and ``chance``, in rule order and then by start.
+    """Add, or overwrite, ``spans``: each with ``kind``, ``start``, ``end`` and ``chance``, by rule, then by start.
 
-    Places count code points, and the end is exclusive. A voted span that lies within a certain one is
-    left out. Null and empty texts have no spans. Each row is judged alone, and no rows give no rows.
+    Places count code points, and the end is exclusive. A voted span that lies within a certain one is left out.
+    Null and empty texts have no spans. Each row is judged alone and whole, however long, and no rows give no rows.
     """
-    spans = over_texts(
-        lambda: partial(_Scanner().accepted, model),
-        "array<struct<kind: string, start: int, end: int, chance: double>>",
-        F.col("text"),
-    )
-    return docs.withColumn("spans", spans)
+    return docs.withColumn("spans", over_texts(lambda: partial(_Scanner().accepted, model), _SPANS, F.col("text")))
 
 
 def mask_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Replace each span in ``text`` by its kind, as in ``[EMAIL]``. Overlapping spans get one mask.
 
-    All rows stay, and a text without spans, null and empty included, is unchanged.
+    All rows and other columns stay, and a text without spans, null and empty included, is unchanged.
     """
     masked = over_texts(lambda: partial(_Scanner().masked, model), "string", F.col("text"))
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), masked))
@@ -134,14 +150,11 @@ class _Scanner:
     def __init__(self):
         self._finders = [Finder(rule) for rule in RULES]
 
-    def evidence(self, texts: pa.Array) -> list[list[tuple]]:
-        return [[(c.kind, c.votes, c.traits) for c in found if c.votes] for found in self._candidates(texts)]
+    def candidates(self, texts: pa.Array) -> list[list[_Candidate]]:
+        return list(self._candidates(texts))
 
     def accepted(self, model: SpanModel, texts: pa.Array) -> list[list[tuple]]:
-        def judged(c: _Candidate) -> tuple:
-            return c.kind, c.start, c.end, model.chance(c.kind, c.votes, c.traits) if c.votes else 1.0
-
-        return [[span for span in map(judged, found) if span[-1] >= ACCEPT_FROM] for found in self._candidates(texts)]
+        return [_accepted(model, found) for found in self._candidates(texts)]
 
     def masked(self, model: SpanModel, texts: pa.Array) -> list[str]:
         return [_mask(text, spans) for text, spans in zip(strings(texts), self.accepted(model, texts))]
@@ -165,6 +178,11 @@ def _candidates_of(text: str, finders: list[Finder]) -> Iterator[_Candidate]:
                 yield _Candidate(finder.rule.kind, start, end, finder.votes(text, start, end), traits(text, start, end))
 
 
+def _accepted(model: SpanModel, candidates: list[_Candidate]) -> list[tuple]:
+    judged = ((c.kind, c.start, c.end, model.chance(c.kind, c.votes, c.traits) if c.votes else 1.0) for c in candidates)
+    return [span for span in judged if span[-1] >= ACCEPT_FROM]
+
+
 def _mask(text: str, spans: list[tuple]) -> str:
     parts, done = [], 0
     for kind, start, end, _ in sorted(spans, key=lambda span: (span[1], -span[2])):

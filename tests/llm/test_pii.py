@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from doorplate.llm import jobs, pii
-from doorplate.llm.pii_rules import CERTAIN_KINDS
+from doorplate.llm.pii_rules import CERTAIN_KINDS, RULES, Finder, traits
 from tests.llm.corpora import cluttered, corpus, in_order, odd_rows
 
 VOTED = {
@@ -91,6 +91,26 @@ def test_votes_add_spans_and_leave_harmless_text(spark):
         assert found == ([VOTED[row.text]] if row.text in VOTED else [])
 
 
+def test_added_spans_equal_judging_every_match_of_every_rule_one_by_one(spark):
+    draw, parts = random.Random(1), [*VOTED, *HARMLESS, "+1 202 555 0147", "4111 1111 1111 1111", "é", "\n"]
+    docs = corpus(spark, [(n, " ".join(draw.choices(parts, k=n % 5))) for n in range(600)] + [(None, None)])
+    model, finders = pii.fit_span_model(docs), [Finder(rule) for rule in RULES if not rule.certain]
+
+    def added(text):
+        for finder in finders:
+            for start, end in finder.spans(text):
+                votes, looks = finder.votes(text, start, end), [1, *traits(text, start, end)]
+                features = [*votes, *(x * any(votes) for x in looks), *(x * (not any(votes)) for x in looks)]
+                is_covered = any(first <= start and end <= last for _, first, last in plain_spans(text))
+                if not is_covered and np.dot(features, model.weights[finder.rule.kind]) >= np.log(7 / 3):
+                    yield finder.rule.kind, start, end
+
+    found = pii.find_personal_data(docs, model).collect()
+    assert sum(span.kind not in CERTAIN_KINDS for row in found for span in row.spans) > 400
+    assert all([span[:3] for span in row.spans] == [*plain_spans(row.text), *added(row.text or "")] for row in found)
+    assert in_order(pii.fit_and_find(docs).collect()) == in_order((row.doc_id, row.spans) for row in found)
+
+
 def test_numbers_that_run_together_are_found_by_votes(spark):
     docs = corpus(spark, [(0, "see +1 (202) 555-0147 4111111111111111 there")])
     masked = pii.mask_personal_data(docs, pii.fit_span_model(docs))
