@@ -5,7 +5,7 @@ stretch of the item's length. A shingle weighs one over the number of items that
 a whole benchmark shares counts for little.
 
 1. Each item gets the largest window that still fits, at any offset, into the shortest quote that could pass.
-   Its windows of that size, and of the next smaller one that fits beside an edit, are fingerprinted by SimHash.
+   All its windows of that size are fingerprinted by SimHash, and at its ends smaller ones that fit beside an edit.
 2. One scan fingerprints the windows of all documents, and finds those within a few bits of an item's. A quote
    that is whole or clipped always holds an equal window, and an edited one nearly always a close one.
 3. Every stretch around a hit is measured exactly, by a sliding sum, in time that is linear in its length.
@@ -200,6 +200,7 @@ class _Items:
         windows = (
             window_fingerprints(sized.selectExpr("*", longest), dict.fromkeys(sizes, 1))
             .where("array_contains(sizes, size) AND start + size <= length")
+            .where(f"size = sizes[0] OR least(start, length - size - start) <= {max(WINDOW_STRIDES.values())}")
             .where("size > 1 OR start = longest OR length > width")
             .where(f"{heavy} >= {self._needed}")
         )
