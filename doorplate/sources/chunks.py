@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorplate.errors import MissingInputError, OutputConflictError
-from doorplate.sources.keyed import PART_FOLDERS, KeyedOutput
+from doorplate.sources.keyed import ANY_LAYOUT, KeyedOutput
 from doorplate.sources.outputs import DATA_FILES, SUCCESS, Notes, empty_parquet, notes_in, with_notes, without_notes
 from doorplate.sources.storage import Location, for_each
 
@@ -48,7 +48,7 @@ class ChunkedOutput(KeyedOutput):
     """One folder per chunk, named like ``chunk=007_of_020``. It is finished when it has a ``_SUCCESS`` mark."""
 
     NAME = "chunk={}"
-    _REPLACES = PART_FOLDERS
+    _REPLACES = ANY_LAYOUT
 
     def exists(self) -> bool:
         return self._first() is not None

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.operators.joins import broadcast_if_few
-from doorplate.sources.outputs import Output
+from doorplate.sources.outputs import DATA_FILES, Output
 
-# How the folders of hash chunks and of key ranges are named. Starting an output afresh replaces both.
-PART_FOLDERS = ("chunk=*", "*_from=*")
+# Starting an output afresh replaces an earlier one of plain files, of hash chunks or of key ranges.
+ANY_LAYOUT = (DATA_FILES, "chunk=*", "*_from=*")
 
 
 class KeyedOutput(ABC):

@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -104,7 +104,7 @@ class Output:
 
     def replace(self, frame: DataFrame, by: str | None = None, notes: Notes = None) -> None:
         """Make ``frame`` the whole output, with one part ``<by>=<value>/`` per value of that column, if given."""
-        self.publish(self.stage(frame, by, notes=notes), [f"{by}=*"] if by else [])
+        self.publish(self.stage(frame, by, notes=notes), [DATA_FILES, *([f"{by}=*"] if by else [])])
 
     def replace_parts(self, frame: DataFrame, by: str, parts: Iterable[str], notes: Notes = None) -> None:
         """Make ``frame`` the content of its parts, and empty the other named ones. No other file is touched."""
@@ -134,9 +134,9 @@ class Output:
             for_each(lambda name: create_empty_table(staged / name, schema), empty)
         return staged
 
-    def publish(self, staged: Location, patterns: Iterable[str] = (), marked: bool = True) -> None:
-        """Put a staged write in place of all data files and of the parts that match the ``patterns``."""
-        self._withdraw(self._superseded(staged, DATA_FILES, _UPDATE, *patterns), mark_first=True)
+    def publish(self, staged: Location, patterns: Sequence[str] = (DATA_FILES,), marked: bool = True) -> None:
+        """Put a staged write in place of all that matches the ``patterns``. The mark goes with the data files."""
+        self._withdraw(self._superseded(staged, _UPDATE, *patterns), mark_first=DATA_FILES in patterns)
         self._move_in(staged, marked)
 
     def publish_parts(self, staged: Location) -> None:

@@ -19,18 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorplate.errors import MissingInputError
-from doorplate.sources.keyed import PART_FOLDERS, KeyedOutput
+from doorplate.sources.keyed import ANY_LAYOUT, KeyedOutput
 from doorplate.sources.outputs import Notes, Output, notes_in, with_notes, without_notes
 from doorplate.sources.storage import Location, for_each
 
 LEAST_KEY = -(2**63)
 # A range of over twice this size is divided into ranges of about this size.
 RANGE_BYTES = 64 * 2**20
+_FEWEST_RANGES = 4
 
 
 def even_starts(rows: DataFrame, key: str, ranges: int | None = None) -> list[int]:
-    """The starts of up to so many ranges with about equally many rows; by default one per partition of a scan."""
-    ranges = max(rows.rdd.getNumPartitions(), 1) if ranges is None else ranges
+    """The starts of up to so many ranges with about equally many rows; by default one per task of a scan."""
+    if ranges is None:
+        ranges = max(rows.rdd.getNumPartitions(), _FEWEST_RANGES)
     if ranges < 1:
         raise ValueError(f"The range count must be at least 1, not {ranges}")
     if ranges == 1:
@@ -75,7 +77,7 @@ class RangedOutput(KeyedOutput):
 
     def replace(self, frame: DataFrame, starts: Sequence[int] = (LEAST_KEY,), notes: Notes = None) -> None:
         """Start the output afresh, with the ranges that ``even_starts`` gives."""
-        self.output.publish(self._stage(frame, starts, notes), PART_FOLDERS)
+        self.output.publish(self._stage(frame, starts, notes), ANY_LAYOUT)
         self._schema = with_notes(frame, notes).schema
 
     def rewrite(self, frame: DataFrame, parts: Sequence[int], notes: Notes = None) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doorplate.operators.joins import union_all
 from doorplate.session import concurrently, literal_rows
-from doorplate.sources.outputs import Output, create_empty_table
+from doorplate.sources.outputs import DATA_FILES, Output, create_empty_table
 from doorplate.sources.storage import for_each
 
 _AUTHORITY = "authority string"
@@ -35,7 +35,7 @@ def write_packages(tables: Mapping[str, DataFrame], output: Output) -> None:
 
     filled = concurrently(output.spark, write, tables)
     for_each(assemble, set().union(*filled.values()))
-    output.publish(staged, ["authority=*"])
+    output.publish(staged, [DATA_FILES, "authority=*"])
 
 
 def count_package_rows(output: Output, tables: Iterable[str]) -> DataFrame:

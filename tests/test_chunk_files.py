@@ -22,7 +22,7 @@ def test_the_pattern_matches_exactly_the_last_run_when_resumed_and_forced(
 ):
     session_settings({"spark.sql.files.maxRecordsPerFile": "50"})
     out, expected = tmp_path / "out", stated(connect(awkward_dir), "build_flatfile")
-    write_files(out, {"notes.txt": "keep"})
+    write_files(out, {"notes.txt": "keep", "part-1.txt": "keep"})
     rows = publishing.deliver_chunk_files(spark, awkward_dir, str(out), chunks=5)
     assert_same(rows.drop("file_name"), expected)
     placed = rows.select("uprn", "file_name").distinct().collect()
@@ -42,7 +42,7 @@ def test_the_pattern_matches_exactly_the_last_run_when_resumed_and_forced(
     with pytest.raises(OutputConflictError, match="5 chunks"):
         publishing.deliver_chunk_files(spark, awkward_dir, str(out), chunks=2)
     rows = publishing.deliver_chunk_files(spark, awkward_dir, str(out), chunks=2, force=True)
-    assert sorted(path.name for path in out.glob("[!_.]*") if path.is_file()) == [*names(2), "notes.txt"]
+    assert sorted(path.name for path in out.glob("[!_.]*") if path.is_file()) == [*names(2), "notes.txt", "part-1.txt"]
     for path in out.glob(CHUNK_PATTERN):
         shutil.copy(path, tmp_path)
     assert_same(rows.drop("file_name"), by_pattern(tmp_path))
