@@ -8,8 +8,12 @@ jobs return digests in place of texts and token ids; the operators that they cal
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +34,8 @@ from doorplate.llm import (
     whitening,
 )
 from doorplate.llm.pii_rules import CERTAIN_KINDS
-from doorplate.llm.vectors import is_usable, usual_length
-from doorplate.sources.storage import Location
+from doorplate.llm.vectors import as_matrix, is_usable, usual_length
+from doorplate.sources.storage import Location, materialise
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -82,6 +86,7 @@ WHERE NOT n.same AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score
 QUALIFY rank <= 10
 """
 
+# DuckDB has no CRC-32, so this also reads a table "folds" of doc_id and held_out.
 UNIGRAM_SCORES_SQL = r"""
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
@@ -241,18 +246,15 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 32
     """
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     length = usual_length(vectors)
-    coded = vectors.where(is_usable(length)).selectExpr(
-        "vec_id", "transform(embedding, c -> try_add(floor(64 * double(c)), 1000000)) AS embedding"
-    )
+    codes = F.expr("transform(embedding, c -> try_add(floor(64 * double(c)), 1000000))")
+    coded = materialise(vectors.where(is_usable(length)).select("vec_id", codes.alias("embedding")))
     fitted = whitening.fit_whitening(coded, components)
     entries = coded.where(is_usable(length)).selectExpr("posexplode(embedding) AS (place, x)")
     sums = sorted(entries.groupBy("place").agg(F.try_sum("x")).collect())
-    gap = f"try_subtract(try_multiply({fitted.rows}L, x), total)"
-    squares = f"zip_with(embedding, sums, (x, total) -> try_multiply({gap}, {gap}))"
+    deviation = _exact_deviation(fitted.rows, [total for _, total in sums])
     return (
         whitening.whiten(coded, fitted)
-        .withColumn("sums", F.lit([total for _, total in sums]).cast("array<bigint>"))
-        .selectExpr("vec_id", "whitened", f"aggregate({squares}, 0L, (sum, x) -> try_add(sum, x)) AS deviation")
+        .select("vec_id", "whitened", deviation(F.when(is_usable(length), F.col("embedding"))).alias("deviation"))
         .selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, value)")
         .select(
             "vec_id",
@@ -266,6 +268,22 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 32
     )
 
 
+def _exact_deviation(n: int, sums: list[int | None]) -> Callable[[Column], Column]:
+    """For integer vectors, the sum of the squares of ``n * x - sums``; null if that does not fit 64 bits."""
+
+    def deviation(vectors: pa.Array) -> pa.Array:
+        filled = vectors.drop_null()
+        if None in sums or not len(filled):
+            return pa.nulls(len(vectors), pa.int64())
+        means, remainders = np.divmod(sums, n)
+        offsets = as_matrix(filled) - means
+        exact, roughly = (((factor * offsets - remainders) ** 2).sum(axis=1) for factor in (n, float(n)))
+        values = pa.array(exact, mask=(roughly > 1.5 * 2**63) | (exact < 0))
+        return pc.replace_with_mask(pa.nulls(len(vectors), pa.int64()), vectors.is_valid(), values)
+
+    return F.arrow_udf(deviation, "bigint")
+
+
 def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: Column) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", f"{column} AS label")
 

@@ -7,7 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FINITE = "forall(embedding, x -> ifnull(abs(double(x)) < double('inf'), false))"
+_NUMBERS = "cast(embedding AS array<double>)"
+# Unlike a lambda, these functions are compiled. The first gives null, and so not true, if an entry is null.
+_FINITE = (
+    f"NOT array_contains({_NUMBERS}, double('nan'))"
+    f" AND greatest(array_max({_NUMBERS}), -array_min({_NUMBERS})) < double('inf')"
+)
 
 
 def is_usable(length: int) -> Column:

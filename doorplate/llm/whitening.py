@@ -27,7 +27,7 @@ from doorplate.llm.texts import running_total
 from doorplate.llm.vectors import as_matrix, directions, is_usable, usual_length
 from doorplate.sources.storage import materialise, release
 
-_BLOCK_NUMBERS = 2**17
+_BLOCK_NUMBERS = 2**16
 _CONVERGED = 1e-14
 _NEGLIGIBLE = 1e-13
 
@@ -74,7 +74,7 @@ def fit_whitening(vectors: DataFrame, components: int = 32, seed: int = 0) -> Wh
     """
     length = usual_length(vectors)
     usable = vectors.where(is_usable(length)).select(F.col("embedding").cast("array<double>"))
-    stored = materialise(usable.mapInArrow(_packed, "type string, numbers binary"))
+    stored = materialise(usable.mapInArrow(_packed, "origin double, type string, numbers binary"))
     blocks = stored.coalesce(vectors.sparkSession.sparkContext.defaultParallelism)
     try:
         return _fit(partial(_sum_over, blocks, length), length, components, np.random.default_rng(seed))
@@ -145,11 +145,12 @@ def _has_converged(small: np.ndarray, beta: float, wanted: int, unseen_energy: f
 
 
 def _fit(total: Callable[..., np.ndarray], length: int, wanted: int, draw: np.random.Generator) -> Whitening:
-    counted = total(lambda rows: np.append(len(rows), rows.sum(axis=0))) + np.zeros(1 + length)
+    zero = np.zeros(length)
+    counted = total(Centre(zero, zero), lambda rows: np.append(len(rows), rows.sum(axis=0))) + np.zeros(1 + length)
     count = max(counted[0], 1)
     rough = counted[1:] / count
-    centre = Centre(rough, total(lambda rows: (rows - rough).sum(axis=0)) / count)
-    variance = float(np.sum(total(lambda rows: np.sum(centre(rows) ** 2)))) / count
+    centre = Centre(rough, total(Centre(rough, zero), lambda rows: rows.sum(axis=0)) / count)
+    variance = float(total(centre, lambda rows: np.sum(rows**2))[0]) / count
     if not 0 < variance < np.inf:
         return Whitening(int(counted[0]), centre, np.empty((0, length)), np.empty(0), variance, 0.0)
 
@@ -157,7 +158,7 @@ def _fit(total: Callable[..., np.ndarray], length: int, wanted: int, draw: np.ra
     scale, damping = np.sqrt(count * variance), 0.01 / length
 
     def products(recipe: np.ndarray) -> tuple[float, np.ndarray]:
-        summed = total(partial(_both_products, centre, recipe / scale))
+        summed = total(centre, partial(_both_products, recipe / scale))
         return summed[0] + damping * recipe @ recipe, summed[1:] / scale + damping * recipe
 
     small, basis = bidiagonalise(products, length, wanted, 1 + damping * length, draw)
@@ -166,40 +167,54 @@ def _fit(total: Callable[..., np.ndarray], length: int, wanted: int, draw: np.ra
     deviations = np.sqrt(variance * shares[shares > _NEGLIGIBLE])
     components = rotation[: len(deviations)] @ basis
     components *= np.sign(np.take_along_axis(components, np.abs(components).argmax(axis=1)[:, None], 1))
-    moments = total(partial(_moments, centre, components.T / deviations)).reshape(-1, len(deviations)) / count
+    moments = total(centre, partial(_moments, components.T / deviations)).reshape(-1, len(deviations)) / count
     error = np.abs(moments[1:] - np.outer(moments[0], moments[0]) - np.eye(len(deviations))).max()
     return Whitening(int(count), centre, components, deviations, variance, float(error))
 
 
-def _both_products(centre: Centre, recipe: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    centred = centre(rows)
+def _both_products(recipe: np.ndarray, centred: np.ndarray) -> np.ndarray:
     u = centred @ recipe
     return np.append(u @ u, u @ centred)
 
 
-def _moments(centre: Centre, projection: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    whitened = centre(rows) @ projection
+def _moments(projection: np.ndarray, centred: np.ndarray) -> np.ndarray:
+    whitened = centred @ projection
     return np.vstack([whitened.sum(axis=0), whitened.T @ whitened])
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows as blocks of bytes, which are many times cheaper to scan than arrays. No digit is lost."""
+    """Rows as blocks of bytes, which are many times cheaper to scan than arrays."""
     for batch in filter(len, batches):
         matrix = as_matrix(batch["embedding"])
         for block in np.array_split(matrix, min(1 + matrix.size // _BLOCK_NUMBERS, len(matrix))):
-            with np.errstate(over="ignore"):
-                narrow = block.astype(np.float32)
-            block = narrow if np.array_equal(narrow, block) else block
-            yield pa.record_batch({"type": [block.dtype.str], "numbers": [block.tobytes()]})
+            origin, numbers = _narrowest(block)
+            yield pa.record_batch({"origin": [origin], "type": [numbers.dtype.str], "numbers": [numbers.tobytes()]})
 
 
-def _sum_over(blocks: DataFrame, length: int, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The flattened sum of a term of each block of rows. Every task returns one partial sum."""
+def _narrowest(block: np.ndarray) -> tuple[float, np.ndarray]:
+    """An origin, and the numbers from there in the fewest bytes that lose no digit."""
+    least = float(block.min())
+    with np.errstate(over="ignore", invalid="ignore"):
+        for origin, kind in [(least, np.uint8), (least, np.uint16), (0.0, np.float32)]:
+            if np.array_equal((numbers := (block - origin).astype(kind)).astype(float) + origin, block):
+                return origin, numbers
+    return 0.0, block
+
+
+def _centred(centre: Centre, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The rows of each block less the centre, always in the same memory."""
+    room = np.empty((_BLOCK_NUMBERS // length + 1, length))
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        numbers = np.frombuffer(block["numbers"], block["type"]).reshape(-1, length)
+        rows = np.subtract(numbers, centre.rough - block["origin"], out=room[: len(numbers)])
+        yield np.subtract(rows, centre.rest, out=rows)
+
+
+def _sum_over(blocks: DataFrame, length: int, centre: Centre, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The flattened sum of a term of each block of centred rows. Every task returns one partial sum."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stored = (block for batch in batches for block in zip(batch["type"].to_pylist(), batch["numbers"]))
-        matrices = (np.frombuffer(numbers.as_buffer(), kind).reshape(-1, length) for kind, numbers in stored)
-        summed = sum((np.ravel(term(matrix.astype(float))) for matrix in matrices), np.zeros(1))
+        summed = sum((np.ravel(term(rows)) for rows in _centred(centre, length, batches)), np.zeros(1))
         yield pa.record_batch({"sum": [summed.tobytes()]})
 
     partial_sums = blocks.mapInArrow(add_up, "sum binary").collect()

@@ -79,3 +79,10 @@ def test_no_variance_gives_no_components(spark, tmp_path, vectors):
     assert [row.whitened for row in whiten(rows, fit_whitening(rows)).collect()] == [v and [] for v in vectors]
     rows.write.parquet(f"{tmp_path}/embeddings.parquet")
     assert jobs.whitened_embeddings(spark, str(tmp_path)).collect() == []
+
+
+def test_the_job_drops_unusable_vectors_and_gives_no_deviation_that_overflows(spark, tmp_path):
+    vectors = [[0.0, 1 / 64], [1e9, 0.0], [-1e9, -1 / 64], None, [1.0, None], [float("nan"), 0.0], [1e300, 0.0]]
+    table(spark, vectors).write.parquet(f"{tmp_path}/embeddings.parquet")
+    rows = jobs.whitened_embeddings(spark, str(tmp_path)).select("vec_id", "n", "deviation").distinct()
+    assert sorted(rows.collect()) == [(0, 3, 9), (1, 3, None), (2, 3, None)]
