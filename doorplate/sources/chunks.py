@@ -133,9 +133,10 @@ class ChunkFiles(ChunkedOutput):
 
     def read_by_pattern(self, name_column: str) -> DataFrame:
         """What a reader finds who knows only the pattern, with the name of each row's file."""
-        if not self.exists():
-            raise MissingInputError(f"No file in {self.output.root} matches {self.NAME.format('*')}")
-        found = self._load([self.NAME.format("*")], without_notes(self._load([self._first()]).schema))
+        root, pattern = self.output.root, self.NAME.format("*")
+        if not (files := [name for name in root.names(pattern) if not (root / name).is_folder()]):
+            raise MissingInputError(f"No file in {root} matches {pattern}")
+        found = self._load(files, without_notes(self._load(files[:1]).schema))
         return found.selectExpr("*", f"_metadata.file_name AS {name_column}")
 
     def _is_whole(self, name: str) -> bool:
