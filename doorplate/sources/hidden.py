@@ -39,7 +39,7 @@ class HiddenVolumes(DataSource):
 
     An offset names every such file taken so far, with its size. A batch is the difference of two offsets, so
     the stream's checkpoint alone makes each file count once, whatever its name, age or order of arrival. As
-    with Spark's own source, a file must land whole. A name is forgotten if its file is gone at a restart.
+    with Spark's own source, a file must land whole, and is not taken again if it is removed and lands anew.
     """
 
     @classmethod
@@ -77,6 +77,8 @@ class _HiddenVolumeReader(DataSourceStreamReader):
         return dict(sorted(self._seen.items()))
 
     def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[_Stretch]:
+        # A restarted reader learns only here of files that are gone. The next offset names them, with nothing to read.
+        self._seen = dict.fromkeys(start, 0) | end | self._seen
         blocks = {name: range(0, size, BLOCK_BYTES) for name, size in end.items() if name not in start}
         return [
             _Stretch(name, end[name], starts[first : first + _BLOCKS_PER_TASK])

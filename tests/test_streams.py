@@ -211,6 +211,25 @@ def test_volumes_that_land_in_a_folder_are_split_once(spark, tmp_path, stop_afte
         assert_rows(counts.where("rows_written > 0"), [("blpu", landed, landed)])
 
 
+def test_a_hidden_volume_that_is_gone_at_a_restart_is_not_taken_again(spark, tmp_path):
+    landing, taken = tmp_path / "in", []
+    landing.mkdir()
+    for names in (["_b.csv"], ["_a.csv", "_b.csv", "_c.csv"]):
+        writer = stream_volumes(spark, str(landing)).writeStream.trigger(processingTime="100 milliseconds")
+        writer = writer.foreachBatch(lambda batch, _: taken.extend(row.line for row in batch.collect()))
+        query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+        try:
+            for name in names:
+                write_files(landing, {"landing": name})
+                (landing / "landing").rename(landing / name)
+                for _ in range(2):
+                    query.processAllAvailable()
+        finally:
+            query.stop()
+        (landing / "_b.csv").unlink()
+    assert taken == ["_b.csv", "_a.csv", "_c.csv"]
+
+
 def test_a_running_split_takes_hidden_names_once_across_a_restart(spark, tmp_path, new_run):
     landing, landed = write_files(tmp_path / "in", {"notes.txt": ""}), []
     for names in (["_b.csv", "a.csv"], ["_a.csv"]):
