@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any, TypeVar
 
@@ -26,6 +27,7 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -65,6 +67,22 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees a query's shuffle files when it ends, unless the session says otherwise.
+
+    They would last until some later garbage collection, so that work in waves would hold the disk of all waves.
+    """
+    is_unset = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    try:
+        if is_unset:
+            spark.conf.set(_SHUFFLE_CLEANUP, True)
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
