@@ -100,20 +100,34 @@ def _narrow(stretches: DataFrame, lengths: Sequence[int], window: int) -> tuple[
 
 
 def _cuts(stretches: DataFrame, window: int) -> DataFrame:
-    """The last level: each window belongs to the least id that has it, and all others cut it."""
-    owned = (
-        stretches.mapInArrow(partial(_whole_windows, window), "doc bigint, high bigint, low bigint")
-        .groupBy("high", "low")
-        .agg(F.min("doc").alias("doc"))
-        .groupBy("doc")
-        .agg(F.collect_list("high").alias("owned"))
-    )
-    return (
-        stretches.groupBy(*ROW_KEY)
-        .agg(F.expr("collect_set(struct(start, text)) AS stretches"))
-        .join(owned, "doc", "left")
-        .mapInArrow(partial(_unowned_ranges, window), f"doc bigint, text_hash bigint, cuts {_RANGES}")
-    )
+    """The last level: each window belongs to the least id that has it, and all others cut it.
+
+    An id of one text gets its windows straight from that count. Texts that share an id, as all with a null id
+    do, look each of their windows up instead. So no row ever lists more windows than its own text has.
+    """
+    owners = _windows(stretches, window, ["doc"]).groupBy("high", "low").agg(F.min("doc").alias("doc"))
+    texts_by_id = stretches.groupBy("doc").agg(F.expr("min(text_hash) < max(text_hash) AS several"))
+    shared_ids, count = materialise_measured(texts_by_id.where("several").select("doc"))
+    if count:
+        by_id = partial(lookup, table=broadcast_if_few(shared_ids, count), keys="doc")
+        sharing = by_id(stretches, how="left_semi").distinct()
+        looked_up = lookup(_windows(sharing, window, ROW_KEY), owners, ["high", "low", "doc"], "left_semi")
+        rows = _with_owned(by_id(stretches, how="left_anti"), by_id(owners, how="left_anti"), ["doc"])
+        rows = rows.unionByName(_with_owned(sharing, looked_up, ROW_KEY))
+    else:
+        rows = _with_owned(stretches, owners, ["doc"])
+    return rows.mapInArrow(partial(_unowned_ranges, window), f"doc bigint, text_hash bigint, cuts {_RANGES}")
+
+
+def _windows(stretches: DataFrame, window: int, key: Sequence[str]) -> DataFrame:
+    schema = ", ".join(f"{name} bigint" for name in [*key, "high", "low"])
+    return stretches.mapInArrow(partial(_whole_windows, window, key), schema)
+
+
+def _with_owned(stretches: DataFrame, windows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per text with its ``stretches``, and as ``owned`` the windows under its ``key``."""
+    texts = stretches.groupBy(*ROW_KEY).agg(F.expr("collect_set(struct(start, text)) AS stretches"))
+    return texts.join(windows.groupBy(*key).agg(F.collect_list("high").alias("owned")), list(key), "left")
 
 
 def _word_hashes(words: Words) -> np.ndarray:
@@ -180,11 +194,12 @@ def _witnesses(
         )
 
 
-def _whole_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_windows(window: int, key: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, words in _sliced(batches):
         starts, owners = _window_starts(words, window)
         high, low = _doubled(_word_hashes(words), window, _mix).view(np.int64)
-        yield pa.record_batch({"doc": batch["doc"].take(owners), "high": high[starts], "low": low[starts]})
+        named = {name: batch[name].take(owners) for name in key}
+        yield pa.record_batch({**named, "high": high[starts], "low": low[starts]})
 
 
 def _unowned_ranges(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ import random
 import duckdb
 import pytest
 
-from doorplate.llm import jobs
+from doorplate.llm import jobs, substrings
 from doorplate.llm.substrings import remove_repeated_passages
 from doorplate.operators import joins
 from tests.llm.corpora import cluttered, corpus, in_order, odd_rows, prose
@@ -52,6 +52,14 @@ def test_tiny_vocabularies_without_broadcasts(spark, monkeypatch, session_settin
     assert_like_brute_force(spark, rows, window, first_length)
 
 
+def test_texts_that_share_an_id_never_gather_each_others_windows(spark, monkeypatch):
+    with_owned, listed = substrings._with_owned, []
+    monkeypatch.setattr(substrings, "_with_owned", lambda *given: listed.append(with_owned(*given)) or listed[-1])
+    rows = [(doc, prose(n, 60)) for n in range(40) for doc in (0, n + 1, None)]
+    assert_like_brute_force(spark, [*rows, *[(0, prose(0, 60))] * 30, (50, prose(99, 60)), (None, prose(99, 60))], 50, 50)
+    assert [rows.selectExpr("max(size(owned))").first()[0] for rows in listed] == [11, 11]
+
+
 def test_kept_words_keep_their_spacing(spark):
     cut = remove_repeated_passages(corpus(spark, [(1, "x y z"), (2, " a\n\nb x  y\tz c\n")]), 3)
     assert cut.where("doc_id = 2").first().text == " a\n\nb c\n"
