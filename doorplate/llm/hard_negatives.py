@@ -7,8 +7,8 @@ bound falls below the worst score that it would still take. Clusters thus decide
 
 Candidates are cut into shards and anchors into blocks of neighbouring clusters, and a task holds one of each.
 Both are cut by row, so a huge label or a huge group of copies is spread evenly. Shards are visited in waves
-that grow eightfold. Each wave starts from the scores that the earlier ones reached, so its walks end sooner
-and it returns only improvements.
+that grow eightfold, until one shuffles a few times the table's rows; only one wave is on disk at a time. Each
+starts from the scores that the earlier ones reached, so its walks end sooner and it returns only improvements.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from doorplate.llm.texts import running_total
 from doorplate.llm.vectors import as_matrix, directions, is_usable, usual_length
-from doorplate.session import literal_rows, task_count
+from doorplate.session import literal_rows, short_lived_shuffles, task_count
 from doorplate.sources.storage import materialise, materialise_measured, release
 
 _FOUND = "node bigint, band bigint, other_node bigint, other_id bigint, score bigint"
@@ -45,6 +45,8 @@ class SearchPlan:
     # A task holds about this many vector entries of candidates, and as many of anchors.
     tile_numbers: int = 2**23
     anchors_per_cluster: int = 32
+    # Waves stop growing when they shuffle this many rows for each row of the table.
+    copies_per_wave: int = 4
     # The centres are fitted to a sample of this many anchors. Every anchor is then assigned to one.
     sample_rows: int = 8192
     most_clusters: int = 1024
@@ -116,6 +118,9 @@ class _Search:
         self._rows = rows.withColumn("vector", F.col("vector").cast(f"array<{narrowest}>"))
         self._plan, self._tile_rows = plan, max(plan.tile_numbers // length, 1)
         self._shards = max(ceil(count / self._tile_rows), _WAVE_GROWTH)
+        self._blocks = max(ceil(self._anchor_count / self._tile_rows), 1)
+        rows_per_shard = max(self._anchor_count + self._blocks * count // self._shards, 1)
+        self._widest_wave = max(plan.copies_per_wave * count // rows_per_shard, _WAVE_GROWTH)
 
     def anchors(self) -> DataFrame:
         """The anchors with their ``cluster`` and ``block``. A cluster that is larger than a block spans several."""
@@ -142,20 +147,20 @@ class _Search:
         """For each anchor and each ``band`` between its ``lows`` and ``highs``, the first rows with their ``rank``."""
         rank = F.expr("row_number() OVER (PARTITION BY node, band ORDER BY score DESC, other_id, other_node)")
         best = None
-        for wave in _waves(self._shards):
+        for wave in _waves(self._shards, self._widest_wave):
             found = self._walk_shards(anchors if best is None else _raised(anchors, best, keep), wave, keep, same_label)
             pooled = found if best is None else found.unionByName(best.drop("rank"))
-            best, earlier = materialise(pooled.withColumn("rank", rank).where(f"rank <= {keep}")), best
+            with short_lived_shuffles(anchors.sparkSession):
+                best, earlier = materialise(pooled.withColumn("rank", rank).where(f"rank <= {keep}")), best
             release(earlier)
         return best
 
     def _walk_shards(self, anchors: DataFrame, wave: range, keep: int, same_label: bool) -> DataFrame:
-        last_block = max(self._anchor_count - 1, 0) // self._tile_rows
         walkers = anchors.selectExpr("*", f"explode(sequence({wave[0]}, {wave[-1]})) AS shard")
         candidates = (
             self._rows.selectExpr("node", "id", "label", "vector", f"pmod(hash(node), {self._shards}) AS shard")
             .where(F.col("shard").between(wave[0], wave[-1]))
-            .selectExpr("*", f"explode(sequence(0, {last_block})) AS block")
+            .selectExpr("*", f"explode(sequence(0, {self._blocks - 1})) AS block")
         )
         tasks = task_count(anchors.sparkSession)
         left, right = (
@@ -167,10 +172,10 @@ class _Search:
         return left.cogroup(right).applyInArrow(lambda block, shard: _walk_tile(block, shard, keep, same_label), _FOUND)
 
 
-def _waves(shards: int) -> Iterator[range]:
+def _waves(shards: int, widest: int) -> Iterator[range]:
     start = 0
     while start < shards:
-        yield (wave := range(start, min(max(start, 1) * _WAVE_GROWTH, shards)))
+        yield (wave := range(start, min(max(start, 1) * _WAVE_GROWTH, start + widest, shards)))
         start = wave.stop
 
 

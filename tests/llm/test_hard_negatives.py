@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from doorplate.llm import jobs
+from doorplate.llm import hard_negatives, jobs
 from doorplate.llm.hard_negatives import Points, SearchPlan, mine_hard_negatives, shared_list, walk
 from doorplate.session import literal_rows
 from tests.expected import assert_rows, assert_same, connect
@@ -46,6 +46,12 @@ def test_ties_copies_and_a_hot_label_over_many_blocks_and_waves_equal_brute_forc
     assert_rows(mined, brute_force(rows, lambda name: name % 15 == 0))
 
 
+def test_waves_stop_growing_and_visit_every_shard_once():
+    waves = list(hard_negatives._waves(600, widest=200))
+    assert list(map(len, waves)) == [8, 56, 200, 200, 136]
+    assert [shard for wave in waves for shard in wave] == list(range(600))
+
+
 def test_odd_rows(spark):
     taking_part = [(1, [1.0, 0.5], 0)] * 2 + [(2, [0.0, 0.0], 0), (3, [-1.0, 0.0], 0), (-4, [0.7, 0.1], 1)]
     taking_part += [(5, [0.0, 0.0], 2), (6, [4e6 + 0.01, 0.3], 3), (7, [4e6 + 0.02, 0.1], 3), (8, [2e6 + 0.01, 0.7], 4)]
