@@ -9,14 +9,15 @@ Embeddings often share a direction, and would then all fill the same few lists.
 describing them. Near pairs look less alike after that, and the index is shaped to keep its recall all the same.
 A list that is long even so is split by the next pivot that a pair shares, which loses no candidate.
 
-Lists are compared in tiles of bounded size, which return counts and a spanning forest, never pairs.
+Lists hold narrow postings, not vectors, and are searched in tiles of bounded size. A tile asks for the vectors of
+only those candidates that their postings cannot rule out. It then returns counts and a spanning forest, never pairs.
 Equal vectors are compared once. A large, tight cluster is not compared with itself at all: vectors
 within half the threshold angle of one centre are all linked, by the triangle inequality.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -27,18 +28,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from doorplate.llm.postings import PostingFormat
 from doorplate.llm.texts import running_total
 from doorplate.llm.vectors import directions
 from doorplate.operators.graphs import connected_components, least_reachable
 from doorplate.operators.joins import broadcast_if_few, lookup
-from doorplate.session import task_count
-from doorplate.sources.storage import materialise, materialise_measured
+from doorplate.session import short_lived_shuffles, task_count
+from doorplate.sources.storage import materialise, materialise_measured, release
 
 _USABLE = "exists(embedding, x -> x != 0) AND forall(embedding, x -> ifnull(abs(x) < double('inf'), false))"
 _DIGEST = "struct(xxhash64(embedding) AS high, xxhash64(1, embedding) AS low) AS digest"
+_TILE = ("list", "sublist", "left", "right")
+_SEAT = (*_TILE, "cell", "node")
 _NO_CORE = _WHOLE_LIST = -1
 _FEWEST_PIVOTS, _MOST_PIVOTS = 256, 32_768
 _NUMBERS_AT_ONCE = 2**22
@@ -92,33 +96,13 @@ def link_near_duplicates(
     links like any other but is never kept. No rows give no rows, and other columns are ignored.
     """
     rows = vectors.selectExpr("vec_id", f"IF({_USABLE}, embedding, NULL) AS embedding")
-    distinct, count = materialise_measured(
-        rows.dropna(subset="embedding")
-        .groupBy("embedding")
-        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
-        .selectExpr("monotonically_increasing_id() AS node", _DIGEST, "*")
-    )
-    landmarks = _landmarks(distinct, count, threshold, index)
-    spread = min((1 - mean @ mean for _, mean in landmarks.values()), default=1)
-    shape = index.shape(count, 1 - (1 - threshold) / spread)
-    described = materialise(
-        distinct.select("node", "copies", "embedding")
-        .repartition(task_count(vectors.sparkSession), "node")
-        .mapInArrow(
-            partial(_describe, shape, index.seed, vectors.sparkSession.sparkContext.broadcast(landmarks), threshold),
-            f"node bigint, copies bigint, embedding {rows.schema['embedding'].dataType.simpleString()},"
-            " pivots array<bigint>, core int",
-        )
-    )
-    compared = materialise(
-        _tiles(described, shape, index.tile_rows)
-        .groupBy("list", "sublist", "left", "right")
-        .applyInArrow(lambda tile: _compare(tile, shape, threshold), "node bigint, links bigint, root bigint")
-    )
+    with short_lived_shuffles(vectors.sparkSession):
+        described, shape = _described(rows, threshold, index)
+        compared = _verified(*_retrieved(described, shape, threshold, index.tile_rows), described, shape, threshold)
     found = compared.unionByName(_core_links(described))
     groups = connected_components(found.selectExpr("node AS a", "root AS b"))
     nodes = materialise(
-        distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        described.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(groups, "node", "left")
         .selectExpr(
             "digest", "least_id", "copies - 1 + ifnull(links, 0) AS n_links", "ifnull(component, node) AS group"
@@ -132,6 +116,51 @@ def link_near_duplicates(
     )
 
 
+def _described(rows: DataFrame, threshold: float, index: PivotIndex) -> tuple[DataFrame, Shape]:
+    """Each distinct usable vector as a ``node`` with its description, and the shape of the index."""
+    distinct, count = materialise_measured(
+        rows.dropna(subset="embedding")
+        .groupBy("embedding")
+        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
+        .selectExpr("monotonically_increasing_id() AS node", _DIGEST, "*")
+    )
+    landmarks = _landmarks(distinct, count, threshold, index)
+    spread = min((1 - mean @ mean for _, mean in landmarks.values()), default=1)
+    shape = index.shape(count, 1 - (1 - threshold) / spread)
+    described = materialise(
+        distinct.repartition(task_count(rows.sparkSession), "node").mapInArrow(
+            partial(_describe, shape, index.seed, rows.sparkSession.sparkContext.broadcast(landmarks), threshold),
+            f"{distinct.schema.toDDL()}, pivots array<bigint>, core int, posting binary",
+        )
+    )
+    release(distinct)
+    return described, shape
+
+
+def _retrieved(described: DataFrame, shape: Shape, threshold: float, tile_rows: int) -> tuple[DataFrame, int]:
+    """The seats of all vectors that have a candidate in a tile, once each however many they have, and their number."""
+
+    def seats(tile: pa.Table) -> pa.Table:
+        return tile.select(_SEAT).take(np.unique(_candidates(tile, shape, threshold)))
+
+    tiles = _by_tile(_tiles(described, shape, tile_rows))
+    return materialise_measured(tiles.applyInArrow(seats, ", ".join(f"{name} bigint" for name in _SEAT)))
+
+
+def _verified(seats: DataFrame, count: int, described: DataFrame, shape: Shape, threshold: float) -> DataFrame:
+    """Bring the vectors to their seats, and compare the candidates of each tile exactly."""
+    vectors = described.select("node", "copies", "embedding", "posting")
+    tiles = _by_tile(vectors.join(broadcast_if_few(seats, count * len(_SEAT)), "node"))
+    schema = "node bigint, links bigint, root bigint"
+    compared = materialise(tiles.applyInArrow(lambda tile: _compare(tile, shape, threshold), schema))
+    release(seats)
+    return compared
+
+
+def _by_tile(seated: DataFrame) -> GroupedData:
+    return seated.repartition(task_count(seated.sparkSession), *_TILE).groupBy(*_TILE)
+
+
 def _unit_vectors(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length among the vectors, their rows and a matrix of their directions."""
     lengths = embeddings.value_lengths().to_numpy()
@@ -175,7 +204,7 @@ def _landmarks(
 def _describe(
     shape: Shape, seed: int, landmarks: Broadcast, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add each vector's nearest ``pivots`` in order, and the ``core`` of a cluster that it lies in."""
+    """Add each vector's nearest ``pivots`` in order, the ``core`` of a cluster that it lies in, and its ``posting``."""
     half_angle = sqrt((1 + threshold) / 2) + 1e-9
     points, pivots = np.empty((0, 0)), shape.pivots
     for batch in batches:
@@ -196,8 +225,9 @@ def _describe(
                     core = np.where(closeness.max(axis=1) >= half_angle, closeness.argmax(axis=1), core)
                 bounds = running_total(np.full(len(rows), shape.described_by))
                 lists = pa.ListArray.from_arrays(bounds, nearest.ravel() + length * pivots)
-                described = batch.take(rows).append_column("pivots", lists)
-                yield described.append_column("core", pa.array(core, pa.int32()))
+                postings = PostingFormat(length, pivots, shape.described_by).encode(units - mean, nearest)
+                columns = [*batch.take(rows).columns, lists, pa.array(core, pa.int32()), postings]
+                yield pa.record_batch(columns, [*batch.column_names, "pivots", "core", "posting"])
 
 
 def _postings(described: DataFrame, shape: Shape, tile_rows: int) -> DataFrame:
@@ -215,7 +245,7 @@ def _postings(described: DataFrame, shape: Shape, tile_rows: int) -> DataFrame:
 
 
 def _tiles(described: DataFrame, shape: Shape, tile_rows: int) -> DataFrame:
-    """Cut each list into cells by core and shard, and send a vector to its cell's tile with every other."""
+    """Cut each list into cells by core and shard, and seat a posting in its cell's tile with every other."""
     postings, key = _postings(described, shape, tile_rows), ["list", "sublist"]
     parts = postings.groupBy(*key, "core").agg(F.expr(f"int(ceil(count(*) / {tile_rows})) AS shards"))
     layout, cells = materialise_measured(
@@ -232,8 +262,7 @@ def _tiles(described: DataFrame, shape: Shape, tile_rows: int) -> DataFrame:
         .where(f"core = {_NO_CORE} OR core != other_core")
         .selectExpr("*", "explode(sequence(0, other_shards - 1)) AS other_shard")
         .withColumn("other", F.expr("shiftleft(bigint(other_core), 32) + other_shard"))
-        .selectExpr(*key, "least(cell, other) AS left", "greatest(cell, other) AS right", "cell", *described.columns)
-        .repartition(task_count(described.sparkSession), *key, "left", "right")
+        .selectExpr(*key, "least(cell, other) AS left", "greatest(cell, other) AS right", "cell", "node", "posting")
     )
 
 
@@ -244,24 +273,37 @@ def _shared_counts(left: np.ndarray, right: np.ndarray, counted: np.ndarray) ->
     return sum(lists[pivots] for pivots in left.T)
 
 
-def _compare(tile: pa.Table, shape: Shape, threshold: float) -> pa.Table:
-    """For each vector with links in the tile: how many rows they lead to, and the ``root`` of its tree."""
-    this_list, sublist, left_cell, right_cell = (tile[name][0].as_py() for name in ("list", "sublist", "left", "right"))
-    nodes, copies, cells = (tile[name].to_numpy() for name in ("node", "copies", "cell"))
-    left, right = np.flatnonzero(cells == left_cell), np.flatnonzero(cells == right_cell)
-    pivots, described = np.unique(tile["pivots"].combine_chunks().flatten(), return_inverse=True)
-    described = described.reshape(len(nodes), -1)
+def _candidates(tile: pa.Table, shape: Shape, threshold: float) -> np.ndarray:
+    """The pairs of rows that are this tile's to judge, share enough pivots, and are not sure to be too far apart."""
+    this_list, sublist, left_cell, right_cell = (tile[name][0].as_py() for name in _TILE)
+    length, this_pivot = divmod(this_list, shape.pivots)
+    postings = PostingFormat(length, shape.pivots, shape.described_by).decode(tile["posting"])
+    left, right = (np.flatnonzero(tile["cell"].to_numpy() == cell) for cell in (left_cell, right_cell))
+    pivots, described = np.unique(postings.pivots, return_inverse=True)
+    described = described.reshape(len(tile), -1)
     posted = described[:, : shape.posted_to]
     alike = _shared_counts(described[left], described[right], np.ones(len(pivots))) >= shape.least_shared
-    alike &= _shared_counts(posted[left], posted[right], pivots < this_list) == 0
+    alike &= _shared_counts(posted[left], posted[right], pivots < this_pivot) == 0
     if sublist != _WHOLE_LIST:
-        alike &= _shared_counts(described[left], described[right], (pivots < sublist) & (pivots != this_list)) == 0
+        earlier = (pivots < sublist % shape.pivots) & (pivots != this_pivot)
+        alike &= _shared_counts(described[left], described[right], earlier) == 0
     rows, columns = np.nonzero(np.triu(alike, 1) if left_cell == right_cell else alike)
-    ends = np.stack([left[rows], right[columns]])
+    reach = sqrt(max(2 - 2 * threshold, 0))
+    return _passing(np.stack([left[rows], right[columns]]), length, lambda lot: postings.least_distances(lot) <= reach)
 
+
+def _passing(ends: np.ndarray, length: int, test: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The pairs that pass a test on vectors of this length, which is given a bounded lot at a time."""
+    lots = np.array_split(ends, 1 + ends.size * length // _NUMBERS_AT_ONCE, axis=1)
+    return ends[:, np.concatenate([test(lot) for lot in lots])]
+
+
+def _compare(tile: pa.Table, shape: Shape, threshold: float) -> pa.Table:
+    """For each vector with links in the tile: how many rows they lead to, and the ``root`` of its tree."""
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     ((_, units),) = _unit_vectors(tile["embedding"].combine_chunks())
-    lots = np.array_split(ends, 1 + ends.size * units.shape[1] // _NUMBERS_AT_ONCE, axis=1)
-    ends = ends[:, np.concatenate([np.einsum("ij,ij->i", *units[lot]) >= threshold for lot in lots])]
+    ends = _candidates(tile, shape, threshold)
+    ends = _passing(ends, units.shape[1], lambda lot: np.einsum("ij,ij->i", *units[lot]) >= threshold)
     links = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(nodes)).astype(np.int64)
     roots = nodes[least_reachable(len(nodes), ends)]
     return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)

@@ -3,8 +3,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from doorplate.llm import jobs
+from doorplate.llm import embeddings, jobs
 from doorplate.llm.embeddings import PivotIndex, link_near_duplicates
+from doorplate.llm.postings import PostingFormat
 from doorplate.session import literal_rows
 from tests.llm.corpora import components, in_order
 
@@ -73,6 +74,30 @@ def test_hot_clusters_over_many_tiles_equal_brute_force(spark, index):
     assert in_order(result.collect()) == in_order(expected)
 
 
+@pytest.mark.parametrize(("length", "pivots"), [(1, 1), (7, 16), (64, 257), (769, 100_000)])
+def test_postings_keep_their_pivots_and_never_overstate_a_distance(length, pivots):
+    draw = np.random.default_rng(4)
+    vectors = unit(draw.standard_cauchy((60, length))) * np.repeat([2, 1, 0.1, 1e-5, 1e-12, 0], 10)[:, None]
+    nearest, ends = draw.integers(pivots, size=(60, 5)), np.stack(np.triu_indices(60))
+    written = PostingFormat(length, pivots, 5)
+    postings = written.decode(written.encode(vectors, nearest))
+    assert (postings.pivots == nearest).all()
+    assert (postings.least_distances(ends) < np.linalg.norm(vectors[ends[0]] - vectors[ends[1]], axis=1)).all()
+
+
+def test_only_vectors_with_a_likely_partner_are_fetched(spark, monkeypatch):
+    fetched, verified = [], embeddings._verified
+
+    def counted(seats, count, *others):
+        fetched.append(count)
+        return verified(seats, count, *others)
+
+    monkeypatch.setattr(embeddings, "_verified", counted)
+    vectors = in_a_cone(np.random.default_rng(5), 1000)
+    linked = link_near_duplicates(table(spark, enumerate(vectors.tolist()))).where("n_links > 0").count()
+    assert 490 <= linked <= fetched[0] < 1.3 * linked
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     usable = [(10, [1.0, 2.0]), (10, [1.0, 2.0]), (11, [1e300, 2e300]), (None, [1e-300, 2e-300])]
