@@ -10,7 +10,7 @@ import hashlib
 
 from pyspark.sql import DataFrame
 
-from doorplate.sources.outputs import Notes, Output
+from doorplate.sources.outputs import DATA_FILES, Notes, Output, create_empty_table, with_notes
 from doorplate.sources.storage import Location
 
 KEY = "uprn"
@@ -25,11 +25,13 @@ def replace_bucketed(output: Output, frame: DataFrame, buckets: int | None, note
         return
     if buckets < 1:
         raise ValueError(f"The bucket count must be at least 1, not {buckets}")
-    staged = output.staging_folder()
+    staged, notes = output.staging_folder(), {**(notes or {}), "buckets": buckets}
     # Rebalancing gives a bucket one file, but shares that of a hot property between tasks.
-    writer = output.writer(frame.hint("rebalance", buckets, KEY), {**(notes or {}), "buckets": buckets})
+    writer = output.writer(frame.hint("rebalance", buckets, KEY), notes)
     writer.bucketBy(buckets, KEY).sortBy(KEY).saveAsTable(_table_name(staged, buckets), path=staged.uri)
     output.spark.sql(f"DROP TABLE {_table_name(staged, buckets)}")
+    if not staged.holds(DATA_FILES):
+        create_empty_table(staged, with_notes(frame, notes).schema)
     output.publish(staged)
 
 

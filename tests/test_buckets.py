@@ -5,8 +5,10 @@ import re
 from doorplate.inputs import load_gazetteer
 from doorplate.jobs import publishing, supply
 from doorplate.plans import flatfile, gazetteer
+from doorplate.sources.buckets import bucket_count, replace_bucketed
+from doorplate.sources.outputs import Output
 from tests.builders import file_states
-from tests.expected import assert_same, connect, stated
+from tests.expected import assert_same, connect, on_disk, stated
 from tests.test_query_plans import explained
 
 
@@ -27,3 +29,10 @@ def test_crowded_properties_are_still_spread_and_the_copy_is_made_once(spark, aw
     rebuilt = publishing.bucketed_flatfile(spark, awkward_dir, str(work), 3, True, "Premium Classification Scheme")
     assert_same(rebuilt, stated(connect(awkward_dir), "build_flatfile"))
     assert file_states(work / "lpi") == before
+
+
+def test_a_bucketed_table_without_rows_keeps_its_columns_and_notes(spark, tmp_path):
+    output = Output(spark, tmp_path)
+    replace_bucketed(output, spark.range(0).selectExpr("id AS uprn", "'' AS level"), 2, {"made": "first"})
+    assert on_disk(tmp_path).column_names == ["uprn", "level"] and output.read().isEmpty()
+    assert output.notes() == {"made": "first", "buckets": 2} and bucket_count(output) is None
