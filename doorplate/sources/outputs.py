@@ -36,6 +36,7 @@ DATA_FILES = "part-[0-9]*"
 
 _STAGING, _UPDATE = "_staging-", "_update"
 _VISIBLE = "[!_.]*"
+_BATCH_PREFIX = "part-{:08d}-of-stream-"
 _NOTES = "doorplate"
 _SPARK_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
 
@@ -90,16 +91,20 @@ class Output:
         """What the writer noted with the data; nothing before it is finished."""
         return notes_in(self.load([self.root]).schema) if self.exists() and self.root.holds(DATA_FILES) else {}
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """All rows. Giving the ``schema`` saves looking it up, and is needed for JSON and for an output in parts."""
+    def read(self, schema: StructType | str | None = None, batch: int | None = None) -> DataFrame:
+        """All rows, or those that one ``batch`` of a stream appended.
+
+        Giving the ``schema`` saves looking it up, and is needed for JSON and for an output in parts.
+        """
         if not self.exists():
             raise MissingInputError(f"No finished output in {self.root}")
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema or self.load([self.root]).schema
-        return self.load([self.root], without_notes(schema)).selectExpr(*schema.names)
+        files = DATA_FILES if batch is None else f"{_BATCH_PREFIX.format(batch)}*"
+        return self.load([self.root], without_notes(schema), files).selectExpr(*schema.names)
 
-    def load(self, places: Iterable[Location], schema: StructType | None = None) -> DataFrame:
+    def load(self, places: Iterable[Location], schema: StructType | None = None, files: str = DATA_FILES) -> DataFrame:
         """The data files of some folders, finished or not. Other files are passed over."""
-        reader = self.spark.read.option("pathGlobFilter", DATA_FILES)
+        reader = self.spark.read.option("pathGlobFilter", files)
         return reader.load([place.uri for place in places], self.file_format.name, schema)
 
     def replace(self, frame: DataFrame, by: str | None = None, notes: Notes = None) -> None:
@@ -112,7 +117,7 @@ class Output:
 
     def append(self, frame: DataFrame, batch: int) -> None:
         """Add one batch of a stream. Its files are named for it, so a replayed batch replaces itself."""
-        staged, prefix = self.stage(frame), f"part-{batch:08d}-of-stream-"
+        staged, prefix = self.stage(frame), _BATCH_PREFIX.format(batch)
         self._withdraw(self._superseded(staged, f"{prefix}*"))
         for_each(lambda name: (staged / name).move_to(self.root / (prefix + name[5:])), staged.names(DATA_FILES))
         self._move_in(staged, marked=True)

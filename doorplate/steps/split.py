@@ -84,7 +84,7 @@ def split(
             write_tables(dealt, differing(counts := dealt.counts), buckets, **origin)
     elif strict:
         _reject(outputs[QUARANTINE].read(QUARANTINE_SCHEMA))
-    return _reconcile(spark, counts, outputs)
+    return reconcile(spark, counts, outputs)
 
 
 def write_tables(
@@ -107,21 +107,24 @@ def table_shapes(spark: SparkSession, folder: Location) -> DataFrame:
     return literal_rows(spark, shapes, "table_name string, rows_written bigint, column_count int")
 
 
-def read_back_counts(outputs: dict[str, Output]) -> dict[str, tuple[int, int]]:
-    """For each table, the rows that it holds and its lines in the quarantine."""
+def read_back_counts(outputs: dict[str, Output], batch: int | None = None) -> dict[str, tuple[int, int]]:
+    """For each table, the rows that it holds and its lines in the quarantine: all, or those of a stream's batch."""
     found = [
-        outputs[table].read("record_identifier int").selectExpr(f"'{table}' AS table_name", "true AS good")
+        outputs[table].read("record_identifier int", batch).selectExpr(f"'{table}' AS table_name", "true AS good")
         for table in LAYOUTS
     ]
-    found.append(outputs[QUARANTINE].read("table_name string").selectExpr("table_name", "false AS good"))
+    found.append(outputs[QUARANTINE].read("table_name string", batch).selectExpr("table_name", "false AS good"))
     totals = union_all(found).groupBy("table_name", "good").count().collect()
     counts = {(table, good): count for table, good, count in totals}
     return {table: (counts.get((table, True), 0), counts.get((table, False), 0)) for table in LAYOUTS}
 
 
-def _reconcile(spark: SparkSession, lines: Mapping[str, int], outputs: dict[str, Output]) -> DataFrame:
+def reconcile(
+    spark: SparkSession, lines: Mapping[str, int], outputs: dict[str, Output], batch: int | None = None
+) -> DataFrame:
+    """The counts of each table. Fails unless what is read back accounts for the ``lines`` that the scan counted."""
     report = []
-    for table, (written, bad) in read_back_counts(outputs).items():
+    for table, (written, bad) in read_back_counts(outputs, batch).items():
         summary = f"{table}: {lines[table]} lines, {written} rows written, {bad} lines quarantined"
         if lines[table] != written + bad:
             raise ReconciliationError(summary)

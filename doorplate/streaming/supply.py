@@ -7,13 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from doorplate.session import concurrently
 from doorplate.sources.storage import Location
-from doorplate.steps.split import FanOut, split_outputs
+from doorplate.steps.split import FanOut, reconcile, split_outputs
 from doorplate.streaming.sinks import for_each_batch
 
 
 def start_split(lines: DataFrame, folder: Location, interval: str = "1 minute") -> StreamingQuery:
     """Append each batch of raw lines to the twelve tables and the quarantine below ``folder``, until stopped.
 
+    Each batch is read back, and stops the stream uncommitted unless its rows account for all its lines.
     A batch that is replayed after a stop takes the place of whatever it had written before.
     """
     spark = lines.sparkSession
@@ -23,5 +24,6 @@ def start_split(lines: DataFrame, folder: Location, interval: str = "1 minute")
         dealt = FanOut(batch, spark)
         due = [name for name, output in outputs.items() if name in dealt.filled or not output.exists()]
         concurrently(spark, lambda name: outputs[name].append(dealt.rows(name), number), due)
+        reconcile(spark, dealt.counts, outputs, number)
 
     return for_each_batch(lines, append, folder, interval, read_once=True)
