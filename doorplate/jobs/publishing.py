@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorplate.errors import OutputConflictError
+from doorplate.errors import MissingInputError, OutputConflictError
 from doorplate.inputs import load_flatfile, load_gazetteer
 from doorplate.layouts import FLATFILE_TABLES
 from doorplate.plans import exports, flatfile, packages, reports
 from doorplate.plans.flatfile import FlatfileOptions
-from doorplate.session import concurrently, side_by_side, task_count
+from doorplate.session import concurrently, literal_rows, side_by_side, task_count
 from doorplate.settings import DEFAULT_CHUNKS, Settings
 from doorplate.sources.buckets import replace_bucketed
 from doorplate.sources.outputs import FileFormat, Output
@@ -26,14 +26,17 @@ from doorplate.sources.storage import locate, scratch_scope
 from doorplate.sources.tables import read_tables, table_versions
 from doorplate.steps.flatfile import (
     flatfile_output,
+    is_outdated,
     log_uplift,
     options_of,
     read_sorted,
     write_from_folder,
     write_ranges_from_folder,
     write_sorted,
+    written_flatfile,
 )
 from doorplate.steps.packages import count_package_rows, write_packages
+from doorplate.steps.repair import FINDING_COLUMNS, audit_parts
 
 log = logging.getLogger(__name__)
 
@@ -145,6 +148,22 @@ def bucketed_flatfile(
     return build_flatfile(spark, folder.uri, (folder / "flatfile").uri, force, scheme, tidy_spaces)
 
 
+def audit_flatfile(spark: SparkSession, data_dir: str, flatfile_dir: str, repair: bool = False) -> DataFrame:
+    """Say of each written chunk or range whether it holds what the tables give, and rebuild the others if asked.
+
+    ``part`` is a chunk's number or a range's start. ``status`` is ``sound``, ``differs`` or ``unfinished``, as
+    found before any repair. A flatfile that changes have been applied to must be held against the merged tables.
+    One that is known to come from other tables is not repaired; build it again.
+    """
+    target = written_flatfile(Output(spark, flatfile_dir, read_only=not repair))
+    if target is None:
+        raise MissingInputError(f"No flatfile has been written in {flatfile_dir}")
+    if repair and is_outdated(target, table_versions(spark, data_dir, FLATFILE_TABLES)):
+        raise OutputConflictError(f"{flatfile_dir} was not built from the tables that are now in {data_dir}")
+    findings = audit_parts(load_gazetteer(spark, data_dir), target, repair)
+    return literal_rows(spark, findings, f"part bigint, {FINDING_COLUMNS}")
+
+
 def chunk_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, chunks: int = DEFAULT_CHUNKS
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorplate.layouts import FLATFILE_TABLES, LAYOUTS
 from doorplate.plans import exports, flatfile, manifests, places, records
 from doorplate.plans.gazetteer import Gazetteer
-from doorplate.session import concurrently
+from doorplate.session import concurrently, literal_rows
 from doorplate.settings import DEFAULT_CHUNKS, TABLE_FORMAT, Settings
 from doorplate.sources.landed import read_landed, read_manifests
 from doorplate.sources.outputs import FileFormat, Output
@@ -17,6 +17,7 @@ from doorplate.sources.storage import locate, materialise
 from doorplate.sources.volumes import extraction_version, numbered_lines, read_volumes
 from doorplate.steps.extract import extract, inventory
 from doorplate.steps.flatfile import flatfile_output, options_of
+from doorplate.steps.repair import FINDING_COLUMNS, audit_tables
 from doorplate.steps.run import run
 from doorplate.steps.split import FanOut, split, split_outputs
 from doorplate.steps.verify import audit, require_no_mismatch
@@ -134,6 +135,20 @@ def split_supply(
     return split(read_volumes(spark, data_dir), outputs, force, strict, extraction_version(spark, data_dir), buckets)
 
 
+def audit_split(
+    spark: SparkSession, data_dir: str, tables_dir: str, repair: bool = False, file_format: FileFormat = TABLE_FORMAT
+) -> DataFrame:
+    """Say of each written table whether it holds exactly the supply's records, and rewrite the others if asked.
+
+    ``status`` is ``sound``, ``differs`` or ``unfinished``, as found before any repair.
+    """
+    folder = locate(spark, tables_dir)
+    is_handover = not any((folder / table).exists() for table in LAYOUTS)
+    outputs = split_outputs(spark, folder, file_format, "{}.parquet" if is_handover else "{}")
+    findings = audit_tables(read_volumes(spark, data_dir), outputs, repair, extraction_version(spark, data_dir))
+    return literal_rows(spark, findings, f"table_name string, {FINDING_COLUMNS}")
+
+
 def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every line of a known record type with its id and table."""
     return records.route(read_volumes(spark, data_dir))

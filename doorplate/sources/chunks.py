@@ -59,6 +59,12 @@ class ChunkedOutput(KeyedOutput):
     def part_sql(self) -> str:
         return chunk_sql(self.key, self.chunk_count())
 
+    def stored_part_sql(self) -> str:
+        return f"int(regexp_extract(_metadata.file_path, r'.*/{self.NAME.format(_LABEL)}', 1))"
+
+    def parts(self) -> list[int]:
+        return list(range(1, self.chunk_count() + 1))
+
     def chunk_count(self, if_new: int | None = None) -> int:
         """The number of chunks that the output has, or ``if_new`` if nothing has been written."""
         if first := self._first():
@@ -85,8 +91,7 @@ class ChunkedOutput(KeyedOutput):
 
     def read_numbered(self) -> DataFrame:
         """All rows, with the number of the ``chunk`` that they were read from."""
-        number = f"regexp_extract(_metadata.file_path, r'.*/{self.NAME.format(_LABEL)}', 1)"
-        return self.read().selectExpr("*", f"int({number}) AS chunk")
+        return self.read().selectExpr("*", f"{self.stored_part_sql()} AS chunk")
 
     def replace(self, frame: DataFrame, chunks: int, numbers: Sequence[int] | None = None, notes: Notes = None) -> None:
         """Start the output afresh, with all its chunks or with only the given ones finished."""
@@ -106,7 +111,8 @@ class ChunkedOutput(KeyedOutput):
         return next(filter(self._is_whole, self._names()), None)
 
     def _is_whole(self, name: str) -> bool:
-        return (self.output.root / name / SUCCESS).exists()
+        """Even an empty chunk has a file, so a mark without one means that the chunk was lost."""
+        return (self.output.root / name / SUCCESS).exists() and (self.output.root / name).holds(DATA_FILES)
 
     def _load(self, names: list[str], schema: StructType | None = None) -> DataFrame:
         return self.output.load([self.output.root / name for name in names], schema)

@@ -35,6 +35,18 @@ class KeyedOutput(ABC):
     def part_sql(self) -> str:
         """SQL for the number of a row's part."""
 
+    @abstractmethod
+    def stored_part_sql(self) -> str:
+        """SQL for the number of the part that a row was read from."""
+
+    @abstractmethod
+    def parts(self) -> list[int]:
+        """The numbers of all parts that the output is divided into."""
+
+    def finished(self) -> list[int]:
+        """Those of the parts that can be read."""
+        return self.parts()
+
     @abstractmethod
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given parts, by default all. No other part is listed or opened."""

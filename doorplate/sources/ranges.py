@@ -71,6 +71,12 @@ class RangedOutput(KeyedOutput):
         forward = f"(at, step) -> IF(get({listed}, at + step) <= {self.key}, at + step, at)"
         return f"get({listed}, aggregate(array({steps}), 0, {forward}))"
 
+    def stored_part_sql(self) -> str:
+        return f"bigint(regexp_extract(_metadata.file_path, '.*/{self._column}=(-?[0-9]+)/', 1))"
+
+    def parts(self) -> list[int]:
+        return self.starts()
+
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         folders = list(map(self._folder, self.starts() if parts is None else parts))
         return self.output.load(folders, without_notes(self._stored_schema()))
