@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from doorplate.functions.addresses import address_component
 from doorplate.functions.text import match_text, tokens
 from doorplate.operators.columns import with_computed
-from doorplate.operators.joins import lookup
+from doorplate.operators.joins import lookup, shuffled
 from doorplate.plans.gazetteer import Gazetteer
 from doorplate.plans.streets import with_street_fields
 from doorplate.session import ship_with_tasks
@@ -89,7 +89,7 @@ class AddressParser:
             f"nullif(array_join(filter(words, (word, i) -> fields[i] = {index}), ' '), '') AS {field}"
             for index, field in enumerate(FIELDS)
         ]
-        return rows.select(key).join(tagged.selectExpr(key, *phrases), key, "left")
+        return rows.select(key).join(shuffled(tagged.selectExpr(key, *phrases)), key, "left")
 
 
 def train_parser(gazetteer: Gazetteer) -> AddressParser:

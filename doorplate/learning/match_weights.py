@@ -19,10 +19,10 @@ from doorplate.errors import ConvergenceError
 from doorplate.functions.text import postcode_key
 from doorplate.learning.address_parser import comparable, structured_addresses, train_parser
 from doorplate.operators.columns import with_computed
-from doorplate.operators.joins import lookup
+from doorplate.operators.joins import lookup, shuffled
 from doorplate.plans.gazetteer import Gazetteer
 from doorplate.plans.properties import leading_records
-from doorplate.session import literal_rows
+from doorplate.session import literal_rows, task_count
 from doorplate.sources.storage import materialise, materialise_measured
 
 COMPARED = ("postcode", "number", "flat", "street", "town")
@@ -34,6 +34,7 @@ _MEMBERS = (np.arange(2 ** len(COMPARED))[:, None] >> np.array(_FIELDS)) % 2 ==
 MAX_ITERATIONS = 200
 _TOLERANCE = 2e-3
 _LEAST_CHANCE = 1e-12
+_ADDRESSES_PER_TASK = 100_000
 
 # The prior odds that a request means no address of the gazetteer.
 _ODDS_OF_NONE = 0.05
@@ -45,9 +46,9 @@ _WEIGHTS = """field string, requests bigint, m_probability double, u_probability
 def learn_weights(requests: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """The weights for typed addresses, split by the parser, against official and postal addresses."""
     parsed = train_parser(gazetteer).parse(requests, "request_id", "address_text")
-    typed = parsed.join(requests.select("request_id", "postcode"), "request_id")
+    typed = parsed.join(shuffled(requests.select("request_id", "postcode")), "request_id")
     own_postcodes = leading_records(gazetteer).selectExpr("uprn", "postcode AS own_postcode")
-    known = lookup(comparable(structured_addresses(gazetteer)), own_postcodes, "uprn")
+    known = lookup(comparable(structured_addresses(gazetteer)), shuffled(own_postcodes), "uprn")
     known = known.withColumn("postcode", F.ifnull("postcode", "own_postcode"))
     return estimate_weights(
         _compared_fields(typed, "request_id"), _compared_fields(known.dropna(subset="uprn"), "uprn").distinct()
@@ -98,19 +99,22 @@ def _agreement_counts(typed: DataFrame, known: DataFrame, addresses: int) -> Dat
         hashed = rows.selectExpr(*kept, *hashes)
         return hashed.selectExpr(*kept, f"posexplode(array({keys})) AS (subset, key)")
 
-    form = (*COMPARED, "requests")
     forms = typed.groupBy(*COMPARED).agg(F.expr("count(*) AS requests"))
-    asked = subset_keys(materialise(forms), *form)
-    wanted = lookup(subset_keys(known).dropna(), asked.select("key").distinct(), "key", "left_semi")
-    share = f"ifnull(count, 0) / {max(addresses, 1)}"
-    in_order = f"sort_array(collect_list(struct(subset, {share} AS share))).share"
-    return (
-        lookup(asked, wanted.groupBy("key").count(), "key")
-        .groupBy(*form)
-        .agg(F.expr(f"array_prepend({in_order}, 1D) AS agreeing"))
-        .selectExpr(
-            "requests", "agreeing", f"array({', '.join(f'isnotnull({c})' for c in COMPARED)}) AS has"
-        )
+    forms = materialise(forms.withColumn("form", F.monotonically_increasing_id()))
+    asked = subset_keys(forms, "form").dropna()
+    # Neighbours share most of their keys, so in one task those are counted before they are shuffled.
+    tasks = max(task_count(known.sparkSession), addresses // _ADDRESSES_PER_TASK)
+    neighbours = known.repartitionByRange(tasks, "street", "postcode", "town", "number", "flat")
+    held = subset_keys(neighbours).dropna().groupBy("key").count()
+    wanted = held.join(shuffled(asked.select("key").distinct()), "key")
+    found = lookup(asked, shuffled(wanted), "key", "inner").select("form", "subset", "count").repartition("form")
+    subsets = range(len(_MEMBERS) - 1)
+    counts = found.groupBy("form").agg(*(F.expr(f"max(IF(subset = {s}, count, 0)) AS count{s}") for s in subsets))
+    shares = ", ".join(f"ifnull(count{s}, 0) / {max(addresses, 1)}" for s in subsets)
+    return forms.join(shuffled(counts), "form", "left").selectExpr(
+        "requests",
+        f"array(1D, {shares}) AS agreeing",
+        f"array({', '.join(f'isnotnull({c})' for c in COMPARED)}) AS has",
     )
 
 

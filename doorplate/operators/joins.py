@@ -27,6 +27,14 @@ def lookup(
     return routed.drop("_route")
 
 
+def shuffled(frame: DataFrame) -> DataFrame:
+    """Mark a frame that grows with the data, so that its next join never sends it through the driver.
+
+    Spark judges a side by its compressed files and overlooks what ``explode`` or a Python function adds.
+    """
+    return frame.hint("merge")
+
+
 def broadcast_if_small(frame: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark a frame of measured size for broadcast. A larger one is left to a shuffle join."""
     return F.broadcast(frame) if measured_bytes <= BROADCAST_BYTES else frame

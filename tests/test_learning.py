@@ -16,6 +16,7 @@ from doorplate.sources.storage import materialise
 from doorplate.sources.tables import read_table
 from tests.builders import read_rows
 from tests.expected import assert_rows, connect, stated
+from tests.test_query_plans import explained
 
 
 @pytest.fixture(scope="module")
@@ -150,3 +151,13 @@ def test_a_fit_that_does_not_converge_fails(spark, monkeypatch):
     examples = spark.range(50).selectExpr("array(id / 1, id % 7) AS evidence", "double(id > 9) AS label", "1 AS count")
     with pytest.raises(ConvergenceError):
         logistic.with_probabilities(examples, examples)
+
+
+def test_agreements_are_counted_without_a_broadcast(spark, capsys):
+    schema = ", ".join(f"{name} string" for name in match_weights.COMPARED)
+    typed = literal_rows(spark, [("P", "1", None, "S", "X")] * 2 + [(None,) * 5], schema)
+    known = materialise(literal_rows(spark, [("P", "1", "", "S", "T"), ("P", "2", "", "S", "T")], schema))
+    profiles = match_weights._agreement_counts(typed, known, 2)
+    shares = {row.requests: {s: share for s, share in enumerate(row.agreeing) if share} for row in profiles.collect()}
+    assert shares == {1: {0: 1}, 2: {0: 1, 1: 1, 2: 0.5, 3: 0.5, 8: 1, 9: 1, 10: 0.5, 11: 0.5}}
+    assert "Broadcast" not in explained(capsys, profiles)
