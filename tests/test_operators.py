@@ -272,3 +272,14 @@ def test_least_distances_between_few_or_many_points_and_segments(spark, chance,
     )
     least = [min(distance(at, *each) for at in points[a] for each in segments[b]) for a, b in pairs]
     assert_rows(found, [(*pair, value) for pair, value in zip(pairs, least)])
+
+
+def test_sets_that_differ_only_in_rarer_tokens_share_their_entry_in_a_common_list(spark, monkeypatch):
+    sent, tiled = [], set_similarity.tiled
+    monkeypatch.setattr(set_similarity, "tiled", lambda rows, *keys: sent.append(rows.count()) or tiled(rows, *keys))
+    monkeypatch.setattr(set_similarity, "RANKED_TOKENS", 5, raising=False)
+    targets = spark.range(3000).selectExpr("id", "array('MILL', 'LANE', string(id)) AS tokens")
+    typed = [(0, ["LANE", "x"]), (1, ["2999", "x", "y", "LANE"]), (2, ["x"])]
+    found = most_similar_sets(literal_rows(spark, typed, "query int, tokens array<string>"), targets, 0)
+    assert_rows(found.select("query", "id", "similarity"), [(0, 0, 1 / 4), (1, 2999, 2 / 5)])
+    assert 0 < sum(sent) < 300
