@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorplate.operators.joins import lookup, union_all
+from doorplate.operators.joins import lookup, shuffled, union_all
 from doorplate.session import task_count
 from doorplate.sources.storage import materialise
 
@@ -47,7 +47,7 @@ def best_overlap(stays: DataFrame, periods: DataFrame, key: str, crowded: bool)
 def _search_list(stays: DataFrame, periods: DataFrame, key: str) -> DataFrame:
     listed = F.expr("sort_array(collect_list(struct(choice, opens, closes))) AS periods")
     overlapping = "filter(periods, p -> p.opens <= leaves AND p.closes >= arrives)"
-    return stays.join(periods.groupBy(key).agg(listed), key).selectExpr(
+    return stays.join(shuffled(periods.groupBy(key).agg(listed)), key).selectExpr(
         "*", "periods[0].choice AS best", f"get({overlapping}, 0).choice AS best_overlapping"
     )
 

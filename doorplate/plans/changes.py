@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from doorplate.functions.records import field_sql
 from doorplate.layouts import FLATFILE_TABLES, LAYOUTS
 from doorplate.operators.intervals import with_next_time
-from doorplate.operators.joins import KEY_ROW_BYTES, broadcast_if_small, union_all
+from doorplate.operators.joins import union_all
+from doorplate.operators.key_sets import KeySet
 from doorplate.plans import flatfile, records
 from doorplate.session import literal_rows
 from doorplate.sources.storage import materialise_measured
@@ -78,10 +79,11 @@ class ChangeSet:
     """The rows of ``latest``, computed once, ready to be applied to each of the changed ``tables``."""
 
     def __init__(self, latest_changes: DataFrame):
-        key_bytes = f"sum(octet_length(record_key) + {KEY_ROW_BYTES})"
         counts = (f"count_if(table_name = '{table}')" for table in FLATFILE_TABLES)
-        self.rows, self._key_bytes, *changed = materialise_measured(latest_changes, key_bytes, *counts)
+        self.rows, *changed = materialise_measured(latest_changes, *counts)
         self.tables = list(compress(FLATFILE_TABLES, changed))
+        self.counts = dict(zip(FLATFILE_TABLES, changed))
+        self._key_sets: dict[str, KeySet] = {}
 
     def keys(self, table: str) -> DataFrame:
         """The changed keys in the table's own columns."""
@@ -93,10 +95,6 @@ class ChangeSet:
         ]
         return self._of(table).selectExpr(*parts)
 
-    def keys_to_join(self, table: str) -> DataFrame:
-        """The same, marked for broadcast if they are small, so that no stored table is shuffled."""
-        return broadcast_if_small(self.keys(table), self._key_bytes)
-
     def upserts(self, table: str) -> DataFrame:
         """The records that the changes insert or update."""
         kept = self._of(table).where(f"change_type != '{DELETE}'")
@@ -104,12 +102,11 @@ class ChangeSet:
 
     def apply(self, table: str, stored: DataFrame) -> DataFrame:
         """The table without any row of a changed key, plus the upserts. Twice is the same as once."""
-        kept = stored.join(self.keys_to_join(table), list(LAYOUTS[table].key), "left_anti")
-        return self.upserts(table).unionByName(kept)
+        return self.upserts(table).unionByName(self._key_set(table).without(stored))
 
     def overwritten(self, table: str, stored: DataFrame) -> DataFrame:
         """The stored rows that the changes replace or delete."""
-        return stored.join(self.keys_to_join(table), list(LAYOUTS[table].key), "left_semi")
+        return self._key_set(table).only(stored)
 
     def new_owners(self) -> DataFrame:
         """The ``uprn`` of each upserted record, and of each upserted property's parent."""
@@ -117,6 +114,11 @@ class ChangeSet:
         parent = f"IF(table_name = 'blpu', {_field('blpu', 'parent_uprn')}, NULL)"
         return records.with_fields(upserts).selectExpr(f"explode(array({_UPRN}, {parent})) AS uprn")
 
+    def _key_set(self, table: str) -> KeySet:
+        if table not in self._key_sets:
+            self._key_sets[table] = KeySet(self.keys(table), self.counts[table])
+        return self._key_sets[table]
+
     def _of(self, table: str) -> DataFrame:
         return self.rows.where(f"table_name = '{table}'")
 
@@ -127,8 +129,8 @@ def affected_properties(changes: ChangeSet, stored: Mapping[str, DataFrame]) ->
     These are the old and new owners of each changed record, the old and new parents of each changed
     property, and all properties with an address on a changed street.
     """
-    streets = changes.keys_to_join("street_descriptor").select("usrn")
-    reached = [stored["lpi"].join(streets, "usrn", "left_semi").select("uprn"), changes.new_owners()]
+    streets = KeySet(changes.keys("street_descriptor").select("usrn"), changes.counts["street_descriptor"])
+    reached = [streets.only(stored["lpi"]).select("uprn"), changes.new_owners()]
     for table in FLATFILE_TABLES:
         if table != "street_descriptor":
             owners = "explode(array(uprn, parent_uprn)) AS uprn" if table == "blpu" else "uprn"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from doorplate.functions.text import normalise_address, tidy_address
 from doorplate.layouts import LAYOUTS
 from doorplate.operators.columns import with_computed, with_text
-from doorplate.operators.joins import lookup, union_all
+from doorplate.operators.joins import lookup, shuffled, union_all
 from doorplate.plans import addresses, occupiers, properties, variants
 from doorplate.plans.gazetteer import Gazetteer, split_by_crowding
 from doorplate.sources.storage import materialise
@@ -63,19 +63,27 @@ class FlatfileOptions:
     tidy_spaces: bool = False
 
 
-def build(gazetteer: Gazetteer, options: FlatfileOptions = FlatfileOptions()) -> DataFrame:
-    """One row per property and address string, with at least one primary row per property."""
+def build(
+    gazetteer: Gazetteer, options: FlatfileOptions = FlatfileOptions(), owners: DataFrame | None = None
+) -> DataFrame:
+    """One row per property and address string, with at least one primary row per property.
+
+    The result is joined on ``uprn`` to ``owners``, if given, while each property's rows still lie together.
+    """
+    columns = COLUMNS
+    if owners is not None:
+        gazetteer, columns = gazetteer.with_tables(owners=owners), (*COLUMNS, *owners.drop("uprn").columns)
 
     def of_subset(subset: Gazetteer, crowded: bool) -> DataFrame:
         rows = _winners(subset, options, crowded).selectExpr("*", f"{_CLAIM} AS claim")
         if crowded:
             rows = materialise(rows)
             best = rows.groupBy("uprn").agg(F.expr("min(claim) AS best_claim"))
-            rows = lookup(rows, materialise(_enriched(best, subset, options)), "uprn")
+            rows = lookup(rows, materialise(_enriched(best, subset, options)), "uprn", "inner")
         else:
             rows = rows.selectExpr("*", "min(claim) OVER (PARTITION BY uprn) AS best_claim")
             rows = _enriched(rows, subset, options)
-        return _presented(rows, COLUMNS, is_primary="claim = best_claim")
+        return _presented(rows, columns, is_primary="claim = best_claim")
 
     return split_by_crowding(gazetteer, of_subset)
 
@@ -145,7 +153,7 @@ def _winners(gazetteer: Gazetteer, options: FlatfileOptions, crowded: bool) -> D
     if crowded:
         joined = lookup(strings, materialise(records), "uprn")
     else:
-        joined = strings.join(records, "uprn", "left")
+        joined = strings.join(shuffled(records), "uprn", "left")
     # A property without a mailable record keeps only the strings that a delivery point gives.
     return joined.where("hierarchy_level IS NOT NULL OR postal_postcode IS NOT NULL").selectExpr(
         "*", f"nvl2(hierarchy_level, best, {_POSTAL_PRECEDENCE}) AS precedence"
@@ -155,7 +163,8 @@ def _winners(gazetteer: Gazetteer, options: FlatfileOptions, crowded: bool) -> D
 def _enriched(rows: DataFrame, gazetteer: Gazetteer, options: FlatfileOptions) -> DataFrame:
     uses = properties.preferred_classifications(gazetteer["classification"], options.preferred_scheme)
     letterboxes = properties.latest_delivery_points(gazetteer["delivery_point"])
-    return rows.join(uses, "uprn", "left").join(letterboxes, "uprn", "left")
+    rows = rows.join(shuffled(uses), "uprn", "left").join(shuffled(letterboxes), "uprn", "left")
+    return rows.join(shuffled(gazetteer["owners"]), "uprn") if "owners" in gazetteer else rows
 
 
 def _presented(rows: DataFrame, columns: Sequence[str], is_primary: str) -> DataFrame:

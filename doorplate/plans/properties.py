@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from doorplate.functions.ordering import MOST_RECENT, nulls_last
-from doorplate.operators.joins import lookup
+from doorplate.operators.joins import lookup, shuffled
 from doorplate.operators.ranking import best_per_key
 from doorplate.plans.gazetteer import Gazetteer
 
@@ -41,7 +41,7 @@ def leading_records(gazetteer: Gazetteer) -> DataFrame:
     """
     records = mailable_records(gazetteer["blpu"])
     leading = best_per_key(records, ["uprn"], nulls_last(*_OWN_ATTRIBUTES), _OWN_ATTRIBUTES)
-    return leading.join(_parents(gazetteer), "uprn", "left").selectExpr(
+    return leading.join(shuffled(_parents(gazetteer)), "uprn", "left").selectExpr(
         "uprn", *_OWN_ATTRIBUTES, f"{_LEVEL} AS hierarchy_level"
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from doorplate.operators.joins import broadcast_if_few
+from doorplate.operators.key_sets import KeySet
 from doorplate.plans import flatfile
 from doorplate.plans.changes import ChangeSet, affected_properties
 from doorplate.plans.flatfile import FlatfileOptions
@@ -49,10 +49,18 @@ def merge_and_trace(
 def flatfile_rows_of(
     properties: DataFrame, tables: Mapping[str, DataFrame], options: FlatfileOptions = FlatfileOptions()
 ) -> DataFrame:
-    """Build the flatfile rows of some properties only. If they are few, no table is shuffled whole."""
-    count = properties.count()
-    log.info("Building %d properties", count)
-    return flatfile.build(Gazetteer(tables).only(broadcast_if_few(properties, count)), options)
+    """Build the flatfile rows of some properties only. No table is shuffled whole.
+
+    A build reads each table several times, so the likely rows of many properties are first picked out once.
+    """
+    wanted = KeySet(properties.select("uprn"))
+    log.info("Building %d properties", wanted.count)
+    subset = Gazetteer(tables).subset(wanted.likely)
+    if wanted.is_small:
+        return flatfile.build(subset, options)
+    owned = ["parents", *(table for table in tables if table != "street_descriptor")]
+    picked = concurrently(properties.sparkSession, lambda table: materialise(subset[table]), owned)
+    return flatfile.build(Gazetteer({**tables, **picked}), options, owners=wanted.keys.distinct())
 
 
 def rebuild_properties(target: KeyedOutput, affected: DataFrame, tables: Mapping[str, DataFrame]) -> None:

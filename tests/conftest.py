@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from doorplate.jobs.publishing import build_flatfile
 from doorplate.session import build_session
@@ -96,3 +97,11 @@ def session_settings(spark):
     yield apply
     for key, before in reversed(changed):
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+@pytest.fixture
+def broadcast_rows(monkeypatch) -> list[int]:
+    """The number of rows of each frame that is marked for broadcast during one test."""
+    counts, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda frame: counts.append(frame.count()) or broadcast(frame))
+    return counts

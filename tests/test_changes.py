@@ -8,13 +8,15 @@ from doorplate.errors import OutputConflictError
 from doorplate.inputs import load_gazetteer
 from doorplate.jobs import updates
 from doorplate.layouts import FLATFILE_TABLES
+from doorplate.operators import key_sets
 from doorplate.plans import changes
 from doorplate.plans.flatfile import FlatfileOptions
 from doorplate.sources.outputs import Output
 from doorplate.sources.tables import read_table, read_tables
 from doorplate.steps.flatfile import flatfile_output, write_chunks
+from doorplate.steps.merge import flatfile_rows_of
 from tests.builders import file_states, record_line, write_tables
-from tests.expected import assert_rows
+from tests.expected import assert_rows, assert_same, connect, stated
 
 
 def feed(*lines):
@@ -77,3 +79,20 @@ def test_a_refresh_keeps_the_chunks_and_options_of_the_written_flatfile(spark, t
     assert target.chunk_count() == 3
     with pytest.raises(OutputConflictError):
         updates.refresh_flatfile(spark, data_dir, data_dir)
+
+
+def test_many_properties_are_built_without_broadcasting_their_ids(spark, tmp_path, broadcast_rows):
+    data_dir = write_tables(
+        tmp_path,
+        blpu=[{"uprn": n, "parent_uprn": 0 if n == 1 else None} for n in range(1000)],
+        lpi=[{"uprn": n, "logical_status": 1, "pao_start_number": 7} for n in range(1000)],
+    )
+    even = spark.range(0, 120_000, 2).toDF("uprn")
+    built = flatfile_rows_of(even, read_tables(spark, data_dir, FLATFILE_TABLES))
+    assert_rows(built.select("uprn", "hierarchy_level"), [(n, "S" if n else "P") for n in range(0, 1000, 2)])
+    assert max(broadcast_rows) < 1000
+
+
+def test_the_difference_is_the_same_when_no_changed_key_is_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(key_sets, "FEW_KEYS", 0)
+    assert_same(updates.flatfile_diff(spark, awkward_dir), stated(connect(awkward_dir), "flatfile_diff"))
