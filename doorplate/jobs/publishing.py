@@ -17,9 +17,9 @@ from doorplate.inputs import load_flatfile, load_gazetteer
 from doorplate.layouts import FLATFILE_TABLES
 from doorplate.plans import exports, flatfile, packages, reports
 from doorplate.plans.flatfile import FlatfileOptions
-from doorplate.session import concurrently, literal_rows, side_by_side, task_count
+from doorplate.session import concurrently, literal_rows, side_by_side
 from doorplate.settings import DEFAULT_CHUNKS, Settings
-from doorplate.sources.buckets import replace_bucketed
+from doorplate.sources.buckets import buckets_for, replace_bucketed
 from doorplate.sources.outputs import FileFormat, Output
 from doorplate.sources.ranges import RangedOutput
 from doorplate.sources.storage import locate, scratch_scope
@@ -131,13 +131,14 @@ def bucketed_flatfile(
     """Keep a copy of the tables that is bucketed by property, and build the flatfile from it without shuffling them.
 
     The copy makes the work folder a data folder of its own. It is made again only if the tables have changed,
-    so it pays from the second build on: under another scheme, for example. By default there is a bucket per task.
+    so it pays from the second build on: under another scheme, for example. By default the number of buckets
+    follows the size of the tables, with at least one per task.
     """
     folder, tables = locate(spark, work_dir), read_tables(spark, data_dir, FLATFILE_TABLES)
     if folder.uri == locate(spark, data_dir).uri:
         raise OutputConflictError(f"The bucketed tables cannot replace their inputs in {folder}")
     versions = dict(zip(FLATFILE_TABLES, table_versions(spark, data_dir, FLATFILE_TABLES)))
-    buckets = task_count(spark) if buckets is None else buckets
+    buckets = buckets_for(tables.values()) if buckets is None else buckets
 
     def copy(table: str) -> None:
         output, notes = Output(spark, folder / table), {"source": versions[table], "buckets": buckets}

@@ -7,17 +7,28 @@ on demand as an external table: dropping it never touches a file.
 from __future__ import annotations
 
 import hashlib
+import math
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from doorplate.operators.joins import union_all
+from doorplate.session import task_count
 from doorplate.sources.outputs import DATA_FILES, Notes, Output, create_empty_table, with_notes
 from doorplate.sources.storage import Location
 
 KEY = "uprn"
+ROWS_PER_BUCKET = 250_000
 # Spark puts the number of its bucket into each file's name.
 _BUCKET_FILES = "part-*_[0-9][0-9][0-9][0-9][0-9]*"
 
 
+def buckets_for(tables: Iterable[DataFrame]) -> int:
+    """A bucket count that grows with the tables, since one task holds the same bucket of all of them."""
+    keys = union_all(table.select(KEY) for table in tables if KEY in table.columns)
+    return max(task_count(keys.sparkSession), math.ceil(keys.count() / ROWS_PER_BUCKET))
+
+
 def replace_bucketed(output: Output, frame: DataFrame, buckets: int | None, notes: Notes = None) -> None:
     """Make ``frame`` the whole output. Without ``buckets``, or without a ``uprn``, it is written as it comes."""
     if buckets is None or KEY not in frame.columns:

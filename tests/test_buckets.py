@@ -5,9 +5,11 @@ import re
 from doorplate.inputs import load_gazetteer
 from doorplate.jobs import publishing, supply
 from doorplate.plans import flatfile, gazetteer
+from doorplate.session import task_count
+from doorplate.sources import buckets
 from doorplate.sources.buckets import bucket_count, replace_bucketed
 from doorplate.sources.outputs import Output
-from tests.builders import file_states
+from tests.builders import file_states, write_tables
 from tests.expected import assert_same, connect, on_disk, stated
 from tests.test_query_plans import explained
 
@@ -36,3 +38,11 @@ def test_a_bucketed_table_without_rows_keeps_its_columns_and_notes(spark, tmp_pa
     replace_bucketed(output, spark.range(0).selectExpr("id AS uprn", "'' AS level"), 2, {"made": "first"})
     assert on_disk(tmp_path).column_names == ["uprn", "level"] and output.read().isEmpty()
     assert output.notes() == {"made": "first", "buckets": 2} and bucket_count(output) is None
+
+
+def test_the_default_number_of_buckets_follows_the_size_of_the_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 10, raising=False)
+    wanted = task_count(spark) + 3
+    rows = [{"uprn": n, "logical_status": 1, "pao_start_number": 7} for n in range(5 * wanted)]
+    built = publishing.bucketed_flatfile(spark, write_tables(tmp_path / "in", blpu=rows, lpi=rows), str(tmp_path))
+    assert built.count() == len(rows) and bucket_count(Output(spark, tmp_path / "lpi")) == wanted
