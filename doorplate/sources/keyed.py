@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.operators.joins import broadcast_if_few
+from doorplate.operators.key_sets import KeySet
 from doorplate.sources.outputs import DATA_FILES, Output
 
 # Starting an output afresh replaces an earlier one of plain files, of hash chunks or of key ranges.
@@ -55,14 +56,24 @@ class KeyedOutput(ABC):
     def rewrite(self, frame: DataFrame, parts: Sequence[int]) -> None:
         """Make ``frame`` the content of the given parts and leave the others untouched."""
 
+    def tally(self, keys: DataFrame) -> tuple[list[int], int]:
+        """The parts in which some rows fall, and the number of those rows."""
+        found = dict(keys.groupBy(F.expr(f"{self.part_sql()} AS part")).count().collect())
+        return sorted(found), sum(found.values())
+
     def find(self, keys: DataFrame) -> tuple[list[int], DataFrame]:
         """The parts in which some narrow rows fall, and the rows again, marked for broadcast if they are few."""
-        found = dict(keys.groupBy(F.expr(f"{self.part_sql()} AS part")).count().collect())
-        return sorted(found), broadcast_if_few(keys, sum(found.values()))
+        parts, count = self.tally(keys)
+        return parts, broadcast_if_few(keys, count)
 
     def around(self, keys: DataFrame) -> DataFrame:
         """All rows of the parts in which some keys fall."""
-        return self.read(self.find(keys)[0])
+        return self.read(self.tally(keys)[0])
+
+    def likely(self, keys: DataFrame) -> DataFrame:
+        """All rows that agree with a row of ``keys`` in each of its columns, and few others."""
+        parts, count = self.tally(keys)
+        return KeySet(keys, count).likely(self.read(parts))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all rows with one of the ``keys``. Twice is the same as once."""

@@ -41,6 +41,11 @@ def even_starts(rows: DataFrame, key: str, ranges: int | None = None) -> list[in
     return [LEAST_KEY, *sorted(least for _, least in spread.groupBy("part").min(key).collect())[1:]]
 
 
+def hash_starts(ranges: int) -> list[int]:
+    """The starts of ranges of equal width, which are even for a key that is a 64-bit hash."""
+    return [LEAST_KEY + place * 2**64 // ranges for place in range(ranges)]
+
+
 class RangedOutput(KeyedOutput):
     """A part's number is the start of its range."""
 

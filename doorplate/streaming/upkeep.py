@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from doorplate.layouts import LAYOUTS
+from doorplate.operators.joins import lookup, shuffled
 from doorplate.plans import changes, links
 from doorplate.plans.changes import ChangeSet
 from doorplate.plans.flatfile import FlatfileOptions
 from doorplate.plans.gazetteer import Gazetteer
 from doorplate.session import concurrently, side_by_side
 from doorplate.sources.outputs import Output
-from doorplate.sources.ranges import RangedOutput, even_starts
+from doorplate.sources.ranges import RangedOutput, even_starts, hash_starts
 from doorplate.sources.storage import Location, materialise, scratch_scope
 from doorplate.steps.flatfile import write_ranges
 from doorplate.steps.merge import rebuild_properties
@@ -46,23 +47,27 @@ class LiveTables:
         origins = {copy: stored[table] for table, copy in self.copies.items()}
 
         def copy_once(copy: RangedOutput) -> None:
-            if not copy.exists():
-                rows = origins[copy] if copy in origins else materialise(links.links_in(stored))
-                copy.replace(rows, even_starts(rows, copy.key, ranges))
+            if copy.exists():
+                return
+            if copy in origins:
+                copy.replace(origins[copy], even_starts(origins[copy], copy.key, ranges))
+            else:
+                scans = (rows.rdd.getNumPartitions() for rows in stored.values())
+                copy.replace(links.links_in(stored), hash_starts(ranges or max(1, *scans)))
 
         with scratch_scope():
             concurrently(spark, copy_once, [*origins, self._links])
 
     def merge(self, batch: ChangeSet) -> DataFrame:
         """Apply changes, and return every ``uprn`` whose flatfile rows they can alter."""
-        named = links.named_by(batch.rows)
+        named = materialise(links.named_by(batch.rows))
         self._add_links(materialise(links.links_in({table: batch.upserts(table) for table in batch.tables})))
         reached = materialise(self._follow(named))
 
         def merge_table(table: str) -> None:
             copy = self.copies[table]
             is_direct = copy.key == LAYOUTS[table].key[0]
-            parts, _ = copy.find(batch.keys(table) if is_direct else reached.where(f"table_name = '{table}'"))
+            parts, _ = copy.tally(batch.keys(table) if is_direct else reached.where(f"table_name = '{table}'"))
             copy.rewrite(batch.apply(table, copy.read(parts)), parts)
 
         concurrently(self._spark, merge_table, batch.tables)
@@ -76,21 +81,18 @@ class LiveTables:
             if table == "blpu":
                 keys = properties.union(self._follow(links.to_children(properties)).select("uprn"))
             elif table == _STREETS:
-                parts, owners = self.copies["lpi"].find(properties)
-                keys = self.copies["lpi"].read(parts).join(owners, "uprn", "left_semi").select("usrn")
+                keys = self.copies["lpi"].likely(properties).select("usrn")
             return self.copies[table].around(keys)
 
         return concurrently(self._spark, needed, self.copies)
 
     def _follow(self, asked: DataFrame) -> DataFrame:
-        parts, asked = self._links.find(asked)
-        return self._links.read(parts).join(asked, "link")
+        return lookup(self._links.likely(asked.select("link")), shuffled(asked), "link", "inner")
 
     def _add_links(self, found: DataFrame) -> None:
         """Most changes leave their record with its owner, and so rewrite no range of links."""
-        parts, few = self._links.find(found)
-        known = self._links.read(parts).join(few, found.columns, "left_semi")
-        parts, new = self._links.find(materialise(found.join(known, found.columns, "left_anti")))
+        new = materialise(found.join(shuffled(self._links.likely(found)), found.columns, "left_anti"))
+        parts, _ = self._links.tally(new)
         self._links.rewrite(self._links.read(parts).unionByName(new), parts)
 
 

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from doorplate.jobs import streams, updates
 from doorplate.layouts import FLATFILE_TABLES
+from doorplate.operators import key_sets
 from doorplate.sources.chunks import ChunkedOutput
 from doorplate.sources.ranges import RangedOutput
 from doorplate.sources.storage import Location
@@ -247,3 +248,21 @@ def test_a_running_split_takes_hidden_names_once_across_a_restart(spark, tmp_pat
                 assert sorted(on_disk(tmp_path / "organisation")["org_key"].to_pylist()) == sorted(landed)
         finally:
             query.stop()
+
+
+def test_a_large_batch_broadcasts_neither_its_keys_nor_its_links(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(key_sets, "FEW_KEYS", 20)
+    moves = [
+        record_line("lpi", uprn=n + 1, lpi_key=str(n), usrn=1, logical_status=1, pao_start_number=7)
+        for n in range(0, 200, 4)
+    ]
+    data_dir = write_tables(
+        tmp_path / "in",
+        blpu=[{"uprn": n, "parent_uprn": 1 if n == 199 else None} for n in range(200)],
+        lpi=[{"uprn": n, "lpi_key": str(n), "usrn": n % 2, "logical_status": 1} for n in range(200)],
+        street_descriptor=[{"usrn": n, "street_description": f"LANE {n}"} for n in range(2)],
+        change_lines=feed(*moves),
+    )
+    refreshed = streams.stream_refresh_flatfile(spark, data_dir, str(tmp_path))
+    assert_same(refreshed, stated(connect(data_dir), "refresh_flatfile"))
+    assert max(broadcast_rows) <= 20
