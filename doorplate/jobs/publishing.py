@@ -22,7 +22,7 @@ from doorplate.settings import DEFAULT_CHUNKS, Settings
 from doorplate.sources.buckets import buckets_for, replace_bucketed
 from doorplate.sources.outputs import FileFormat, Output
 from doorplate.sources.ranges import RangedOutput
-from doorplate.sources.storage import locate, scratch_scope
+from doorplate.sources.storage import locate, materialise, scratch_scope
 from doorplate.sources.tables import read_tables, table_versions
 from doorplate.steps.flatfile import (
     flatfile_output,
@@ -250,6 +250,8 @@ def authority_packages(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     output = Output(spark, output_dir)
     with scratch_scope():
-        tables = packages.by_authority(load_gazetteer(spark, data_dir), load_flatfile(spark, data_dir))
+        gazetteer = load_gazetteer(spark, data_dir)
+        members = materialise(packages.members_of_authorities(gazetteer))
+        tables = packages.by_authority(gazetteer, members, load_flatfile(spark, data_dir, owners=members))
         write_packages(tables, output)
     return count_package_rows(output, tables)

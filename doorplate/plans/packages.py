@@ -5,34 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from doorplate.layouts import FLATFILE_TABLES
-from doorplate.operators.joins import lookup, union_all
+from doorplate.operators.joins import lookup, shuffled, union_all
 from doorplate.plans.gazetteer import Gazetteer
-from doorplate.sources.storage import materialise
 
 NO_AUTHORITY = "UNKNOWN"
 
+_OWNED = [table for table in FLATFILE_TABLES if table != "street_descriptor"]
 
-def by_authority(gazetteer: Gazetteer, flatfile: DataFrame) -> dict[str, DataFrame]:
+
+def members_of_authorities(gazetteer: Gazetteer) -> DataFrame:
+    """Each ``uprn`` with every ``authority`` that its records name."""
+    named = gazetteer["blpu"].selectExpr("uprn", "string(local_custodian_code) AS authority").dropna().distinct()
+    known = union_all(gazetteer[table].select("uprn") for table in _OWNED).dropna().distinct()
+    return known.join(shuffled(named), "uprn", "left").fillna({"authority": NO_AUTHORITY})
+
+
+def by_authority(gazetteer: Gazetteer, members: DataFrame, flatfile: DataFrame) -> dict[str, DataFrame]:
     """The six input tables and the flatfile, with each row once for every ``authority`` that needs it.
 
     An authority needs all rows of its properties and the streets of their addresses. It also needs the
     records of their children, wherever those belong, or its parents would become singletons.
+
+    The ``flatfile`` comes joined to the ``members``, which costs no shuffle while it is being built.
     """
-    owned = {table: gazetteer[table] for table in FLATFILE_TABLES if table != "street_descriptor"}
-    members = materialise(_members(owned))
-    tables = {table: _shared_out(rows, members, "uprn") for table, rows in (owned | {"flatfile": flatfile}).items()}
-    children = _shared_out(owned["blpu"], members.toDF("parent_uprn", "authority"), "parent_uprn")
-    tables["blpu"] = tables["blpu"].unionByName(lookup(children, members, ["uprn", "authority"], "left_anti"))
+    tables = {table: _shared_out(gazetteer[table], members, "uprn") for table in _OWNED}
+    children = _shared_out(gazetteer["blpu"], members.toDF("parent_uprn", "authority"), "parent_uprn")
+    strangers = lookup(children, shuffled(members), ["uprn", "authority"], "left_anti")
     streets = tables["lpi"].select("usrn", "authority").distinct()
-    return tables | {"street_descriptor": _shared_out(gazetteer["street_descriptor"], streets, "usrn")}
-
-
-def _members(owned: dict[str, DataFrame]) -> DataFrame:
-    """Each ``uprn`` with every ``authority`` that its records name."""
-    named = owned["blpu"].selectExpr("uprn", "string(local_custodian_code) AS authority").dropna().distinct()
-    known = union_all(rows.select("uprn") for rows in owned.values()).dropna().distinct()
-    return known.join(named, "uprn", "left").fillna({"authority": NO_AUTHORITY})
+    return tables | {
+        "blpu": tables["blpu"].unionByName(strangers),
+        "flatfile": flatfile,
+        "street_descriptor": _shared_out(gazetteer["street_descriptor"], streets, "usrn"),
+    }
 
 
 def _shared_out(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
-    return lookup(rows, owners, key, "inner").select(*rows.columns, "authority")
+    """Each task hashes its share of the narrow owners, so the wide rows are neither sorted nor spilled."""
+    return rows.join(owners.hint("shuffle_hash"), key).select(*rows.columns, "authority")

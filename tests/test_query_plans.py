@@ -7,7 +7,8 @@ import pytest
 from doorplate.cli import available_jobs
 from doorplate.inputs import load_gazetteer
 from doorplate.operators.joins import BROADCAST_BYTES, broadcast_if_small, lookup
-from doorplate.plans import flatfile, reports, streets
+from doorplate.plans import flatfile, packages, reports, streets
+from doorplate.sources.storage import materialise
 
 # The JVM does not compile longer methods, which makes them many times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -85,3 +86,12 @@ def test_a_street_with_many_language_codes_keeps_narrow_rows(spark, small_dir):
         return streets.street_texts(named).selectExpr("max(length(to_json(struct(*))))").first()[0]
 
     assert widest_row(1000) == widest_row(2000)
+
+
+def test_packaging_adds_no_shuffle_of_the_flatfile_and_no_sort_of_a_table(spark, small_dir, capsys, no_broadcasts):
+    gazetteer = load_gazetteer(spark, small_dir)
+    members = materialise(packages.members_of_authorities(gazetteer))
+    tables = packages.by_authority(gazetteer, members, flatfile.build(gazetteer, owners=members))
+    plan = explained(capsys, tables["flatfile"])
+    assert plan[: plan.index("Union")].count("Exchange") == 1
+    assert not re.search("Sort|Broadcast", explained(capsys, tables["lpi"]))
