@@ -77,5 +77,6 @@ class KeyedOutput(ABC):
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all rows with one of the ``keys``. Twice is the same as once."""
-        parts, keys = self.find(keys)
-        self.rewrite(rows.unionByName(self.read(parts).join(keys, self.key, "left_anti")), parts)
+        parts, count = self.tally(keys)
+        kept = KeySet(keys.select(self.key), count).without(self.read(parts))
+        self.rewrite(rows.unionByName(kept), parts)

@@ -58,3 +58,12 @@ def test_a_range_that_grows_is_divided_unless_it_is_one_key(spark, tmp_path, mon
     assert len(table.starts()) > 4
     assert_same(hot.union(states(spark.range(4000), "new")), on_disk(tmp_path))
     assert_rows(table.around(spark.range(3999, 4000)).selectExpr("max(id)", "count(*) < 1000"), [(3999, True)])
+
+
+def test_many_keys_are_replaced_without_being_broadcast(spark, tmp_path, broadcast_rows):
+    table, odd = RangedOutput(Output(spark, tmp_path), "id"), spark.range(1, 120_000, 2)
+    table.replace(spark.range(120_000).selectExpr("id", "'old' AS state"), [LEAST_KEY, 60_000])
+    table.replace_keys(odd, odd.selectExpr("id", "'new' AS state"))
+    tallies = table.read().selectExpr("id % 2 AS parity", "state").groupBy("parity", "state").count()
+    assert_rows(tallies, [(0, "old", 60_000), (1, "new", 60_000)])
+    assert max(broadcast_rows) < 1000
