@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from doorplate.functions.text import postcode_key
-from doorplate.operators.joins import lookup
+from doorplate.operators.joins import lookup, shuffled
+from doorplate.operators.key_sets import KeySet
 from doorplate.plans import exports, matching, places
 from doorplate.session import side_by_side
 from doorplate.sources.storage import materialise
@@ -18,12 +19,12 @@ def link(requests: DataFrame, flatfile: DataFrame, threshold: float) -> DataFram
     tried by edit distance in their postcode (``fuzzy``) or, without a known postcode, by shared words
     anywhere (``search``). What stays below the threshold gets ``none``.
     """
-    exact = matching.match_exactly(requests, matching.exact_index(flatfile))
-    tried = materialise(requests.select("request_id", "address_text", "postcode").join(exact, "request_id"))
+    exact = matching.match_exactly(requests, shuffled(matching.exact_index(flatfile, requests)))
+    tried = materialise(requests.select("request_id", "address_text", "postcode").join(shuffled(exact), "request_id"))
     unmatched = tried.where("status = 'unmatched'").drop("uprn")
     close, overlapping = side_by_side(
         requests.sparkSession,
-        lambda: matching.match_by_edit_distance(unmatched, flatfile),
+        lambda: matching.match_by_edit_distance(unmatched, flatfile, threshold),
         lambda: matching.match_by_word_overlap(unmatched, flatfile, threshold),
     )
     inexact = (
@@ -41,8 +42,11 @@ def link(requests: DataFrame, flatfile: DataFrame, threshold: float) -> DataFram
 
 def locate(links: DataFrame, flatfile: DataFrame, blpu: DataFrame) -> DataFrame:
     """Add each linked property's primary address and point, or else the centre of the typed postcode."""
-    addresses = exports.primary_addresses(flatfile).join(places.points_of_properties(blpu), "uprn", "left")
-    placed = lookup(lookup(links, addresses, "uprn"), places.centres_of_postcodes(blpu), "postcode_key")
+    linked = KeySet(links.select("uprn").dropna())
+    points = places.points_of_properties(linked.likely(blpu))
+    addresses = exports.primary_addresses(linked.likely(flatfile)).join(shuffled(points), "uprn", "left")
+    centres = places.centres_of_postcodes(blpu)
+    placed = lookup(lookup(links, shuffled(addresses), "uprn"), shuffled(centres), "postcode_key")
     return placed.selectExpr(
         "request_id",
         "method",
